@@ -1,0 +1,62 @@
+"""The daily solar forecaster: one ridge regression per province on its capacity-weighted weather.
+
+Output is roughly proportional to radiation, so the other influences enter as products with it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from heliovane.functions import clock
+from heliovane.models.ridge import fit_ridge, score_ridge
+from heliovane.operators.features import MOMENT, pool_by_capacity
+from heliovane.operators.weather import PROVINCE_SERIES
+from heliovane.session import materialize
+from heliovane.sources.schemas import RADIATION
+
+_PRODUCTS = {
+    f"radiation_x_{name}": f"{RADIATION} * {column}"
+    for name, column in (
+        ("radiation", RADIATION),
+        ("heat", "temp_above_25"),
+        ("humidity", "humidity"),
+        ("hour_sin", "hour_sin"),
+        ("hour_cos", "hour_cos"),
+    )
+}
+FEATURES = (RADIATION, "cloudcover_x_shortwave", "rad_diff_1h", "rad_diff_3h", "hour_sin", "hour_cos", *_PRODUCTS)
+PENALTY = 0.003
+
+
+def design(times: DataFrame, features: DataFrame) -> DataFrame:
+    """Add :data:`FEATURES` to ``times``, one row per province and time, from the cities' solar ``features``."""
+    pooled = pool_by_capacity(features, "solar").withColumns({name: F.expr(text) for name, text in _PRODUCTS.items()})
+    return times.join(pooled.select(*MOMENT, *FEATURES), list(MOMENT), "left")
+
+
+def fit(rows: DataFrame, features: DataFrame, nodes: DataFrame, extra: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Learn ``power`` from the rows with a positive ``weight``. Returns the table 'coefficients'.
+
+    Sunshine is too alike across a province for a graph of its ``nodes`` to add anything.
+    """
+    coefficients = fit_ridge(
+        design(rows, features),
+        ["province"],
+        [*FEATURES, *extra],
+        "power",
+        "weight",
+        chunk=clock.step_index("date_time", PROVINCE_SERIES.block),
+        penalty=PENALTY,
+    )
+    return {"coefficients": materialize(coefficients)}
+
+
+def predict(
+    model: Mapping[str, DataFrame], times: DataFrame, features: DataFrame, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Add the unmasked ``predicted`` power to the ``times`` of every province that has a model."""
+    scored = score_ridge(design(times, features), model["coefficients"], ["province"], [*FEATURES, *extra], "predicted")
+    return scored.select(*times.columns, "predicted")
