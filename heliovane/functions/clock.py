@@ -11,6 +11,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
 QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -40,24 +42,20 @@ def from_micros(column: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", column, F.expr(_EPOCH))
 
 
-def floor_div(dividend: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
-    return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
-
-
-def step_index(column: Column | str, step: timedelta, shift: timedelta = timedelta()) -> Column:
-    """The number of whole steps from 1970 to the time, moved by ``shift`` first."""
-    return floor_div(to_micros(column) + micros(shift), micros(step))
+def step_index(name: str, step: timedelta, shift: timedelta = timedelta()) -> Column:
+    """The number of whole steps from 1970 to the time, moved by ``shift`` first. Both are whole seconds."""
+    seconds, width = f"(unix_timestamp(`{name}`) + {shift // SECOND})", step // SECOND
+    return F.expr(f"({seconds} - pmod({seconds}, {width})) div {width}")
 
 
 def floor_time(column: Column | str, step: timedelta) -> Column:
     """The last clock step at or before the time."""
-    return from_micros(step_index(column, step) * micros(step))
+    return F.timestamp_add("MICROSECOND", -F.pmod(to_micros(column), F.lit(micros(step))), column)
 
 
 def ceil_time(column: Column | str, step: timedelta) -> Column:
     """The first clock step at or after the time."""
-    return from_micros(step_index(column, step, step - timedelta(microseconds=1)) * micros(step))
+    return F.timestamp_add("MICROSECOND", F.pmod(-to_micros(column), F.lit(micros(step))), column)
 
 
 def plus(column: Column | str, duration: timedelta) -> Column:
@@ -111,4 +109,4 @@ def parse_timestamp(text: Column) -> Column:
     Feeds append their own zone, such as ``+08:00``, to times that are already local. It is dropped, not applied.
     """
     local = F.regexp_extract(text, rf"^({_DATE_TEXT} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})(?:\+|\z)", 1)
-    return local.try_cast("timestamp_ntz")
+    return F.nullif(local, F.lit("")).try_cast("timestamp_ntz")

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from heliovane.functions import clock
 from heliovane.functions.numbers import limit
 from heliovane.models.scorers import Model, Scorer
 from heliovane.operators.features import MOMENT
-from heliovane.operators.joins import attach
+from heliovane.operators.joins import attach, gather
 from heliovane.operators.limits import USABLE_SHARE
 from heliovane.operators.metrics import ACCURACY_FLOOR
 from heliovane.operators.sequences import WINDOW_STEPS
@@ -97,15 +98,15 @@ def model_sites(models: DataFrame) -> DataFrame:
 
 def input_vectors(grid: DataFrame, measures: Sequence[str]) -> DataFrame:
     """From the grid of :func:`model_sites`: the vector ``x`` of each time, null as 0, and its ``position``."""
-    value = "coalesce(" + "".join(f"IF(s.measure = '{name}', {name}, NULL), " for name in measures) + "0D)"
-    placed = grid.selectExpr(
-        *MOMENT,
-        "length",
-        "timestampdiff(MINUTE, first_time, date_time) div 15 AS position",
-        f"transform(slots, s -> named_struct('slot', s.slot, 'value', {value})) AS _entries",
-    ).where("position BETWEEN 0 AND length - 1")
-    vector = F.expr("sort_array(flatten(collect_list(_entries))).value AS x")
-    return placed.groupBy(*MOMENT, "position", "length").agg(vector)
+    now, start = (clock.step_index(name, clock.QUARTER_HOUR) for name in ("date_time", "first_time"))
+    value = "coalesce(" + "".join(f"IF(measure = '{name}', {name}, NULL), " for name in measures) + "0D)"
+    entries = (
+        grid.withColumn("position", now - start)
+        .where("position BETWEEN 0 AND length - 1")
+        .selectExpr("*", "inline(slots)")
+        .selectExpr(*MOMENT, "position", "length", "slot", f"{value} AS value")
+    )
+    return gather(entries, MOMENT, "slot", {"x": "collect_list(value)"}).drop("slot", "value")
 
 
 def score_sequences(

@@ -49,6 +49,11 @@ def as_driver(value: str) -> Column:
     return F.expr(f"rint(({value}) * 1e9) / 1e9 AS driver")
 
 
+def filter_training_rows(labels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The labels that are large enough to learn from. Tiny ones are mostly outages and curtailment."""
+    return labels.where(f"power >= {rules.min_label}D")
+
+
 def flag_jumps(column: str, window: WindowSpec, rules: Rules = DEFAULT_RULES) -> Column:
     """The value moved too far since the previous row. A series' first row never jumps."""
     change = F.abs(F.col(column) - F.lag(column).over(window))

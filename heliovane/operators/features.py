@@ -54,8 +54,9 @@ def is_complete() -> Column:
 
 def site_difference(measure: str, moment: WindowSpec) -> Column:
     """The city's value minus its ``paired_city``'s at the same moment."""
-    values = F.map_from_entries(F.collect_list(F.struct("city", measure)).over(moment))
-    return F.col(measure) - values[F.col("paired_city")]
+    cities = F.expr(f"collect_list(IF(`{measure}` IS NULL, NULL, city))").over(moment)
+    values = F.collect_list(measure).over(moment)
+    return F.col(measure) - F.get(values, F.array_position(cities, F.col("paired_city")) - 1)
 
 
 def region_mean(measure: str, zone: str, moment: WindowSpec) -> Column:

@@ -1,13 +1,15 @@
-"""Joins and unions that several jobs share."""
+"""Joins, unions and gathers that several jobs share."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliovane.functions.columns import quoted
+
 SALTS = 8
 
 
@@ -25,6 +27,18 @@ def attach(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def gather(df: DataFrame, keys: Sequence[str], order: str, aggregates: Mapping[str, str]) -> DataFrame:
+    """The first row of each key in ``order``, with SQL ``aggregates`` over the key's few rows in that order.
+
+    This lines a province's cities up for one time. Each of them comes from another task, so ``groupBy`` would find
+    nothing to combine before its shuffle and would have to sort every array afterwards; one window does neither.
+    """
+    ordered = f"PARTITION BY {quoted(*keys)} ORDER BY {quoted(order)}"
+    whole = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    gathered = (f"{aggregate} OVER ({whole}) AS {quoted(name)}" for name, aggregate in aggregates.items())
+    return df.selectExpr("*", *gathered, f"row_number() OVER ({ordered}) AS _nth").where("_nth = 1").drop("_nth")
+
+
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there."""
     return reduce(lambda stacked, batch: stacked.unionByName(batch, allowMissingColumns=True), batches)

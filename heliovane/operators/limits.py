@@ -39,13 +39,13 @@ def mask_solar_night(df: DataFrame, sites: DataFrame, column: str) -> DataFrame:
 
     Night includes the minutes of sunrise and sunset at the province's first site.
     """
-    minute = timedelta(minutes=1)
     places = with_location(first_site(sites, ("province",))).select("province", "lat", "lon")
-    located = with_sun_times(attach(df, places, ["province"]), F.to_date("date_time"))
-    midnight = clock.floor_time("date_time", clock.DAY)
-    sunrise = clock.step_index(F.coalesce("sunrise", clock.plus(midnight, DEFAULT_SUNRISE)), minute)
-    sunset = clock.step_index(F.coalesce("sunset", clock.plus(midnight, DEFAULT_SUNSET)), minute)
-    now = clock.step_index("date_time", minute)
+    midnight = F.to_date("date_time").cast("timestamp_ntz")
+    defaults = {"sunrise": DEFAULT_SUNRISE, "sunset": DEFAULT_SUNSET}
+    located = with_sun_times(attach(df, places, ["province"]), F.to_date("date_time")).withColumns(
+        {name: F.coalesce(name, clock.plus(midnight, default)) for name, default in defaults.items()}
+    )
+    now, sunrise, sunset = (clock.step_index(name, clock.MINUTE) for name in ("date_time", *defaults))
     return (
         located.withColumn("night", (now <= sunrise) | (now >= sunset))
         .withColumn(column, F.when(F.col("night"), 0.0).otherwise(limit(F.col(column))))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliovane.functions import calendar, clock
+from heliovane.functions.columns import with_computed
 from heliovane.functions.numbers import is_finite
 from heliovane.operators.joins import attach
 from heliovane.operators.series import Series
@@ -46,11 +47,10 @@ def normalize_market_rows(rows: DataFrame, offset: timedelta = timedelta(), plac
     names it by its start instead.
     """
     minutes = F.expr("int(substring(info_time, 1, 2)) * 60 + int(substring(info_time, 4, 2))")
-    readable = F.when(F.col("info_time").rlike(_TIME_LABEL), minutes + offset // timedelta(minutes=1))
+    readable = F.when(F.col("info_time").rlike(_TIME_LABEL), minutes + offset // clock.MINUTE)
     midnight = clock.parse_date(F.col("info_date")).cast("timestamp_ntz")
-    return rows.withColumns(
-        {"date_time": F.timestamp_add("MINUTE", readable, midnight), "value": F.bround("value", places).cast("double")}
-    )
+    timed = with_computed(rows, {"date_time": F.timestamp_add("MINUTE", readable, midnight)})
+    return timed.withColumn("value", F.expr(f"double(bround(value, {places}))"))
 
 
 def unreadable_rows(rows: DataFrame) -> DataFrame:

@@ -87,7 +87,9 @@ def parse_lines(objects: DataFrame, feed: CsvFeed) -> DataFrame:
         *(f"int(array_position(_header, '{name}')) - 1 AS `{name}__at`" for name in columns),
     )
     lines = files.select("*", F.posexplode(F.split("content", "\r?\n")).alias("_index", "line"))
-    fields = lines.where("_index > 0 AND line != ''").withColumn("_fields", F.split("line", ","))
+    # Typing the fields costs far more than splitting a file, so the lines of a large file are shared out first.
+    spread = lines.drop("content").where("_index > 0 AND line != ''").hint("rebalance")
+    fields = spread.withColumn("_fields", F.split("line", ","))
     texts = fields.selectExpr("*", *(f"nullif(get(_fields, `{name}__at`), '') AS `{name}`" for name in columns))
     typed = texts.withColumns(
         {

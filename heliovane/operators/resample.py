@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heliovane.functions import clock
+from heliovane.functions.columns import quoted, with_computed
 from heliovane.operators.gaps import linear_by_position
 from heliovane.operators.series import Series, over_neighbors, with_nearest
 
@@ -50,7 +51,7 @@ def resample_grid(
             repaired[f"{name}__at__{side}"] = F.col(f"_at__{side}")
     points = _expand_segments(segments.withColumns(repaired), step, extend_by)
 
-    values = {series.time: clock.from_micros("_point")}
+    values = {}
     for name in (*linear, *amounts):
         before, after, start, end = (f"`{name}__{part}`" for part in ("before", "after", "at__before", "at__after"))
         values[name] = F.expr(
@@ -59,7 +60,8 @@ def resample_grid(
         )
     for name in backfill:
         values[name] = F.expr(f"coalesce(IF(_point = _at, `{name}`, NULL), `{name}__after`)")
-    return points.withColumns(values).select(*df.columns)
+    timed_points = with_computed(points, {series.time: clock.from_micros("_point")})
+    return timed_points.withColumns(values).selectExpr(*map(quoted, df.columns))
 
 
 def _expand_segments(segments: DataFrame, step: timedelta, extend_by: timedelta) -> DataFrame:

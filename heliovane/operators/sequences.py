@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heliovane.functions import clock
 from heliovane.operators.features import MOMENT
+from heliovane.operators.joins import gather
 from heliovane.operators.series import over_neighbors
 from heliovane.operators.versions import top_rows
 from heliovane.operators.weather import PROVINCE_SERIES
@@ -19,13 +20,13 @@ _HEIGHTS = ("100m", "200m")
 
 def wind_steps(features: DataFrame) -> DataFrame:
     """One row per province and time: ``speeds`` by site and height, null as 0, and their means over the sites."""
-    speeds = [f"coalesce(windspeed_{height}, 0D)" for height in _HEIGHTS]
-    site = f"named_struct('site_id', site_id, 'speeds', CAST(array({', '.join(speeds)}) AS ARRAY<FLOAT>))"
-    return features.groupBy(*MOMENT).agg(
-        F.expr(f"sort_array(collect_list({site})).speeds AS speeds"),
-        F.expr("int(count(*)) AS n_sites"),
-        *(F.expr(f"avg({speed}) AS mean_{height}") for height, speed in zip(_HEIGHTS, speeds)),
-    )
+    speeds = {height: f"coalesce(windspeed_{height}, 0D)" for height in _HEIGHTS}
+    aggregates = {
+        "speeds": f"collect_list(CAST(array({', '.join(speeds.values())}) AS ARRAY<FLOAT>))",
+        "n_sites": "count(*)",
+        **{f"mean_{height}": f"avg({speed})" for height, speed in speeds.items()},
+    }
+    return gather(features.drop("n_sites"), MOMENT, "site_id", aggregates).select(*MOMENT, *aggregates)
 
 
 def sequence_windows(steps: DataFrame, length: int = WINDOW_STEPS) -> DataFrame:
@@ -54,7 +55,7 @@ def sequence_windows(steps: DataFrame, length: int = WINDOW_STEPS) -> DataFrame:
         (clock.plus("start_time", (length - 1) * clock.QUARTER_HOUR) == F.col("date_time")).alias("contiguous"),
         F.col("power").alias("label"),
         F.expr(f"least(greatest(year(date_time), {FIRST_YEAR}), {LAST_YEAR}) - {FIRST_YEAR} AS year_id"),
-        "n_sites",
+        F.col("n_sites").cast("int"),
         *(f"ramp_{height}" for height in _HEIGHTS),
         "sample",
     )

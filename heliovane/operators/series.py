@@ -9,7 +9,7 @@ Keys and times must not be null, and a series must have one row per time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heliovane.functions import clock
+from heliovane.functions.columns import quoted
 
 BLOCK = "_block"
 OWN = "_own"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
@@ -128,54 +130,64 @@ def with_nearest(df: DataFrame, series: Series, columns: Sequence[str], counted:
 
     For each name in ``columns`` or ``counted``, ``<name>__before`` is the last value at or before the row and
     ``<name>__after`` the first one after it. For those in ``counted``, ``<name>__rows_before`` and
-    ``<name>__rows_after`` say how many rows away they lie. The input is read twice.
+    ``<name>__rows_after`` say how many rows away they lie.
+
+    Each block is framed by two stand-in rows that hold the nearest values outside it. The input is read twice.
     """
-    window = series.within_block()
-    rows = series.blocked(df)
     values = list(dict.fromkeys([*columns, *counted]))
-    marks = [f"{name}__row" for name in counted]
-    if counted:
-        rows = rows.withColumn("_row", F.row_number().over(window))
-        rows = rows.selectExpr("*", *(f"IF(`{name}` IS NULL, NULL, _row) AS `{name}__row`" for name in counted))
-
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = {}
-    for name in (*values, *marks):
-        inside[f"{name}__in_before"] = F.expr(f"last(`{name}`, true)").over(so_far)
-        inside[f"{name}__in_after"] = F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
-    joined = rows.withColumns(inside).join(_outside_block(rows, series, values, marks), [*series.keys, BLOCK], "left")
-
-    def nearest(name: str, side: str) -> str:
-        return f"coalesce(`{name}__in_{side}`, `{name}__out_{side}`)"
-
-    return joined.selectExpr(
-        *(f"`{name}`" for name in df.columns),
-        *(f"{nearest(name, side)} AS `{name}__{side}`" for name in values for side in ("before", "after")),
-        *(f"abs({nearest(mark, side)} - _row) AS `{mark}s_{side}`" for mark in marks for side in ("before", "after")),
-    )
+    marks = {f"{name}__row": name for name in counted}
+    rows = series.blocked(df)
+    framed = rows.selectExpr("*", "0 AS _side").unionByName(_stand_ins(rows, series, values, marks), True)
+
+    block = f"PARTITION BY {quoted(*series.keys, BLOCK)}"
+    forward = f"{block} ORDER BY _side, `{series.time}`"
+    if marks:
+        framed = framed.selectExpr("*", f"row_number() OVER ({forward}) - 1 AS _row").withColumns(
+            {mark: F.expr(f"IF(_side = 0 AND `{name}` IS NOT NULL, _row, `{mark}`)") for mark, name in marks.items()}
+        )
+    frames = {
+        "before": f"{forward} ROWS UNBOUNDED PRECEDING",
+        "after": f"{block} ORDER BY _side DESC, `{series.time}` DESC {_EARLIER_ROWS}",
+    }
+    nearest = []
+    for side, frame in frames.items():
+        nearest += [f"last(`{name}`, true) OVER ({frame}) AS `{name}__{side}`" for name in values]
+        nearest += [f"abs(last(`{mark}`, true) OVER ({frame}) - _row) AS `{mark}s_{side}`" for mark in marks]
+    return framed.selectExpr(*map(quoted, df.columns), "_side", *nearest).where("_side = 0").drop("_side")
 
 
-def _outside_block(rows: DataFrame, series: Series, values: Sequence[str], marks: Sequence[str]) -> DataFrame:
-    """Per block, each column's last value in earlier blocks and its first value in later ones.
+def _stand_ins(rows: DataFrame, series: Series, values: Sequence[str], marks: Mapping[str, str]) -> DataFrame:
+    """Two rows per block: each column's last value in earlier blocks, and its first value in later ones.
 
-    ``marks`` are row numbers within a block; they are restated as row numbers of the block that receives them.
+    ``marks`` hold the row numbers of those values, counted from the start of the block that receives them.
     """
-    ends = [
-        F.expr(f"{pick}(`{name}`, IF(`{name}` IS NULL, NULL, `{series.time}`)) AS `{name}__{end}`")
-        for name in (*values, *marks)
+    if marks:
+        row = f"row_number() OVER (PARTITION BY {quoted(*series.keys, BLOCK)} ORDER BY `{series.time}`)"
+        rows = rows.selectExpr("*", f"{row} AS _row")
+    tracks = {**{name: (f"`{name}`", name) for name in values}, **{mark: ("_row", name) for mark, name in marks.items()}}
+    ends = (
+        F.expr(f"{pick}({value}, IF(`{present}` IS NULL, NULL, `{series.time}`)) AS `{name}__{end}`")
+        for name, (value, present) in tracks.items()
         for pick, end in (("min_by", "first"), ("max_by", "last"))
-    ]
-    summary = rows.groupBy(*series.keys, BLOCK).agg(F.expr("count(*) AS _rows"), *ends)
-    blocks = Window.partitionBy(*series.keys).orderBy(BLOCK)
-    summary = summary.withColumn("_offset", F.sum("_rows").over(blocks) - F.col("_rows"))
-    outside = {}
-    for side, shift, end in (("before", "lag", "last"), ("after", "lead", "first")):
-        for name in values:
-            outside[f"{name}__out_{side}"] = F.expr(f"{shift}(`{name}__{end}`) IGNORE NULLS").over(blocks)
-        for name in marks:
-            in_series = F.expr(f"{shift}(`{name}__{end}` + _offset) IGNORE NULLS").over(blocks)
-            outside[f"{name}__out_{side}"] = in_series - F.col("_offset")
-    return summary.withColumns(outside).select(*series.keys, BLOCK, *(f"`{name}`" for name in outside))
+    )
+    blocks = f"PARTITION BY {quoted(*series.keys)} ORDER BY {BLOCK}"
+    summary = (
+        rows.groupBy(*series.keys, BLOCK)
+        .agg(F.expr("count(*) AS _rows"), *ends)
+        .selectExpr("*", f"sum(_rows) OVER ({blocks}) - _rows AS _offset")
+    )
+
+    def outside(side: int, end: str, direction: str) -> str:
+        frame = f"{blocks} {direction} {_EARLIER_ROWS}"
+        fields = [
+            *(f"last(`{name}__{end}`, true) OVER ({frame}) AS `{name}`" for name in values),
+            *(f"last(`{mark}__{end}` + _offset, true) OVER ({frame}) - _offset AS `{mark}`" for mark in marks),
+        ]
+        return f"struct({side} AS _side, {', '.join(fields)})"
+
+    both = f"array({outside(-1, 'last', 'ASC')}, {outside(1, 'first', 'DESC')}) AS _both"
+    keys = [quoted(name) for name in (*series.keys, BLOCK)]
+    return summary.selectExpr(*keys, both).selectExpr(*keys, "inline(_both)")
 
 
 def _whole(window: WindowSpec) -> WindowSpec:

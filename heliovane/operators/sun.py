@@ -10,16 +10,16 @@ UTC_OFFSET_HOURS = 8
 # Refraction and the sun's radius make it rise while its centre is still this many degrees below the horizon.
 _HORIZON = -0.833
 
-_NUMBER = r" *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)) *"
+_NUMBER = r" *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+) *"
 _COORDINATE = rf"^{_NUMBER},{_NUMBER}\z"
 
 
 def with_location(df: DataFrame, coordinate: str = "coordinate") -> DataFrame:
     """Add ``lat`` and ``lon`` from ``"lat,lon"`` text. Both are null if it is malformed or off the globe."""
-    lat, lon = (F.regexp_extract(coordinate, _COORDINATE, group).try_cast("double") for group in (1, 2))
-    usable = "abs(lat) <= 90 AND abs(lon) <= 180"
-    parsed = df.withColumns({"lat": lat, "lon": lon})
-    return parsed.withColumns({name: F.expr(f"IF({usable}, {name}, NULL)") for name in ("lat", "lon")})
+    numbers = F.when(F.col(coordinate).rlike(_COORDINATE), F.split(coordinate, ",").cast("array<double>"))
+    usable = "abs(_numbers[0]) <= 90 AND abs(_numbers[1]) <= 180"
+    ends = (f"IF({usable}, _numbers[{index}], NULL) AS {name}" for index, name in enumerate(("lat", "lon")))
+    return df.withColumn("_numbers", numbers).selectExpr("*", *ends).drop("_numbers")
 
 
 def with_sun_times(df: DataFrame, day: Column, utc_offset_hours: float = UTC_OFFSET_HOURS) -> DataFrame:
@@ -42,7 +42,5 @@ def with_sun_times(df: DataFrame, day: Column, utc_offset_hours: float = UTC_OFF
         "sunrise": "timestampadd(SECOND, bigint(rint((_noon - _half_day) * 86400)), CAST(_day AS TIMESTAMP_NTZ))",
         "sunset": "timestampadd(SECOND, bigint(rint((_noon + _half_day) * 86400)), CAST(_day AS TIMESTAMP_NTZ))",
     }
-    result = df.withColumn("_day", day)
-    for name, formula in steps.items():
-        result = result.withColumn(name, F.expr(formula))
-    return result.select(*df.columns, "sunrise", "sunset")
+    solved = df.withColumn("_day", day).selectExpr("*", *(f"{formula} AS {name}" for name, formula in steps.items()))
+    return solved.select(*df.columns, "sunrise", "sunset")

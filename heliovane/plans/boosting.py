@@ -19,13 +19,13 @@ from heliovane.functions.numbers import limit
 from heliovane.models import trees
 from heliovane.models.store import ModelStore
 from heliovane.models.trees import CLASSIFICATION_DEFAULTS, REGRESSION_DEFAULTS, TreeModel, TreeSettings
-from heliovane.operators import anomalies, features, limits, metrics, training
+from heliovane.operators import features, limits, metrics, training
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT
 from heliovane.operators.joins import attach, union_batches
 from heliovane.operators.metrics import DEFAULT_LOSS
 from heliovane.plans import datasets
-from heliovane.plans.datasets import SiteWeather
+from heliovane.plans.datasets import Screening, SiteWeather
 from heliovane.runs import JobRun
 from heliovane.session import Tally, concurrently, materialize
 from heliovane.sources.inputs import Data, Inputs
@@ -81,10 +81,9 @@ class _TreeTable:
 
 def _tree_tables(inputs: Inputs, technologies: Sequence[str]) -> list[_TreeTable]:
     """The tables of those technologies that have rows to validate on."""
-    site_weather = SiteWeather.for_features(inputs, technologies)
-    flagged = anomalies.detect_anomalies(datasets.candidate_labels(site_weather, technologies), datasets.fleet(inputs))
-    rows = materialize(datasets.training_set(flagged))
-    tables = concurrently(inputs.spark, *(partial(_TreeTable, site_weather, rows, name) for name in technologies))
+    screening = Screening(inputs, technologies, with_features=True)
+    rows = materialize(datasets.training_set(screening.flagged()))
+    tables = concurrently(inputs.spark, *(partial(_TreeTable, screening.weather, rows, name) for name in technologies))
     return [table for table in tables if table.counts["n_validation"]]
 
 

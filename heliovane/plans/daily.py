@@ -26,7 +26,7 @@ from heliovane.periods import ALL_TIME, Period
 from heliovane.plans import datasets
 from heliovane.plans.cleaning import fit_curves
 from heliovane.plans.daily_models import DAY_AHEAD_SERIES, DailyModels, Target
-from heliovane.plans.datasets import FORECAST_KEY, SiteWeather
+from heliovane.plans.datasets import FORECAST_KEY
 from heliovane.plans.defaults import FORECAST_DAYS, HISTORY_DAYS, RUN_TIME, TRAINING_DAYS
 from heliovane.plans.evaluation import backtest_rows, export_backtest
 from heliovane.plans.storage import FORECAST_STORE, current_forecasts
@@ -235,11 +235,7 @@ def power_curve_forecast(spark: SparkSession, data: Data, *, out_dir: str | None
     """
     with JobRun(spark, "power_curve_forecast", out_dir) as run:
         inputs = Inputs.of(spark, data)
-        site_weather, labels = concurrently(
-            spark,
-            lambda: SiteWeather.for_drivers(inputs, ["wind"]),
-            lambda: materialize(datasets.labels(inputs, ["wind"])),
-        )
+        site_weather, labels = datasets.weather_and_labels(inputs, ["wind"])
         curves = run.publish("power_curves", fit_curves(site_weather, labels))
         grid = site_weather.grid(sites=curves.where("k IS NOT NULL").select(*SITE, "k"))
         scored = grid.selectExpr(*MOMENT, "version", f"k * pow({WIND_SPEED}, 3) AS predicted")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from heliovane.models import solar, wind
 from heliovane.models.store import ModelStore
 from heliovane.operators import anomalies, gaps, limits, market, training
-from heliovane.operators.anomalies import DEFAULT_RULES, FLEET
+from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT, WEATHER_FEATURES
 from heliovane.operators.joins import attach, union_batches
 from heliovane.operators.metrics import DEFAULT_LOSS
@@ -112,7 +112,7 @@ class DailyModels:
 
         Only 'train' rows have a positive weight, by recency and by power. Rows without a split are not samples.
         """
-        power = self.labels(target, period).where(F.col("power") >= DEFAULT_RULES.min_label)
+        power = anomalies.filter_training_rows(self.labels(target, period))
         realtime = target.trade_type == "realtime"
         if realtime:
             times = materialize(self.times(target, period).drop("version"))

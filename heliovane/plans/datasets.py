@@ -17,7 +17,7 @@ from heliovane.operators.limits import wind_fleet
 from heliovane.operators.series import with_position
 from heliovane.operators.sites import SITE, plants, representative_sites, site_coverage
 from heliovane.periods import ALL_TIME, Period
-from heliovane.session import materialize
+from heliovane.session import concurrently, materialize
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.schemas import DRIVING_MEASURE, EXTENDED_MEASURES, PREDICTIONS, TECHNOLOGIES
 
@@ -149,23 +149,36 @@ class SiteWeather:
         return power.join(self.drivers(technologies), [*FLEET, "date_time"]).where("driver IS NOT NULL")
 
 
-def candidate_labels(
-    site_weather: SiteWeather,
-    technologies: Sequence[str] = TECHNOLOGIES,
-    period: Period = ALL_TIME,
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """The day-ahead labels that are large enough to learn from, each with its ``driver``; materialized."""
-    power = labels(site_weather.inputs, technologies, period=period).where(F.col("power") >= rules.min_label)
-    return materialize(site_weather.with_drivers(power, technologies))
+def weather_and_labels(
+    inputs: Inputs, technologies: Sequence[str] = TECHNOLOGIES, *, with_features: bool = False
+) -> tuple[SiteWeather, DataFrame]:
+    """Reduce the two raw feeds side by side: the stations' to city means, the market's to day-ahead labels."""
+    load_weather = SiteWeather.for_features if with_features else SiteWeather.for_drivers
+    site_weather, power = concurrently(
+        inputs.spark, lambda: load_weather(inputs, technologies), lambda: materialize(labels(inputs, technologies))
+    )
+    return site_weather, power
 
 
-def flagged_labels(
-    inputs: Inputs, technologies: Sequence[str] = TECHNOLOGIES, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The candidate labels with the flags of all cleaning rules."""
-    candidates = candidate_labels(SiteWeather.for_drivers(inputs, technologies), technologies, rules=rules)
-    return anomalies.detect_anomalies(candidates, fleet(inputs), rules)
+class Screening:
+    """The day-ahead labels on their way into a training set."""
+
+    def __init__(
+        self,
+        inputs: Inputs,
+        technologies: Sequence[str] = TECHNOLOGIES,
+        rules: Rules = DEFAULT_RULES,
+        *,
+        with_features: bool = False,
+    ) -> None:
+        self.inputs = inputs
+        self.rules = rules
+        self.weather, power = weather_and_labels(inputs, technologies, with_features=with_features)
+        self.candidates = materialize(self.weather.with_drivers(anomalies.filter_training_rows(power, rules), technologies))
+
+    def flagged(self) -> DataFrame:
+        """The candidates with the flags of all cleaning rules."""
+        return anomalies.detect_anomalies(self.candidates, fleet(self.inputs), self.rules)
 
 
 def numbered_clean_labels(flagged: DataFrame) -> DataFrame:

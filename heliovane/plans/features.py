@@ -10,7 +10,7 @@ from heliovane.operators.sites import SITE, first_site
 from heliovane.operators.weather import SITE_GRID
 from heliovane.periods import ALL_TIME, Period
 from heliovane.plans import datasets
-from heliovane.plans.datasets import SiteWeather
+from heliovane.plans.datasets import Screening, SiteWeather
 from heliovane.runs import JobRun
 from heliovane.sources.inputs import Data, Inputs
 
@@ -52,10 +52,9 @@ def node_feature_vectors(spark: SparkSession, data: Data, *, period: Period = AL
 
 
 def _samples(inputs: Inputs) -> DataFrame:
-    site_weather = SiteWeather.for_features(inputs, ["wind"])
-    flagged = anomalies.detect_anomalies(datasets.candidate_labels(site_weather, ["wind"]), datasets.fleet(inputs))
-    steps = sequences.wind_steps(site_weather.features("wind"))
-    return sequences.sequence_windows(steps.join(anomalies.clean_anomalies(flagged), list(MOMENT)))
+    screening = Screening(inputs, ["wind"], with_features=True)
+    steps = sequences.wind_steps(screening.weather.features("wind"))
+    return sequences.sequence_windows(steps.join(anomalies.clean_anomalies(screening.flagged()), list(MOMENT)))
 
 
 def sequence_windows(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:

@@ -37,12 +37,13 @@ def weather_file_stream(
         return versions.latest_revision(rows, key, ("update_time", "object_key", "line_number"))
 
     with JobRun(spark, "weather_file_stream", out_dir) as run:
-        lines = objects.parse_lines(Inputs.of(spark, data).stream("bucket_objects", files_per_batch), WEATHER_FEED)
+        files = Inputs.of(spark, data).stream("bucket_objects", files_per_batch)
+        lines = objects.parse_lines(files, WEATHER_FEED)
         table = daily_table(run, "station_weather", forecasts(lines))
         quarantine = run.table("bad_lines").create(objects.bad_lines(lines).schema)
 
         def take(arrived: DataFrame, batch: Batch) -> None:
-            parsed = materialize(arrived)
+            parsed = materialize(objects.parse_lines(arrived, WEATHER_FEED))
             good = dated(forecasts(parsed))
             concurrently(
                 spark,
@@ -50,7 +51,7 @@ def weather_file_stream(
                 lambda: quarantine.append(objects.from_unseen_files(objects.bad_lines(parsed), quarantine.read()), batch),
             )
 
-        ingest_incremental(run, lines, take, every)
+        ingest_incremental(run, files, take, every)
         return table.read().drop(DAY)
 
 
