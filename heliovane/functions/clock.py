@@ -1,6 +1,6 @@
 """Arithmetic on zone-less timestamps.
 
-Spark's ``date_format``, ``date_trunc`` and casts to numbers pass through the session's time zone, which moves
+Spark's ``date_format``, ``date_trunc`` and ``timestampdiff`` pass through the session's time zone, which moves
 times that fall in a daylight-saving gap. Nothing here does, so results are the same in every session.
 """
 
@@ -32,9 +32,15 @@ def timestamp(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat(sep=' ')}'")
 
 
+def steps_between(start: Column | str, end: Column | str, step: timedelta) -> Column:
+    """The number of whole steps from one time to another, rounded towards zero."""
+    first, last = (F.col(time) if isinstance(time, str) else time for time in (start, end))
+    return F.call_function("div", last - first, F.expr(f"INTERVAL {micros(step)} MICROSECONDS"))
+
+
 def to_micros(column: Column | str) -> Column:
     """Microseconds since 1970 on the local clock."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), column)
+    return steps_between(F.expr(_EPOCH), column, timedelta.resolution)
 
 
 def from_micros(column: Column | str) -> Column:
@@ -65,7 +71,7 @@ def plus(column: Column | str, duration: timedelta) -> Column:
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Exact hours, fractions included."""
-    return F.timestamp_diff("MICROSECOND", start, end) / micros(HOUR)
+    return steps_between(start, end, timedelta.resolution) / micros(HOUR)
 
 
 def minute_of_day(name: str) -> Column:

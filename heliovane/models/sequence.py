@@ -33,6 +33,12 @@ from heliovane.sources.schemas import STATION_MEASURES
 ship_with_tasks(__name__)
 
 ROWS_PER_BLOCK = 2048
+# The errors by which importance is measured. 'change' needs no labels: it compares with the unaltered prediction.
+ERRORS: dict[str, Callable[[Column, Column], Column]] = {
+    "mape": lambda predicted, actual: F.abs(predicted - actual) / F.greatest(F.abs(actual), F.lit(ACCURACY_FLOOR)),
+    "mse": lambda predicted, actual: F.pow(predicted - actual, 2),
+    "change": lambda predicted, actual: F.abs(predicted - actual),
+}
 
 
 def newest_models(models: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ def check_models(models: DataFrame, coverage: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS _found"),
             F.expr("max(first_time) AS first_time"),
-            F.expr("timestampdiff(MINUTE, max(first_time), min(last_time)) div 15 + 1 AS length"),
+            F.expr("(min(last_time) - max(first_time)) div INTERVAL 15 MINUTES + 1 AS length"),
         )
     )
     checked = models.join(weather, "province", "left")
@@ -235,19 +241,32 @@ def with_shuffles(vectors: DataFrame, repeats: int, seed: int, rows_per_block: i
 
 
 def error_rises(
-    scored: DataFrame, labels: DataFrame, fleet: DataFrame, models: DataFrame, scores: Mapping[str, Sequence[int]]
+    scored: DataFrame,
+    labels: DataFrame,
+    fleet: DataFrame,
+    models: DataFrame,
+    scores: Mapping[str, Sequence[int]],
+    metric: str = "mape",
 ) -> DataFrame:
     """Per province and feature, the ``baseline_error`` and how much substituting that feature adds to it.
 
-    The error is the floored percentage error of the limited predictions. ``scores`` names each output column and
+    The error is one of :data:`ERRORS`, taken on the limited predictions. ``scores`` names each output column and
     the substitutes, by index, over which it averages.
     """
+    if metric not in ERRORS:
+        raise ValueError(f"Unknown metric {metric!r}; expected one of {sorted(ERRORS)}.")
+
+    def limited(prediction: str) -> Column:
+        return limit(F.col(prediction), upper=F.col("fleet_capacity") * USABLE_SHARE)
 
     def error(prediction: str) -> Column:
-        limited = limit(F.col(prediction), upper=F.col("fleet_capacity") * USABLE_SHARE)
-        return F.abs(limited - F.col("power")) / F.greatest(F.abs("power"), F.lit(ACCURACY_FLOOR))
+        return ERRORS[metric](limited(prediction), F.col("power"))
 
-    labelled = attach(scored.join(labels.select(*MOMENT, "power"), list(MOMENT)), fleet, ["province"])
+    labelled = attach(scored, fleet, ["province"])
+    if metric == "change":
+        labelled = labelled.withColumn("power", limited("predicted"))
+    else:
+        labelled = labelled.join(labels.select(*MOMENT, "power"), list(MOMENT))
     baseline = error("predicted")
     rises = (
         labelled.selectExpr("*", "posexplode(altered) AS (_index, _altered)")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
@@ -85,19 +86,18 @@ class ModelStore:
         self, name: str, features: Sequence[str], parts: Mapping[str, DataFrame | MLWritable], **details: Any
     ) -> None:
         """Save a new version, made of tables and MLlib models, with its feature order and any further details."""
-        version = (self._versions(name).last_record() or {}).get("version", 0) + 1
-        folder = f"{name}/v{version}-{uuid.uuid4().hex[:12]}"
+        folder = f"{name}/{uuid.uuid4().hex}"
         tables = {part: content for part, content in parts.items() if isinstance(content, DataFrame)}
         writers = {part: content.write.parquet if part in tables else content.save for part, content in parts.items()}
         concurrently(self.spark, *(partial(write, f"{self.root}/{folder}/{part}") for part, write in writers.items()))
-        record = {
-            "folder": folder,
-            "version": version,
-            "features": list(features),
-            "schemas": {part: table.schema.toDDL() for part, table in tables.items()},
-            "details": details,
-        }
-        self._versions(name).add_record(f"{version:012d}", record)
+        schemas = {part: table.schema.toDDL() for part, table in tables.items()}
+        record = {"folder": folder, "features": list(features), "schemas": schemas, "details": details}
+        versions = self._versions(name)
+        # Two runs may finish together; the one that loses a number takes the next.
+        while True:
+            version = (versions.last_record() or {}).get("version", 0) + 1
+            with suppress(FileExistsError):
+                return versions.add_record(f"{version:012d}", {**record, "version": version})
 
     def load(self, name: str, features: Sequence[str], version: int | None = None) -> SavedModel:
         """The newest version of a model, or the given one. It must have been trained on exactly these features."""

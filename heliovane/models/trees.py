@@ -29,7 +29,11 @@ _MAX_ROWS_PER_TASK = 2_000_000
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosting settings. Boosting ends before ``max_trees`` once a tree gains less than the share ``min_gain``."""
+    """Boosting settings.
+
+    Boosting ends before ``max_trees`` once a tree lowers the held-out error by less than the share ``min_gain``
+    times the learning rate; slower learning makes every tree's gain smaller.
+    """
 
     max_trees: int
     max_depth: int
@@ -37,7 +41,7 @@ class TreeSettings:
     row_share: float
     feature_share: float
     min_leaf_rows: int
-    min_gain: float = 0.01
+    min_gain: float = 0.1
     seed: int = 42
 
 
@@ -87,7 +91,7 @@ def train_boosted_trees(vectors: DataFrame, settings: TreeSettings, *, classify:
         featureSubsetStrategy=str(float(settings.feature_share)),
         minInstancesPerNode=settings.min_leaf_rows,
         validationIndicatorCol="stop",
-        validationTol=settings.min_gain,
+        validationTol=settings.min_gain * settings.learning_rate,
         seed=settings.seed,
     )
     return estimator.fit(vectors)

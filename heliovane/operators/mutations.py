@@ -107,7 +107,8 @@ def apply_changes(tracked: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     writes = []
     for name in columns:
         written_at = f"IF(op != 'upsert' OR `{name}` IS NOT NULL, seq, NULL)"
-        writes += [f"max({written_at}) AS `{name}__new_seq`", f"max_by(`{name}`, {written_at}) AS `{name}__new`"]
+        value = f"IF(op = 'delete', NULL, `{name}`)"
+        writes += [f"max({written_at}) AS `{name}__new_seq`", f"max_by({value}, {written_at}) AS `{name}__new`"]
     folded = (
         changes.where(is_applicable(keys))
         .withColumns(unsupplied)

@@ -87,12 +87,12 @@ def expand_to_96_points(df: DataFrame, series: Series, columns: Sequence[str], *
     return resample_grid(df, series, clock.QUARTER_HOUR, columns, extend_by=clock.HOUR if add_last else timedelta())
 
 
-def resample_full_days(df: DataFrame, series: Series, column: str) -> DataFrame:
+def resample_full_days(df: DataFrame, series: Series, column: str, *, anchor_next_day: bool = True) -> DataFrame:
     """Exactly 96 rows for every date on which a series has a row, with ``n_values`` readings behind each.
 
     A quarter-hour with readings is their mean. The others are linear between the nearest such quarter-hour before
-    them on the same date and the nearest after them on that date or the next; with only one of the two, they take
-    its value. No group is larger than two days of quarter-hours, however dense the readings are.
+    them on the same date and the nearest after them on that date or, with ``anchor_next_day``, the next; with only
+    one of the two, they take its value. No group is larger than two days of quarter-hours, however dense the input.
     """
     slots = clock.SLOTS_PER_DAY
     bins = (
@@ -101,7 +101,8 @@ def resample_full_days(df: DataFrame, series: Series, column: str) -> DataFrame:
         .withColumn("_home", F.expr(f"_bin - pmod(_bin, {slots})"))
     )
     # A filled bin also serves the day before it, as the far end of that day's last gap.
-    served = bins.selectExpr("*", f"explode(IF(n_values > 0, array(_home, _home - {slots}), array(_home))) AS _day")
+    days = f"IF(n_values > 0 AND {anchor_next_day}, array(_home, _home - {slots}), array(_home))"
+    served = bins.selectExpr("*", f"explode({days}) AS _day")
     day = Window.partitionBy(*series.keys, "_day").orderBy("_bin")
     filled = "IF(n_values > 0, named_struct('bin', _bin, 'mean', _mean), NULL)"
     segments = served.withColumns(
@@ -130,7 +131,7 @@ def detect_cadence(df: DataFrame, series: Series) -> DataFrame:
     """Per series: its distinct times, its most common and its longest gap in seconds, and whether it is hourly."""
 
     def add_gap(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn("gap", F.timestamp_diff("SECOND", F.lag(series.time).over(window), series.time))
+        return rows.withColumn("gap", clock.steps_between(F.lag(series.time).over(window), series.time, clock.SECOND))
 
     times = df.select(*series.keys, series.time).distinct()
     gaps = over_neighbors(times, series, add_gap, before=1).groupBy(*series.keys, "gap").count()

@@ -24,6 +24,8 @@ def site_coverage(sites: DataFrame, means: DataFrame) -> DataFrame:
     - ``observed``, ``first_time``, ``last_time``: whether the city has grid rows, and from when to when.
     - ``complete_from``, ``complete_to``: the times that all observed cities of the province share.
     - ``site_rank``, ``n_sites``: the site's place in configuration order, from 0, among all the province's sites.
+    - ``wind_site``, ``solar_site``: the id of the observed site whose weather stands for the province's whole fleet.
+      For wind it is the largest site; for solar, and between equally large wind sites, the first configured.
     """
     spans = (
         means.groupBy(*SITE)
@@ -33,20 +35,18 @@ def site_coverage(sites: DataFrame, means: DataFrame) -> DataFrame:
         )
         .where("first_time <= last_time")
     )
-    in_order = Window.partitionBy("province").orderBy("site_id")
-    province = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        first_site(sites)
-        .join(spans, list(SITE), "left")
-        .withColumns(
-            {
-                "observed": F.isnotnull("first_time"),
-                "complete_from": F.max("first_time").over(province),
-                "complete_to": F.min("last_time").over(province),
-                "site_rank": F.row_number().over(in_order) - 1,
-                "n_sites": F.count("site_id").over(province),
-            }
-        )
+    in_order = "PARTITION BY province ORDER BY site_id"
+    province = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return first_site(sites.join(spans, list(SITE), "left").repartition("province")).selectExpr(
+        "*",
+        "first_time IS NOT NULL AS observed",
+        f"max(first_time) {province} AS complete_from",
+        f"min(last_time) {province} AS complete_to",
+        f"row_number() OVER ({in_order}) - 1 AS site_rank",
+        f"count(*) {province} AS n_sites",
+        f"""min_by(site_id, IF(first_time IS NOT NULL AND wind_capacity > 0, struct(-wind_capacity, site_id), NULL))
+            {province} AS wind_site""",
+        f"min(IF(first_time IS NOT NULL AND solar_capacity > 0, site_id, NULL)) {province} AS solar_site",
     )
 
 
@@ -57,10 +57,6 @@ def plants(sites: DataFrame) -> DataFrame:
 
 
 def representative_sites(coverage: DataFrame) -> DataFrame:
-    """The one observed city per province and technology whose weather stands for the whole fleet.
-
-    For wind it is the largest site; for solar, and between equally large wind sites, the first configured.
-    """
-    order = [F.expr("IF(technology = 'wind', -capacity, 0)"), "site_id"]
-    chosen = top_rows(plants(coverage.where("observed")), ("province", "technology"), order, 1, "_rank")
+    """The one city per province and technology whose weather stands for the whole fleet."""
+    chosen = plants(coverage).where("site_id = IF(technology = 'wind', wind_site, solar_site)")
     return chosen.select(*SITE, "technology")

@@ -18,6 +18,7 @@ from heliovane.sources.schemas import RADIATION, TECHNOLOGIES
 SITE_SERIES = Series(SITE)
 SITE_GRID = SITE_SERIES.on_grid(clock.QUARTER_HOUR)
 PROVINCE_SERIES = Series(("province",))
+WEIGHTED_SERIES = Series(("province", "technology", "meteo_scope", "scope_name"))
 ISSUE = ("version", "version_diff")
 
 PERCENTAGES = ("humidity", "cloudcover")

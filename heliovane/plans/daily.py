@@ -51,6 +51,7 @@ def daily_job(
     training_days: tuple[Day, Day] = TRAINING_DAYS,
     forecast_days: tuple[Day, Day] = FORECAST_DAYS,
     weather_period: Period = ALL_TIME,
+    lead: int | None = None,
     out_dir: str | None = None,
     model_dir: str | None = None,
     model_version: int | None = None,
@@ -58,15 +59,16 @@ def daily_job(
     """Train, or forecast with, the daily model of one technology and trade type.
 
     ``mode`` is 'train', 'predict' or 'refresh' (both). ``weather_period`` limits how much of the station feed is
-    read; by default all of it is, so that outages of any length are bridged. Scores go to the CSV tables
-    ``scorecard`` and ``error_by_quintile``, and every run, failed or not, is recorded with its mode and dates.
+    read; by default all of it is, so that outages of any length are bridged. ``lead`` uses the weather as it was
+    forecast that many days ahead, instead of the latest. Scores go to the CSV tables ``scorecard`` and
+    ``error_by_quintile``, and every run, failed or not, is recorded with its mode and dates.
     """
     days = {"training_days": training_days, "forecast_days": forecast_days}
     with JobRun(spark, f"daily_{technology}_{trade_type}", out_dir, mode=mode, run_time=run_time, **days) as run:
         mode, target = Mode(mode), Target(technology, trade_type, tuple(market_features))
         learned, forecast = (Period.resolve(run_time.date(), *ends) for ends in days.values())
         run.parameters.update(training_period=learned, forecast_period=forecast)
-        models = DailyModels(Inputs.of(spark, data), [technology], model_dir, weather_period)
+        models = DailyModels(Inputs.of(spark, data), [technology], model_dir, weather_period, lead)
         if mode is Mode.TRAIN:
             return _training_run(run, models, target, learned)
         if model_version is None:
@@ -238,7 +240,7 @@ def power_curve_forecast(spark: SparkSession, data: Data, *, out_dir: str | None
         site_weather, labels = datasets.weather_and_labels(inputs, ["wind"])
         curves = run.publish("power_curves", fit_curves(site_weather, labels))
         grid = site_weather.grid(sites=curves.where("k IS NOT NULL").select(*SITE, "k"))
-        scored = grid.selectExpr(*MOMENT, "version", f"k * pow({WIND_SPEED}, 3) AS predicted")
+        scored = grid.selectExpr(*MOMENT, "version", f"k * pow({WIND_SPEED}, 3) AS predicted").dropna()
         capped = limits.clip_power(scored, datasets.fleet(inputs), "predicted")
         curve = materialize(attach_labels(capped, labels, "actual"))
 

@@ -71,11 +71,16 @@ class DailyModels:
     """The features of one run, built once, with the model store that they are trained into and scored from."""
 
     def __init__(
-        self, inputs: Inputs, technologies: Sequence[str], model_dir: str | None, weather_period: Period = ALL_TIME
+        self,
+        inputs: Inputs,
+        technologies: Sequence[str],
+        model_dir: str | None,
+        weather_period: Period = ALL_TIME,
+        lead: int | None = None,
     ) -> None:
         self.inputs = inputs
         self.store = ModelStore.at(model_dir, inputs, _LEARNED_FROM)
-        self.weather = SiteWeather.for_features(inputs, technologies, weather_period)
+        self.weather = SiteWeather.for_features(inputs, technologies, weather_period, lead)
         described = (*SITE, "date_time", "version", "complete", "capacity", "site_rank", "n_sites")
         tables = [
             self.weather.features(technology, complete_only=False).select(*described, *WEATHER_FEATURES[technology])

@@ -19,7 +19,7 @@ from heliovane.operators.sites import SITE, plants, representative_sites, site_c
 from heliovane.periods import ALL_TIME, Period
 from heliovane.session import concurrently, materialize
 from heliovane.sources.inputs import Inputs
-from heliovane.sources.schemas import DRIVING_MEASURE, EXTENDED_MEASURES, PREDICTIONS, TECHNOLOGIES
+from heliovane.sources.schemas import AREA_MEASURES, DRIVING_MEASURE, EXTENDED_MEASURES, PREDICTIONS, TECHNOLOGIES
 
 FORECAST_KEY = ("province", "date_time", "version")
 
@@ -68,10 +68,20 @@ def forecast_pairs(inputs: Inputs) -> DataFrame:
     return labelled(newest_forecasts(inputs), inputs)
 
 
-def configured_stations(inputs: Inputs, measures: Sequence[str], period: Period = ALL_TIME) -> DataFrame:
-    """The latest forecast per station and time, among the rows that belong to a configured city."""
+def configured_stations(
+    inputs: Inputs, measures: Sequence[str], period: Period = ALL_TIME, leads: tuple[int, int] | None = None
+) -> DataFrame:
+    """Among the rows of configured cities, the latest forecast per station and time, or that at each of ``leads``."""
     rows = versions.filter_forecast_window(inputs.read("station_forecasts"), valid=period, sites=inputs.read("sites"))
-    return normalize_missing(versions.latest_forecast(rows), measures)
+    chosen = versions.latest_forecast(rows) if leads is None else versions.forecast_by_lead(rows, *leads)
+    return normalize_missing(chosen, measures)
+
+
+def weighted_areas(inputs: Inputs, period: Period = ALL_TIME) -> DataFrame:
+    """The latest pre-weighted forecast per technology, area and time."""
+    rows = versions.filter_forecast_window(inputs.read("weighted_forecasts"), valid=period)
+    latest = versions.latest_forecast(rows, (*weather.WEIGHTED_SERIES.keys, "date_time"))
+    return normalize_missing(latest, AREA_MEASURES)
 
 
 def morning_issues(inputs: Inputs, issued: Period = ALL_TIME) -> DataFrame:
@@ -84,13 +94,17 @@ class SiteWeather:
     """The cities' weather for one run.
 
     The raw feed, by far the largest table, is read once and reduced to city means, which are kept in the shared
-    folder. Everything else that a run needs is derived from those.
+    folder. Everything else that a run needs is derived from those. They come from the latest forecasts, or with
+    ``lead`` from those that were issued that many days ahead.
     """
 
-    def __init__(self, inputs: Inputs, measures: Sequence[str], period: Period = ALL_TIME) -> None:
+    def __init__(
+        self, inputs: Inputs, measures: Sequence[str], period: Period = ALL_TIME, lead: int | None = None
+    ) -> None:
         self.inputs = inputs
         self.measures = list(dict.fromkeys(measures))
-        means = weather.site_mean(configured_stations(inputs, self.measures, period), self.measures)
+        stations = configured_stations(inputs, self.measures, period, None if lead is None else (lead, lead))
+        means = weather.site_mean(stations, self.measures)
         self.means = materialize(means.select(*SITE, "date_time", "version", *self.measures))
 
     @classmethod
@@ -99,9 +113,12 @@ class SiteWeather:
         return cls(inputs, [DRIVING_MEASURE[technology] for technology in technologies])
 
     @classmethod
-    def for_features(cls, inputs: Inputs, technologies: Sequence[str], period: Period = ALL_TIME) -> SiteWeather:
+    def for_features(
+        cls, inputs: Inputs, technologies: Sequence[str], period: Period = ALL_TIME, lead: int | None = None
+    ) -> SiteWeather:
         """With the measures behind each technology's features."""
-        return cls(inputs, [name for technology in technologies for name in features.MEASURES[technology]], period)
+        measures = [name for technology in technologies for name in features.MEASURES[technology]]
+        return cls(inputs, measures, period, lead)
 
     @cached_property
     def sites(self) -> DataFrame:

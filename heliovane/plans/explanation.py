@@ -11,6 +11,7 @@ from heliovane.models import sequence
 from heliovane.models.scorers import LinearScorer, Scorer
 from heliovane.operators import importance
 from heliovane.operators.limits import clip_power
+from heliovane.operators.sites import SITE
 from heliovane.plans import datasets
 from heliovane.plans.datasets import SiteWeather
 from heliovane.runs import JobRun
@@ -34,10 +35,10 @@ class _SavedModels:
         grid = site_weather.grid(sites=sequence.model_sites(self.models))
         self.vectors = sequence.input_vectors(grid, site_weather.measures)
 
-    def error_rises(self, substituted: DataFrame, scores: Mapping[str, Sequence[int]]) -> DataFrame:
+    def error_rises(self, substituted: DataFrame, scores: Mapping[str, Sequence[int]], metric: str = "mape") -> DataFrame:
         scored = sequence.score_sequences(substituted, self.models, self.scorer)
         labels = datasets.labels(self.inputs, ["wind"])
-        return sequence.error_rises(scored, labels, datasets.fleet(self.inputs), self.models, scores)
+        return sequence.error_rises(scored, labels, datasets.fleet(self.inputs), self.models, scores, metric)
 
 
 def sequence_scoring(
@@ -59,20 +60,29 @@ def sequence_scoring(
         return written
 
 
-def ablation_importance(spark: SparkSession, data: Data, *, scorer: Scorer = LINEAR) -> DataFrame:
+def ablation_importance(spark: SparkSession, data: Data, *, scorer: Scorer = LINEAR, metric: str = "mape") -> DataFrame:
     """How much each model's error rises when one feature is held at 0, or at its mean."""
     saved = _SavedModels(Inputs.of(spark, data), scorer)
     substituted = sequence.with_means(sequence.with_zeros(materialize(saved.vectors)))
-    return saved.error_rises(substituted, {"importance_zero": [0], "importance_mean": [1]})
+    return saved.error_rises(substituted, {"importance_zero": [0], "importance_mean": [1]}, metric)
+
+
+def feature_sensitivity(spark: SparkSession, data: Data, *, scorer: Scorer = LINEAR) -> DataFrame:
+    """By how many MW each model's prediction moves, on average, when one feature is held at 0 or at its mean.
+
+    It needs no labels, so it also explains forecasts of the future and provinces that publish no output.
+    """
+    changes = ablation_importance(spark, data, scorer=scorer, metric="change")
+    return changes.selectExpr(*SITE, "measure", "importance_zero AS change_at_zero", "importance_mean AS change_at_mean")
 
 
 def permutation_importance(
-    spark: SparkSession, data: Data, *, scorer: Scorer = LINEAR, repeats: int = 3, seed: int = 42
+    spark: SparkSession, data: Data, *, scorer: Scorer = LINEAR, metric: str = "mape", repeats: int = 3, seed: int = 42
 ) -> DataFrame:
     """How much each model's error rises, on average, when one feature's values are shuffled in time."""
     saved = _SavedModels(Inputs.of(spark, data), scorer)
     substituted = sequence.with_shuffles(materialize(saved.vectors), repeats, seed)
-    return saved.error_rises(substituted, {"importance": range(repeats)})
+    return saved.error_rises(substituted, {"importance": range(repeats)}, metric)
 
 
 def feature_importance_report(

@@ -3,38 +3,88 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heliovane.operators import anomalies, attention, features, sequences
+from heliovane.functions.clock import slot_of_day
+from heliovane.operators import anomalies, attention, features, gaps, market, sequences, weather
+from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT, WIND_MEASURES
 from heliovane.operators.sites import SITE, first_site
-from heliovane.operators.weather import SITE_GRID
+from heliovane.operators.weather import PROVINCE_SERIES, SITE_GRID, WEIGHTED_SERIES
 from heliovane.periods import ALL_TIME, Period
 from heliovane.plans import datasets
 from heliovane.plans.datasets import Screening, SiteWeather
 from heliovane.runs import JobRun
+from heliovane.session import concurrently, materialize
 from heliovane.sources.inputs import Data, Inputs
+from heliovane.sources.schemas import AREA_MEASURES, TECHNOLOGIES
 
 
-def _feature_table(inputs: Inputs, technology: str, out_dir: str | None, period: Period) -> DataFrame:
-    with JobRun(inputs.spark, f"{technology}_feature_table", out_dir, period=period) as run:
-        rows = SiteWeather.for_features(inputs, [technology], period).features(technology)
-        labels = datasets.labels(inputs, [technology], period=period)
-        table = features.attach_labels(features.select_features(rows, technology), labels)
-        return run.publish(f"{technology}_features", table)
+def _feature_table(inputs: Inputs, technology: str, out_dir: str | None, period: Period, lead: int | None) -> DataFrame:
+    with JobRun(inputs.spark, f"{technology}_feature_table", out_dir, period=period, lead=lead) as run:
+        site_weather, labels = concurrently(
+            inputs.spark,
+            lambda: SiteWeather.for_features(inputs, [technology], period, lead),
+            lambda: materialize(datasets.labels(inputs, [technology], period=period)),
+        )
+        rows = features.select_features(site_weather.features(technology), technology)
+        return run.publish(f"{technology}_features", features.attach_labels(rows, labels))
 
 
 def wind_feature_table(
-    spark: SparkSession, data: Data, *, out_dir: str | None = None, period: Period = ALL_TIME
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, period: Period = ALL_TIME, lead: int | None = None
 ) -> DataFrame:
-    """Write ``wind_features``: speeds, pair differences, zone means, time and label per wind city and quarter-hour."""
-    return _feature_table(Inputs.of(spark, data), "wind", out_dir, period)
+    """Write ``wind_features``: speeds, pair differences, zone means, time and label per wind city and quarter-hour.
+
+    The weather is the latest there is, or that which was forecast ``lead`` days ahead.
+    """
+    return _feature_table(Inputs.of(spark, data), "wind", out_dir, period, lead)
 
 
 def solar_feature_table(
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, period: Period = ALL_TIME, lead: int | None = None
+) -> DataFrame:
+    """Write ``solar_features``: weather, radiation history, time and label per solar city and quarter-hour.
+
+    The weather is the latest there is, or that which was forecast ``lead`` days ahead.
+    """
+    return _feature_table(Inputs.of(spark, data), "solar", out_dir, period, lead)
+
+
+def province_feature_table(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, period: Period = ALL_TIME
 ) -> DataFrame:
-    """Write ``solar_features``: weather, radiation history, time and label per solar city and quarter-hour."""
-    return _feature_table(Inputs.of(spark, data), "solar", out_dir, period)
+    """Write ``province_features``: each province's mean weather, calendar tag and both labels per quarter-hour.
+
+    Every province has the same columns and no feature is null, so the table suits any tabular model as it is.
+    """
+    with JobRun(spark, "province_feature_table", out_dir, period=period) as run:
+        inputs = Inputs.of(spark, data)
+        stations = datasets.configured_stations(inputs, AREA_MEASURES, period)
+        means = materialize(weather.province_mean(stations, AREA_MEASURES).drop("n_stations", "version_diff"))
+        grid = materialize(weather.weather_grid(means, AREA_MEASURES, PROVINCE_SERIES))
+        levels = [name for name in AREA_MEASURES if name not in weather.PERCENTAGES + weather.AMOUNTS]
+        tagged = market.tag_holidays(gaps.fill_edges(grid, PROVINCE_SERIES, levels, 0.0), inputs.read("holidays"))
+        both = (F.expr(f"max(IF(technology = '{name}', power, NULL)) AS {name}_power") for name in TECHNOLOGIES)
+        labels = datasets.labels(inputs, period=period).groupBy(*MOMENT).agg(*both)
+        rows = tagged.select(*grid.columns, "time_idx", "holiday_tag").join(labels, list(MOMENT), "left")
+        return run.publish("province_features", rows)
+
+
+def weighted_feature_table(
+    spark: SparkSession, data: Data, *, out_dir: str | None = None, period: Period = ALL_TIME
+) -> DataFrame:
+    """Write ``weighted_features``: the latest pre-weighted weather per area and quarter-hour, with its label.
+
+    It serves provinces whose weather arrives already weighted by plant location, in place of station forecasts.
+    """
+    with JobRun(spark, "weighted_feature_table", out_dir, period=period) as run:
+        inputs = Inputs.of(spark, data)
+        key = (*WEIGHTED_SERIES.keys, "date_time")
+        latest = materialize(datasets.weighted_areas(inputs, period).select(*key, "version", *AREA_MEASURES))
+        grid = weather.weather_grid(latest, AREA_MEASURES, WEIGHTED_SERIES)
+        rows = grid.join(datasets.labels(inputs, period=period), [*FLEET, "date_time"], "left")
+        return run.publish("weighted_features", rows.select(*grid.columns, slot_of_day("date_time").alias("time_idx"), "power"))
 
 
 def wind_lag_features(spark: SparkSession, data: Data, *, period: Period = ALL_TIME) -> DataFrame:

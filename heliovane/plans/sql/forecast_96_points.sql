@@ -19,26 +19,25 @@ WITH kept AS (
         GROUP BY province, version_diff
     )
     WHERE date_time >= first_time
-), wanted AS (
-    SELECT points.*, prolonged.version, unnest(['new_energy_wind_pred', 'new_energy_solar_pred']) AS measure
-    FROM points
-    ASOF JOIN prolonged USING (province, version_diff, date_time)
-), known AS (
-    SELECT * FROM prolonged UNPIVOT (y FOR measure IN (new_energy_wind_pred, new_energy_solar_pred))
-), blended AS (
+), long AS (
+    SELECT * FROM prolonged UNPIVOT INCLUDE NULLS (y FOR measure IN (new_energy_wind_pred, new_energy_solar_pred))
+), timeline AS (
+    SELECT province, version_diff, measure, date_time, version, y, on_grid, if(y IS NULL, NULL, date_time) AS t
+    FROM (SELECT *, true AS on_grid FROM points JOIN (SELECT DISTINCT province, measure FROM long) USING (province))
+    FULL JOIN long USING (province, version_diff, measure, date_time)
+), framed AS (
     SELECT
-        p.*,
-        CASE
-            WHEN b.date_time IS NULL OR b.date_time = a.date_time THEN a.y
-            ELSE a.y + (b.y - a.y) * (epoch(p.date_time - a.date_time) / epoch(b.date_time - a.date_time))
-        END AS y
-    FROM wanted p
-    ASOF LEFT JOIN known a
-        ON p.province = a.province AND p.version_diff = a.version_diff AND p.measure = a.measure
-        AND p.date_time >= a.date_time
-    ASOF LEFT JOIN known b
-        ON p.province = b.province AND p.version_diff = b.version_diff AND p.measure = b.measure
-        AND p.date_time <= b.date_time
+        province, version_diff, measure, date_time,
+        last_value(version IGNORE NULLS) OVER w AS version,
+        last_value(y IGNORE NULLS) OVER w AS y0,
+        last_value(t IGNORE NULLS) OVER w AS t0,
+        lead(y IGNORE NULLS) OVER w AS y1,
+        lead(t IGNORE NULLS) OVER w AS t1
+    FROM timeline
+    WINDOW w AS (PARTITION BY province, version_diff, measure ORDER BY date_time)
+    QUALIFY on_grid
+), blended AS (
+    SELECT *, coalesce(y0 + (y1 - y0) * (epoch(date_time - t0) / epoch(t1 - t0)), y0) AS y FROM framed
 )
 SELECT
     province, version_diff, date_time, version,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from heliovane.operators import accumulation, gaps, limits, resample, smoothing, versions
 from heliovane.operators.series import Series
-from heliovane.operators.weather import AMOUNTS, PROVINCE_SERIES
+from heliovane.operators.weather import AMOUNTS, PROVINCE_SERIES, WEIGHTED_SERIES
 from heliovane.plans import datasets
 from heliovane.plans.defaults import DAILY_LEADS
 from heliovane.runs import JobRun
@@ -26,7 +26,7 @@ from heliovane.sources.schemas import (
 
 # Offshore points may report every few seconds, so their blocks are short.
 OFFSHORE_SERIES = Series(("key_id",), block=timedelta(days=2))
-FORECAST_RUNS = Series(("province", "technology", "meteo_scope", "scope_name", "version"))
+FORECAST_RUNS = WEIGHTED_SERIES.split_by("version")
 
 
 def _offshore_readings(inputs: Inputs) -> DataFrame:

@@ -61,6 +61,17 @@ def site_weather_mean(
     return weather.site_mean(stations, STATION_MEASURES, skip_nulls=skip_nulls)
 
 
+def site_weather_by_lead(
+    spark: SparkSession, data: Data, *, period: Period = ALL_TIME, leads: tuple[int, int] = DAILY_LEADS
+) -> DataFrame:
+    """Each configured city's mean weather as it was forecast at every lead day, with the leads kept apart."""
+    stations = datasets.configured_stations(Inputs.of(spark, data), CORE_MEASURES, period, leads)
+    means = (weather.station_mean(name) for name in CORE_MEASURES)
+    return stations.groupBy(*SITE, "date_time", "version_diff").agg(
+        F.expr("count(*) AS n_stations"), F.expr("max(version) AS version"), *means
+    )
+
+
 def province_weather_mean(spark: SparkSession, data: Data, *, period: Period = ALL_TIME) -> DataFrame:
     """Each province's mean of its configured stations' latest forecasts, repaired and clamped."""
     stations = datasets.configured_stations(Inputs.of(spark, data), AREA_MEASURES, period)
@@ -103,9 +114,7 @@ def multi_scope_weather(spark: SparkSession, data: Data, *, period: Period = ALL
 def weighted_wind_solar_weather(spark: SparkSession, data: Data, *, period: Period = ALL_TIME) -> DataFrame:
     """The latest wind-weighted and solar-weighted weather of each city and province, side by side."""
     measures = ("temperature_2m", "humidity", "cloudcover", WIND_SPEED, RADIATION)
-    rows = versions.filter_forecast_window(Inputs.of(spark, data).read("weighted_forecasts"), valid=period)
-    latest = versions.latest_forecast(rows, ("province", "technology", "meteo_scope", "scope_name", "date_time"))
-    return weather.join_weighted_sources(gaps.normalize_missing(latest, measures), measures)
+    return weather.join_weighted_sources(datasets.weighted_areas(Inputs.of(spark, data), period), measures)
 
 
 def complete_weather_columns(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:

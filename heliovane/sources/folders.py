@@ -64,4 +64,6 @@ class Folder:
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(f"Another writer added {self.path}/{name}.json first.")
+            if self._fs.exists(final):
+                raise FileExistsError(f"Another writer added {self.path}/{name}.json first.")
+            raise OSError(f"Could not add {self.path}/{name}.json.")

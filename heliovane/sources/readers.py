@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from heliovane.sources.folders import Folder, escape_glob
@@ -142,16 +145,13 @@ class ObjectTree(Source):
     """The text files below a folder or bucket, one row per file, keyed by their path below ``root``."""
 
     root: str
-    prefix_folder: str = ""
 
-    def _load(self, spark: SparkSession, reader: object) -> DataFrame:
+    def _files(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        binary = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+        return binary.load(escape_glob(Folder(spark, self.root).path))
+
+    def _as_objects(self, spark: SparkSession, files: DataFrame) -> DataFrame:
         root = Folder(spark, self.root).path.rstrip("/")
-        files = (
-            reader.format("binaryFile")
-            .schema(_BINARY_FILE_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .load(escape_glob(f"{root}/{self.prefix_folder}"))
-        )
         return files.select(
             F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_time"),
@@ -159,7 +159,11 @@ class ObjectTree(Source):
         )
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return self._load(spark, spark.read)
+        files = self._files(spark, spark.read)
+        # A scan skips files without a byte, and those are the failed uploads. Spark's own listing has their names.
+        listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())}))
+        empty = listed.withColumn("path", F.regexp_replace("path", ":///", ":/")).join(files, "path", "left_anti")
+        return self._as_objects(spark, files.unionByName(empty, allowMissingColumns=True))
 
     def stream(self, spark: SparkSession, schema: str, files_per_batch: int | None) -> DataFrame:
-        return self._load(spark, spark.readStream.options(**_batch_limit(files_per_batch)))
+        return self._as_objects(spark, self._files(spark, spark.readStream.options(**_batch_limit(files_per_batch))))

@@ -89,6 +89,9 @@ class Table:
             wanted = {"", *self._partition_names(days)}
             folders = [folder for folder in folders if folder.partition("/")[2] in wanted]
         reader = self.spark.read.format(self.fmt).schema(schema).options(**FORMAT_OPTIONS[self.fmt])
+        if self.fmt == "csv":
+            # Only a bare empty field is null. With Spark's default, a quoted empty text would be too.
+            reader = reader.option("nullValue", "\0")
         paths = [escape_glob(f"{self.root}/{folder}") for folder in folders]
         rows = reader.option("basePath", self.root).load(paths).select(*(f"`{name}`" for name in schema.names))
         return rows if days is None else rows.where(F.col(self.partition_by).isin(list(days)))

@@ -1,0 +1,146 @@
+"""What the loading, maintenance and publishing jobs write and report, and that running them again is harmless."""
+
+import json
+from datetime import date, datetime
+
+import pytest
+
+from heliovane.plans import evaluation, market, publishing, storage, weather
+from heliovane.plans.features import wind_feature_table
+from heliovane.periods import Period
+from heliovane.runs import run_records
+from heliovane.sources.tables import Table
+from tests.support import add_file, assert_same_rows, connect, defined, frame, write_inputs, write_objects
+
+
+@pytest.fixture
+def out(tmp_path):
+    return str(tmp_path / "out")
+
+
+def figures(spark, out):
+    return [record["figures"] for record in run_records(spark, out)]
+
+
+def stored(spark, out, name, fmt="parquet"):
+    return Table(spark, f"{out}/{name}", fmt).read()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        market.market_series_load,
+        storage.weather_archive_append,
+        storage.forecast_change_replay,
+        publishing.warehouse_submission,
+        publishing.warehouse_value_upload,
+    ],
+)
+def test_a_second_run_changes_nothing(spark, awkward, out, job):
+    job(spark, awkward, out_dir=out)
+    assert_same_rows(job(spark, awkward, out_dir=out).toArrow(), defined(job.__name__, awkward))
+    first, second = figures(spark, out)
+    for name in first.keys() & {"rows_written", "rows_inserted", "rows_updated", "rows_deleted"}:
+        assert first[name] > 0 and second[name] == 0
+
+
+def test_replay_counts_add_up(spark, awkward, awkward_rows, out):
+    rows = storage.forecast_change_replay(spark, awkward, out_dir=out).count()
+    (counts,) = figures(spark, out)
+    assert rows == len(awkward_rows["power_forecasts"]) + counts["rows_inserted"] - counts["rows_deleted"]
+    skipped = {
+        change["seq"]
+        for change in awkward_rows["forecast_changes"]
+        if change["op"] == "UPSERT" or None in (change["province"], change["date_time"], change["version"])
+    }
+    assert {row.seq for row in stored(spark, out, "skipped_changes").collect()} == skipped
+    assert counts["skipped_changes"] == len(skipped)
+
+
+def test_market_load_takes_a_date_range_and_sets_unreadable_records_aside(spark, awkward, out):
+    rows = frame(market.market_series_load(spark, awkward, out_dir=out, period=Period(date(2025, 5, 3), date(2025, 5, 4))))
+    assert datetime(2025, 5, 3) <= rows.date_time.min() <= datetime(2025, 5, 3, 0, 30)
+    assert datetime(2025, 5, 4, 23, 30) <= rows.date_time.max() <= datetime(2025, 5, 5)
+    ((provincial,),) = connect(awkward).sql("SELECT count(*) FROM market_rows WHERE area = '汇总'").fetchall()
+    unreadable = provincial - len(defined("market_points", awkward))
+    assert figures(spark, out) == [{"unreadable_records": unreadable}]
+    assert stored(spark, out, "unreadable_records").count() == unreadable > 0
+
+
+def test_feature_table_takes_a_date_range(spark, awkward):
+    rows = frame(wind_feature_table(spark, awkward, period=Period(date(2025, 5, 10), date(2025, 5, 11))))
+    assert set(rows.date_time.dt.day) == {10, 11}
+    assert rows.power.notna().any()
+
+
+def test_unknown_holidays_are_reported(spark, awkward, out):
+    market.market_calendar_tags(spark, awkward, out_dir=out)
+    assert stored(spark, out, "unknown_holidays").collect() == [("Labour_Day", date(2025, 5, 2))]
+
+
+def test_file_load_takes_each_file_once(spark, awkward, awkward_rows, tmp_path, out):
+    files = sorted(awkward_rows["bucket_objects"], key=lambda row: row["object_key"] != "weather/2025050808/a.csv")
+    data = write_inputs(tmp_path / "in", bucket_objects=files[:1])
+    storage.weather_file_load(spark, data, out_dir=out)
+    add_file(tmp_path / "in", "bucket_objects", files[1:])
+    storage.weather_file_load(spark, data, out_dir=out)
+    assert_same_rows(storage.weather_file_load(spark, data, out_dir=out).toArrow(), defined("weather_file_load", awkward))
+    assert sorted((row.line_number, row.problem) for row in stored(spark, out, "bad_lines").collect()) == [
+        (2, "no valid station_code"),
+        (5, "no valid station_code"),
+        (6, "no valid date_time"),
+        (7, "no valid date_time"),
+        (8, "field count"),
+        (9, "no valid date_time"),
+        (12, "field count"),
+    ]
+    assert list(tmp_path.glob("out/weather_lines/*/version_date=2025-05-08"))
+
+
+def test_csv_upsert_from_a_folder_into_a_target(spark, awkward, awkward_rows, tmp_path, out):
+    folder = write_objects(tmp_path / "bucket", awkward_rows["bucket_objects"]) + "/power"
+    options = {"out_dir": out, "csv_folder": folder, "target": str(tmp_path / "store")}
+    expected = defined("forecast_csv_upsert", awkward)
+    assert_same_rows(storage.forecast_csv_upsert(spark, awkward, **options).toArrow(), expected)
+    again = storage.forecast_csv_upsert(spark, awkward, **options)
+    assert_same_rows(again.drop("status").toArrow(), expected.drop_columns("status"))
+    assert figures(spark, out) == [{"applied_lines": 5, "skipped_lines": 2, "empty_files": 1}] * 2
+
+
+def test_maintenance_jobs_work_on_one_store_in_turn(spark, awkward, out):
+    rows = storage.forecast_change_replay(spark, awkward, out_dir=out).count()
+    assert storage.forecast_bulk_update(spark, awkward, out_dir=out).count() == rows + 1
+    assert [update["inserted"] for update in figures(spark, out)[-1]["updates"]] == [0, 1]
+    deleted = frame(storage.forecast_retention_delete(spark, awkward, out_dir=out, condition="province = 'Fresh'"))
+    assert deleted.n_deleted.sum() > 0 and deleted.n_deleted.sum() + deleted.n_remaining.sum() == rows + 1
+    again = frame(storage.forecast_retention_delete(spark, awkward, out_dir=out, condition="province = 'Fresh'"))
+    assert again.n_deleted.sum() == 0
+
+
+def test_long_term_submissions_share_a_table_and_carry_their_task(spark, awkward, awkward_rows, out):
+    for task in ("ten_days", "month"):
+        rows = publishing.warehouse_submission(spark, awkward, out_dir=out, task=task, use_ahead=False)
+        assert rows.select("task_name", "comment").distinct().collect() == [(task, None)]
+    assert stored(spark, out, "longterm_submissions").count() == 2 * len(awkward_rows["power_forecasts"])
+    with pytest.raises(ValueError, match="Unknown task"):
+        publishing.warehouse_submission(spark, awkward, out_dir=out, task="year")
+
+
+def test_chart_documents_are_json_lines(spark, awkward, tmp_path, out):
+    rows = publishing.chart_upload(spark, awkward, out_dir=out, model_time="20250101-000000")
+    lines = [line for path in tmp_path.glob("out/chart_documents/write=*/*.json") for line in path.read_text().splitlines()]
+    assert len(lines) == rows.count()
+    assert all(list(json.loads(line)) == rows.columns for line in lines)
+
+
+def test_only_complete_columns_are_written(spark, awkward, out):
+    report = frame(weather.complete_weather_columns(spark, awkward, out_dir=out)).query("kept")
+    written = frame(stored(spark, out, "complete_weather")).groupby(["province", "city", "measure"]).value.count()
+    assert written.to_dict() == report.set_index(["province", "city", "measure"]).n_rows.to_dict() != {}
+
+
+def test_backtest_rows_are_exported_in_both_formats(spark, awkward, out):
+    evaluation.rolling_backtest(spark, awkward, out_dir=out)
+    for fmt in ("csv", "json"):
+        rows = stored(spark, out, f"backtest_{fmt}", fmt).toArrow()
+        assert_same_rows(rows, defined("backtest_rows", awkward).select(rows.column_names))
