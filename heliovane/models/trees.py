@@ -29,11 +29,7 @@ _MAX_ROWS_PER_TASK = 2_000_000
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosting settings.
-
-    Boosting ends before ``max_trees`` once a tree lowers the held-out error by less than the share ``min_gain``
-    times the learning rate; slower learning makes every tree's gain smaller.
-    """
+    """Boosting ends before ``max_trees`` once a tree lowers the held-out error by less than the share ``min_gain``."""
 
     max_trees: int
     max_depth: int
@@ -41,12 +37,14 @@ class TreeSettings:
     row_share: float
     feature_share: float
     min_leaf_rows: int
-    min_gain: float = 0.1
+    min_gain: float = 0.008
     seed: int = 42
 
 
+# MLlib gives the first tree full weight. At depth 10 that tree leaves the others so little to learn that boosting
+# stops at once, and every level costs a pass over the data; shallower trees reach the same error sooner.
 REGRESSION_DEFAULTS = TreeSettings(
-    max_trees=500, max_depth=10, learning_rate=0.02, row_share=0.6, feature_share=0.6, min_leaf_rows=10
+    max_trees=500, max_depth=6, learning_rate=0.02, row_share=0.6, feature_share=0.6, min_leaf_rows=10
 )
 CLASSIFICATION_DEFAULTS = TreeSettings(
     max_trees=200, max_depth=4, learning_rate=0.3, row_share=0.9, feature_share=0.9, min_leaf_rows=1
@@ -91,7 +89,7 @@ def train_boosted_trees(vectors: DataFrame, settings: TreeSettings, *, classify:
         featureSubsetStrategy=str(float(settings.feature_share)),
         minInstancesPerNode=settings.min_leaf_rows,
         validationIndicatorCol="stop",
-        validationTol=settings.min_gain * settings.learning_rate,
+        validationTol=settings.min_gain,
         seed=settings.seed,
     )
     return estimator.fit(vectors)

@@ -33,9 +33,9 @@ from heliovane.sources.schemas import TECHNOLOGIES
 
 # Wind is traded on its percentage error. Solar output passes through 0 twice a day, where percentages mean little.
 TUNING_METRIC = {"wind": "mape", "solar": "rmse"}
-# Tried beside the defaults: shallower trees that learn faster.
+# Tried beside the defaults: deeper and shallower trees, both learning faster.
 SEARCH_SPACE = (
-    replace(REGRESSION_DEFAULTS, max_depth=6, learning_rate=0.1),
+    replace(REGRESSION_DEFAULTS, max_depth=10, learning_rate=0.1),
     replace(REGRESSION_DEFAULTS, max_depth=4, learning_rate=0.25, row_share=0.8, feature_share=0.8),
 )
 _PROVINCE_TRAITS = ("power_mean", "power_max", "usual_share", "driver_mean", "driver_std")

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -85,8 +86,13 @@ class Tally:
 
     def counts(self) -> dict[str, int]:
         """How many rows met each condition. Call this only after an action on the watched rows."""
-        observed = self._observation.get
-        return {name: observed.get(name, 0) for name in self._conditions}
+        try:
+            return self._observation.get
+        except Py4JJavaError as error:
+            # Adaptive execution drops a branch that turns out empty, counts and all, and then has no row to return.
+            if "AssertionError" not in str(error):
+                raise
+            return dict.fromkeys(self._conditions, 0)
 
 
 def ship_with_tasks(module_name: str) -> None:

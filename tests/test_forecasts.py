@@ -32,7 +32,7 @@ def altered(spark, folder, home, table, change):
 def runs(spark, four_provinces, tmp_path_factory):
     """Every job's result by name. Jobs that need a saved model run after those that save one."""
     home = tmp_path_factory.mktemp("forecasts")
-    later = F.expr("IF(info_date > '2025-05-01' OR info_date = '2025-05-01' AND info_time = '24:00', 77, value)")
+    later = F.expr("IF(info_date > '2025-05-01' OR info_date = '2025-05-01' AND info_time = '24:00', value / 9, value)")
     other_future = altered(
         spark, four_provinces, home, "market_rows", lambda rows: rows.withColumn("value", later.cast("decimal(12, 3)"))
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from heliovane.runs import JobRun, run_records
-from heliovane.session import materialize, shared_folder
+from heliovane.session import Tally, materialize, shared_folder
 from heliovane.sources.tables import Batch, Table
 from tests.support import at, rows_of
 
@@ -75,6 +75,12 @@ def test_a_run_records_its_outcome(spark, tmp_path, caplog):
     assert sum(record.name == "heliovane" and record.levelno == logging.ERROR for record in caplog.records) == 2
 
 
+def test_a_tally_of_no_rows_is_zero(spark):
+    tally = Tally(rows="true")
+    materialize(tally.watch(spark.range(9).where("sqrt(id) > 9")).hint("rebalance"))
+    assert tally.counts() == {"rows": 0}
+
+
 def test_intermediate_tables_lie_in_the_configured_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert shared_folder(spark).startswith(configured)
