@@ -36,10 +36,19 @@ def period(text: str) -> Period:
     return Period(*(date.fromisoformat(one) if one else None for one in (start, end)))
 
 
+def _source(settings: dict[str, Any]) -> Source:
+    return SOURCE_KINDS[settings.pop("kind")](**settings)
+
+
+def sink(path: str) -> Source:
+    """A JSON file with one source's ``kind`` and settings."""
+    return _source(json.loads(Path(path).read_text(encoding="utf-8")))
+
+
 def sources(path: str) -> dict[str, Source]:
     """A JSON file that maps table names to a source's ``kind`` and settings. It keeps secrets off the command line."""
     described = json.loads(Path(path).read_text(encoding="utf-8"))
-    return {table: SOURCE_KINDS[settings.pop("kind")](**settings) for table, settings in described.items()}
+    return {table: _source(settings) for table, settings in described.items()}
 
 
 # The flags that are passed on to a job, as keyword arguments of the same name.
@@ -67,6 +76,7 @@ JOB_OPTIONS: dict[str, dict[str, Any]] = {
     "condition": {"help": "SQL condition of the rows to delete"},
     "csv_folder": {"help": "folder of forecast CSV files"},
     "target": {"help": "folder of the forecast store to merge into"},
+    "sink": {"type": sink, "metavar": "FILE", "help": "warehouse or connector table that also gets the rows"},
     "prefix": {"help": "list only the object keys that start with this"},
     "key_pattern": {"help": "list only the object keys that contain this regular expression"},
     "delivery": {"help": "name under which the feeds are archived once"},

@@ -74,11 +74,6 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return steps_between(start, end, timedelta.resolution) / micros(HOUR)
 
 
-def minute_of_day(name: str) -> Column:
-    """Whole minutes since midnight."""
-    return F.expr(f"hour(`{name}`) * 60 + minute(`{name}`)")
-
-
 def slot_of_day(name: str) -> Column:
     """Whole quarter-hours since midnight, 0 to 95."""
     return F.expr(f"hour(`{name}`) * 4 + int(minute(`{name}`) div 15)")

@@ -58,8 +58,9 @@ def _usual_power(labels: DataFrame) -> DataFrame:
 
 def _design(points: DataFrame, weather: DataFrame, usual: DataFrame) -> DataFrame:
     rows = points.withColumn("slot", clock.slot_of_day("date_time")).join(usual, [*FLEET, "slot"])
+    shape = "try_divide(usual, level)"
     anomalies = {
-        f"{name}_anomaly": F.expr(f"IF(technology = '{bears_on}', try_divide(usual, level) * ({name} - {name}_usual), 0)")
+        f"{name}_anomaly": F.expr(f"IF(technology = '{bears_on}', {shape} * ({name} - {name}_usual), 0)")
         for name, bears_on in MEASURES.items()
     }
     return rows.join(weather, _POINT, "left").withColumns(anomalies).fillna(0.0, list(FEATURES))
@@ -73,7 +74,8 @@ def fit(labels: DataFrame, actuals: DataFrame, weather: DataFrame) -> dict[str,
     slot = clock.slot_of_day("date_time").alias("slot")
     usual_weather = weather.groupBy(*FLEET, slot).agg(*(F.avg(name).alias(f"{name}_usual") for name in MEASURES))
     usual = materialize(_usual_power(labels).join(usual_weather, [*FLEET, "slot"], "left"))
-    rows = _design(actuals, weather, usual).where("level > 0").withColumn("surprise", F.expr("(actual - usual) / level"))
+    rows = _design(actuals, weather, usual).where("level > 0")
+    rows = rows.withColumn("surprise", F.expr("(actual - usual) / level"))
     chunk = F.expr(f"pmod(hash(province), {_CHUNKS})")
     coefficients = fit_ridge(rows, ["technology"], FEATURES, "surprise", "n_days", chunk=chunk, penalty=PENALTY)
     return {"usual": usual, "coefficients": materialize(coefficients)}

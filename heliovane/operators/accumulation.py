@@ -50,9 +50,9 @@ def densify_weather(df: DataFrame, runs: Series, measures: Sequence[str]) -> Dat
             return F.when(is_last, 2 * F.lag(name).over(window) - F.lag(name, 2).over(window)).otherwise(F.col(name))
 
         lit = F.expr(f"IF(`{runs.time}` NOT BETWEEN sunrise AND sunset, 0, 1)")
-        rows = with_sun_times(with_location(rows), F.to_date(runs.time)).withColumns(
-            {"_rain": rise("total_precipitation"), "_light": limit(rise("shortwave_radiation") / SECONDS_PER_HOUR) * lit}
-        )
+        light = limit(rise("shortwave_radiation") / SECONDS_PER_HOUR) * lit
+        rows = with_sun_times(with_location(rows), F.to_date(runs.time))
+        rows = rows.withColumns({"_rain": rise("total_precipitation"), "_light": light})
         return rows.withColumns(
             {"precipitation_instant": limit(extrapolate_last("_rain")), RADIATION: extrapolate_last("_light")}
         ).drop("_rain", "_light", "lat", "lon", "sunrise", "sunset")

@@ -141,11 +141,13 @@ def lag_features(grid: DataFrame, series: Series, columns: Sequence[str], lags:
     def add_lags(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns({f"{name}_lag_{n}": F.lag(name, n).over(window) for name in columns for n in lags})
 
+    first = "min_by(`{0}`, IF(`{0}` IS NULL, NULL, `{1}`)) AS `{0}__first`"
     starts = grid.groupBy(*series.keys).agg(
-        *(F.expr(f"min_by(`{name}`, IF(`{name}` IS NULL, NULL, `{series.time}`)) AS `{name}__first`") for name in columns),
-        *(F.expr(f"count(`{name}`) AS `{name}__count`") for name in columns),
+        *(F.expr(first.format(name, series.time)) for name in columns),
+        *(F.count(name).alias(f"{name}__count") for name in columns),
     )
-    lagged = attach(over_neighbors(grid, series, add_lags, before=max(lags)), starts, series.keys, spread_by=series.time)
+    raw = over_neighbors(grid, series, add_lags, before=max(lags))
+    lagged = attach(raw, starts, series.keys, spread_by=series.time)
     names = {f"{name}_lag_{n}": (name, n) for name in columns for n in lags}
     return lagged.selectExpr(
         *grid.columns,

@@ -34,10 +34,11 @@ def clip_power(df: DataFrame, fleet: DataFrame, *columns: str) -> DataFrame:
     return attach(df, fleet, ["province"]).withColumns(clipped).select(*df.columns)
 
 
-def mask_solar_night(df: DataFrame, sites: DataFrame, column: str) -> DataFrame:
-    """Add ``night`` and set the solar prediction to 0 there, null or not; by day it is raised to 0.
+def mask_solar_night(df: DataFrame, sites: DataFrame, column: str, *, keep_null: bool = False) -> DataFrame:
+    """Add ``night`` and set the solar prediction to 0 there; by day it is raised to 0.
 
-    Night includes the minutes of sunrise and sunset at the province's first site.
+    Night includes the minutes of sunrise and sunset at the province's first site. A null prediction becomes 0 at
+    night too, unless ``keep_null`` says that null stands for a province without solar plants.
     """
     places = with_location(first_site(sites, ("province",))).select("province", "lat", "lon")
     midnight = F.to_date("date_time").cast("timestamp_ntz")
@@ -46,8 +47,9 @@ def mask_solar_night(df: DataFrame, sites: DataFrame, column: str) -> DataFrame:
         {name: F.coalesce(name, clock.plus(midnight, default)) for name, default in defaults.items()}
     )
     now, sunrise, sunset = (clock.step_index(name, clock.MINUTE) for name in ("date_time", *defaults))
+    dark = F.col("night") & F.isnotnull(column) if keep_null else F.col("night")
     return (
         located.withColumn("night", (now <= sunrise) | (now >= sunset))
-        .withColumn(column, F.when(F.col("night"), 0.0).otherwise(limit(F.col(column))))
+        .withColumn(column, F.when(dark, 0.0).otherwise(limit(F.col(column))))
         .select(*df.columns, "night")
     )

@@ -91,11 +91,11 @@ def tag_holidays(times: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def latest_capacity(monthly: DataFrame) -> DataFrame:
     """The newest positive capacity per province and technology, with its month; 0 and no month if there is none."""
-    newest = F.max(F.when(_counts(), F.struct("year", "month", "capacity")))
-    return (
-        monthly.groupBy("province", "technology")
-        .agg(newest.alias("newest"))
-        .selectExpr("province", "technology", "coalesce(newest.capacity, 0D) AS capacity", "newest.year", "newest.month")
+    newest = F.max(F.when(_is_known(), F.struct("year", "month", "capacity")))
+    return monthly.groupBy("province", "technology").agg(
+        F.coalesce(newest["capacity"], F.lit(0.0)).alias("capacity"),
+        newest["year"].alias("year"),
+        newest["month"].alias("month"),
     )
 
 
@@ -105,7 +105,7 @@ def rescale_by_capacity(series: DataFrame, monthly: DataFrame) -> DataFrame:
     A month without a capacity of its own is left unscaled; an earlier month never stands in for it.
     """
     fleet = Window.partitionBy("province", "technology")
-    capacities = monthly.where(_counts()).select(
+    capacities = monthly.where(_is_known()).select(
         "province",
         "technology",
         "year",
@@ -128,5 +128,5 @@ def rescale_by_capacity(series: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
-def _counts() -> Column:
+def _is_known() -> Column:
     return (F.col("capacity") > 0) & is_finite(F.col("capacity"))

@@ -63,7 +63,8 @@ def update_where(df: DataFrame, update: Update) -> tuple[DataFrame, int]:
         matches &= F.col(name) == value
     matched = df.where(matches).count()
     if matched:
-        changed = {name: F.when(matches, new).otherwise(F.col(name)) for name, new in _literals(update.values, df).items()}
+        values = _literals(update.values, df)
+        changed = {name: F.when(matches, value).otherwise(F.col(name)) for name, value in values.items()}
         return df.withColumns(changed), matched
     row = _literals({**dict.fromkeys(df.columns), **update.match, **update.values}, df)
     return df.unionByName(df.sparkSession.range(1).select(*(value.alias(name) for name, value in row.items()))), 0
@@ -82,16 +83,19 @@ def is_applicable(keys: Sequence[str]) -> Column:
 
 def track_changes(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prepare a table for :func:`apply_changes`, which remembers per row and per column the last ``seq`` applied."""
-    if "last_seq" in snapshot.columns:
-        return snapshot
     never = F.lit(None).cast("bigint")
     stamps = {f"{name}__seq": never for name in snapshot.columns if name not in keys}
     return snapshot.withColumns({"last_seq": never, "deleted": F.lit(False), **stamps})
 
 
+def is_tracked(df: DataFrame) -> bool:
+    """Whether a table has the columns of :func:`track_changes`."""
+    return "last_seq" in df.columns
+
+
 def surviving_rows(df: DataFrame) -> DataFrame:
     """A table without the tombstones that :func:`apply_changes` may have left in it."""
-    return df.where("NOT deleted") if "deleted" in df.columns else df
+    return df.where("NOT deleted") if is_tracked(df) else df
 
 
 def apply_changes(tracked: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,7 +107,7 @@ def apply_changes(tracked: DataFrame, changes: DataFrame, keys: Sequence[str]) -
     rows stay behind as tombstones, so that a late change cannot revive them.
     """
     columns = [name.removesuffix("__seq") for name in tracked.columns if name.endswith("__seq")]
-    unsupplied = {name: F.lit(None).cast(tracked.schema[name].dataType) for name in columns if name not in changes.columns}
+    unsupplied = _literals({name: None for name in columns if name not in changes.columns}, tracked)
     writes = []
     for name in columns:
         written_at = f"IF(op != 'upsert' OR `{name}` IS NOT NULL, seq, NULL)"

@@ -53,7 +53,9 @@ def list_objects(objects: DataFrame) -> DataFrame:
     """Describe each object by its key, ``product/yyyyMMddHH/name``, its size and whether it can be loaded."""
     folder = F.when(F.size("_parts") >= 3, F.get("_parts", 1))
     issue_text = F.regexp_replace(folder, r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})\z", "$1-$2-$3 $4:00:00")
-    size = F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint")
+    # A tree of real files knows their sizes, and then no content is read.
+    length = F.col("size_bytes") if "size_bytes" in objects.columns else F.octet_length("content")
+    size = F.coalesce(length, F.lit(0)).cast("bigint")
     return objects.withColumn("_parts", F.split("object_key", "/")).select(
         "object_key",
         F.expr("IF(size(_parts) > 1, _parts[0], NULL) AS product"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from heliovane.functions import calendar, clock
 from heliovane.operators.sites import SITE
 from heliovane.operators.weather import station_mean
+from heliovane.periods import Period
 
 # The step of the long-range feed.
 EXTENDED_STEP = timedelta(hours=6)
@@ -39,6 +40,11 @@ class Horizon:
         """Whether the row's time lies in its issue's window."""
         return (F.col("date_time") >= self.start()) & (F.col("date_time") < self.end())
 
+    def overlaps(self, period: Period) -> Column:
+        """Whether the issue's window has an instant on one of the period's dates."""
+        first, last = F.to_date(self.start()), F.to_date(clock.plus(self.end(), -timedelta.resolution))
+        return (first <= str(period.end or date.max)) & (last >= str(period.start or date.min))
+
     def accepts_lead(self) -> Column:
         """Whether the row's stored lead qualifies; never null."""
         return F.coalesce(F.col("version_diff").between(*self.leads), F.lit(False)) if self.leads else F.lit(True)

@@ -164,10 +164,10 @@ def _stand_ins(rows: DataFrame, series: Series, values: Sequence[str], marks: Ma
     if marks:
         row = f"row_number() OVER (PARTITION BY {quoted(*series.keys, BLOCK)} ORDER BY `{series.time}`)"
         rows = rows.selectExpr("*", f"{row} AS _row")
-    tracks = {**{name: (f"`{name}`", name) for name in values}, **{mark: ("_row", name) for mark, name in marks.items()}}
+    tracks = [*((name, name, name) for name in values), *((mark, "_row", name) for mark, name in marks.items())]
     ends = (
-        F.expr(f"{pick}({value}, IF(`{present}` IS NULL, NULL, `{series.time}`)) AS `{name}__{end}`")
-        for name, (value, present) in tracks.items()
+        F.expr(f"{pick}(`{value}`, IF(`{present}` IS NULL, NULL, `{series.time}`)) AS `{name}__{end}`")
+        for name, value, present in tracks
         for pick, end in (("min_by", "first"), ("max_by", "last"))
     )
     blocks = f"PARTITION BY {quoted(*series.keys)} ORDER BY {BLOCK}"

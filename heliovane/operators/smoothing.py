@@ -38,7 +38,8 @@ def smooth_gaussian(df: DataFrame, series: Series, column: str, output: str, sig
             }
         )
         folded = "pmod(_centre + k, 2 * size(_near))"
-        mirrored = f"transform(sequence({-radius}, {radius}), k -> _near[least({folded}, 2 * size(_near) - 1 - {folded})])"
+        reflected = f"least({folded}, 2 * size(_near) - 1 - {folded})"
+        mirrored = f"transform(sequence({-radius}, {radius}), k -> _near[{reflected}])"
         padded = f"CASE WHEN size(_near) = {len(kernel)} THEN _near WHEN size(_near) > 0 THEN {mirrored} END"
         weighted = " + ".join(f"{float(weight)!r}D * _near[{tap}]" for tap, weight in enumerate(kernel))
         return rows.withColumn("_near", F.expr(padded)).withColumn(output, F.expr(weighted))

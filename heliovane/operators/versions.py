@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliovane.functions import clock
+from heliovane.operators.joins import attach
 from heliovane.periods import ALL_TIME, Period
 
 STATION_TIME = ("station_code", "date_time")
@@ -56,7 +57,7 @@ def filter_forecast_window(
         seconds = issued_at.hour * 3600 + issued_at.minute * 60 + issued_at.second
         df = df.where(F.pmod(clock.to_micros("version"), F.lit(clock.micros(clock.DAY))) == seconds * 1_000_000)
     if sites is not None:
-        df = df.join(sites, ["province", "city"], "left_semi")
+        df = attach(df, sites, ["province", "city"], "left_semi")
     return df
 
 

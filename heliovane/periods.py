@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from heliovane.functions.clock import timestamp
 
+# A date, or a number of days from the run date.
+Day = date | int
+
 
 @dataclass(frozen=True)
 class Period:
@@ -26,7 +29,7 @@ class Period:
         return f"{self.start or ''}..{self.end or ''}"
 
     @classmethod
-    def resolve(cls, today: date, start: date | int | None, end: date | int | None) -> Period:
+    def resolve(cls, today: date, start: Day | None, end: Day | None) -> Period:
         """Build a period from dates, or from day offsets to ``today``."""
         first, last = (today + timedelta(days=day) if isinstance(day, int) else day for day in (start, end))
         return cls(first, last)

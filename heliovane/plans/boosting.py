@@ -67,15 +67,22 @@ class _TreeTable:
         self.train, self.validation = table.where("split = 'train'"), table.where("split = 'validation'")
 
     def vectors(self, label: str = "100 * power / power_max") -> DataFrame:
+        """The training rows as MLlib takes them, labelled by a SQL expression."""
         return trees.training_vectors(self.train, self.features, label, "stops", MOMENT)
 
     def forecast(self, model: TreeModel, rows: DataFrame, output: str = "predicted") -> DataFrame:
+        """Add a regressor's prediction in MW, within its physical limits."""
         scored = trees.score_trees(model, rows, self.features, output)
         scored = scored.withColumn(output, limit(F.col(output) * F.col("power_max") / 100))
         return limits.clip_power(scored, self.fleet, output) if self.technology == "wind" else scored
 
-    def save_and_reload(self, store: ModelStore, name: str, model: TreeModel, settings: TreeSettings) -> TreeModel:
+    def save(self, store: ModelStore, name: str, model: TreeModel, settings: TreeSettings) -> None:
+        """Save a model with this table's feature order."""
         store.save(name, self.features, {"trees": model}, settings=asdict(settings))
+
+    def save_and_reload(self, store: ModelStore, name: str, model: TreeModel, settings: TreeSettings) -> TreeModel:
+        """Save a model and return the saved copy."""
+        self.save(store, name, model, settings)
         return type(model).load(store.load(name, self.features).part_path("trees"))
 
 
@@ -166,7 +173,7 @@ def model_tuning(
 
             trials = trees.tune_model(table.vectors(), candidates, evaluate)
             best = trees.best_trial(trials)
-            store.save(f"{table.technology}-trees", table.features, {"trees": best.model}, settings=asdict(best.settings))
+            table.save(store, f"{table.technology}-trees", best.model, best.settings)
             shared = (table.technology, metric, table.counts["n_train"], table.counts["n_validation"])
             return [
                 (*shared, number, json.dumps(asdict(trial.settings)), trial.score, trial.error, trial is best)

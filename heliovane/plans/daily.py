@@ -7,7 +7,7 @@ from the input files, so they are found again for as long as those files stay th
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,22 +22,19 @@ from heliovane.operators.features import MOMENT, attach_labels
 from heliovane.operators.series import with_position
 from heliovane.operators.sites import SITE
 from heliovane.operators.weather import PROVINCE_SERIES
-from heliovane.periods import ALL_TIME, Period
+from heliovane.periods import ALL_TIME, Day, Period
 from heliovane.plans import datasets
 from heliovane.plans.cleaning import fit_curves
-from heliovane.plans.daily_models import DAY_AHEAD_SERIES, DailyModels, Target
+from heliovane.plans.daily_models import DAY_AHEAD_SERIES, DAY_AHEAD_WIND, DailyModels, Target
 from heliovane.plans.datasets import FORECAST_KEY
 from heliovane.plans.defaults import FORECAST_DAYS, HISTORY_DAYS, RUN_TIME, TRAINING_DAYS
 from heliovane.plans.evaluation import backtest_rows, export_backtest
-from heliovane.plans.storage import FORECAST_STORE, current_forecasts
+from heliovane.plans.forecast_store import ForecastStore
 from heliovane.runs import JobRun
 from heliovane.session import Tally, concurrently, materialize
 from heliovane.sources.inputs import Data, Inputs
 from heliovane.sources.schemas import PREDICTIONS, SOLAR_PREDICTION, TECHNOLOGIES, WIND_PREDICTION, WIND_SPEED
 
-# A date, or a number of days from the run date.
-Day = date | int
-
 
 def daily_job(
     spark: SparkSession,
@@ -114,8 +111,8 @@ def _forecast_run(run: JobRun, models: DailyModels, target: Target, period: Peri
 
 
 def _smoothed(curve: DataFrame, target: Target) -> DataFrame:
-    """Wind curves gain ``smoothed``. Solar ones do not, since smoothing would leak power into the night."""
-    if target.technology != "wind":
+    """The published wind curve gains ``smoothed``. A solar one does not: smoothing would leak power into the night."""
+    if target != DAY_AHEAD_WIND:
         return curve
     return materialize(smoothing.smooth_gaussian(curve, PROVINCE_SERIES, "predicted", "smoothed"))
 
@@ -173,7 +170,7 @@ def realtime_wind_forecast(
     Options are those of :func:`daily_job`.
     """
     forecast = daily_job(spark, data, mode=mode, trade_type="realtime", market_features=market_features, **options)
-    return forecast.drop("version", "smoothed")
+    return forecast.drop("version")
 
 
 def day_ahead_publication(
@@ -208,12 +205,12 @@ def day_ahead_publication(
         )
         rows = materialize(layouts.format_publication(curves, datasets.fleet(inputs), run_time))
 
-        store = run.table(FORECAST_STORE)
+        store = ForecastStore(run, inputs)
         supplied = dict.fromkeys((*PREDICTIONS, "version_diff", "update_time"), F.lit(True))
         records = rows.withColumn("version_diff", lead_days())
-        merged = mutations.upsert_by_key(current_forecasts(store, inputs), records, FORECAST_KEY, supplied, ["version"])
+        merged = mutations.upsert_by_key(store.forecasts(), records, FORECAST_KEY, supplied, ["version"])
         tally = Tally(rows_inserted="status = 'inserted'", rows_updated="status = 'updated'")
-        store.replace(tally.watch(merged).drop("status"))
+        store.table.replace(tally.watch(merged).drop("status"))
         run.report(**tally.counts())
         return rows
 
@@ -225,9 +222,9 @@ def learned_attention_report(
 
     See :func:`heliovane.models.wind.explain` for the rows. A model that is absent is trained first.
     """
-    target, models = Target("wind"), DailyModels(Inputs.of(spark, data), ["wind"], model_dir)
-    models.ensure_trained(target, Period.resolve(run_time.date(), *TRAINING_DAYS))
-    return wind.explain(models.load(target), models.features["wind"])
+    models = DailyModels(Inputs.of(spark, data), ["wind"], model_dir)
+    models.ensure_trained(DAY_AHEAD_WIND, Period.resolve(run_time.date(), *TRAINING_DAYS))
+    return wind.explain(models.load(DAY_AHEAD_WIND), models.features["wind"])
 
 
 def power_curve_forecast(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
@@ -248,7 +245,7 @@ def power_curve_forecast(spark: SparkSession, data: Data, *, out_dir: str | None
         scores = metrics.regression_metrics(days, ["province", "info_date"], ("business_accuracy", "bias", "mae"))
         forecast, _ = concurrently(
             spark,
-            lambda: _export_curve(run, "forecast", _smoothed(curve, Target("wind"))),
+            lambda: _export_curve(run, "forecast", _smoothed(curve, DAY_AHEAD_WIND)),
             lambda: run.publish("daily_scores", scores, "csv"),
         )
         return forecast.select(*MOMENT, "version", "predicted", "smoothed", "actual")

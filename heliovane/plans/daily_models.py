@@ -64,7 +64,19 @@ class Target:
     @property
     def warm_up(self) -> int:
         """The rows at a series' start that only serve as history. Real-time series are too short to spare any."""
-        return WINDOW_STEPS - 1 if (self.technology, self.trade_type) == ("wind", "ahead") else 0
+        return WINDOW_STEPS - 1 if self == DAY_AHEAD_WIND else 0
+
+
+DAY_AHEAD_WIND = Target("wind")
+
+
+def _weighted_samples(flagged: DataFrame, warm_up: int) -> DataFrame:
+    """Split and weight the unflagged rows that follow each series' first ``warm_up``; those stay as history."""
+    numbered = datasets.numbered_clean_labels(flagged)
+    samples = numbered.withColumns({name: F.col(name) - warm_up for name in ("position", "length")})
+    split = training.recency_weights(training.temporal_split(samples.where("length > 0")))
+    is_sample, weight = F.col("position") >= 0, F.col("weight") * DEFAULT_LOSS.power_weight("power")
+    return split.withColumns({"split": F.when(is_sample, F.col("split")), "weight": F.when(is_sample, weight)})
 
 
 class DailyModels:
@@ -79,6 +91,7 @@ class DailyModels:
         lead: int | None = None,
     ) -> None:
         self.inputs = inputs
+        self.weather_period = weather_period
         self.store = ModelStore.at(model_dir, inputs, _LEARNED_FROM)
         self.weather = SiteWeather.for_features(inputs, technologies, weather_period, lead)
         described = (*SITE, "date_time", "version", "complete", "capacity", "site_rank", "n_sites")
@@ -89,18 +102,21 @@ class DailyModels:
         stored = concurrently(inputs.spark, *(partial(materialize, table) for table in tables))
         # Times that only some cities have are kept: their weather fills the gaps that training rows would have.
         self.features = dict(zip(technologies, stored))
+        self._times: dict[Target, DataFrame] = {}
 
     def times(self, target: Target, period: Period) -> DataFrame:
         """Each province's complete times, with their newest weather ``version`` and the gap-filled market features."""
-        complete = self.features[target.technology].where(F.col("complete") & period.covers())
-        times = complete.groupBy(*MOMENT).agg(F.max("version").alias("version"))
-        if not target.market_features:
-            return times
-        aligned = market.align_market_series(datasets.market_series(self.inputs, period), trade_types=["ahead"])
-        joined = materialize(times.join(aligned.select(*MOMENT, *target.market_features), list(MOMENT), "left"))
-        return gaps.interpolate_linear(
-            joined, PROVINCE_SERIES, target.market_features, fill_leading=target.market_features
-        )
+        if target not in self._times:
+            complete = self.features[target.technology].where("complete")
+            times = complete.groupBy(*MOMENT).agg(F.max("version").alias("version"))
+            self._times[target] = self._with_market(times, target.market_features) if target.market_features else times
+        return self._times[target].where(period.covers())
+
+    def _with_market(self, times: DataFrame, names: Sequence[str]) -> DataFrame:
+        series = datasets.market_series(self.inputs, self.weather_period)
+        aligned = market.align_market_series(series, trade_types=["ahead"]).select(*MOMENT, *names)
+        joined = materialize(times.join(aligned, list(MOMENT), "left"))
+        return materialize(gaps.interpolate_linear(joined, PROVINCE_SERIES, names, fill_leading=names))
 
     def drivers(self, technology: str) -> DataFrame:
         """The fleet's ``driver`` over time, read off the features of its representative city."""
@@ -118,26 +134,21 @@ class DailyModels:
         Only 'train' rows have a positive weight, by recency and by power. Rows without a split are not samples.
         """
         power = anomalies.filter_training_rows(self.labels(target, period))
-        realtime = target.trade_type == "realtime"
-        if realtime:
-            times = materialize(self.times(target, period).drop("version"))
-            power = power.join(times, list(MOMENT), "left_semi")
-        candidates = power.join(self.drivers(target.technology), [*FLEET, "date_time"], "left" if realtime else "inner")
-        flagged = anomalies.detect_anomalies(materialize(candidates), datasets.fleet(self.inputs))
-        if realtime:
-            flagged = materialize(flagged)
-
-        numbered = datasets.numbered_clean_labels(flagged)
-        samples = numbered.withColumns({name: F.col(name) - target.warm_up for name in ("position", "length")})
-        split = training.recency_weights(training.temporal_split(samples.where("length > 0")))
-        weight = F.when(F.col("position") >= 0, F.col("weight") * DEFAULT_LOSS.power_weight("power"))
-        rows = split.withColumns({"split": F.expr("IF(position >= 0, split, NULL)"), "weight": weight})
-        if realtime:
+        drivers, key = self.drivers(target.technology), [*FLEET, "date_time"]
+        if target.trade_type == "ahead":
+            rows = _weighted_samples(self._flag(power.join(drivers, key)), target.warm_up)
+        else:
+            times = self.times(target, period)
+            flagged = materialize(self._flag(power.join(times, list(MOMENT), "left_semi").join(drivers, key, "left")))
             # Flagged rows stay, unweighted, so that a province with no other rows still gets a model.
-            rows = union_batches([rows, flagged.where("anomaly")]).join(times, list(MOMENT))
-        kept = (*FLEET, "date_time", "power", "driver", "split", "weight", *target.market_features)
+            rows = union_batches([_weighted_samples(flagged, target.warm_up), flagged.where("anomaly")])
+            rows = rows.join(times, list(MOMENT))
+        kept = (*key, "power", "driver", "split", "weight", *target.market_features)
         return materialize(rows.select(*kept).fillna(0.0, ["weight"]))
 
+    def _flag(self, candidates: DataFrame) -> DataFrame:
+        return anomalies.detect_anomalies(materialize(candidates), datasets.fleet(self.inputs))
+
     def train(self, target: Target, rows: DataFrame, period: Period) -> Mapping[str, DataFrame]:
         """Fit the target's model and save it with the distribution of its labels. Returns the model as fitted."""
         features = self.features[target.technology]

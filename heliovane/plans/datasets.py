@@ -191,7 +191,8 @@ class Screening:
         self.inputs = inputs
         self.rules = rules
         self.weather, power = weather_and_labels(inputs, technologies, with_features=with_features)
-        self.candidates = materialize(self.weather.with_drivers(anomalies.filter_training_rows(power, rules), technologies))
+        sizeable = anomalies.filter_training_rows(power, rules)
+        self.candidates = materialize(self.weather.with_drivers(sizeable, technologies))
 
     def flagged(self) -> DataFrame:
         """The candidates with the flags of all cleaning rules."""

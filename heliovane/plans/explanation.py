@@ -11,7 +11,6 @@ from heliovane.models import sequence
 from heliovane.models.scorers import LinearScorer, Scorer
 from heliovane.operators import importance
 from heliovane.operators.limits import clip_power
-from heliovane.operators.sites import SITE
 from heliovane.plans import datasets
 from heliovane.plans.datasets import SiteWeather
 from heliovane.runs import JobRun
@@ -35,7 +34,10 @@ class _SavedModels:
         grid = site_weather.grid(sites=sequence.model_sites(self.models))
         self.vectors = sequence.input_vectors(grid, site_weather.measures)
 
-    def error_rises(self, substituted: DataFrame, scores: Mapping[str, Sequence[int]], metric: str = "mape") -> DataFrame:
+    def error_rises(
+        self, substituted: DataFrame, scores: Mapping[str, Sequence[int]], metric: str = "mape"
+    ) -> DataFrame:
+        """Score input vectors with their substitutes, and measure what each substitution costs."""
         scored = sequence.score_sequences(substituted, self.models, self.scorer)
         labels = datasets.labels(self.inputs, ["wind"])
         return sequence.error_rises(scored, labels, datasets.fleet(self.inputs), self.models, scores, metric)
@@ -73,7 +75,8 @@ def feature_sensitivity(spark: SparkSession, data: Data, *, scorer: Scorer = LIN
     It needs no labels, so it also explains forecasts of the future and provinces that publish no output.
     """
     changes = ablation_importance(spark, data, scorer=scorer, metric="change")
-    return changes.selectExpr(*SITE, "measure", "importance_zero AS change_at_zero", "importance_mean AS change_at_mean")
+    names = {"importance_zero": "change_at_zero", "importance_mean": "change_at_mean"}
+    return changes.drop("baseline_error").withColumnsRenamed(names)
 
 
 def permutation_importance(

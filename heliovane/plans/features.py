@@ -84,7 +84,8 @@ def weighted_feature_table(
         latest = materialize(datasets.weighted_areas(inputs, period).select(*key, "version", *AREA_MEASURES))
         grid = weather.weather_grid(latest, AREA_MEASURES, WEIGHTED_SERIES)
         rows = grid.join(datasets.labels(inputs, period=period), [*FLEET, "date_time"], "left")
-        return run.publish("weighted_features", rows.select(*grid.columns, slot_of_day("date_time").alias("time_idx"), "power"))
+        slot = slot_of_day("date_time").alias("time_idx")
+        return run.publish("weighted_features", rows.select(*grid.columns, slot, "power"))
 
 
 def wind_lag_features(spark: SparkSession, data: Data, *, period: Period = ALL_TIME) -> DataFrame:

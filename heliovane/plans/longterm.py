@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from heliovane.operators import layouts, limits, market, metrics, profiles
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.joins import union_batches
 from heliovane.operators.profiles import Horizon
-from heliovane.periods import Period
+from heliovane.periods import ALL_TIME, Day, Period
 from heliovane.plans import datasets
 from heliovane.plans.defaults import RUN_TIME, TRAINING_DAYS
 from heliovane.runs import JobRun
@@ -28,6 +28,67 @@ _POINT = ("province", "version", "date_time")
 _LEARNED_FROM = ("extended_forecasts", "sites", "market_rows", "monthly_capacity")
 
 
+def _model_name(technology: str, task: str) -> str:
+    return f"{market.POWER_METRIC[technology]}-ahead-{task}"
+
+
+class _Issues:
+    """The complete long-range issues of one run, with their typical-day weather and the labels beside them."""
+
+    def __init__(self, inputs: Inputs, horizon: Horizon, issued: Period) -> None:
+        self.inputs = inputs
+        self.horizon = horizon
+        self.labels, (self.issues, self.weather) = concurrently(
+            inputs.spark, lambda: materialize(datasets.labels(inputs)), lambda: self._load_weather(issued)
+        )
+
+    def _load_weather(self, issued: Period) -> tuple[DataFrame, DataFrame]:
+        stations = datasets.morning_issues(self.inputs, issued)
+        days = materialize(profiles.profile_by_version(stations, list(typical_day.MEASURES), [self.horizon]))
+        weather = materialize(typical_day.issue_weather(days, self.inputs.read("sites")))
+        return days.select("province", "version").distinct(), weather
+
+    def train(self, store: ModelStore, period: Period) -> None:
+        """Fit both technologies in one pass, and save each under its own name."""
+        known = self.labels.where(period.covers())
+        actuals = profiles.window_means(self.issues, known, self.horizon)
+        fitted = typical_day.fit(known, actuals, self.weather.where(period.covers("version")))
+
+        def save(technology: str) -> None:
+            parts = {part: table.where(F.col("technology") == technology) for part, table in fitted.items()}
+            store.save(_model_name(technology, self.horizon.task), typical_day.FEATURES, parts, period=period)
+
+        concurrently(self.inputs.spark, *(partial(save, technology) for technology in TECHNOLOGIES))
+
+    def forecast(self, store: ModelStore, period: Period) -> DataFrame:
+        """The 96 points of every issue whose window overlaps the period, from the saved models."""
+        names = (_model_name(technology, self.horizon.task) for technology in TECHNOLOGIES)
+        saved = [store.load(name, typical_day.FEATURES).tables() for name in names]
+        model = {part: union_batches(tables[part] for tables in saved) for part in saved[0]}
+
+        issues = self.issues.where(self.horizon.overlaps(period))
+        midnight = clock.floor_time(self.horizon.start(), clock.DAY)
+        points = (
+            issues.selectExpr("*", f"explode(sequence(0, {clock.SLOTS_PER_DAY - 1})) AS _slot")
+            .withColumn("date_time", F.timestamp_add("MINUTE", F.col("_slot") * 15, midnight))
+            .select(*_POINT, F.explode(F.lit(list(TECHNOLOGIES))).alias("technology"))
+        )
+        values = layouts.merge_predictions(
+            points,
+            typical_day.predict(model, points, self.weather),
+            profiles.window_means(issues, self.labels, self.horizon),
+            keys=(*_POINT, "technology"),
+        )
+        sides = (
+            F.expr(f"max(IF(technology = '{technology}', {column}, NULL)) AS {technology}_{suffix}")
+            for column, suffix in (("actual", "actual"), ("predicted", "pred"))
+            for technology in TECHNOLOGIES
+        )
+        wide = values.groupBy(*_POINT).agg(*sides)
+        capped = limits.clip_power(wide, datasets.fleet(self.inputs), "wind_pred")
+        return limits.mask_solar_night(capped, self.inputs.read("sites"), "solar_pred", keep_null=True).drop("night")
+
+
 def next_period(spark: SparkSession, task: str, today: date) -> Period:
     """The ten-day period or the month that is traded next."""
     return Period(*spark.range(1).select(*calendar.delivery_period(task, F.lit(today))).first())
@@ -40,8 +101,8 @@ def longterm_job(
     task: str = "ten_days",
     mode: str = Mode.REFRESH,
     run_time: datetime = RUN_TIME,
-    trained_until: date | int = TRAINING_DAYS[1],
-    forecast_days: tuple[date | int | None, date | int | None] = (None, None),
+    trained_until: Day = TRAINING_DAYS[1],
+    forecast_days: tuple[Day | None, Day | None] = (None, None),
     upcoming: bool = False,
     out_dir: str | None = None,
     model_dir: str | None = None,
@@ -56,81 +117,28 @@ def longterm_job(
     with JobRun(spark, f"longterm_{task}", out_dir, **settings) as run:
         if task not in HORIZON_OF_TASK:
             raise ValueError(f"Unknown task {task!r}; expected one of {sorted(HORIZON_OF_TASK)}.")
-        mode, horizon, inputs = Mode(mode), HORIZON_OF_TASK[task], Inputs.of(spark, data)
-        learned = Period.resolve(run_time.date(), None, trained_until)
-        wanted = next_period(spark, task, run_time.date()) if upcoming else Period.resolve(run_time.date(), *forecast_days)
+        mode, horizon, today = Mode(mode), HORIZON_OF_TASK[task], run_time.date()
+        learned = Period.resolve(today, None, trained_until)
+        wanted = next_period(spark, task, today) if upcoming else Period.resolve(today, *forecast_days)
         run.parameters.update(training_period=learned, forecast_period=wanted)
 
-        stations = datasets.morning_issues(inputs)
-        days, labels = concurrently(
-            spark,
-            lambda: materialize(profiles.profile_by_version(stations, list(typical_day.MEASURES), [horizon])),
-            lambda: materialize(datasets.labels(inputs)),
-        )
-        issues = days.select("province", "version").distinct()
-        weather = materialize(typical_day.issue_weather(days, inputs.read("sites")))
-
+        inputs = Inputs.of(spark, data)
         store = ModelStore.at(model_dir, inputs, _LEARNED_FROM)
-        names = {technology: f"{market.POWER_METRIC[technology]}-ahead-{task}" for technology in TECHNOLOGIES}
-        if mode is not Mode.PREDICT or not all(store.exists(name) for name in names.values()):
-            known = labels.where(learned.covers())
-            fitted = typical_day.fit(known, profiles.window_means(issues, known, horizon), weather.where(learned.covers("version")))
-            concurrently(spark, *(partial(_save, store, name, fitted, technology) for technology, name in names.items()))
-        saved = [store.load(name, typical_day.FEATURES).tables() for name in names.values()]
-        model = {part: union_batches(tables[part] for tables in saved) for part in saved[0]}
-
-        issues = _overlapping(issues, horizon, learned if mode is Mode.TRAIN else wanted)
-        forecast = _forecast(inputs, model, issues, weather, labels, horizon).withColumn("task_name", F.lit(task))
-        forecast = run.publish(f"{task}_forecast", forecast).drop("task_name")
+        trains = mode is not Mode.PREDICT or not all(store.exists(_model_name(name, task)) for name in TECHNOLOGIES)
+        reaching = wanted.widen(days_before=(horizon.offset + horizon.length).days + 1)
+        issues = _Issues(inputs, horizon, ALL_TIME if trains else reaching)
+        if trains:
+            issues.train(store, learned)
+        run.report(trained=trains)
+
+        forecast = issues.forecast(store, learned if mode is Mode.TRAIN else wanted)
+        forecast = run.publish(f"{task}_forecast", forecast.withColumn("task_name", F.lit(task))).drop("task_name")
         both = "stack(2, 'wind', wind_pred, wind_actual, 'solar', solar_pred, solar_actual)"
         pairs = metrics.complete_pairs(forecast.selectExpr("province", f"{both} AS (technology, predicted, actual)"))
         run.publish(f"{task}_scorecard", metrics.regression_metrics(pairs, FLEET), "csv")
         return forecast
 
 
-def _save(store: ModelStore, name: str, fitted: dict[str, DataFrame], technology: str) -> None:
-    own = F.col("technology") == technology
-    store.save(name, typical_day.FEATURES, {part: table.where(own) for part, table in fitted.items()})
-
-
-def _overlapping(issues: DataFrame, horizon: Horizon, period: Period) -> DataFrame:
-    ends = issues.withColumns({"_first": horizon.start(), "_last": clock.plus(horizon.end(), -timedelta.resolution)})
-    overlaps = Period(end=period.end).covers("_first") & Period(start=period.start).covers("_last")
-    return ends.where(overlaps).select(*issues.columns)
-
-
-def _forecast(
-    inputs: Inputs,
-    model: dict[str, DataFrame],
-    issues: DataFrame,
-    weather: DataFrame,
-    labels: DataFrame,
-    horizon: Horizon,
-) -> DataFrame:
-    midnight = clock.floor_time(horizon.start(), clock.DAY)
-    points = (
-        issues.selectExpr("*", f"explode(sequence(0, {clock.SLOTS_PER_DAY - 1})) AS _slot")
-        .withColumn("date_time", F.timestamp_add("MINUTE", F.col("_slot") * 15, midnight))
-        .select(*_POINT, F.explode(F.lit(list(TECHNOLOGIES))).alias("technology"))
-    )
-    values = layouts.merge_predictions(
-        points,
-        typical_day.predict(model, points, weather),
-        profiles.window_means(issues, labels, horizon),
-        keys=(*_POINT, "technology"),
-    )
-    wide = values.groupBy(*_POINT).agg(
-        *(
-            F.expr(f"max(IF(technology = '{technology}', {column}, NULL)) AS {technology}_{suffix}")
-            for column, suffix in (("actual", "actual"), ("predicted", "pred"))
-            for technology in TECHNOLOGIES
-        )
-    )
-    capped = limits.clip_power(wide, datasets.fleet(inputs), "wind_pred").withColumn("_masked", F.col("solar_pred"))
-    masked = limits.mask_solar_night(capped, inputs.read("sites"), "_masked")
-    return masked.withColumn("solar_pred", F.expr("IF(solar_pred IS NULL, NULL, _masked)")).select(*wide.columns)
-
-
 def ten_day_forecast(spark: SparkSession, data: Data, **options: object) -> DataFrame:
     """The typical day of each issue's ten-day window. Options are those of :func:`longterm_job`."""
     return longterm_job(spark, data, task=profiles.TEN_DAYS.task, **options)

@@ -1,10 +1,15 @@
-"""Jobs that hand stored forecasts to downstream stores."""
+"""Jobs that hand stored forecasts to downstream stores.
+
+Each writes a table in its ``out_dir``. With a ``sink``, an existing table in a SQL warehouse or a document store, the
+run's rows are also sent there; sending them again adds only those that did not arrive.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.functions import clock
@@ -15,6 +20,7 @@ from heliovane.plans.defaults import RUN_TIME
 from heliovane.runs import JobRun
 from heliovane.session import Tally
 from heliovane.sources.inputs import Data, Inputs
+from heliovane.sources.readers import ConnectorSource
 from heliovane.sources.tables import Batch, Table
 
 # The warehouse table that takes each task's forecasts.
@@ -28,6 +34,13 @@ def _append_once(run: JobRun, table: Table, rows: DataFrame, name: str) -> None:
     run.report(**(tally.counts() if written else {"rows_written": 0}))
 
 
+def _deliver(table: DataFrame, this_run: Column, sink: ConnectorSource | None, keys: Sequence[str]) -> DataFrame:
+    rows = table.where(this_run)
+    if sink is not None:
+        sink.append_missing(rows, [*keys, "update_time"], among=this_run)
+    return rows
+
+
 def warehouse_submission(
     spark: SparkSession,
     data: Data,
@@ -36,6 +49,7 @@ def warehouse_submission(
     run_time: datetime = RUN_TIME,
     task: str = "by_day",
     use_ahead: bool = True,
+    sink: ConnectorSource | None = None,
 ) -> DataFrame:
     """Append the stored forecasts to the task's warehouse table, once per run time, and return this run's rows.
 
@@ -46,12 +60,13 @@ def warehouse_submission(
             raise ValueError(f"Unknown task {task!r}; expected one of {sorted(SUBMISSION_TABLES)}.")
         forecasts = datasets.stored_forecasts(Inputs.of(spark, data))
         rows = layouts.format_submission(forecasts, run_time, use_ahead=use_ahead)
-        this_run = F.col("update_time") == clock.timestamp(run_time)
+        keys, this_run = ["province", "date_time", "data_version"], F.col("update_time") == clock.timestamp(run_time)
         if task != "by_day":
-            rows, this_run = rows.withColumn("task_name", F.lit(task)), this_run & (F.col("task_name") == task)
+            rows = rows.withColumn("task_name", F.lit(task))
+            keys, this_run = [*keys, "task_name"], this_run & (F.col("task_name") == task)
         table = run.table(SUBMISSION_TABLES[task])
         _append_once(run, table, rows, f"{task}:{layouts.run_name(run_time)}")
-        return table.read().where(this_run)
+        return _deliver(table.read(), this_run, sink, keys)
 
 
 def chart_upload(
@@ -61,12 +76,14 @@ def chart_upload(
     out_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     model_time: str | None = None,
+    sink: ConnectorSource | None = None,
 ) -> DataFrame:
     """Write the wind forecasts to ``chart_documents`` as JSON documents in the chart store's layout."""
     with JobRun(spark, "chart_upload", out_dir, run_time=run_time) as run:
         forecasts = datasets.stored_forecasts(Inputs.of(spark, data))
         documents = layouts.format_chart(forecasts, run_time, model_time or layouts.run_name(run_time))
-        return run.publish("chart_documents", documents, "json")
+        this_run = F.col("update_time") == clock.timestamp_text(clock.timestamp(run_time))
+        return _deliver(run.publish("chart_documents", documents, "json"), this_run, sink, datasets.FORECAST_KEY)
 
 
 def warehouse_value_upload(
@@ -76,10 +93,12 @@ def warehouse_value_upload(
     out_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     model: ModelStamp = DEFAULT_STAMP,
+    sink: ConnectorSource | None = None,
 ) -> DataFrame:
     """Append one row per stored prediction to ``forecast_values``, once per run time, and return this run's rows."""
     with JobRun(spark, "warehouse_value_upload", out_dir, run_time=run_time, model=model) as run:
         rows = layouts.format_values(datasets.stored_forecasts(Inputs.of(spark, data)), run_time, model)
         table = run.table("forecast_values", partition_by="version_date")
         _append_once(run, table, rows, layouts.run_name(run_time))
-        return table.read().where(F.col("update_time") == clock.timestamp(run_time))
+        this_run = F.col("update_time") == clock.timestamp(run_time)
+        return _deliver(table.read(), this_run, sink, ("province", "technology", "date_time", "data_version"))

@@ -8,7 +8,8 @@ SELECT
     if(isfinite(windspeed_100m), nullif(windspeed_100m, -999), NULL) AS windspeed_100m,
     if(isfinite(windspeed_200m), nullif(windspeed_200m, -999), NULL) AS windspeed_200m,
     if(isfinite(winddir_100m), nullif(winddir_100m, -999), NULL) AS winddir_100m,
-    if(isfinite(shortwave_radiation_instant), nullif(shortwave_radiation_instant, -999), NULL) AS shortwave_radiation_instant
+    if(isfinite(shortwave_radiation_instant), nullif(shortwave_radiation_instant, -999), NULL)
+        AS shortwave_radiation_instant
 FROM extended_forecasts
 SEMI JOIN sites USING (province, city)
 WHERE version::TIME = TIME '08:00:00'

@@ -9,7 +9,8 @@ WITH events AS (
         if(op <> 'delete' AND isfinite(new_energy_wind_pred), nullif(new_energy_wind_pred, -999), NULL),
         if(op <> 'delete' AND isfinite(new_energy_solar_pred), nullif(new_energy_solar_pred, -999), NULL)
     FROM forecast_changes
-    WHERE op IN ('insert', 'upsert', 'delete') AND province IS NOT NULL AND date_time IS NOT NULL AND version IS NOT NULL
+    WHERE op IN ('insert', 'upsert', 'delete')
+        AND province IS NOT NULL AND date_time IS NOT NULL AND version IS NOT NULL
 ), since_reset AS (
     SELECT * FROM events
     QUALIFY count(*) FILTER (op <> 'upsert') OVER (

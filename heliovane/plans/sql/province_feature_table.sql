@@ -54,8 +54,9 @@ WITH long AS (
 ), blended AS (
     SELECT *, coalesce(y0 + (y1 - y0) * (epoch(date_time - t0) / epoch(t1 - t0)), y0) AS y FROM framed
 ), filled AS (
-    SELECT * REPLACE (coalesce(y, lead(y IGNORE NULLS) OVER (PARTITION BY province, measure ORDER BY date_time), 0) AS y)
+    SELECT * REPLACE (coalesce(y, lead(y IGNORE NULLS) OVER w, 0) AS y)
     FROM blended
+    WINDOW w AS (PARTITION BY province, measure ORDER BY date_time)
 )
 SELECT
     province, date_time, version,

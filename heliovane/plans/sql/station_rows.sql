@@ -10,5 +10,6 @@ SELECT
     if(isfinite(windspeed_10m), nullif(windspeed_10m, -999), NULL) AS windspeed_10m,
     if(isfinite(windspeed_100m), nullif(windspeed_100m, -999), NULL) AS windspeed_100m,
     if(isfinite(windspeed_200m), nullif(windspeed_200m, -999), NULL) AS windspeed_200m,
-    if(isfinite(shortwave_radiation_instant), nullif(shortwave_radiation_instant, -999), NULL) AS shortwave_radiation_instant
+    if(isfinite(shortwave_radiation_instant), nullif(shortwave_radiation_instant, -999), NULL)
+        AS shortwave_radiation_instant
 FROM station_forecasts

@@ -1,8 +1,4 @@
-"""Jobs that move weather between stores and maintain the forecast store.
-
-Input tables are never changed. A job that changes the forecast store works on the table ``power_forecasts`` in its
-``out_dir``, which starts as a copy of the input table of that name.
-"""
+"""Jobs that move weather between stores, and that maintain the forecast store in their ``out_dir``."""
 
 from __future__ import annotations
 
@@ -21,9 +17,9 @@ from heliovane.operators.mutations import Update
 from heliovane.operators.objects import POWER_FEED, WEATHER_FEED
 from heliovane.operators.sites import SITE
 from heliovane.periods import Period
-from heliovane.plans import datasets
 from heliovane.plans.datasets import FORECAST_KEY
 from heliovane.plans.defaults import DAILY_LEADS, FORECAST_DAYS, HISTORY_DAYS, RUN_TIME
+from heliovane.plans.forecast_store import ForecastStore
 from heliovane.runs import JobRun
 from heliovane.session import Tally, concurrently, materialize
 from heliovane.sources.inputs import Data, Inputs
@@ -38,7 +34,6 @@ from heliovane.sources.schemas import (
 )
 from heliovane.sources.tables import Batch, Table
 
-FORECAST_STORE = "power_forecasts"
 # The archive's name for each weather feed, with its table and measures.
 ARCHIVED_FEEDS = {
     "HRES": ("station_forecasts", STATION_MEASURES),
@@ -48,12 +43,6 @@ ARCHIVED_FEEDS = {
 LONG_LEAD, LONG_LEAD_RETENTION_DAYS = 2, 4
 
 
-def current_forecasts(store: Table, inputs: Inputs) -> DataFrame:
-    """The rows of a forecast store, or those that it starts from if it has not been written yet."""
-    seed = datasets.stored_forecasts(inputs)
-    return mutations.surviving_rows(store.read()).select(*seed.columns) if store.exists() else seed
-
-
 def warehouse_window_extract(
     spark: SparkSession,
     data: Data,
@@ -160,7 +149,7 @@ def forecast_csv_upsert(
     """
     with JobRun(spark, "forecast_csv_upsert", out_dir, csv_folder=csv_folder, target=target) as run:
         inputs = Inputs.of(spark, data)
-        store = Table(spark, target) if target else run.table(FORECAST_STORE)
+        store = ForecastStore(run, inputs, target)
         if csv_folder:
             feed, files = replace(POWER_FEED, prefix=""), ObjectTree(csv_folder).read(spark, SCHEMAS["bucket_objects"])
         else:
@@ -169,7 +158,7 @@ def forecast_csv_upsert(
         parsed = materialize(tally.watch(objects.parse_lines(files, feed)))
         run.report(**tally.counts())
         merged = mutations.upsert_by_key(
-            current_forecasts(store, inputs),
+            store.forecasts(),
             objects.good_lines(parsed),
             FORECAST_KEY,
             supplied={name: F.col(f"has_{name}") for name in PREDICTIONS},
@@ -178,11 +167,11 @@ def forecast_csv_upsert(
         empty = files.where(feed.owns() & ~objects.has_lines()).select("object_key", "modified_time")
         concurrently(
             spark,
-            lambda: store.replace(merged),
+            lambda: store.table.replace(merged),
             lambda: run.set_aside("skipped_lines", objects.bad_lines(parsed)),
             lambda: run.set_aside("empty_files", empty),
         )
-        return store.read().drop("update_time")
+        return store.rows().drop("update_time")
 
 
 def forecast_change_replay(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
@@ -192,17 +181,16 @@ def forecast_change_replay(spark: SparkSession, data: Data, *, out_dir: str | No
     """
     with JobRun(spark, "forecast_change_replay", out_dir) as run:
         inputs = Inputs.of(spark, data)
-        store, changes = run.table(FORECAST_STORE), normalize_missing(inputs.read("forecast_changes"), PREDICTIONS)
-        snapshot = store.read() if store.exists() else datasets.stored_forecasts(inputs)
-        changed = mutations.apply_changes(mutations.track_changes(snapshot, FORECAST_KEY), changes, FORECAST_KEY)
+        store, changes = ForecastStore(run, inputs), normalize_missing(inputs.read("forecast_changes"), PREDICTIONS)
+        changed = mutations.apply_changes(store.tracked(), changes, FORECAST_KEY)
         tally = Tally(**{f"rows_{effect}": f"effect = '{effect}'" for effect in ("inserted", "updated", "deleted")})
         concurrently(
             spark,
-            lambda: store.replace(tally.watch(changed).drop("effect")),
+            lambda: store.table.replace(tally.watch(changed).drop("effect")),
             lambda: run.set_aside("skipped_changes", changes.where(~mutations.is_applicable(FORECAST_KEY)).distinct()),
         )
         run.report(**tally.counts())
-        return mutations.surviving_rows(store.read()).select(*FORECAST_KEY, "meteo_source", *PREDICTIONS, "last_seq")
+        return store.rows().select(*FORECAST_KEY, "meteo_source", *PREDICTIONS, "last_seq")
 
 
 def routine_updates(run_time: datetime) -> list[Update]:
@@ -224,14 +212,15 @@ def forecast_bulk_update(
     """Apply ``updates`` to the forecast store in order, stamping the rows that they touch with the run time."""
     updates = routine_updates(run_time) if updates is None else updates
     with JobRun(spark, "forecast_bulk_update", out_dir, run_time=run_time, updates=updates) as run:
-        rows = current_forecasts(run.table(FORECAST_STORE), Inputs.of(spark, data))
-        outcomes = []
+        store = ForecastStore(run, Inputs.of(spark, data))
+        rows, outcomes = store.forecasts(), []
         for update in updates:
             stamped = Update(update.match, {"update_time": run_time, **update.values})
             rows, matched = mutations.update_where(rows, stamped)
             outcomes.append({"matched": matched, "inserted": 0 if matched else 1})
+        store.table.replace(rows)
         run.report(updates=outcomes)
-        return run.publish(FORECAST_STORE, rows)
+        return store.rows()
 
 
 def forecast_retention_delete(
@@ -246,10 +235,11 @@ def forecast_retention_delete(
     with JobRun(spark, "forecast_retention_delete", out_dir, run_time=run_time, condition=condition) as run:
         cutoff = datetime.combine(run_time.date() - timedelta(days=LONG_LEAD_RETENTION_DAYS), time.min)
         expired = (F.col("version") < clock.timestamp(cutoff)) & (F.col("version_diff") >= LONG_LEAD)
-        store = run.table(FORECAST_STORE)
-        before = mutations.surviving_rows(store.read()) if store.exists() else Inputs.of(spark, data).read(FORECAST_STORE)
-        after = run.publish(FORECAST_STORE, mutations.delete_where(before, F.expr(condition) if condition else expired))
-        both = union_batches([before.select("province"), after.selectExpr("province", "version", "true AS remains")])
+        store = ForecastStore(run, Inputs.of(spark, data))
+        before = store.rows()
+        store.table.replace(mutations.delete_where(before, F.expr(condition) if condition else expired))
+        after = store.rows().selectExpr("province", "version", "true AS remains")
+        both = union_batches([before.select("province"), after])
         return both.groupBy("province").agg(
             F.expr("count_if(remains IS NULL) - count(remains) AS n_deleted"),
             F.expr("count(remains) AS n_remaining"),

@@ -122,7 +122,8 @@ def complete_weather_columns(spark: SparkSession, data: Data, *, out_dir: str |
     with JobRun(spark, "complete_weather_columns", out_dir) as run:
         means = SiteWeather(Inputs.of(spark, data), STATION_MEASURES).means
         report = run.publish("weather_completeness", gaps.column_completeness(means, SITE, STATION_MEASURES))
-        run.publish("complete_weather", gaps.drop_incomplete_columns(means, weather.SITE_SERIES, STATION_MEASURES, report))
+        complete = gaps.drop_incomplete_columns(means, weather.SITE_SERIES, STATION_MEASURES, report)
+        run.publish("complete_weather", complete)
         return report
 
 

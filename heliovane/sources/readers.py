@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -119,6 +119,14 @@ class ConnectorSource(Source):
         """Bulk-append rows to the same table, one connection per partition."""
         df.write.format(self.fmt).options(**self.options).mode("append").save()
 
+    def append_missing(self, df: DataFrame, keys: Sequence[str], among: Column) -> None:
+        """Append the rows whose ``keys`` the table lacks, so that a repeated or half-finished upload adds no copies.
+
+        Only the stored rows that meet ``among`` are read for the comparison.
+        """
+        stored = self.read(df.sparkSession, df.select(*keys).schema.toNullable().toDDL())
+        self.append(df.join(stored.where(among), list(keys), "left_anti").select(*df.columns))
+
 
 def warehouse_table(
     url: str,
@@ -156,6 +164,7 @@ class ObjectTree(Source):
             F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_time"),
             F.col("content").cast("string").alias("content"),
+            F.col("length").alias("size_bytes"),
         )
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:

@@ -29,9 +29,7 @@ def weather_file_stream(
     Bad lines are quarantined in ``bad_lines``. Returns the table as the stream leaves it.
     """
     key = ("station_code", "date_time", "version")
-
-    def forecasts(parsed: DataFrame) -> DataFrame:
-        return objects.good_lines(parsed).select(*key, "object_key", "line_number", "update_time", *SITE, *CORE_MEASURES)
+    columns = (*key, "object_key", "line_number", "update_time", *SITE, *CORE_MEASURES)
 
     def newest(rows: DataFrame) -> DataFrame:
         return versions.latest_revision(rows, key, ("update_time", "object_key", "line_number"))
@@ -39,16 +37,17 @@ def weather_file_stream(
     with JobRun(spark, "weather_file_stream", out_dir) as run:
         files = Inputs.of(spark, data).stream("bucket_objects", files_per_batch)
         lines = objects.parse_lines(files, WEATHER_FEED)
-        table = daily_table(run, "station_weather", forecasts(lines))
+        table = daily_table(run, "station_weather", lines.select(*columns))
         quarantine = run.table("bad_lines").create(objects.bad_lines(lines).schema)
 
         def take(arrived: DataFrame, batch: Batch) -> None:
             parsed = materialize(objects.parse_lines(arrived, WEATHER_FEED))
-            good = dated(forecasts(parsed))
+            good = dated(objects.good_lines(parsed).select(*columns))
+            bad = objects.from_unseen_files(objects.bad_lines(parsed), quarantine.read())
             concurrently(
                 spark,
                 lambda: merge_days(table, good, days_in(good), batch, newest),
-                lambda: quarantine.append(objects.from_unseen_files(objects.bad_lines(parsed), quarantine.read()), batch),
+                lambda: quarantine.append(bad, batch),
             )
 
         ingest_incremental(run, files, take, every)

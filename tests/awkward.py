@@ -26,7 +26,7 @@ HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 MISSING = (None, math.nan, math.inf, -math.inf, -999.0)
 FIRST, LAST = datetime(2025, 3, 20), datetime(2025, 5, 17)
 
-_SITE_FIELDS = ("site_id", "province", "city", "coordinate", "wind_zone", "paired_city", "wind_capacity", "solar_capacity")
+_SITE_FIELDS = "site_id province city coordinate wind_zone paired_city wind_capacity solar_capacity".split()
 _SITES = [
     (7, "Windy", "Alder", "33.0,119.0", "north", "Birch", 500, 100),
     (3, "Windy", "Birch", " 32.5 , 118.5 ", "south", "Ghost", 500, 300),
@@ -181,20 +181,20 @@ class _Maker:
         return min(6 * _wind(time) ** 3, 9500) * self.random.uniform(0.9, 1)
 
     def market_rows(self) -> Iterator[Row]:
-        quarter, recent = timedelta(minutes=15), datetime(2025, 4, 26)
+        quarter, recent, brief = timedelta(minutes=15), datetime(2025, 4, 26), datetime(2025, 5, 2)
         series = [
             ("Windy", "new_energy_wind", "ahead", _times(FIRST, LAST - DAY, 2 * quarter)),
             ("Windy", "new_energy_solar", "ahead", _times(FIRST, LAST - DAY, 2 * quarter)),
             ("Windy", "new_energy_wind", "realtime", _times(recent, LAST - DAY, 2 * quarter)),
             ("Windy", "new_energy_wind", "weekly", _times(recent, recent + HOUR, quarter)),
-            ("Brief", "new_energy_wind", "ahead", _times(datetime(2025, 5, 2), datetime(2025, 5, 2, 20), quarter)),
-            ("Brief", "new_energy_solar", "ahead", _times(datetime(2025, 5, 2, 9), datetime(2025, 5, 2, 10), quarter / 3)),
+            ("Brief", "new_energy_wind", "ahead", _times(brief, brief + 20 * HOUR, quarter)),
+            ("Brief", "new_energy_solar", "ahead", _times(brief + 9 * HOUR, brief + 10 * HOUR, quarter / 3)),
             ("Sparse", "new_energy_wind", "ahead", [datetime(2025, 5, 2, 12)]),
-            *(("Nowhere", metric, "ahead", _times(recent, recent + 2 * HOUR, quarter)) for metric in (*METRICS, "price")),
+            *(("Nowhere", name, "ahead", _times(recent, recent + 2 * HOUR, quarter)) for name in (*METRICS, "price")),
         ]
-        unreadable = [
-            {"info_date": text} for text in (None, "2025-02-30", "2025-5-1", "2025-05-01 ", "2025-05-01\n", "２０２５-05-01")
-        ] + [{"info_time": text} for text in (None, "24:15", "9:15", "12：30", " 08:00", "08:60", "08:00\n")]
+        dates = (None, "2025-02-30", "2025-5-1", "2025-05-01 ", "2025-05-01\n", "２０２５-05-01")
+        clocks = (None, "24:15", "9:15", "12：30", " 08:00", "08:60", "08:00\n")
+        unreadable = [{"info_date": text} for text in dates] + [{"info_time": text} for text in clocks]
         for province, metric, trade_type, times in series:
             for time in times + self.random.sample(times, len(times) // 8):
                 as_end = time.hour == time.minute == 0 and self.chance(0.6)
@@ -304,7 +304,7 @@ def _objects() -> Iterator[Row]:
     time, issue = "2025-05-09 00:00:00", "2025-05-08 08:00:00"
     files = {
         "weather/2025050808/a.csv": (
-            "﻿station_code,date_time,version,update_time,city,extra,windspeed_100m,cloudcover\r\n"
+            "\ufeffstation_code,date_time,version,update_time,city,extra,windspeed_100m,cloudcover\r\n"
             f"007,{time},{issue},{issue},Alder,x,7.5,[]\r\n"
             "\r\n"
             f"007,{time}+08:00,{issue}+,NaT, Alder,,-999.0,1e2\r\n"
@@ -328,7 +328,9 @@ def _objects() -> Iterator[Row]:
             "province,date_time,version,new_energy_wind_pred,new_energy_solar_pred\n"
             f"Windy,{time},{issue},1,2\nWindy,{time},{issue},3,4\nFresh,{time},{issue},5,NaN\n,{time},{issue},7,8\n"
         ),
-        "power/2025050808/b.csv": f"﻿new_energy_solar_pred,version,date_time,province\n,{issue},{time},Windy\ncut\n",
+        "power/2025050808/b.csv": (
+            f"\ufeffnew_energy_solar_pred,version,date_time,province\n,{issue},{time},Windy\ncut\n"
+        ),
         "power/2025050808/c.csv": f"province,date_time,version\nWindy,2025-05-09 00:15:00,{issue}\n",
         "power/2025050808/empty.csv": "",
     }

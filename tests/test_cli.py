@@ -38,7 +38,8 @@ def test_an_option_that_the_job_lacks_is_refused(capsys):
 
 def test_a_job_runs_on_configured_sources_and_its_result_can_be_found(spark, awkward, tmp_path, capsys):
     settings, result = tmp_path / "sources.json", str(tmp_path / "result")
-    settings.write_text(json.dumps({"monthly_capacity": {"kind": "files", "path": f"{awkward}/monthly_capacity.parquet"}}))
+    source = {"kind": "files", "path": f"{awkward}/monthly_capacity.parquet"}
+    settings.write_text(json.dumps({"monthly_capacity": source}))
     cli.main(["run", "latest_capacity", "--data", "nowhere", "--sources", str(settings), "--result", result])
     assert_same_rows(Table(spark, result).read().toArrow(), defined("latest_capacity", awkward))
     cli.main(["paths", result])

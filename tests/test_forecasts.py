@@ -56,7 +56,7 @@ def runs(spark, four_provinces, tmp_path_factory):
     def run(name):
         job, data, models = {**first, **second}[name]
         result = job(spark, data, out_dir=str(home / name), model_dir=str(home / models))
-        return frame(result, *(key for key in ("technology", "province", "date_time", "version") if key in result.columns))
+        return frame(result, *(key for key in ("technology", *MOMENT, "version") if key in result.columns))
 
     outcomes = {name: done for wave in (first, second) for (name,), done in run_together(run, zip(wave)).items()}
     return SimpleNamespace(
@@ -175,9 +175,10 @@ def test_attention_report(spark, runs, truth, four_provinces):
 
 def test_other_features_than_the_saved_ones_stop_the_run(spark, runs, four_provinces, tmp_path):
     options = {"out_dir": str(tmp_path), "model_dir": runs.models}
+    fewer_features = {"mode": "predict", "market_features": ["tie_line_ahead"]}
     with pytest.raises(FeatureMismatchError):
-        daily.realtime_wind_forecast(spark, four_provinces, mode="predict", market_features=["tie_line_ahead"], **options)
-    more_sites = altered(spark, four_provinces, tmp_path, "sites", lambda sites: sites.withColumn("wind_capacity", F.lit(9)))
+        daily.realtime_wind_forecast(spark, four_provinces, **fewer_features, **options)
+    more_sites = altered(spark, four_provinces, tmp_path, "sites", lambda sites: sites.fillna(9, ["wind_capacity"]))
     with pytest.raises(PySparkException, match="differ from those of its saved model"):
         daily.daily_wind_forecast(spark, more_sites, forecast_days=(date(2025, 5, 10), -1), **options)
     record = run_records(spark, str(tmp_path))[-1]
@@ -212,9 +213,10 @@ def test_long_term_forecast(runs, truth, task, offset, length):
 
     inside = labels.merge(issues)
     elapsed = inside.date_time - inside.version - pd.Timedelta(hours=offset)
-    inside = inside.assign(date_time=inside.date_time - elapsed.dt.floor("D"))[elapsed.dt.days.between(0, length / 24 - 1)]
-    expected = inside.pivot_table("power", [*MOMENT, "version"], "technology").reset_index()
-    np.testing.assert_allclose(rows[["wind_actual", "solar_actual"]], rows.merge(expected, how="left")[["wind", "solar"]])
+    inside = inside.assign(date_time=inside.date_time - elapsed.dt.floor("D"))
+    inside = inside[elapsed.dt.days.between(0, length / 24 - 1)]
+    expected = rows.merge(inside.pivot_table("power", [*MOMENT, "version"], "technology").reset_index(), how="left")
+    np.testing.assert_allclose(rows[["wind_actual", "solar_actual"]], expected[["wind", "solar"]])
 
     pairs = pd.concat(
         rows.assign(technology=name, predicted=rows[f"{name}_pred"], actual=rows[f"{name}_actual"])

@@ -24,7 +24,8 @@ def test_ridge_equals_the_direct_solution_per_key(spark):
     x[rng.random(300) < 0.2, 1], x[:, 2], x[:, 3] = np.nan, 0.1, np.nan
     keys = np.repeat(["a", "b"], 150)
     cells = [[None if math.isnan(value) else value for value in row] for row in x]
-    rows = [(keys[n], at(hours=n), *cells[n], y[n], weights[n]) for n in range(300)] + [("idle", at(), 1, 1, 1, 1, 9, 0)]
+    rows = [(keys[n], at(hours=n), *cells[n], y[n], weights[n]) for n in range(300)]
+    rows.append(("idle", at(), 1, 1, 1, 1, 9, 0))
     names = ["plain", "gappy", "constant", "void"]
     ddl = f"key STRING, date_time TIMESTAMP_NTZ, {', '.join(f'{name} DOUBLE' for name in (*names, 'y', 'w'))}"
     df = rows_of(spark, rows, ddl)
@@ -68,7 +69,8 @@ def test_a_callers_scorer_sees_whole_windows_across_blocks(spark, vectors):
         def predict(self, model, windows):
             return windows[:, 0, 0] * windows.max(axis=(1, 2))
 
-    models = rows_of(spark, [(1, "p", at(), 10.0, 4.0, [_feature()], 400)], f"{SCHEMAS['sequence_models']}, length LONG")
+    model = (1, "p", at(), 10.0, 4.0, [_feature()], 400)
+    models = rows_of(spark, [model], f"{SCHEMAS['sequence_models']}, length LONG")
     scored = frame(sequence.score_sequences(vectors, models, Peak(), rows_per_block=100), "date_time")
     assert scored.predicted.tolist() == [10 + max(n - 95, 0) * n for n in range(400)]
     assert scored.padded.tolist() == [n < 95 for n in range(400)]
@@ -115,8 +117,9 @@ def test_the_store_keeps_versions_and_never_half_a_model(spark, tmp_path):
         store.load("m", ["a", "b"])
     store.save("m", ["a", "b"], {"part": spark.range(1)}, note="first")
     store.save("m", ["a", "b"], {"part": spark.range(2)})
+    failing = spark.sql("SELECT int(raise_error('lost')) AS x")
     with pytest.raises(PySparkException, match="lost"):
-        store.save("m", ["a", "b"], {"part": spark.range(3), "other": spark.sql("SELECT int(raise_error('lost')) AS x")})
+        store.save("m", ["a", "b"], {"part": spark.range(3), "other": failing})
     assert store.load("m", ["a", "b"]).tables()["part"].count() == 2
     assert store.load("m", ["a", "b"], version=1).details == {"note": "first"}
     with pytest.raises(FeatureMismatchError):

@@ -37,14 +37,15 @@ def evaluate(spark, *expressions):
 
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
-    skipped = clock.timestamp(datetime(2025, 3, 30, 2, 37, 0, 1))
+    time = datetime(2025, 3, 30, 2, 37, 0, 1)
+    skipped = clock.timestamp(time)
     assert evaluate(
         spark,
         clock.timestamp_text(skipped),
         clock.floor_time(skipped, clock.QUARTER_HOUR),
         clock.ceil_time(skipped, clock.QUARTER_HOUR),
         clock.from_micros(clock.to_micros(skipped)),
-    ) == ("2025-03-30 02:37:00", datetime(2025, 3, 30, 2, 30), datetime(2025, 3, 30, 2, 45), datetime(2025, 3, 30, 2, 37, 0, 1))
+    ) == ("2025-03-30 02:37:00", datetime(2025, 3, 30, 2, 30), datetime(2025, 3, 30, 2, 45), time)
 
 
 @pytest.mark.parametrize(
@@ -139,7 +140,8 @@ def test_a_power_curve_needs_a_hundred_pairs(series_of, rows, k):
 
 
 def test_refitting_stops_unconverged_at_its_limit(spark, series_of):
-    pairs = series_of([*[1000] * 120, *[9000] * 5]).selectExpr("key AS province", "date_time", "x AS power", "10D AS driver")
+    readings = series_of([*[1000] * 120, *[9000] * 5])
+    pairs = readings.selectExpr("key AS province", "date_time", "x AS power", "10D AS driver")
     fleet = rows_of(spark, [], "province STRING, fleet_capacity DOUBLE")
     assert anomalies.refit_power_curve(pairs, fleet, max_fits=1).first() == ("a", 125, 1, False, 1.0, 1.0, 5)
 

@@ -27,7 +27,8 @@ def ragged(spark):
     """Dense, sparse, tiny and valueless series, with long runs of nulls."""
     rng = random.Random(3)
     rows = []
-    for key, size, longest_gap in (("dense", 400, 9), ("sparse", 60, 3000), ("tiny", 3, 50), ("one", 1, 5), ("void", 30, 90)):
+    shapes = [("dense", 400, 9), ("sparse", 60, 3000), ("tiny", 3, 50), ("one", 1, 5), ("void", 30, 90)]
+    for key, size, longest_gap in shapes:
         minute = 0
         for n in range(size):
             minute += rng.randint(1, longest_gap)
@@ -66,7 +67,8 @@ def test_neighbors_on_a_grid(spark, series):
 
 
 def test_no_group_holds_much_of_a_hot_series(spark):
-    hot = spark.range(100_000).selectExpr("'a' AS key", "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2025-01-01') AS date_time")
+    minutes = "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2025-01-01') AS date_time"
+    hot = spark.range(100_000).selectExpr("'a' AS key", minutes)
     groups = with_overlap(hot, Series(("key",), block=timedelta(days=1)), before=11).groupBy("key", BLOCK).count()
     assert groups.agg(F.max("count")).first()[0] < 2000
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from heliovane.plans import publishing
 from heliovane.plans.market import latest_capacity, market_series_load
 from heliovane.plans.storage import bucket_inventory, warehouse_window_extract, weather_file_load
 from heliovane.sources.inputs import Inputs
@@ -42,11 +43,20 @@ def test_listing_filters_and_refuses_to_be_empty(spark, awkward):
 
 def test_extract_through_a_connector(spark, awkward, tmp_path):
     store = ConnectorSource("orc", "stations", {"path": str(tmp_path / "stations")})
-    store.append(Inputs(spark, awkward).read("station_forecasts").withColumn("version_diff", F.expr("bigint(version_diff)")))
+    stations = Inputs(spark, awkward).read("station_forecasts")
+    store.append(stations.withColumn("version_diff", F.expr("bigint(version_diff)")))
     extract = warehouse_window_extract(spark, Inputs(spark, awkward, {"station_forecasts": store}))
     assert_same_rows(extract.toArrow(), defined("warehouse_window_extract", awkward))
 
 
+@pytest.mark.parametrize("job", [publishing.warehouse_submission, publishing.chart_upload])
+def test_an_upload_completes_a_half_filled_sink(spark, awkward, tmp_path, job):
+    sink = ConnectorSource("parquet", "sink", {"path": str(tmp_path / "sink")})
+    sink.append(job(spark, awkward).where("province = 'Brief'"))
+    job(spark, awkward, sink=sink)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "sink")).toArrow(), defined(job.__name__, awkward))
+
+
 def test_a_source_without_the_declared_columns_is_refused(spark, awkward, tmp_path):
     stations = Inputs(spark, awkward).read("station_forecasts")
     stations.drop("humidity").withColumn("version", F.lit("v1")).write.parquet(path := str(tmp_path / "stations"))
@@ -60,7 +70,8 @@ def test_warehouse_reads_are_split_and_keep_secrets_out_of_logs():
         "jdbc:mysql://warehouse.invalid/weather", "stations", {"password": "made-up"}, split=("ingest_id", 0, 10**9)
     )
     assert source.fmt == "jdbc"
-    assert {"dbtable": "stations", "partitionColumn": "ingest_id", "numPartitions": "64"}.items() <= source.options.items()
+    expected = {"dbtable": "stations", "partitionColumn": "ingest_id", "numPartitions": "64"}
+    assert expected.items() <= source.options.items()
     assert "made-up" not in repr(source)
 
 

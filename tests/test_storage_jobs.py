@@ -5,9 +5,9 @@ from datetime import date, datetime
 
 import pytest
 
+from heliovane.periods import Period
 from heliovane.plans import evaluation, market, publishing, storage, weather
 from heliovane.plans.features import wind_feature_table
-from heliovane.periods import Period
 from heliovane.runs import run_records
 from heliovane.sources.tables import Table
 from tests.support import add_file, assert_same_rows, connect, defined, frame, write_inputs, write_objects
@@ -58,7 +58,8 @@ def test_replay_counts_add_up(spark, awkward, awkward_rows, out):
 
 
 def test_market_load_takes_a_date_range_and_sets_unreadable_records_aside(spark, awkward, out):
-    rows = frame(market.market_series_load(spark, awkward, out_dir=out, period=Period(date(2025, 5, 3), date(2025, 5, 4))))
+    period = Period(date(2025, 5, 3), date(2025, 5, 4))
+    rows = frame(market.market_series_load(spark, awkward, out_dir=out, period=period))
     assert datetime(2025, 5, 3) <= rows.date_time.min() <= datetime(2025, 5, 3, 0, 30)
     assert datetime(2025, 5, 4, 23, 30) <= rows.date_time.max() <= datetime(2025, 5, 5)
     ((provincial,),) = connect(awkward).sql("SELECT count(*) FROM market_rows WHERE area = '汇总'").fetchall()
@@ -84,7 +85,8 @@ def test_file_load_takes_each_file_once(spark, awkward, awkward_rows, tmp_path,
     storage.weather_file_load(spark, data, out_dir=out)
     add_file(tmp_path / "in", "bucket_objects", files[1:])
     storage.weather_file_load(spark, data, out_dir=out)
-    assert_same_rows(storage.weather_file_load(spark, data, out_dir=out).toArrow(), defined("weather_file_load", awkward))
+    loaded = storage.weather_file_load(spark, data, out_dir=out)
+    assert_same_rows(loaded.toArrow(), defined("weather_file_load", awkward))
     assert sorted((row.line_number, row.problem) for row in stored(spark, out, "bad_lines").collect()) == [
         (2, "no valid station_code"),
         (5, "no valid station_code"),
@@ -128,7 +130,7 @@ def test_long_term_submissions_share_a_table_and_carry_their_task(spark, awkward
 
 def test_chart_documents_are_json_lines(spark, awkward, tmp_path, out):
     rows = publishing.chart_upload(spark, awkward, out_dir=out, model_time="20250101-000000")
-    lines = [line for path in tmp_path.glob("out/chart_documents/write=*/*.json") for line in path.read_text().splitlines()]
+    lines = "".join(path.read_text() for path in tmp_path.glob("out/chart_documents/write=*/*.json")).splitlines()
     assert len(lines) == rows.count()
     assert all(list(json.loads(line)) == rows.columns for line in lines)
 

@@ -54,7 +54,9 @@ def test_stream_resumes_without_losing_or_doubling(interrupted, awkward, job):
     assert_same_rows(interrupted[job].result()[0], defined(job.__name__, awkward))
 
 
-@pytest.mark.parametrize(("job", "table"), [(weather_file_stream, "bad_lines"), (market_revision_stream, "unreadable_records")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(weather_file_stream, "bad_lines"), (market_revision_stream, "unreadable_records")]
+)
 def test_bad_input_is_set_aside_once(spark, interrupted, job, table):
     rows = Table(spark, f"{interrupted[job].result()[1]}/{table}").read()
     assert rows.count() == rows.distinct().count() > 0

@@ -70,8 +70,9 @@ def test_a_run_records_its_outcome(spark, tmp_path, caplog):
     with pytest.raises(KeyError), JobRun(spark, "broken", str(tmp_path), day=MAY_1):
         raise KeyError("gone")
     fine, broken = run_records(spark, str(tmp_path))
-    assert (fine["status"], fine["parameters"], fine["figures"]) == ("succeeded", {"mode": "train"}, {"rows": 3, "strays": 7})
-    assert (broken["status"], broken["parameters"], broken["error"]) == ("failed", {"day": "2025-05-01"}, "KeyError('gone')")
+    assert (fine["status"], fine["figures"]) == ("succeeded", {"rows": 3, "strays": 7})
+    assert (broken["status"], broken["error"]) == ("failed", "KeyError('gone')")
+    assert (fine["parameters"], broken["parameters"]) == ({"mode": "train"}, {"day": "2025-05-01"})
     assert sum(record.name == "heliovane" and record.levelno == logging.ERROR for record in caplog.records) == 2
 
 
