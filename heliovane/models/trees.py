@@ -29,25 +29,24 @@ _MAX_ROWS_PER_TASK = 2_000_000
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosting ends before ``max_trees`` once a tree lowers the held-out error by less than the share ``min_gain``."""
+    """Boosting settings. Every level of every tree costs one pass over the training rows."""
 
-    max_trees: int
+    trees: int
     max_depth: int
     learning_rate: float
     row_share: float
     feature_share: float
     min_leaf_rows: int
-    min_gain: float = 0.008
     seed: int = 42
 
 
-# MLlib gives the first tree full weight. At depth 10 that tree leaves the others so little to learn that boosting
-# stops at once, and every level costs a pass over the data; shallower trees reach the same error sooner.
+# MLlib gives the first tree full weight instead of shrinking it, so it needs tens of trees where other libraries
+# need hundreds. Their number is fixed because its early stopping gives up at the first tree that gains little.
 REGRESSION_DEFAULTS = TreeSettings(
-    max_trees=500, max_depth=6, learning_rate=0.02, row_share=0.6, feature_share=0.6, min_leaf_rows=10
+    trees=25, max_depth=6, learning_rate=0.02, row_share=0.6, feature_share=0.6, min_leaf_rows=10
 )
 CLASSIFICATION_DEFAULTS = TreeSettings(
-    max_trees=200, max_depth=4, learning_rate=0.3, row_share=0.9, feature_share=0.9, min_leaf_rows=1
+    trees=20, max_depth=4, learning_rate=0.3, row_share=0.9, feature_share=0.9, min_leaf_rows=1
 )
 
 
@@ -67,8 +66,8 @@ def _with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.withColumn("features", array_to_vector(values))
 
 
-def training_vectors(df: DataFrame, features: Sequence[str], label: str, stop: str, keys: Sequence[str]) -> DataFrame:
-    """Lay rows out for :func:`train_boosted_trees`. Rows where ``stop`` is true only decide when boosting ends.
+def training_vectors(df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str]) -> DataFrame:
+    """Lay rows out for :func:`train_boosted_trees`.
 
     MLlib samples rows by their place in a partition. Partitions and their order are therefore derived from the
     unique ``keys``, which makes a fit repeatable on any cluster and after any task is retried.
@@ -76,20 +75,18 @@ def training_vectors(df: DataFrame, features: Sequence[str], label: str, stop: s
     rows = df.count()
     tasks = max(math.ceil(math.sqrt(rows / _MIN_ROWS_PER_TASK)), math.ceil(rows / _MAX_ROWS_PER_TASK), 1)
     ordered = df.repartition(tasks, *keys).sortWithinPartitions(*keys)
-    return _with_vector(ordered, features).selectExpr("features", f"double({label}) AS label", f"{stop} AS stop")
+    return _with_vector(ordered, features).selectExpr("features", f"double({label}) AS label")
 
 
 def train_boosted_trees(vectors: DataFrame, settings: TreeSettings, *, classify: bool = False) -> TreeModel:
     """Fit a regressor, or a binary classifier."""
     estimator = (GBTClassifier if classify else GBTRegressor)(
-        maxIter=settings.max_trees,
+        maxIter=settings.trees,
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
         minInstancesPerNode=settings.min_leaf_rows,
-        validationIndicatorCol="stop",
-        validationTol=settings.min_gain,
         seed=settings.seed,
     )
     return estimator.fit(vectors)

@@ -26,8 +26,6 @@ from heliovane.sources.schemas import RADIATION
 MEASURES = {"windspeed_100m": "wind", "windspeed_200m": "wind", RADIATION: "solar", "cloudcover": "solar"}
 FEATURES = tuple(f"{name}_anomaly" for name in MEASURES)
 PENALTY = 0.5
-# The pooled fit spreads each technology's rows over this many tasks.
-_CHUNKS = 256
 
 _POINT = [*FLEET, "version", "date_time"]
 
@@ -76,7 +74,7 @@ def fit(labels: DataFrame, actuals: DataFrame, weather: DataFrame) -> dict[str,
     usual = materialize(_usual_power(labels).join(usual_weather, [*FLEET, "slot"], "left"))
     rows = _design(actuals, weather, usual).where("level > 0")
     rows = rows.withColumn("surprise", F.expr("(actual - usual) / level"))
-    chunk = F.expr(f"pmod(hash(province), {_CHUNKS})")
+    chunk = F.col("province")
     coefficients = fit_ridge(rows, ["technology"], FEATURES, "surprise", "n_days", chunk=chunk, penalty=PENALTY)
     return {"usual": usual, "coefficients": materialize(coefficients)}
 

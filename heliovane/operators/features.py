@@ -52,23 +52,27 @@ def is_complete() -> Column:
     return F.expr("date_time BETWEEN complete_from AND complete_to")
 
 
-def site_difference(measure: str, moment: WindowSpec) -> Column:
-    """The city's value minus its ``paired_city``'s at the same moment."""
-    cities = F.expr(f"collect_list(IF(`{measure}` IS NULL, NULL, city))").over(moment)
-    values = F.collect_list(measure).over(moment)
-    return F.col(measure) - F.get(values, F.array_position(cities, F.col("paired_city")) - 1)
+def site_differences(grid: DataFrame, measure: str, output: str) -> DataFrame:
+    """Add the city's value minus its ``paired_city``'s at the same time.
+
+    Each row appears twice, once offering its value under its own name and once asking under its partner's. That
+    is a self-join which reads the grid once, and reuses a shuffle by province and time if there was one.
+    """
+    roles = grid.selectExpr("*", "stack(2, city, false, paired_city, true) AS (_name, _asks)")
+    offered = F.expr(f"max(IF(_asks, NULL, `{measure}`))").over(Window.partitionBy(*MOMENT, "_name"))
+    return roles.withColumn(output, F.col(measure) - offered).where("_asks").drop("_name", "_asks")
 
 
-def region_mean(measure: str, zone: str, moment: WindowSpec) -> Column:
-    """The null-skipping mean over the cities of one ``wind_zone`` at the same moment."""
-    return F.expr(f"avg(IF(wind_zone = '{zone}', `{measure}`, NULL))").over(moment)
+def region_mean(grid: DataFrame, measure: str, zones: Sequence[str] = WIND_ZONES) -> DataFrame:
+    """Add ``<zone>_mean``: the null-skipping mean over the province's cities in that ``wind_zone`` at the same time."""
+    moment = Window.partitionBy(*MOMENT)
+    means = {f"{zone}_mean": F.expr(f"avg(IF(wind_zone = '{zone}', `{measure}`, NULL))").over(moment) for zone in zones}
+    return grid.withColumns(means)
 
 
 def wind_features(grid: DataFrame) -> DataFrame:
     """The wind features of each city with wind capacity. Cities without any still count in zones and pairs."""
-    moment = Window.partitionBy(*MOMENT)
-    zones = {f"{zone}_mean": region_mean(WIND_SPEED, zone, moment) for zone in WIND_ZONES}
-    features = grid.withColumns({"pair_diff": site_difference(WIND_SPEED, moment), **zones})
+    features = site_differences(region_mean(grid, WIND_SPEED), WIND_SPEED, "pair_diff")
     return features.where("wind_capacity > 0").withColumns({**time_features(), "capacity": F.col("wind_capacity")})
 
 

@@ -11,13 +11,15 @@ from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import partial
 
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.functions.calendar import time_features
 from heliovane.functions.numbers import limit
 from heliovane.models import trees
-from heliovane.models.store import ModelStore
+from heliovane.models.store import Mode, ModelStore
 from heliovane.models.trees import CLASSIFICATION_DEFAULTS, REGRESSION_DEFAULTS, TreeModel, TreeSettings
 from heliovane.operators import features, limits, metrics, training
 from heliovane.operators.anomalies import FLEET
@@ -35,7 +37,7 @@ from heliovane.sources.schemas import TECHNOLOGIES
 TUNING_METRIC = {"wind": "mape", "solar": "rmse"}
 # Tried beside the defaults: deeper and shallower trees, both learning faster.
 SEARCH_SPACE = (
-    replace(REGRESSION_DEFAULTS, max_depth=10, learning_rate=0.1),
+    replace(REGRESSION_DEFAULTS, trees=8, max_depth=10, learning_rate=0.1),
     replace(REGRESSION_DEFAULTS, max_depth=4, learning_rate=0.25, row_share=0.8, feature_share=0.8),
 )
 _PROVINCE_TRAITS = ("power_mean", "power_max", "usual_share", "driver_mean", "driver_std")
@@ -54,21 +56,16 @@ class _TreeTable:
         traits = training.fit_scalers(rows.where("split = 'train'"), FLEET, ["power", "driver"])
         weather = features.pool_by_capacity(site_weather.features(technology, complete_only=False), technology)
         joined = attach(rows.join(weather.select(*MOMENT, *weather_features), list(MOMENT), "left"), traits, FLEET)
-        derived = {
-            **time_features(),
-            "usual_share": F.expr("power_mean / power_max"),
-            # The last tenth of the training rows tells when to stop, so the validation rows stay unseen.
-            "stops": F.expr("position > 0 AND position >= n_train * 9 div 10"),
-        }
+        derived = {**time_features(), "usual_share": F.expr("power_mean / power_max")}
         tally = Tally(n_train="split = 'train'", n_validation="split = 'validation'")
-        table = joined.withColumns(derived).select(*FLEET, "date_time", "split", "stops", "power", *self.features)
+        table = joined.withColumns(derived).select(*FLEET, "date_time", "split", "power", *self.features)
         table = materialize(tally.watch(table))
         self.counts = tally.counts()
         self.train, self.validation = table.where("split = 'train'"), table.where("split = 'validation'")
 
     def vectors(self, label: str = "100 * power / power_max") -> DataFrame:
         """The training rows as MLlib takes them, labelled by a SQL expression."""
-        return trees.training_vectors(self.train, self.features, label, "stops", MOMENT)
+        return trees.training_vectors(self.train, self.features, label, MOMENT)
 
     def forecast(self, model: TreeModel, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add a regressor's prediction in MW, within its physical limits."""
@@ -80,10 +77,9 @@ class _TreeTable:
         """Save a model with this table's feature order."""
         store.save(name, self.features, {"trees": model}, settings=asdict(settings))
 
-    def save_and_reload(self, store: ModelStore, name: str, model: TreeModel, settings: TreeSettings) -> TreeModel:
-        """Save a model and return the saved copy."""
-        self.save(store, name, model, settings)
-        return type(model).load(store.load(name, self.features).part_path("trees"))
+    def load(self, store: ModelStore, name: str, kind: type[TreeModel]) -> TreeModel:
+        """A saved model. It is an error if that was trained on other features than this table's."""
+        return kind.load(store.load(name, self.features).part_path("trees"))
 
 
 def _tree_tables(inputs: Inputs, technologies: Sequence[str]) -> list[_TreeTable]:
@@ -98,29 +94,39 @@ def boosted_tree_forecast(
     spark: SparkSession,
     data: Data,
     *,
+    mode: str = Mode.REFRESH,
     out_dir: str | None = None,
     model_dir: str | None = None,
     settings: TreeSettings = REGRESSION_DEFAULTS,
 ) -> DataFrame:
-    """Train, save and reload boosted trees for wind and solar, and score the held-out end of each series."""
-    with JobRun(spark, "boosted_tree_forecast", out_dir, settings=settings) as run:
-        store = ModelStore(spark, model_dir or f"{run.out_dir}/models")
+    """Train, save and reload boosted trees for wind and solar, and score the held-out end of each series.
+
+    In 'predict' mode the trees that this job or :func:`model_tuning` saved in ``model_dir`` are used as they are.
+    """
+    with JobRun(spark, "boosted_tree_forecast", out_dir, mode=mode, settings=settings) as run:
+        mode, store = Mode(mode), ModelStore(spark, model_dir or f"{run.out_dir}/models")
 
-        def train_and_score(table: _TreeTable) -> DataFrame:
+        def forecast(table: _TreeTable) -> DataFrame:
+            name = f"{table.technology}-trees"
+            if mode is Mode.PREDICT and store.exists(name):
+                return table.forecast(table.load(store, name, GBTRegressionModel), table.validation)
             fitted = trees.train_boosted_trees(table.vectors(), settings)
-            reloaded = table.save_and_reload(store, f"{table.technology}-trees", fitted, settings)
-            both = table.forecast(reloaded, table.forecast(fitted, table.validation, "before_saving"))
+            table.save(store, name, fitted, settings)
+            before = table.forecast(fitted, table.validation, "before_saving")
+            after = table.forecast(table.load(store, name, GBTRegressionModel), before)
             tally = Tally(changed="NOT predicted <=> before_saving")
-            scored = materialize(tally.watch(both).selectExpr(*FLEET, "date_time", "power AS actual", "predicted"))
+            scored = materialize(tally.watch(after).select(*FLEET, "date_time", "power", "predicted"))
             if tally.counts()["changed"]:
                 raise RuntimeError(f"The saved {table.technology} trees do not predict what the fitted ones did.")
-            run.report(**{f"{table.technology}_trees": reloaded.getNumTrees})
+            run.report(**{f"{table.technology}_trees": fitted.getNumTrees})
             return scored
 
         tables = _tree_tables(Inputs.of(spark, data), TECHNOLOGIES)
-        scored = concurrently(spark, *(partial(train_and_score, table) for table in tables))
-        layout = "province STRING, technology STRING, date_time TIMESTAMP_NTZ, actual DOUBLE, predicted DOUBLE"
-        return union_batches(scored) if scored else spark.createDataFrame([], layout)
+        if not tables:
+            layout = "province STRING, technology STRING, date_time TIMESTAMP_NTZ, actual DOUBLE, predicted DOUBLE"
+            return spark.createDataFrame([], layout)
+        scored = union_batches(concurrently(spark, *(partial(forecast, table) for table in tables)))
+        return scored.selectExpr(*FLEET, "date_time", "power AS actual", "predicted")
 
 
 def high_wind_classifier(
@@ -141,7 +147,8 @@ def high_wind_classifier(
         table, is_high = tables[0], f"power > {float(threshold)}D"
         fitted = trees.train_boosted_trees(table.vectors(is_high), settings, classify=True)
         store = ModelStore(spark, model_dir or f"{run.out_dir}/models")
-        reloaded = table.save_and_reload(store, "high-wind-trees", fitted, settings)
+        table.save(store, "high-wind-trees", fitted, settings)
+        reloaded = table.load(store, "high-wind-trees", GBTClassificationModel)
         run.report(trees=reloaded.getNumTrees)
         scored = trees.score_trees(reloaded, table.validation, table.features, "probability")
         return scored.selectExpr(*MOMENT, f"{is_high} AS actual", "probability", "probability >= 0.5D AS predicted")

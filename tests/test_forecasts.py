@@ -248,6 +248,14 @@ def test_high_wind_classifier(runs):
     assert (high[:, None] > low).mean() > 0.9
 
 
+def test_the_saved_winner_of_the_tuning_earns_its_score(spark, runs, four_provinces):
+    tuned = str(runs.home / "tuned")
+    rows = frame(boosting.boosted_tree_forecast(spark, four_provinces, mode="predict", model_dir=tuned))
+    solar, wind = (group for _, group in rows.eval("error = abs(predicted - actual)").groupby("technology"))
+    scores = [(solar.error**2).mean() ** 0.5, (wind.error / wind.actual).mean()]
+    np.testing.assert_allclose(scores, runs.result("tuning").best_score)
+
+
 def test_tuning(runs, truth):
     summary, trials = runs.result("tuning"), frame(runs.table("tuning", "tuning_trials", "parquet").read())
     sizes = truth("clean_training_set").groupby(["technology", "split"]).size().unstack()

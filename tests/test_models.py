@@ -127,15 +127,15 @@ def test_the_store_keeps_versions_and_never_half_a_model(spark, tmp_path):
 
 
 def test_tuning_is_repeatable_and_outlives_a_broken_candidate(spark):
-    rows = spark.range(600).selectExpr("id", "nullif(id % 50, 7) AS x", "pow(id % 50, 2) AS y", "id >= 500 AS late")
-    default = replace(trees.REGRESSION_DEFAULTS, max_trees=3, max_depth=1)
+    rows = spark.range(600).selectExpr("id", "nullif(id % 50, 7) AS x", "pow(id % 50, 2) AS y")
+    default = replace(trees.REGRESSION_DEFAULTS, trees=3, max_depth=1)
     candidates = [default, replace(default, max_depth=99), replace(default, max_depth=3)]
 
     def evaluate(model):
         return trees.score_trees(model, rows, ["x"], "p").agg(F.expr("max(abs(p - y))")).first()[0]
 
     def search(df):
-        return trees.tune_model(trees.training_vectors(df, ["x"], "y", "late", ["id"]), candidates, evaluate)
+        return trees.tune_model(trees.training_vectors(df, ["x"], "y", ["id"]), candidates, evaluate)
 
     trials = search(rows)
     assert [trial.error is None for trial in trials] == [True, False, True]

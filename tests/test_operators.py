@@ -209,11 +209,10 @@ def test_components_follow_long_paths(spark):
 
 
 def test_attention_survives_scores_that_would_overflow(spark):
-    states = rows_of(
-        spark,
-        [("p", at(), {"a": 1.0, "b": 1e6})], "province STRING, date_time TIMESTAMP_NTZ, states MAP<STRING, DOUBLE>"
-    )
-    attended = attend(states, _edges(spark, ["aa", "ba"]), AttentionCoefficients(source=1.0))
+    states = rows_of(spark, [("p", at(), [1.0, 1e6])], "province STRING, date_time TIMESTAMP_NTZ, states ARRAY<DOUBLE>")
+    nodes = rows_of(spark, [("p", "a", 1), ("p", "b", 2)], "province STRING, city STRING, site_id INT")
+    observed = nodes.withColumn("observed", F.lit(True))
+    attended = attend(states, observed, _edges(spark, ["aa", "ba"]), AttentionCoefficients(source=1.0))
     assert aggregate_neighbors(attended, "blend").select("self_weight", "blend").collect() == [(0.0, 1e6)]
 
 
