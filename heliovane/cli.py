@@ -67,6 +67,8 @@ JOB_OPTIONS: dict[str, dict[str, Any]] = {
     "training_days": {"type": day, "nargs": 2, "metavar": "DAY"},
     "forecast_days": {"type": day, "nargs": 2, "metavar": "DAY"},
     "trained_until": {"type": day, "metavar": "DAY"},
+    "keep_unlabelled": {"action": "store_true", "help": "also forecast the times that have no label"},
+    "by_calendar": {"action": "store_true", "help": "forecast trading periods instead of fixed windows"},
     "upcoming": {"action": "store_true", "help": "forecast the next trading period"},
     "lead": {"type": int, "help": "use the weather as it was forecast this many days ahead"},
     "leads": {"type": int, "nargs": 2, "metavar": "DAYS"},

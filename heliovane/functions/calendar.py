@@ -68,20 +68,19 @@ def half_day_lead(version: str = "version", time: str = "date_time") -> Column:
     return F.floor((clock.hours_between(version, time) - 9) / 12).cast("int")
 
 
-def delivery_period(task: str, issued: Column) -> tuple[Column, Column]:
-    """First and last date of the next trading period after the date ``issued``.
+def delivery_period(task: str, issued: str) -> tuple[Column, Column]:
+    """First and last date of the next trading period after the date or time in the column ``issued``.
 
     ``month`` is the whole next month. ``ten_days`` is days 11 to 20 when issued before the 10th, the rest of the
     month from the 21st when issued before the 20th, and otherwise days 1 to 10 of the next month.
     """
-    month_start, month_end = F.trunc(issued, "month"), F.last_day(issued)
-    next_month = F.date_add(month_end, 1)
+    month_start, month_end = f"trunc(to_date(`{issued}`), 'month')", f"last_day(to_date(`{issued}`))"
     if task == "month":
-        return next_month, F.last_day(next_month)
+        return F.expr(f"{month_end} + 1"), F.expr(f"last_day({month_end} + 1)")
     if task != "ten_days":
         raise ValueError(f"Unknown task {task!r}; expected 'ten_days' or 'month'.")
-    early, middle = F.dayofmonth(issued) < 10, F.dayofmonth(issued) < 20
+    by_third = f"CASE WHEN day(`{issued}`) < 10 THEN {{}} WHEN day(`{issued}`) < 20 THEN {{}} ELSE {{}} END"
     return (
-        F.when(early, F.date_add(month_start, 10)).when(middle, F.date_add(month_start, 20)).otherwise(next_month),
-        F.when(early, F.date_add(month_start, 19)).when(middle, month_end).otherwise(F.date_add(next_month, 9)),
+        F.expr(by_third.format(f"{month_start} + 10", f"{month_start} + 20", f"{month_end} + 1")),
+        F.expr(by_third.format(f"{month_start} + 19", month_end, f"{month_end} + 10")),
     )

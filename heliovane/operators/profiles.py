@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -20,97 +21,137 @@ PROFILE = ("task", *SITE, "version")
 
 
 @dataclass(frozen=True)
-class Horizon:
-    """The stretch of an issue that one long-term task forecasts, and the stored leads that may serve it."""
+class Horizon(ABC):
+    """The stretch of time after an issue that one long-term task forecasts."""
 
     task: str
-    offset: timedelta
-    length: timedelta
-    leads: tuple[int, int] | None = None
 
+    @abstractmethod
     def start(self) -> Column:
-        """The window's first instant."""
-        return clock.plus("version", self.offset)
+        """The first instant, from the row's ``version``."""
 
+    @abstractmethod
     def end(self) -> Column:
-        """The first instant after the window."""
-        return clock.plus("version", self.offset + self.length)
+        """The first instant after the stretch."""
+
+    @abstractmethod
+    def reach(self) -> timedelta:
+        """How long after its issue a stretch may end."""
+
+    def min_times(self) -> int:
+        """How many valid times a city needs in the stretch for its typical day to count."""
+        return 0
+
+    def accepts_lead(self) -> Column:
+        """Whether the row's stored lead qualifies; never null."""
+        return F.lit(True)
+
+    def days(self) -> tuple[Column, Column]:
+        """The first and the last date."""
+        return F.to_date(self.start()), F.to_date(clock.plus(self.end(), -timedelta.resolution))
 
     def covers(self) -> Column:
-        """Whether the row's time lies in its issue's window."""
+        """Whether the row's time lies in its issue's stretch."""
         return (F.col("date_time") >= self.start()) & (F.col("date_time") < self.end())
 
     def overlaps(self, period: Period) -> Column:
-        """Whether the issue's window has an instant on one of the period's dates."""
-        first, last = F.to_date(self.start()), F.to_date(clock.plus(self.end(), -timedelta.resolution))
+        """Whether the issue's stretch shares a date with the period."""
+        first, last = self.days()
         return (first <= str(period.end or date.max)) & (last >= str(period.start or date.min))
 
+
+@dataclass(frozen=True)
+class IssueWindow(Horizon):
+    """A window at a fixed distance from the issue. It must be complete, or its mean would lean to its start."""
+
+    offset: timedelta
+    length: timedelta
+    leads: tuple[int, int] | None = None
+
+    def start(self) -> Column:
+        return clock.plus("version", self.offset)
+
+    def end(self) -> Column:
+        return clock.plus("version", self.reach())
+
+    def reach(self) -> timedelta:
+        return self.offset + self.length
+
+    def min_times(self) -> int:
+        return self.length // EXTENDED_STEP
+
     def accepts_lead(self) -> Column:
-        """Whether the row's stored lead qualifies; never null."""
         return F.coalesce(F.col("version_diff").between(*self.leads), F.lit(False)) if self.leads else F.lit(True)
 
 
-TEN_DAYS = Horizon("ten_days", timedelta(hours=160), timedelta(hours=240), leads=(5, 20))
-MONTH = Horizon("month", timedelta(hours=232), timedelta(hours=720))
-HORIZONS = (TEN_DAYS, MONTH)
+@dataclass(frozen=True)
+class DeliveryPeriod(Horizon):
+    """The calendar period that is traded next after the issue, however little of it the issue covers."""
 
+    def days(self) -> tuple[Column, Column]:
+        return calendar.delivery_period(self.task, "version")
 
-def _task(name: str, first_day: Column, last_day: Column, needed: int, applies: Column) -> Column:
-    return F.struct(
-        F.lit(name).alias("task"),
-        first_day.alias("first_day"),
-        last_day.alias("period_end"),
-        F.lit(needed).alias("needed"),
-        applies.alias("applies"),
-    )
+    def start(self) -> Column:
+        return self.days()[0].cast("timestamp_ntz")
 
+    def end(self) -> Column:
+        return F.date_add(self.days()[1], 1).cast("timestamp_ntz")
+
+    def reach(self) -> timedelta:
+        return timedelta(days=62 if self.task == "month" else 22)
 
-def _typical_days(stations: DataFrame, tasks: Iterable[Column], measures: Sequence[str]) -> DataFrame:
-    """Average stations per city and time, then times per time of day, for every task that a row applies to."""
-    group = [*PROFILE, "first_day", "period_end", "needed"]
-    served = stations.select("*", F.inline(F.array(*tasks))).where("applies")
-    cities = served.groupBy(*group, "date_time").agg(*(station_mean(name) for name in measures))
-    return cities.groupBy(*group, clock.on_date(F.col("first_day"), "date_time").alias("date_time")).agg(
-        F.expr("count(*) AS n_times"), *(F.avg(name).alias(name) for name in measures)
-    )
 
+TEN_DAYS = IssueWindow("ten_days", timedelta(hours=160), timedelta(hours=240), leads=(5, 20))
+MONTH = IssueWindow("month", timedelta(hours=232), timedelta(hours=720))
+ISSUE_WINDOWS = {window.task: window for window in (TEN_DAYS, MONTH)}
+DELIVERY_PERIODS = {task: DeliveryPeriod(task) for task in ISSUE_WINDOWS}
 
-def profile_by_version(
-    stations: DataFrame,
-    measures: Sequence[str],
-    horizons: Sequence[Horizon] = HORIZONS,
-    step: timedelta = EXTENDED_STEP,
-) -> DataFrame:
-    """Each city's typical day over each issue's windows, dated at the window's first day.
 
-    A window with fewer times than its length holds steps is dropped: its mean would lean to its start.
+def typical_days(stations: DataFrame, measures: Sequence[str], horizons: Sequence[Horizon]) -> DataFrame:
+    """Each city's mean per time of day over each issue's horizons, dated at the horizon's first day.
+
+    Stations are averaged per city and time first. ``n_times`` counts the times behind a row, and ``period_end`` is
+    the horizon's last date.
     """
     tasks = (
-        _task(h.task, F.to_date(h.start()), F.to_date(h.end()), h.length // step, h.covers() & h.accepts_lead())
-        for h in horizons
+        F.struct(
+            F.lit(horizon.task).alias("task"),
+            *(day.alias(name) for day, name in zip(horizon.days(), ("_first_day", "period_end"))),
+            F.lit(horizon.min_times()).alias("_needed"),
+            (horizon.covers() & horizon.accepts_lead()).alias("_applies"),
+        )
+        for horizon in horizons
     )
-    days = _typical_days(stations, tasks, measures)
-    complete = days.withColumn("_times", F.sum("n_times").over(Window.partitionBy(*PROFILE))).where("_times >= needed")
-    return complete.select(*PROFILE, "date_time", "n_times", *measures)
+    group = [*PROFILE, "_first_day", "period_end", "_needed"]
+    served = stations.select("*", F.inline(F.array(*tasks))).where("_applies")
+    cities = served.groupBy(*group, "date_time").agg(*(station_mean(name) for name in measures))
+    days = cities.groupBy(*group, clock.on_date(F.col("_first_day"), "date_time").alias("date_time")).agg(
+        F.expr("count(*) AS n_times"), *(F.avg(name).alias(name) for name in measures)
+    )
+    if any(horizon.min_times() for horizon in horizons):
+        days = days.withColumn("_times", F.sum("n_times").over(Window.partitionBy(*PROFILE))).where("_times >= _needed")
+    return days.select(*PROFILE, "date_time", "period_end", "n_times", *measures)
+
+
+def profile_by_version(stations: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The :func:`typical_days` of each issue's complete ten-day and monthly window."""
+    return typical_days(stations, measures, list(ISSUE_WINDOWS.values())).drop("period_end")
 
 
-def profile_by_period(
-    stations: DataFrame, measures: Sequence[str], tasks: Sequence[str] = ("ten_days", "month")
-) -> DataFrame:
-    """Each city's typical day over the trading periods that follow each issue, however little of them it covers."""
-    periods = {task: calendar.delivery_period(task, F.to_date("version")) for task in tasks}
-    specs = (_task(task, *days, 0, F.to_date("date_time").between(*days)) for task, days in periods.items())
-    return _typical_days(stations, specs, measures).select(*PROFILE, "date_time", "period_end", "n_times", *measures)
+def profile_by_period(stations: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The :func:`typical_days` of the ten-day period and the month that follow each issue."""
+    return typical_days(stations, measures, list(DELIVERY_PERIODS.values()))
 
 
 def window_means(issues: DataFrame, labels: DataFrame, horizon: Horizon) -> DataFrame:
     """The typical day that really happened: per issue and technology, ``actual`` power over ``n_days`` days.
 
-    Each window is listed by its dates, which turns the range join into an equi-join.
+    Each horizon is listed by its dates, which turns the range join into an equi-join.
     """
-    dated = issues.withColumn("_day", F.explode(F.sequence(F.to_date(horizon.start()), F.to_date(horizon.end()))))
+    first_day, last_day = horizon.days()
+    dated = issues.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
     inside = labels.withColumn("_day", F.to_date("date_time")).join(dated, ["province", "_day"]).where(horizon.covers())
-    time_of_day = clock.on_date(F.to_date(horizon.start()), "date_time").alias("date_time")
+    time_of_day = clock.on_date(first_day, "date_time").alias("date_time")
     return inside.groupBy("province", "technology", "version", time_of_day).agg(
         F.avg("power").alias("actual"), F.count("power").alias("n_days")
     )

@@ -41,6 +41,13 @@ class Period:
             self.end and self.end + timedelta(days=days_after),
         )
 
+    def hull(self, other: Period) -> Period:
+        """The shortest period that contains both."""
+        return Period(
+            self.start and other.start and min(self.start, other.start),
+            self.end and other.end and max(self.end, other.end),
+        )
+
     def covers(self, column: str = "date_time") -> Column:
         """Whether a timestamp column falls in the period, in a form that scans can use to skip data."""
         condition = F.lit(True)

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from heliovane.functions.calendar import lead_days
 from heliovane.models import wind
-from heliovane.models.store import Mode
+from heliovane.models.store import Mode, ModelStore
 from heliovane.operators import layouts, limits, metrics, mutations, smoothing, training
-from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT, attach_labels
 from heliovane.operators.series import with_position
 from heliovane.operators.sites import SITE
@@ -25,7 +24,7 @@ from heliovane.operators.weather import PROVINCE_SERIES
 from heliovane.periods import ALL_TIME, Day, Period
 from heliovane.plans import datasets
 from heliovane.plans.cleaning import fit_curves
-from heliovane.plans.daily_models import DAY_AHEAD_SERIES, DAY_AHEAD_WIND, DailyModels, Target
+from heliovane.plans.daily_models import DAY_AHEAD_SERIES, DAY_AHEAD_WIND, DailyModels, Target, daily_store
 from heliovane.plans.datasets import FORECAST_KEY
 from heliovane.plans.defaults import FORECAST_DAYS, HISTORY_DAYS, RUN_TIME, TRAINING_DAYS
 from heliovane.plans.evaluation import backtest_rows, export_backtest
@@ -49,6 +48,7 @@ def daily_job(
     forecast_days: tuple[Day, Day] = FORECAST_DAYS,
     weather_period: Period = ALL_TIME,
     lead: int | None = None,
+    keep_unlabelled: bool = False,
     out_dir: str | None = None,
     model_dir: str | None = None,
     model_version: int | None = None,
@@ -57,20 +57,30 @@ def daily_job(
 
     ``mode`` is 'train', 'predict' or 'refresh' (both). ``weather_period`` limits how much of the station feed is
     read; by default all of it is, so that outages of any length are bridged. ``lead`` uses the weather as it was
-    forecast that many days ahead, instead of the latest. Scores go to the CSV tables ``scorecard`` and
-    ``error_by_quintile``, and every run, failed or not, is recorded with its mode and dates.
+    forecast that many days ahead, instead of the latest. A forecast covers the times that have a label, or with
+    ``keep_unlabelled`` all, as for future dates.
+
+    Scores go to the CSV tables ``scorecard`` and ``error_by_quintile``. Every run, failed or not, is recorded with
+    its mode and dates.
     """
     days = {"training_days": training_days, "forecast_days": forecast_days}
     with JobRun(spark, f"daily_{technology}_{trade_type}", out_dir, mode=mode, run_time=run_time, **days) as run:
         mode, target = Mode(mode), Target(technology, trade_type, tuple(market_features))
         learned, forecast = (Period.resolve(run_time.date(), *ends) for ends in days.values())
         run.parameters.update(training_period=learned, forecast_period=forecast)
-        models = DailyModels(Inputs.of(spark, data), [technology], model_dir, weather_period, lead)
+        inputs = Inputs.of(spark, data)
+        store = daily_store(inputs, model_dir)
+        build = partial(DailyModels, inputs, store, [technology], weather_period=weather_period, lead=lead)
         if mode is Mode.TRAIN:
-            return _training_run(run, models, target, learned)
-        if model_version is None:
-            run.report(trained=models.ensure_trained(target, learned, again=mode is Mode.REFRESH))
-        return _forecast_run(run, models, target, forecast, model_version)
+            return _training_run(run, build(learned), target, learned)
+
+        trains = model_version is None and (mode is Mode.REFRESH or not store.exists(target.model_name))
+        scored = forecast.widen(days_before=HISTORY_DAYS)
+        models = build(scored.hull(learned) if trains else scored)
+        if trains:
+            models.retrain(target, learned)
+        run.report(trained=trains)
+        return _forecast_run(run, models, target, forecast, model_version, keep_unlabelled)
 
 
 def _training_run(run: JobRun, models: DailyModels, target: Target, period: Period) -> DataFrame:
@@ -95,17 +105,22 @@ def _training_run(run: JobRun, models: DailyModels, target: Target, period: Peri
     return samples
 
 
-def _forecast_run(run: JobRun, models: DailyModels, target: Target, period: Period, version: int | None) -> DataFrame:
+def _forecast_run(
+    run: JobRun, models: DailyModels, target: Target, period: Period, version: int | None, keep_unlabelled: bool
+) -> DataFrame:
     model = models.load(target, version)
     scored = models.score(target, model, models.times(target, period.widen(days_before=HISTORY_DAYS)))
-    labelled = scored.join(models.labels(target, period), list(MOMENT))
-    pairs = materialize(labelled.selectExpr(*FLEET, "date_time", "version", "power AS actual", "predicted"))
+    curve = attach_labels(scored.where(period.covers()), models.labels(target, period), "actual")
+    curve = curve.select(*MOMENT, "version", "actual", "predicted")
+    curve = materialize(curve if keep_unlabelled else curve.where("actual IS NOT NULL"))
+
     weather = models.drivers(target.technology).where(period.covers())
+    drift = training.drift_report(model["distribution"].drop("technology"), curve, weather, ["province"])
     forecast, *_ = concurrently(
         run.spark,
-        lambda: _export_curve(run, "forecast", _smoothed(pairs.drop("technology"), target)),
-        lambda: _report_scores(run, pairs, ["province"]),
-        lambda: run.publish("drift", training.drift_report(model["distribution"], pairs, weather, FLEET), "csv"),
+        lambda: _export_curve(run, "forecast", _smoothed(curve, target)),
+        lambda: _report_scores(run, metrics.complete_pairs(curve), ["province"]),
+        lambda: run.publish("drift", drift, "csv"),
     )
     return forecast
 
@@ -173,6 +188,23 @@ def realtime_wind_forecast(
     return forecast.drop("version")
 
 
+def _coming_days(inputs: Inputs, store: ModelStore, run_time: datetime, weather_period: Period) -> list[DataFrame]:
+    """Each technology's curve from the run date on."""
+    learned, coming = Period.resolve(run_time.date(), *TRAINING_DAYS), Period(start=run_time.date())
+    scored = coming.widen(days_before=HISTORY_DAYS)
+    targets = [Target(technology) for technology in TECHNOLOGIES]
+    untrained = [target for target in targets if not store.exists(target.model_name)]
+    models = DailyModels(inputs, store, TECHNOLOGIES, scored.hull(learned) if untrained else scored, weather_period)
+
+    def forecast(target: Target) -> DataFrame:
+        if target in untrained:
+            models.retrain(target, learned)
+        curve = models.score(target, models.load(target), models.times(target, scored).drop("version"))
+        return _smoothed(materialize(curve.where(coming.covers())), target)
+
+    return concurrently(inputs.spark, *(partial(forecast, target) for target in targets))
+
+
 def day_ahead_publication(
     spark: SparkSession,
     data: Data,
@@ -188,16 +220,7 @@ def day_ahead_publication(
     """
     with JobRun(spark, "day_ahead_publication", out_dir, run_time=run_time) as run:
         inputs = Inputs.of(spark, data)
-        models = DailyModels(inputs, TECHNOLOGIES, model_dir, weather_period)
-        coming = Period(start=run_time.date())
-
-        def forecast(target: Target) -> DataFrame:
-            models.ensure_trained(target, Period.resolve(run_time.date(), *TRAINING_DAYS))
-            times = models.times(target, coming.widen(days_before=HISTORY_DAYS)).drop("version")
-            scored = models.score(target, models.load(target), times).where(coming.covers())
-            return _smoothed(materialize(scored), target)
-
-        wind_curve, solar_curve = concurrently(spark, *(partial(forecast, Target(name)) for name in TECHNOLOGIES))
+        wind_curve, solar_curve = _coming_days(inputs, daily_store(inputs, model_dir), run_time, weather_period)
         curves = layouts.merge_predictions(
             wind_curve.selectExpr(*MOMENT, f"smoothed AS {WIND_PREDICTION}"),
             solar_curve.selectExpr(*MOMENT, f"predicted AS {SOLAR_PREDICTION}"),
@@ -222,8 +245,10 @@ def learned_attention_report(
 
     See :func:`heliovane.models.wind.explain` for the rows. A model that is absent is trained first.
     """
-    models = DailyModels(Inputs.of(spark, data), ["wind"], model_dir)
-    models.ensure_trained(DAY_AHEAD_WIND, Period.resolve(run_time.date(), *TRAINING_DAYS))
+    inputs = Inputs.of(spark, data)
+    models = DailyModels(inputs, daily_store(inputs, model_dir), ["wind"])
+    if not models.store.exists(DAY_AHEAD_WIND.model_name):
+        models.retrain(DAY_AHEAD_WIND, Period.resolve(run_time.date(), *TRAINING_DAYS))
     return wind.explain(models.load(DAY_AHEAD_WIND), models.features["wind"])
 
 

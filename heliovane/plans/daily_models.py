@@ -79,31 +79,40 @@ def _weighted_samples(flagged: DataFrame, warm_up: int) -> DataFrame:
     return split.withColumns({"split": F.when(is_sample, F.col("split")), "weight": F.when(is_sample, weight)})
 
 
+def daily_store(inputs: Inputs, model_dir: str | None) -> ModelStore:
+    """Where the daily models are saved."""
+    return ModelStore.at(model_dir, inputs, _LEARNED_FROM)
+
+
 class DailyModels:
-    """The features of one run, built once, with the model store that they are trained into and scored from."""
+    """The features of one run, built once, with the model store that they are trained into and scored from.
+
+    Features are kept for the dates of ``period``. The weather behind them is read for ``weather_period``.
+    """
 
     def __init__(
         self,
         inputs: Inputs,
+        store: ModelStore,
         technologies: Sequence[str],
-        model_dir: str | None,
+        period: Period = ALL_TIME,
         weather_period: Period = ALL_TIME,
         lead: int | None = None,
     ) -> None:
         self.inputs = inputs
-        self.weather_period = weather_period
-        self.store = ModelStore.at(model_dir, inputs, _LEARNED_FROM)
+        self.store = store
+        self.period = period
         self.weather = SiteWeather.for_features(inputs, technologies, weather_period, lead)
-        described = (*SITE, "date_time", "version", "complete", "capacity", "site_rank", "n_sites")
-        tables = [
-            self.weather.features(technology, complete_only=False).select(*described, *WEATHER_FEATURES[technology])
-            for technology in technologies
-        ]
-        stored = concurrently(inputs.spark, *(partial(materialize, table) for table in tables))
-        # Times that only some cities have are kept: their weather fills the gaps that training rows would have.
+        stored = concurrently(inputs.spark, *(partial(self._build_features, name) for name in technologies))
         self.features = dict(zip(technologies, stored))
         self._times: dict[Target, DataFrame] = {}
 
+    def _build_features(self, technology: str) -> DataFrame:
+        # Times that only some cities have are kept: their weather fills the gaps that training rows would have.
+        rows = self.weather.features(technology, complete_only=False).where(self.period.covers())
+        described = (*SITE, "date_time", "version", "complete", "capacity", "site_rank", "n_sites")
+        return materialize(rows.select(*described, *WEATHER_FEATURES[technology]))
+
     def times(self, target: Target, period: Period) -> DataFrame:
         """Each province's complete times, with their newest weather ``version`` and the gap-filled market features."""
         if target not in self._times:
@@ -113,7 +122,7 @@ class DailyModels:
         return self._times[target].where(period.covers())
 
     def _with_market(self, times: DataFrame, names: Sequence[str]) -> DataFrame:
-        series = datasets.market_series(self.inputs, self.weather_period)
+        series = datasets.market_series(self.inputs, self.period)
         aligned = market.align_market_series(series, trade_types=["ahead"]).select(*MOMENT, *names)
         joined = materialize(times.join(aligned, list(MOMENT), "left"))
         return materialize(gaps.interpolate_linear(joined, PROVINCE_SERIES, names, fill_leading=names))
@@ -165,12 +174,9 @@ class DailyModels:
         """The target's saved model. It is an error if that was trained on other features."""
         return self.store.load(target.model_name, target.features, version).tables()
 
-    def ensure_trained(self, target: Target, period: Period, *, again: bool = False) -> bool:
-        """Train the target's model unless one is saved already, and say whether that happened."""
-        needed = again or not self.store.exists(target.model_name)
-        if needed:
-            self.train(target, self.training_rows(target, period), period)
-        return needed
+    def retrain(self, target: Target, period: Period) -> None:
+        """Clean the period's labels, and fit and save the target's model on them."""
+        self.train(target, self.training_rows(target, period), period)
 
     def score(self, target: Target, model: Mapping[str, DataFrame], times: DataFrame) -> DataFrame:
         """Add ``predicted``, within its physical limits, to the times of every province that the model knows."""

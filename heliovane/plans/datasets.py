@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliovane.operators import anomalies, features, market, training, versions, weather
+from heliovane.operators import anomalies, features, market, sequences, training, versions, weather
 from heliovane.operators.anomalies import DEFAULT_RULES, FLEET, FLEET_SERIES, Rules
 from heliovane.operators.gaps import normalize_missing
 from heliovane.operators.joins import attach
@@ -106,6 +106,8 @@ class SiteWeather:
         stations = configured_stations(inputs, self.measures, period, None if lead is None else (lead, lead))
         means = weather.site_mean(stations, self.measures)
         self.means = materialize(means.select(*SITE, "date_time", "version", *self.measures))
+        self._sites: DataFrame | None = None
+        self._lock = Lock()
 
     @classmethod
     def for_drivers(cls, inputs: Inputs, technologies: Sequence[str] = TECHNOLOGIES) -> SiteWeather:
@@ -120,10 +122,13 @@ class SiteWeather:
         measures = [name for technology in technologies for name in features.MEASURES[technology]]
         return cls(inputs, measures, period, lead)
 
-    @cached_property
+    @property
     def sites(self) -> DataFrame:
-        """The configured sites, with the times that their weather covers."""
-        return materialize(site_coverage(self.inputs.read("sites"), self.means))
+        """The configured sites, with the times that their weather covers. Worked out once, by whoever asks first."""
+        with self._lock:
+            if self._sites is None:
+                self._sites = materialize(site_coverage(self.inputs.read("sites"), self.means))
+            return self._sites
 
     def nodes(self, technologies: Sequence[str] = TECHNOLOGIES) -> DataFrame:
         """The nodes of the site graphs: one row per site and installed technology."""
@@ -198,6 +203,11 @@ class Screening:
         """The candidates with the flags of all cleaning rules."""
         return anomalies.detect_anomalies(self.candidates, fleet(self.inputs), self.rules)
 
+    def wind_steps(self) -> DataFrame:
+        """The clean wind labels at complete times, each with the speeds of all its wind cities."""
+        clean = anomalies.clean_anomalies(self.flagged()).where("technology = 'wind'")
+        return sequences.wind_steps(self.weather.features("wind")).join(clean, list(features.MOMENT))
+
 
 def numbered_clean_labels(flagged: DataFrame) -> DataFrame:
     """The labels that no rule flags, numbered in time order."""

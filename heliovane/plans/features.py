@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.functions.clock import slot_of_day
-from heliovane.operators import anomalies, attention, features, gaps, market, sequences, weather
+from heliovane.operators import attention, features, gaps, market, sequences, weather
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT, WIND_MEASURES
 from heliovane.operators.sites import SITE, first_site
@@ -103,9 +103,7 @@ def node_feature_vectors(spark: SparkSession, data: Data, *, period: Period = AL
 
 
 def _samples(inputs: Inputs) -> DataFrame:
-    screening = Screening(inputs, ["wind"], with_features=True)
-    steps = sequences.wind_steps(screening.weather.features("wind"))
-    return sequences.sequence_windows(steps.join(anomalies.clean_anomalies(screening.flagged()), list(MOMENT)))
+    return sequences.sequence_windows(Screening(inputs, ["wind"], with_features=True).wind_steps())
 
 
 def sequence_windows(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from heliovane.models.store import Mode, ModelStore
 from heliovane.operators import layouts, limits, market, metrics, profiles
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.joins import union_batches
-from heliovane.operators.profiles import Horizon
+from heliovane.operators.profiles import DELIVERY_PERIODS, ISSUE_WINDOWS, DeliveryPeriod, Horizon
 from heliovane.periods import ALL_TIME, Day, Period
 from heliovane.plans import datasets
 from heliovane.plans.defaults import RUN_TIME, TRAINING_DAYS
@@ -23,17 +23,17 @@ from heliovane.session import concurrently, materialize
 from heliovane.sources.inputs import Data, Inputs
 from heliovane.sources.schemas import TECHNOLOGIES
 
-HORIZON_OF_TASK = {horizon.task: horizon for horizon in profiles.HORIZONS}
 _POINT = ("province", "version", "date_time")
 _LEARNED_FROM = ("extended_forecasts", "sites", "market_rows", "monthly_capacity")
 
 
-def _model_name(technology: str, task: str) -> str:
-    return f"{market.POWER_METRIC[technology]}-ahead-{task}"
+def _model_name(technology: str, horizon: Horizon) -> str:
+    kind = "period" if isinstance(horizon, DeliveryPeriod) else "window"
+    return f"{market.POWER_METRIC[technology]}-ahead-{horizon.task}-{kind}"
 
 
 class _Issues:
-    """The complete long-range issues of one run, with their typical-day weather and the labels beside them."""
+    """The long-range issues of one run, with their typical-day weather and the labels beside them."""
 
     def __init__(self, inputs: Inputs, horizon: Horizon, issued: Period) -> None:
         self.inputs = inputs
@@ -44,7 +44,7 @@ class _Issues:
 
     def _load_weather(self, issued: Period) -> tuple[DataFrame, DataFrame]:
         stations = datasets.morning_issues(self.inputs, issued)
-        days = materialize(profiles.profile_by_version(stations, list(typical_day.MEASURES), [self.horizon]))
+        days = materialize(profiles.typical_days(stations, list(typical_day.MEASURES), [self.horizon]))
         weather = materialize(typical_day.issue_weather(days, self.inputs.read("sites")))
         return days.select("province", "version").distinct(), weather
 
@@ -56,13 +56,13 @@ class _Issues:
 
         def save(technology: str) -> None:
             parts = {part: table.where(F.col("technology") == technology) for part, table in fitted.items()}
-            store.save(_model_name(technology, self.horizon.task), typical_day.FEATURES, parts, period=period)
+            store.save(_model_name(technology, self.horizon), typical_day.FEATURES, parts, period=period)
 
         concurrently(self.inputs.spark, *(partial(save, technology) for technology in TECHNOLOGIES))
 
     def forecast(self, store: ModelStore, period: Period) -> DataFrame:
         """The 96 points of every issue whose window overlaps the period, from the saved models."""
-        names = (_model_name(technology, self.horizon.task) for technology in TECHNOLOGIES)
+        names = (_model_name(technology, self.horizon) for technology in TECHNOLOGIES)
         saved = [store.load(name, typical_day.FEATURES).tables() for name in names]
         model = {part: union_batches(tables[part] for tables in saved) for part in saved[0]}
 
@@ -91,7 +91,8 @@ class _Issues:
 
 def next_period(spark: SparkSession, task: str, today: date) -> Period:
     """The ten-day period or the month that is traded next."""
-    return Period(*spark.range(1).select(*calendar.delivery_period(task, F.lit(today))).first())
+    run_date = spark.range(1).select(F.lit(today).alias("today"))
+    return Period(*run_date.select(*calendar.delivery_period(task, "today")).first())
 
 
 def longterm_job(
@@ -99,6 +100,7 @@ def longterm_job(
     data: Data,
     *,
     task: str = "ten_days",
+    by_calendar: bool = False,
     mode: str = Mode.REFRESH,
     run_time: datetime = RUN_TIME,
     trained_until: Day = TRAINING_DAYS[1],
@@ -109,23 +111,25 @@ def longterm_job(
 ) -> DataFrame:
     """Forecast the mean wind and solar output per quarter-hour of the day, over each issue's window.
 
-    The issues are those whose complete window overlaps ``forecast_days`` (dates or offsets from the run date), or
-    with ``upcoming`` the next trading period; in 'train' mode they are the issues that were learned from. Writes
+    The window lies at a fixed distance from the issue, or is with ``by_calendar`` the trading period after it. The
+    issues are those whose window overlaps ``forecast_days`` (dates or offsets from the run date), or with
+    ``upcoming`` the next trading period; in 'train' mode they are the issues that were learned from. Writes
     ``<task>_forecast`` and ``<task>_scorecard``.
     """
     settings = {"mode": mode, "run_time": run_time, "trained_until": trained_until, "forecast_days": forecast_days}
     with JobRun(spark, f"longterm_{task}", out_dir, **settings) as run:
-        if task not in HORIZON_OF_TASK:
-            raise ValueError(f"Unknown task {task!r}; expected one of {sorted(HORIZON_OF_TASK)}.")
-        mode, horizon, today = Mode(mode), HORIZON_OF_TASK[task], run_time.date()
+        if task not in ISSUE_WINDOWS:
+            raise ValueError(f"Unknown task {task!r}; expected one of {sorted(ISSUE_WINDOWS)}.")
+        horizon = (DELIVERY_PERIODS if by_calendar else ISSUE_WINDOWS)[task]
+        mode, today = Mode(mode), run_time.date()
         learned = Period.resolve(today, None, trained_until)
         wanted = next_period(spark, task, today) if upcoming else Period.resolve(today, *forecast_days)
         run.parameters.update(training_period=learned, forecast_period=wanted)
 
         inputs = Inputs.of(spark, data)
         store = ModelStore.at(model_dir, inputs, _LEARNED_FROM)
-        trains = mode is not Mode.PREDICT or not all(store.exists(_model_name(name, task)) for name in TECHNOLOGIES)
-        reaching = wanted.widen(days_before=(horizon.offset + horizon.length).days + 1)
+        trains = mode is not Mode.PREDICT or not all(store.exists(_model_name(name, horizon)) for name in TECHNOLOGIES)
+        reaching = wanted.widen(days_before=horizon.reach().days + 1)
         issues = _Issues(inputs, horizon, ALL_TIME if trains else reaching)
         if trains:
             issues.train(store, learned)
@@ -147,3 +151,11 @@ def ten_day_forecast(spark: SparkSession, data: Data, **options: object) -> Data
 def monthly_forecast(spark: SparkSession, data: Data, **options: object) -> DataFrame:
     """The typical day of each issue's thirty-day window. Options are those of :func:`longterm_job`."""
     return longterm_job(spark, data, task=profiles.MONTH.task, **options)
+
+
+def delivery_period_forecast(spark: SparkSession, data: Data, **options: object) -> DataFrame:
+    """The typical day of the calendar period that is traded after each issue, by default the ten-day one.
+
+    Options are those of :func:`longterm_job`.
+    """
+    return longterm_job(spark, data, by_calendar=True, **options)

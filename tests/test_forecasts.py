@@ -43,6 +43,7 @@ def runs(spark, four_provinces, tmp_path_factory):
         "tuning": (boosting.model_tuning, four_provinces, "tuned"),
         "trees": (boosting.boosted_tree_forecast, four_provinces, "models"),
         "classifier": (boosting.high_wind_classifier, four_provinces, "models"),
+        "periods": (longterm.delivery_period_forecast, four_provinces, "models"),
     }
     second = {
         "wind, other future": (daily.daily_wind_forecast, other_future, "other"),
@@ -79,6 +80,16 @@ def error_ratio(rows, training, keys=("province",)):
     return (rows.predicted - rows.actual).abs().mean() / (rows.merge(means).eval("power - actual")).abs().mean()
 
 
+def typical_day_error_ratio(rows, labels):
+    """The same for long-term forecasts, over both technologies and the windows after the training period."""
+    pairs = pd.concat(
+        rows.assign(technology=name, predicted=rows[f"{name}_pred"], actual=rows[f"{name}_actual"])
+        for name in ("wind", "solar")
+    )
+    held_out = pairs.query("date_time >= @CUTOFF").dropna(subset="actual")
+    return error_ratio(held_out, labels.query("date_time < @CUTOFF"), ("province", "technology"))
+
+
 def assert_same_times(rows, expected):
     assert sorted(map(tuple, rows[expected.columns].values)) == sorted(map(tuple, expected.values))
 
@@ -163,6 +174,13 @@ def test_publication_adds_one_version_however_often_it_runs(spark, runs, truth,
     assert_same_times(frame(runs.table("publication", "power_forecasts", "parquet").read()), expected)
 
 
+def test_future_dates_get_the_curve_that_is_published(spark, runs, four_provinces):
+    options = {"forecast_days": (0, 9), "keep_unlabelled": True, "model_dir": runs.models, "model_version": 1}
+    rows = frame(daily.daily_wind_forecast(spark, four_provinces, **options), *MOMENT)
+    assert rows.actual.isna().mean() > 0.9
+    np.testing.assert_allclose(rows.smoothed, runs.result("publication").new_energy_wind_pred, atol=1e-3)
+
+
 def test_attention_report(spark, runs, truth, four_provinces):
     report = frame(daily.learned_attention_report(spark, four_provinces, model_dir=runs.models))
     np.testing.assert_allclose(report.groupby(["province", "kind"]).share.sum(), [1] * 16)
@@ -217,13 +235,20 @@ def test_long_term_forecast(runs, truth, task, offset, length):
     inside = inside[elapsed.dt.days.between(0, length / 24 - 1)]
     expected = rows.merge(inside.pivot_table("power", [*MOMENT, "version"], "technology").reset_index(), how="left")
     np.testing.assert_allclose(rows[["wind_actual", "solar_actual"]], expected[["wind", "solar"]])
-
-    pairs = pd.concat(
-        rows.assign(technology=name, predicted=rows[f"{name}_pred"], actual=rows[f"{name}_actual"])
-        for name in ("wind", "solar")
-    )
-    held_out = pairs.query("date_time >= @CUTOFF").dropna(subset="actual")
-    assert error_ratio(held_out, labels.query("date_time < @CUTOFF"), ("province", "technology")) < 0.8
+    assert typical_day_error_ratio(rows, labels) < 0.8
+
+
+def test_delivery_period_forecast(runs, truth):
+    rows, labels = runs.result("periods"), truth("ahead_labels")
+    periods = truth("delivery_period_profile").query("task == 'ten_days'").groupby(["province", "version"]).first()
+    assert rows.groupby(["province", "version"]).size().to_dict() == dict.fromkeys(periods.index, 96)
+    for row in rows.dropna().iloc[::97].itertuples():
+        period = periods.loc[row.province, row.version]
+        assert row.date_time.date() == period.date_time.date()
+        times = pd.date_range(row.date_time, datetime.combine(period.period_end, row.date_time.time()))
+        inside = labels[labels.date_time.isin(times) & (labels.province == row.province)]
+        assert row.wind_actual == pytest.approx(inside.query("technology == 'wind'").power.mean())
+    assert typical_day_error_ratio(rows, labels) < 0.8
 
 
 def test_the_upcoming_period_picks_the_issues_that_reach_it(spark, runs, four_provinces):

@@ -58,7 +58,8 @@ def test_clock_arithmetic_ignores_daylight_saving(spark):
     ],
 )
 def test_delivery_periods(spark, task, issued, first, last):
-    assert evaluate(spark, *calendar.delivery_period(task, F.lit(issued))) == (first, last)
+    issue = rows_of(spark, [(issued,)], "issued DATE")
+    assert issue.select(*calendar.delivery_period(task, "issued")).first() == (first, last)
 
 
 def test_periods_come_from_dates_or_offsets_and_must_run_forward():
