@@ -70,7 +70,7 @@ def daily_job(
         run.parameters.update(training_period=learned, forecast_period=forecast)
         inputs = Inputs.of(spark, data)
         store = daily_store(inputs, model_dir)
-        build = partial(DailyModels, inputs, store, [technology], weather_period=weather_period, lead=lead)
+        build = partial(DailyModels, inputs, store, [target], weather_period=weather_period, lead=lead)
         if mode is Mode.TRAIN:
             return _training_run(run, build(learned), target, learned)
 
@@ -194,7 +194,7 @@ def _coming_days(inputs: Inputs, store: ModelStore, run_time: datetime, weather_
     scored = coming.widen(days_before=HISTORY_DAYS)
     targets = [Target(technology) for technology in TECHNOLOGIES]
     untrained = [target for target in targets if not store.exists(target.model_name)]
-    models = DailyModels(inputs, store, TECHNOLOGIES, scored.hull(learned) if untrained else scored, weather_period)
+    models = DailyModels(inputs, store, targets, scored.hull(learned) if untrained else scored, weather_period)
 
     def forecast(target: Target) -> DataFrame:
         if target in untrained:
@@ -246,7 +246,7 @@ def learned_attention_report(
     See :func:`heliovane.models.wind.explain` for the rows. A model that is absent is trained first.
     """
     inputs = Inputs.of(spark, data)
-    models = DailyModels(inputs, daily_store(inputs, model_dir), ["wind"])
+    models = DailyModels(inputs, daily_store(inputs, model_dir), [DAY_AHEAD_WIND])
     if not models.store.exists(DAY_AHEAD_WIND.model_name):
         models.retrain(DAY_AHEAD_WIND, Period.resolve(run_time.date(), *TRAINING_DAYS))
     return wind.explain(models.load(DAY_AHEAD_WIND), models.features["wind"])

@@ -85,16 +85,16 @@ def daily_store(inputs: Inputs, model_dir: str | None) -> ModelStore:
 
 
 class DailyModels:
-    """The features of one run, built once, with the model store that they are trained into and scored from.
+    """The features and labels of one run, built once, and the model store that they are trained into and scored from.
 
-    Features are kept for the dates of ``period``. The weather behind them is read for ``weather_period``.
+    Both are kept for the dates of ``period``. The weather behind the features is read for ``weather_period``.
     """
 
     def __init__(
         self,
         inputs: Inputs,
         store: ModelStore,
-        technologies: Sequence[str],
+        targets: Sequence[Target],
         period: Period = ALL_TIME,
         weather_period: Period = ALL_TIME,
         lead: int | None = None,
@@ -102,10 +102,19 @@ class DailyModels:
         self.inputs = inputs
         self.store = store
         self.period = period
-        self.weather = SiteWeather.for_features(inputs, technologies, weather_period, lead)
-        stored = concurrently(inputs.spark, *(partial(self._build_features, name) for name in technologies))
-        self.features = dict(zip(technologies, stored))
-        self._times: dict[Target, DataFrame] = {}
+        technologies = [target.technology for target in targets]
+        self.weather, *labels = concurrently(
+            inputs.spark,
+            partial(SiteWeather.for_features, inputs, technologies, weather_period, lead),
+            *(partial(self._build_labels, target) for target in targets),
+        )
+        features = concurrently(inputs.spark, *(partial(self._build_features, name) for name in technologies))
+        self.features = dict(zip(technologies, features))
+        self._labels = dict(zip(targets, labels))
+        self._times = {target: self._build_times(target) for target in targets}
+
+    def _build_labels(self, target: Target) -> DataFrame:
+        return materialize(datasets.labels(self.inputs, [target.technology], target.trade_type, self.period))
 
     def _build_features(self, technology: str) -> DataFrame:
         # Times that only some cities have are kept: their weather fills the gaps that training rows would have.
@@ -113,13 +122,10 @@ class DailyModels:
         described = (*SITE, "date_time", "version", "complete", "capacity", "site_rank", "n_sites")
         return materialize(rows.select(*described, *WEATHER_FEATURES[technology]))
 
-    def times(self, target: Target, period: Period) -> DataFrame:
-        """Each province's complete times, with their newest weather ``version`` and the gap-filled market features."""
-        if target not in self._times:
-            complete = self.features[target.technology].where("complete")
-            times = complete.groupBy(*MOMENT).agg(F.max("version").alias("version"))
-            self._times[target] = self._with_market(times, target.market_features) if target.market_features else times
-        return self._times[target].where(period.covers())
+    def _build_times(self, target: Target) -> DataFrame:
+        complete = self.features[target.technology].where("complete")
+        times = complete.groupBy(*MOMENT).agg(F.max("version").alias("version"))
+        return self._with_market(times, target.market_features) if target.market_features else times
 
     def _with_market(self, times: DataFrame, names: Sequence[str]) -> DataFrame:
         series = datasets.market_series(self.inputs, self.period)
@@ -127,6 +133,10 @@ class DailyModels:
         joined = materialize(times.join(aligned, list(MOMENT), "left"))
         return materialize(gaps.interpolate_linear(joined, PROVINCE_SERIES, names, fill_leading=names))
 
+    def times(self, target: Target, period: Period) -> DataFrame:
+        """Each province's complete times, with their newest weather ``version`` and the gap-filled market features."""
+        return self._times[target].where(period.covers())
+
     def drivers(self, technology: str) -> DataFrame:
         """The fleet's ``driver`` over time, read off the features of its representative city."""
         chosen = representative_sites(self.weather.sites).where(F.col("technology") == technology)
@@ -135,7 +145,7 @@ class DailyModels:
 
     def labels(self, target: Target, period: Period) -> DataFrame:
         """The target's ``power``."""
-        return datasets.labels(self.inputs, [target.technology], target.trade_type, period)
+        return self._labels[target].where(period.covers())
 
     def training_rows(self, target: Target, period: Period) -> DataFrame:
         """The clean labels of the period, with their ``split`` and ``weight``; materialized.

@@ -19,7 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Resampling multiplies rows after their shuffle, so even a small shuffle is worth sharing between all cores.
+    # Series compress so well, and resampling multiplies them so much, that a few megabytes already fill all cores.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A job is a few dozen stages, and these cut about a third off the time spent between them: no call site is
     # recorded per column, listeners get the short form of each re-planned query, and compiled stages are kept.

@@ -1,5 +1,6 @@
 """Small cases that can be checked by hand, and the options that the jobs' defaults leave unused."""
 
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -224,6 +225,27 @@ def test_an_update_without_a_match_inserts_one_row(series_of):
     assert (matched, updated.orderBy("key").collect()) == (0, [("a", at(), None), ("b", None, 1.0)])
 
 
+def test_changes_in_any_parts_equal_applying_them_one_by_one(spark):
+    rng = random.Random(4)
+    table = {key: (1.0, 2.0) for key in range(0, 60, 2)}
+    stored = rows_of(spark, [(key, *row) for key, row in table.items()], "key INT, a DOUBLE, b DOUBLE")
+    log = [
+        (seq, rng.choice(mutations.OPERATIONS), rng.randrange(60), *rng.choices([None, float(seq)], k=2))
+        for seq in range(200)
+    ]
+    for _, op, key, *values in log:
+        old = table.pop(key, (None, None))
+        if op != "delete":
+            table[key] = tuple(kept if op == "upsert" and new is None else new for new, kept in zip(values, old))
+
+    rng.shuffle(log)
+    tracked = mutations.track_changes(stored, ["key"])
+    for part in (log[:90], log[60:]):
+        changes = rows_of(spark, part, "seq BIGINT, op STRING, key INT, a DOUBLE, b DOUBLE")
+        tracked = mutations.apply_changes(tracked, changes, ["key"]).drop("effect")
+    assert {row.key: (row.a, row.b) for row in mutations.surviving_rows(tracked).collect()} == table
+
+
 @pytest.mark.parametrize(("hour", "version_hour"), [(11, 8), (12, 18)])
 def test_runs_from_noon_on_publish_the_evening_version(hour, version_hour):
     assert layouts.publication_version(at(hour, 59)) == at(version_hour)

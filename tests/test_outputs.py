@@ -1,13 +1,15 @@
-"""What the loading, maintenance and publishing jobs write and report, and that running them again is harmless."""
+"""What the jobs write and report beside their result, and that running them again is harmless."""
 
 import json
 from datetime import date, datetime
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from heliovane.operators.attention import AttentionCoefficients
 from heliovane.periods import Period
-from heliovane.plans import evaluation, market, publishing, storage, weather
-from heliovane.plans.features import wind_feature_table
+from heliovane.plans import cleaning, evaluation, explanation, features, graph, market, publishing, storage, weather
 from heliovane.runs import run_records
 from heliovane.sources.tables import Table
 from tests.support import add_file, assert_same_rows, connect, defined, frame, write_inputs, write_objects
@@ -69,7 +71,7 @@ def test_market_load_takes_a_date_range_and_sets_unreadable_records_aside(spark,
 
 
 def test_feature_table_takes_a_date_range(spark, awkward):
-    rows = frame(wind_feature_table(spark, awkward, period=Period(date(2025, 5, 10), date(2025, 5, 11))))
+    rows = frame(features.wind_feature_table(spark, awkward, period=Period(date(2025, 5, 10), date(2025, 5, 11))))
     assert set(rows.date_time.dt.day) == {10, 11}
     assert rows.power.notna().any()
 
@@ -146,3 +148,34 @@ def test_backtest_rows_are_exported_in_both_formats(spark, awkward, out):
     for fmt in ("csv", "json"):
         rows = stored(spark, out, f"backtest_{fmt}", fmt).toArrow()
         assert_same_rows(rows, defined("backtest_rows", awkward).select(rows.column_names))
+
+
+def test_samples_hold_the_speeds_by_step_site_and_height(spark, awkward, out):
+    features.sequence_windows(spark, awkward, out_dir=out)
+    sample = stored(spark, out, "sequence_samples").orderBy("date_time").first()
+    clean = defined("clean_training_set", awkward).to_pandas().query("province == 'Windy' and technology == 'wind'")
+    times = sorted(clean.date_time[clean.date_time.between(sample.start_time, sample.date_time)])
+    table = defined("wind_feature_table", awkward).to_pandas().query("province == 'Windy'")
+    speeds = table.set_index(["date_time", "city"])[["windspeed_100m", "windspeed_200m"]].fillna(0)
+    expected = [[speeds.loc[time, city] for city in ("Birch", "Cedar", "Alder", "Elm")] for time in times]
+    np.testing.assert_allclose(sample["sample"], expected, rtol=1e-6)
+
+
+def test_each_nodes_written_attention_sums_to_one(spark, awkward, out):
+    nodes = graph.neighbor_attention(spark, awkward, out_dir=out, coefficients=AttentionCoefficients(0.5, 0.0))
+    totals = frame(stored(spark, out, "attention_weights")).groupby(["province", "target_city", "date_time"]).weight
+    np.testing.assert_allclose(totals.sum(), np.ones(nodes.count()))
+
+
+def test_the_importance_matrix_has_every_measure_at_every_city(spark, awkward, out):
+    explanation.importance_by_group(spark, awkward, out_dir=out)
+    ablation = defined("ablation_importance", awkward).to_pandas().query("province == 'Windy'")
+    expected = ablation.pivot(index="measure", columns="city", values="importance_zero").fillna(0)
+    written = frame(stored(spark, out, "importance_matrix")).query("province == 'Windy'")
+    np.testing.assert_allclose(written.pivot(index="measure", columns="city", values="importance"), expected, atol=1e-9)
+
+
+def test_drift_is_measured_against_the_saved_baseline(spark, awkward, out):
+    baseline = spark.createDataFrame(defined("training_distribution", awkward)).withColumn("power_std", F.lit(1e6))
+    Table(spark, f"{out}/training_distribution").replace(baseline)
+    assert {row.compressed for row in cleaning.drift_report(spark, awkward, out_dir=out).collect()} == {True}
