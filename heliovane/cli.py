@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -16,6 +16,7 @@ from heliovane.models.store import Mode
 from heliovane.operators.market import TRADE_TYPES
 from heliovane.operators.sun import UTC_OFFSET_HOURS
 from heliovane.periods import Period
+from heliovane.runs import Job
 from heliovane.session import build_session
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.readers import ConnectorSource, FileSource, ObjectTree, Source, warehouse_table
@@ -107,14 +108,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def job_options(job: Callable[..., Any], arguments: argparse.Namespace) -> dict[str, Any]:
+def job_options(job: Job, arguments: argparse.Namespace) -> dict[str, Any]:
     """The given job options, with the present as the run time of a job that needs one."""
     parameters = inspect.signature(job).parameters
-    open_ended = any(parameter.kind is parameter.VAR_KEYWORD for parameter in parameters.values())
     options = {name: value for name, value in vars(arguments).items() if name in JOB_OPTIONS}
-    if unknown := [name for name in options if name not in parameters and not open_ended]:
+    if unknown := [name for name in options if name not in parameters]:
         raise ValueError(f"{job.__name__} does not take {', '.join(unknown)}")
-    if open_ended or "run_time" in parameters:
+    if "run_time" in parameters:
         now = datetime.now(UTC) + timedelta(hours=UTC_OFFSET_HOURS)
         options.setdefault("run_time", now.replace(tzinfo=None, microsecond=0))
     return options

@@ -5,14 +5,12 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
 
 from heliovane import plans, streaming
+from heliovane.runs import Job
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> dict[str, Job]:
     """Every public function in ``plans`` and ``streaming`` that takes ``(spark, data)``."""
     found = {}
     for package in (plans, streaming):

@@ -29,7 +29,7 @@ from heliovane.plans.datasets import FORECAST_KEY
 from heliovane.plans.defaults import FORECAST_DAYS, HISTORY_DAYS, RUN_TIME, TRAINING_DAYS
 from heliovane.plans.evaluation import backtest_rows, export_backtest
 from heliovane.plans.forecast_store import ForecastStore
-from heliovane.runs import JobRun
+from heliovane.runs import JobRun, variant_of
 from heliovane.session import Tally, concurrently, materialize
 from heliovane.sources.inputs import Data, Inputs
 from heliovane.sources.schemas import PREDICTIONS, SOLAR_PREDICTION, TECHNOLOGIES, WIND_PREDICTION, WIND_SPEED
@@ -60,8 +60,9 @@ def daily_job(
     forecast that many days ahead, instead of the latest. A forecast covers the times that have a label, or with
     ``keep_unlabelled`` all, as for future dates.
 
-    Scores go to the CSV tables ``scorecard`` and ``error_by_quintile``. Every run, failed or not, is recorded with
-    its mode and dates.
+    Training exports ``fitted_curve``, ``backtest_csv``, ``backtest_json``, ``training_scorecard`` and
+    ``training_quintiles``; forecasting exports ``forecast``, ``drift``, ``forecast_scorecard`` and
+    ``forecast_quintiles``. Every run, failed or not, is recorded with its mode and dates.
     """
     days = {"training_days": training_days, "forecast_days": forecast_days}
     with JobRun(spark, f"daily_{technology}_{trade_type}", out_dir, mode=mode, run_time=run_time, **days) as run:
@@ -99,7 +100,7 @@ def _training_run(run: JobRun, models: DailyModels, target: Target, period: Peri
     concurrently(
         run.spark,
         lambda: export_backtest(run, materialize(backtest_rows(with_position(samples, PROVINCE_SERIES), ["province"]))),
-        lambda: _report_scores(run, samples, ["province", "split"]),
+        lambda: _report_scores(run, "training", samples, ["province", "split"]),
         lambda: _export_curve(run, "fitted_curve", _smoothed(samples, target)),
     )
     return samples
@@ -119,7 +120,7 @@ def _forecast_run(
     forecast, *_ = concurrently(
         run.spark,
         lambda: _export_curve(run, "forecast", _smoothed(curve, target)),
-        lambda: _report_scores(run, metrics.complete_pairs(curve), ["province"]),
+        lambda: _report_scores(run, "forecast", metrics.complete_pairs(curve), ["province"]),
         lambda: run.publish("drift", drift, "csv"),
     )
     return forecast
@@ -137,41 +138,38 @@ def _export_curve(run: JobRun, name: str, curve: DataFrame) -> DataFrame:
     return curve
 
 
-def _report_scores(run: JobRun, pairs: DataFrame, keys: Sequence[str]) -> None:
+def _report_scores(run: JobRun, name: str, pairs: DataFrame, keys: Sequence[str]) -> None:
     pooled = metrics.regression_metrics(pairs, [], ("n_rows", "business_accuracy", "bias", "mae"))
     concurrently(
         run.spark,
-        lambda: run.publish("error_by_quintile", metrics.error_by_quantile(pairs, keys), "csv"),
-        lambda: run.publish("scorecard", metrics.regression_metrics(pairs, keys), "csv"),
+        lambda: run.publish(f"{name}_quintiles", metrics.error_by_quantile(pairs, keys), "csv"),
+        lambda: run.publish(f"{name}_scorecard", metrics.regression_metrics(pairs, keys), "csv"),
         lambda: run.report(**pooled.first().asDict()),
     )
 
 
+@variant_of(daily_job, "mode", "technology")
 def daily_wind_training(spark: SparkSession, data: Data, **options: object) -> DataFrame:
     """Train and save the day-ahead wind model, and return its prediction for every sample.
 
     The saved model is reloaded and must predict the same. Backtest rows and the smoothed curve are exported.
-    Options are those of :func:`daily_job`.
     """
     return daily_job(spark, data, mode=Mode.TRAIN, technology="wind", **options)
 
 
+@variant_of(daily_job, "technology")
 def daily_wind_forecast(spark: SparkSession, data: Data, **options: object) -> DataFrame:
-    """Score the last twelve days with the saved wind model; cap, evaluate, smooth and export the forecast.
-
-    Options are those of :func:`daily_job`.
-    """
+    """Score the last twelve days with the saved wind model; cap, evaluate, smooth and export the forecast."""
     return daily_job(spark, data, technology="wind", **options)
 
 
+@variant_of(daily_job, "technology")
 def daily_solar_forecast(spark: SparkSession, data: Data, *, mode: str = Mode.REFRESH, **options: object) -> DataFrame:
-    """Train the solar model and forecast the last twelve days with the night masked.
-
-    Options are those of :func:`daily_job`.
-    """
+    """Train the solar model and forecast the last twelve days with the night masked."""
     return daily_job(spark, data, mode=mode, technology="solar", **options)
 
 
+@variant_of(daily_job, "technology", "trade_type")
 def realtime_wind_forecast(
     spark: SparkSession,
     data: Data,
@@ -180,10 +178,7 @@ def realtime_wind_forecast(
     market_features: Sequence[str] = DAY_AHEAD_SERIES,
     **options: object,
 ) -> DataFrame:
-    """Train and forecast real-time wind output, from the weather and the day-ahead series published before it.
-
-    Options are those of :func:`daily_job`.
-    """
+    """Train and forecast real-time wind output, from the weather and the day-ahead series published before it."""
     forecast = daily_job(spark, data, mode=mode, trade_type="realtime", market_features=market_features, **options)
     return forecast.drop("version")
 

@@ -18,7 +18,7 @@ from heliovane.operators.profiles import DELIVERY_PERIODS, ISSUE_WINDOWS, Delive
 from heliovane.periods import ALL_TIME, Day, Period
 from heliovane.plans import datasets
 from heliovane.plans.defaults import RUN_TIME, TRAINING_DAYS
-from heliovane.runs import JobRun
+from heliovane.runs import JobRun, variant_of
 from heliovane.session import concurrently, materialize
 from heliovane.sources.inputs import Data, Inputs
 from heliovane.sources.schemas import TECHNOLOGIES
@@ -143,19 +143,19 @@ def longterm_job(
         return forecast
 
 
+@variant_of(longterm_job, "task")
 def ten_day_forecast(spark: SparkSession, data: Data, **options: object) -> DataFrame:
-    """The typical day of each issue's ten-day window. Options are those of :func:`longterm_job`."""
+    """The typical day of each issue's ten-day window."""
     return longterm_job(spark, data, task=profiles.TEN_DAYS.task, **options)
 
 
+@variant_of(longterm_job, "task")
 def monthly_forecast(spark: SparkSession, data: Data, **options: object) -> DataFrame:
-    """The typical day of each issue's thirty-day window. Options are those of :func:`longterm_job`."""
+    """The typical day of each issue's thirty-day window."""
     return longterm_job(spark, data, task=profiles.MONTH.task, **options)
 
 
+@variant_of(longterm_job, "by_calendar")
 def delivery_period_forecast(spark: SparkSession, data: Data, **options: object) -> DataFrame:
-    """The typical day of the calendar period that is traded after each issue, by default the ten-day one.
-
-    Options are those of :func:`longterm_job`.
-    """
+    """The typical day of the calendar period that is traded after each issue, by default the ten-day one."""
     return longterm_job(spark, data, by_calendar=True, **options)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
+import json
 import logging
 import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 from types import TracebackType
 from typing import Any
@@ -16,6 +19,7 @@ from heliovane.sources.tables import Table
 
 log = logging.getLogger("heliovane")
 
+Job = Callable[..., DataFrame]
 _LOGGED_ERRORS = 5
 
 
@@ -48,7 +52,7 @@ class JobRun:
             "parameters": self.parameters,
             "figures": self.figures,
         }
-        log.log(logging.ERROR if error else logging.INFO, "%s %s: %s", self.job, record["status"], record)
+        log.log(logging.ERROR if error else logging.INFO, "%s", json.dumps(record, ensure_ascii=False, default=str))
         name = f"{self._started:%Y%m%dT%H%M%S%f}-{self.job}-{uuid.uuid4().hex[:8]}"
         Folder(self.spark, f"{self.out_dir}/_runs").add_record(name, record)
 
@@ -84,3 +88,15 @@ class JobRun:
 def run_records(spark: SparkSession, out_dir: str) -> list[dict[str, Any]]:
     """The records of all runs that wrote to ``out_dir``, oldest first."""
     return Folder(spark, f"{out_dir}/_runs").records()
+
+
+def variant_of(general: Job, *fixed: str) -> Callable[[Job], Job]:
+    """Marks a job that passes its ``**options`` on to ``general``, so that its signature lists those not ``fixed``."""
+
+    def describe(job: Job) -> Job:
+        parameters = {**inspect.signature(general).parameters, **inspect.signature(job).parameters}
+        offered = [parameter for name, parameter in parameters.items() if name not in (*fixed, "options")]
+        job.__signature__ = inspect.signature(job).replace(parameters=offered)
+        return job
+
+    return describe

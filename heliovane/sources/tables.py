@@ -150,6 +150,9 @@ class Table:
     def _write(self, df: DataFrame, previous: _Commit) -> str:
         folder = f"write=n{previous.number + 1}-{uuid.uuid4().hex[:12]}"
         partitions = [self.partition_by] if self.partition_by else []
+        if self.fmt != "parquet":
+            # A cast leaves out a zero fraction of a second, which no time pattern can.
+            df = df.withColumns({name: df[name].cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"})
         # Rebalancing gives a small date one file and splits a large date over many tasks.
         writer = (df.hint("rebalance", *partitions) if partitions else df).write.partitionBy(*partitions)
         writer.format(self.fmt).options(**FORMAT_OPTIONS[self.fmt]).save(f"{self.root}/{folder}")

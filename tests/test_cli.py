@@ -30,10 +30,11 @@ def test_days_are_dates_or_offsets_and_the_run_time_defaults_to_now():
     assert options_of("power_labels", "--period", "..2025-05-04") == {"period": Period(end=date(2025, 5, 4))}
 
 
-def test_an_option_that_the_job_lacks_is_refused(capsys):
+@pytest.mark.parametrize("job", ["latest_capacity", "daily_wind_training"])
+def test_an_option_that_the_job_lacks_is_refused(capsys, job):
     with pytest.raises(SystemExit):
-        cli.main(["run", "latest_capacity", "--data", "anywhere", "--mode", "train"])
-    assert "latest_capacity does not take mode" in capsys.readouterr().err
+        cli.main(["run", job, "--data", "anywhere", "--mode", "train"])
+    assert f"{job} does not take mode" in capsys.readouterr().err
 
 
 def test_a_job_runs_on_configured_sources_and_its_result_can_be_found(spark, awkward, tmp_path, capsys):
