@@ -158,9 +158,9 @@ def explain(model: Mapping[str, DataFrame], features: DataFrame) -> DataFrame:
         for name, (low, high) in CURVE_PIECES.items()
     )
     gradient = f"attention * CASE {curve_slope} ELSE 0D END + reach * {slope('mixed_100m')}"
-    parameters = model["sites"].join(model["coefficients"].select("province", "coefficients", "x_std"), "province")
+    weighted = attach(features.where(F.isnotnull(WIND_SPEED)), model["sites"], SITE, "inner")
     sites = materialize(
-        attach(features.where(F.isnotnull(WIND_SPEED)), parameters, SITE, "inner")
+        attach(weighted, model["coefficients"], ["province"], "inner")
         .groupBy(*SITE, "attention")
         .agg(F.expr("count(*) AS n_samples"), F.expr(f"avg(abs({gradient})) AS saliency"))
     )

@@ -20,7 +20,8 @@ def attach(
 
     The join is salted on ``spread_by``, so a key that holds much of ``rows`` is shared between tasks. Salting also
     gives both sides a shuffle of their own, which adaptive execution needs to split a skewed partition further.
-    Nothing is forced to broadcast: ``per_key`` grows with the number of keys, and Spark checks its size.
+    Nothing is forced to broadcast: ``per_key`` grows with the number of keys, and Spark checks its size. It cannot
+    tell the size of a join's result in advance, so materialize a ``per_key`` that is one before an inner join.
     """
     salted = rows.withColumn("_salt", F.expr(f"pmod(hash(`{spread_by}`), {SALTS})"))
     copies = per_key.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))

@@ -27,7 +27,7 @@ from heliovane.operators.features import MOMENT
 from heliovane.operators.joins import attach, union_batches
 from heliovane.operators.metrics import DEFAULT_LOSS
 from heliovane.plans import datasets
-from heliovane.plans.datasets import Screening, SiteWeather
+from heliovane.plans.datasets import Screening
 from heliovane.runs import JobRun
 from heliovane.session import Tally, concurrently, materialize
 from heliovane.sources.inputs import Data, Inputs
@@ -46,15 +46,14 @@ _PROVINCE_TRAITS = ("power_mean", "power_max", "usual_share", "driver_mean", "dr
 class _TreeTable:
     """One technology's labelled rows with their features, and the fitting and scoring that all tree jobs share."""
 
-    def __init__(self, site_weather: SiteWeather, rows: DataFrame, technology: str) -> None:
+    def __init__(self, technology: str, rows: DataFrame, weather: DataFrame, fleet: DataFrame) -> None:
         self.technology = technology
-        self.fleet = datasets.fleet(site_weather.inputs)
+        self.fleet = fleet
         weather_features = features.WEATHER_FEATURES[technology]
         self.features = ("driver", *weather_features, *features.TIME_FEATURES[technology], *_PROVINCE_TRAITS)
 
         rows = rows.where(F.col("technology") == technology)
         traits = training.fit_scalers(rows.where("split = 'train'"), FLEET, ["power", "driver"])
-        weather = features.pool_by_capacity(site_weather.features(technology, complete_only=False), technology)
         joined = attach(rows.join(weather.select(*MOMENT, *weather_features), list(MOMENT), "left"), traits, FLEET)
         derived = {**time_features(), "usual_share": F.expr("power_mean / power_max")}
         tally = Tally(n_train="split = 'train'", n_validation="split = 'validation'")
@@ -85,9 +84,19 @@ class _TreeTable:
 def _tree_tables(inputs: Inputs, technologies: Sequence[str]) -> list[_TreeTable]:
     """The tables of those technologies that have rows to validate on."""
     screening = Screening(inputs, technologies, with_features=True)
-    rows = materialize(datasets.training_set(screening.flagged()))
-    tables = concurrently(inputs.spark, *(partial(_TreeTable, screening.weather, rows, name) for name in technologies))
-    return [table for table in tables if table.counts["n_validation"]]
+
+    def pooled_weather(technology: str) -> DataFrame:
+        cities = screening.weather.features(technology, complete_only=False)
+        return materialize(features.pool_by_capacity(cities, technology))
+
+    rows, *weather = concurrently(
+        inputs.spark,
+        lambda: materialize(datasets.training_set(screening.flagged())),
+        *(partial(pooled_weather, technology) for technology in technologies),
+    )
+    fleet = datasets.fleet(inputs)
+    builds = (partial(_TreeTable, technology, rows, pooled, fleet) for technology, pooled in zip(technologies, weather))
+    return [table for table in concurrently(inputs.spark, *builds) if table.counts["n_validation"]]
 
 
 def boosted_tree_forecast(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -195,9 +196,14 @@ class Screening:
     ) -> None:
         self.inputs = inputs
         self.rules = rules
-        self.weather, power = weather_and_labels(inputs, technologies, with_features=with_features)
-        sizeable = anomalies.filter_training_rows(power, rules)
-        self.candidates = materialize(self.weather.with_drivers(sizeable, technologies))
+        self.technologies = technologies
+        self.weather, self._power = weather_and_labels(inputs, technologies, with_features=with_features)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """The labels that are large enough to learn from, each with its ``driver``; materialized."""
+        sizeable = anomalies.filter_training_rows(self._power, self.rules)
+        return materialize(self.weather.with_drivers(sizeable, self.technologies))
 
     def flagged(self) -> DataFrame:
         """The candidates with the flags of all cleaning rules."""

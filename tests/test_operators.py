@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from heliovane.functions import calendar, clock
 from heliovane.operators import anomalies, graph, layouts, market, metrics, mutations, resample, training, weather
 from heliovane.operators.anomalies import Rules
-from heliovane.operators.attention import AttentionCoefficients, aggregate_neighbors, attend
+from heliovane.operators.attention import AttentionCoefficients, aggregate_neighbors, attend, incoming_edges
 from heliovane.operators.mutations import Update
 from heliovane.operators.series import Series, with_position
 from heliovane.operators.sites import site_coverage
@@ -213,8 +213,8 @@ def test_components_follow_long_paths(spark):
 def test_attention_survives_scores_that_would_overflow(spark):
     states = rows_of(spark, [("p", at(), [1.0, 1e6])], "province STRING, date_time TIMESTAMP_NTZ, states ARRAY<DOUBLE>")
     nodes = rows_of(spark, [("p", "a", 1), ("p", "b", 2)], "province STRING, city STRING, site_id INT")
-    observed = nodes.withColumn("observed", F.lit(True))
-    attended = attend(states, observed, _edges(spark, ["aa", "ba"]), AttentionCoefficients(source=1.0))
+    incoming = incoming_edges(nodes.withColumn("observed", F.lit(True)), _edges(spark, ["aa", "ba"]))
+    attended = attend(states, incoming, AttentionCoefficients(source=1.0))
     assert aggregate_neighbors(attended, "blend").select("self_weight", "blend").collect() == [(0.0, 1e6)]
 
 
