@@ -20,7 +20,7 @@ from heliovane.functions import clock
 from heliovane.functions.numbers import limit
 from heliovane.models.scorers import Model, Scorer
 from heliovane.operators.features import MOMENT
-from heliovane.operators.joins import attach, gather
+from heliovane.operators.joins import attach, gather, join_series
 from heliovane.operators.limits import USABLE_SHARE
 from heliovane.operators.metrics import ACCURACY_FLOOR
 from heliovane.operators.sequences import WINDOW_STEPS
@@ -236,7 +236,7 @@ def with_shuffles(vectors: DataFrame, repeats: int, seed: int, rows_per_block: i
         .groupBy("province", "position")
         .agg(F.expr("sort_array(collect_list(struct(repeat, x))).x AS _shuffled"))
     )
-    joined = vectors.join(moved, ["province", "position"])
+    joined = join_series(vectors, moved, ["province", "position"])
     return joined.withColumn("substitutes", _more_substitutes(vectors, "_shuffled")).drop("_shuffled")
 
 
@@ -266,7 +266,7 @@ def error_rises(
     if metric == "change":
         labelled = labelled.withColumn("power", limited("predicted"))
     else:
-        labelled = labelled.join(labels.select(*MOMENT, "power"), list(MOMENT))
+        labelled = join_series(labelled, labels.select(*MOMENT, "power"), MOMENT)
     baseline = error("predicted")
     rises = (
         labelled.selectExpr("*", "posexplode(altered) AS (_index, _altered)")

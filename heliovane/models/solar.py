@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from heliovane.functions import clock
 from heliovane.models.ridge import fit_ridge, score_ridge
 from heliovane.operators.features import MOMENT, pool_by_capacity
+from heliovane.operators.joins import join_series
 from heliovane.operators.weather import PROVINCE_SERIES
 from heliovane.session import materialize
 from heliovane.sources.schemas import RADIATION
@@ -34,7 +35,7 @@ PENALTY = 0.003
 def design(times: DataFrame, features: DataFrame) -> DataFrame:
     """Add :data:`FEATURES` to ``times``, one row per province and time, from the cities' solar ``features``."""
     pooled = pool_by_capacity(features, "solar").withColumns({name: F.expr(text) for name, text in _PRODUCTS.items()})
-    return times.join(pooled.select(*MOMENT, *FEATURES), list(MOMENT), "left")
+    return join_series(times, pooled.select(*MOMENT, *FEATURES), MOMENT, "left")
 
 
 def fit(rows: DataFrame, features: DataFrame, nodes: DataFrame, extra: Sequence[str] = ()) -> dict[str, DataFrame]:

@@ -16,6 +16,7 @@ from heliovane.functions import clock
 from heliovane.models.ridge import fit_ridge, score_ridge
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import weighted_mean
+from heliovane.operators.joins import join_series
 from heliovane.operators.resample import resample_grid
 from heliovane.operators.series import Series
 from heliovane.operators.sites import SITE, first_site, plants
@@ -55,13 +56,13 @@ def _usual_power(labels: DataFrame) -> DataFrame:
 
 
 def _design(points: DataFrame, weather: DataFrame, usual: DataFrame) -> DataFrame:
-    rows = points.withColumn("slot", clock.slot_of_day("date_time")).join(usual, [*FLEET, "slot"])
+    rows = join_series(points.withColumn("slot", clock.slot_of_day("date_time")), usual, [*FLEET, "slot"])
     shape = "try_divide(usual, level)"
     anomalies = {
         f"{name}_anomaly": F.expr(f"IF(technology = '{bears_on}', {shape} * ({name} - {name}_usual), 0)")
         for name, bears_on in MEASURES.items()
     }
-    return rows.join(weather, _POINT, "left").withColumns(anomalies).fillna(0.0, list(FEATURES))
+    return join_series(rows, weather, _POINT, "left").withColumns(anomalies).fillna(0.0, list(FEATURES))
 
 
 def fit(labels: DataFrame, actuals: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
@@ -71,7 +72,7 @@ def fit(labels: DataFrame, actuals: DataFrame, weather: DataFrame) -> dict[str,
     """
     slot = clock.slot_of_day("date_time").alias("slot")
     usual_weather = weather.groupBy(*FLEET, slot).agg(*(F.avg(name).alias(f"{name}_usual") for name in MEASURES))
-    usual = materialize(_usual_power(labels).join(usual_weather, [*FLEET, "slot"], "left"))
+    usual = materialize(join_series(_usual_power(labels), usual_weather, [*FLEET, "slot"], "left"))
     rows = _design(actuals, weather, usual).where("level > 0")
     rows = rows.withColumn("surprise", F.expr("(actual - usual) / level"))
     chunk = F.col("province")

@@ -23,7 +23,7 @@ from heliovane.functions.calendar import time_features
 from heliovane.models.ridge import fit_ridge, score_ridge
 from heliovane.operators.features import MOMENT, WIND_TERMS, weighted_mean
 from heliovane.operators.graph import build_site_graph
-from heliovane.operators.joins import attach, union_batches
+from heliovane.operators.joins import attach, join_series, union_batches
 from heliovane.operators.sequences import WINDOW_STEPS
 from heliovane.operators.series import over_neighbors
 from heliovane.operators.sites import SITE
@@ -90,7 +90,7 @@ def design(times: DataFrame, features: DataFrame, sites: DataFrame) -> DataFrame
             }
         )
 
-    present = times.join(pooled, list(MOMENT), "left")
+    present = join_series(times, pooled, MOMENT, "left")
     rows = over_neighbors(present, PROVINCE_SERIES, add_history, before=WINDOW_STEPS - 1)
     return rows.withColumns({name: value for name, value in time_features().items() if name in FEATURES})
 
@@ -100,7 +100,7 @@ def fit(rows: DataFrame, features: DataFrame, nodes: DataFrame, extra: Sequence[
 
     ``extra`` names further feature columns of ``rows``. Returns the tables 'graph', 'sites' and 'coefficients'.
     """
-    training = features.join(rows.where("weight > 0").select(*MOMENT, "power"), list(MOMENT))
+    training = join_series(features, rows.where("weight > 0").select(*MOMENT, "power"), MOMENT)
     speeds = training.selectExpr("*", "'wind' AS technology", f"{WIND_SPEED} AS value")
     graph = materialize(build_site_graph(nodes, speeds))
     sites = materialize(site_weights(training, nodes, graph))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from heliovane.functions.calendar import time_features
 from heliovane.functions.numbers import limit
-from heliovane.operators.joins import attach
+from heliovane.operators.joins import attach, join_series
 from heliovane.operators.series import Series, over_neighbors
 from heliovane.operators.sites import SITE
 from heliovane.operators.weather import SITE_GRID
@@ -118,7 +118,7 @@ def select_features(features: DataFrame, technology: str) -> DataFrame:
 
 def attach_labels(features: DataFrame, labels: DataFrame, name: str = "power") -> DataFrame:
     """Add the province's ``power`` at each row's time. A label that is missing stays null; it is never filled."""
-    joined = features.join(labels.select(*MOMENT, F.col("power").alias(name)), list(MOMENT), "left")
+    joined = join_series(features, labels.select(*MOMENT, F.col("power").alias(name)), MOMENT, "left")
     return joined.select(*features.columns, name)
 
 

@@ -28,6 +28,15 @@ def attach(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_series(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both have a row per time, always by shuffle. With time in the keys, no key is hot.
+
+    Series compress so well on disk, and resampling multiplies them so much, that Spark's size estimate can be a
+    hundred times too small. Left to it, a side with millions of rows could be broadcast.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def gather(df: DataFrame, keys: Sequence[str], order: str, aggregates: Mapping[str, str]) -> DataFrame:
     """The first row of each key in ``order``, with SQL ``aggregates`` over the key's few rows in that order.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from heliovane.functions import calendar, clock
 from heliovane.functions.numbers import limit
-from heliovane.operators.joins import attach
+from heliovane.operators.joins import attach, join_series
 from heliovane.operators.limits import USABLE_SHARE
 from heliovane.sources.schemas import PREDICTIONS, SOLAR_PREDICTION, WIND_PREDICTION
 
@@ -44,7 +44,7 @@ def by_technology(forecasts: DataFrame, name: str = "predicted") -> DataFrame:
 
 def merge_predictions(first: DataFrame, *others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the predictions of several labels side by side, on the rows of the first."""
-    return reduce(lambda merged, other: merged.join(other, list(keys), "left"), others, first)
+    return reduce(lambda merged, other: join_series(merged, other, keys, "left"), others, first)
 
 
 def format_publication(forecasts: DataFrame, fleet: DataFrame, run_time: datetime) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliovane.functions import calendar, clock
+from heliovane.operators.joins import join_series
 from heliovane.operators.sites import SITE
 from heliovane.operators.weather import station_mean
 from heliovane.periods import Period
@@ -150,7 +151,8 @@ def window_means(issues: DataFrame, labels: DataFrame, horizon: Horizon) -> Data
     """
     first_day, last_day = horizon.days()
     dated = issues.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
-    inside = labels.withColumn("_day", F.to_date("date_time")).join(dated, ["province", "_day"]).where(horizon.covers())
+    paired = join_series(labels.withColumn("_day", F.to_date("date_time")), dated, ["province", "_day"])
+    inside = paired.where(horizon.covers())
     time_of_day = clock.on_date(first_day, "date_time").alias("date_time")
     return inside.groupBy("province", "technology", "version", time_of_day).agg(
         F.avg("power").alias("actual"), F.count("power").alias("n_days")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from heliovane.functions import clock
 from heliovane.operators.gaps import interpolate_linear
-from heliovane.operators.joins import attach
+from heliovane.operators.joins import attach, join_series
 from heliovane.operators.resample import resample_grid
 from heliovane.operators.series import Series
 from heliovane.operators.sites import SITE, first_site
@@ -126,8 +126,8 @@ def join_weather_scopes(
         return df.selectExpr(*keys, *(f"{column} AS {scope}_{short}" for short, column in measures.items()))
 
     shared = ["province", "date_time", *ISSUE]
-    areas = scoped(cities, "city", "city", *shared).join(scoped(provinces, "province", *shared), shared)
-    joined = scoped(stations, "station", "station_code", "city", *shared).join(areas, ["city", *shared])
+    areas = join_series(scoped(cities, "city", "city", *shared), scoped(provinces, "province", *shared), shared)
+    joined = join_series(scoped(stations, "station", "station_code", "city", *shared), areas, ["city", *shared])
     values = (f"{scope}_{short}" for short in measures for scope in ("station", "city", "province"))
     return joined.select("station_code", "date_time", *SITE, *ISSUE, *values)
 

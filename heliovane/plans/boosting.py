@@ -24,7 +24,7 @@ from heliovane.models.trees import CLASSIFICATION_DEFAULTS, REGRESSION_DEFAULTS,
 from heliovane.operators import features, limits, metrics, training
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT
-from heliovane.operators.joins import attach, union_batches
+from heliovane.operators.joins import attach, join_series, union_batches
 from heliovane.operators.metrics import DEFAULT_LOSS
 from heliovane.plans import datasets
 from heliovane.plans.datasets import Screening
@@ -54,7 +54,7 @@ class _TreeTable:
 
         rows = rows.where(F.col("technology") == technology)
         traits = training.fit_scalers(rows.where("split = 'train'"), FLEET, ["power", "driver"])
-        joined = attach(rows.join(weather.select(*MOMENT, *weather_features), list(MOMENT), "left"), traits, FLEET)
+        joined = attach(join_series(rows, weather.select(*MOMENT, *weather_features), MOMENT, "left"), traits, FLEET)
         derived = {**time_features(), "usual_share": F.expr("power_mean / power_max")}
         tally = Tally(n_train="split = 'train'", n_validation="split = 'validation'")
         table = joined.withColumns(derived).select(*FLEET, "date_time", "split", "power", *self.features)

@@ -18,6 +18,7 @@ from heliovane.models import wind
 from heliovane.models.store import Mode, ModelStore
 from heliovane.operators import layouts, limits, metrics, mutations, smoothing, training
 from heliovane.operators.features import MOMENT, attach_labels
+from heliovane.operators.joins import join_series
 from heliovane.operators.series import with_position
 from heliovane.operators.sites import SITE
 from heliovane.operators.weather import PROVINCE_SERIES
@@ -91,7 +92,7 @@ def _training_run(run: JobRun, models: DailyModels, target: Target, period: Peri
     before = models.score(target, fitted, rows).selectExpr(*MOMENT, "predicted AS before_saving")
     after = models.score(target, models.load(target), rows).where("split IS NOT NULL")
     tally = Tally(samples="true", changed_by_reload="(abs(predicted - before_saving) < 1e-6) IS NOT TRUE")
-    compared = tally.watch(after.join(before, list(MOMENT), "left"))
+    compared = tally.watch(join_series(after, before, MOMENT, "left"))
     samples = materialize(compared.selectExpr(*MOMENT, "split", "power AS actual", "predicted"))
     run.report(**tally.counts())
     if run.figures["changed_by_reload"]:

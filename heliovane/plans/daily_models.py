@@ -14,7 +14,7 @@ from heliovane.models.store import ModelStore
 from heliovane.operators import anomalies, gaps, limits, market, training
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT, WEATHER_FEATURES
-from heliovane.operators.joins import attach, union_batches
+from heliovane.operators.joins import attach, join_series, union_batches
 from heliovane.operators.metrics import DEFAULT_LOSS
 from heliovane.operators.sequences import WINDOW_STEPS
 from heliovane.operators.sites import SITE, representative_sites
@@ -130,7 +130,7 @@ class DailyModels:
     def _with_market(self, times: DataFrame, names: Sequence[str]) -> DataFrame:
         series = datasets.market_series(self.inputs, self.period)
         aligned = market.align_market_series(series, trade_types=["ahead"]).select(*MOMENT, *names)
-        joined = materialize(times.join(aligned, list(MOMENT), "left"))
+        joined = materialize(join_series(times, aligned, MOMENT, "left"))
         return materialize(gaps.interpolate_linear(joined, PROVINCE_SERIES, names, fill_leading=names))
 
     def times(self, target: Target, period: Period) -> DataFrame:
@@ -155,13 +155,14 @@ class DailyModels:
         power = anomalies.filter_training_rows(self.labels(target, period))
         drivers, key = self.drivers(target.technology), [*FLEET, "date_time"]
         if target.trade_type == "ahead":
-            rows = _weighted_samples(self._flag(power.join(drivers, key)), target.warm_up)
+            rows = _weighted_samples(self._flag(join_series(power, drivers, key)), target.warm_up)
         else:
             times = self.times(target, period)
-            flagged = materialize(self._flag(power.join(times, list(MOMENT), "left_semi").join(drivers, key, "left")))
+            candidates = join_series(join_series(power, times, MOMENT, "left_semi"), drivers, key, "left")
+            flagged = materialize(self._flag(candidates))
             # Flagged rows stay, unweighted, so that a province with no other rows still gets a model.
             rows = union_batches([_weighted_samples(flagged, target.warm_up), flagged.where("anomaly")])
-            rows = rows.join(times, list(MOMENT))
+            rows = join_series(rows, times, MOMENT)
         kept = (*key, "power", "driver", "split", "weight", *target.market_features)
         return materialize(rows.select(*kept).fillna(0.0, ["weight"]))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from heliovane.operators import anomalies, features, market, sequences, training, versions, weather
 from heliovane.operators.anomalies import DEFAULT_RULES, FLEET, FLEET_SERIES, Rules
 from heliovane.operators.gaps import normalize_missing
-from heliovane.operators.joins import attach
+from heliovane.operators.joins import attach, join_series
 from heliovane.operators.layouts import by_technology
 from heliovane.operators.limits import wind_fleet
 from heliovane.operators.series import with_position
@@ -59,7 +59,7 @@ def newest_forecasts(inputs: Inputs) -> DataFrame:
 def labelled(forecasts: DataFrame, inputs: Inputs) -> DataFrame:
     """One pair of ``predicted`` and ``actual`` power per forecast row and technology that has both."""
     predictions = by_technology(forecasts).where("predicted IS NOT NULL")
-    return predictions.join(labels(inputs), [*FLEET, "date_time"]).selectExpr(
+    return join_series(predictions, labels(inputs), [*FLEET, "date_time"]).selectExpr(
         *FLEET, "date_time", "version", "predicted", "power AS actual", "predicted - power AS error"
     )
 
@@ -169,7 +169,7 @@ class SiteWeather:
 
     def with_drivers(self, power: DataFrame, technologies: Sequence[str] = TECHNOLOGIES) -> DataFrame:
         """The labels at whose time the fleet's ``driver`` is known."""
-        return power.join(self.drivers(technologies), [*FLEET, "date_time"]).where("driver IS NOT NULL")
+        return join_series(power, self.drivers(technologies), [*FLEET, "date_time"]).where("driver IS NOT NULL")
 
 
 def weather_and_labels(
@@ -212,7 +212,7 @@ class Screening:
     def wind_steps(self) -> DataFrame:
         """The clean wind labels at complete times, each with the speeds of all its wind cities."""
         clean = anomalies.clean_anomalies(self.flagged()).where("technology = 'wind'")
-        return sequences.wind_steps(self.weather.features("wind")).join(clean, list(features.MOMENT))
+        return join_series(sequences.wind_steps(self.weather.features("wind")), clean, features.MOMENT)
 
 
 def numbered_clean_labels(flagged: DataFrame) -> DataFrame:

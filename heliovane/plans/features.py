@@ -9,6 +9,7 @@ from heliovane.functions.clock import slot_of_day
 from heliovane.operators import attention, features, gaps, market, sequences, weather
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT, WIND_MEASURES
+from heliovane.operators.joins import join_series
 from heliovane.operators.sites import SITE, first_site
 from heliovane.operators.weather import PROVINCE_SERIES, SITE_GRID, WEIGHTED_SERIES
 from heliovane.periods import ALL_TIME, Period
@@ -67,7 +68,7 @@ def province_feature_table(
         tagged = market.tag_holidays(gaps.fill_edges(grid, PROVINCE_SERIES, levels, 0.0), inputs.read("holidays"))
         both = (F.expr(f"max(IF(technology = '{name}', power, NULL)) AS {name}_power") for name in TECHNOLOGIES)
         labels = datasets.labels(inputs, period=period).groupBy(*MOMENT).agg(*both)
-        rows = tagged.select(*grid.columns, "time_idx", "holiday_tag").join(labels, list(MOMENT), "left")
+        rows = join_series(tagged.select(*grid.columns, "time_idx", "holiday_tag"), labels, MOMENT, "left")
         return run.publish("province_features", rows)
 
 
@@ -83,7 +84,7 @@ def weighted_feature_table(
         key = (*WEIGHTED_SERIES.keys, "date_time")
         latest = materialize(datasets.weighted_areas(inputs, period).select(*key, "version", *AREA_MEASURES))
         grid = weather.weather_grid(latest, AREA_MEASURES, WEIGHTED_SERIES)
-        rows = grid.join(datasets.labels(inputs, period=period), [*FLEET, "date_time"], "left")
+        rows = join_series(grid, datasets.labels(inputs, period=period), [*FLEET, "date_time"], "left")
         slot = slot_of_day("date_time").alias("time_idx")
         return run.publish("weighted_features", rows.select(*grid.columns, slot, "power"))
 

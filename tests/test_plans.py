@@ -45,6 +45,10 @@ def test_revisions_are_reduced_before_their_shuffle(spark, awkward, plan_of):
     assert re.search(r"Exchange \(\d+\)\s+\+- WindowGroupLimit", plan)
 
 
+def test_series_are_not_broadcast_however_small_they_look(spark, awkward, plan_of):
+    assert "SortMergeJoin Inner" in plan_of(evaluation.forecast_actual_pairs(spark, awkward))
+
+
 @pytest.mark.parametrize(
     "job",
     [
