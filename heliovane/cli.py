@@ -82,7 +82,6 @@ JOB_OPTIONS: dict[str, dict[str, Any]] = {
     "sink": {"type": sink, "metavar": "FILE", "help": "warehouse or connector table that also gets the rows"},
     "prefix": {"help": "list only the object keys that start with this"},
     "key_pattern": {"help": "list only the object keys that contain this regular expression"},
-    "delivery": {"help": "name under which the feeds are archived once"},
     "files_per_batch": {"type": int},
     "every": {"help": "keep a stream running, with this pause between batches, such as '5 minutes'"},
 }

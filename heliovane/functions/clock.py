@@ -50,8 +50,7 @@ def from_micros(column: Column | str) -> Column:
 
 def step_index(name: str, step: timedelta, shift: timedelta = timedelta()) -> Column:
     """The number of whole steps from 1970 to the time, moved by ``shift`` first. Both are whole seconds."""
-    seconds, width = f"(unix_timestamp(`{name}`) + {shift // SECOND})", step // SECOND
-    return F.expr(f"({seconds} - pmod({seconds}, {width})) div {width}")
+    return F.expr(f"floor((unix_timestamp(`{name}`) + {shift // SECOND}) / {step // SECOND}D)")
 
 
 def floor_time(column: Column | str, step: timedelta) -> Column:

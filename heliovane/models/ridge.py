@@ -98,9 +98,12 @@ def score_ridge(
     df: DataFrame, models: DataFrame, keys: Sequence[str], features: Sequence[str], output: str, how: str = "inner"
 ) -> DataFrame:
     """Add each row's prediction from its key's model. Features are held to the range that the model has seen."""
-    terms = (
-        f"""IF(`{name}` IS NULL, 0D,
-               coefficients[{i}] * (least(greatest(`{name}`, x_min[{i}]), x_max[{i}]) - x_mean[{i}]) / x_std[{i}])"""
-        for i, name in enumerate(features)
-    )
-    return attach(df, models, keys, how).selectExpr(*df.columns, f"intercept + {' + '.join(terms)} AS `{output}`")
+    # The arrays are unpacked once per model. Indexing them per row makes the generated code too large to compile.
+    at_means = "transform(x_mean, (mean, i) -> mean * coefficients[i] / x_std[i])"
+    parameters, terms = [f"aggregate({at_means}, intercept, (rest, term) -> rest - term) AS _base"], ["_base"]
+    for i, name in enumerate(features):
+        parameters += [f"x_{part}[{i}] AS _{part}{i}" for part in ("min", "max", "mean")]
+        parameters.append(f"coefficients[{i}] / x_std[{i}] AS _slope{i}")
+        terms.append(f"_slope{i} * least(greatest(coalesce(`{name}`, _mean{i}), _min{i}), _max{i})")
+    joined = attach(df, models.selectExpr(*keys, *parameters), keys, how)
+    return joined.selectExpr(*df.columns, f"{' + '.join(terms)} AS `{output}`")

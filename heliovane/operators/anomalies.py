@@ -50,7 +50,7 @@ def as_driver(value: str) -> Column:
 
 
 def filter_training_rows(labels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The labels that are large enough to learn from. Tiny ones are mostly outages and curtailment."""
+    """The labels that are large enough to learn from."""
     return labels.where(f"power >= {rules.min_label}D")
 
 

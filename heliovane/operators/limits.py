@@ -14,7 +14,7 @@ from heliovane.operators.market import latest_capacity
 from heliovane.operators.sites import first_site
 from heliovane.operators.sun import with_location, with_sun_times
 
-# A fleet never produces all of its installed capacity at once.
+# The share of its installed capacity that a fleet's forecast may reach.
 USABLE_SHARE = 0.98
 # Sun times for a province whose location is unknown.
 DEFAULT_SUNRISE = timedelta(hours=5, minutes=30)
@@ -41,12 +41,13 @@ def mask_solar_night(df: DataFrame, sites: DataFrame, column: str, *, keep_null:
     night too, unless ``keep_null`` says that null stands for a province without solar plants.
     """
     places = with_location(first_site(sites, ("province",))).select("province", "lat", "lon")
-    midnight = F.to_date("date_time").cast("timestamp_ntz")
-    defaults = {"sunrise": DEFAULT_SUNRISE, "sunset": DEFAULT_SUNSET}
-    located = with_sun_times(attach(df, places, ["province"]), F.to_date("date_time")).withColumns(
-        {name: F.coalesce(name, clock.plus(midnight, default)) for name, default in defaults.items()}
+    located = with_sun_times(attach(df, places, ["province"]), F.to_date("date_time"))
+    now = clock.step_index("date_time", clock.MINUTE)
+    midnight = now - F.pmod(now, F.lit(clock.DAY // clock.MINUTE))
+    sunrise, sunset = (
+        F.coalesce(clock.step_index(name, clock.MINUTE), midnight + default // clock.MINUTE)
+        for name, default in (("sunrise", DEFAULT_SUNRISE), ("sunset", DEFAULT_SUNSET))
     )
-    now, sunrise, sunset = (clock.step_index(name, clock.MINUTE) for name in ("date_time", *defaults))
     dark = F.col("night") & F.isnotnull(column) if keep_null else F.col("night")
     return (
         located.withColumn("night", (now <= sunrise) | (now >= sunset))

@@ -41,7 +41,7 @@ _FORMULAS = {
 
 @dataclass(frozen=True)
 class LossSettings:
-    """The training objective. Errors at very low and very high output cost the most on the market."""
+    """The training objective. Errors at very low and very high output count the most."""
 
     huber_delta: float = 1000.0
     low_power: float = 2500.0

@@ -33,7 +33,7 @@ from heliovane.session import Tally, concurrently, materialize
 from heliovane.sources.inputs import Data, Inputs
 from heliovane.sources.schemas import TECHNOLOGIES
 
-# Wind is traded on its percentage error. Solar output passes through 0 twice a day, where percentages mean little.
+# Wind is scored by percentage error. Solar output passes through 0 twice a day, where percentages mean little.
 TUNING_METRIC = {"wind": "mape", "solar": "rmse"}
 # Tried beside the defaults: deeper and shallower trees, both learning faster.
 SEARCH_SPACE = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from heliovane.functions import clock
 from heliovane.operators import mutations, objects, versions
 from heliovane.operators.gaps import normalize_missing
-from heliovane.operators.joins import union_batches
+from heliovane.operators.joins import join_series, union_batches
 from heliovane.operators.mutations import Update
 from heliovane.operators.objects import POWER_FEED, WEATHER_FEED
 from heliovane.operators.sites import SITE
@@ -32,7 +32,7 @@ from heliovane.sources.schemas import (
     SOLAR_PREDICTION,
     STATION_MEASURES,
 )
-from heliovane.sources.tables import Batch, Table
+from heliovane.sources.tables import Table
 
 # The archive's name for each weather feed, with its table and measures.
 ARCHIVED_FEEDS = {
@@ -104,21 +104,21 @@ def weather_file_load(spark: SparkSession, data: Data, *, out_dir: str | None =
         return loaded.read().drop("version_date")
 
 
-def weather_archive_append(
-    spark: SparkSession, data: Data, *, out_dir: str | None = None, delivery: str | None = None
-) -> DataFrame:
+def weather_archive_append(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """Append both weather feeds to ``weather_archive``, and reconcile what it holds per feed and issue date.
 
-    A feed is appended once per ``delivery``, which by default is told from the state of its files.
+    Rows whose ``ingest_id`` the archive already holds for their feed are left out. So a restart appends nothing
+    twice, and a feed that has grown adds only its new rows.
     """
-    with JobRun(spark, "weather_archive_append", out_dir, delivery=delivery) as run:
+    with JobRun(spark, "weather_archive_append", out_dir) as run:
         inputs = Inputs.of(spark, data)
         archive = run.table("weather_archive", partition_by="version_date")
+        held = archive.read() if archive.exists() else None
         for source, (name, measures) in ARCHIVED_FEEDS.items():
             rows = normalize_missing(inputs.read(name), measures)
-            rows = rows.withColumns({"meteo_source": F.lit(source), "version_date": F.to_date("version")})
-            appended = archive.append(rows, Batch(f"{source}:{delivery or inputs.fingerprint(name)}"))
-            run.report(**{f"{name}_appended": appended})
+            if held is not None:
+                rows = join_series(rows, held.where(F.col("meteo_source") == source), ["ingest_id"], "left_anti")
+            archive.append(rows.withColumns({"meteo_source": F.lit(source), "version_date": F.to_date("version")}))
         return (
             archive.read()
             .groupBy("meteo_source", "version_date")

@@ -12,7 +12,7 @@ STATION_MEASURES = (
     "windspeed_200m",
     "shortwave_radiation_instant",
 )
-# Surface pressure depends on a station's height, so it is not reported for whole areas.
+# The measures that are also kept for whole provinces and pre-weighted areas.
 AREA_MEASURES = tuple(name for name in STATION_MEASURES if name != "pressure_surface")
 RUNNING_TOTALS = ("total_precipitation", "shortwave_radiation")
 EXTENDED_MEASURES = (

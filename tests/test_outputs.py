@@ -46,6 +46,13 @@ def test_a_second_run_changes_nothing(spark, awkward, out, job):
         assert first[name] > 0 and second[name] == 0
 
 
+def test_a_feed_that_has_grown_adds_only_its_new_rows(spark, awkward, awkward_rows, tmp_path, out):
+    early = [row for row in awkward_rows["station_forecasts"] if row["version"] < datetime(2025, 4, 15)]
+    storage.weather_archive_append(spark, write_inputs(tmp_path / "in", station_forecasts=early), out_dir=out)
+    archived = storage.weather_archive_append(spark, awkward, out_dir=out)
+    assert_same_rows(archived.toArrow(), defined("weather_archive_append", awkward))
+
+
 def test_replay_counts_add_up(spark, awkward, awkward_rows, out):
     rows = storage.forecast_change_replay(spark, awkward, out_dir=out).count()
     (counts,) = figures(spark, out)
