@@ -42,7 +42,7 @@ def solve_relaxation(
     lengths = np.array(sorted(demand), dtype=np.int64)
     wanted = np.array([demand[length] for length in lengths], dtype=np.float64)
     missing, prices = wanted.copy(), lengths * (1 + _LONG_PREMIUM * lengths / capacity)
-    per_step = wanted * min(len(lengths) / steps, 1.0)
+    per_step = wanted * min(len(lengths) / np.clip(wanted.sum(), 1, steps), 1.0)
     uses: dict[Configuration, float] = Counter()
     random = np.random.default_rng(0)
     while len(still_open := np.flatnonzero(missing > 1e-9 * wanted)):
@@ -53,7 +53,7 @@ def solve_relaxation(
             held, copies = groups[offer][offers[offer] > 0], offers[offer][offers[offer] > 0]
             amount = min(max((per_step[held] / copies).min(), 1.0), (missing[held] / copies).min())
             missing[held] -= amount * copies
-            prices[held] *= (1 - learning_rate) ** np.minimum(amount * copies / per_step[held], 1.0)
+            prices[held] *= (1 - learning_rate) ** (amount * copies / per_step[held])
             uses[tuple(sorted(np.repeat(lengths[held], copies).tolist(), reverse=True))] += amount
     return uses
 

@@ -51,6 +51,8 @@ class Layout:
 
     def page(self) -> str:
         """The whole page."""
+        if self._chance(0.03):
+            return f"<span data-main>{self._random.choice(['', '<p>', '<div>', '<article>'])}{self._prose(15)}"
         body = self._article() if self._chance(0.96) or not self._named else ""
         body = self._some(self._menu, self._advert, share=0.3) + body
         body += self._some(self._social, self._sidebar, self._comments, self._form, self._advert, share=0.5)
