@@ -16,10 +16,14 @@ from heliovane.models.store import Mode
 from heliovane.operators.market import TRADE_TYPES
 from heliovane.operators.sun import UTC_OFFSET_HOURS
 from heliovane.periods import Period
+from heliovane.plans.daily import BOTH
+from heliovane.plans.daily_models import MODEL_TYPES
+from heliovane.plans.feeds import SCOPES
 from heliovane.runs import Job
 from heliovane.session import build_session
 from heliovane.sources.inputs import Inputs
-from heliovane.sources.readers import ConnectorSource, FileSource, ObjectTree, Source, warehouse_table
+from heliovane.sources.objects import ObjectTree
+from heliovane.sources.readers import ConnectorSource, FileSource, Source, warehouse_table
 from heliovane.sources.schemas import TECHNOLOGIES
 from heliovane.sources.tables import FORMAT_OPTIONS, Table
 
@@ -59,12 +63,16 @@ JOB_OPTIONS: dict[str, dict[str, Any]] = {
     "model_version": {"type": int, "help": "forecast with this saved version instead of the newest"},
     "run_time": {"type": datetime.fromisoformat, "help": "local time that the run stands for; by default now"},
     "mode": {"choices": [mode.value for mode in Mode]},
-    "technology": {"choices": TECHNOLOGIES},
+    "technology": {"choices": (*TECHNOLOGIES, BOTH)},
+    "model_type": {"choices": MODEL_TYPES},
+    "scope": {"choices": SCOPES, "help": "whose weather the daily model reads"},
+    "weighted": {"action": "store_true", "help": "read the weather that was weighted upstream"},
     "trade_type": {"choices": TRADE_TYPES},
     "market_features": {"nargs": "*", "metavar": "SERIES"},
     "task": {"help": "by_day, ten_days or month"},
+    "tasks": {"nargs": "+", "metavar": "TASK", "help": "the tasks to forecast and submit"},
+    "own_task": {"help": "upload the saved models' forecast for this task instead of the stored forecasts"},
     "period": {"type": period, "metavar": "FIRST..LAST"},
-    "weather_period": {"type": period, "metavar": "FIRST..LAST", "help": "read only these dates of the station feed"},
     "training_days": {"type": day, "nargs": 2, "metavar": "DAY"},
     "forecast_days": {"type": day, "nargs": 2, "metavar": "DAY"},
     "trained_until": {"type": day, "metavar": "DAY"},

@@ -22,7 +22,7 @@ from heliovane.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_ARRAYS = ("x_mean", "x_std", "x_min", "x_max", "coefficients")
+_ARRAYS = ("x_mean", "x_std", "coefficients")
 
 
 def fit_ridge(
@@ -34,11 +34,13 @@ def fit_ridge(
     *,
     chunk: Column,
     penalty: float,
+    min_deviation: float = 0.0,
 ) -> DataFrame:
     """One row per key: ``intercept``, the scalers of the features, and ``coefficients`` per standard deviation.
 
     A null feature counts as its mean and a constant one gets no weight. ``penalty`` is relative to the total
-    weight. ``chunk`` splits a key's rows between tasks; any split gives the same model.
+    weight, and a feature that varies less than ``min_deviation`` is penalised as if it varied that much, so that it
+    extrapolates gently. ``chunk`` splits a key's rows between tasks; any split gives the same model.
     """
 
     def sum_chunk(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +59,7 @@ def fit_ridge(
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("products", "lowest", "highest")))
-            fitted = pa.RecordBatch.from_pylist([_solve(*one, penalty) for one in sums])
+            fitted = pa.RecordBatch.from_pylist([_solve(*one, penalty, min_deviation) for one in sums])
             yield pa.record_batch([*batch.select(keys).columns, *fitted.columns], [*keys, *fitted.schema.names])
 
     key_schema = df.select(*keys).schema.toNullable().toDDL()
@@ -75,7 +77,9 @@ def fit_ridge(
     return totals.mapInArrow(solve, f"{key_schema}, intercept DOUBLE, {arrays}")
 
 
-def _solve(products: np.ndarray, lowest: np.ndarray, highest: np.ndarray, penalty: float) -> dict[str, object]:
+def _solve(
+    products: np.ndarray, lowest: np.ndarray, highest: np.ndarray, penalty: float, min_deviation: float
+) -> dict[str, object]:
     """One model from the weighted sums of products of (features, label, and whether each of them is known)."""
     width = len(lowest)
     sums = products.reshape(2 * width, 2 * width)
@@ -86,24 +90,22 @@ def _solve(products: np.ndarray, lowest: np.ndarray, highest: np.ndarray, penalt
 
     variances = np.diag(covariance)[:-1]
     varies = (lowest < highest)[:-1] & (variances > 1e-12 * means[:-1] ** 2)
-    deviations = np.sqrt(np.where(varies, variances, 1.0))
+    deviations = np.maximum(np.sqrt(np.where(varies, variances, 1.0)), min_deviation)
     scale = varies / deviations
     system = covariance[:-1, :-1] * np.outer(scale, scale) + penalty * np.eye(width - 1)
     coefficients = np.linalg.solve(system, covariance[:-1, -1] * scale)
-    ends = (np.where(varies, end[:-1], means[:-1]) for end in (lowest, highest))
-    return {"intercept": means[-1], **dict(zip(_ARRAYS, (means[:-1], deviations, *ends, coefficients)))}
+    return {"intercept": means[-1], **dict(zip(_ARRAYS, (means[:-1], deviations, coefficients)))}
 
 
 def score_ridge(
     df: DataFrame, models: DataFrame, keys: Sequence[str], features: Sequence[str], output: str, how: str = "inner"
 ) -> DataFrame:
-    """Add each row's prediction from its key's model. Features are held to the range that the model has seen."""
+    """Add each row's prediction from its key's model. A null feature counts as its training mean."""
     # The arrays are unpacked once per model. Indexing them per row makes the generated code too large to compile.
     at_means = "transform(x_mean, (mean, i) -> mean * coefficients[i] / x_std[i])"
     parameters, terms = [f"aggregate({at_means}, intercept, (rest, term) -> rest - term) AS _base"], ["_base"]
     for i, name in enumerate(features):
-        parameters += [f"x_{part}[{i}] AS _{part}{i}" for part in ("min", "max", "mean")]
-        parameters.append(f"coefficients[{i}] / x_std[{i}] AS _slope{i}")
-        terms.append(f"_slope{i} * least(greatest(coalesce(`{name}`, _mean{i}), _min{i}), _max{i})")
+        parameters += [f"x_mean[{i}] AS _mean{i}", f"coefficients[{i}] / x_std[{i}] AS _slope{i}"]
+        terms.append(f"_slope{i} * coalesce(`{name}`, _mean{i})")
     joined = attach(df, models.selectExpr(*keys, *parameters), keys, how)
     return joined.selectExpr(*df.columns, f"{' + '.join(terms)} AS `{output}`")

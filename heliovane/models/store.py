@@ -6,15 +6,15 @@ import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from datetime import date
 from enum import StrEnum
 from functools import partial
 from typing import Any
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from heliovane.session import concurrently, shared_folder
-from heliovane.sources.folders import Folder
+from heliovane.sources.folders import Folder, record_name
 from heliovane.sources.inputs import Inputs
 
 
@@ -50,13 +50,16 @@ class SavedModel:
     schemas: Mapping[str, str]
     details: Mapping[str, Any]
 
-    def part_path(self, part: str) -> str:
-        """Where one part lies."""
-        return f"{self.path}/{part}"
-
     def tables(self) -> dict[str, DataFrame]:
-        """The parts that are tables, by name."""
-        return {part: self.spark.read.schema(ddl).parquet(self.part_path(part)) for part, ddl in self.schemas.items()}
+        """The parts by name."""
+        return {part: self.spark.read.schema(ddl).parquet(f"{self.path}/{part}") for part, ddl in self.schemas.items()}
+
+
+def check_cutoff(model: SavedModel, cutoff: date | None) -> None:
+    """Raise if a model may have learned from labels after ``cutoff``, the last day that a run is allowed to know."""
+    trained_until = model.details["trained_until"]
+    if cutoff and (trained_until is None or date.fromisoformat(trained_until) > cutoff):
+        raise ValueError(f"The model at {model.path} was trained until {trained_until}, past this run's {cutoff}.")
 
 
 class ModelStore:
@@ -72,7 +75,7 @@ class ModelStore:
 
     @classmethod
     def at(cls, model_dir: str | None, inputs: Inputs, tables: Sequence[str]) -> ModelStore:
-        """The store at ``model_dir``, or else one in the shared folder for the present state of those input tables."""
+        """The store at ``model_dir``, or else one in the shared folder that belongs to those input tables."""
         return cls(inputs.spark, model_dir or f"{shared_folder(inputs.spark)}/models/{inputs.fingerprint(*tables)}")
 
     def _versions(self, name: str) -> Folder:
@@ -80,32 +83,25 @@ class ModelStore:
 
     def exists(self, name: str) -> bool:
         """Whether a model of that name has been saved."""
-        return self._versions(name).last_record() is not None
+        return self._versions(name).numbered_record() is not None
 
-    def save(
-        self, name: str, features: Sequence[str], parts: Mapping[str, DataFrame | MLWritable], **details: Any
-    ) -> None:
-        """Save a new version, made of tables and MLlib models, with its feature order and any further details."""
+    def save(self, name: str, features: Sequence[str], parts: Mapping[str, DataFrame], **details: Any) -> None:
+        """Save a new version, made of tables, with its feature order and any further details."""
         folder = f"{name}/{uuid.uuid4().hex}"
-        tables = {part: content for part, content in parts.items() if isinstance(content, DataFrame)}
-        writers = {part: content.write.parquet if part in tables else content.save for part, content in parts.items()}
-        concurrently(self.spark, *(partial(write, f"{self.root}/{folder}/{part}") for part, write in writers.items()))
-        schemas = {part: table.schema.toDDL() for part, table in tables.items()}
+        writes = (partial(table.write.parquet, f"{self.root}/{folder}/{part}") for part, table in parts.items())
+        concurrently(self.spark, *writes)
+        schemas = {part: table.schema.toDDL() for part, table in parts.items()}
         record = {"folder": folder, "features": list(features), "schemas": schemas, "details": details}
         versions = self._versions(name)
         # Two runs may finish together; the one that loses a number takes the next.
         while True:
-            version = (versions.last_record() or {}).get("version", 0) + 1
+            version = (versions.numbered_record() or {}).get("version", 0) + 1
             with suppress(FileExistsError):
-                return versions.add_record(f"{version:012d}", {**record, "version": version})
+                return versions.add_record(record_name(version), {**record, "version": version})
 
     def load(self, name: str, features: Sequence[str], version: int | None = None) -> SavedModel:
         """The newest version of a model, or the given one. It must have been trained on exactly these features."""
-        versions = self._versions(name)
-        if version is None:
-            record = versions.last_record()
-        else:
-            record = next((record for record in versions.records() if record["version"] == version), None)
+        record = self._versions(name).numbered_record(version)
         if record is None:
             raise FileNotFoundError(f"No {f'version {version} of ' if version else ''}model {name} is in {self.root}.")
         check_features(record["features"], features)

@@ -1,0 +1,83 @@
+"""One regression tree from histograms of gradients, the step that boosting repeats within a task."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from heliovane.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_BINS = 32
+# Added to a node's curvature, which shrinks the steps of small leaves.
+_RIDGE = 1.0
+
+
+@dataclass(frozen=True)
+class Tree:
+    """Nodes as parallel arrays, the root first.
+
+    A row moves on to the node's child, or to the node after that if its feature exceeds the threshold. A leaf is its
+    own child, with an infinite threshold.
+    """
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+    values: np.ndarray
+
+    def __call__(self, rows: np.ndarray) -> np.ndarray:
+        flat, starts = rows.reshape(-1), np.arange(len(rows)) * rows.shape[1]
+        nodes = np.zeros(len(rows), dtype=np.intp)
+        while not np.array_equal(below := self.children[nodes], nodes):
+            nodes = below + (flat[starts + self.features[nodes]] > self.thresholds[nodes])
+        return self.values[nodes]
+
+
+class TreeGrower:
+    """Grows trees on subsets of some rows, whose features it cuts into quantile bins once."""
+
+    def __init__(self, rows: np.ndarray, max_depth: int, min_leaf_curvature: float) -> None:
+        self._max_depth, self._min_leaf_curvature = max_depth, min_leaf_curvature
+        # The lowest value, which may stand for a missing one, always has a bin to itself.
+        self._cuts = np.quantile(rows, np.linspace(0, 1, _BINS), axis=0, method="lower").T
+        self._bins = np.column_stack([cuts.searchsorted(x).astype(np.uint8) for cuts, x in zip(self._cuts, rows.T)])
+
+    def grow(self, rows: np.ndarray, columns: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray) -> Tree:
+        """The tree of Newton steps for the numbered ``rows`` and ``columns``, split one level at a time."""
+        bins, weights = self._bins[rows][:, columns], np.stack([gradients, curvatures])
+        nodes, first, width, levels = np.zeros(len(rows), dtype=np.intp), 0, 1, []
+        while width:
+            totals = np.stack([np.bincount(nodes, values, width) for values in weights])
+            column, last_bin, splits = np.zeros((3, width), dtype=np.intp)
+            if len(levels) < self._max_depth:
+                column, last_bin, splits = self._best_splits(bins, weights, nodes, totals)
+            child = 2 * (np.cumsum(splits) - 1)
+            thresholds = np.where(splits, self._cuts[columns[column], last_bin], np.inf)
+            children = first + np.where(splits, width + child, np.arange(width))
+            levels.append((columns[column], thresholds, children, -totals[0] / (totals[1] + _RIDGE)))
+            moving = np.flatnonzero(splits[nodes])
+            nodes = nodes[moving]
+            nodes = child[nodes] + (bins[moving, column[nodes]] > last_bin[nodes])
+            bins, weights, first, width = bins[moving], weights[:, moving], first + width, 2 * splits.sum()
+        return Tree(*map(np.concatenate, zip(*levels)))
+
+    def _best_splits(
+        self, bins: np.ndarray, weights: np.ndarray, nodes: np.ndarray, totals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node: the column and the last bin on the left of its best split, and whether that gains anything."""
+        width, n_columns = totals.shape[1], bins.shape[1]
+        # Bins come first, so that running sums add whole slabs.
+        cells = (bins * np.intp(width * n_columns) + (nodes * n_columns)[:, None] + np.arange(n_columns)).ravel()
+        sums = [np.bincount(cells, np.repeat(values, n_columns), _BINS * width * n_columns) for values in weights]
+        left = np.reshape(sums, (2, _BINS, width, n_columns)).cumsum(axis=1)
+        right = totals[:, None, :, None] - left
+        merits = (_merit(left) + _merit(right)) * (np.minimum(left[1], right[1]) >= self._min_leaf_curvature)
+        merits = merits.transpose(1, 2, 0).reshape(width, -1)
+        return *divmod(merits.argmax(axis=1), _BINS), merits.max(axis=1) > _merit(totals)
+
+
+def _merit(sums: np.ndarray) -> np.ndarray:
+    return sums[0] ** 2 / (sums[1] + _RIDGE)

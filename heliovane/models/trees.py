@@ -1,127 +1,136 @@
-"""Gradient-boosted trees from MLlib, shared by all provinces."""
+"""Gradient-boosted trees with one model per series, all fitted side by side.
+
+MLlib spends a cluster-wide pass on every level of every tree: five thousand for one model of 500 deep trees. A series
+has at most one row per quarter-hour, some 35,000 a year, so each is boosted in a task instead, and thousands of series
+and settings keep a cluster busy after a single shuffle. The models are a table with one row per tree.
+"""
 
 from __future__ import annotations
 
-import logging
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import islice
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.models.store import check_features
-from heliovane.session import concurrently
-
-log = logging.getLogger(__name__)
+from heliovane.models.tree_growth import Tree, TreeGrower
+from heliovane.session import ship_with_tasks, shuffle_partitions
 
-TreeModel = GBTRegressionModel | GBTClassificationModel
+ship_with_tasks(__name__)
 
-# Trees cannot take nulls. A value far below every feature lets them split the missing rows off instead.
-_MISSING = -9999.0
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 2_000_000
+# A value far below every feature lets the trees split the rows with a missing one off.
+_MISSING = -1e30
+_TREE_COLUMNS = {"features": "BIGINT", "thresholds": "FLOAT", "children": "BIGINT", "values": "DOUBLE"}
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosting settings. Every level of every tree costs one pass over the training rows."""
+    """Boosting settings.
+
+    The data choose the number of trees. Boosting on the earlier rows goes on until the loss on the last ``check_share``
+    of them has not fallen for ``patience`` trees, or up to ``max_trees``; the best count is then fitted on all rows.
+    """
 
-    trees: int
+    max_trees: int
     max_depth: int
     learning_rate: float
     row_share: float
     feature_share: float
-    min_leaf_rows: int
+    min_leaf_weight: float
+    classify: bool = False
+    patience: int = 20
+    check_share: float = 0.2
     seed: int = 42
 
 
-# MLlib gives the first tree full weight instead of shrinking it, so it needs tens of trees where other libraries
-# need hundreds. Their number is fixed because its early stopping gives up at the first tree that gains little.
-REGRESSION_DEFAULTS = TreeSettings(
-    trees=25, max_depth=6, learning_rate=0.02, row_share=0.6, feature_share=0.6, min_leaf_rows=10
-)
+REGRESSION_DEFAULTS = TreeSettings(500, 10, learning_rate=0.02, row_share=0.6, feature_share=0.6, min_leaf_weight=20)
 CLASSIFICATION_DEFAULTS = TreeSettings(
-    trees=20, max_depth=4, learning_rate=0.3, row_share=0.9, feature_share=0.9, min_leaf_rows=1
+    200, 4, learning_rate=0.3, row_share=0.9, feature_share=0.9, min_leaf_weight=1, classify=True
 )
 
 
-@dataclass(frozen=True)
-class Trial:
-    """One candidate of a search: its model and score, or the ``error`` that stopped it."""
-
-    settings: TreeSettings
-    model: TreeModel | None = None
-    score: float | None = None
-    error: str | None = None
-
+def train_boosted_trees(
+    df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, *candidates: TreeSettings
+) -> DataFrame:
+    """The trees of every key's model under each of the settings, which are numbered from 0 in ``trial``.
 
-def _with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    check_features(features, [name for name in features if name in df.columns])
-    values = F.expr(f"array({', '.join(f'coalesce(double(`{name}`), {_MISSING}D)' for name in features)})")
-    return df.withColumn("features", array_to_vector(values))
-
-
-def training_vectors(df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str]) -> DataFrame:
-    """Lay rows out for :func:`train_boosted_trees`.
-
-    MLlib samples rows by their place in a partition. Partitions and their order are therefore derived from the
-    unique ``keys``, which makes a fit repeatable on any cluster and after any task is retried.
-    """
-    rows = df.count()
-    tasks = max(math.ceil(math.sqrt(rows / _MIN_ROWS_PER_TASK)), math.ceil(rows / _MAX_ROWS_PER_TASK), 1)
-    ordered = df.repartition(tasks, *keys).sortWithinPartitions(*keys)
-    return _with_vector(ordered, features).selectExpr("features", f"double({label}) AS label")
-
-
-def train_boosted_trees(vectors: DataFrame, settings: TreeSettings, *, classify: bool = False) -> TreeModel:
-    """Fit a regressor, or a binary classifier."""
-    estimator = (GBTClassifier if classify else GBTRegressor)(
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed,
-    )
-    return estimator.fit(vectors)
-
-
-def score_trees(model: TreeModel, df: DataFrame, features: Sequence[str], output: str) -> DataFrame:
-    """Add the regressor's prediction, or the classifier's probability of the positive class."""
-    scored = model.transform(_with_vector(df, features))
-    is_classifier = isinstance(model, GBTClassificationModel)
-    value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-    return scored.select(*df.columns, value.alias(output))
-
-
-def tune_model(
-    vectors: DataFrame, candidates: Sequence[TreeSettings], evaluate: Callable[[TreeModel], float]
-) -> list[Trial]:
-    """Fit and score all candidates side by side.
-
-    The first candidate is the default: its failure is raised. Any other failure is logged and kept as a trial
-    without a score, so that a broken search still leaves the default.
+    A key's rows are put in ``date_time`` order first, so a fit is the same on any cluster and after any retry.
     """
+    model = [*keys, "trial"]
+
+    def fit(series: pa.Table) -> pa.Table:
+        series = series.sort_by("date_time")
+        rows, labels, settings = _matrix(series, features), series["label"].to_numpy(), candidates[series["trial"][0].as_py()]
+        trees = list(islice(_boost(rows, labels, settings), 1 + choose_tree_count(rows, labels, settings)))
+        names = {name: pa.repeat(series[name][0], len(trees)) for name in model}
+        nodes = {name: [getattr(tree, name) for tree in trees] for name in _TREE_COLUMNS}
+        return pa.table({**names, "tree": np.arange(len(trees)), **nodes})
 
-    def attempt(settings: TreeSettings) -> Trial:
-        try:
-            model = train_boosted_trees(vectors, settings)
-            return Trial(settings, model, evaluate(model))
-        except Exception as error:
-            if settings is candidates[0]:
-                raise
-            log.warning("The trial of %s failed: %s", settings, error)
-            return Trial(settings, error=repr(error))
+    trials = f"explode(sequence(0, {len(candidates) - 1})) AS trial"
+    copies = df.selectExpr(*keys, "date_time", *features, f"double({label}) AS label", trials)
+    arrays = ", ".join(f"`{name}` ARRAY<{kind}>" for name, kind in _TREE_COLUMNS.items())
+    schema = f"{copies.select(*model).schema.toNullable().toDDL()}, tree BIGINT, {arrays}"
+    return copies.repartition(shuffle_partitions(df.sparkSession), *model).groupBy(*model).applyInArrow(fit, schema)
 
-    return concurrently(vectors.sparkSession, *(partial(attempt, settings) for settings in candidates))
 
+def score_trees(df: DataFrame, trees: DataFrame, keys: Sequence[str], features: Sequence[str], output: str) -> DataFrame:
+    """Add the sum of its key's trees, a prediction or log-odds, to every row whose key has a model."""
+    check_features(features, [name for name in features if name in df.columns])
 
-def best_trial(trials: Sequence[Trial]) -> Trial:
-    """The trial with the lowest score; the earlier one if they tie."""
-    return min((trial for trial in trials if trial.score is not None), key=lambda trial: trial.score)
+    def score(series: pa.Table, model: pa.Table) -> pa.Table:
+        series, model = series if len(model) else series[:0], model.sort_by("tree")
+        rows = _matrix(series, features)
+        nodes = zip(*([tree.values.to_numpy() for tree in model[name]] for name in _TREE_COLUMNS))
+        return series.append_column(output, pa.array(sum((Tree(*tree)(rows) for tree in nodes), np.zeros(len(rows)))))
+
+    return df.groupBy(*keys).cogroup(trees.groupBy(*keys)).applyInArrow(score, df.schema.toNullable().add(output, "double"))
+
+
+def tree_counts(trees: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each model's ``n_trees``, not counting the constant that it starts from."""
+    return trees.groupBy(*keys).agg(F.max("tree").alias("n_trees"))
+
+
+def choose_tree_count(rows: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> int:
+    """How many trees, fitted on the earlier rows, do best on the later ones."""
+    cut = len(rows) - int(len(rows) * settings.check_share)
+    if cut == len(rows):
+        return settings.max_trees
+    margins, best_loss, best_count = 0.0, np.inf, 1
+    for count, tree in enumerate(islice(_boost(rows[:cut], labels[:cut], settings), 1 + settings.max_trees)):
+        margins = margins + tree(rows[cut:])
+        losses = np.logaddexp(0, margins) - labels[cut:] * margins if settings.classify else (margins - labels[cut:]) ** 2
+        if count and losses.mean() < best_loss:
+            best_loss, best_count = losses.mean(), count
+        if count - best_count >= settings.patience:
+            break
+    return best_count
+
+
+def _boost(rows: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> Iterator[Tree]:
+    """The best constant as a tree of one leaf, and then ever more trees."""
+    start = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)) if settings.classify else labels.mean()
+    tree = Tree(np.array([0]), np.float32([np.inf]), np.array([0]), np.array([start]))
+    grower = TreeGrower(rows, settings.max_depth, settings.min_leaf_weight)
+    random, margins = np.random.default_rng(settings.seed), 0.0
+
+    def draw(size: int, share: float) -> np.ndarray:
+        return random.permutation(size)[: max(round(size * share), 1)]
+
+    while True:
+        yield tree
+        margins = margins + tree(rows)
+        drawn, columns = draw(len(rows), settings.row_share), draw(rows.shape[1], settings.feature_share)
+        fitted = 1 / (1 + np.exp(-margins[drawn])) if settings.classify else margins[drawn]
+        curvatures = fitted * (1 - fitted) if settings.classify else np.ones(len(drawn))
+        tree = grower.grow(drawn, columns, settings.learning_rate * (fitted - labels[drawn]), curvatures)
+
+
+def _matrix(series: pa.Table, features: Sequence[str]) -> np.ndarray:
+    """Features in single precision, which also hides the last bits that depend on the order of Spark's sums."""
+    values = np.column_stack([series[name].to_numpy() for name in features])
+    return np.nan_to_num(values.round(9), nan=_MISSING).astype(np.float32)

@@ -12,7 +12,7 @@ Each province gets its own model, and all are fitted together:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -23,20 +23,36 @@ from heliovane.functions.calendar import time_features
 from heliovane.models.ridge import fit_ridge, score_ridge
 from heliovane.operators.features import MOMENT, WIND_TERMS, weighted_mean
 from heliovane.operators.graph import build_site_graph
-from heliovane.operators.joins import attach, join_series, union_batches
+from heliovane.operators.joins import attach, join_series
 from heliovane.operators.sequences import WINDOW_STEPS
-from heliovane.operators.series import over_neighbors
+from heliovane.operators.series import Series, over_neighbors
 from heliovane.operators.sites import SITE
 from heliovane.operators.weather import PROVINCE_SERIES
 from heliovane.session import materialize
 from heliovane.sources.schemas import WIND_SPEED
 
-# The power curve is linear between these wind speeds in m/s, and flat outside them.
+# The power curve bends at these wind speeds in m/s. Beyond them only the mixed speeds move the prediction.
 CURVE_PIECES = {f"curve_{low}_{high}": (low, high) for low, high in pairwise((2, 4, 6, 8, 10, 12, 14, 20))}
 # Stretches of history, as their nearest and farthest lag in rows.
 HISTORY = {f"history_{near}_{far - 1}": (near, far - 1) for near, far in pairwise((1, 4, 12, 24, 48, WINDOW_STEPS))}
 FEATURES = (*CURVE_PIECES, "mixed_100m", "mixed_200m", *WIND_TERMS, *HISTORY, "hour_sin", "hour_cos")
 PENALTY = 0.01
+# In m/s. A piece of the curve that training barely reached would otherwise be free to take any slope.
+MIN_DEVIATION = 1.0
+
+
+def curve_piece(speed: str, low: float, high: float) -> str:
+    """SQL for one piece of a power curve: the speed between its two bends, and constant outside them."""
+    return f"IF({speed} IS NULL, NULL, least(greatest({speed}, {low}), {high}))"
+
+
+def pooled_terms(prefix: str = "") -> dict[str, tuple[str, str]]:
+    """Per pooled feature, SQL for a city's value, from columns with that ``prefix``, and the weight that it gets."""
+    return {
+        **{name: (curve_piece(prefix + WIND_SPEED, *ends), "attention") for name, ends in CURVE_PIECES.items()},
+        **{f"mixed_{height}": (f"{prefix}windspeed_{height}", "reach") for height in ("100m", "200m")},
+        **{name: (prefix + name, "attention") for name in WIND_TERMS},
+    }
 
 
 def site_weights(training: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -65,24 +81,10 @@ def site_weights(training: DataFrame, nodes: DataFrame, edges: DataFrame) -> Dat
     )
 
 
-def design(times: DataFrame, features: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add :data:`FEATURES` to ``times``, one row per province and time, from the cities' wind ``features``.
-
-    A city without a value at some time leaves its weight to the others. History runs over the rows of ``times``.
-    """
-    held = f"IF({WIND_SPEED} IS NULL, NULL, least(greatest({WIND_SPEED}, {{}}), {{}}))"
-    means = {
-        **{name: weighted_mean(held.format(*ends), "attention") for name, ends in CURVE_PIECES.items()},
-        **{f"mixed_{height}": weighted_mean(f"windspeed_{height}", "reach") for height in ("100m", "200m")},
-        **{name: weighted_mean(name, "attention") for name in WIND_TERMS},
-    }
-    pooled = (
-        attach(features, sites, SITE)
-        .groupBy(*MOMENT)
-        .agg(F.expr("bool_or(attention IS NULL) AS unknown_site"), *(mean.alias(name) for name, mean in means.items()))
-    )
+def with_history(pooled: DataFrame, series: Series) -> DataFrame:
+    """Add the mixed speed's means over the stretches of :data:`HISTORY`; before there is any, its present value."""
 
-    def add_history(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    def add_means(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns(
             {
                 name: F.coalesce(F.avg("mixed_100m").over(window.rowsBetween(-far, -near)), "mixed_100m")
@@ -90,8 +92,17 @@ def design(times: DataFrame, features: DataFrame, sites: DataFrame) -> DataFrame
             }
         )
 
-    present = join_series(times, pooled, MOMENT, "left")
-    rows = over_neighbors(present, PROVINCE_SERIES, add_history, before=WINDOW_STEPS - 1)
+    return over_neighbors(pooled, series, add_means, before=WINDOW_STEPS - 1)
+
+
+def design(times: DataFrame, features: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add :data:`FEATURES` to ``times``, one row per province and time, from the cities' wind ``features``.
+
+    A city without a value at some time leaves its weight to the others. History runs over the rows of ``times``.
+    """
+    means = (weighted_mean(value, weight).alias(name) for name, (value, weight) in pooled_terms().items())
+    pooled = attach(features, sites, SITE).groupBy(*MOMENT).agg(*means)
+    rows = with_history(join_series(times, pooled, MOMENT, "left"), PROVINCE_SERIES)
     return rows.withColumns({name: value for name, value in time_features().items() if name in FEATURES})
 
 
@@ -112,6 +123,7 @@ def fit(rows: DataFrame, features: DataFrame, nodes: DataFrame, extra: Sequence[
         "weight",
         chunk=clock.step_index("date_time", PROVINCE_SERIES.block),
         penalty=PENALTY,
+        min_deviation=MIN_DEVIATION,
     )
     return {"graph": graph, "sites": sites, "coefficients": materialize(coefficients)}
 
@@ -119,67 +131,7 @@ def fit(rows: DataFrame, features: DataFrame, nodes: DataFrame, extra: Sequence[
 def predict(
     model: Mapping[str, DataFrame], times: DataFrame, features: DataFrame, extra: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the unlimited ``predicted`` power to the ``times`` of every province that has a model.
-
-    The job fails if such a province has weather from a wind site that its model does not know.
-    """
+    """Add the unlimited ``predicted`` power to the ``times`` of every province that has a model."""
     rows = design(times, features, model["sites"])
     scored = score_ridge(rows, model["coefficients"], ["province"], [*FEATURES, *extra], "predicted")
-    mismatch = "raise_error('The wind sites of ' || province || ' differ from those of its saved model.')"
-    return scored.selectExpr(*times.columns, f"IF(unknown_site, {mismatch}, predicted) AS predicted")
-
-
-def explain(model: Mapping[str, DataFrame], features: DataFrame) -> DataFrame:
-    """What each province's model attends to, as ``value`` and its ``share`` within the ``kind``.
-
-    - 'site_attention', per ``city``: its learned attention.
-    - 'temporal_attention', per ``lag_step``: the standardised weight, in MW, on the wind of that step.
-    - 'site_saliency', per ``city``: the mean absolute gradient, in MW per m/s, by its present 100 m speed.
-    - 'temporal_saliency', per ``lag_step``: the same by the speed of that step, summed over the cities.
-
-    Gradients are those of the unlimited prediction, averaged over all rows of ``features``.
-    """
-
-    def weight(name: str) -> str:
-        return f"coefficients[{FEATURES.index(name)}]"
-
-    def slope(name: str) -> str:
-        return f"{weight(name)} / x_std[{FEATURES.index(name)}]"
-
-    def by_lag(present: str, of_stretch: Callable[[str], str]) -> str:
-        earlier = (
-            f"WHEN lag_step <= {far} THEN abs({of_stretch(name)}) / {far - near + 1}"
-            for name, (near, far) in HISTORY.items()
-        )
-        return f"CASE WHEN lag_step = 0 THEN {present} {' '.join(earlier)} END"
-
-    curve_slope = " ".join(
-        f"WHEN {WIND_SPEED} >= {low} AND {WIND_SPEED} < {high} THEN {slope(name)}"
-        for name, (low, high) in CURVE_PIECES.items()
-    )
-    gradient = f"attention * CASE {curve_slope} ELSE 0D END + reach * {slope('mixed_100m')}"
-    weighted = attach(features.where(F.isnotnull(WIND_SPEED)), model["sites"], SITE, "inner")
-    sites = materialize(
-        attach(weighted, model["coefficients"], ["province"], "inner")
-        .groupBy(*SITE, "attention")
-        .agg(F.expr("count(*) AS n_samples"), F.expr(f"avg(abs({gradient})) AS saliency"))
-    )
-    by_site = sites.selectExpr("*", "stack(2, 'site_attention', attention, 'site_saliency', saliency) AS (kind, value)")
-
-    present_weight = " + ".join(f"abs({weight(name)})" for name in (*CURVE_PIECES, "mixed_100m"))
-    by_step = (
-        sites.groupBy("province")
-        .agg(F.expr("max(n_samples) AS n_samples"), F.expr("sum(saliency) AS saliency"))
-        .join(model["coefficients"], "province")
-        .selectExpr("*", f"explode(sequence(0, {WINDOW_STEPS - 1})) AS lag_step")
-        .selectExpr(
-            "province",
-            "lag_step",
-            "n_samples",
-            f"""stack(2, 'temporal_attention', {by_lag(present_weight, weight)},
-                         'temporal_saliency', {by_lag("saliency", slope)}) AS (kind, value)""",
-        )
-    )
-    total = F.sum("value").over(Window.partitionBy("province", "kind"))
-    share = F.coalesce(F.try_divide("value", total), F.lit(0.0)).alias("share")
-    return union_batches([by_site, by_step]).select("province", "kind", "city", "lag_step", "n_samples", "value", share)
+    return scored.select(*times.columns, "predicted")

@@ -64,10 +64,15 @@ def site_differences(grid: DataFrame, measure: str, output: str) -> DataFrame:
 
 
 def region_mean(grid: DataFrame, measure: str, zones: Sequence[str] = WIND_ZONES) -> DataFrame:
-    """Add ``<zone>_mean``: the null-skipping mean over the province's cities in that ``wind_zone`` at the same time."""
+    """Add ``<zone>_mean``: the null-skipping mean over the province's cities in that ``wind_zone`` at the same time.
+
+    ``zone_size`` is the number of values behind the mean of the city's own zone.
+    """
     moment = Window.partitionBy(*MOMENT)
-    means = {f"{zone}_mean": F.expr(f"avg(IF(wind_zone = '{zone}', `{measure}`, NULL))").over(moment) for zone in zones}
-    return grid.withColumns(means)
+    values = {zone: F.when(F.col("wind_zone") == zone, F.col(measure)) for zone in zones}
+    means = {f"{zone}_mean": F.avg(value).over(moment) for zone, value in values.items()}
+    sizes = (F.when(F.col("wind_zone") == zone, F.count(value).over(moment)) for zone, value in values.items())
+    return grid.withColumns({**means, "zone_size": F.coalesce(*sizes)})
 
 
 def wind_features(grid: DataFrame) -> DataFrame:
@@ -127,12 +132,15 @@ def weighted_mean(value: str, weight: str) -> Column:
     return F.expr(f"try_divide(sum(({value}) * `{weight}`), sum(IF(({value}) IS NULL, NULL, `{weight}`)))")
 
 
-def pool_by_capacity(features: DataFrame, technology: str) -> DataFrame:
-    """One row per province and time: the capacity-weighted mean of each feature, and the newest ``version``."""
-    means = (weighted_mean(name, "capacity").alias(name) for name in WEATHER_FEATURES[technology])
-    pooled = features.groupBy(*MOMENT).agg(F.max("version").alias("version"), *means)
-    clock_features = time_features()
-    return pooled.withColumns({name: clock_features[name] for name in TIME_FEATURES[technology]})
+def pool_by_capacity(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per province and time, with the capacity-weighted mean of each column."""
+    return features.groupBy(*MOMENT).agg(*(weighted_mean(name, "capacity").alias(name) for name in columns))
+
+
+def with_pooled(times: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Add the time features, and those pooled columns that the rows lack; null where there is no weather."""
+    new = pooled.drop(*set(times.columns) - set(MOMENT))
+    return join_series(times, new, MOMENT, "left").withColumns(time_features())
 
 
 def lag_features(grid: DataFrame, series: Series, columns: Sequence[str], lags: Sequence[int] = WIND_LAGS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.functions.columns import quoted
+from heliovane.session import shuffle_partitions
 
 SALTS = 8
 
@@ -28,6 +29,28 @@ def attach(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark, by its estimate of the table's size, will broadcast it in a join rather than shuffle both sides."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return SALTS * int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def fan_out(rows: DataFrame, members: DataFrame, keys: Sequence[str], lanes: int = 4) -> DataFrame:
+    """Pair each timed row with every one of its key's many ``members``, such as a province's sites.
+
+    The result is far larger than either side, and adaptive execution cannot see that from their shuffles. So the
+    work is dealt by key, date and one of some ``lanes`` of members, to a number of tasks that is not coalesced.
+    ``rows`` is read twice.
+    """
+    block, tasks = [*keys, "_date", "_lane"], shuffle_partitions(rows.sparkSession)
+    dated = rows.withColumn("_date", F.to_date("date_time"))
+    in_lanes = members.withColumn("_lane", F.pmod(F.hash(*members.columns), F.lit(lanes)))
+    daily = attach(dated.select(*keys, "_date").distinct(), in_lanes, keys, "inner", spread_by="_date")
+    copies = dated.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    joined = join_series(copies.repartition(tasks, *block), daily.repartition(tasks, *block), block)
+    return joined.drop("_date", "_lane")
+
+
 def join_series(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two tables that both have a row per time, always by shuffle. With time in the keys, no key is hot.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +47,11 @@ class Update:
     match: Mapping[str, Any]
     values: Mapping[str, Any]
 
+    def matches(self, like: DataFrame) -> Column:
+        """Whether a row of such a table is to be updated."""
+        tests = (F.col(name) == value for name, value in _literals(self.match, like).items())
+        return reduce(and_, tests, F.lit(True))
+
 
 def _literals(values: Mapping[str, Any], like: DataFrame) -> dict[str, Column]:
     return {
@@ -58,9 +65,7 @@ def update_where(df: DataFrame, update: Update) -> tuple[DataFrame, int]:
 
     If no row matches, one row is inserted that holds the matched and the set values, and null elsewhere.
     """
-    matches = F.lit(True)
-    for name, value in _literals(update.match, df).items():
-        matches &= F.col(name) == value
+    matches = update.matches(df)
     matched = df.where(matches).count()
     if matched:
         values = _literals(update.values, df)
@@ -88,14 +93,20 @@ def track_changes(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return snapshot.withColumns({"last_seq": never, "deleted": F.lit(False), **stamps})
 
 
-def is_tracked(df: DataFrame) -> bool:
-    """Whether a table has the columns of :func:`track_changes`."""
-    return "last_seq" in df.columns
+def surviving_rows(tracked: DataFrame) -> DataFrame:
+    """A tracked table without its tombstones."""
+    return tracked.where("NOT deleted")
+
 
+def keep_history(tracked: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Track ``rows``, which replace those of ``tracked``, with the change numbers that their keys had there.
 
-def surviving_rows(df: DataFrame) -> DataFrame:
-    """A table without the tombstones that :func:`apply_changes` may have left in it."""
-    return df.where("NOT deleted") if is_tracked(df) else df
+    A key that has seen a change and has no row now becomes a tombstone.
+    """
+    numbers = [name for name in tracked.columns if name not in (*rows.columns, "deleted")]
+    history = tracked.where("last_seq IS NOT NULL").select(*keys, *numbers)
+    joined = rows.withColumn("deleted", F.lit(False)).join(history, list(keys), "full")
+    return joined.fillna(True, ["deleted"]).select(*tracked.columns)
 
 
 def apply_changes(tracked: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,31 +1,28 @@
-"""Jobs that train gradient-boosted trees on the clean training set.
-
-All provinces share one model per technology. It learns output as a percentage of the province's largest training
-output, and sees the province's training statistics, so that large and small fleets teach the same lesson.
-"""
+"""Jobs that fit models on the earlier part of the clean training set and judge them on its held-out end."""
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from fractions import Fraction
 from functools import partial
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliovane.functions.calendar import time_features
-from heliovane.functions.numbers import limit
 from heliovane.models import trees
+from heliovane.models.pooled import CITY_RIDGE, tree_features
 from heliovane.models.store import Mode, ModelStore
-from heliovane.models.trees import CLASSIFICATION_DEFAULTS, REGRESSION_DEFAULTS, TreeModel, TreeSettings
+from heliovane.models.trees import CLASSIFICATION_DEFAULTS, REGRESSION_DEFAULTS, TreeSettings
 from heliovane.operators import features, limits, metrics, training
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT
 from heliovane.operators.joins import attach, join_series, union_batches
 from heliovane.operators.metrics import DEFAULT_LOSS
+from heliovane.operators.quantiles import exact_quantiles
 from heliovane.plans import datasets
 from heliovane.plans.datasets import Screening
 from heliovane.runs import JobRun
@@ -33,70 +30,76 @@ from heliovane.session import Tally, concurrently, materialize
 from heliovane.sources.inputs import Data, Inputs
 from heliovane.sources.schemas import TECHNOLOGIES
 
+log = logging.getLogger(__name__)
+
 # Wind is scored by percentage error. Solar output passes through 0 twice a day, where percentages mean little.
 TUNING_METRIC = {"wind": "mape", "solar": "rmse"}
-# Tried beside the defaults: deeper and shallower trees, both learning faster.
-SEARCH_SPACE = (
-    replace(REGRESSION_DEFAULTS, trees=8, max_depth=10, learning_rate=0.1),
-    replace(REGRESSION_DEFAULTS, max_depth=4, learning_rate=0.25, row_share=0.8, feature_share=0.8),
+# Tried beside the defaults: an orthogonal array, in which every two levels of depth, rate and sampling meet once.
+SEARCH_SPACE = tuple(
+    replace(REGRESSION_DEFAULTS, max_depth=depth, learning_rate=rate, row_share=share, feature_share=share)
+    for row, depth in enumerate((10, 5, 3))
+    for column, rate in enumerate((0.02, 0.06, 0.15))
+    for share in [(0.6, 0.8, 1.0)[(row + column) % 3]]
 )
-_PROVINCE_TRAITS = ("power_mean", "power_max", "usual_share", "driver_mean", "driver_std")
+_SERIES = ["province"]
 
 
 class _TreeTable:
     """One technology's labelled rows with their features, and the fitting and scoring that all tree jobs share."""
 
     def __init__(self, technology: str, rows: DataFrame, weather: DataFrame, fleet: DataFrame) -> None:
-        self.technology = technology
-        self.fleet = fleet
-        weather_features = features.WEATHER_FEATURES[technology]
-        self.features = ("driver", *weather_features, *features.TIME_FEATURES[technology], *_PROVINCE_TRAITS)
-
-        rows = rows.where(F.col("technology") == technology)
-        traits = training.fit_scalers(rows.where("split = 'train'"), FLEET, ["power", "driver"])
-        joined = attach(join_series(rows, weather.select(*MOMENT, *weather_features), MOMENT, "left"), traits, FLEET)
-        derived = {**time_features(), "usual_share": F.expr("power_mean / power_max")}
-        tally = Tally(n_train="split = 'train'", n_validation="split = 'validation'")
-        table = joined.withColumns(derived).select(*FLEET, "date_time", "split", "power", *self.features)
-        table = materialize(tally.watch(table))
-        self.counts = tally.counts()
-        self.train, self.validation = table.where("split = 'train'"), table.where("split = 'validation'")
-
-    def vectors(self, label: str = "100 * power / power_max") -> DataFrame:
-        """The training rows as MLlib takes them, labelled by a SQL expression."""
-        return trees.training_vectors(self.train, self.features, label, MOMENT)
-
-    def forecast(self, model: TreeModel, rows: DataFrame, output: str = "predicted") -> DataFrame:
-        """Add a regressor's prediction in MW, within its physical limits."""
-        scored = trees.score_trees(model, rows, self.features, output)
-        scored = scored.withColumn(output, limit(F.col(output) * F.col("power_max") / 100))
-        return limits.clip_power(scored, self.fleet, output) if self.technology == "wind" else scored
-
-    def save(self, store: ModelStore, name: str, model: TreeModel, settings: TreeSettings) -> None:
-        """Save a model with this table's feature order."""
-        store.save(name, self.features, {"trees": model}, settings=asdict(settings))
-
-    def load(self, store: ModelStore, name: str, kind: type[TreeModel]) -> TreeModel:
-        """A saved model. It is an error if that was trained on other features than this table's."""
-        return kind.load(store.load(name, self.features).part_path("trees"))
-
-
-def _tree_tables(inputs: Inputs, technologies: Sequence[str]) -> list[_TreeTable]:
-    """The tables of those technologies that have rows to validate on."""
+        self.technology, self.features, self._fleet = technology, tree_features(technology), fleet
+        table = _with_weather(rows, technology, weather).select(*FLEET, "date_time", "split", "power", *self.features)
+        self.rows = materialize(table)
+        self.validation = self.rows.where("split = 'validation'")
+
+    def fit(self, label: str, *candidates: TreeSettings) -> DataFrame:
+        """The trees learned from the 'train' rows, labelled by a SQL expression; materialized."""
+        train = self.rows.where("split = 'train'")
+        return materialize(trees.train_boosted_trees(train, _SERIES, self.features, label, *candidates))
+
+    def forecast(self, model: DataFrame, rows: DataFrame, keys: Sequence[str] = _SERIES) -> DataFrame:
+        """Add a regressor's ``predicted`` power, within its physical limits."""
+        scored = trees.score_trees(rows, model, keys, self.features, "predicted")
+        if self.technology == "wind":
+            return limits.clip_power(scored, self._fleet, "predicted")
+        return scored.withColumn("predicted", F.greatest("predicted", F.lit(0.0)))
+
+    def save(self, store: ModelStore, name: str, model: DataFrame, settings: TreeSettings) -> None:
+        """Save trees with their counts, their settings and this table's feature order."""
+        parts = {"trees": model, "tree_counts": trees.tree_counts(model, _SERIES)}
+        store.save(name, self.features, parts, settings=asdict(settings))
+
+    def load(self, store: ModelStore, name: str) -> DataFrame:
+        """Saved trees. It is an error if they were trained on other features than this table's."""
+        return store.load(name, self.features).tables()["trees"]
+
+
+def _labels_and_weather(inputs: Inputs, technologies: Sequence[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The flagged labels, and each technology's weather pooled per province and time; all materialized."""
     screening = Screening(inputs, technologies, with_features=True)
 
     def pooled_weather(technology: str) -> DataFrame:
         cities = screening.weather.features(technology, complete_only=False)
-        return materialize(features.pool_by_capacity(cities, technology))
+        return materialize(features.pool_by_capacity(cities, features.WEATHER_FEATURES[technology]))
+
+    builds = (partial(pooled_weather, technology) for technology in technologies)
+    flagged, *weather = concurrently(inputs.spark, lambda: materialize(screening.flagged()), *builds)
+    return flagged, dict(zip(technologies, weather))
+
+
+def _with_weather(rows: DataFrame, technology: str, weather: DataFrame) -> DataFrame:
+    return features.with_pooled(rows.where(F.col("technology") == technology), weather)
+
+
+def _tree_tables(inputs: Inputs, technologies: Sequence[str]) -> list[_TreeTable]:
+    flagged, weather = _labels_and_weather(inputs, technologies)
+    rows, fleet = datasets.training_set(flagged), datasets.fleet(inputs)
+    return concurrently(inputs.spark, *(partial(_TreeTable, name, rows, weather[name], fleet) for name in technologies))
 
-    rows, *weather = concurrently(
-        inputs.spark,
-        lambda: materialize(datasets.training_set(screening.flagged())),
-        *(partial(pooled_weather, technology) for technology in technologies),
-    )
-    fleet = datasets.fleet(inputs)
-    builds = (partial(_TreeTable, technology, rows, pooled, fleet) for technology, pooled in zip(technologies, weather))
-    return [table for table in concurrently(inputs.spark, *builds) if table.counts["n_validation"]]
+
+def _mean_tree_count(model: DataFrame) -> float | None:
+    return trees.tree_counts(model, _SERIES).agg(F.avg("n_trees")).first()[0]
 
 
 def boosted_tree_forecast(
@@ -118,22 +121,19 @@ def boosted_tree_forecast(
         def forecast(table: _TreeTable) -> DataFrame:
             name = f"{table.technology}-trees"
             if mode is Mode.PREDICT and store.exists(name):
-                return table.forecast(table.load(store, name, GBTRegressionModel), table.validation)
-            fitted = trees.train_boosted_trees(table.vectors(), settings)
+                return table.forecast(table.load(store, name), table.validation)
+            fitted = table.fit("power", settings)
             table.save(store, name, fitted, settings)
-            before = table.forecast(fitted, table.validation, "before_saving")
-            after = table.forecast(table.load(store, name, GBTRegressionModel), before)
+            before = table.forecast(fitted, table.validation).withColumnRenamed("predicted", "before_saving")
             tally = Tally(changed="NOT predicted <=> before_saving")
-            scored = materialize(tally.watch(after).select(*FLEET, "date_time", "power", "predicted"))
+            after = tally.watch(table.forecast(table.load(store, name), before))
+            scored = materialize(after.select(*FLEET, "date_time", "power", "predicted"))
             if tally.counts()["changed"]:
                 raise RuntimeError(f"The saved {table.technology} trees do not predict what the fitted ones did.")
-            run.report(**{f"{table.technology}_trees": fitted.getNumTrees})
+            run.report(**{f"{table.technology}_trees": _mean_tree_count(fitted)})
             return scored
 
         tables = _tree_tables(Inputs.of(spark, data), TECHNOLOGIES)
-        if not tables:
-            layout = "province STRING, technology STRING, date_time TIMESTAMP_NTZ, actual DOUBLE, predicted DOUBLE"
-            return spark.createDataFrame([], layout)
         scored = union_batches(concurrently(spark, *(partial(forecast, table) for table in tables)))
         return scored.selectExpr(*FLEET, "date_time", "power AS actual", "predicted")
 
@@ -149,18 +149,14 @@ def high_wind_classifier(
 ) -> DataFrame:
     """Train, save and reload boosted trees that tell whether wind output will exceed ``threshold`` MW."""
     with JobRun(spark, "high_wind_classifier", out_dir, threshold=threshold, settings=settings) as run:
-        tables = _tree_tables(Inputs.of(spark, data), ["wind"])
-        if not tables:
-            layout = "province STRING, date_time TIMESTAMP_NTZ, actual BOOLEAN, probability DOUBLE, predicted BOOLEAN"
-            return spark.createDataFrame([], layout)
-        table, is_high = tables[0], f"power > {float(threshold)}D"
-        fitted = trees.train_boosted_trees(table.vectors(is_high), settings, classify=True)
-        store = ModelStore(spark, model_dir or f"{run.out_dir}/models")
-        table.save(store, "high-wind-trees", fitted, settings)
-        reloaded = table.load(store, "high-wind-trees", GBTClassificationModel)
-        run.report(trees=reloaded.getNumTrees)
-        scored = trees.score_trees(reloaded, table.validation, table.features, "probability")
-        return scored.selectExpr(*MOMENT, f"{is_high} AS actual", "probability", "probability >= 0.5D AS predicted")
+        (table,), is_high = _tree_tables(Inputs.of(spark, data), ["wind"]), f"power > {float(threshold)}D"
+        store, settings = ModelStore(spark, model_dir or f"{run.out_dir}/models"), replace(settings, classify=True)
+        table.save(store, "high-wind-trees", table.fit(is_high, settings), settings)
+        reloaded = table.load(store, "high-wind-trees")
+        run.report(trees=_mean_tree_count(reloaded))
+        return trees.score_trees(table.validation, reloaded, _SERIES, table.features, "log_odds").selectExpr(
+            *MOMENT, f"{is_high} AS actual", "1 / (1 + exp(-log_odds)) AS probability", "probability >= 0.5D AS predicted"
+        )
 
 
 def model_tuning(
@@ -174,38 +170,80 @@ def model_tuning(
     """Try the default tree settings and those of ``search_space`` on the held-out end of the series.
 
     Random folds would let a model peek at the neighbours of the rows that it is scored on. Every trial is written
-    to ``tuning_trials``, and each technology's best model is saved.
+    to ``tuning_trials``, and each technology's best model is saved. If the search fails, the defaults stand alone.
     """
     candidates = list(dict.fromkeys([REGRESSION_DEFAULTS, *search_space]))
+    described = F.array(*(F.lit(json.dumps(asdict(settings))) for settings in candidates))
     with JobRun(spark, "model_tuning", out_dir, candidates=len(candidates)) as run:
         store = ModelStore(spark, model_dir or f"{run.out_dir}/models")
 
-        def search(table: _TreeTable) -> list[tuple[object, ...]]:
+        def search(table: _TreeTable) -> DataFrame:
             metric = TUNING_METRIC[table.technology]
-
-            def evaluate(model: TreeModel) -> float:
-                pairs = table.forecast(model, table.validation).withColumnRenamed("power", "actual")
-                return metrics.regression_metrics(pairs, [], [metric]).first()[0]
-
-            trials = trees.tune_model(table.vectors(), candidates, evaluate)
-            best = trees.best_trial(trials)
-            table.save(store, f"{table.technology}-trees", best.model, best.settings)
-            shared = (table.technology, metric, table.counts["n_train"], table.counts["n_validation"])
-            return [
-                (*shared, number, json.dumps(asdict(trial.settings)), trial.score, trial.error, trial is best)
-                for number, trial in enumerate(trials)
-            ]
+            try:
+                fitted = table.fit("power", *candidates)
+            except PySparkException as error:
+                log.error("The search for %s failed, so the default settings are used: %s", table.technology, error)
+                fitted = table.fit("power", candidates[0])
+            rows = table.validation.selectExpr("*", "power AS actual", f"explode(sequence(0, {len(candidates) - 1})) AS trial")
+            pairs = table.forecast(fitted, rows, [*_SERIES, "trial"])
+            scores = materialize(metrics.regression_metrics(pairs, ["technology", "trial"], ["n_rows", metric]))
+            for best in scores.orderBy(metric, "trial").take(1):
+                table.save(store, f"{table.technology}-trees", fitted.where(f"trial = {best.trial}"), candidates[best.trial])
+            return scores.select(
+                "technology",
+                F.lit(metric).alias("metric"),
+                F.lit(table.rows.where("split = 'train'").count()).cast("long").alias("n_train"),
+                F.col("n_rows").alias("n_validation"),
+                "trial",
+                described[F.col("trial")].alias("settings"),
+                F.col(metric).alias("score"),
+            )
 
         tables = _tree_tables(Inputs.of(spark, data), TECHNOLOGIES)
-        searches = concurrently(spark, *(partial(search, table) for table in tables))
-        layout = (
-            "technology STRING, metric STRING, n_train BIGINT, n_validation BIGINT, "
-            "trial INT, settings STRING, score DOUBLE, error STRING, best BOOLEAN"
-        )
-        trials = run.publish("tuning_trials", spark.createDataFrame([row for rows in searches for row in rows], layout))
-        return trials.groupBy("technology", "metric", "n_train", "n_validation").agg(
+        trials = union_batches(concurrently(spark, *(partial(search, table) for table in tables)))
+        return run.publish("tuning_trials", trials).groupBy("technology", "metric", "n_train", "n_validation").agg(
             F.expr("int(count(score)) AS n_candidates"),
             F.expr("min_by(score, trial) AS default_score"),
             F.expr("min(score) AS best_score"),
-            F.expr("max_by(settings, best) AS best_settings"),
+            F.expr("min_by(settings, struct(score, trial)) AS best_settings"),
+        )
+
+
+def cleaning_effect_report(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
+    """Show what removing flagged labels does to each series' training labels and to its error on held-out rows.
+
+    The 'raw' stage learns from all labels before the held-out end, the 'clean' stage from the unflagged ones, both by
+    the same ridge regression. Their predictions go to ``stage_predictions``, and the change in each error measure
+    from raw to clean to ``cleaning_changes``.
+    """
+    with JobRun(spark, "cleaning_effect_report", out_dir) as run:
+        inputs, stage, measures = Inputs.of(spark, data), [*FLEET, "stage"], ("mae", "rmse", "accuracy")
+        flagged, weather = _labels_and_weather(inputs, TECHNOLOGIES)
+        held_out = materialize(datasets.training_set(flagged).where("split = 'validation'"))
+        starts = held_out.groupBy(*FLEET).agg(F.min("date_time").alias("held_out_from"))
+        earlier = attach(flagged, starts, FLEET, "inner").where("date_time < held_out_from")
+        stages = "explode(IF(anomaly, array('raw'), array('raw', 'clean'))) AS stage"
+        train = materialize(earlier.selectExpr(*FLEET, "date_time", "power", "1D AS weight", stages))
+        asked = held_out.selectExpr(*FLEET, "date_time", "power AS actual", "explode(array('raw', 'clean')) AS stage")
+
+        def predict(technology: str) -> DataFrame:
+            ridge, own = replace(CITY_RIDGE[technology], keys=tuple(stage)), F.col("technology") == technology
+            model = ridge.fit(train.where(own), weather[technology])
+            return datasets.within_limits(ridge.predict(model, asked.where(own), weather[technology]), technology, inputs)
+
+        pairs = union_batches(concurrently(spark, *(partial(predict, technology) for technology in TECHNOLOGIES)))
+        errors = metrics.regression_metrics(run.publish("stage_predictions", pairs), stage, ("n_rows", *measures))
+        changes = (F.expr(f"sum(IF(stage = 'clean', {name}, -{name})) AS {name}_change") for name in measures)
+        run.publish("cleaning_changes", errors.groupBy(*FLEET).agg(*changes), "csv")
+
+        labels = training.fit_scalers(train, stage, ["power"]).withColumnRenamed("n_rows", "n_train")
+        percents = (5, 50, 95)
+        spread = exact_quantiles(train, stage, "power", [Fraction(percent, 100) for percent in percents])
+        return labels.join(spread, stage).join(errors, stage).selectExpr(
+            *stage,
+            "n_train",
+            "n_rows AS n_validation",
+            *(f"power_{name}" for name in ("mean", "min", "max")),
+            *(f"quantiles[{place}] AS power_p{percent:02d}" for place, percent in enumerate(percents)),
+            *measures,
         )

@@ -1,12 +1,13 @@
 """The daily forecasting jobs.
 
 They keep their models in ``model_dir``. Without one, models go to the cluster's shared folder under a name derived
-from the input files, so they are found again for as long as those files stay the same.
+from where the input tables lie. Only the dates that a run needs are read, and gaps of any length are still bridged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -14,27 +15,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.functions.calendar import lead_days
-from heliovane.models import wind
-from heliovane.models.store import Mode, ModelStore
+from heliovane.models.pooled import Model
+from heliovane.models.store import Mode
 from heliovane.operators import layouts, limits, metrics, mutations, smoothing, training
+from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT, attach_labels
-from heliovane.operators.joins import join_series
-from heliovane.operators.series import with_position
+from heliovane.operators.joins import join_series, union_batches
+from heliovane.operators.series import Series, with_position
 from heliovane.operators.sites import SITE
-from heliovane.operators.weather import PROVINCE_SERIES
-from heliovane.periods import ALL_TIME, Day, Period
+from heliovane.periods import Day, Period
 from heliovane.plans import datasets
 from heliovane.plans.cleaning import fit_curves
-from heliovane.plans.daily_models import DAY_AHEAD_SERIES, DAY_AHEAD_WIND, DailyModels, Target, daily_store
-from heliovane.plans.datasets import FORECAST_KEY
-from heliovane.plans.defaults import FORECAST_DAYS, HISTORY_DAYS, RUN_TIME, TRAINING_DAYS
+from heliovane.plans.daily_models import DAY_AHEAD_SERIES, DailyModel, Target, daily_store
+from heliovane.plans.datasets import FORECAST_KEY, SiteWeather
+from heliovane.plans.defaults import DAILY_LEADS, FORECAST_DAYS, HISTORY_DAYS, RUN_TIME, TRAINING_DAYS
 from heliovane.plans.evaluation import backtest_rows, export_backtest
+from heliovane.plans.feeds import SCOPES, Feed, city_weather
 from heliovane.plans.forecast_store import ForecastStore
 from heliovane.runs import JobRun, variant_of
 from heliovane.session import Tally, concurrently, materialize
+from heliovane.sources.days import dated, days_in
 from heliovane.sources.inputs import Data, Inputs
 from heliovane.sources.schemas import PREDICTIONS, SOLAR_PREDICTION, TECHNOLOGIES, WIND_PREDICTION, WIND_SPEED
 
+Days = tuple[Day | None, Day | None]
+
+BOTH = "both"
+# The recent days, and as many coming ones as there is weather for.
+OPEN_FORECAST_DAYS = (FORECAST_DAYS[0], None)
+_ONWARD = {"technology": BOTH, "forecast_days": OPEN_FORECAST_DAYS, "keep_unlabelled": True}
+
 
 def daily_job(
     spark: SparkSession,
@@ -44,98 +54,140 @@ def daily_job(
     technology: str = "wind",
     trade_type: str = "ahead",
     market_features: Sequence[str] = (),
-    run_time: datetime = RUN_TIME,
-    training_days: tuple[Day, Day] = TRAINING_DAYS,
-    forecast_days: tuple[Day, Day] = FORECAST_DAYS,
-    weather_period: Period = ALL_TIME,
+    model_type: str = "ridge",
+    scope: str = "city",
+    weighted: bool = False,
     lead: int | None = None,
+    run_time: datetime = RUN_TIME,
+    training_days: Days = TRAINING_DAYS,
+    forecast_days: Days = FORECAST_DAYS,
     keep_unlabelled: bool = False,
     out_dir: str | None = None,
     model_dir: str | None = None,
     model_version: int | None = None,
 ) -> DataFrame:
-    """Train, or forecast with, the daily model of one technology and trade type.
+    """Train, or forecast with, the daily model of one trade type for 'wind', 'solar' or 'both'.
 
-    ``mode`` is 'train', 'predict' or 'refresh' (both). ``weather_period`` limits how much of the station feed is
-    read; by default all of it is, so that outages of any length are bridged. ``lead`` uses the weather as it was
-    forecast that many days ahead, instead of the latest. A forecast covers the times that have a label, or with
-    ``keep_unlabelled`` all, as for future dates.
+    ``mode`` is 'train', 'predict' or 'refresh' (both), and ``model_type`` is 'ridge' or 'trees'. The weather is that
+    of cities or provinces by ``scope``, from the stations or ``weighted`` upstream. ``lead`` uses it as it was forecast
+    that many days ahead, instead of the latest. A forecast covers the times that have a label, or with
+    ``keep_unlabelled`` all, as for future dates. A saved model is refused if it was trained on other features, weather
+    or areas, or on days after ``training_days``.
 
     Training exports ``fitted_curve``, ``backtest_csv``, ``backtest_json``, ``training_scorecard`` and
     ``training_quintiles``; forecasting exports ``forecast``, ``drift``, ``forecast_scorecard`` and
-    ``forecast_quintiles``. Every run, failed or not, is recorded with its mode and dates.
+    ``forecast_quintiles``. Every run, failed or not, is recorded with its mode, weather and dates.
     """
     days = {"training_days": training_days, "forecast_days": forecast_days}
-    with JobRun(spark, f"daily_{technology}_{trade_type}", out_dir, mode=mode, run_time=run_time, **days) as run:
-        mode, target = Mode(mode), Target(technology, trade_type, tuple(market_features))
+    choices = {"mode": mode, "model_type": model_type, "scope": scope, "weighted": weighted, "lead": lead}
+    with JobRun(spark, f"daily_{technology}_{trade_type}", out_dir, run_time=run_time, **choices, **days) as run:
+        mode, feed = Mode(mode), Feed(scope, weighted, lead)
+        technologies, keys = (TECHNOLOGIES, FLEET) if technology == BOTH else ([technology], ("province",))
+        targets = [Target(name, trade_type, tuple(market_features), model_type, feed) for name in technologies]
         learned, forecast = (Period.resolve(run_time.date(), *ends) for ends in days.values())
         run.parameters.update(training_period=learned, forecast_period=forecast)
         inputs = Inputs.of(spark, data)
-        store = daily_store(inputs, model_dir)
-        build = partial(DailyModels, inputs, store, [target], weather_period=weather_period, lead=lead)
         if mode is Mode.TRAIN:
-            return _training_run(run, build(learned), target, learned)
+            return _training_run(run, DailyModel.prepare(targets, inputs, daily_store(inputs, model_dir), learned), keys, learned)
 
-        trains = model_version is None and (mode is Mode.REFRESH or not store.exists(target.model_name))
-        scored = forecast.widen(days_before=HISTORY_DAYS)
-        models = build(scored.hull(learned) if trains else scored)
-        if trains:
-            models.retrain(target, learned)
-        run.report(trained=trains)
-        return _forecast_run(run, models, target, forecast, model_version, keep_unlabelled)
+        refresh = mode is Mode.REFRESH and model_version is None
+        run.report(trained=refresh or not all(daily_store(inputs, model_dir).exists(one.model_name) for one in targets))
+        ready = saved_models(targets, inputs, model_dir, learned, forecast, refresh=refresh, version=model_version)
+        return _forecast_run(run, ready, keys, forecast, keep_unlabelled)
 
 
-def _training_run(run: JobRun, models: DailyModels, target: Target, period: Period) -> DataFrame:
-    rows = models.training_rows(target, period)
-    fitted = models.train(target, rows, period)
+def saved_models(
+    targets: Sequence[Target],
+    inputs: Inputs,
+    model_dir: str | None,
+    learned: Period,
+    forecast: Period,
+    *,
+    refresh: bool = False,
+    version: int | None = None,
+) -> list[tuple[DailyModel, Model]]:
+    """Each target, ready to forecast a period, with its saved model. That is trained first if absent, or on ``refresh``."""
+    store, scored = daily_store(inputs, model_dir), forecast.widen(days_before=HISTORY_DAYS)
+    untrained = [target for target in targets if refresh or (version is None and not store.exists(target.model_name))]
+
+    def load(daily: DailyModel) -> tuple[DailyModel, Model]:
+        if daily.target in untrained:
+            daily.train(learned)
+        return daily, daily.load(learned.end, version)
+
+    prepared = DailyModel.prepare(targets, inputs, store, scored.hull(learned) if untrained else scored)
+    return concurrently(inputs.spark, *(partial(load, daily) for daily in prepared))
+
+
+def _curve(daily: DailyModel, model: Model, period: Period) -> DataFrame:
+    """The model's predictions at the period's times, with the days before it as history."""
+    times = daily.times.where(period.widen(days_before=HISTORY_DAYS).covers())
+    scored = daily.score(model, times).where(period.covers())
+    return scored.withColumn("technology", F.lit(daily.target.technology))
+
+
+def _training_run(run: JobRun, prepared: Sequence[DailyModel], keys: tuple[str, ...], period: Period) -> DataFrame:
+    def fit_and_reload(daily: DailyModel) -> DataFrame:
+        rows = daily.training_rows(period)
+        before = daily.score(daily.train(period, rows), rows).selectExpr(*MOMENT, "predicted AS before_saving")
+        after = daily.score(daily.load(period.end), rows).where("split IS NOT NULL")
+        return join_series(after, before, MOMENT, "left")
 
-    before = models.score(target, fitted, rows).selectExpr(*MOMENT, "predicted AS before_saving")
-    after = models.score(target, models.load(target), rows).where("split IS NOT NULL")
     tally = Tally(samples="true", changed_by_reload="(abs(predicted - before_saving) < 1e-6) IS NOT TRUE")
-    compared = tally.watch(join_series(after, before, MOMENT, "left"))
-    samples = materialize(compared.selectExpr(*MOMENT, "split", "power AS actual", "predicted"))
+    compared = tally.watch(union_batches(concurrently(run.spark, *(partial(fit_and_reload, one) for one in prepared))))
+    samples = materialize(compared.selectExpr(*keys, "date_time", "split", "power AS actual", "predicted"))
     run.report(**tally.counts())
     if run.figures["changed_by_reload"]:
-        raise RuntimeError(f"The saved model {target.model_name} does not predict what the fitted one did.")
+        raise RuntimeError("The saved model does not predict what the fitted one did.")
 
     concurrently(
         run.spark,
-        lambda: export_backtest(run, materialize(backtest_rows(with_position(samples, PROVINCE_SERIES), ["province"]))),
-        lambda: _report_scores(run, "training", samples, ["province", "split"]),
-        lambda: _export_curve(run, "fitted_curve", _smoothed(samples, target)),
+        lambda: export_backtest(run, materialize(backtest_rows(with_position(samples, Series(keys)), keys))),
+        lambda: _report_scores(run, "training", samples, [*keys, "split"]),
+        lambda: _export_curve(run, "fitted_curve", samples, prepared[0].target),
     )
     return samples
 
 
 def _forecast_run(
-    run: JobRun, models: DailyModels, target: Target, period: Period, version: int | None, keep_unlabelled: bool
+    run: JobRun, ready: Sequence[tuple[DailyModel, Model]], keys: tuple[str, ...], period: Period, keep_unlabelled: bool
 ) -> DataFrame:
-    model = models.load(target, version)
-    scored = models.score(target, model, models.times(target, period.widen(days_before=HISTORY_DAYS)))
-    curve = attach_labels(scored.where(period.covers()), models.labels(target, period), "actual")
-    curve = curve.select(*MOMENT, "version", "actual", "predicted")
-    curve = materialize(curve if keep_unlabelled else curve.where("actual IS NOT NULL"))
-
-    weather = models.drivers(target.technology).where(period.covers())
-    drift = training.drift_report(model["distribution"].drop("technology"), curve, weather, ["province"])
+    curves = union_batches(attach_labels(_curve(daily, model, period), daily.labels, "actual") for daily, model in ready)
+    curves = curves.select(*keys, "date_time", "version", "actual", "predicted")
+    curves = materialize(curves if keep_unlabelled else curves.where("actual IS NOT NULL"))
+
+    drivers = (daily.weather.drivers.withColumn("technology", F.lit(daily.target.technology)) for daily, _ in ready)
+    baseline = union_batches(model["distribution"] for _, model in ready).drop(*set(FLEET) - set(keys))
+    drift = training.drift_report(baseline, curves, union_batches(drivers).where(period.covers()), keys)
     forecast, *_ = concurrently(
         run.spark,
-        lambda: _export_curve(run, "forecast", _smoothed(curve, target)),
-        lambda: _report_scores(run, "forecast", metrics.complete_pairs(curve), ["province"]),
+        lambda: _export_curve(run, "forecast", curves, ready[0][0].target),
+        lambda: _report_scores(run, "forecast", metrics.complete_pairs(curves), keys),
         lambda: run.publish("drift", drift, "csv"),
     )
     return forecast
 
 
-def _smoothed(curve: DataFrame, target: Target) -> DataFrame:
-    """The published wind curve gains ``smoothed``. A solar one does not: smoothing would leak power into the night."""
-    if target != DAY_AHEAD_WIND:
-        return curve
-    return materialize(smoothing.smooth_gaussian(curve, PROVINCE_SERIES, "predicted", "smoothed"))
+def _smoothed(curve: DataFrame, *keys: str) -> DataFrame:
+    """Add ``smoothed`` to a wind curve. A solar one is never smoothed, which would leak power into the night."""
+    return smoothing.smooth_gaussian(curve, Series(("province", *keys)), "predicted", "smoothed")
+
+
+def _side_by_side(curves: DataFrame, how: str) -> DataFrame:
+    """Both technologies' curves as they are published: smoothed wind, and solar joined to it."""
+    wind_curve = _smoothed(curves.where("technology = 'wind'")).selectExpr(*MOMENT, f"smoothed AS {WIND_PREDICTION}")
+    solar_curve = curves.where("technology = 'solar'").selectExpr(*MOMENT, f"predicted AS {SOLAR_PREDICTION}")
+    return join_series(wind_curve, solar_curve, MOMENT, how)
 
 
-def _export_curve(run: JobRun, name: str, curve: DataFrame) -> DataFrame:
-    run.publish(name, curve.orderBy("date_time", "province"), "csv")
+def _export_curve(run: JobRun, name: str, curve: DataFrame, target: Target) -> DataFrame:
+    """Write a curve as CSV in time order. One of day-ahead wind alone is written, and returned, with ``smoothed``."""
+    exported = curve
+    if "technology" in curve.columns:
+        exported = _side_by_side(curve, "full")
+    elif (target.technology, target.trade_type) == ("wind", "ahead"):
+        exported = curve = materialize(_smoothed(curve, *(["version_diff"] if target.for_all_leads else [])))
+    run.publish(name, exported.orderBy("date_time", "province"), "csv")
     return curve
 
 
@@ -184,21 +236,103 @@ def realtime_wind_forecast(
     return forecast.drop("version")
 
 
-def _coming_days(inputs: Inputs, store: ModelStore, run_time: datetime, weather_period: Period) -> list[DataFrame]:
-    """Each technology's curve from the run date on."""
-    learned, coming = Period.resolve(run_time.date(), *TRAINING_DAYS), Period(start=run_time.date())
-    scored = coming.widen(days_before=HISTORY_DAYS)
-    targets = [Target(technology) for technology in TECHNOLOGIES]
-    untrained = [target for target in targets if not store.exists(target.model_name)]
-    models = DailyModels(inputs, store, targets, scored.hull(learned) if untrained else scored, weather_period)
+@variant_of(daily_job, "model_type")
+def daily_tree_forecast(spark: SparkSession, data: Data, *, mode: str = Mode.REFRESH, **options: object) -> DataFrame:
+    """Train boosted trees for wind and solar, and forecast the recent and the coming days with the saved ones."""
+    return daily_job(spark, data, mode=mode, model_type="trees", **{**_ONWARD, **options})
+
+
+@variant_of(daily_job, "scope")
+def province_weather_forecast(spark: SparkSession, data: Data, *, mode: str = Mode.REFRESH, **options: object) -> DataFrame:
+    """Train and forecast wind and solar from each province's mean weather, which needs no site capacities or graph."""
+    return daily_job(spark, data, mode=mode, scope="province", **{**_ONWARD, **options})
+
+
+@variant_of(daily_job, "weighted")
+def weighted_weather_forecast(
+    spark: SparkSession,
+    data: Data,
+    *,
+    mode: str = Mode.REFRESH,
+    scope: str | None = None,
+    training_days: Days = (None, -3),
+    forecast_days: Days = (-2, None),
+    out_dir: str | None = None,
+    **options: object,
+) -> DataFrame:
+    """Train and forecast wind and solar from pre-weighted weather, at one ``scope`` or separately at each.
 
-    def forecast(target: Target) -> DataFrame:
-        if target in untrained:
-            models.retrain(target, learned)
-        curve = models.score(target, models.load(target), models.times(target, scored).drop("version"))
-        return _smoothed(materialize(curve.where(coming.covers())), target)
+    That feed keeps only its last days, so all but two of them are learned from. Each scope writes to its own folder
+    within ``out_dir``.
+    """
+    options = {**_ONWARD, "mode": mode, "training_days": training_days, "forecast_days": forecast_days, **options}
+
+    def forecast(one: str) -> DataFrame:
+        rows = daily_job(spark, data, scope=one, weighted=True, out_dir=out_dir and f"{out_dir}/{one}", **options)
+        return rows.select("province", F.lit(one).alias("meteo_scope"), *rows.columns[1:])
 
-    return concurrently(inputs.spark, *(partial(forecast, target) for target in targets))
+    return union_batches(concurrently(spark, *(partial(forecast, one) for one in ([scope] if scope else SCOPES))))
+
+
+def daily_lead_forecast(
+    spark: SparkSession,
+    data: Data,
+    *,
+    mode: str = Mode.REFRESH,
+    lead: int = DAILY_LEADS[1],
+    run_time: datetime = RUN_TIME,
+    training_days: Days = TRAINING_DAYS,
+    forecast_days: Days = OPEN_FORECAST_DAYS,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Train the wind model on weather that is ``lead`` days old, and forecast every time at each lead up to that.
+
+    Each lead is scored from its own weather alone. In 'train' mode the training days are scored instead. A model saved
+    for another greatest lead is refused. Exports ``forecast``, and ``forecast_scorecard`` per province and lead.
+    """
+    days = {"training_days": training_days, "forecast_days": forecast_days}
+    with JobRun(spark, "daily_lead_forecast", out_dir, mode=mode, lead=lead, run_time=run_time, **days) as run:
+        mode, target = Mode(mode), Target("wind", feed=Feed(lead=lead), for_all_leads=True)
+        learned, wanted = (Period.resolve(run_time.date(), *ends) for ends in days.values())
+        wanted = learned if mode is Mode.TRAIN else wanted
+        run.parameters.update(training_period=learned, forecast_period=wanted)
+        inputs = Inputs.of(spark, data)
+        store = daily_store(inputs, model_dir)
+        trains = mode is not Mode.PREDICT or not store.exists(target.model_name)
+        period = wanted.widen(days_before=HISTORY_DAYS).hull(learned if trains else wanted)
+
+        leads = SiteWeather.by_lead(inputs, "wind", period, (0, lead))
+        labels, *weather = concurrently(
+            spark,
+            lambda: materialize(datasets.labels(inputs, ["wind"], period=period)),
+            *(partial(city_weather, site_weather, "wind") for site_weather in leads.values()),
+        )
+        oldest = DailyModel(target, inputs, store, weather[-1], weather[-1].times, labels)
+        if trains:
+            oldest.train(learned)
+        run.report(trained=trains)
+        model = oldest.load(learned.end)
+        curves = union_batches(
+            _curve(replace(oldest, weather=own, times=own.times), model, wanted).withColumn("version_diff", F.lit(days_old))
+            for days_old, own in zip(leads, weather)
+        )
+        keys = ("province", "version_diff")
+        curves = materialize(attach_labels(curves, labels, "actual").select(*keys, "date_time", "version", "actual", "predicted"))
+        forecast, _ = concurrently(
+            spark,
+            lambda: _export_curve(run, "forecast", curves, target),
+            lambda: _report_scores(run, "forecast", metrics.complete_pairs(curves), keys),
+        )
+        return forecast
+
+
+def coming_days(inputs: Inputs, run_time: datetime, model_dir: str | None) -> DataFrame:
+    """The saved daily models' forecast from the run date on, as a new version of the store; materialized."""
+    learned, coming = Period.resolve(run_time.date(), *TRAINING_DAYS), Period(start=run_time.date())
+    ready = saved_models([Target(name) for name in TECHNOLOGIES], inputs, model_dir, learned, coming)
+    curves = materialize(union_batches(_curve(daily, model, coming) for daily, model in ready))
+    return materialize(layouts.format_publication(_side_by_side(curves, "left"), datasets.fleet(inputs), run_time))
 
 
 def day_ahead_publication(
@@ -206,7 +340,6 @@ def day_ahead_publication(
     data: Data,
     *,
     run_time: datetime = RUN_TIME,
-    weather_period: Period = ALL_TIME,
     out_dir: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
@@ -216,38 +349,17 @@ def day_ahead_publication(
     """
     with JobRun(spark, "day_ahead_publication", out_dir, run_time=run_time) as run:
         inputs = Inputs.of(spark, data)
-        wind_curve, solar_curve = _coming_days(inputs, daily_store(inputs, model_dir), run_time, weather_period)
-        curves = layouts.merge_predictions(
-            wind_curve.selectExpr(*MOMENT, f"smoothed AS {WIND_PREDICTION}"),
-            solar_curve.selectExpr(*MOMENT, f"predicted AS {SOLAR_PREDICTION}"),
-            keys=MOMENT,
-        )
-        rows = materialize(layouts.format_publication(curves, datasets.fleet(inputs), run_time))
-
-        store = ForecastStore(run, inputs)
+        rows, store = concurrently(spark, partial(coming_days, inputs, run_time, model_dir), partial(ForecastStore, run, inputs))
         supplied = dict.fromkeys((*PREDICTIONS, "version_diff", "update_time"), F.lit(True))
         records = rows.withColumn("version_diff", lead_days())
-        merged = mutations.upsert_by_key(store.forecasts(), records, FORECAST_KEY, supplied, ["version"])
+        days = days_in(dated(records))
+        merged = mutations.upsert_by_key(store.forecasts(days), records, FORECAST_KEY, supplied, ["version"])
         tally = Tally(rows_inserted="status = 'inserted'", rows_updated="status = 'updated'")
-        store.table.replace(tally.watch(merged).drop("status"))
+        store.write(days, tally.watch(merged))
         run.report(**tally.counts())
         return rows
 
 
-def learned_attention_report(
-    spark: SparkSession, data: Data, *, run_time: datetime = RUN_TIME, model_dir: str | None = None
-) -> DataFrame:
-    """Explain the saved wind model over all its province's times: which sites and which history steps drive it.
-
-    See :func:`heliovane.models.wind.explain` for the rows. A model that is absent is trained first.
-    """
-    inputs = Inputs.of(spark, data)
-    models = DailyModels(inputs, daily_store(inputs, model_dir), [DAY_AHEAD_WIND])
-    if not models.store.exists(DAY_AHEAD_WIND.model_name):
-        models.retrain(DAY_AHEAD_WIND, Period.resolve(run_time.date(), *TRAINING_DAYS))
-    return wind.explain(models.load(DAY_AHEAD_WIND), models.features["wind"])
-
-
 def power_curve_forecast(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """The daily wind job with the cubic power curve as its model, the baseline that any other model must beat.
 
@@ -266,7 +378,7 @@ def power_curve_forecast(spark: SparkSession, data: Data, *, out_dir: str | None
         scores = metrics.regression_metrics(days, ["province", "info_date"], ("business_accuracy", "bias", "mae"))
         forecast, _ = concurrently(
             spark,
-            lambda: _export_curve(run, "forecast", _smoothed(curve, DAY_AHEAD_WIND)),
+            lambda: _export_curve(run, "forecast", curve, Target("wind")),
             lambda: run.publish("daily_scores", scores, "csv"),
         )
         return forecast.select(*MOMENT, "version", "predicted", "smoothed", "actual")

@@ -3,47 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from datetime import date
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliovane.models import solar, wind
-from heliovane.models.store import ModelStore
-from heliovane.operators import anomalies, gaps, limits, market, training
+from heliovane.models import pooled, wind
+from heliovane.models.pooled import Model, PooledRidge, PooledTrees
+from heliovane.models.store import FeatureMismatchError, ModelStore, check_cutoff
+from heliovane.operators import anomalies, gaps, market, training
 from heliovane.operators.anomalies import FLEET
-from heliovane.operators.features import MOMENT, WEATHER_FEATURES
-from heliovane.operators.joins import attach, join_series, union_batches
+from heliovane.operators.features import MOMENT, TIME_FEATURES
+from heliovane.operators.joins import join_series, union_batches
 from heliovane.operators.metrics import DEFAULT_LOSS
 from heliovane.operators.sequences import WINDOW_STEPS
-from heliovane.operators.sites import SITE, representative_sites
+from heliovane.operators.sites import SITE
 from heliovane.operators.weather import PROVINCE_SERIES
-from heliovane.periods import ALL_TIME, Period
+from heliovane.periods import Period
 from heliovane.plans import datasets
-from heliovane.plans.datasets import SiteWeather
+from heliovane.plans.feeds import WEIGHTED_MEASURES, Feed, FleetWeather
 from heliovane.session import concurrently, materialize
 from heliovane.sources.inputs import Inputs
-from heliovane.sources.schemas import DRIVING_MEASURE
+from heliovane.sources.schemas import AREA_MEASURES, TECHNOLOGIES
 
-FORECASTERS = {"wind": wind, "solar": solar}
+MODEL_TYPES = ("ridge", "trees")
 DAY_AHEAD_SERIES = tuple(f"{metric}_ahead" for metric in market.METRICS)
-_LEARNED_FROM = ("station_forecasts", "sites", "market_rows", "monthly_capacity")
+_LEARNED_FROM = ("station_forecasts", "weighted_forecasts", "sites", "market_rows", "monthly_capacity")
 
 
 @dataclass(frozen=True)
 class Target:
-    """What a daily model forecasts, and which market series it may read beside the weather."""
+    """What a daily model forecasts, of what type it is, and which weather and market series it reads.
+
+    A model ``for_all_leads`` learns from the weather of its feed's lead and serves every lead up to that.
+    """
 
     technology: str
     trade_type: str = "ahead"
     market_features: tuple[str, ...] = ()
+    model_type: str = "ridge"
+    feed: Feed = Feed()
+    for_all_leads: bool = False
 
     def __post_init__(self) -> None:
-        if self.technology not in FORECASTERS:
-            raise ValueError(f"Unknown technology {self.technology!r}; expected one of {sorted(FORECASTERS)}.")
-        if self.trade_type not in market.TRADE_TYPES:
-            raise ValueError(f"Unknown trade type {self.trade_type!r}; expected one of {market.TRADE_TYPES}.")
+        for name, known in (("technology", TECHNOLOGIES), ("trade_type", market.TRADE_TYPES), ("model_type", MODEL_TYPES)):
+            if getattr(self, name) not in known:
+                raise ValueError(f"Unknown {name} {getattr(self, name)!r}; expected one of {known}.")
         # A series may be a feature only if it is published before the output that is being forecast.
         known_in_time = DAY_AHEAD_SERIES if self.trade_type == "realtime" else ()
         if unusable := [name for name in self.market_features if name not in known_in_time]:
@@ -54,27 +62,41 @@ class Target:
     @property
     def model_name(self) -> str:
         """The name under which the model is saved."""
-        return f"{market.POWER_METRIC[self.technology]}-{self.trade_type}-by_day"
+        weather = f"weighted_{self.feed.scope}" if self.feed.weighted else self.feed.scope
+        task = "by_lead" if self.for_all_leads else "by_day"
+        return f"{market.POWER_METRIC[self.technology]}-{self.trade_type}-{task}-{weather}-{self.model_type}"
+
+    @property
+    def pooled_forecaster(self) -> PooledRidge | PooledTrees | None:
+        """The forecaster if it reads pooled weather, or None for the wind model, which weighs the sites itself."""
+        technology, feed = self.technology, self.feed
+        if feed.has_sites:
+            ridge = None if technology == "wind" else pooled.CITY_RIDGE[technology]
+            return ridge if self.model_type == "ridge" else PooledTrees(pooled.tree_features(technology))
+        if self.model_type == "ridge":
+            return (pooled.WEIGHTED_RIDGE if feed.weighted else pooled.PROVINCE_RIDGE)[technology]
+        return PooledTrees((*(WEIGHTED_MEASURES[technology] if feed.weighted else AREA_MEASURES), *TIME_FEATURES[technology]))
 
     @property
     def features(self) -> tuple[str, ...]:
         """The model's features, in order."""
-        return (*FORECASTERS[self.technology].FEATURES, *self.market_features)
+        return (*(self.pooled_forecaster.features if self.pooled_forecaster else wind.FEATURES), *self.market_features)
 
     @property
-    def warm_up(self) -> int:
-        """The rows at a series' start that only serve as history. Real-time series are too short to spare any."""
-        return WINDOW_STEPS - 1 if self == DAY_AHEAD_WIND else 0
+    def is_backtested(self) -> bool:
+        """Whether samples need a full day of history and the newest are held out. Other models learn from all rows."""
+        return self.pooled_forecaster is None and self.trade_type == "ahead" and not self.for_all_leads
 
 
 DAY_AHEAD_WIND = Target("wind")
 
 
-def _weighted_samples(flagged: DataFrame, warm_up: int) -> DataFrame:
-    """Split and weight the unflagged rows that follow each series' first ``warm_up``; those stay as history."""
+def _weighted_samples(flagged: DataFrame, target: Target) -> DataFrame:
+    """Split and weight the unflagged rows. Those that only serve as history get neither a split nor a weight."""
+    warm_up, hold_out = (WINDOW_STEPS - 1, training.HOLD_OUT) if target.is_backtested else (0, Fraction(0))
     numbered = datasets.numbered_clean_labels(flagged)
     samples = numbered.withColumns({name: F.col(name) - warm_up for name in ("position", "length")})
-    split = training.recency_weights(training.temporal_split(samples.where("length > 0")))
+    split = training.recency_weights(training.temporal_split(samples.where("length > 0"), hold_out))
     is_sample, weight = F.col("position") >= 0, F.col("weight") * DEFAULT_LOSS.power_weight("power")
     return split.withColumns({"split": F.when(is_sample, F.col("split")), "weight": F.when(is_sample, weight)})
 
@@ -84,115 +106,103 @@ def daily_store(inputs: Inputs, model_dir: str | None) -> ModelStore:
     return ModelStore.at(model_dir, inputs, _LEARNED_FROM)
 
 
-class DailyModels:
-    """The features and labels of one run, built once, and the model store that they are trained into and scored from.
-
-    Both are kept for the dates of ``period``. The weather behind the features is read for ``weather_period``.
-    """
-
-    def __init__(
-        self,
-        inputs: Inputs,
-        store: ModelStore,
-        targets: Sequence[Target],
-        period: Period = ALL_TIME,
-        weather_period: Period = ALL_TIME,
-        lead: int | None = None,
-    ) -> None:
-        self.inputs = inputs
-        self.store = store
-        self.period = period
-        technologies = [target.technology for target in targets]
-        self.weather, *labels = concurrently(
+@dataclass(frozen=True)
+class DailyModel:
+    """One target with the weather and labels of a run, and the store that it is trained into and scored from."""
+
+    target: Target
+    inputs: Inputs
+    store: ModelStore
+    weather: FleetWeather
+    times: DataFrame
+    labels: DataFrame
+
+    @classmethod
+    def prepare(cls, targets: Sequence[Target], inputs: Inputs, store: ModelStore, period: Period) -> list[DailyModel]:
+        """Read the dates of ``period`` once for some targets that differ only in their technology."""
+        first, technologies = targets[0], [target.technology for target in targets]
+        weather, labels = concurrently(
             inputs.spark,
-            partial(SiteWeather.for_features, inputs, technologies, weather_period, lead),
-            *(partial(self._build_labels, target) for target in targets),
+            partial(first.feed.load, inputs, technologies, period),
+            lambda: materialize(datasets.labels(inputs, technologies, first.trade_type, period)),
         )
-        features = concurrently(inputs.spark, *(partial(self._build_features, name) for name in technologies))
-        self.features = dict(zip(technologies, features))
-        self._labels = dict(zip(targets, labels))
-        self._times = {target: self._build_times(target) for target in targets}
-
-    def _build_labels(self, target: Target) -> DataFrame:
-        return materialize(datasets.labels(self.inputs, [target.technology], target.trade_type, self.period))
-
-    def _build_features(self, technology: str) -> DataFrame:
-        # Times that only some cities have are kept: their weather fills the gaps that training rows would have.
-        rows = self.weather.features(technology, complete_only=False).where(self.period.covers())
-        described = (*SITE, "date_time", "version", "complete", "capacity", "site_rank", "n_sites")
-        return materialize(rows.select(*described, *WEATHER_FEATURES[technology]))
-
-    def _build_times(self, target: Target) -> DataFrame:
-        complete = self.features[target.technology].where("complete")
-        times = complete.groupBy(*MOMENT).agg(F.max("version").alias("version"))
-        return self._with_market(times, target.market_features) if target.market_features else times
-
-    def _with_market(self, times: DataFrame, names: Sequence[str]) -> DataFrame:
-        series = datasets.market_series(self.inputs, self.period)
-        aligned = market.align_market_series(series, trade_types=["ahead"]).select(*MOMENT, *names)
-        joined = materialize(join_series(times, aligned, MOMENT, "left"))
-        return materialize(gaps.interpolate_linear(joined, PROVINCE_SERIES, names, fill_leading=names))
-
-    def times(self, target: Target, period: Period) -> DataFrame:
-        """Each province's complete times, with their newest weather ``version`` and the gap-filled market features."""
-        return self._times[target].where(period.covers())
-
-    def drivers(self, technology: str) -> DataFrame:
-        """The fleet's ``driver`` over time, read off the features of its representative city."""
-        chosen = representative_sites(self.weather.sites).where(F.col("technology") == technology)
-        rows = attach(self.features[technology], chosen, SITE, "inner")
-        return rows.select(*FLEET, "date_time", anomalies.as_driver(DRIVING_MEASURE[technology])).dropna()
-
-    def labels(self, target: Target, period: Period) -> DataFrame:
-        """The target's ``power``."""
-        return self._labels[target].where(period.covers())
-
-    def training_rows(self, target: Target, period: Period) -> DataFrame:
+
+        def of(target: Target) -> DailyModel:
+            own = weather[target.technology]
+            times = _with_market(own.times, inputs, target.market_features, period)
+            return cls(target, inputs, store, own, times, labels.where(F.col("technology") == target.technology))
+
+        return [of(target) for target in targets]
+
+    def training_rows(self, period: Period) -> DataFrame:
         """The clean labels of the period, with their ``split`` and ``weight``; materialized.
 
         Only 'train' rows have a positive weight, by recency and by power. Rows without a split are not samples.
         """
-        power = anomalies.filter_training_rows(self.labels(target, period))
-        drivers, key = self.drivers(target.technology), [*FLEET, "date_time"]
-        if target.trade_type == "ahead":
-            rows = _weighted_samples(self._flag(join_series(power, drivers, key)), target.warm_up)
+        target, power = self.target, anomalies.filter_training_rows(self.labels.where(period.covers()))
+        needs_driver = target.trade_type == "ahead" and target.feed.has_sites
+        if target.for_all_leads or not needs_driver:
+            power = join_series(power, self.times, MOMENT, "left_semi")
+        candidates = materialize(join_series(power, self.weather.drivers, MOMENT, "inner" if needs_driver else "left"))
+        flagged = anomalies.detect_anomalies(candidates, datasets.fleet(self.inputs))
+        if needs_driver:
+            rows = _weighted_samples(flagged, target)
         else:
-            times = self.times(target, period)
-            candidates = join_series(join_series(power, times, MOMENT, "left_semi"), drivers, key, "left")
-            flagged = materialize(self._flag(candidates))
             # Flagged rows stay, unweighted, so that a province with no other rows still gets a model.
-            rows = union_batches([_weighted_samples(flagged, target.warm_up), flagged.where("anomaly")])
-            rows = join_series(rows, times, MOMENT)
-        kept = (*key, "power", "driver", "split", "weight", *target.market_features)
+            flagged = materialize(flagged)
+            rows = union_batches([_weighted_samples(flagged, target), flagged.where("anomaly")])
+        rows = join_series(rows, self.times, MOMENT) if target.market_features else rows
+        kept = (*FLEET, "date_time", "power", "driver", "split", "weight", *target.market_features)
         return materialize(rows.select(*kept).fillna(0.0, ["weight"]))
 
-    def _flag(self, candidates: DataFrame) -> DataFrame:
-        return anomalies.detect_anomalies(materialize(candidates), datasets.fleet(self.inputs))
-
-    def train(self, target: Target, rows: DataFrame, period: Period) -> Mapping[str, DataFrame]:
-        """Fit the target's model and save it with the distribution of its labels. Returns the model as fitted."""
-        features = self.features[target.technology]
-        nodes = self.weather.nodes([target.technology])
+    def train(self, period: Period, rows: DataFrame | None = None) -> Model:
+        """Fit the model on the period's training rows, and save it with its areas, origin and label distribution."""
+        target, forecaster = self.target, self.target.pooled_forecaster
+        rows = self.training_rows(period) if rows is None else rows
+        if forecaster:
+            fit = partial(forecaster.fit, rows, self.weather.pooled)
+        else:
+            fit = partial(wind.fit, rows, self.weather.features, self.weather.nodes)
         fitted, snapshot = concurrently(
             self.inputs.spark,
-            lambda: FORECASTERS[target.technology].fit(rows, features, nodes, target.market_features),
+            partial(fit, target.market_features),
             lambda: materialize(training.distribution_snapshot(rows.where("split = 'train'"), FLEET)),
         )
-        self.store.save(target.model_name, target.features, {**fitted, "distribution": snapshot}, period=period)
+        parts = {**fitted, "distribution": snapshot, "areas": self._areas(rows)}
+        origin = {"period": period, "feed": asdict(target.feed), "forecaster": forecaster and asdict(forecaster)}
+        self.store.save(target.model_name, target.features, parts, trained_until=period.end, **origin)
         return fitted
 
-    def load(self, target: Target, version: int | None = None) -> Mapping[str, DataFrame]:
-        """The target's saved model. It is an error if that was trained on other features."""
-        return self.store.load(target.model_name, target.features, version).tables()
+    def load(self, cutoff: date | None, version: int | None = None) -> Mapping[str, DataFrame]:
+        """The saved model. It is an error if that knows other features, weather or areas, or labels after ``cutoff``."""
+        name, feed = self.target.model_name, asdict(self.target.feed)
+        saved = self.store.load(name, self.target.features, version)
+        if saved.details["feed"] != feed:
+            raise FeatureMismatchError(f"The model {name} was trained on {saved.details['feed']}, not on {feed}.")
+        check_cutoff(saved, cutoff)
+        model = saved.tables()
+        both = model["areas"].unionByName(self._areas(model["areas"]))
+        if odd := both.groupBy(*SITE).count().where("count = 1").drop("count").orderBy(*SITE).take(5):
+            raise FeatureMismatchError(f"The areas with weather differ from those of the saved model {name}: {odd}.")
+        return model
+
+    def score(self, model: Model, times: DataFrame) -> DataFrame:
+        """Add ``predicted``, within its physical limits, to the times of every province that the model knows."""
+        if forecaster := self.target.pooled_forecaster:
+            scored = forecaster.predict(model, times, self.weather.pooled, self.target.market_features)
+        else:
+            scored = wind.predict(model, times, self.weather.features, self.target.market_features)
+        return datasets.within_limits(scored, self.target.technology, self.inputs)
 
-    def retrain(self, target: Target, period: Period) -> None:
-        """Clean the period's labels, and fit and save the target's model on them."""
-        self.train(target, self.training_rows(target, period), period)
+    def _areas(self, provinces: DataFrame) -> DataFrame:
+        observed = self.weather.nodes.where("observed").select(*SITE)
+        return observed.join(provinces.select("province").distinct(), "province", "left_semi")
 
-    def score(self, target: Target, model: Mapping[str, DataFrame], times: DataFrame) -> DataFrame:
-        """Add ``predicted``, within its physical limits, to the times of every province that the model knows."""
-        forecaster = FORECASTERS[target.technology]
-        scored = forecaster.predict(model, times, self.features[target.technology], target.market_features)
-        if target.technology == "wind":
-            return limits.clip_power(scored, datasets.fleet(self.inputs), "predicted")
-        return limits.mask_solar_night(scored, self.inputs.read("sites"), "predicted").drop("night")
+
+def _with_market(times: DataFrame, inputs: Inputs, names: Sequence[str], period: Period) -> DataFrame:
+    """Add some day-ahead series to the times, with their gaps filled."""
+    if not names:
+        return times
+    aligned = market.align_market_series(datasets.market_series(inputs, period), trade_types=["ahead"])
+    joined = materialize(join_series(times, aligned.select(*MOMENT, *names), MOMENT, "left"))
+    return materialize(gaps.interpolate_linear(joined, PROVINCE_SERIES, names, fill_leading=names))

@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from functools import cached_property
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliovane.operators import anomalies, features, market, sequences, training, versions, weather
+from heliovane.operators import anomalies, features, limits, market, sequences, training, versions, weather
+from heliovane.operators.anchors import CONTEXT_DAYS, read_anchored
 from heliovane.operators.anomalies import DEFAULT_RULES, FLEET, FLEET_SERIES, Rules
 from heliovane.operators.gaps import normalize_missing
-from heliovane.operators.joins import attach, join_series
+from heliovane.operators.joins import attach, is_broadcast, join_series
 from heliovane.operators.layouts import by_technology
-from heliovane.operators.limits import wind_fleet
 from heliovane.operators.series import with_position
 from heliovane.operators.sites import SITE, plants, representative_sites, site_coverage
 from heliovane.periods import ALL_TIME, Period
@@ -43,7 +43,14 @@ def labels(
 
 def fleet(inputs: Inputs) -> DataFrame:
     """The installed wind capacity of each province where it is known."""
-    return wind_fleet(inputs.read("monthly_capacity"))
+    return limits.wind_fleet(inputs.read("monthly_capacity"))
+
+
+def within_limits(scored: DataFrame, technology: str, inputs: Inputs) -> DataFrame:
+    """Hold a technology's ``predicted`` power to what is physically possible."""
+    if technology == "wind":
+        return limits.clip_power(scored, fleet(inputs), "predicted")
+    return limits.mask_solar_night(scored, inputs.read("sites"), "predicted").drop("night")
 
 
 def stored_forecasts(inputs: Inputs) -> DataFrame:
@@ -73,9 +80,41 @@ def configured_stations(
     inputs: Inputs, measures: Sequence[str], period: Period = ALL_TIME, leads: tuple[int, int] | None = None
 ) -> DataFrame:
     """Among the rows of configured cities, the latest forecast per station and time, or that at each of ``leads``."""
-    rows = versions.filter_forecast_window(inputs.read("station_forecasts"), valid=period, sites=inputs.read("sites"))
-    chosen = versions.latest_forecast(rows) if leads is None else versions.forecast_by_lead(rows, *leads)
-    return normalize_missing(chosen, measures)
+    return _stations_at(inputs, measures, leads, period.covers(), None)
+
+
+def _stations_at(
+    inputs: Inputs, measures: Sequence[str], leads: tuple[int, int] | None, when: Column, places: DataFrame | None
+) -> DataFrame:
+    """:func:`configured_stations` at the times that meet a condition, for all places or those of a table of keys."""
+    rows, sites = inputs.read("station_forecasts").where(when), inputs.read("sites").select(*SITE)
+    keys, newest = versions.STATION_TIME, ("version", *versions.REVISION)
+    if leads is not None:
+        rows, keys, newest = rows.where(F.col("version_diff").between(*leads)), (*keys, "version_diff"), versions.REVISION
+    if places is not None:
+        # A station's rows may name several places, and all of them compete for its newest forecast.
+        stations = rows.select("station_code", *places.columns).distinct().join(places, places.columns, "left_semi")
+        stations = materialize(stations.select("station_code"))
+        rows = rows.limit(0) if stations.isEmpty() else rows.join(stations, "station_code", "left_semi")
+    if not is_broadcast(sites):
+        # The site filter will need a shuffle, so it gets one row per place instead of every issue and revision.
+        rows = versions.latest_revision(rows, (*keys, *SITE), newest)
+    chosen = versions.latest_revision(versions.filter_forecast_window(rows, sites=sites), keys, newest)
+    return normalize_missing(_among(chosen, places), measures)
+
+
+def _among(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else attach(rows, keys, keys.columns, "left_semi")
+
+
+def province_means(inputs: Inputs, period: Period) -> DataFrame:
+    """Each province's mean weather, at enough times to fill every gap of the period."""
+
+    def read(when: Column, provinces: DataFrame | None) -> DataFrame:
+        stations = _stations_at(inputs, AREA_MEASURES, None, when, provinces)
+        return weather.province_mean(stations, AREA_MEASURES).drop("n_stations", "version_diff")
+
+    return read_anchored(read, inputs.read("sites").select("province").distinct(), AREA_MEASURES, period)
 
 
 def weighted_areas(inputs: Inputs, period: Period = ALL_TIME) -> DataFrame:
@@ -85,35 +124,67 @@ def weighted_areas(inputs: Inputs, period: Period = ALL_TIME) -> DataFrame:
     return normalize_missing(latest, AREA_MEASURES)
 
 
+def anchored_areas(inputs: Inputs, rows: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
+    """Of ``rows`` derived from the pre-weighted feed, enough to fill every gap of the period in each of their doubles."""
+    measures = [name for name, kind in rows.dtypes if kind == "double"]
+    series = inputs.read("weighted_forecasts").select(*keys).distinct()
+    return read_anchored(lambda when, areas: _among(rows.where(when), areas), series, measures, period)
+
+
 def morning_issues(inputs: Inputs, issued: Period = ALL_TIME) -> DataFrame:
     """The long-range forecast of the configured cities' stations, per morning issue."""
     rows = versions.filter_forecast_window(inputs.read("extended_forecasts"), issued=issued, sites=inputs.read("sites"))
     return normalize_missing(versions.forecast_by_issue(rows), EXTENDED_MEASURES)
 
 
+def _site_means(inputs: Inputs, measures: Sequence[str], period: Period, leads: tuple[int, int] | None) -> DataFrame:
+    series = inputs.read("sites").select(*SITE)
+    if leads is not None:
+        series = series.withColumn("version_diff", F.explode(F.sequence(*map(F.lit, leads))))
+
+    def read(when: Column, places: DataFrame | None) -> DataFrame:
+        cities = _stations_at(inputs, measures, leads, when, places).groupBy(*series.columns, "date_time")
+        return cities.agg(F.max("version").alias("version"), *map(weather.station_mean, measures))
+
+    return read_anchored(read, series, measures, period)
+
+
 class SiteWeather:
     """The cities' weather for one run.
 
     The raw feed, by far the largest table, is read once and reduced to city means, which are kept in the shared
     folder. Everything else that a run needs is derived from those. They come from the latest forecasts, or with
-    ``lead`` from those that were issued that many days ahead.
+    ``lead`` from those that were issued that many days ahead. Grids and features cover the dates of ``period``, and
+    equal the same dates of a run over all time.
     """
 
-    def __init__(
-        self, inputs: Inputs, measures: Sequence[str], period: Period = ALL_TIME, lead: int | None = None
-    ) -> None:
+    def __init__(self, inputs: Inputs, means: DataFrame, measures: Sequence[str], period: Period) -> None:
         self.inputs = inputs
-        self.measures = list(dict.fromkeys(measures))
-        stations = configured_stations(inputs, self.measures, period, None if lead is None else (lead, lead))
-        means = weather.site_mean(stations, self.measures)
-        self.means = materialize(means.select(*SITE, "date_time", "version", *self.measures))
+        self.means = means
+        self.measures = measures
+        self.period = period
         self._sites: DataFrame | None = None
         self._lock = Lock()
 
+    @classmethod
+    def read(cls, inputs: Inputs, measures: Sequence[str], period: Period = ALL_TIME, lead: int | None = None) -> SiteWeather:
+        """With these measures."""
+        measures = list(dict.fromkeys(measures))
+        means = _site_means(inputs, measures, period, None if lead is None else (lead, lead))
+        return cls(inputs, means.drop("version_diff"), measures, period)
+
+    @classmethod
+    def by_lead(cls, inputs: Inputs, technology: str, period: Period, leads: tuple[int, int]) -> dict[int, SiteWeather]:
+        """For a technology's features, the weather of each lead in a range, from one pass over the feed."""
+        measures = features.MEASURES[technology]
+        means = _site_means(inputs, measures, period, leads)
+        days = range(leads[0], leads[1] + 1)
+        return {lead: cls(inputs, means.where(f"version_diff = {lead}"), measures, period) for lead in days}
+
     @classmethod
     def for_drivers(cls, inputs: Inputs, technologies: Sequence[str] = TECHNOLOGIES) -> SiteWeather:
         """With only the measure that drives each technology."""
-        return cls(inputs, [DRIVING_MEASURE[technology] for technology in technologies])
+        return cls.read(inputs, [DRIVING_MEASURE[technology] for technology in technologies])
 
     @classmethod
     def for_features(
@@ -121,7 +192,7 @@ class SiteWeather:
     ) -> SiteWeather:
         """With the measures behind each technology's features."""
         measures = [name for technology in technologies for name in features.MEASURES[technology]]
-        return cls(inputs, measures, period, lead)
+        return cls.read(inputs, measures, period, lead)
 
     @property
     def sites(self) -> DataFrame:
@@ -135,21 +206,23 @@ class SiteWeather:
         """The nodes of the site graphs: one row per site and installed technology."""
         return plants(self.sites).where(F.col("technology").isin(*technologies))
 
-    def grid(self, measures: Sequence[str] | None = None, sites: DataFrame | None = None) -> DataFrame:
+    def grid(self, measures: Sequence[str] | None = None, sites: DataFrame | None = None, context: bool = False) -> DataFrame:
         """The quarter-hour grid, or only that of ``sites``, whose columns it then carries.
 
+        With ``context`` it goes far enough beyond the period for lags and changes.
         Sites are joined to the hourly means, which are far fewer than the grid's rows.
         """
         measures = self.measures if measures is None else measures
         means = self.means.select(*SITE, "date_time", "version", *measures)
-        return weather.weather_grid(means if sites is None else attach(means, sites, SITE, "inner"), measures)
+        grid = weather.weather_grid(means if sites is None else attach(means, sites, SITE, "inner"), measures)
+        return grid.where((self.period.widen(CONTEXT_DAYS, CONTEXT_DAYS) if context else self.period).covers())
 
     def features(self, technology: str, *, complete_only: bool = True) -> DataFrame:
         """A technology's features per city and time; ``complete`` tells whether all cities have that time."""
         sites = self.sites if technology == "wind" else self.sites.where("solar_capacity > 0")
-        grid = self.grid(features.MEASURES[technology], sites).withColumn("complete", features.is_complete())
+        grid = self.grid(features.MEASURES[technology], sites, context=True).withColumn("complete", features.is_complete())
         build = features.wind_features if technology == "wind" else features.solar_features
-        return build(grid.where("complete") if complete_only else grid)
+        return build(grid.where("complete") if complete_only else grid).where(self.period.covers())
 
     def node_values(self, technologies: Sequence[str] = TECHNOLOGIES) -> DataFrame:
         """Each graph node's driving measure over time, as ``value``."""

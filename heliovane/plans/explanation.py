@@ -27,7 +27,7 @@ class _SavedModels:
         self.inputs = inputs
         self.scorer = scorer
         saved = inputs.read("sequence_models")
-        site_weather = SiteWeather(inputs, sequence.used_measures(saved))
+        site_weather = SiteWeather.read(inputs, sequence.used_measures(saved))
         checked = materialize(sequence.check_models(sequence.newest_models(saved), site_weather.sites))
         self.mismatches = checked.where("problem IS NOT NULL").select("province", "model_id", "problem")
         self.models = sequence.usable_models(checked)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from heliovane.functions.clock import slot_of_day
 from heliovane.operators import attention, features, gaps, market, sequences, weather
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT, WIND_MEASURES
-from heliovane.operators.joins import join_series
+from heliovane.operators.joins import join_series, union_batches
 from heliovane.operators.sites import SITE, first_site
 from heliovane.operators.weather import PROVINCE_SERIES, SITE_GRID, WEIGHTED_SERIES
 from heliovane.periods import ALL_TIME, Period
 from heliovane.plans import datasets
 from heliovane.plans.datasets import Screening, SiteWeather
+from heliovane.plans.defaults import DAILY_LEADS
 from heliovane.runs import JobRun
 from heliovane.session import concurrently, materialize
 from heliovane.sources.inputs import Data, Inputs
@@ -52,20 +55,47 @@ def solar_feature_table(
     return _feature_table(Inputs.of(spark, data), "solar", out_dir, period, lead)
 
 
+def lead_feature_table(
+    spark: SparkSession,
+    data: Data,
+    *,
+    out_dir: str | None = None,
+    period: Period = ALL_TIME,
+    leads: tuple[int, int] = DAILY_LEADS,
+) -> DataFrame:
+    """Write ``lead_features``: the wind feature table once for each lead day in a range, named in ``version_diff``.
+
+    A lead's rows come from its own weather alone, so that a model is trained and used on equally old forecasts.
+    """
+    with JobRun(spark, "lead_feature_table", out_dir, period=period, leads=leads) as run:
+        inputs = Inputs.of(spark, data)
+
+        def table(lead: int, site_weather: SiteWeather) -> DataFrame:
+            rows = features.select_features(site_weather.features("wind"), "wind")
+            return rows.select(*SITE, F.lit(lead).alias("version_diff"), *rows.drop(*SITE).columns)
+
+        by_lead = SiteWeather.by_lead(inputs, "wind", period, leads)
+        rows = union_batches(concurrently(spark, *(partial(table, *one) for one in by_lead.items())))
+        return run.publish("lead_features", features.attach_labels(rows, datasets.labels(inputs, ["wind"], period=period)))
+
+
 def province_feature_table(
     spark: SparkSession, data: Data, *, out_dir: str | None = None, period: Period = ALL_TIME
 ) -> DataFrame:
     """Write ``province_features``: each province's mean weather, calendar tag and both labels per quarter-hour.
 
-    Every province has the same columns and no feature is null, so the table suits any tabular model as it is.
+    Every province has the same columns and no measure is null, so the table suits any tabular model. Only a holiday
+    without a known tag leaves a null, and is reported as an error in ``unknown_holidays``.
     """
     with JobRun(spark, "province_feature_table", out_dir, period=period) as run:
         inputs = Inputs.of(spark, data)
-        stations = datasets.configured_stations(inputs, AREA_MEASURES, period)
-        means = materialize(weather.province_mean(stations, AREA_MEASURES).drop("n_stations", "version_diff"))
+        means = datasets.province_means(inputs, period)
         grid = materialize(weather.weather_grid(means, AREA_MEASURES, PROVINCE_SERIES))
+        times = market.tag_holidays(grid.where(period.covers()).select(*MOMENT), inputs.read("holidays"))
+        run.report_errors("unknown_holidays", times.where("holiday_tag IS NULL").select("holiday_name", "info_date").distinct())
         levels = [name for name in AREA_MEASURES if name not in weather.PERCENTAGES + weather.AMOUNTS]
-        tagged = market.tag_holidays(gaps.fill_edges(grid, PROVINCE_SERIES, levels, 0.0), inputs.read("holidays"))
+        filled = gaps.fill_edges(grid, PROVINCE_SERIES, levels, 0.0).where(period.covers())
+        tagged = market.tag_holidays(filled, inputs.read("holidays"))
         both = (F.expr(f"max(IF(technology = '{name}', power, NULL)) AS {name}_power") for name in TECHNOLOGIES)
         labels = datasets.labels(inputs, period=period).groupBy(*MOMENT).agg(*both)
         rows = join_series(tagged.select(*grid.columns, "time_idx", "holiday_tag"), labels, MOMENT, "left")
@@ -82,8 +112,9 @@ def weighted_feature_table(
     with JobRun(spark, "weighted_feature_table", out_dir, period=period) as run:
         inputs = Inputs.of(spark, data)
         key = (*WEIGHTED_SERIES.keys, "date_time")
-        latest = materialize(datasets.weighted_areas(inputs, period).select(*key, "version", *AREA_MEASURES))
-        grid = weather.weather_grid(latest, AREA_MEASURES, WEIGHTED_SERIES)
+        latest = datasets.weighted_areas(inputs).select(*key, "version", *AREA_MEASURES)
+        latest = datasets.anchored_areas(inputs, latest, WEIGHTED_SERIES.keys, period)
+        grid = weather.weather_grid(latest, AREA_MEASURES, WEIGHTED_SERIES).where(period.covers())
         rows = join_series(grid, datasets.labels(inputs, period=period), [*FLEET, "date_time"], "left")
         slot = slot_of_day("date_time").alias("time_idx")
         return run.publish("weighted_features", rows.select(*grid.columns, slot, "power"))
@@ -93,8 +124,8 @@ def wind_lag_features(spark: SparkSession, data: Data, *, period: Period = ALL_T
     """Each wind city's speeds from one to 24 hours ago; ``trainable`` marks the rows whose history is real."""
     inputs = Inputs.of(spark, data)
     wind_sites = first_site(inputs.read("sites")).where("wind_capacity > 0").select(*SITE)
-    grid = SiteWeather(inputs, WIND_MEASURES, period).grid(sites=wind_sites).drop("version")
-    return features.lag_features(grid, SITE_GRID, WIND_MEASURES).drop(*WIND_MEASURES)
+    grid = SiteWeather.read(inputs, WIND_MEASURES, period).grid(sites=wind_sites, context=True).drop("version")
+    return features.lag_features(grid, SITE_GRID, WIND_MEASURES).where(period.covers()).drop(*WIND_MEASURES)
 
 
 def node_feature_vectors(spark: SparkSession, data: Data, *, period: Period = ALL_TIME) -> DataFrame:

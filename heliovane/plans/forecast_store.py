@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from heliovane.operators import mutations
 from heliovane.operators.gaps import normalize_missing
 from heliovane.plans.datasets import FORECAST_KEY
 from heliovane.runs import JobRun
+from heliovane.sources.days import DAY, dated
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.schemas import PREDICTIONS
 from heliovane.sources.tables import Table
@@ -16,23 +20,34 @@ from heliovane.sources.tables import Table
 class ForecastStore:
     """The table ``power_forecasts`` in a run's ``out_dir``, or at ``target``.
 
-    Input tables are never changed, so until its first write the store stands for the input table of that name.
+    Input tables are never changed, so the store starts as a copy of the input table of that name. It is partitioned
+    by valid date, and a change rewrites only its own dates. Every writer keeps the numbers of the logged changes that
+    a key has seen, also once its row is gone, so that replaying a log never undoes a later write.
     """
 
     def __init__(self, run: JobRun, inputs: Inputs, target: str | None = None) -> None:
-        self.table = Table(run.spark, target) if target else run.table("power_forecasts")
-        self._seed = inputs.read("power_forecasts")
-
-    def rows(self) -> DataFrame:
-        """The present rows exactly as they are stored, with any bookkeeping columns that the last job left."""
-        return mutations.surviving_rows(self.table.read()) if self.table.exists() else self._seed
-
-    def forecasts(self) -> DataFrame:
-        """The present rows in the input table's layout, with missing predictions as null."""
-        return normalize_missing(self.rows().select(*self._seed.columns), PREDICTIONS)
-
-    def tracked(self) -> DataFrame:
-        """The rows and tombstones with their change numbers. The numbers start afresh after any other job's write."""
-        if mutations.is_tracked(self.rows()):
-            return self.table.read()
-        return mutations.track_changes(self.forecasts(), FORECAST_KEY)
+        self._table = Table(run.spark, target or f"{run.out_dir}/power_forecasts", partition_by=DAY)
+        seed = inputs.read("power_forecasts")
+        self._columns = seed.columns
+        if not self._table.exists():
+            self.write_tracked([], mutations.track_changes(seed, FORECAST_KEY))
+
+    def tracked(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows and tombstones of some or all dates, with their change numbers and missing predictions as null."""
+        return normalize_missing(self._table.read(days).drop(DAY), PREDICTIONS)
+
+    def rows(self, days: Collection[date] | None = None) -> DataFrame:
+        """The present rows in the input table's layout, with their values exactly as stored."""
+        return mutations.surviving_rows(self._table.read(days)).select(*self._columns)
+
+    def forecasts(self, days: Collection[date] | None = None) -> DataFrame:
+        """The same with missing predictions as null."""
+        return normalize_missing(self.rows(days), PREDICTIONS)
+
+    def write(self, days: Collection[date], rows: DataFrame) -> None:
+        """Make ``rows`` all the present rows of those dates."""
+        self.write_tracked(days, mutations.keep_history(self.tracked(days), rows.select(*self._columns), FORECAST_KEY))
+
+    def write_tracked(self, days: Collection[date], rows: DataFrame) -> None:
+        """Make ``rows``, which carry their change numbers, all the rows and tombstones of those dates."""
+        self._table.replace_days(dated(rows), days)

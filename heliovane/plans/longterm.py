@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from heliovane.functions import calendar, clock
 from heliovane.models import typical_day
-from heliovane.models.store import Mode, ModelStore
+from heliovane.models.store import Mode, ModelStore, check_cutoff
 from heliovane.operators import layouts, limits, market, metrics, profiles
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.joins import union_batches
 from heliovane.operators.profiles import DELIVERY_PERIODS, ISSUE_WINDOWS, DeliveryPeriod, Horizon
-from heliovane.periods import ALL_TIME, Day, Period
+from heliovane.periods import Day, Period
 from heliovane.plans import datasets
 from heliovane.plans.defaults import RUN_TIME, TRAINING_DAYS
 from heliovane.runs import JobRun, variant_of
@@ -38,8 +38,9 @@ class _Issues:
     def __init__(self, inputs: Inputs, horizon: Horizon, issued: Period) -> None:
         self.inputs = inputs
         self.horizon = horizon
+        labels = datasets.labels(inputs, period=issued.widen(days_after=horizon.reach().days + 1))
         self.labels, (self.issues, self.weather) = concurrently(
-            inputs.spark, lambda: materialize(datasets.labels(inputs)), lambda: self._load_weather(issued)
+            inputs.spark, partial(materialize, labels), partial(self._load_weather, issued)
         )
 
     def _load_weather(self, issued: Period) -> tuple[DataFrame, DataFrame]:
@@ -56,15 +57,18 @@ class _Issues:
 
         def save(technology: str) -> None:
             parts = {part: table.where(F.col("technology") == technology) for part, table in fitted.items()}
-            store.save(_model_name(technology, self.horizon), typical_day.FEATURES, parts, period=period)
+            store.save(_model_name(technology, self.horizon), typical_day.FEATURES, parts, trained_until=period.end)
 
         concurrently(self.inputs.spark, *(partial(save, technology) for technology in TECHNOLOGIES))
 
-    def forecast(self, store: ModelStore, period: Period) -> DataFrame:
-        """The 96 points of every issue whose window overlaps the period, from the saved models."""
+    def forecast(self, store: ModelStore, period: Period, cutoff: date) -> DataFrame:
+        """The 96 points of every issue whose window overlaps the period, from models saved up to ``cutoff``."""
         names = (_model_name(technology, self.horizon) for technology in TECHNOLOGIES)
-        saved = [store.load(name, typical_day.FEATURES).tables() for name in names]
-        model = {part: union_batches(tables[part] for tables in saved) for part in saved[0]}
+        saved = [store.load(name, typical_day.FEATURES) for name in names]
+        for one in saved:
+            check_cutoff(one, cutoff)
+        tables = [one.tables() for one in saved]
+        model = {part: union_batches(parts[part] for parts in tables) for part in tables[0]}
 
         issues = self.issues.where(self.horizon.overlaps(period))
         midnight = clock.floor_time(self.horizon.start(), clock.DAY)
@@ -130,12 +134,12 @@ def longterm_job(
         store = ModelStore.at(model_dir, inputs, _LEARNED_FROM)
         trains = mode is not Mode.PREDICT or not all(store.exists(_model_name(name, horizon)) for name in TECHNOLOGIES)
         reaching = wanted.widen(days_before=horizon.reach().days + 1)
-        issues = _Issues(inputs, horizon, ALL_TIME if trains else reaching)
+        issues = _Issues(inputs, horizon, reaching.hull(learned) if trains else reaching)
         if trains:
             issues.train(store, learned)
         run.report(trained=trains)
 
-        forecast = issues.forecast(store, learned if mode is Mode.TRAIN else wanted)
+        forecast = issues.forecast(store, learned if mode is Mode.TRAIN else wanted, learned.end)
         forecast = run.publish(f"{task}_forecast", forecast.withColumn("task_name", F.lit(task))).drop("task_name")
         both = "stack(2, 'wind', wind_pred, wind_actual, 'solar', solar_pred, solar_actual)"
         pairs = metrics.complete_pairs(forecast.selectExpr("province", f"{both} AS (technology, predicted, actual)"))

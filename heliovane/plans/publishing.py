@@ -1,4 +1,4 @@
-"""Jobs that hand stored forecasts to downstream stores.
+"""Jobs that hand forecasts to downstream stores: those of the forecast store, or those of the saved models.
 
 Each writes a table in its ``out_dir``. With a ``sink``, an existing table in a SQL warehouse or a document store, the
 run's rows are also sent there; sending them again adds only those that did not arrive.
@@ -8,24 +8,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.functions import clock
+from heliovane.functions.calendar import lead_days
+from heliovane.models.store import Mode
 from heliovane.operators import layouts
+from heliovane.operators.joins import union_batches
 from heliovane.operators.layouts import ModelStamp
-from heliovane.plans import datasets
+from heliovane.plans import daily, datasets, longterm
+from heliovane.plans.datasets import FORECAST_KEY
 from heliovane.plans.defaults import RUN_TIME
 from heliovane.runs import JobRun
-from heliovane.session import Tally
+from heliovane.session import Tally, concurrently
 from heliovane.sources.inputs import Data, Inputs
 from heliovane.sources.readers import ConnectorSource
+from heliovane.sources.schemas import PREDICTIONS, SOLAR_PREDICTION, WIND_PREDICTION
 from heliovane.sources.tables import Batch, Table
 
 # The warehouse table that takes each task's forecasts.
 SUBMISSION_TABLES = {"by_day": "daily_submissions", "ten_days": "longterm_submissions", "month": "longterm_submissions"}
 DEFAULT_STAMP = ModelStamp()
+_SUBMISSION_KEY = ("province", "date_time", "data_version")
+
+
+def own_forecasts(inputs: Inputs, task: str, run_time: datetime, model_dir: str | None) -> DataFrame:
+    """A task's forecast by the saved models, laid out like the forecast store. Absent models are trained first."""
+    if task not in SUBMISSION_TABLES:
+        raise ValueError(f"Unknown task {task!r}; expected one of {sorted(SUBMISSION_TABLES)}.")
+    if task == "by_day":
+        rows = daily.coming_days(inputs, run_time, model_dir).withColumn("version_diff", lead_days())
+    else:
+        options = {"task": task, "mode": Mode.PREDICT, "run_time": run_time, "model_dir": model_dir}
+        rows = longterm.longterm_job(inputs.spark, inputs, **options).withColumn("version_diff", F.lit(None).cast("int"))
+        rows = rows.withColumnsRenamed({"wind_pred": WIND_PREDICTION, "solar_pred": SOLAR_PREDICTION})
+    return rows.selectExpr(*FORECAST_KEY, "version_diff", "string(NULL) AS meteo_source", *PREDICTIONS)
+
+
+def _forecasts(inputs: Inputs, own_task: str | None, run_time: datetime, model_dir: str | None) -> DataFrame:
+    return own_forecasts(inputs, own_task, run_time, model_dir) if own_task else datasets.stored_forecasts(inputs)
 
 
 def _append_once(run: JobRun, table: Table, rows: DataFrame, name: str) -> None:
@@ -49,24 +74,56 @@ def warehouse_submission(
     run_time: datetime = RUN_TIME,
     task: str = "by_day",
     use_ahead: bool = True,
+    model_dir: str | None = None,
     sink: ConnectorSource | None = None,
 ) -> DataFrame:
-    """Append the stored forecasts to the task's warehouse table, once per run time, and return this run's rows.
+    """Append the stored forecasts to the daily warehouse table, once per run time, and return this run's rows.
 
-    ``use_ahead`` notes that the forecasts drew on the day-ahead market series.
+    ``use_ahead`` notes that they drew on the day-ahead market series. The store holds daily forecasts only, so a
+    long-term ``task`` submits the saved models' forecast to the long-term table, as :func:`own_forecast_submission` does.
     """
+    this_run = F.col("update_time") == clock.timestamp(run_time)
+    if task != "by_day":
+        rows = own_forecast_submission(spark, data, out_dir=out_dir, run_time=run_time, tasks=[task], model_dir=model_dir)
+        return _deliver(rows, this_run & (F.col("task_name") == task), sink, (*_SUBMISSION_KEY, "task_name"))
     with JobRun(spark, "warehouse_submission", out_dir, run_time=run_time, task=task) as run:
-        if task not in SUBMISSION_TABLES:
-            raise ValueError(f"Unknown task {task!r}; expected one of {sorted(SUBMISSION_TABLES)}.")
         forecasts = datasets.stored_forecasts(Inputs.of(spark, data))
-        rows = layouts.format_submission(forecasts, run_time, use_ahead=use_ahead)
-        keys, this_run = ["province", "date_time", "data_version"], F.col("update_time") == clock.timestamp(run_time)
-        if task != "by_day":
-            rows = rows.withColumn("task_name", F.lit(task))
-            keys, this_run = [*keys, "task_name"], this_run & (F.col("task_name") == task)
-        table = run.table(SUBMISSION_TABLES[task])
-        _append_once(run, table, rows, f"{task}:{layouts.run_name(run_time)}")
-        return _deliver(table.read(), this_run, sink, keys)
+        rows, table = layouts.format_submission(forecasts, run_time, use_ahead=use_ahead), run.table(SUBMISSION_TABLES[task])
+        unnamed = rows.withColumn("model_log_name", F.lit(None).cast("string"))
+        _append_once(run, table, unnamed, f"stored:{layouts.run_name(run_time)}")
+        return _deliver(table.read().where("model_log_name IS NULL").select(*rows.columns), this_run, sink, _SUBMISSION_KEY)
+
+
+def own_forecast_submission(
+    spark: SparkSession,
+    data: Data,
+    *,
+    out_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    tasks: Sequence[str] = tuple(SUBMISSION_TABLES),
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Forecast the coming days, the ten-day window and the month with the saved models, and submit them all.
+
+    Each task is appended to its warehouse table once per run time, and has a run record of its own; one that fails does
+    not hold back the others. Returns this run's rows.
+    """
+    inputs, name, one_writer = Inputs.of(spark, data), layouts.run_name(run_time), Lock()
+    with JobRun(spark, "own_forecast_submission", out_dir, run_time=run_time, tasks=tasks) as run:
+
+        def submit(task: str) -> DataFrame:
+            with JobRun(spark, f"submit_{task}", run.out_dir, run_time=run_time) as step:
+                rows = layouts.format_submission(own_forecasts(inputs, task, run_time, model_dir), run_time, use_ahead=False)
+                stamps = (F.lit(name).alias("model_log_name"), "update_time")
+                rows = rows.select(F.lit(task).alias("task_name"), *rows.drop("update_time").columns, *stamps)
+                table, total = run.table(SUBMISSION_TABLES[task]), f"{SUBMISSION_TABLES[task]}_written"
+                with one_writer:
+                    _append_once(step, table, rows, f"{task}:{name}")
+                    run.report(**{total: run.figures.get(total, 0) + step.figures["rows_written"]})
+                own = (F.col("task_name") == task) & (F.col("model_log_name") == name)
+                return table.read().where(own).select(*rows.columns)
+
+        return union_batches(concurrently(spark, *(partial(submit, task) for task in dict.fromkeys(tasks))))
 
 
 def chart_upload(
@@ -76,14 +133,19 @@ def chart_upload(
     out_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     model_time: str | None = None,
+    own_task: str | None = None,
+    model_dir: str | None = None,
     sink: ConnectorSource | None = None,
 ) -> DataFrame:
-    """Write the wind forecasts to ``chart_documents`` as JSON documents in the chart store's layout."""
-    with JobRun(spark, "chart_upload", out_dir, run_time=run_time) as run:
-        forecasts = datasets.stored_forecasts(Inputs.of(spark, data))
+    """Write the wind forecasts to ``chart_documents`` as JSON documents in the chart store's layout.
+
+    They are the stored ones, or with ``own_task`` the saved models' for that task.
+    """
+    with JobRun(spark, "chart_upload", out_dir, run_time=run_time, own_task=own_task) as run:
+        forecasts = _forecasts(Inputs.of(spark, data), own_task, run_time, model_dir)
         documents = layouts.format_chart(forecasts, run_time, model_time or layouts.run_name(run_time))
         this_run = F.col("update_time") == clock.timestamp_text(clock.timestamp(run_time))
-        return _deliver(run.publish("chart_documents", documents, "json"), this_run, sink, datasets.FORECAST_KEY)
+        return _deliver(run.publish("chart_documents", documents, "json"), this_run, sink, FORECAST_KEY)
 
 
 def warehouse_value_upload(
@@ -93,12 +155,17 @@ def warehouse_value_upload(
     out_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     model: ModelStamp = DEFAULT_STAMP,
+    own_task: str | None = None,
+    model_dir: str | None = None,
     sink: ConnectorSource | None = None,
 ) -> DataFrame:
-    """Append one row per stored prediction to ``forecast_values``, once per run time, and return this run's rows."""
-    with JobRun(spark, "warehouse_value_upload", out_dir, run_time=run_time, model=model) as run:
-        rows = layouts.format_values(datasets.stored_forecasts(Inputs.of(spark, data)), run_time, model)
-        table = run.table("forecast_values", partition_by="version_date")
+    """Append one row per stored prediction to ``forecast_values``, once per run time, and return this run's rows.
+
+    With ``own_task``, the saved models' predictions for that task go to ``<task>_forecast_values`` instead.
+    """
+    with JobRun(spark, "warehouse_value_upload", out_dir, run_time=run_time, model=model, own_task=own_task) as run:
+        rows = layouts.format_values(_forecasts(Inputs.of(spark, data), own_task, run_time, model_dir), run_time, model)
+        table = run.table(f"{own_task}_forecast_values" if own_task else "forecast_values", partition_by="version_date")
         _append_once(run, table, rows, layouts.run_name(run_time))
         this_run = F.col("update_time") == clock.timestamp(run_time)
         return _deliver(table.read(), this_run, sink, ("province", "technology", "date_time", "data_version"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,9 @@ from heliovane.plans.defaults import DAILY_LEADS, FORECAST_DAYS, HISTORY_DAYS, R
 from heliovane.plans.forecast_store import ForecastStore
 from heliovane.runs import JobRun
 from heliovane.session import Tally, concurrently, materialize
+from heliovane.sources.days import DAY, UNDATED, dated, days_in
 from heliovane.sources.inputs import Data, Inputs
-from heliovane.sources.readers import ObjectTree
+from heliovane.sources.objects import ObjectTree
 from heliovane.sources.schemas import (
     CORE_MEASURES,
     EXTENDED_MEASURES,
@@ -65,8 +68,7 @@ def warehouse_window_extract(
         rows = versions.filter_forecast_window(rows, valid=period, leads=leads, sites=inputs.read("sites"))
         columns = ("ingest_id", "station_code", *SITE, "date_time", "version", "version_diff", "update_time")
         extract = normalize_missing(rows, STATION_MEASURES).select(*columns, *STATION_MEASURES).distinct()
-        dated = extract.withColumn("valid_date", F.to_date("date_time"))
-        return run.publish("weather_extract", dated, partition_by="valid_date").drop("valid_date")
+        return run.publish("weather_extract", dated(extract), partition_by=DAY).drop(DAY)
 
 
 def bucket_inventory(spark: SparkSession, data: Data, *, prefix: str = "", key_pattern: str | None = None) -> DataFrame:
@@ -157,8 +159,10 @@ def forecast_csv_upsert(
         tally = Tally(applied_lines="problem IS NULL")
         parsed = materialize(tally.watch(objects.parse_lines(files, feed)))
         run.report(**tally.counts())
+        days = days_in(dated(objects.good_lines(parsed)))
+        untouched = dated(store.forecasts()).where(~F.col(DAY).isin(days)).drop(DAY).withColumn("status", F.lit("kept"))
         merged = mutations.upsert_by_key(
-            store.forecasts(),
+            store.forecasts(days),
             objects.good_lines(parsed),
             FORECAST_KEY,
             supplied={name: F.col(f"has_{name}") for name in PREDICTIONS},
@@ -167,11 +171,11 @@ def forecast_csv_upsert(
         empty = files.where(feed.owns() & ~objects.has_lines()).select("object_key", "modified_time")
         concurrently(
             spark,
-            lambda: store.table.replace(merged),
+            lambda: store.write(days, merged),
             lambda: run.set_aside("skipped_lines", objects.bad_lines(parsed)),
             lambda: run.set_aside("empty_files", empty),
         )
-        return store.rows().drop("update_time")
+        return merged.unionByName(untouched).drop("update_time")
 
 
 def forecast_change_replay(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
@@ -182,15 +186,17 @@ def forecast_change_replay(spark: SparkSession, data: Data, *, out_dir: str | No
     with JobRun(spark, "forecast_change_replay", out_dir) as run:
         inputs = Inputs.of(spark, data)
         store, changes = ForecastStore(run, inputs), normalize_missing(inputs.read("forecast_changes"), PREDICTIONS)
-        changed = mutations.apply_changes(store.tracked(), changes, FORECAST_KEY)
+        applicable = mutations.is_applicable(FORECAST_KEY)
+        days = days_in(dated(changes.where(applicable)))
+        changed = mutations.apply_changes(store.tracked(days), changes, FORECAST_KEY)
         tally = Tally(**{f"rows_{effect}": f"effect = '{effect}'" for effect in ("inserted", "updated", "deleted")})
         concurrently(
             spark,
-            lambda: store.table.replace(tally.watch(changed).drop("effect")),
-            lambda: run.set_aside("skipped_changes", changes.where(~mutations.is_applicable(FORECAST_KEY)).distinct()),
+            lambda: store.write_tracked(days, tally.watch(changed).drop("effect")),
+            lambda: run.set_aside("skipped_changes", changes.where(~applicable).distinct()),
         )
         run.report(**tally.counts())
-        return store.rows().select(*FORECAST_KEY, "meteo_source", *PREDICTIONS, "last_seq")
+        return mutations.surviving_rows(store.tracked()).select(*FORECAST_KEY, "meteo_source", *PREDICTIONS, "last_seq")
 
 
 def routine_updates(run_time: datetime) -> list[Update]:
@@ -201,6 +207,13 @@ def routine_updates(run_time: datetime) -> list[Update]:
     ]
 
 
+def _days_touched(rows: DataFrame, updates: Sequence[Update]) -> set[date]:
+    """The dates of the rows that any update matches, and those where one may insert or move a row."""
+    matched = rows.where(reduce(or_, (update.matches(rows) for update in updates), F.lit(False)))
+    named = ({**update.match, **update.values}.get("date_time") for update in updates)
+    return {*days_in(dated(matched)), *(moment.date() if moment else UNDATED for moment in named)}
+
+
 def forecast_bulk_update(
     spark: SparkSession,
     data: Data,
@@ -213,14 +226,15 @@ def forecast_bulk_update(
     updates = routine_updates(run_time) if updates is None else updates
     with JobRun(spark, "forecast_bulk_update", out_dir, run_time=run_time, updates=updates) as run:
         store = ForecastStore(run, Inputs.of(spark, data))
-        rows, outcomes = store.forecasts(), []
+        days = _days_touched(store.forecasts(), updates)
+        rows, outcomes = store.forecasts(days), []
         for update in updates:
             stamped = Update(update.match, {"update_time": run_time, **update.values})
             rows, matched = mutations.update_where(rows, stamped)
             outcomes.append({"matched": matched, "inserted": 0 if matched else 1})
-        store.table.replace(rows)
+        store.write(days, rows)
         run.report(updates=outcomes)
-        return store.rows()
+        return store.forecasts()
 
 
 def forecast_retention_delete(
@@ -236,8 +250,9 @@ def forecast_retention_delete(
         cutoff = datetime.combine(run_time.date() - timedelta(days=LONG_LEAD_RETENTION_DAYS), time.min)
         expired = (F.col("version") < clock.timestamp(cutoff)) & (F.col("version_diff") >= LONG_LEAD)
         store = ForecastStore(run, Inputs.of(spark, data))
-        before = store.rows()
-        store.table.replace(mutations.delete_where(before, F.expr(condition) if condition else expired))
+        before, doomed = store.rows(), F.expr(condition) if condition else expired
+        days = days_in(dated(before.where(doomed)))
+        store.write(days, mutations.delete_where(store.rows(days), doomed))
         after = store.rows().selectExpr("province", "version", "true AS remains")
         both = union_batches([before.select("province"), after])
         return both.groupBy("province").agg(

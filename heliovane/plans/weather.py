@@ -83,13 +83,13 @@ def site_weather_grid(
 ) -> DataFrame:
     """Load station forecasts into each city's repaired quarter-hour series, and write them as ``site_weather``."""
     with JobRun(spark, "site_weather_grid", out_dir, period=period) as run:
-        return run.publish("site_weather", SiteWeather(Inputs.of(spark, data), STATION_MEASURES, period).grid())
+        return run.publish("site_weather", SiteWeather.read(Inputs.of(spark, data), STATION_MEASURES, period).grid())
 
 
 def capacity_weighted_weather(spark: SparkSession, data: Data, *, period: Period = ALL_TIME) -> DataFrame:
     """Each city's quarter-hour weather, multiplied by the wind or solar capacity that it acts on."""
     inputs = Inputs.of(spark, data)
-    site_weather = SiteWeather(inputs, list(weather.WEIGHTED_BY), period)
+    site_weather = SiteWeather.read(inputs, list(weather.WEIGHTED_BY), period)
     return weather.weight_by_capacity(site_weather.grid(sites=first_site(inputs.read("sites"))))
 
 
@@ -120,7 +120,7 @@ def weighted_wind_solar_weather(spark: SparkSession, data: Data, *, period: Peri
 def complete_weather_columns(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
     """Count the gaps in each city's measures, and write the series without any as ``complete_weather``."""
     with JobRun(spark, "complete_weather_columns", out_dir) as run:
-        means = SiteWeather(Inputs.of(spark, data), STATION_MEASURES).means
+        means = SiteWeather.read(Inputs.of(spark, data), STATION_MEASURES).means
         report = run.publish("weather_completeness", gaps.column_completeness(means, SITE, STATION_MEASURES))
         complete = gaps.drop_incomplete_columns(means, weather.SITE_SERIES, STATION_MEASURES, report)
         run.publish("complete_weather", complete)

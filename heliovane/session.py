@@ -60,14 +60,20 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, for results that several later steps read.
 
     The copy outlives any executor. It is a Parquet table rather than an RDD checkpoint so that each reader
-    scans only its own columns, and so that joins are planned from its true size.
+    scans only its own columns, and so that joins are planned from its true size. The copies of one Spark application
+    share a folder, which can be expired as a whole once that application has ended.
     """
     spark = df.sparkSession
-    path = fresh_folder(spark, "scratch/table")
+    path = fresh_folder(spark, f"scratch/{spark.sparkContext.applicationId}/table")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for small shuffles that feed much work and must not be coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

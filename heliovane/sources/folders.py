@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def record_name(number: int) -> str:
+    """The name of a numbered record."""
+    return f"{number:012d}"
+
+
 class Folder:
     """A folder of JSON records. Records appear whole, and are never changed or removed."""
 
@@ -24,11 +30,8 @@ class Folder:
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(location).toString()
 
-    def _listing(self) -> Any:
-        return self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/*.json"))
-
-    def _load(self, status: Any) -> dict[str, Any]:
-        stream = self._fs.open(status.getPath())
+    def _load(self, path: Any) -> dict[str, Any]:
+        stream = self._fs.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -39,23 +42,32 @@ class Folder:
         listing = self._fs.listStatus(self._new_path(self.path))
         return [status.getPath().getName() for status in listing if status.isDirectory()]
 
-    def stamp(self) -> str:
-        """Text that changes when the file or folder at this path is rewritten."""
-        location = self._new_path(self.path)
-        size = self._fs.getContentSummary(location).getLength()
-        return f"{self.path} {size} {self._fs.getFileStatus(location).getModificationTime()}"
-
     def records(self) -> list[dict[str, Any]]:
         """All records, in the order of their names."""
-        return [self._load(status) for status in self._listing()]
+        listing = self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/*.json"))
+        return [self._load(status.getPath()) for status in listing]
 
-    def last_record(self) -> dict[str, Any] | None:
-        """The record with the greatest name, if there is any."""
-        listing = self._listing()
-        return self._load(listing[-1]) if len(listing) else None
+    def numbered_record(self, number: int | None = None) -> dict[str, Any] | None:
+        """The record of that number, by default the last, among records numbered from 1 without a gap.
+
+        The last is found by doubling and halving, so a long history is never listed.
+        """
+
+        def path(one: int) -> Any:
+            return self._new_path(self.path, f"{record_name(one)}.json")
+
+        if number is None:
+            absent = 1
+            while self._fs.exists(path(absent)):
+                absent *= 2
+            number = bisect_left(range(absent), True, absent // 2 + 1, key=lambda n: not self._fs.exists(path(n))) - 1
+        return self._load(path(number)) if self._fs.exists(path(number)) else None
 
     def add_record(self, name: str, record: dict[str, Any]) -> None:
-        """Write a record under a draft name and rename it into place. A name can be taken only once."""
+        """Write a record under a draft name and rename it into place. A name can be taken only once.
+
+        Between simultaneous writers that holds only where a rename never replaces its target, as on HDFS.
+        """
         draft = self._new_path(self.path, f".{name}-{uuid.uuid4().hex}.draft")
         final = self._new_path(self.path, f"{name}.json")
         stream = self._fs.create(draft, False)

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from heliovane.sources.readers import FileSource, Source
 from heliovane.sources.schemas import SCHEMAS
 
+# The tables that configuration keeps small enough for one connection to read.
+_DIMENSIONS = ("sites", "monthly_capacity", "holidays", "sequence_models")
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -23,6 +26,9 @@ class Inputs:
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.sources) - set(SCHEMAS)):
             raise ValueError(f"Unknown input tables: {', '.join(unknown)}.")
+        for name, source in self.sources.items():
+            if name not in _DIMENSIONS and not source.is_parallel():
+                raise ValueError(f"One task would read all of {name}; give its warehouse table a split.")
 
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Inputs:
@@ -46,9 +52,9 @@ class Inputs:
         self.source(name).check(self.spark, SCHEMAS[name])
 
     def fingerprint(self, *names: str) -> str:
-        """A short name for the present state of some tables, under which what is learned from them is filed."""
-        stamps = "\n".join(self.source(name).stamp(self.spark) for name in names)
-        return hashlib.sha256(stamps.encode()).hexdigest()[:16]
+        """A short name for the whereabouts of some tables, under which what is learned from them is filed."""
+        identities = "\n".join(self.source(name).identity(self.spark) for name in names)
+        return hashlib.sha256(identities.encode()).hexdigest()[:16]
 
 
 Data = str | Inputs

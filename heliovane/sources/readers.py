@@ -5,17 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from heliovane.sources.folders import Folder, escape_glob
-
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+from heliovane.sources.folders import Folder
 
 
 class SchemaMismatchError(ValueError):
@@ -36,10 +31,14 @@ class Source(Protocol):
         """Raise :class:`SchemaMismatchError` unless the source really has the declared columns."""
         self.read(spark, schema)
 
-    def stamp(self, spark: SparkSession) -> str:
-        """Text that identifies the source and, where that is cheap to tell, its present content."""
+    def identity(self, spark: SparkSession) -> str:
+        """Text that tells this source from any other, and stays the same while rows arrive. It may hold secrets."""
         return repr(self)
 
+    def is_parallel(self) -> bool:
+        """Whether a read is spread over several tasks."""
+        return True
+
 
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Select the declared columns. Each must be present, and of the declared kind: number, time, text and so on."""
@@ -61,7 +60,7 @@ def _kind(type_name: str) -> str:
     return "fraction" if type_name.startswith(("float", "double", "decimal")) else type_name
 
 
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
 
@@ -87,7 +86,7 @@ class FileSource(Source):
     def stream(self, spark: SparkSession, schema: str, files_per_batch: int | None) -> DataFrame:
         # A stream refuses a plain path to a single file, but takes a pattern that matches a file or a folder.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        options = {"enforceSchema": "false", **self._options(), **_batch_limit(files_per_batch)}
+        options = {"enforceSchema": "false", **self._options(), **batch_limit(files_per_batch)}
         return spark.readStream.format(self.fmt).schema(schema).options(**options).load(f"{parent}{slash}{{{name}}}")
 
     def check(self, spark: SparkSession, schema: str) -> None:
@@ -96,8 +95,8 @@ class FileSource(Source):
         else:
             self.read(spark, schema)
 
-    def stamp(self, spark: SparkSession) -> str:
-        return Folder(spark, self.path).stamp()
+    def identity(self, spark: SparkSession) -> str:
+        return Folder(spark, self.path).path
 
 
 @dataclass(frozen=True)
@@ -115,6 +114,12 @@ class ConnectorSource(Source):
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         return conform(spark.read.format(self.fmt).options(**self.options).load(), schema)
 
+    def identity(self, spark: SparkSession) -> str:
+        return repr([self, *sorted(item for item in self.options.items() if item[0] != "password")])
+
+    def is_parallel(self) -> bool:
+        return self.fmt != "jdbc" or "partitionColumn" in self.options
+
     def append(self, df: DataFrame) -> None:
         """Bulk-append rows to the same table, one connection per partition."""
         df.write.format(self.fmt).options(**self.options).mode("append").save()
@@ -139,40 +144,10 @@ def warehouse_table(
     """A table, or a parenthesised query with an alias, in a SQL warehouse that speaks JDBC.
 
     ``split`` is a numeric or time column with its rough lowest and highest value; the read is then spread over
-    ``connections`` ranges of it. Rows outside the bounds are still read. Leave it out only for small tables.
+    ``connections`` ranges of it. Rows outside the bounds are still read. Only dimension tables may leave it out.
     """
     options = {"url": url, "dbtable": table, "preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
     if split:
         column, lowest, highest = split
         options |= {"partitionColumn": column, "lowerBound": str(lowest), "upperBound": str(highest)}
     return ConnectorSource("jdbc", table, {**options, "numPartitions": str(connections), **(settings or {})})
-
-
-@dataclass(frozen=True)
-class ObjectTree(Source):
-    """The text files below a folder or bucket, one row per file, keyed by their path below ``root``."""
-
-    root: str
-
-    def _files(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        binary = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
-        return binary.load(escape_glob(Folder(spark, self.root).path))
-
-    def _as_objects(self, spark: SparkSession, files: DataFrame) -> DataFrame:
-        root = Folder(spark, self.root).path.rstrip("/")
-        return files.select(
-            F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_time"),
-            F.col("content").cast("string").alias("content"),
-            F.col("length").alias("size_bytes"),
-        )
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        files = self._files(spark, spark.read)
-        # A scan skips files without a byte, and those are the failed uploads. Spark's own listing has their names.
-        listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())}))
-        empty = listed.withColumn("path", F.regexp_replace("path", ":///", ":/")).join(files, "path", "left_anti")
-        return self._as_objects(spark, files.unionByName(empty, allowMissingColumns=True))
-
-    def stream(self, spark: SparkSession, schema: str, files_per_batch: int | None) -> DataFrame:
-        return self._as_objects(spark, self._files(spark, spark.readStream.options(**_batch_limit(files_per_batch))))

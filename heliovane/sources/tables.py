@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from heliovane.sources.folders import Folder, escape_glob
+from heliovane.sources.folders import Folder, escape_glob, record_name
 
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 # Options under which each format reads back exactly what was written.
@@ -145,7 +145,7 @@ class Table:
         return [f"{self.partition_by}={day.isoformat()}" for day in days]
 
     def _current(self) -> _Commit:
-        return _Commit(**(self._commits.last_record() or {}))
+        return _Commit(**(self._commits.numbered_record() or {}))
 
     def _write(self, df: DataFrame, previous: _Commit) -> str:
         folder = f"write=n{previous.number + 1}-{uuid.uuid4().hex[:12]}"
@@ -161,7 +161,7 @@ class Table:
     def _commit(self, previous: _Commit, schema: StructType, folders: list[str], batch: Batch | None) -> None:
         applied = {**previous.applied, batch.writer: batch.number} if batch else previous.applied
         commit = _Commit(previous.number + 1, schema.jsonValue(), folders, applied)
-        self._commits.add_record(f"{commit.number:012d}", asdict(commit))
+        self._commits.add_record(record_name(commit.number), asdict(commit))
 
 
 def _match_columns(df: DataFrame, stored: StructType) -> DataFrame:

@@ -10,10 +10,11 @@ from heliovane.plans import datasets
 from heliovane.plans.datasets import FORECAST_KEY
 from heliovane.runs import JobRun
 from heliovane.session import concurrently
+from heliovane.sources.days import DAY, dated, days_in
 from heliovane.sources.inputs import Data, Inputs
 from heliovane.sources.schemas import PREDICTIONS
 from heliovane.sources.tables import Batch
-from heliovane.streaming.incremental import DAY, dated, days_in, ingest_incremental
+from heliovane.streaming.incremental import ingest_incremental
 
 
 def forecast_change_stream(

@@ -11,13 +11,11 @@ from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heliovane.runs import JobRun
+from heliovane.sources.days import DAY, dated
 from heliovane.sources.tables import Batch, Table
 
-DAY = "valid_date"
-
 
 def ingest_incremental(
     run: JobRun, stream: DataFrame, take: Callable[[DataFrame, Batch], None], every: str | None = None
@@ -36,16 +34,6 @@ def ingest_incremental(
         query.stop()
 
 
-def dated(rows: DataFrame) -> DataFrame:
-    """Add the partition column."""
-    return rows.withColumn(DAY, F.to_date("date_time"))
-
-
-def days_in(rows: DataFrame) -> list[date]:
-    """The dates that some dated rows are about. The calendar bounds their number, whatever the rows' number."""
-    return [row[DAY] for row in rows.select(DAY).distinct().collect()]
-
-
 def daily_table(run: JobRun, name: str, like: DataFrame) -> Table:
     """A stream's stored table, created empty with the columns of ``like`` if this is the first run."""
     return run.table(name, partition_by=DAY).create(dated(like).schema)

@@ -13,11 +13,13 @@ from heliovane.operators.anomalies import DEFAULT_RULES, FAULTS, Rules
 from heliovane.operators.market import MARKET_COLUMNS, MARKET_KEY, MARKET_REVISION, MARKET_SERIES
 from heliovane.runs import JobRun
 from heliovane.session import concurrently, materialize
+from heliovane.sources.days import DAY, dated, days_in
 from heliovane.sources.inputs import Data, Inputs
 from heliovane.sources.tables import Batch
-from heliovane.streaming.incremental import DAY, daily_table, dated, days_in, ingest_incremental, merge_days
+from heliovane.streaming.incremental import daily_table, ingest_incremental, merge_days
 
-_SERIES_DAY = [*MARKET_SERIES.keys, DAY]
+_SERIES = list(MARKET_SERIES.keys)
+_SERIES_DAY = [*_SERIES, DAY]
 
 
 def _points(normalized: DataFrame) -> DataFrame:
@@ -107,17 +109,18 @@ def market_fault_stream(
         points = dated(_points(market.normalize_market_rows(documents)))
         readings = daily_table(run, "power_readings", points)
         alerts = daily_table(run, "fault_alerts", fault_alerts(readings.read(), rules))
-        counts = run.table("daily_reading_counts").create(_daily_counts(readings.read()).schema)
+        counts = run.table("daily_reading_counts", partition_by=DAY).create(_daily_counts(readings.read()).schema)
 
         def take(arrived: DataFrame, batch: Batch) -> None:
             changed = days_in(arrived)
             merge_days(readings, arrived, changed, batch, _last_revisions)
-            unchanged = counts.read().where(~F.col(DAY).isin(changed))
-            counts.replace(unchanged.unionByName(_daily_counts(readings.read(changed))), batch)
+            counts.replace_days(_daily_counts(readings.read(changed)), changed, batch)
 
-            near = materialize(days_to_recheck(counts.read(), changed, reach=max(rules.frozen_rows - 1, 1)))
-            days, stale = days_in(near), near.where("stale")
-            context = market.power_readings(readings.read(days)).join(near, _SERIES_DAY, "left_semi")
+            touched = counts.read().join(arrived.select(*_SERIES).distinct(), _SERIES, "left_semi")
+            near = materialize(days_to_recheck(touched, changed, reach=max(rules.frozen_rows - 1, 1)))
+            stale = near.where("stale")
+            around, days = concurrently(spark, lambda: days_in(near), lambda: days_in(stale))
+            context = market.power_readings(readings.read(around)).join(near, _SERIES_DAY, "left_semi")
             raised = dated(fault_alerts(context, rules)).join(stale, _SERIES_DAY, "left_semi")
             standing = alerts.read(days).join(stale, _SERIES_DAY, "left_anti")
             alerts.replace_days(standing.unionByName(raised), days, batch)

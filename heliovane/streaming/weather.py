@@ -10,10 +10,11 @@ from heliovane.operators.objects import WEATHER_FEED
 from heliovane.operators.sites import SITE
 from heliovane.runs import JobRun
 from heliovane.session import concurrently, materialize
+from heliovane.sources.days import DAY, dated, days_in
 from heliovane.sources.inputs import Data, Inputs
 from heliovane.sources.schemas import CORE_MEASURES
 from heliovane.sources.tables import Batch
-from heliovane.streaming.incremental import DAY, daily_table, dated, days_in, ingest_incremental, merge_days
+from heliovane.streaming.incremental import daily_table, ingest_incremental, merge_days
 
 
 def weather_file_stream(

@@ -7,7 +7,7 @@ import pytest
 
 from heliovane.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import SESSION_ZONE, plan_of, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # This zone skips an hour within the tables' dates, which no result may notice.
-        "spark.sql.session.timeZone": "Europe/Berlin",
+        "spark.sql.session.timeZone": SESSION_ZONE,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -45,3 +44,17 @@ def awkward_rows():
 @pytest.fixture(scope="session")
 def awkward(spark, awkward_rows, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_rows)
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plans of everything that is written during a test."""
+    plans, kind = [], type(spark.range(1))
+    write = kind.write.fget
+
+    def explain_then_write(df):
+        plans.append(plan_of(df))
+        return write(df)
+
+    monkeypatch.setattr(kind, "write", property(explain_then_write))
+    return plans

@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
+from zoneinfo import ZoneInfo
 
 import duckdb
 import numpy as np
@@ -23,6 +24,8 @@ from heliovane import definitions
 from heliovane.sources.schemas import SCHEMAS
 
 START = datetime(2025, 5, 1)
+# This zone skips an hour within the tables' dates, which no result may notice.
+SESSION_ZONE = "Europe/Berlin"
 Rows = Sequence[Mapping[str, Any]]
 
 
@@ -54,12 +57,12 @@ def write_inputs(folder: Path, **tables: Rows) -> str:
 
 
 def write_objects(folder: Path, objects: Rows) -> str:
-    """Write rows of the object table as real files that are all equally old, and return their folder."""
+    """Write rows of the object table as real files, modified at their times in the session's zone; return the folder."""
     for row in objects:
         path = folder / row["object_key"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes((row["content"] or "").encode())
-        os.utime(path, (START.timestamp(), START.timestamp()))
+        os.utime(path, (0, row["modified_time"].replace(tzinfo=ZoneInfo(SESSION_ZONE)).timestamp()))
     return str(folder)
 
 
@@ -84,6 +87,11 @@ def frame(df: DataFrame, *order: str) -> pd.DataFrame:
     return rows.sort_values(list(order), ignore_index=True) if order else rows
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan of a DataFrame, with the details of every step."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def column(df: DataFrame, name: str, *order: str) -> list[Any]:
     """One column's values, by default in time order."""
     return [row[0] for row in df.orderBy(*(order or ["date_time"])).select(name).collect()]

@@ -1,19 +1,31 @@
 """The forecasting jobs on the awkward tables, where most provinces have too little of something."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from heliovane.models import wind
+from heliovane.models import wind, wind_explanation
+from heliovane.models.trees import REGRESSION_DEFAULTS
+from heliovane.operators.features import WIND_MEASURES, wind_features
+from heliovane.periods import Period
 from heliovane.plans import boosting, daily, longterm
-from heliovane.plans.daily_models import DAY_AHEAD_WIND, DailyModels, daily_store
+from heliovane.plans.daily_models import DAY_AHEAD_WIND, daily_store
+from heliovane.plans.datasets import SiteWeather
+from heliovane.session import materialize
 from heliovane.sources.inputs import Inputs
 from tests.support import defined, frame, run_together, write_inputs
 
 MOMENT = ["province", "date_time"]
-HELD_OUT = [daily.daily_solar_forecast, daily.realtime_wind_forecast, boosting.boosted_tree_forecast]
+HELD_OUT = [
+    daily.daily_solar_forecast,
+    daily.realtime_wind_forecast,
+    daily.daily_tree_forecast,
+    daily.province_weather_forecast,
+    boosting.boosted_tree_forecast,
+]
 
 
 @pytest.fixture(scope="module")
@@ -53,17 +65,59 @@ def test_a_province_without_earlier_labels_gets_no_long_term_prediction(result):
         assert rows[name].isna().equals(rows.province == "Brief")
 
 
-def test_saliency_is_the_slope_of_the_prediction(spark, awkward, result, model_dir):
-    inputs = Inputs(spark, awkward)
-    models = DailyModels(inputs, daily_store(inputs, model_dir), [DAY_AHEAD_WIND])
-    model = models.load(DAY_AHEAD_WIND)
-    day = models.features["wind"].where("to_date(date_time) = '2025-04-12'")
-    moment = F.expr("date_time = TIMESTAMP_NTZ '2025-04-12 23:45:00'")
+def test_a_broken_search_leaves_the_default_settings(spark, awkward):
+    summary = frame(boosting.model_tuning(spark, awkward, search_space=[replace(REGRESSION_DEFAULTS, seed=-1)]))
+    assert summary.n_candidates.tolist() == [1, 1] and summary.best_score.equals(summary.default_score)
 
-    def predicted(nudge):
-        nudged = F.col("windspeed_100m") + F.when(moment & (F.col("city") == "Birch"), nudge).otherwise(0)
-        rows = wind.predict(model, day.select(*MOMENT).distinct(), day.withColumn("windspeed_100m", nudged))
-        return rows.where(moment).first().predicted
 
-    saliency = wind.explain(model, day.where(moment)).where("kind = 'site_saliency' AND city = 'Birch'").first().value
-    assert saliency == pytest.approx(abs(predicted(1e-4) - predicted(0.0)) / 1e-4, rel=1e-4)
+@pytest.fixture(scope="module")
+def model(spark, awkward, result, model_dir):
+    return daily_store(Inputs(spark, awkward), model_dir).load(DAY_AHEAD_WIND.model_name, wind.FEATURES).tables()
+
+
+@pytest.fixture(scope="module")
+def grid(spark, awkward):
+    """One day of the quarter-hour grid, before any feature is derived from it."""
+    weather = SiteWeather.read(Inputs(spark, awkward), WIND_MEASURES, Period(date(2025, 4, 12), date(2025, 4, 12)))
+    return materialize(weather.grid(sites=weather.sites).where("province = 'Windy'"))
+
+
+def predicted(model, features):
+    return frame(wind.predict(model, features.select(*MOMENT).distinct(), features), "date_time").predicted.to_numpy()
+
+
+def test_saliency_is_the_slope_of_the_prediction_by_a_grid_speed(model, grid):
+    last = F.expr("date_time = TIMESTAMP_NTZ '2025-04-12 23:45:00'")
+    gradients = wind_explanation.speed_gradients(model, wind_features(grid)).where(last).collect()
+    linked = grid.where("wind_zone IS NOT NULL AND paired_city IS NOT NULL").select("city").distinct().collect()
+    assert {row.city for row in linked} & {row.city for row in gradients}
+    unchanged = predicted(model, wind_features(grid))[-1]
+    for row in gradients:
+        nudged = F.col("windspeed_100m") + F.when(last & (F.col("city") == row.city), 1e-5).otherwise(0)
+        change = predicted(model, wind_features(grid.withColumn("windspeed_100m", nudged)))[-1] - unchanged
+        assert row.gradient == pytest.approx(change / 1e-5, rel=1e-4)
+
+
+def test_wind_above_the_training_maximum_still_moves_the_prediction(model, grid):
+    gale, storm = (predicted(model, wind_features(grid.withColumn("windspeed_100m", F.lit(v)))) for v in (40.0, 50.0))
+    assert np.abs(storm - gale).min() > 1
+
+
+def test_predictions_with_one_input_changed_equal_rescoring_the_changed_table(model, grid):
+    features = materialize(wind_features(grid))
+    donors = materialize(wind_explanation.shuffled_times(features.select(*MOMENT).distinct(), 2, seed=42))
+    order = frame(donors, "trial", "date_time")
+    assert all(sorted(one.donor) == list(one.date_time) != list(one.donor) for _, one in order.groupby("trial"))
+    changed = frame(wind_explanation.predict_with_changes(model, features, donors), "date_time")
+
+    def rescored(name, city, trial):
+        lent = features.selectExpr("city", "date_time AS donor", f"{name} AS lent")
+        rows = features.join(donors.where("trial = 2"), MOMENT).join(lent, ["city", "donor"])
+        value = F.expr(f"IF('{city}' IN (city, ''), {'lent' if trial else '0D'}, {name})")
+        return predicted(model, rows.withColumn(name, value))
+
+    inputs = [("windspeed_100m", "Birch"), ("windspeed_200m", "Cedar"), ("pair_diff", "Birch"), ("north_mean", "")]
+    for (name, city, trial), done in run_together(rescored, [(*one, n) for one in inputs for n in (0, 2)]).items():
+        found = changed.query("input == @name and city == @city and trial == @trial")
+        np.testing.assert_allclose(found.predicted, done.result(), err_msg=name)
+    np.testing.assert_allclose(changed.query("input == ''").predicted, predicted(model, features))

@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from heliovane.models.store import FeatureMismatchError
-from heliovane.plans import boosting, daily, longterm
+from heliovane.periods import Period
+from heliovane.plans import boosting, daily, diagnosis, longterm, publishing
+from heliovane.plans.daily_models import DailyModel, Target, daily_store
 from heliovane.runs import run_records
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.readers import FileSource
@@ -21,6 +22,8 @@ MOMENT = ["province", "date_time"]
 CUTOFF = datetime(2025, 5, 2)
 RECENT = "'2025-05-04' <= date_time < '2025-05-16'"
 
+LEAK_CHECKED = ("wind", "solar", "realtime", "daily trees", "leads", "province", "ten_days", "month")
+
 
 def altered(spark, folder, home, table, change):
     """The inputs of a folder with one table changed."""
@@ -28,14 +31,18 @@ def altered(spark, folder, home, table, change):
     return Inputs(spark, folder, {table: FileSource(path)})
 
 
+def other_future(spark, folder, home, trade_type):
+    """The inputs of a folder with other labels of one trade type after the training period."""
+    later = "info_date > '2025-05-01' OR info_date = '2025-05-01' AND info_time = '24:00'"
+    value = F.expr(f"IF(trade_type = '{trade_type}' AND ({later}), value / 9, value)").cast("decimal(12, 3)")
+    return altered(spark, folder, home, "market_rows", lambda rows: rows.withColumn("value", value))
+
+
 @pytest.fixture(scope="module")
 def runs(spark, four_provinces, tmp_path_factory):
     """Every job's result by name. Jobs that need a saved model run after those that save one."""
     home = tmp_path_factory.mktemp("forecasts")
-    later = F.expr("IF(info_date > '2025-05-01' OR info_date = '2025-05-01' AND info_time = '24:00', value / 9, value)")
-    other_future = altered(
-        spark, four_provinces, home, "market_rows", lambda rows: rows.withColumn("value", later.cast("decimal(12, 3)"))
-    )
+    futures = {trade: other_future(spark, four_provinces, home / trade, trade) for trade in ("ahead", "realtime")}
     first = {
         "training": (daily.daily_wind_training, four_provinces, "models"),
         "solar": (daily.daily_solar_forecast, four_provinces, "models"),
@@ -44,20 +51,26 @@ def runs(spark, four_provinces, tmp_path_factory):
         "trees": (boosting.boosted_tree_forecast, four_provinces, "models"),
         "classifier": (boosting.high_wind_classifier, four_provinces, "models"),
         "periods": (longterm.delivery_period_forecast, four_provinces, "models"),
-    }
-    second = {
-        "wind, other future": (daily.daily_wind_forecast, other_future, "other"),
-        "ten days, other future": (longterm.ten_day_forecast, other_future, "other"),
+        "daily trees": (daily.daily_tree_forecast, four_provinces, "models"),
+        "leads": (daily.daily_lead_forecast, four_provinces, "models"),
+        "province": (daily.province_weather_forecast, four_provinces, "models"),
+        "weighted": (daily.weighted_weather_forecast, four_provinces, "models"),
         "ten_days": (longterm.ten_day_forecast, four_provinces, "models"),
         "month": (longterm.monthly_forecast, four_provinces, "models"),
+    }
+    second = {
         "wind": (daily.daily_wind_forecast, four_provinces, "models"),
         "publication": (daily.day_ahead_publication, four_provinces, "models"),
+        "submission": (publishing.own_forecast_submission, four_provinces, "models"),
+        "importance": (diagnosis.trained_model_importance, four_provinces, "models"),
     }
+    for name in LEAK_CHECKED:
+        second[f"{name}, other future"] = ({**first, **second}[name][0], futures.get(name, futures["ahead"]), "other")
 
     def run(name):
         job, data, models = {**first, **second}[name]
         result = job(spark, data, out_dir=str(home / name), model_dir=str(home / models))
-        return frame(result, *(key for key in ("technology", *MOMENT, "version") if key in result.columns))
+        return frame(result, *(key for key in ("technology", *MOMENT, "version", "version_diff") if key in result.columns))
 
     outcomes = {name: done for wave in (first, second) for (name,), done in run_together(run, zip(wave)).items()}
     return SimpleNamespace(
@@ -140,16 +153,102 @@ def test_there_is_no_solar_output_at_night(runs):
     assert (rows.predicted >= 0).all() and not rows.predicted[~rows.date_time.dt.hour.between(5, 19)].any()
 
 
-@pytest.mark.parametrize(
-    ("name", "twin", "label", "columns"),
-    [
-        ("wind", "wind, other future", "actual", ["predicted"]),
-        ("ten_days", "ten days, other future", "wind_actual", ["wind_pred", "solar_pred"]),
-    ],
-)
-def test_labels_after_the_training_period_change_no_prediction(runs, name, twin, label, columns):
-    assert not runs.result(twin)[label].equals(runs.result(name)[label])
-    np.testing.assert_allclose(runs.result(twin)[columns], runs.result(name)[columns], atol=1e-5)
+@pytest.mark.parametrize("name", LEAK_CHECKED)
+def test_labels_after_the_training_period_change_no_prediction(runs, name):
+    rows, twin = runs.result(name), runs.result(f"{name}, other future")
+    assert not twin.filter(like="actual").equals(rows.filter(like="actual"))
+    np.testing.assert_allclose(twin.filter(like="pred"), rows.filter(like="pred"), atol=1e-5)
+
+
+@pytest.mark.parametrize("target", [Target("solar"), Target("wind", "realtime")], ids=lambda one: one.model_name)
+def test_models_that_are_not_backtested_learn_from_every_clean_row(spark, four_provinces, target):
+    inputs, period = Inputs(spark, four_provinces), Period(end=date(2025, 5, 1))
+    (model,) = DailyModel.prepare([target], inputs, daily_store(inputs, None), period)
+    clean = frame(model.training_rows(period)).dropna(subset="split")
+    assert set(clean.split) == {"train"} and (clean.weight > 0).all() and clean.date_time.max().date() == period.end
+
+
+@pytest.mark.parametrize(("technology", "bound"), [("wind", 0.5), ("solar", 0.3)])
+@pytest.mark.parametrize("name", ["daily trees", "province"])
+def test_forecasts_of_both_technologies(runs, truth, name, technology, bound):
+    table = truth("province_feature_table" if name == "province" else f"{technology}_feature_table")
+    table, rows = table.rename(columns={f"{technology}_power": "power"}), runs.result(name).query("technology == @technology")
+    expected = table.query("date_time >= '2025-05-04'").groupby(MOMENT, as_index=False)[["version", "power"]].max()
+    assert_same_times(rows, expected.drop(columns="power"))
+    np.testing.assert_allclose(rows.actual, expected.power)
+    assert error_ratio(rows, table.query("date_time < @CUTOFF and power >= 50")) < bound
+    exported = runs.table(name, "forecast", "csv").read()
+    assert exported.where(f"new_energy_{technology}_pred >= 0").count() == len(rows)
+
+
+def test_forecasts_from_pre_weighted_weather(runs, truth):
+    rows, labels, feed = runs.result("weighted"), truth("ahead_labels"), ["province", "meteo_scope"]
+    issues = truth("weighted_wind_solar_weather").groupby([*feed, "date_time"]).version.max().reset_index(feed)
+    times = issues.groupby(feed).version.resample("15min").ffill().reset_index()
+    training = labels.merge(times).query("date_time < '2025-05-14' and power >= 50")
+    series = training[[*feed, "technology"]].drop_duplicates()
+    assert_same_times(rows, times.query("date_time >= '2025-05-14'").merge(series))
+    assert_within_capacity(rows.query("technology == 'wind'"), "predicted", truth)
+    for technology, bound in (("wind", 0.6), ("solar", 0.3)):
+        assert error_ratio(rows[rows.technology == technology], training, series.columns) < bound
+
+
+def test_every_lead_is_forecast_from_its_own_weather(runs, truth):
+    rows, labels = runs.result("leads"), truth("wind_labels").query("date_time < @CUTOFF and power >= 50")
+    ratios = [error_ratio(one, labels) for _, one in rows.groupby("version_diff")]
+    assert len(ratios) == 3 and max(ratios) < 0.4
+    assert ((rows.date_time.dt.normalize() - rows.version.dt.normalize()).dt.days >= rows.version_diff).mean() > 0.9
+    assert not rows.duplicated([*MOMENT, "version_diff"]).any() and rows.smoothed.notna().all()
+    assert_within_capacity(rows, "predicted", truth)
+
+
+def test_the_submission_holds_each_tasks_own_forecast(spark, runs):
+    rows = runs.result("submission").sort_values([*MOMENT, "data_version"])
+    forecasts = {"by_day": runs.result("publication"), **{task: runs.result(task) for task in ("ten_days", "month")}}
+    for task, forecast in forecasts.items():
+        submitted = rows[rows.task_name == task]
+        assert submitted.data_version.tolist() == forecast.version.tolist()
+        assert (submitted.version_diff.notna() == (task == "by_day")).all()
+        np.testing.assert_allclose(submitted.filter(like="energy_"), forecast.filter(like="_pred"), atol=1e-4)
+    daily_rows = len(forecasts["by_day"])
+    written = {"daily_submissions_written": daily_rows, "longterm_submissions_written": len(rows) - daily_rows}
+    assert run_records(spark, str(runs.home / "submission"))[0]["figures"] == written
+
+
+def test_the_uploads_can_publish_own_forecasts(spark, runs, four_provinces):
+    options, size = {"own_task": "ten_days", "model_dir": runs.models}, len(runs.result("ten_days"))
+    assert publishing.chart_upload(spark, four_provinces, **options).count() == size
+    assert publishing.warehouse_value_upload(spark, four_provinces, **options).count() == 2 * size
+
+
+def test_the_trained_model_relies_on_wind_rather_than_time(runs, truth):
+    ranking, forecast = runs.result("importance"), runs.result("wind")
+    errors = (forecast.predicted - forecast.actual).abs() / forecast.actual.abs().clip(1000)
+    np.testing.assert_allclose(ranking.baseline_error, errors.groupby(forecast.province).mean()[ranking.province])
+    cities = truth("wind_feature_table").groupby("province").city.nunique()
+    assert ranking.groupby("province").feature_rank.max().to_dict() == (3 * cities + 10).to_dict()
+    totals = ranking.groupby("category").perm_importance.sum()
+    assert totals.weather_windspeed_100m > 10 * abs(totals.time_feature) and totals.other_global == 0
+    unused = ranking.query("abl_importance == 0 and perm_importance == 0").sort_values("feature_rank")
+    assert unused.groupby("province").feature.is_monotonic_increasing.all()
+
+
+def test_the_effect_of_cleaning(spark, truth, four_provinces, tmp_path):
+    stage, clean = ["province", "technology", "stage"], truth("clean_training_set")
+    report = frame(boosting.cleaning_effect_report(spark, four_provinces, out_dir=str(tmp_path)), *stage)
+    flagged = pd.concat(truth(f"{name}_anomaly_flags").assign(technology=name) for name in ("wind", "solar"))
+    held_out = clean.query("split == 'validation'")
+    starts = held_out.groupby(stage[:2]).date_time.min().rename("start").reset_index()
+    raw = flagged.merge(starts).query("date_time < start")[[*stage[:2], "power"]].assign(stage="raw")
+    labels = pd.concat([raw, clean.query("split == 'train'").assign(stage="clean")]).groupby(stage).power
+    expected = labels.describe([0.05, 0.5, 0.95])[["count", "mean", "min", "max", "5%", "50%", "95%"]]
+    np.testing.assert_allclose(report.filter(regex="n_train|power_"), expected)
+
+    pairs = frame(Table(spark, f"{tmp_path}/stage_predictions").read())
+    assert len(pairs) == 2 * len(held_out) == report.n_validation.sum()
+    np.testing.assert_allclose(report.mae, pairs.eval("error = abs(predicted - actual)").groupby(stage).error.mean())
+    for _, scored in pairs.query("stage == 'clean'").groupby("technology"):
+        assert error_ratio(scored, clean.query("split == 'train'"), stage[:2]) < 0.5
 
 
 def test_realtime_forecast(runs, truth):
@@ -167,6 +266,10 @@ def test_publication_adds_one_version_however_often_it_runs(spark, runs, truth,
     assert set(rows.version) == {datetime(2025, 5, 16, 8)}
     np.testing.assert_allclose(rows.new_energy_all, rows.new_energy_wind_pred.round(3) + rows.new_energy_solar_pred)
     assert_within_capacity(rows, "new_energy_wind_pred", truth)
+    cities = truth("wind_feature_table").merge(truth("graph_nodes").query("technology == 'wind'"))
+    sums = cities.eval("speed = windspeed_100m * capacity").groupby(MOMENT, as_index=False)[["speed", "capacity"]].sum()
+    pairs = rows.merge(sums).merge(runs.result("training").groupby("province", as_index=False).actual.mean())
+    assert pairs.eval("new_energy_wind_pred / actual").corr(pairs.eval("speed / capacity")) > 0.3
 
     daily.day_ahead_publication(spark, four_provinces, out_dir=str(runs.home / "publication"), model_dir=runs.models)
     assert runs.figures("publication") == {"rows_inserted": 0, "rows_updated": len(rows)}
@@ -182,26 +285,48 @@ def test_future_dates_get_the_curve_that_is_published(spark, runs, four_province
 
 
 def test_attention_report(spark, runs, truth, four_provinces):
-    report = frame(daily.learned_attention_report(spark, four_provinces, model_dir=runs.models))
+    report = frame(diagnosis.learned_attention_report(spark, four_provinces, model_dir=runs.models))
     np.testing.assert_allclose(report.groupby(["province", "kind"]).share.sum(), [1] * 16)
     nodes = truth("graph_nodes").query("technology == 'wind' and observed")
     assert_same_times(report.query("kind == 'site_saliency'"), nodes[["province", "city"]])
     assert report.query("kind == 'site_attention'").merge(nodes)[["share", "capacity"]].corr().iloc[0, 1] > 0.7
     steps = report.query("kind == 'temporal_saliency'")
+    assert (steps.groupby("province").n_samples.max() == runs.result("training").groupby("province").size()).all()
     assert len(steps) == 4 * 96 and set(steps.lag_step[steps.groupby("province").share.idxmax()]) == {0}
 
 
-def test_other_features_than_the_saved_ones_stop_the_run(spark, runs, four_provinces, tmp_path):
-    options = {"out_dir": str(tmp_path), "model_dir": runs.models}
-    fewer_features = {"mode": "predict", "market_features": ["tie_line_ahead"]}
+@pytest.mark.parametrize("technology", ["wind", "solar"])
+def test_a_saved_model_that_does_not_fit_the_run_stops_it(spark, runs, truth, four_provinces, tmp_path, technology):
+    site = truth("graph_nodes").query("technology == @technology and observed").iloc[0]
+    elsewhere = f"province != '{site.province}' OR city != '{site.city}'"
+    lost = altered(spark, four_provinces, tmp_path, "station_forecasts", lambda rows: rows.where(elsewhere))
+    added = altered(spark, four_provinces, tmp_path, "sites", lambda rows: rows.withColumn(f"{technology}_capacity", F.lit(9)))
+    cases = {
+        "lost site": (lost, {}, "differ from those of the saved model"),
+        "added site": (added, {}, "differ from those of the saved model"),
+        "other lead": (four_provinces, {"lead": 1}, "'lead': 1"),
+        "later labels": (four_provinces, {"training_days": (-160, -20)}, "trained until 2025-05-01"),
+    }
+
+    def refused(name):
+        data, options, message = cases[name]
+        options |= {"forecast_days": (date(2025, 5, 10), -1), "out_dir": str(tmp_path / name), "model_dir": runs.models}
+        with pytest.raises(ValueError, match=message):
+            daily.daily_job(spark, data, technology=technology, **options)
+        return run_records(spark, options["out_dir"])
+
+    for outcome in run_together(refused, zip(cases)).values():
+        (record,) = outcome.result()
+        assert (record["status"], record["parameters"]["mode"]) == ("failed", "predict")
+        assert record["parameters"]["forecast_period"] == "2025-05-10..2025-05-15"
+
+
+def test_other_features_or_another_greatest_lead_stop_the_run(spark, runs, four_provinces):
+    options = {"mode": "predict", "model_dir": runs.models}
+    with pytest.raises(FeatureMismatchError):
+        daily.realtime_wind_forecast(spark, four_provinces, market_features=["tie_line_ahead"], **options)
     with pytest.raises(FeatureMismatchError):
-        daily.realtime_wind_forecast(spark, four_provinces, **fewer_features, **options)
-    more_sites = altered(spark, four_provinces, tmp_path, "sites", lambda sites: sites.fillna(9, ["wind_capacity"]))
-    with pytest.raises(PySparkException, match="differ from those of its saved model"):
-        daily.daily_wind_forecast(spark, more_sites, forecast_days=(date(2025, 5, 10), -1), **options)
-    record = run_records(spark, str(tmp_path))[-1]
-    assert (record["status"], record["parameters"]["mode"]) == ("failed", "predict")
-    assert record["parameters"]["forecast_period"] == "2025-05-10..2025-05-15"
+        daily.daily_lead_forecast(spark, four_provinces, lead=0, **options)
 
 
 @pytest.mark.parametrize(
@@ -210,6 +335,8 @@ def test_other_features_than_the_saved_ones_stop_the_run(spark, runs, four_provi
         {"mode": "guess"},
         {"technology": "tide"},
         {"trade_type": "weekly"},
+        {"model_type": "oracle"},
+        {"scope": "station", "weighted": True},
         {"training_days": (-15, -160)},
         {"market_features": ["tie_line_ahead"]},
         {"trade_type": "realtime", "market_features": ["tie_line_realtime"]},
@@ -285,6 +412,6 @@ def test_tuning(runs, truth):
     summary, trials = runs.result("tuning"), frame(runs.table("tuning", "tuning_trials", "parquet").read())
     sizes = truth("clean_training_set").groupby(["technology", "split"]).size().unstack()
     assert summary[["n_train", "n_validation"]].values.tolist() == sizes.values.tolist()
-    assert summary.metric.tolist() == ["rmse", "mape"] and summary.n_candidates.tolist() == [3, 3]
+    assert summary.metric.tolist() == ["rmse", "mape"] and summary.n_candidates.tolist() == [9, 9]
     assert (summary.best_score <= summary.default_score).all()
     assert summary.best_settings.tolist() == trials.settings[trials.groupby("technology").score.idxmin()].tolist()

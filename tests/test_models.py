@@ -12,6 +12,8 @@ from heliovane.models import sequence, trees
 from heliovane.models.ridge import fit_ridge, score_ridge
 from heliovane.models.scorers import LinearScorer, Scorer
 from heliovane.models.store import FeatureMismatchError, ModelStore
+from heliovane.models.tree_growth import TreeGrower
+from heliovane.session import materialize
 from heliovane.sources.schemas import SCHEMAS
 from tests.support import at, column, frame, rows_of
 
@@ -126,21 +128,42 @@ def test_the_store_keeps_versions_and_never_half_a_model(spark, tmp_path):
         store.load("m", ["b", "a"])
 
 
-def test_tuning_is_repeatable_and_outlives_a_broken_candidate(spark):
-    rows = spark.range(600).selectExpr("id", "nullif(id % 50, 7) AS x", "pow(id % 50, 2) AS y")
-    default = replace(trees.REGRESSION_DEFAULTS, trees=3, max_depth=1)
-    candidates = [default, replace(default, max_depth=99), replace(default, max_depth=3)]
+def test_ridge_extrapolates_beyond_its_training_range(spark):
+    rows = spark.range(10).selectExpr("'k' AS key", "double(id) AS x", "3D * id AS y", "1D AS w", "id AS date_time")
+    models = fit_ridge(rows, ["key"], ["x"], "y", "w", chunk=F.lit(0), penalty=1e-9)
+    assert score_ridge(rows.withColumn("x", F.lit(100.0)), models, ["key"], ["x"], "p").first().p == pytest.approx(300)
 
-    def evaluate(model):
-        return trees.score_trees(model, rows, ["x"], "p").agg(F.expr("max(abs(p - y))")).first()[0]
 
-    def search(df):
-        return trees.tune_model(trees.training_vectors(df, ["x"], "y", ["id"]), candidates, evaluate)
+def test_a_split_is_the_best_of_all_cuts():
+    rng = np.random.default_rng(3)
+    x, gradients = rng.integers(0, 6, (200, 3)).astype(np.float32), rng.normal(size=200)
+    tree = TreeGrower(x, max_depth=1, min_leaf_curvature=1).grow(np.arange(200), np.arange(3), gradients, np.ones(200))
+    cuts = [x[:, column] > value for column in range(3) for value in range(5)]
+    best = max(cuts, key=lambda right: sum(gradients[side].sum() ** 2 / (side.sum() + 1) for side in (right, ~right)))
+    steps = (-gradients[side].sum() / (side.sum() + 1) for side in (best, ~best))
+    np.testing.assert_allclose(tree(x), np.where(best, *steps))
 
-    trials = search(rows)
-    assert [trial.error is None for trial in trials] == [True, False, True]
-    assert trees.best_trial(trials).settings == candidates[2]
-    assert trees.best_trial(trials[:2]).settings == default
-    assert [trial.score for trial in search(rows.repartition(3))] == [trial.score for trial in trials]
+
+def test_boosting_goes_on_exactly_while_the_later_rows_gain():
+    rng = np.random.default_rng(4)
+    x, noise = rng.random((500, 2)).astype(np.float32), rng.normal(size=500)
+    signal, settings = 10.0 * x.sum(axis=1), trees.REGRESSION_DEFAULTS
+    assert trees.choose_tree_count(x, signal, replace(settings, max_trees=60)) == 60
+    assert 60 < trees.choose_tree_count(x, signal + 2 * noise, settings) < 500
+    assert trees.choose_tree_count(x, np.where(np.arange(500) < 400, signal, 20 - signal), settings) == 1
+
+
+def test_trees_are_repeatable_and_each_series_learns_alone(spark):
+    time = "timestampadd(HOUR, id, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS date_time"
+    rows = spark.range(900).selectExpr("id % 3 AS key", time, "nullif(id % 50, 7) AS x", "pow(id % 50, 1 + id % 3) AS y")
+    settings = replace(trees.REGRESSION_DEFAULTS, learning_rate=0.3, min_leaf_weight=2)
+
+    def predicted(training):
+        model = trees.train_boosted_trees(training, ["key"], ["x"], "y", settings)
+        return frame(trees.score_trees(rows, materialize(model), ["key"], ["x"], "p"), "key", "date_time")
+
+    both, alone = predicted(rows.where("key < 2")), predicted(rows.where("key = 0").repartition(5))
+    assert set(both.key) == {0, 1} and alone.equals(both.query("key == 0"))
+    assert (alone.p - alone.y).abs().max() < 2
     with pytest.raises(FeatureMismatchError):
-        trees.score_trees(trials[0].model, rows.drop("x"), ["x"], "p")
+        trees.score_trees(rows.drop("x"), rows, ["key"], ["x"], "p")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heliovane.operators.attention import AttentionCoefficients
+from heliovane.operators.mutations import Update
 from heliovane.periods import Period
 from heliovane.plans import cleaning, evaluation, explanation, features, graph, market, publishing, storage, weather
 from heliovane.runs import run_records
@@ -77,14 +78,9 @@ def test_market_load_takes_a_date_range_and_sets_unreadable_records_aside(spark,
     assert stored(spark, out, "unreadable_records").count() == unreadable > 0
 
 
-def test_feature_table_takes_a_date_range(spark, awkward):
-    rows = frame(features.wind_feature_table(spark, awkward, period=Period(date(2025, 5, 10), date(2025, 5, 11))))
-    assert set(rows.date_time.dt.day) == {10, 11}
-    assert rows.power.notna().any()
-
-
-def test_unknown_holidays_are_reported(spark, awkward, out):
-    market.market_calendar_tags(spark, awkward, out_dir=out)
+@pytest.mark.parametrize("job", [market.market_calendar_tags, features.province_feature_table])
+def test_unknown_holidays_are_reported(spark, awkward, out, job):
+    job(spark, awkward, out_dir=out)
     assert stored(spark, out, "unknown_holidays").collect() == [("Labour_Day", date(2025, 5, 2))]
 
 
@@ -128,13 +124,38 @@ def test_maintenance_jobs_work_on_one_store_in_turn(spark, awkward, out):
     assert again.n_deleted.sum() == 0
 
 
-def test_long_term_submissions_share_a_table_and_carry_their_task(spark, awkward, awkward_rows, out):
-    for task in ("ten_days", "month"):
-        rows = publishing.warehouse_submission(spark, awkward, out_dir=out, task=task, use_ahead=False)
-        assert rows.select("task_name", "comment").distinct().collect() == [(task, None)]
-    assert stored(spark, out, "longterm_submissions").count() == 2 * len(awkward_rows["power_forecasts"])
+def test_a_replay_after_any_other_writer_changes_no_row(spark, awkward, out):
+    storage.forecast_change_replay(spark, awkward, out_dir=out)
+    storage.forecast_bulk_update(spark, awkward, out_dir=out, updates=[Update({}, {"new_energy_wind_pred": 7.0})])
+    storage.forecast_csv_upsert(spark, awkward, out_dir=out)
+    storage.forecast_retention_delete(spark, awkward, out_dir=out, condition="minute(date_time) < 30")
+    before = stored(spark, out, "power_forecasts").toArrow()
+    storage.forecast_change_replay(spark, awkward, out_dir=out)
+    assert_same_rows(stored(spark, out, "power_forecasts").toArrow(), before)
+    assert [figures(spark, out)[-1][f"rows_{effect}"] for effect in ("inserted", "updated", "deleted")] == [0, 0, 0]
+
+
+def test_an_upsert_of_one_day_leaves_the_files_of_the_others_alone(spark, awkward, tmp_path, out):
+    storage.forecast_change_replay(spark, awkward, out_dir=out)
+    before = set(Table(spark, f"{out}/power_forecasts").paths())
+    lines = "province,date_time,version,new_energy_wind_pred\nNew,{} 12:00:00,2025-05-01 08:00:00,5\n"
+    day = max(path.rpartition("=")[2] for path in before)
+    one_line = [{"object_key": "a.csv", "modified_time": datetime(2025, 5, 1), "content": lines.format(day)}]
+    storage.forecast_csv_upsert(spark, awkward, out_dir=out, csv_folder=write_objects(tmp_path / "csv", one_line))
+    changed = before ^ set(Table(spark, f"{out}/power_forecasts").paths())
+    assert len(before) > 2 and [path.rpartition("=")[2] for path in changed] == [day, day]
+
+
+def test_a_long_term_submission_holds_the_long_term_forecast(spark, awkward, tmp_path, out):
+    options = {"out_dir": out, "model_dir": str(tmp_path / "models")}
+    rows = publishing.warehouse_submission(spark, awkward, task="ten_days", **options)
+    assert rows.select("task_name", "comment", "version_diff").distinct().collect() == [("ten_days", None, None)]
+    assert {row["count"] for row in rows.groupBy("province", "data_version").count().collect()} == {96}
     with pytest.raises(ValueError, match="Unknown task"):
-        publishing.warehouse_submission(spark, awkward, out_dir=out, task="year")
+        publishing.own_forecast_submission(spark, awkward, tasks=["year", "ten_days"], **options)
+    outcomes = {record["job"]: record["status"] for record in run_records(spark, out)}
+    assert outcomes == {"own_forecast_submission": "failed", "submit_year": "failed", "submit_ten_days": "succeeded"}
+    assert stored(spark, out, "longterm_submissions").count() == rows.count()
 
 
 def test_chart_documents_are_json_lines(spark, awkward, tmp_path, out):

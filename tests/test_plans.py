@@ -4,22 +4,17 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from heliovane.operators.joins import fan_out
 from heliovane.periods import Period
 from heliovane.plans import cleaning, evaluation, features, graph, market, timeseries, weather
+from heliovane.session import materialize
+from tests.support import assert_same_rows, defined, plan_of
 
 MAY = Period(date(2025, 5, 1), date(2025, 5, 31))
 
 
-@pytest.fixture
-def plan_of(spark, capsys):
-    def explain(df):
-        df.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def large_tables(spark):
     """Plan as if every table were too large to broadcast."""
@@ -28,27 +23,38 @@ def large_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_weather_filters_and_columns_reach_the_scan(spark, awkward, plan_of):
+def test_weather_filters_and_columns_reach_the_scan(spark, awkward):
     plan = plan_of(weather.site_weather_by_lead(spark, awkward, period=MAY).select("city", "windspeed_100m"))
     assert "GreaterThanOrEqual(date_time,2025-05-01T00:00)" in plan and "LessThanOrEqual(version_diff,2)" in plan
     assert "temperature_2m" not in plan
 
 
-def test_market_filters_reach_the_scan_and_labels_are_parsed_once(spark, awkward, plan_of):
+def test_market_filters_reach_the_scan_and_labels_are_parsed_once(spark, awkward):
     plan = plan_of(market.market_alignment(spark, awkward, period=MAY))
     assert "EqualTo(area,汇总)" in plan and "GreaterThanOrEqual(info_date,2025-04-30)" in plan
     assert plan.count("RLIKE(info_time") == 1
 
 
-def test_revisions_are_reduced_before_their_shuffle(spark, awkward, plan_of):
+def test_revisions_are_reduced_before_their_shuffle(spark, awkward):
     plan = plan_of(weather.latest_station_forecast(spark, awkward))
     assert re.search(r"Exchange \(\d+\)\s+\+- WindowGroupLimit", plan)
 
 
-def test_series_are_not_broadcast_however_small_they_look(spark, awkward, plan_of):
+def test_series_are_not_broadcast_however_small_they_look(spark, awkward):
     assert "SortMergeJoin Inner" in plan_of(evaluation.forecast_actual_pairs(spark, awkward))
 
 
+def test_one_large_province_fans_out_over_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    hourly = "timestampadd(HOUR, id, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS date_time"
+    times = materialize(session.range(2000).selectExpr("'p' AS province", hourly))
+    sites = materialize(session.range(50).selectExpr("*", "'p' AS province"))
+    sizes = [row[1] for row in fan_out(times, sites, ["province"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000 and len(sizes) == 32 and max(sizes) < 10_000
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -60,15 +66,9 @@ def test_series_are_not_broadcast_however_small_they_look(spark, awkward, plan_o
         timeseries.forecast_gaussian_smoothing,
     ],
 )
-def test_no_step_forces_data_onto_one_node(spark, awkward, plan_of, large_tables, monkeypatch, job):
-    plans, kind = [], type(spark.range(1))
-    write = kind.write.fget
-
-    def explain_then_write(df):
-        plans.append(plan_of(df))
-        return write(df)
-
-    monkeypatch.setattr(kind, "write", property(explain_then_write))
-    plans.append(plan_of(job(spark, awkward)))
-    assert len(plans) > 1
-    assert not re.findall(r"Broadcast|CartesianProduct|SinglePartition|BatchEvalPython|percentile\(", "".join(plans))
+def test_no_step_forces_data_onto_one_node(spark, awkward, large_tables, written_plans, job):
+    result = job(spark, awkward)
+    assert written_plans
+    plans = "".join([*written_plans, plan_of(result)])
+    assert not re.findall(r"Broadcast|CartesianProduct|SinglePartition|BatchEvalPython|percentile\(", plans)
+    assert_same_rows(result.toArrow(), defined(job.__name__, awkward))

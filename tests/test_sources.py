@@ -7,9 +7,10 @@ from heliovane.plans import publishing
 from heliovane.plans.market import latest_capacity, market_series_load
 from heliovane.plans.storage import bucket_inventory, warehouse_window_extract, weather_file_load
 from heliovane.sources.inputs import Inputs
-from heliovane.sources.readers import ConnectorSource, FileSource, ObjectTree, SchemaMismatchError, warehouse_table
+from heliovane.sources.objects import ObjectTree
+from heliovane.sources.readers import ConnectorSource, FileSource, SchemaMismatchError, warehouse_table
 from heliovane.streaming.weather import weather_file_stream
-from tests.support import assert_same_rows, defined, write_objects
+from tests.support import assert_same_rows, at, defined, write_objects
 
 
 def test_market_documents_from_json(spark, awkward, tmp_path):
@@ -28,12 +29,19 @@ def test_csv_columns_are_matched_by_name(spark, awkward, tmp_path):
 def test_objects_from_a_folder_of_real_files(spark, awkward, awkward_rows, tmp_path):
     tree = write_objects(tmp_path / "a bucket", awkward_rows["bucket_objects"])
     inputs = Inputs(spark, str(tmp_path), {"bucket_objects": ObjectTree(tree)})
-    listed = bucket_inventory(spark, inputs).drop("modified_time").toArrow()
-    assert_same_rows(listed, defined("bucket_inventory", awkward).drop_columns("modified_time"))
+    assert_same_rows(bucket_inventory(spark, inputs).toArrow(), defined("bucket_inventory", awkward))
     assert_same_rows(weather_file_load(spark, inputs).toArrow(), defined("weather_file_load", awkward))
     assert_same_rows(weather_file_stream(spark, inputs).toArrow(), defined("weather_file_stream", awkward))
 
 
+def test_hidden_unfinished_and_empty_files_are_listed(spark, tmp_path):
+    keys = ["a.csv", "p/_b.csv", "p/.c.csv.tmp", "p/d.csv._COPYING_", "_staging/.deep/e [1].csv", "p/empty.csv"]
+    files = [{"object_key": key, "modified_time": at(n), "content": "x" * (5 - n)} for n, key in enumerate(keys)]
+    inputs = Inputs(spark, "nowhere", {"bucket_objects": ObjectTree(write_objects(tmp_path, files))})
+    listed = bucket_inventory(spark, inputs).select("modified_time", "object_key", "size_bytes").collect()
+    assert sorted(listed) == [(at(n), key, 5 - n) for n, key in enumerate(keys)]
+
+
 def test_listing_filters_and_refuses_to_be_empty(spark, awkward):
     listed = bucket_inventory(spark, awkward, prefix="power/", key_pattern=r"/[ab]\.")
     assert sorted(row.file_name for row in listed.collect()) == ["a.csv", "b.csv"]
@@ -75,6 +83,14 @@ def test_warehouse_reads_are_split_and_keep_secrets_out_of_logs():
     assert "made-up" not in repr(source)
 
 
+def test_warehouses_are_told_apart_and_only_small_tables_are_read_unsplit(spark):
+    # The addresses are made up for this test.
+    east, west = (warehouse_table(f"jdbc:mysql://{host}.invalid/weather", "t") for host in ("east", "west"))
+    assert len({Inputs(spark, "anywhere", {"sites": source}).fingerprint("sites") for source in (east, west)}) == 2
+    with pytest.raises(ValueError, match="split"):
+        Inputs(spark, "anywhere", {"station_forecasts": east})
+
+
 def test_unknown_tables_are_refused(spark):
     with pytest.raises(ValueError, match="tides"):
         Inputs(spark, "anywhere", {"tides": FileSource("elsewhere")})

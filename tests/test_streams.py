@@ -74,5 +74,8 @@ def test_a_late_reading_withdraws_and_raises_alerts_weeks_later(spark, tmp_path)
         return sorted(((row.date_time - at()).days, row.rule) for row in table.collect())
 
     assert alerts(reading(1, 0, 50), reading(2, 40, 5000), reading(3, 80, 4000)) == [(40, "sudden_jump")]
+    before = set(tmp_path.glob("out/*/write=*/*/"))
     assert alerts(reading(4, 20, 2500)) == []
+    written = set(tmp_path.glob("out/*/write=*/*/")) - before
+    assert {folder.name for folder in written} == {f"valid_date={at(days=20):%Y-%m-%d}"}
     assert alerts(reading(5, 20, None), reading(6, 0, None)) == [(40, "frozen")]
