@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliovane.session import materialize
+from heliovane.session import materialize, shuffle_partitions
 
 # monotonically_increasing_id keeps the partition above this many bits, and the row's place in it below them.
 _ROW_BITS = 33
@@ -32,8 +32,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread: Sequence[
     A table row is copied only to the salts that its key really has, so a rare key costs one copy and a hot key one
     per shuffle partition. ``rows`` is read twice and should be cheap to read.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = unused_name(rows, "salt")
+    salt, salts = unused_name(rows, "salt"), shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread), F.lit(salts)))
     copies = salted.select(key, salt).distinct().join(table, key)
     return salted.join(copies, [key, salt], how).drop(salt)

@@ -1,29 +1,15 @@
-"""Gradient-boosted trees for a yes-or-no label, kept as arrays so that a task can score the nodes it has just parsed."""
+"""Gradient-boosted trees for a yes-or-no label, kept as arrays so that a task can score the nodes that it parses."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-_BINS = 32
-_RIDGE = 1.0
+from heliovane.models.tree_growth import Tree, TreeGrower
 
-
-@dataclass(frozen=True)
-class Tree:
-    """A complete binary tree. The root is node 1; node n leads to 2n + 1 if its feature exceeds its threshold, else 2n."""
-
-    features: np.ndarray
-    thresholds: np.ndarray
-    values: np.ndarray
-
-    def __call__(self, rows: np.ndarray) -> np.ndarray:
-        flat, row_starts = rows.reshape(-1), np.arange(len(rows)) * rows.shape[1]
-        nodes = np.ones(len(rows), dtype=np.intp)
-        for _ in range(len(self.values).bit_length() - 1):
-            nodes = 2 * nodes + (flat[row_starts + self.features[nodes]] > self.thresholds[nodes])
-        return self.values[nodes - len(self.values)]
+# In log-odds. The Newton step of a leaf of confidently wrong rows would otherwise overshoot.
+_MAX_STEP = 4.0
 
 
 @dataclass(frozen=True)
@@ -39,44 +25,23 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    rows: np.ndarray, labels: np.ndarray, n_trees: int = 80, depth: int = 5, rate: float = 0.25, rows_per_tree: int = 8000
+    rows: np.ndarray, labels: np.ndarray, n_trees: int = 100, depth: int = 6, rate: float = 0.25, draws: int = 8000
 ) -> BoostedTrees:
-    """Newton boosting of the logistic loss on binned features.
+    """Newton boosting of the logistic loss.
 
-    Each tree sees half the features and about ``rows_per_tree`` rows, drawn in proportion to their gradients and
-    weighted back, which spends the work on the rows that are still wrong.
+    Each tree sees half the features and about ``draws`` rows, drawn in proportion to their gradients and weighted
+    back, which spends the work on the rows that are still wrong.
     """
     rows = np.ascontiguousarray(rows)
-    cuts = np.quantile(rows, np.arange(1, _BINS + 1) / _BINS, axis=0, method="lower").T
-    bins = np.stack([np.searchsorted(edges, values).astype(np.uint8) for edges, values in zip(cuts, rows.T)], axis=1)
-    random, margins, trees = np.random.default_rng(0), np.zeros(len(rows)), []
+    grower, random = TreeGrower(rows, depth, min_leaf_curvature=1.0), np.random.default_rng(0)
+    margins, trees = np.zeros(len(rows)), []
     for _ in range(n_trees):
         chances = 1 / (1 + np.exp(-margins))
         gradients, curvatures = chances - labels, chances * (1 - chances)
-        odds = np.minimum(np.abs(gradients) * rows_per_tree / np.abs(gradients).sum(), 1)
+        odds = np.minimum(np.abs(gradients) * draws / np.abs(gradients).sum(), 1)
         drawn = np.flatnonzero(random.random(len(rows)) < odds)
         columns = random.permutation(rows.shape[1])[: (rows.shape[1] + 1) // 2]
-        features, last_bins, values = _grow(
-            bins[drawn][:, columns], gradients[drawn] / odds[drawn], curvatures[drawn] / odds[drawn], depth
-        )
-        trees.append(Tree(columns[features], cuts[columns[features], last_bins], rate * values))
+        tree = grower.grow(drawn, columns, gradients[drawn] / odds[drawn], curvatures[drawn] / odds[drawn])
+        trees.append(replace(tree, values=rate * np.clip(tree.values, -_MAX_STEP, _MAX_STEP)))
         margins += trees[-1](rows)
     return BoostedTrees(tuple(trees))
-
-
-def _grow(bins: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """Split level by level. Returns each inner node's feature and last bin on the left, and each leaf's Newton step."""
-    n_features = bins.shape[1]
-    cells = bins + np.arange(n_features) * _BINS
-    weights = [np.repeat(values, n_features) for values in (gradients, curvatures)]
-    features, last_bins = np.zeros((2, 2**depth), dtype=np.intp)
-    nodes = np.ones(len(bins), dtype=np.intp)
-    for width in 2 ** np.arange(depth):
-        places = (cells + ((nodes - width) * n_features * _BINS)[:, None]).ravel()
-        sums = [np.bincount(places, values, width * n_features * _BINS) for values in weights]
-        left = np.reshape(sums, (2, width, n_features, _BINS)).cumsum(axis=3)
-        gains = sum(side[0] ** 2 / (side[1] + _RIDGE) for side in (left, left[..., -1:] - left))
-        features[width : 2 * width], last_bins[width : 2 * width] = divmod(gains.reshape(width, -1).argmax(axis=1), _BINS)
-        nodes = 2 * nodes + (bins[np.arange(len(bins)), features[nodes]] > last_bins[nodes])
-    gradient, curvature = (np.bincount(nodes - 2**depth, values, 2**depth) for values in (gradients, curvatures))
-    return features, last_bins, np.clip(-gradient / (curvature + _RIDGE), -4, 4)
