@@ -25,7 +25,7 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    rows: np.ndarray, labels: np.ndarray, n_trees: int = 100, depth: int = 6, rate: float = 0.25, draws: int = 8000
+    rows: np.ndarray, labels: np.ndarray, n_trees: int = 130, depth: int = 6, rate: float = 0.15, draws: int = 8000
 ) -> BoostedTrees:
     """Newton boosting of the logistic loss.
 
@@ -33,7 +33,7 @@ def fit_boosted_trees(
     back, which spends the work on the rows that are still wrong.
     """
     rows = np.ascontiguousarray(rows)
-    grower, random = TreeGrower(rows, depth, min_leaf_curvature=1.0), np.random.default_rng(0)
+    grower, random = TreeGrower(rows, depth, min_leaf_curvature=2.0), np.random.default_rng(0)
     margins, trees = np.zeros(len(rows)), []
     for _ in range(n_trees):
         chances = 1 / (1 + np.exp(-margins))

@@ -15,7 +15,7 @@ from heliovane.llm.pages.features import Forest
 from heliovane.llm.texts import map_texts
 
 
-def fit_extractor(labelled: DataFrame, max_nodes: int = 100_000) -> BoostedTrees:
+def fit_extractor(labelled: DataFrame, max_nodes: int = 200_000) -> BoostedTrees:
     """Learn which nodes hold main text from ``html`` in which ``data-main`` attributes mark it.
 
     The attribute holds for everything within its element, and ``data-main="no"`` takes it back. Tasks parse the

@@ -58,6 +58,7 @@ class Forest:
             _share(self.prose, self.prose[self.root]),
             _share(self.chars_before, chars[self.root]),
             self.end == self.end[self.root],
+            (self.end == self.end[self.root]) * self.is_leaf * self.tally["cues"],
             self.is_leaf,
             self.depth,
         ]
@@ -89,8 +90,11 @@ class Forest:
         above_headline = self._holds(headline) & has_headline
         # A name such as "with-sidebar" on a wrapper around the title does not make its contents clutter.
         in_clutter = self._within(clutter & ~(above_headline & self._is("title")[headline]))
-        body = self._of_children(self.prose * self.is_leaf * np.where(in_clutter, 0.01, 1))
-        core = self._best(body * (1 + self._within(content)) * (1 + above_headline + above_headline[self.parent]))
+        repeated = (self._lookalikes() > 1) & ~self.is_leaf & self._is("division", "item")
+        weight = np.where(in_clutter, 0.01, 1) * np.where(self._within(repeated & ~above_headline), 0.3, 1)
+        weight *= 1 + self._within(content) + 20 * self._within(article & above_headline)
+        body = self._of_children(self.prose * self.is_leaf * weight)
+        core = self._best(body * (1 + above_headline + above_headline[self.parent]))
         above_core = self._holds(core)
         scope = self._nearest(above_core & (above_headline | ~has_headline))[core]
         branch = self._nearest((above_core | above_headline)[self.parent])
@@ -106,7 +110,7 @@ class Forest:
             self._within(article),
             self._within(article & (above_core | above_headline)),
             self._within(content)[core],
-            self._within((self._lookalikes() > 1) & ~self.is_leaf & self._is("division", "item") & ~above_core),
+            self._within(repeated & ~above_core),
             holds_article,
             holds_article[self.root],
             has_headline,
@@ -118,10 +122,14 @@ class Forest:
             self._within(self.own == scope),
             scope == self.root,
             np.sign(self.own - headline) * has_headline,
+            (self.end <= headline) * has_headline * self.link_share,
             np.sign(self.own - core),
             self.depth[core] - self.depth[self._nearest(above_core)],
             self.depth[headline] - self.depth[self._nearest(above_headline)],
             self.depth - self.depth[self._nearest(above_core)],
+            self._of_children(above_core * (self.look + 1))[self.parent[branch]] == self.look[branch] + 1,
+            self._within(content)[core] & ~self._within(content) & ~above_core & ~above_headline,
+            self._within(article & above_core) & ~in_clutter,
             self.kind[branch],
             self.kind[np.minimum(branch + 1, self.end[branch] - 1)],
             self.link_share[branch],

@@ -6,6 +6,7 @@ tags, some telling class names and some meaningless ones, which makes the model
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from random import Random
 
@@ -28,11 +29,14 @@ _REGIONS = {
     "social": ("", "share social share-buttons tags"),
     "form": ("form", "newsletter search login subscribe-box"),
 }
+# How likely a region is to have its own tag, and whether class names mean anything.
+_STYLES = ((1, True), (1, True), (0.5, True), (0, True), (0, True), (1, False), (0.5, False), (0, False), (0, False))
 _WRAPPERS = "page wrap container row layout inner with-sidebar has-nav content-sidebar-wrap".split()
+_BLOCK = re.compile("<(?!/?a[ >])")
 _CUES = ("©", "All rights reserved.", "We use cookies.", "Subscribe", "Advertisement", "Reply", "Comments", "Log in")
 
 
-def labelled_layouts(spark: SparkSession, n_pages: int = 2000, first_seed: int = 0) -> DataFrame:
+def labelled_layouts(spark: SparkSession, n_pages: int = 3600, first_seed: int = 0) -> DataFrame:
     """``n_pages`` rows of ``html`` in which ``data-main`` attributes mark the article. A seed always gives the same page."""
 
     def compose(seeds: pa.Array) -> pa.Array:
@@ -46,7 +50,7 @@ class Layout:
 
     def __init__(self, seed: int) -> None:
         self._random = Random(seed)
-        self._semantic, self._named = self._random.choice([(1, 1), (1, 1), (0.5, 1), (0, 1), (0, 1), (0.5, 0), (0, 0), (0, 0)])
+        self._semantic, self._named = self._random.choice(_STYLES)
         self._busy = self._random.choice([0, 0.2, 0.4, 0.4, 0.6, 0.6, 0.8, 1])
 
     def page(self) -> str:
@@ -65,7 +69,7 @@ class Layout:
         page = self._wrapped(top + self._wrapped(body) + bottom)
         return f"<form>{page}</form>" if self._chance(0.02) else page
 
-    def _article(self) -> str:
+    def _body(self) -> str:
         plain = self._random.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"])
         variety, scale = self._random.choice([0, 0, 0.2, 0.5]), self._random.choice([4, 15, 30, 30, 60, 100])
 
@@ -82,16 +86,27 @@ class Layout:
             body = body * self._chance(0.5) + between.join(f"<{tag}>{section}</{tag}>" for section in sections)
         if self._chance(0.25):
             body = f"<div{self._name('entry-content text article-body')}>{body}</div>"
+        return body
+
+    def _title(self) -> str:
         level = self._random.choice("111112")
-        title = f"<h{level}>{self._words(7)}</h{level}>" * self._chance(0.88)
-        if title and self._chance(0.2):
+        title = f"<h{level}>{self._link(7) if self._chance(0.12) else self._words(7)}</h{level}>"
+        if self._chance(0.2):
             tag = "header" if self._chance(self._semantic) else "div"
-            title = f"<{tag}{self._name('entry-header title')}>{title}{f'<p>{self._words(12)}</p>' * self._chance(0.4)}</{tag}>"
+            summary = f"<p>{self._words(12)}</p>" * self._chance(0.4)
+            title = f"<{tag}{self._name('entry-header title')}>{title}{summary}</{tag}>"
+        return title * self._chance(0.88)
+
+    def _article(self) -> str:
+        title, body = self._title(), self._body()
+        if self._chance(0.1 * (1 - self._semantic)):
+            part = f"<div data-main{self._name(_REGIONS['article'][1])}>"
+            return f"{part}{title}{body}</div>{self._advert() if self._named else self._social()}{part}{self._body()}</div>"
         if self._named:
             body += self._some(self._social, self._footer, self._comments, self._form, self._sidebar, share=0.3)
         if self._chance(0.08):
             return f"<span data-main>{title}</span>{self._region('article', body, 'yes')}"
-        if self._chance(0.06):
+        if self._chance(0.2 - 0.15 * self._semantic):
             return f"<span data-main>{title}{body}</span>"
         if self._chance(0.04) and self._named:
             return f"<article data-main{self._name('post-with-comments has-ads no-sidebar')}>{title}{body}</article>"
@@ -116,6 +131,7 @@ class Layout:
                 f"<table>{f'<tr>{cells}</tr>' * self._count(3)}</table>",
                 f"<figure><img src=x><figcaption>{self._words(8)}</figcaption></figure>",
                 f"<p>{self._words(2) * self._chance(0.7)} {self._link(6)}</p>",
+                f"<p>{self._link(20)}</p>",
                 f"<div{self._name('box note quote')}>{self._several(lambda: f'<p>{self._prose(25)}</p>', 1)}</div>",
                 f"<p>{self._prose(20)} <span data-main=no class=ad>{self._words(4)}</span> {self._prose(8)}</p>",
             ]
@@ -134,7 +150,7 @@ class Layout:
         return self._region("social", self._several(lambda: self._link(1) + " ", 3))
 
     def _footer(self) -> str:
-        return self._region("footer", self._links(2) * self._chance(0.4) + self._blurb(0.7))
+        return self._region("footer", self._links(2) * self._chance(0.3) + self._blurb(0.7))
 
     def _advert(self) -> str:
         return self._region("advert", self._link(8) if self._chance(0.3) else self._blurb(0.3))
@@ -159,7 +175,7 @@ class Layout:
     def _comments(self) -> str:
         author = self._random.choice(["<b>{}</b> ", "<div>{}</div>", "<h4>{}</h4>", "<a href=u>{}</a>", ""])
         tag, name = self._random.choice(["div", "div", "li", "article"]), self._name(_REGIONS["comment"][1])
-        scale, reply = self._random.choice([10, 25, 60]), "<a href=r>Reply</a>" * self._chance(0.4)
+        scale, reply = self._random.choice([10, 25, 60, 150]), "<a href=r>Reply</a>" * self._chance(0.4)
 
         def comment() -> str:
             return f"<{tag}{name} data-main=no>{author.format(self._words(2))}<p>{self._prose(scale)}</p>{reply}</{tag}>"
@@ -173,8 +189,11 @@ class Layout:
         tag, names = _REGIONS[kind]
         if tag and self._chance(self._semantic):
             return f"<{tag} data-main={label}{self._name(names) * self._chance(0.3)}>{inner}</{tag}>"
+        if kind == "article" and self._chance(0.15):
+            return f"<div data-main id=content>{inner}</div>"
         tag = "section" if self._chance(0.15) else "div"
-        if self._named and kind not in ("article", "main") and "<" not in inner and self._chance(0.2):
+        recognisable = self._named or inner.startswith(("<a", *_CUES))
+        if label == "no" and kind != "main" and recognisable and not _BLOCK.search(inner) and self._chance(0.3):
             tag = "p"
         return f"<{tag} data-main={label}{self._name(names)}>{inner}</{tag}>"
 
