@@ -19,8 +19,11 @@ from heliovane.session import materialize
 
 MESSAGE_START, MESSAGE_END, PARAGRAPH = "<|im_start|>", "<|im_end|>\n", "\n\n"
 
-_RESULT = """conv_id long, part long, text string, roles array<string>, assistant_spans array<struct<start:int,end:int>>,
-    n_turns int, n_merged int, n_relabelled int, n_inserted int, repair_cost double"""
+_RESULT = (
+    "conv_id long, part long, text string, roles array<string>, assistant_spans array<struct<start: int, end: int>>, "
+    "n_turns int, n_merged int, n_relabelled int, n_inserted int, repair_cost double"
+)
+_ROWS_AT_ONCE = 256
 
 
 def format_conversations(turns: DataFrame, costs: RepairCosts = RepairCosts(), part_turns: int = 1024) -> DataFrame:
@@ -42,26 +45,43 @@ def format_conversations(turns: DataFrame, costs: RepairCosts = RepairCosts(), p
     if part_turns < 2:
         raise ValueError("part_turns must be at least 2")
     automaton = TurnAutomaton(costs)
-    columns = (F.col("conv_id").cast("long"), "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-    distinct = turns.where(F.col("conv_id").isNotNull()).select(*columns).distinct()
-    order = [F.col("turn").asc_nulls_last(), F.col("role").desc(), F.xxhash64("text")]
-    numbered = number_rows(distinct, "conv_id", order, "position")
-    parts = _gather(numbered, "position", part_turns, "role", "text")
-
-    sizes = numbered.where(F.col("position") >= part_turns).groupBy("conv_id").agg(F.max("position").alias("last"))
-    sizes = materialize(sizes)
-    last_position = sizes.agg(F.max("last")).first()[0]
-    if last_position is None:
-        parts = _unconstrained(parts)
+    text = F.coalesce("text", F.lit("")).alias("text")
+    order = F.struct(F.isnull("turn").alias("last"), "turn", _role_order(), "role", F.xxhash64(text).alias("hash"))
+    rows = turns.dropna(subset="conv_id").select(F.col("conv_id").cast("long"), order.alias("order"), "role", text)
+
+    sizes = rows.groupBy("conv_id").agg(F.count("*").alias("n_rows"))
+    long = materialize(sizes.where(F.col("n_rows") > part_turns))
+    if (longest := long.agg(F.max("n_rows")).first()[0]) is None:
+        parts = _whole_conversations(rows)
     else:
-        long = salted_lookup(numbered.select("conv_id", "position", "role"), sizes, "conv_id", ["position"])
-        prices = _price(_gather(long, "position", part_turns, "role"), lambda t: automaton.turn_costs[role_code(t["role"])])
-        borders = _border_states(prices, last_position // part_turns + 1, part_turns, automaton)
-        parts = parts.join(borders, ["conv_id", "part"], "left")
+        marked = materialize(salted_lookup(rows, long, "conv_id", ["order"], "left"))
+        in_parts = _in_parts(marked.dropna(subset="n_rows"), math.ceil(longest / part_turns), part_turns, automaton)
+        parts = _whole_conversations(marked.where(F.isnull("n_rows"))).unionByName(in_parts)
     return _map_rows(parts, lambda part: [_render(part, automaton)], _RESULT)
 
 
-def _gather(rows: DataFrame, position: str, size: int, *fields: Column | str) -> DataFrame:
+def _role_order() -> Column:
+    return F.array_position(F.lit(list(STATES)), F.col("role")).alias("role_order")
+
+
+def _whole_conversations(rows: DataFrame) -> DataFrame:
+    """Each conversation as one part, after a single shuffle."""
+    ordered = F.sort_array(F.collect_set(F.struct("order", "role", "text")))
+    members = F.transform(ordered, lambda turn: turn.dropFields("order")).alias("members")
+    return _unconstrained(rows.groupBy("conv_id").agg(members).withColumn("part", F.lit(0).cast("long")))
+
+
+def _in_parts(rows: DataFrame, n_parts: int, part_turns: int, automaton: TurnAutomaton) -> DataFrame:
+    """Conversations cut into parts, each with the states at its borders in the cheapest repair of the whole."""
+    numbered = number_rows(rows.distinct(), "conv_id", ["order"], "position")
+    roles = _gather(numbered, "position", part_turns, "role")
+    prices = _price(roles, lambda turn: automaton.turn_costs[role_code(turn["role"])])
+    parts = _gather(numbered, "position", part_turns, "role", "text")
+    parts = parts.withColumn("members", F.transform("members", lambda turn: turn.dropFields("position")))
+    return parts.join(_border_states(prices, n_parts, part_turns, automaton), ["conv_id", "part"])
+
+
+def _gather(rows: DataFrame, position: str, size: int, *fields: str) -> DataFrame:
     """Each run of ``size`` positions of a conversation as one numbered part, with its ``members`` in order."""
     members = F.sort_array(F.collect_list(F.struct(F.col(position).alias("position"), *fields)))
     runs = rows.groupBy("conv_id", F.call_function("div", F.col(position), F.lit(size)).alias("run"))
@@ -160,8 +180,8 @@ def _map_rows(rows: DataFrame, function: Callable[[dict], Iterable[dict]], resul
     schema = to_arrow_schema(StructType.fromDDL(result))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
-        for made in batched((new for row in given for new in function(row)), 256):
+        few = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        for made in batched((new for some in few for row in some.to_pylist() for new in function(row)), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(made, schema)
 
     return rows.mapInArrow(apply, result)

@@ -11,7 +11,7 @@ from heliovane.session import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """From ``links`` (high, low) with high > low: each ``node`` that is not the least of its component, and that ``root``.
+    """From ``links`` (high, low) with high > low: the least ``root`` that each ``node`` reaches, unless that is itself.
 
     Large-star and small-star steps alternate until the graph is a forest of stars (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014). The links never grow in number, a chain takes a logarithmic number

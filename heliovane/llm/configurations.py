@@ -79,7 +79,9 @@ def best_knapsack(lengths: np.ndarray, prices: np.ndarray, limits: np.ndarray, c
     return copies
 
 
-def round_solution(uses: Mapping[Configuration, float], demand: Mapping[int, int], capacity: int) -> Counter[Configuration]:
+def round_solution(
+    uses: Mapping[Configuration, float], demand: Mapping[int, int], capacity: int
+) -> Counter[Configuration]:
     """Round the uses down, and give the pieces that this leaves over their best fit.
 
     The solution is approximate, and its loosest configurations are made of whatever was still open at the end. So

@@ -15,6 +15,7 @@ from heliovane.session import materialize
 UNDETERMINED = "und"
 GRAM_ORDERS = 3
 FEATURE_BITS = 16
+MAX_LANGUAGES = 256
 
 _DIMENSIONS = 1 << FEATURE_BITS
 _MIXER = np.uint32(0x9E3779B1)
@@ -56,13 +57,15 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, per_language: int = 2000, clusters: int = 4) -> LanguageModel:
     """Cluster each language's documents (doc_id, text, lang) into at most ``clusters`` centroids.
 
-    The sample is the ``per_language`` documents of each language with the smallest id hashes, read whole. That
-    bounds the broadcast ids and the task that clusters a language; only centroids reach the driver. Rows with a
-    null id, a null language or no letter teach nothing, and an id counts once per language.
+    The sample is the ``per_language`` documents of each language with the smallest id hashes, read whole. That and
+    ``MAX_LANGUAGES`` bound the broadcast ids, the task that clusters a language and the collected centroids. Rows with
+    a null id, a null language or no letter teach nothing, and an id counts once per language.
     """
     labelled = docs.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
     draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     drawn = labelled.select("doc_id", "lang").distinct().withColumn("draw", draw).where(F.col("draw") <= per_language)
+    if (drawn := materialize(drawn)).where("draw = 1").count() > MAX_LANGUAGES:
+        raise ValueError(f"The documents name more than {MAX_LANGUAGES} languages.")
     texts = labelled.join(F.broadcast(drawn), ["doc_id", "lang"])
     vectors = texts.select("lang", "draw", _gram_counts(F.col("text")).alias("grams"))
     vectors = vectors.groupBy("lang", "draw").agg(F.max("grams").alias("grams")).select("lang", "draw", "grams.*")
@@ -80,7 +83,8 @@ def fit_language_model(docs: DataFrame, per_language: int = 2000, clusters: int
     found = vectors.groupBy("lang").applyInArrow(cluster, schema).toArrow()
     found = found.sort_by([("lang", "ascending"), ("cluster", "ascending")])
     centroids = found["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, _DIMENSIONS).T.copy()
-    return LanguageModel(idf, centroids, found["lang"].to_pylist(), found["cosine"].to_numpy(), found["size"].to_numpy())
+    cosines, sizes = found["cosine"].to_numpy(), found["size"].to_numpy()
+    return LanguageModel(idf, centroids, found["lang"].to_pylist(), cosines, sizes)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5) -> DataFrame:

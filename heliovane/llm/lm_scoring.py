@@ -24,7 +24,7 @@ _ID_BITS = 20
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 # The empty n-gram, whose count is the number of tokens.
 _ALL_TOKENS = 0
-_COUNTING_BYTES = 16 << 20
+_COUNTING_BYTES, _CHUNK_BYTES = 16 << 20, 4 << 20
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,9 @@ class NgramSettings:
             raise ValueError("order must be 1 to 3, min_word_share at least one in a million, and smoothing positive")
 
 
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, settings: NgramSettings = NgramSettings()) -> DataFrame:
+def cross_entropy_difference(
+    docs: DataFrame, target: DataFrame, settings: NgramSettings = NgramSettings()
+) -> DataFrame:
     """Score each row of ``docs`` (doc_id, text) by how much it resembles those whose doc_id is in ``target``.
 
     Returns doc_id, in_target, n_tokens, target_entropy, background_entropy and ``score``, their difference in bits per
@@ -105,7 +107,8 @@ def _encode(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
         tokens = np.insert(ids[words.codes], np.cumsum(words.counts), _BOUNDARY).astype(np.int32)
         return pa.array([part.tobytes() for part in np.split(tokens, np.cumsum(words.counts + 1)[:-1])], pa.binary())
 
-    encoded = docs.select(F.col("doc_id").cast("long"), map_texts(F.col("text"), encode, "binary", 4 << 20).alias("tokens"))
+    tokens = map_texts(F.col("text"), encode, "binary", _CHUNK_BYTES).alias("tokens")
+    encoded = docs.select(F.col("doc_id").cast("long"), tokens)
     return encoded.withColumns({"n_tokens": F.expr("length(tokens) div 4"), "row": F.monotonically_increasing_id()})
 
 
@@ -115,7 +118,7 @@ class _Block:
     def __init__(self, rows: pa.Table, settings: NgramSettings) -> None:
         has_tokens = rows["tokens"].is_valid()
         self._documents, self._settings = rows.filter(has_tokens), settings
-        self._in_target = np.isin(self._documents["row"].to_numpy(), rows["row"].filter(pc.invert(has_tokens)).to_numpy())
+        self._in_target = np.isin(self._documents["row"], rows["row"].filter(pc.invert(has_tokens)))
         self._tokens = np.frombuffer(b"".join(self._documents["tokens"].to_pylist()), dtype=np.int32)
         self._lengths = pc.binary_length(self._documents["tokens"]).to_numpy().astype(np.int64) // 4
 
@@ -131,7 +134,8 @@ class _Block:
             parts.append((distinct, in_target, in_corpus))
         grams, in_target, in_corpus = map(np.concatenate, zip(*parts))
         block = pa.repeat(self._documents["block"][0], len(grams))
-        return pa.table([block, grams, np.int32(in_target), np.int32(in_corpus)], ["block", "gram", "in_target", "in_corpus"])
+        counts = {"in_target": in_target.astype(np.int32), "in_corpus": in_corpus.astype(np.int32)}
+        return pa.table({"block": block, "gram": grams, **counts})
 
     def scores(self, model: pa.Table, n_symbols: int) -> pa.Table:
         """Each document's mean loss under both models, given the sorted corpus-wide counts of this block's n-grams."""
@@ -146,7 +150,9 @@ class _Block:
         columns = (self._documents["doc_id"], self._in_target, self._lengths, *entropies)
         return pa.table(columns, ["doc_id", "in_target", "n_tokens", "target_entropy", "background_entropy"])
 
-    def _entropies(self, tokens: np.ndarray, some: slice, known: np.ndarray, counts: np.ndarray, n_symbols: int) -> np.ndarray:
+    def _entropies(
+        self, tokens: np.ndarray, some: slice, known: np.ndarray, counts: np.ndarray, n_symbols: int
+    ) -> np.ndarray:
         """Two rows, target and background, of the mean loss of ``some`` documents, each left out of its own models."""
         lengths, prior = self._lengths[some], self._settings.smoothing
         owners, starts = np.repeat(np.arange(len(lengths)), lengths), offsets(lengths)

@@ -16,7 +16,9 @@ _CHARS, _LINK_CHARS, _MAIN_CHARS, _MARKS, _CUES, _TAGS, _CONTROLS = range(len(TA
 _TAG = r"""(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)"""
 _MARKUP = re.compile(rf"<(?:{_TAG}|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+(?:>|\Z))", re.DOTALL)
 _ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in markup.UNRENDERED}
-_CUE = re.compile("©|rights reserved|cookie|privacy|subscribe|newsletter|advertis|sponsored|comment|reply|share this|log in")
+_CUE = re.compile(
+    "©|rights reserved|cookie|privacy|subscribe|newsletter|advertis|sponsored|comment|reply|share this|log in"
+)
 _CUE_CHARS = 200
 # Python refuses to read a number of thousands of digits, and any of more than seven is no character anyway.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -167,4 +169,4 @@ class Page:
 def parse_pages(htmls: list[str]) -> list[Page]:
     """Parse some pages. Equal start tags among them are interpreted once."""
     known_traits: dict[tuple[str, str], markup.Traits] = {}
-    return [Page(html.removeprefix("﻿"), known_traits) for html in htmls]
+    return [Page(html.removeprefix("\N{BOM}"), known_traits) for html in htmls]

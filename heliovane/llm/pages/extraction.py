@@ -19,7 +19,7 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = 200_000) -> BoostedTrees
     """Learn which nodes hold main text from ``html`` in which ``data-main`` attributes mark it.
 
     The attribute holds for everything within its element, and ``data-main="no"`` takes it back. Tasks parse the
-    pages; the ``max_nodes`` nodes with the smallest hashes are the sample that reaches the driver.
+    pages; the ``max_nodes`` nodes with the smallest hashes are the sample that is collected for fitting.
     """
 
     def examples(htmls: pa.Array) -> pa.Array:
@@ -27,8 +27,9 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = 200_000) -> BoostedTrees
         rows = np.column_stack([forest.features(), forest.labels()]).astype(np.float32)
         return pa.ListArray.from_arrays(forest.starts, pa.array([row.tobytes() for row in rows]))
 
-    pages = labelled.select(F.xxhash64("html").alias("page"), map_texts(F.col("html"), examples, "array<binary>").alias("nodes"))
-    nodes = pages.select("page", F.posexplode_outer("nodes").alias("place", "example"))
+    pages = labelled.select("html", map_texts(F.col("html"), examples, "array<binary>").alias("nodes"))
+    nodes = pages.withColumn("page", F.xxhash64("html")).select("page", F.posexplode_outer("nodes"))
+    nodes = nodes.toDF("page", "place", "example")
     sample = nodes.orderBy(F.xxhash64("page", "place")).limit(max_nodes).select("example").toArrow()["example"]
     if not len(sample):
         raise ValueError("There are no labelled pages to learn from.")

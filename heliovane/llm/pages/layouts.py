@@ -33,11 +33,12 @@ _REGIONS = {
 _STYLES = ((1, True), (1, True), (0.5, True), (0, True), (0, True), (1, False), (0.5, False), (0, False), (0, False))
 _WRAPPERS = "page wrap container row layout inner with-sidebar has-nav content-sidebar-wrap".split()
 _BLOCK = re.compile("<(?!/?a[ >])")
+_FILLER = ("an", "and", "word", "other", "filler", "anything", "end,")
 _CUES = ("©", "All rights reserved.", "We use cookies.", "Subscribe", "Advertisement", "Reply", "Comments", "Log in")
 
 
 def labelled_layouts(spark: SparkSession, n_pages: int = 3600, first_seed: int = 0) -> DataFrame:
-    """``n_pages`` rows of ``html`` in which ``data-main`` attributes mark the article. A seed always gives the same page."""
+    """``n_pages`` rows of ``html`` in which ``data-main`` attributes mark the article; one for each seed."""
 
     def compose(seeds: pa.Array) -> pa.Array:
         return pa.array([Layout(seed).page() for seed in seeds.to_pylist()])
@@ -63,9 +64,10 @@ class Layout:
         if self._chance(0.35):
             body = self._region("main", body)
         columns = [self._some(self._sidebar, share=0.4), body, self._some(self._sidebar, self._comments, self._form)]
-        body = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>" if self._chance(0.08) else "".join(columns)
+        body = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._chance(0.08) else "".join(columns)
         top = self._some(self._header, self._menu, self._notice, self._advert, share=1.3)
-        bottom = self._some(self._advert, share=0.4) + self._some(self._footer, share=2) + self._some(self._notice, share=0.4)
+        bottom = self._some(self._advert, share=0.4) + self._some(self._footer, share=2)
+        bottom += self._some(self._notice, share=0.4)
         page = self._wrapped(top + self._wrapped(body) + bottom)
         return f"<form>{page}</form>" if self._chance(0.02) else page
 
@@ -74,8 +76,8 @@ class Layout:
         variety, scale = self._random.choice([0, 0, 0.2, 0.5]), self._random.choice([4, 15, 30, 30, 60, 100])
 
         def blocks(count: int) -> str:
-            chosen = (self._insert() if self._chance(variety) else plain.format(self._prose(scale)) for _ in range(count))
-            return plain.format(self._prose(scale)) + "".join(chosen)
+            is_plain = (not (number and self._chance(variety)) for number in range(1 + count))
+            return "".join(plain.format(self._prose(scale)) if one else self._insert() for one in is_plain)
 
         body = blocks(self._count(5) - 1)
         if self._chance(0.15):
@@ -101,7 +103,8 @@ class Layout:
         title, body = self._title(), self._body()
         if self._chance(0.1 * (1 - self._semantic)):
             part = f"<div data-main{self._name(_REGIONS['article'][1])}>"
-            return f"{part}{title}{body}</div>{self._advert() if self._named else self._social()}{part}{self._body()}</div>"
+            between = self._advert() if self._named else self._social()
+            return f"{part}{title}{body}</div>{between}{part}{self._body()}</div>"
         if self._named:
             body += self._some(self._social, self._footer, self._comments, self._form, self._sidebar, share=0.3)
         if self._chance(0.08):
@@ -178,7 +181,8 @@ class Layout:
         scale, reply = self._random.choice([10, 25, 60, 150]), "<a href=r>Reply</a>" * self._chance(0.4)
 
         def comment() -> str:
-            return f"<{tag}{name} data-main=no>{author.format(self._words(2))}<p>{self._prose(scale)}</p>{reply}</{tag}>"
+            inner = f"{author.format(self._words(2))}<p>{self._prose(scale)}</p>{reply}"
+            return f"<{tag}{name} data-main=no>{inner}</{tag}>"
 
         if self._named and self._chance(0.15):
             return self._several(comment, 3)
@@ -222,7 +226,8 @@ class Layout:
         return f"<a href=x>{self._words(words)}</a>"
 
     def _blurb(self, cue_chance: float) -> str:
-        text = f"{self._random.choice(_CUES) * self._chance(cue_chance)} {self._prose(self._random.choice([8, 15, 35]))}"
+        cue = self._random.choice(_CUES) * self._chance(cue_chance)
+        text = f"{cue} {self._prose(self._random.choice([8, 15, 35]))}"
         return f"<p>{text}</p>" if self._chance(0.5) else text
 
     def _prose(self, words: int) -> str:
@@ -230,7 +235,7 @@ class Layout:
         return f"{self._words(words)}{link}{self._random.choice(_CUES) * self._chance(0.02)}{'.' * self._chance(0.9)}"
 
     def _words(self, usual: int) -> str:
-        return " ".join(self._random.choices(["an", "and", "word", "other", "filler", "anything", "end,"], k=self._count(usual)))
+        return " ".join(self._random.choices(_FILLER, k=self._count(usual)))
 
     def _count(self, usual: int) -> int:
         return max(round(usual * self._random.lognormvariate(0, 0.7)), 1)

@@ -1,9 +1,9 @@
 """Personal data found by bootstrapping from seed entities (Agichtein and Gravano, "Snowball", 2000).
 
 Emails, IP addresses, cards, phone numbers and credentials are recognised by their form and are the seeds. The words
-around identifier-like tokens are patterns. A pattern is trusted when nearly all the values that it stands beside are,
-and then lends its trust to the others. So "contact" may learn from emails to find user names, and those to find
-"signed". Everything here is built-in DataFrame functions; no Python runs on the executors.
+around them, and around other identifier-like tokens, are patterns. A pattern is trusted when most of the values that it
+stands beside are, and then lends its trust to the rest. So emails may teach "contact", which finds user names, and
+those may teach "signed". Everything here is built-in DataFrame functions; no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from heliovane.llm.frames import document_key, salted_lookup, unused_name
 from heliovane.llm.pii_seeds import base_spans, candidates, is_secret, span
-from heliovane.llm.spans import let, reach, replace_spans
+from heliovane.llm.spans import PLACE, let, reach, replace_spans
 from heliovane.session import materialize
 
 _WORD = r"\p{L}++"
@@ -70,46 +70,46 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) ->
 
 
 def bootstrap_identifiers(mentions: DataFrame, word_counts: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The (value, confidence) of every value that a trusted pattern stands beside.
+    """The (value, confidence) of every value, other than the seeds, that a trusted pattern stands beside.
 
     ``mentions`` has value, is_seed, and the text before and after; ``word_counts`` has word and n_occurrences. The
     graph has one edge per pattern and distinct value, so copies of a document add no weight. Each hop is stored.
     """
     edges = _specific_edges(mentions, word_counts, settings)
     seeds = mentions.where("is_seed").select("value", F.lit(1.0).alias("confidence"))
-    found, total = seeds.limit(0), 0.0
+    found, n_found = seeds.limit(0), 0
     for _ in range(settings.hops):
         known = seeds.unionByName(found).groupBy("value").agg(F.max("confidence").alias("confidence"))
         scored = materialize(salted_lookup(edges, known, "value", ["pattern"], "left"))
         # One imagined unknown value keeps a pattern below the confidence of its evidence.
         trust = F.sum("confidence") / (F.count("*") + 1)
         patterns = scored.groupBy("pattern").agg(trust.alias("trust"), F.count("confidence").alias("support"))
-        trusted = patterns.where((F.col("trust") >= settings.min_confidence) & (F.col("support") >= settings.min_support))
+        trusted = patterns.where(f"trust >= {settings.min_confidence}D AND support >= {settings.min_support}")
         reached = salted_lookup(scored.where(F.isnull("confidence")), trusted, "pattern", ["value"])
         found = materialize(found.unionByName(reached.groupBy("value").agg(F.max("trust").alias("confidence"))))
-        if total == (total := found.count()):
+        n_before, n_found = n_found, found.count()
+        if n_found == n_before:
             break
     return found
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """Per row, stored: its key, its base spans, and its candidates, each marked if a base span touches it."""
+    """Each row's key, base spans and candidates; materialized."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return materialize(
         docs.select(document_key().alias("key"), base_spans(text).alias("base"), candidates(text).alias("candidates"))
     )
 
 
-def _mentions(scanned: DataFrame) -> DataFrame:
-    """One row per candidate, with whether a base span touches it and whether it is a seed."""
+def _free_candidates(scanned: DataFrame) -> DataFrame:
+    """One row per candidate that no base span touches. The secrets among them are seeds."""
 
-    def mark(candidate: Column, done: Column) -> Column:
-        touched = done[_count_starting_before(F.col("base"), candidate["end"])] > candidate["start"]
-        return candidate.withField("in_base", touched).withField("is_secret", is_secret(candidate))
+    def is_free(candidate: Column, covered_to: Column) -> Column:
+        return covered_to[_count_starting_before(F.col("base"), candidate["end"])] <= candidate["start"]
 
-    marked = let(reach(F.col("base"), "end"), lambda done: F.transform("candidates", lambda one: mark(one, done)))
-    mentions = scanned.where(F.size("candidates") > 0).select("key", F.inline(marked))
-    return mentions.withColumn("is_seed", F.col("in_base") | F.col("is_secret"))
+    free = let(reach(F.col("base"), "end"), lambda ends: F.filter("candidates", lambda one: is_free(one, ends)))
+    found = scanned.where(F.size("candidates") > 0).select("key", F.explode(free).alias("candidate"))
+    return found.select("key", "candidate.*", is_secret(F.col("candidate")).alias("is_seed"))
 
 
 def _count_starting_before(spans: Column, position: Column) -> Column:
@@ -141,11 +141,12 @@ def _specific_edges(mentions: DataFrame, word_counts: DataFrame, settings: Boots
 def _spans(docs: DataFrame, scanned: DataFrame, settings: Bootstrap) -> DataFrame:
     """The key and sorted spans of each distinct document that has any."""
     words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("word"))
-    mentions = materialize(_mentions(scanned))
-    discovered = bootstrap_identifiers(mentions, words.groupBy("word").agg(F.count("*").alias("n_occurrences")), settings)
-    secrets = mentions.where("is_secret").select("value", F.lit("secret").alias("kind")).distinct()
+    word_counts = words.groupBy("word").agg(F.count("*").alias("n_occurrences"))
+    base, free = scanned.select("key", F.inline("base")), materialize(_free_candidates(scanned))
+    seeds = base.selectExpr("value", "before", "after", "true AS is_seed")
+    discovered = bootstrap_identifiers(seeds.unionByName(free.select(*seeds.columns)), word_counts, settings)
+    secrets = free.where("is_seed").select("value", F.lit("secret").alias("kind")).distinct()
     kinds = secrets.unionByName(discovered.select("value", F.lit("identifier").alias("kind")))
-    added = salted_lookup(mentions.where("NOT in_base"), kinds, "value", ["key", "start"])
-    spans = added.select("key", span(F.struct("*"), F.col("kind")).alias("span"))
-    spans = spans.unionByName(scanned.select("key", F.explode("base").alias("span")))
-    return spans.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    added = salted_lookup(free, kinds, "value", ["key", "start"])
+    places = added.unionByName(base, allowMissingColumns=True)
+    return places.groupBy("key").agg(F.sort_array(F.collect_set(span(F.struct(*PLACE), F.col("kind")))).alias("spans"))

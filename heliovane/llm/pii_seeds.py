@@ -62,19 +62,22 @@ BASE_KINDS = (
 KINDS = (*(kind.name for kind in BASE_KINDS), "secret", "identifier")
 
 
-def span(place: Column, kind: Column) -> Column:
-    """A span as a struct that sorts by start, then by kind in the order of ``KINDS``."""
+def span(match: Column, kind: Column, *details: str) -> Column:
+    """A match's place and further ``details``, as a struct that sorts by start and then in the order of ``KINDS``."""
     order = F.array_position(F.array(*map(F.lit, KINDS)), kind)
-    start, *others = (place[field].alias(field) for field in PLACE)
+    start, *others = (match[field].alias(field) for field in (*PLACE, *details))
     return F.struct(start, order.alias("order"), *others, kind.alias("kind"))
 
 
 def base_spans(text: Column) -> Column:
-    """The sorted spans of the ``BASE_KINDS``. Each kind is matched on its own, and failing matches are not retried."""
+    """The sorted spans of the ``BASE_KINDS``, each with its value and the text before and after it.
+
+    Each kind is matched on its own, and failing matches are not retried.
+    """
 
     def of(kind: Kind) -> Column:
         valid = F.filter(find_matches(text, kind.pattern), lambda match: kind.is_valid(match["value"]))
-        spans = F.transform(valid, lambda match: span(match, F.lit(kind.name)))
+        spans = F.transform(valid, lambda match: span(match, F.lit(kind.name), "value", "before", "after"))
         return F.when(text.contains(kind.clue), spans).otherwise(F.array())
 
     return F.sort_array(F.concat(*map(of, BASE_KINDS)))

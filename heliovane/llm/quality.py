@@ -17,8 +17,8 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20
     """Learn rules for the ``docs`` (doc_id, text) whose ``labels`` (doc_id, quality) say 0.
 
     The sample is the ``max_labelled`` labelled documents with the smallest id hashes. That bounds the broadcast ids
-    and the rows of statistics that reach the driver. Null ids and null labels teach nothing, an id counts once, and
-    of two labels the lower holds. Without both classes the list is empty.
+    and the rows of statistics that are collected. Null ids, null labels and texts that the base rules already fail
+    teach nothing. An id counts once, and of two labels the lower holds. Without both classes the list is empty.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.min("quality") == 0).alias("poor"))
     shuffled = (F.xxhash64("doc_id"), "doc_id")
@@ -26,6 +26,7 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     counted = texts.select("doc_id", "poor", text_counts(F.col("text")).alias("counts"))
     counted = counted.groupBy("doc_id", "poor").agg(F.min("counts").alias("counts"))
+    counted = counted.where(~_base_failed(F.col("counts")))
     ratios = text_ratios(F.col("counts"))
     columns = (ratio.alias(name) for name, ratio in ratios.items())
     table = counted.select(F.xxhash64("doc_id").alias("draw"), "poor", *columns).toArrow().sort_by("draw")

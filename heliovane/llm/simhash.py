@@ -114,7 +114,8 @@ def _groups(prints: DataFrame, order: Column, max_distance: int) -> DataFrame:
     """Per distinct fingerprint, the ``first`` of its rows by ``order`` and the ``root`` of its component."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(order).alias("first")))
     roots = component_roots(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    return materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = distinct.join(roots, "fingerprint", "left")
+    return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def _segment_lists(prints: DataFrame, segments: int, list_size: int) -> DataFrame:

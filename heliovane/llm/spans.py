@@ -20,8 +20,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Running totals or maxima of an array of natural numbers, in a logarithmic number of passes."""
 
     def widen(totals: Column, power: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(totals, lambda total, at: F.when(at < reach, total).otherwise(combine(totals[at - reach], total)))
+        step = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(totals, lambda own, at: F.when(at < step, own).otherwise(combine(totals[at - step], own)))
 
     def scan(bound: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(bound))) - 1), bound, widen)
@@ -55,7 +55,8 @@ def find_matches(text: Column, pattern: str) -> Column:
         return let(both, lambda stops: F.transform(found, lambda value, at: match(value, at, stops)))
 
     def with_gaps(found: Column) -> Column:
-        return F.when(F.size(found) > 0, let(F.split(text, pattern), lambda gaps: locate(found, gaps))).otherwise(F.array())
+        located = let(F.split(text, pattern), lambda gaps: locate(found, gaps))
+        return F.when(F.size(found) > 0, located).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
@@ -79,7 +80,8 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
         return F.concat(F.array_join(F.transform(ordered, part), ""), between(F.element_at(done, -1), F.length(data)))
 
     def edit_all(ordered: Column) -> Column:
-        edited = let(text.cast("binary"), lambda data: let(reach(ordered, "byte_end"), lambda d: edit(data, ordered, d)))
+        ends = reach(ordered, "byte_end")
+        edited = let(text.cast("binary"), lambda data: let(ends, lambda done: edit(data, ordered, done)))
         return F.when(F.size(ordered) > 0, edited).otherwise(text)
 
     return let(spans, edit_all)

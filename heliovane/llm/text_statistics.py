@@ -58,7 +58,8 @@ def text_ratios(counts: Column) -> dict[str, Column]:
         "digit_share": share("n_digits", "word_chars"),
         "repeat_share": share("n_repeat_words", "n_words"),
         "top_word_share": share("n_top_word", "n_words"),
-        "distinct_word_share": share("n_distinct_words", "n_words"),
+        # Unlike the share of distinct words, this ratio hardly falls as a text grows.
+        "word_variety": F.log1p(counts["n_distinct_words"]) / F.log1p(F.greatest(counts["n_words"], F.lit(1))),
         "dup_line_share": share("n_dup_lines", "n_lines"),
         "mean_word_length": share("word_chars", "n_words"),
         "words_per_line": share("n_words", "n_lines"),

@@ -69,7 +69,8 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = 5, query_r
     n_batches = max(math.ceil(queries.count() / query_rows), 1)
     last_block = index.agg(F.max("block")).first()[0] or 0
     blocks = index.withColumn("batch", _each_up_to(n_batches - 1))
-    batches = queries.select("vec_id", "vector", _block(n_batches).alias("batch"), _each_up_to(last_block).alias("block"))
+    batches = queries.select("vec_id", "vector", _block(n_batches).alias("batch"))
+    batches = batches.withColumn("block", _each_up_to(last_block))
 
     def search(block: pa.Table, batch: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), dtype=np.int64)]

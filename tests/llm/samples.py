@@ -11,8 +11,8 @@ ODD_TEXTS = [
     " \t\n\v\f\r ",
     "one",
     "Two WORDS",
-    "no break wide \x1c \x85 nul\x00byte",
-    "ÉCOLE École école İstanbul ΟΔΟΣ straße é ́",
+    "no\xa0break\u2003wide \x1c \x85 nul\x00byte",
+    "ÉCOLE École école İstanbul ΟΔΟΣ straße e\u0301 \u0301",
     "😀 😀😀 𝒳 汉字 汉字 汉字",
     "it's  they'll\r\n\r\n <|endoftext|> 1234567 \n",
     "same line\nsame line\n\n \n \nsame line \nsame line",

@@ -32,7 +32,7 @@ def cheapest_repair(roles, so_far=""):
     options = []
     for role in ROLES:
         naming = 0 if role == roles[0] else 3 if roles[0] in ROLES else 0.5
-        options += [naming + 2 * len(filler) + cheapest_repair(roles[1:], so_far + filler + role[0]) for filler in fillers]
+        options += [naming + 2 * len(gap) + cheapest_repair(roles[1:], so_far + gap + role[0]) for gap in fillers]
         if so_far.endswith(role[0]):
             options.append(naming + 1 + cheapest_repair(roles[1:], so_far))
     return min(options)
@@ -54,7 +54,7 @@ def test_every_short_conversation_is_repaired_at_the_least_cost(spark):
 
 @pytest.mark.parametrize("part_turns", [4, 16])
 def test_long_conversations_in_parts_cost_what_they_cost_whole(spark, part_turns):
-    conversations = [Random(size).choices((*ROLES, "user", "assistant", None), k=size) for size in (1, 4, 5, 17, 64, 150)]
+    conversations = [Random(n).choices((*ROLES, "user", "assistant", None), k=n) for n in (1, 4, 5, 17, 64, 150)]
     turns = turns_of(spark, conversations)
     whole = {row.conv_id: row.repair_cost for row in format_conversations(turns).collect()}
     parts = defaultdict(list)

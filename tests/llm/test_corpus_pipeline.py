@@ -26,7 +26,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     copies = {80: clean[3], 81: clean[40] + " more"}
     private = {90: f"{prose(90, 80)} jane@example.com"}
     labels = [(n, 1) for n in range(30)] + [(n, 0) for n in range(50, 57)]
-    folder = write_corpus(spark, tmp_path, [*(clean | junk | foreign | copies | private).items(), (5, clean[5])], labels)
+    texts = [*(clean | junk | foreign | copies | private).items(), (5, clean[5])]
+    folder = write_corpus(spark, tmp_path, texts, labels)
 
     docs = queries.read_table(spark, folder, "documents")
     left, columns = {row.doc_id for row in docs.collect()}, docs.dtypes

@@ -18,7 +18,8 @@ def brute_force(rows, target, settings):
 
     def events(text):
         tokens = [" "] * (settings.order - 1) + [word if word in known else "" for word in text] + [" "]
-        return [[tuple(tokens[at - n : at + 1]) for n in range(settings.order)] for at in range(settings.order - 1, len(tokens))]
+        ends = range(settings.order - 1, len(tokens))
+        return [[tuple(tokens[at - n : at + 1]) for n in range(settings.order)] for at in ends]
 
     def model(chosen):
         grams = [gram for number in chosen for event in events(texts[number]) for gram in event]
@@ -29,7 +30,8 @@ def brute_force(rows, target, settings):
         for event in events(text):
             chance = 1 / (len(known) + 2)
             for gram in event:
-                chance = (scale * grams[gram] + settings.smoothing * chance) / (scale * contexts[gram[:-1]] + settings.smoothing)
+                chance = scale * grams[gram] + settings.smoothing * chance
+                chance /= scale * contexts[gram[:-1]] + settings.smoothing
             losses.append(-math.log2(chance))
         return np.mean(losses)
 

@@ -26,18 +26,22 @@ TALK = "".join(f"<div class='{{0}}'><b>reader {n}</b><p>{prose(n, 70)}.</p></div
 BLURB = f"{prose(7, 25)}."
 HAND_WRITTEN = {
     "semantic": f"""<header><h1>Site</h1><p>{BLURB}</p></header><nav><ul>{LINKS}</ul></nav><main><article>{ARTICLE}
-        </article><section id="comments">{TALK.format("c")}</section></main><aside><p>{BLURB}</p></aside><footer>{BLURB}""",
+        </article><section id="comments">{TALK.format("c")}</section></main>
+        <aside><p>{BLURB}</p></aside><footer>{BLURB}""",
     "class names": f"""<div id="cookieBanner">{BLURB}</div><div class="topMenu"><ul>{LINKS}</ul></div><div class="wrap">
         <div class="post">{ARTICLE}</div><div class="sidebar"><p>{BLURB}</p></div>{TALK.format("comment")}</div>""",
     "meaningless names": f"""<div class="a1"><ul>{LINKS}</ul></div><div class="b2">{ARTICLE}</div>
         <div class="c3"><h3>More</h3><ul>{LINKS}</ul></div><div class="d4">&copy; 2020 {BLURB}</div>""",
-    "unnamed comments": f"""<div><ul>{LINKS}</ul></div><div>{ARTICLE}</div><div><h3>Comments</h3>{TALK.format("q")}</div>""",
+    "unnamed comments": f"""<div><ul>{LINKS}</ul></div><div>{ARTICLE}</div>
+        <div><h3>Comments</h3>{TALK.format("q")}</div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td>&copy; Site</table>",
     "clutter within": f"""<article><header><h1>{TITLE}</h1></header><p>{ONE}<div class="ad-slot">{BLURB}</div><p>{TWO}
         <aside>{BLURB}</aside><p hidden>{BLURB}<p>{THREE}<form><p>{BLURB}</p><button>Go</button></form>
         <div class="comments">{TALK.format("x")}</div><footer>Filed here</footer></article>""",
-    "comments as articles": f"""<main><article>{ARTICLE}</article><article class="comment"><p>{prose(5, 400)}</p></article></main>""",
-    "line breaks": f"""<div id="nav"><ul>{LINKS}</ul></div><div id="text"><h2>{TITLE}</h2>{ONE}<br><br>{TWO}<br>{THREE}</div>""",
+    "comments as articles": f"""<main><article>{ARTICLE}</article>
+        <article class="comment"><p>{prose(5, 400)}</p></article></main>""",
+    "line breaks": f"""<div id="nav"><ul>{LINKS}</ul></div>
+        <div id="text"><h2>{TITLE}</h2>{ONE}<br><br>{TWO}<br>{THREE}</div>""",
     "misleading wrapper": f"""<form><div class="has-sidebar"><ul>{LINKS}</ul><div>{ARTICLE}</div></div></form>""",
     "bare": ARTICLE,
 }
@@ -64,8 +68,8 @@ def test_the_sample_pages_give_exactly_their_articles(spark, corpus):
 
 def test_hand_written_pages(spark, model):
     pages = spark.createDataFrame(HAND_WRITTEN.items(), "name string, html string")
-    wrong = [row.name for row in extract_main_text(pages, model).collect() if row.text != f"{TITLE} {ONE} {TWO} {THREE}"]
-    assert not wrong
+    found = extract_main_text(pages, model).collect()
+    assert not [row.name for row in found if row.text != f"{TITLE} {ONE} {TWO} {THREE}"]
 
 
 def test_nodes_of_held_out_layouts(spark, model):
@@ -77,9 +81,12 @@ def test_odd_pages(spark, model):
     long = "".join(f"<p>{prose(n, 30)}.</p>" for n in range(5000))
     cases = [(1, None, ""), (2, "", ""), (3, "<script>x</script>", ""), (4, ONE, ONE), (4, ONE, ONE), (None, ONE, ONE)]
     cases += [(5, f"<article>{'<div>' * 5000}{ONE}", ONE), (6, f"<article>{long}</article>", all_text(long))]
-    cases += [(7, f"<nav><ul>{LINKS}</ul></nav><footer>{BLURB}</footer>", ""), (8, "<article><p>Hi</p></article>", "Hi")]
-    pages = spark.createDataFrame([(*case[:2], "old", 0) for case in cases], "id long, html string, text string, n_chars int")
-    assert unordered(extract_main_text(pages, model).collect()) == unordered((n, text, len(text)) for n, _, text in cases)
+    cases += [(7, f"<nav><ul>{LINKS}</ul></nav><footer>{BLURB}</footer>", "")]
+    cases += [(8, "<article><p>Hi</p></article>", "Hi")]
+    rows = [(*case[:2], "old", 0) for case in cases]
+    pages = spark.createDataFrame(rows, "id long, html string, text string, n_chars int")
+    found = extract_main_text(pages, model).collect()
+    assert unordered(found) == unordered((n, text, len(text)) for n, _, text in cases)
     assert extract_main_text(pages.limit(0), model).count() == 0
 
 
@@ -106,7 +113,7 @@ def test_decoding_finds_the_best_choice_without_contradictions():
         log_odds = [random.gauss(0, 1) for _ in parents]
         children = {parent: [node for node in range(1, 8) if parents[node] == parent] for parent in parents}
         choices = product((False, True), repeat=8)
-        allowed = (c for c in choices if all(c[parent] == any(c[n] for n in below) for parent, below in children.items()))
+        allowed = (c for c in choices if all(c[up] == any(c[n] for n in below) for up, below in children.items()))
         assert tuple(decode_tree(parents, log_odds)) == max(allowed, key=lambda choice: np.dot(choice, log_odds))
 
 

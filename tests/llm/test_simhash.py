@@ -73,8 +73,8 @@ def test_a_long_chain_becomes_one_component(spark):
 
 def test_exactly_one_row_of_each_group_stays(documents):
     long, other, nameless = prose(1, 3000), prose(2, 50), prose(3, 50)
-    rows = [(5, long), (3, long + " more"), (9, long.upper()), (7, other), (7, other), (None, other), (1, None), (2, "")]
-    docs = documents([*rows, (None, nameless), (None, nameless), (5, prose(4, 50))])
+    rows = [(5, long), (3, long + " more"), (9, long.upper()), (7, other), (7, other), (None, other)]
+    docs = documents([*rows, (1, None), (2, ""), (None, nameless), (None, nameless), (5, prose(4, 50))])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(3, long + " more"), (7, other), (1, None), (None, nameless), (5, prose(4, 50))]

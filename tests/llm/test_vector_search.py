@@ -12,11 +12,12 @@ from tests.llm.samples import stored, unordered
 SCHEMA = "vec_id long, embedding array<double>"
 
 
-def brute_force(rows, is_query, k=5):
+def brute_force(rows, every=1, k=5):
     usable = (row for row in rows if None not in row and all(x is not None and math.isfinite(x) for x in row[1]))
     vectors = {vec_id: [math.floor(256 * x) for x in embedding] for vec_id, embedding in usable}
-    for query in filter(is_query, vectors):
-        scores = ((sum(a * b for a, b in zip(vectors[query], vectors[other])), other) for other in vectors.keys() - {query})
+    for query in (vec_id for vec_id in vectors if vec_id % every == 0):
+        others = vectors.keys() - {query}
+        scores = ((sum(a * b for a, b in zip(vectors[query], vectors[other])), other) for other in others)
         held = ((min(max(score, -(2**63)), 2**63 - 1), other) for score, other in scores)
         for rank, (score, other) in enumerate(sorted(held, key=lambda pair: (-pair[0], pair[1]))[:k], 1):
             yield query, rank, other, score
@@ -24,25 +25,26 @@ def brute_force(rows, is_query, k=5):
 
 def test_the_sample_embeddings_match_brute_force(spark, corpus):
     rows = [(row["vec_id"], row["embedding"]) for row in stored(corpus, "embeddings")]
-    assert unordered(queries.nearest_embeddings(spark, corpus).collect()) == unordered(brute_force(rows, lambda n: n % 50 == 0))
+    assert unordered(queries.nearest_embeddings(spark, corpus).collect()) == unordered(brute_force(rows, every=50))
 
 
 @pytest.mark.parametrize("cell_bits", [1, 8])
 def test_ties_copies_and_odd_vectors_over_many_blocks(spark, cell_bits):
     random = np.random.default_rng(0)
     rows = [(n, [0.5] * 4 if n % 3 == 0 else (random.integers(-2, 3, 4) / 256).tolist()) for n in range(-20, 200)]
-    odd = [None, [], [0.0] * 4, [1.0, None], [math.nan], [math.inf, 1.0], [-1e-9], [0.1] * 9, [1e6, -1e6], [1e15] * 4, [1e14]]
+    odd = [None, [], [0.0] * 4, [1.0, None], [math.nan], [math.inf, 1.0], [-1e-9], [0.1] * 9]
+    odd += [[1e6, -1e6], [1e15] * 4, [1e14]]
     rows += [*enumerate(odd, 200), rows[0], (None, [1.0])]
     vectors = integer_vectors(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "0 AS vector", "0 AS block"))
     found = nearest_neighbours(build_index(vectors, cell_bits, block_rows=60), vectors, query_rows=100)
-    assert unordered(found.collect()) == unordered(brute_force(rows, lambda _: True))
+    assert unordered(found.collect()) == unordered(brute_force(rows))
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
 def test_fewer_candidates_than_k(spark, n_rows):
     rows = [(n, [n + 0.5]) for n in range(n_rows)]
     vectors = integer_vectors(spark.createDataFrame(rows, SCHEMA))
-    assert unordered(nearest_neighbours(build_index(vectors), vectors).collect()) == unordered(brute_force(rows, lambda _: True))
+    assert unordered(nearest_neighbours(build_index(vectors), vectors).collect()) == unordered(brute_force(rows))
 
 
 def test_the_bounds_spare_most_exact_reads(spark, corpus):
