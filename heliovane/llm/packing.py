@@ -4,26 +4,23 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import batched, groupby
-from pathlib import Path
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from heliovane.llm.configurations import Configuration, plan_sequences
 from heliovane.llm.frames import number_rows, unused_name
-from heliovane.llm.texts import map_texts, offsets, split_words
+from heliovane.llm.texts import map_texts
+from heliovane.llm.word_encoder import WordEncoder
 from heliovane.session import materialize
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
 _ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 600_000
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "copies", "first_offset")
 
 
@@ -36,11 +33,11 @@ def cut_documents(
     or empty text is the end id alone. Repeated rows stay repeated, and other columns are ignored. The tokenizer must
     end its tokens at white space and drop it, because each distinct word is encoded only once.
     """
-    encoder = _WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = WordEncoder(docs.sparkSession, tokenizer_file)
     ending, width = np.array([end_id], _ID).tobytes(), capacity * _ID.itemsize
 
     def cut(texts: pa.Array) -> pa.Array:
-        documents = (ids + ending for ids in encoder.encode(texts))
+        documents = (ids.astype(_ID).tobytes() + ending for ids in encoder.encode(texts))
         return pa.array([[ids[at : at + width] for at in range(0, len(ids), width)] for ids in documents])
 
     pieces = docs.select("doc_id", map_texts(F.col("text"), cut, "array<binary>", 4 << 20).alias("pieces"))
@@ -101,29 +98,3 @@ def _slot_runs(plan: Mapping[Configuration, int]) -> Iterator[tuple[int, ...]]:
             taken[length] += copies * count
             offset += copies * length
         sequence += count
-
-
-class _WordEncoder:
-    """Encodes texts word by word, and remembers a bounded number of words for the rest of its task."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        if b"".join(self._ids(["One", "word,", "two"])) != self._ids([" One\nword,  two "])[0]:
-            raise ValueError("The tokenizer encodes white space, so it cannot be applied word by word.")
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        words = split_words(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for unseen in batched((word for word in distinct if word not in self._known), 2048):
-            self._known.update(zip(unseen, self._ids(list(unseen))))
-        ids = pa.array([self._known[word] for word in distinct], pa.large_binary()).take(words.codes)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets(words.counts), ids), pa.scalar(b"", ids.type)).to_pylist()
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
