@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from heliovane.llm.configurations import Configuration, plan_sequences
 from heliovane.llm.frames import number_rows, unused_name
-from heliovane.llm.texts import map_texts
+from heliovane.llm.texts import TOKEN_ID, map_texts
 from heliovane.llm.word_encoder import WordEncoder
 from heliovane.session import materialize
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
-_ID = np.dtype("<u4")
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "copies", "first_offset")
 
 
@@ -34,10 +33,10 @@ def cut_documents(
     end its tokens at white space and drop it, because each distinct word is encoded only once.
     """
     encoder = WordEncoder(docs.sparkSession, tokenizer_file)
-    ending, width = np.array([end_id], _ID).tobytes(), capacity * _ID.itemsize
+    ending, width = np.array([end_id], TOKEN_ID).tobytes(), capacity * TOKEN_ID.itemsize
 
     def cut(texts: pa.Array) -> pa.Array:
-        documents = (ids.astype(_ID).tobytes() + ending for ids in encoder.encode(texts))
+        documents = (ids.astype(TOKEN_ID).tobytes() + ending for ids in encoder.encode(texts))
         return pa.array([[ids[at : at + width] for at in range(0, len(ids), width)] for ids in documents])
 
     pieces = docs.select("doc_id", map_texts(F.col("text"), cut, "array<binary>", 4 << 20).alias("pieces"))
@@ -45,7 +44,7 @@ def cut_documents(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),
-        (F.length("token_ids") / _ID.itemsize).cast("long").alias("length"),
+        (F.length("token_ids") / TOKEN_ID.itemsize).cast("long").alias("length"),
         "token_ids",
     )
 
@@ -53,7 +52,7 @@ def cut_documents(
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every row of ``pieces`` (doc_id, piece, length, and any more) a ``sequence_id`` and an ``offset`` in it.
 
-    Only the histogram of lengths reaches the driver, at most ``capacity`` rows. The plan returns as runs of slots,
+    Only the histogram of lengths is collected, at most ``capacity`` rows. The plan returns as runs of slots,
     whose number also depends on the capacity alone, and the n-th piece of a length takes that length's n-th slot.
     Pieces of one length are numbered by id, across tasks; repeated rows each get a place. Columns that are already
     named sequence_id or offset are replaced.
