@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from heliovane.functions import clock
 from heliovane.models import trees, wind
 from heliovane.models.ridge import fit_ridge, score_ridge
+from heliovane.models.store import Fit, Model
 from heliovane.operators.features import TIME_FEATURES, WEATHER_FEATURES, WIND_TERMS, with_pooled
 from heliovane.operators.weather import PROVINCE_SERIES
 from heliovane.session import materialize
 from heliovane.sources.schemas import RADIATION, WIND_SPEED
 
-Model = Mapping[str, DataFrame]
-
 
 @dataclass(frozen=True)
 class PooledRidge:
@@ -37,7 +36,7 @@ class PooledRidge:
     def features(self) -> tuple[str, ...]:
         return tuple(self.terms)
 
-    def fit(self, rows: DataFrame, pooled: DataFrame, extra: Sequence[str] = ()) -> Model:
+    def fit(self, rows: DataFrame, pooled: DataFrame, extra: Sequence[str] = ()) -> Fit:
         coefficients = fit_ridge(
             self._design(rows, pooled),
             self.keys,
@@ -48,7 +47,8 @@ class PooledRidge:
             penalty=self.penalty,
             min_deviation=self.min_deviation,
         )
-        return {"coefficients": materialize(coefficients)}
+        model = {"coefficients": materialize(coefficients)}
+        return Fit(model, self.predict(model, rows, pooled, extra))
 
     def predict(self, model: Model, times: DataFrame, pooled: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         rows = self._design(times, pooled)
@@ -66,10 +66,11 @@ class PooledTrees:
     features: tuple[str, ...]
     settings: trees.TreeSettings = trees.REGRESSION_DEFAULTS
 
-    def fit(self, rows: DataFrame, pooled: DataFrame, extra: Sequence[str] = ()) -> Model:
-        rows = with_pooled(rows.where("weight > 0"), pooled)
-        fitted = materialize(trees.train_boosted_trees(rows, ["province"], [*self.features, *extra], "power", self.settings))
-        return {"trees": fitted, "tree_counts": trees.tree_counts(fitted, ["province"])}
+    def fit(self, rows: DataFrame, pooled: DataFrame, extra: Sequence[str] = ()) -> Fit:
+        samples, features = with_pooled(rows.where("weight > 0"), pooled), [*self.features, *extra]
+        fitted = materialize(trees.train_boosted_trees(samples, ["province"], features, "power", self.settings))
+        model = {"trees": fitted, "tree_counts": trees.tree_counts(fitted, ["province"])}
+        return Fit(model, self.predict(model, rows, pooled, extra))
 
     def predict(self, model: Model, times: DataFrame, pooled: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         rows = with_pooled(times, pooled)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,15 @@ from heliovane.session import concurrently, shared_folder
 from heliovane.sources.folders import Folder, record_name
 from heliovane.sources.inputs import Inputs
 
+Model = Mapping[str, DataFrame]
+
+
+class Fit(NamedTuple):
+    """A model's tables by name, and the rows that it was fitted on with its unlimited ``predicted`` power."""
+
+    model: Model
+    in_sample: DataFrame
+
 
 class Mode(StrEnum):
     """What a forecasting job does with its model."""
@@ -85,7 +94,7 @@ class ModelStore:
         """Whether a model of that name has been saved."""
         return self._versions(name).numbered_record() is not None
 
-    def save(self, name: str, features: Sequence[str], parts: Mapping[str, DataFrame], **details: Any) -> None:
+    def save(self, name: str, features: Sequence[str], parts: Model, **details: Any) -> None:
         """Save a new version, made of tables, with its feature order and any further details."""
         folder = f"{name}/{uuid.uuid4().hex}"
         writes = (partial(table.write.parquet, f"{self.root}/{folder}/{part}") for part, table in parts.items())

@@ -63,8 +63,8 @@ def train_boosted_trees(
     model = [*keys, "trial"]
 
     def fit(series: pa.Table) -> pa.Table:
-        series = series.sort_by("date_time")
-        rows, labels, settings = _matrix(series, features), series["label"].to_numpy(), candidates[series["trial"][0].as_py()]
+        series, settings = series.sort_by("date_time"), candidates[series["trial"][0].as_py()]
+        rows, labels = _matrix(series, features), series["label"].to_numpy()
         trees = list(islice(_boost(rows, labels, settings), 1 + choose_tree_count(rows, labels, settings)))
         names = {name: pa.repeat(series[name][0], len(trees)) for name in model}
         nodes = {name: [getattr(tree, name) for tree in trees] for name in _TREE_COLUMNS}
@@ -77,7 +77,9 @@ def train_boosted_trees(
     return copies.repartition(shuffle_partitions(df.sparkSession), *model).groupBy(*model).applyInArrow(fit, schema)
 
 
-def score_trees(df: DataFrame, trees: DataFrame, keys: Sequence[str], features: Sequence[str], output: str) -> DataFrame:
+def score_trees(
+    df: DataFrame, trees: DataFrame, keys: Sequence[str], features: Sequence[str], output: str
+) -> DataFrame:
     """Add the sum of its key's trees, a prediction or log-odds, to every row whose key has a model."""
     check_features(features, [name for name in features if name in df.columns])
 
@@ -87,7 +89,9 @@ def score_trees(df: DataFrame, trees: DataFrame, keys: Sequence[str], features:
         nodes = zip(*([tree.values.to_numpy() for tree in model[name]] for name in _TREE_COLUMNS))
         return series.append_column(output, pa.array(sum((Tree(*tree)(rows) for tree in nodes), np.zeros(len(rows)))))
 
-    return df.groupBy(*keys).cogroup(trees.groupBy(*keys)).applyInArrow(score, df.schema.toNullable().add(output, "double"))
+    tasks = shuffle_partitions(df.sparkSession)
+    series, models = (side.repartition(tasks, *keys).groupBy(*keys) for side in (df, trees))
+    return series.cogroup(models).applyInArrow(score, df.schema.toNullable().add(output, "double"))
 
 
 def tree_counts(trees: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,10 +104,10 @@ def choose_tree_count(rows: np.ndarray, labels: np.ndarray, settings: TreeSettin
     cut = len(rows) - int(len(rows) * settings.check_share)
     if cut == len(rows):
         return settings.max_trees
-    margins, best_loss, best_count = 0.0, np.inf, 1
+    later, margins, best_loss, best_count = labels[cut:], 0.0, np.inf, 1
     for count, tree in enumerate(islice(_boost(rows[:cut], labels[:cut], settings), 1 + settings.max_trees)):
         margins = margins + tree(rows[cut:])
-        losses = np.logaddexp(0, margins) - labels[cut:] * margins if settings.classify else (margins - labels[cut:]) ** 2
+        losses = np.logaddexp(0, margins) - later * margins if settings.classify else (margins - later) ** 2
         if count and losses.mean() < best_loss:
             best_loss, best_count = losses.mean(), count
         if count - best_count >= settings.patience:

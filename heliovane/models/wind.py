@@ -12,7 +12,7 @@ Each province gets its own model, and all are fitted together:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from heliovane.functions import clock
 from heliovane.functions.calendar import time_features
 from heliovane.models.ridge import fit_ridge, score_ridge
+from heliovane.models.store import Fit, Model
 from heliovane.operators.features import MOMENT, WIND_TERMS, weighted_mean
 from heliovane.operators.graph import build_site_graph
 from heliovane.operators.joins import attach, join_series
@@ -106,17 +107,18 @@ def design(times: DataFrame, features: DataFrame, sites: DataFrame) -> DataFrame
     return rows.withColumns({name: value for name, value in time_features().items() if name in FEATURES})
 
 
-def fit(rows: DataFrame, features: DataFrame, nodes: DataFrame, extra: Sequence[str] = ()) -> dict[str, DataFrame]:
+def fit(rows: DataFrame, features: DataFrame, nodes: DataFrame, extra: Sequence[str] = ()) -> Fit:
     """Learn ``power`` from the rows with a positive ``weight``; the others only serve as history.
 
-    ``extra`` names further feature columns of ``rows``. Returns the tables 'graph', 'sites' and 'coefficients'.
+    ``extra`` names further feature columns of ``rows``. The tables are 'graph', 'sites' and 'coefficients'.
     """
     training = join_series(features, rows.where("weight > 0").select(*MOMENT, "power"), MOMENT)
     speeds = training.selectExpr("*", "'wind' AS technology", f"{WIND_SPEED} AS value")
     graph = materialize(build_site_graph(nodes, speeds))
     sites = materialize(site_weights(training, nodes, graph))
+    designed = materialize(design(rows, features, sites))
     coefficients = fit_ridge(
-        design(rows, features, sites),
+        designed,
         ["province"],
         [*FEATURES, *extra],
         "power",
@@ -125,12 +127,11 @@ def fit(rows: DataFrame, features: DataFrame, nodes: DataFrame, extra: Sequence[
         penalty=PENALTY,
         min_deviation=MIN_DEVIATION,
     )
-    return {"graph": graph, "sites": sites, "coefficients": materialize(coefficients)}
+    model = {"graph": graph, "sites": sites, "coefficients": materialize(coefficients)}
+    return Fit(model, score_ridge(designed, model["coefficients"], ["province"], [*FEATURES, *extra], "predicted"))
 
 
-def predict(
-    model: Mapping[str, DataFrame], times: DataFrame, features: DataFrame, extra: Sequence[str] = ()
-) -> DataFrame:
+def predict(model: Model, times: DataFrame, features: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Add the unlimited ``predicted`` power to the ``times`` of every province that has a model."""
     rows = design(times, features, model["sites"])
     scored = score_ridge(rows, model["coefficients"], ["province"], [*FEATURES, *extra], "predicted")

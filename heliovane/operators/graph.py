@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliovane.operators.series import BLOCK, Series
-from heliovane.session import Tally, materialize
+from heliovane.session import Tally, materialize, shuffle_partitions
 
 GRAPH = ("province", "technology")
 CORRELATION_THRESHOLD = 0.45
 SELF_LOOP_WEIGHT = 0.15
 MIN_FALLBACK_WEIGHT = 0.001
 
+_SITES_PER_STRIP = 32
 _SUMS = ("n", "a", "b", "aa", "bb", "ab")
 # A variance this small, relative to the mean square, is rounding noise on a constant series.
 _FLAT = 1e-12
@@ -81,6 +82,14 @@ def _as_end(nodes: DataFrame, end: str, *others: str) -> DataFrame:
     return nodes.selectExpr(*GRAPH, *named, *others)
 
 
+def _pair_up(low: DataFrame, high: DataFrame) -> DataFrame:
+    """Every low end with every high end of its graph. A large graph is dealt out in strips of low ends."""
+    strip, tasks = [*GRAPH, "_strip"], shuffle_partitions(low.sparkSession)
+    strips = low.withColumn("_strip", F.expr(f"low_rank div {_SITES_PER_STRIP}")).repartition(tasks, *strip)
+    copies = high.withColumn("_strip", F.expr(f"explode(sequence(0, n_sites div {_SITES_PER_STRIP}))"))
+    return strips.join(copies.hint("shuffle_hash"), strip)
+
+
 def _both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Name each pair's cities ``first`` and ``second``, once in each direction; a city with itself comes once."""
     ends = "explode(array_distinct(array(array(low_city, high_city), array(high_city, low_city)))) AS _ends"
@@ -90,7 +99,7 @@ def _both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
 def site_correlation(nodes: DataFrame, values: DataFrame) -> DataFrame:
     """The full correlation matrix of each graph's observed sites. An undefined entry is 0 and the diagonal is 1."""
     observed = nodes.where("observed")
-    cells = _as_end(observed, "low").join(_as_end(observed, "high"), list(GRAPH)).where("low_rank <= high_rank")
+    cells = _pair_up(_as_end(observed, "low"), _as_end(observed, "high", "n_sites")).where("low_rank <= high_rank")
     filled = cells.join(pair_correlations(values), [*GRAPH, "low_rank", "high_rank"], "left")
     return _both_ways(filled, "city_a", "city_b").selectExpr(
         *GRAPH,
@@ -125,8 +134,7 @@ def build_site_graph(nodes: DataFrame, values: DataFrame, threshold: float = COR
         .selectExpr(*pair, "'correlated' AS kind", f"(correlation - {threshold}D) * {size} AS weight")
     )
     borrowed = (
-        low.where("NOT observed")
-        .join(_as_end(nodes, "high", "observed AS _lends"), list(GRAPH))
+        _pair_up(low.where("NOT observed"), _as_end(nodes, "high", "n_sites", "observed AS _lends"))
         .where("_lends OR low_rank < high_rank")
         .selectExpr(
             *pair,

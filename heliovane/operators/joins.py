@@ -30,7 +30,7 @@ def attach(
 
 
 def is_broadcast(table: DataFrame) -> bool:
-    """Whether Spark, by its estimate of the table's size, will broadcast it in a join rather than shuffle both sides."""
+    """Whether Spark, by its estimate of the table's size, will broadcast it when it is attached to rows."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return SALTS * int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 

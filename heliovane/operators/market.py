@@ -89,6 +89,11 @@ def tag_holidays(times: DataFrame, holidays: DataFrame) -> DataFrame:
     return dated.select(*times.columns, "info_date", "info_time", "time_idx", "holiday_name", tag.alias("holiday_tag"))
 
 
+def unknown_holidays(tagged: DataFrame) -> DataFrame:
+    """The names and dates of the holidays that :func:`tag_holidays` had no tag for."""
+    return tagged.where("holiday_tag IS NULL").select("holiday_name", "info_date").distinct()
+
+
 def latest_capacity(monthly: DataFrame) -> DataFrame:
     """The newest positive capacity per province and technology, with its month; 0 and no month if there is none."""
     newest = F.max(F.when(_is_known(), F.struct("year", "month", "capacity")))

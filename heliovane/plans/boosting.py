@@ -20,7 +20,7 @@ from heliovane.models.trees import CLASSIFICATION_DEFAULTS, REGRESSION_DEFAULTS,
 from heliovane.operators import features, limits, metrics, training
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT
-from heliovane.operators.joins import attach, join_series, union_batches
+from heliovane.operators.joins import attach, union_batches
 from heliovane.operators.metrics import DEFAULT_LOSS
 from heliovane.operators.quantiles import exact_quantiles
 from heliovane.plans import datasets
@@ -155,7 +155,10 @@ def high_wind_classifier(
         reloaded = table.load(store, "high-wind-trees")
         run.report(trees=_mean_tree_count(reloaded))
         return trees.score_trees(table.validation, reloaded, _SERIES, table.features, "log_odds").selectExpr(
-            *MOMENT, f"{is_high} AS actual", "1 / (1 + exp(-log_odds)) AS probability", "probability >= 0.5D AS predicted"
+            *MOMENT,
+            f"{is_high} AS actual",
+            "1 / (1 + exp(-log_odds)) AS probability",
+            "probability >= 0.5D AS predicted",
         )
 
 
@@ -184,11 +187,13 @@ def model_tuning(
             except PySparkException as error:
                 log.error("The search for %s failed, so the default settings are used: %s", table.technology, error)
                 fitted = table.fit("power", candidates[0])
-            rows = table.validation.selectExpr("*", "power AS actual", f"explode(sequence(0, {len(candidates) - 1})) AS trial")
+            each_trial = f"explode(sequence(0, {len(candidates) - 1})) AS trial"
+            rows = table.validation.selectExpr("*", "power AS actual", each_trial)
             pairs = table.forecast(fitted, rows, [*_SERIES, "trial"])
             scores = materialize(metrics.regression_metrics(pairs, ["technology", "trial"], ["n_rows", metric]))
             for best in scores.orderBy(metric, "trial").take(1):
-                table.save(store, f"{table.technology}-trees", fitted.where(f"trial = {best.trial}"), candidates[best.trial])
+                winner = fitted.where(F.col("trial") == best.trial)
+                table.save(store, f"{table.technology}-trees", winner, candidates[best.trial])
             return scores.select(
                 "technology",
                 F.lit(metric).alias("metric"),
@@ -228,8 +233,9 @@ def cleaning_effect_report(spark: SparkSession, data: Data, *, out_dir: str | No
 
         def predict(technology: str) -> DataFrame:
             ridge, own = replace(CITY_RIDGE[technology], keys=tuple(stage)), F.col("technology") == technology
-            model = ridge.fit(train.where(own), weather[technology])
-            return datasets.within_limits(ridge.predict(model, asked.where(own), weather[technology]), technology, inputs)
+            model = ridge.fit(train.where(own), weather[technology]).model
+            scored = ridge.predict(model, asked.where(own), weather[technology])
+            return datasets.within_limits(scored, technology, inputs)
 
         pairs = union_batches(concurrently(spark, *(partial(predict, technology) for technology in TECHNOLOGIES)))
         errors = metrics.regression_metrics(run.publish("stage_predictions", pairs), stage, ("n_rows", *measures))

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.functions.calendar import lead_days
-from heliovane.models.pooled import Model
-from heliovane.models.store import Mode
+from heliovane.models.store import Mode, Model
 from heliovane.operators import layouts, limits, metrics, mutations, smoothing, training
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT, attach_labels
@@ -87,11 +86,12 @@ def daily_job(
         learned, forecast = (Period.resolve(run_time.date(), *ends) for ends in days.values())
         run.parameters.update(training_period=learned, forecast_period=forecast)
         inputs = Inputs.of(spark, data)
+        store = daily_store(inputs, model_dir)
         if mode is Mode.TRAIN:
-            return _training_run(run, DailyModel.prepare(targets, inputs, daily_store(inputs, model_dir), learned), keys, learned)
+            return _training_run(run, DailyModel.prepare(targets, inputs, store, learned), keys, learned)
 
         refresh = mode is Mode.REFRESH and model_version is None
-        run.report(trained=refresh or not all(daily_store(inputs, model_dir).exists(one.model_name) for one in targets))
+        run.report(trained=refresh or not all(store.exists(target.model_name) for target in targets))
         ready = saved_models(targets, inputs, model_dir, learned, forecast, refresh=refresh, version=model_version)
         return _forecast_run(run, ready, keys, forecast, keep_unlabelled)
 
@@ -106,7 +106,7 @@ def saved_models(
     refresh: bool = False,
     version: int | None = None,
 ) -> list[tuple[DailyModel, Model]]:
-    """Each target, ready to forecast a period, with its saved model. That is trained first if absent, or on ``refresh``."""
+    """Each target, ready to forecast a period, with its saved model: trained first if absent or on ``refresh``."""
     store, scored = daily_store(inputs, model_dir), forecast.widen(days_before=HISTORY_DAYS)
     untrained = [target for target in targets if refresh or (version is None and not store.exists(target.model_name))]
 
@@ -129,7 +129,7 @@ def _curve(daily: DailyModel, model: Model, period: Period) -> DataFrame:
 def _training_run(run: JobRun, prepared: Sequence[DailyModel], keys: tuple[str, ...], period: Period) -> DataFrame:
     def fit_and_reload(daily: DailyModel) -> DataFrame:
         rows = daily.training_rows(period)
-        before = daily.score(daily.train(period, rows), rows).selectExpr(*MOMENT, "predicted AS before_saving")
+        before = daily.train(period, rows).selectExpr(*MOMENT, "predicted AS before_saving")
         after = daily.score(daily.load(period.end), rows).where("split IS NOT NULL")
         return join_series(after, before, MOMENT, "left")
 
@@ -152,8 +152,8 @@ def _training_run(run: JobRun, prepared: Sequence[DailyModel], keys: tuple[str,
 def _forecast_run(
     run: JobRun, ready: Sequence[tuple[DailyModel, Model]], keys: tuple[str, ...], period: Period, keep_unlabelled: bool
 ) -> DataFrame:
-    curves = union_batches(attach_labels(_curve(daily, model, period), daily.labels, "actual") for daily, model in ready)
-    curves = curves.select(*keys, "date_time", "version", "actual", "predicted")
+    labelled = (attach_labels(_curve(daily, model, period), daily.labels, "actual") for daily, model in ready)
+    curves = union_batches(labelled).select(*keys, "date_time", "version", "actual", "predicted")
     curves = materialize(curves if keep_unlabelled else curves.where("actual IS NOT NULL"))
 
     drivers = (daily.weather.drivers.withColumn("technology", F.lit(daily.target.technology)) for daily, _ in ready)
@@ -243,7 +243,9 @@ def daily_tree_forecast(spark: SparkSession, data: Data, *, mode: str = Mode.REF
 
 
 @variant_of(daily_job, "scope")
-def province_weather_forecast(spark: SparkSession, data: Data, *, mode: str = Mode.REFRESH, **options: object) -> DataFrame:
+def province_weather_forecast(
+    spark: SparkSession, data: Data, *, mode: str = Mode.REFRESH, **options: object
+) -> DataFrame:
     """Train and forecast wind and solar from each province's mean weather, which needs no site capacities or graph."""
     return daily_job(spark, data, mode=mode, scope="province", **{**_ONWARD, **options})
 
@@ -314,11 +316,11 @@ def daily_lead_forecast(
         run.report(trained=trains)
         model = oldest.load(learned.end)
         curves = union_batches(
-            _curve(replace(oldest, weather=own, times=own.times), model, wanted).withColumn("version_diff", F.lit(days_old))
-            for days_old, own in zip(leads, weather)
+            _curve(replace(oldest, weather=own, times=own.times), model, wanted).withColumn("version_diff", F.lit(age))
+            for age, own in zip(leads, weather)
         )
-        keys = ("province", "version_diff")
-        curves = materialize(attach_labels(curves, labels, "actual").select(*keys, "date_time", "version", "actual", "predicted"))
+        keys, labelled = ("province", "version_diff"), attach_labels(curves, labels, "actual")
+        curves = materialize(labelled.select(*keys, "date_time", "version", "actual", "predicted"))
         forecast, _ = concurrently(
             spark,
             lambda: _export_curve(run, "forecast", curves, target),
@@ -349,7 +351,7 @@ def day_ahead_publication(
     """
     with JobRun(spark, "day_ahead_publication", out_dir, run_time=run_time) as run:
         inputs = Inputs.of(spark, data)
-        rows, store = concurrently(spark, partial(coming_days, inputs, run_time, model_dir), partial(ForecastStore, run, inputs))
+        rows, store = coming_days(inputs, run_time, model_dir), ForecastStore(run, inputs)
         supplied = dict.fromkeys((*PREDICTIONS, "version_diff", "update_time"), F.lit(True))
         records = rows.withColumn("version_diff", lead_days())
         days = days_in(dated(records))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from fractions import Fraction
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.models import pooled, wind
-from heliovane.models.pooled import Model, PooledRidge, PooledTrees
-from heliovane.models.store import FeatureMismatchError, ModelStore, check_cutoff
+from heliovane.models.pooled import PooledRidge, PooledTrees
+from heliovane.models.store import FeatureMismatchError, Model, ModelStore, check_cutoff
 from heliovane.operators import anomalies, gaps, market, training
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT, TIME_FEATURES
@@ -49,7 +49,8 @@ class Target:
     for_all_leads: bool = False
 
     def __post_init__(self) -> None:
-        for name, known in (("technology", TECHNOLOGIES), ("trade_type", market.TRADE_TYPES), ("model_type", MODEL_TYPES)):
+        choices = {"technology": TECHNOLOGIES, "trade_type": market.TRADE_TYPES, "model_type": MODEL_TYPES}
+        for name, known in choices.items():
             if getattr(self, name) not in known:
                 raise ValueError(f"Unknown {name} {getattr(self, name)!r}; expected one of {known}.")
         # A series may be a feature only if it is published before the output that is being forecast.
@@ -75,7 +76,8 @@ class Target:
             return ridge if self.model_type == "ridge" else PooledTrees(pooled.tree_features(technology))
         if self.model_type == "ridge":
             return (pooled.WEIGHTED_RIDGE if feed.weighted else pooled.PROVINCE_RIDGE)[technology]
-        return PooledTrees((*(WEIGHTED_MEASURES[technology] if feed.weighted else AREA_MEASURES), *TIME_FEATURES[technology]))
+        measures = WEIGHTED_MEASURES[technology] if feed.weighted else AREA_MEASURES
+        return PooledTrees((*measures, *TIME_FEATURES[technology]))
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -155,15 +157,18 @@ class DailyModel:
         kept = (*FLEET, "date_time", "power", "driver", "split", "weight", *target.market_features)
         return materialize(rows.select(*kept).fillna(0.0, ["weight"]))
 
-    def train(self, period: Period, rows: DataFrame | None = None) -> Model:
-        """Fit the model on the period's training rows, and save it with its areas, origin and label distribution."""
+    def train(self, period: Period, rows: DataFrame | None = None) -> DataFrame:
+        """Fit the model on the period's training rows, and save it with its areas, origin and label distribution.
+
+        Returns those rows with what the model ``predicted`` for them before it was saved.
+        """
         target, forecaster = self.target, self.target.pooled_forecaster
         rows = self.training_rows(period) if rows is None else rows
         if forecaster:
             fit = partial(forecaster.fit, rows, self.weather.pooled)
         else:
             fit = partial(wind.fit, rows, self.weather.features, self.weather.nodes)
-        fitted, snapshot = concurrently(
+        (fitted, in_sample), snapshot = concurrently(
             self.inputs.spark,
             partial(fit, target.market_features),
             lambda: materialize(training.distribution_snapshot(rows.where("split = 'train'"), FLEET)),
@@ -171,10 +176,10 @@ class DailyModel:
         parts = {**fitted, "distribution": snapshot, "areas": self._areas(rows)}
         origin = {"period": period, "feed": asdict(target.feed), "forecaster": forecaster and asdict(forecaster)}
         self.store.save(target.model_name, target.features, parts, trained_until=period.end, **origin)
-        return fitted
+        return datasets.within_limits(in_sample, target.technology, self.inputs)
 
-    def load(self, cutoff: date | None, version: int | None = None) -> Mapping[str, DataFrame]:
-        """The saved model. It is an error if that knows other features, weather or areas, or labels after ``cutoff``."""
+    def load(self, cutoff: date | None, version: int | None = None) -> Model:
+        """The saved model, unless it knows other features, weather or areas, or labels after ``cutoff``."""
         name, feed = self.target.model_name, asdict(self.target.feed)
         saved = self.store.load(name, self.target.features, version)
         if saved.details["feed"] != feed:

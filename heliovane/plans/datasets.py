@@ -90,7 +90,8 @@ def _stations_at(
     rows, sites = inputs.read("station_forecasts").where(when), inputs.read("sites").select(*SITE)
     keys, newest = versions.STATION_TIME, ("version", *versions.REVISION)
     if leads is not None:
-        rows, keys, newest = rows.where(F.col("version_diff").between(*leads)), (*keys, "version_diff"), versions.REVISION
+        rows = versions.filter_forecast_window(rows, leads=leads)
+        keys, newest = (*keys, "version_diff"), versions.REVISION
     if places is not None:
         # A station's rows may name several places, and all of them compete for its newest forecast.
         stations = rows.select("station_code", *places.columns).distinct().join(places, places.columns, "left_semi")
@@ -125,7 +126,7 @@ def weighted_areas(inputs: Inputs, period: Period = ALL_TIME) -> DataFrame:
 
 
 def anchored_areas(inputs: Inputs, rows: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
-    """Of ``rows`` derived from the pre-weighted feed, enough to fill every gap of the period in each of their doubles."""
+    """Of ``rows`` derived from the pre-weighted feed, enough to fill every gap that a measure has in the period."""
     measures = [name for name, kind in rows.dtypes if kind == "double"]
     series = inputs.read("weighted_forecasts").select(*keys).distinct()
     return read_anchored(lambda when, areas: _among(rows.where(when), areas), series, measures, period)
@@ -167,7 +168,9 @@ class SiteWeather:
         self._lock = Lock()
 
     @classmethod
-    def read(cls, inputs: Inputs, measures: Sequence[str], period: Period = ALL_TIME, lead: int | None = None) -> SiteWeather:
+    def read(
+        cls, inputs: Inputs, measures: Sequence[str], period: Period = ALL_TIME, lead: int | None = None
+    ) -> SiteWeather:
         """With these measures."""
         measures = list(dict.fromkeys(measures))
         means = _site_means(inputs, measures, period, None if lead is None else (lead, lead))
@@ -206,7 +209,9 @@ class SiteWeather:
         """The nodes of the site graphs: one row per site and installed technology."""
         return plants(self.sites).where(F.col("technology").isin(*technologies))
 
-    def grid(self, measures: Sequence[str] | None = None, sites: DataFrame | None = None, context: bool = False) -> DataFrame:
+    def grid(
+        self, measures: Sequence[str] | None = None, sites: DataFrame | None = None, *, context: bool = False
+    ) -> DataFrame:
         """The quarter-hour grid, or only that of ``sites``, whose columns it then carries.
 
         With ``context`` it goes far enough beyond the period for lags and changes.
@@ -220,7 +225,8 @@ class SiteWeather:
     def features(self, technology: str, *, complete_only: bool = True) -> DataFrame:
         """A technology's features per city and time; ``complete`` tells whether all cities have that time."""
         sites = self.sites if technology == "wind" else self.sites.where("solar_capacity > 0")
-        grid = self.grid(features.MEASURES[technology], sites, context=True).withColumn("complete", features.is_complete())
+        grid = self.grid(features.MEASURES[technology], sites, context=True)
+        grid = grid.withColumn("complete", features.is_complete())
         build = features.wind_features if technology == "wind" else features.solar_features
         return build(grid.where("complete") if complete_only else grid).where(self.period.covers())
 

@@ -76,7 +76,8 @@ def lead_feature_table(
 
         by_lead = SiteWeather.by_lead(inputs, "wind", period, leads)
         rows = union_batches(concurrently(spark, *(partial(table, *one) for one in by_lead.items())))
-        return run.publish("lead_features", features.attach_labels(rows, datasets.labels(inputs, ["wind"], period=period)))
+        labels = datasets.labels(inputs, ["wind"], period=period)
+        return run.publish("lead_features", features.attach_labels(rows, labels))
 
 
 def province_feature_table(
@@ -92,7 +93,7 @@ def province_feature_table(
         means = datasets.province_means(inputs, period)
         grid = materialize(weather.weather_grid(means, AREA_MEASURES, PROVINCE_SERIES))
         times = market.tag_holidays(grid.where(period.covers()).select(*MOMENT), inputs.read("holidays"))
-        run.report_errors("unknown_holidays", times.where("holiday_tag IS NULL").select("holiday_name", "info_date").distinct())
+        run.report_errors("unknown_holidays", market.unknown_holidays(times))
         levels = [name for name in AREA_MEASURES if name not in weather.PERCENTAGES + weather.AMOUNTS]
         filled = gaps.fill_edges(grid, PROVINCE_SERIES, levels, 0.0).where(period.covers())
         tagged = market.tag_holidays(filled, inputs.read("holidays"))

@@ -103,12 +103,13 @@ def _weighted_pairs(inputs: Inputs, scope: str, period: Period) -> DataFrame:
 
 def _weighted_weather(inputs: Inputs, pairs: DataFrame, period: Period, technology: str) -> FleetWeather:
     measures = WEIGHTED_MEASURES[technology]
-    sized = first_site(inputs.read("sites")).selectExpr(*SITE, f"{technology}_capacity AS capacity")
+    sized = first_site(inputs.read("sites")).select(*SITE, f"{technology}_capacity")
+    capacity = f"greatest({technology}_capacity, {_TOKEN_CAPACITY}D) AS capacity"
     own = (f"{name}_{technology} AS {name}" for name in measures)
-    areas = attach(pairs, sized, SITE).selectExpr(*SITE, "date_time", f"greatest(capacity, {_TOKEN_CAPACITY}D) AS capacity", *own)
-    grid = weather.weather_grid(areas, measures).where(period.covers())
+    areas = attach(pairs, sized, SITE).selectExpr(*SITE, "date_time", capacity, *own)
+    means = features.pool_by_capacity(weather.weather_grid(areas, measures).where(period.covers()), measures)
     issues = weather.weather_grid(pairs.groupBy(*MOMENT).agg(F.max("version").alias("version")), [], PROVINCE_SERIES)
-    pooled = materialize(join_series(issues.where(period.covers()), features.pool_by_capacity(grid, measures), MOMENT, "left"))
+    pooled = materialize(join_series(issues.where(period.covers()), means, MOMENT, "left"))
     return _area_weather(pairs, pooled, technology)
 
 

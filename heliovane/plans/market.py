@@ -64,8 +64,7 @@ def market_calendar_tags(
         documents = market.filter_market_window(inputs.read("market_rows"), period.widen(days_before=1))
         times = materialize(market.normalize_market_rows(documents).select("province", "date_time").distinct())
         tagged = market.tag_holidays(times.where(F.isnotnull("date_time") & period.covers()), inputs.read("holidays"))
-        unknown = tagged.where("holiday_tag IS NULL").select("holiday_name", "info_date").distinct()
-        run.report_errors("unknown_holidays", unknown)
+        run.report_errors("unknown_holidays", market.unknown_holidays(tagged))
         return tagged.drop("holiday_name")
 
 

@@ -44,7 +44,8 @@ def own_forecasts(inputs: Inputs, task: str, run_time: datetime, model_dir: str
         rows = daily.coming_days(inputs, run_time, model_dir).withColumn("version_diff", lead_days())
     else:
         options = {"task": task, "mode": Mode.PREDICT, "run_time": run_time, "model_dir": model_dir}
-        rows = longterm.longterm_job(inputs.spark, inputs, **options).withColumn("version_diff", F.lit(None).cast("int"))
+        rows = longterm.longterm_job(inputs.spark, inputs, **options)
+        rows = rows.withColumn("version_diff", F.lit(None).cast("int"))
         rows = rows.withColumnsRenamed({"wind_pred": WIND_PREDICTION, "solar_pred": SOLAR_PREDICTION})
     return rows.selectExpr(*FORECAST_KEY, "version_diff", "string(NULL) AS meteo_source", *PREDICTIONS)
 
@@ -80,18 +81,22 @@ def warehouse_submission(
     """Append the stored forecasts to the daily warehouse table, once per run time, and return this run's rows.
 
     ``use_ahead`` notes that they drew on the day-ahead market series. The store holds daily forecasts only, so a
-    long-term ``task`` submits the saved models' forecast to the long-term table, as :func:`own_forecast_submission` does.
+    long-term ``task`` is handed to :func:`own_forecast_submission`, which fills the long-term table.
     """
     this_run = F.col("update_time") == clock.timestamp(run_time)
     if task != "by_day":
-        rows = own_forecast_submission(spark, data, out_dir=out_dir, run_time=run_time, tasks=[task], model_dir=model_dir)
+        folders = {"out_dir": out_dir, "model_dir": model_dir}
+        rows = own_forecast_submission(spark, data, run_time=run_time, tasks=[task], **folders)
         return _deliver(rows, this_run & (F.col("task_name") == task), sink, (*_SUBMISSION_KEY, "task_name"))
     with JobRun(spark, "warehouse_submission", out_dir, run_time=run_time, task=task) as run:
         forecasts = datasets.stored_forecasts(Inputs.of(spark, data))
-        rows, table = layouts.format_submission(forecasts, run_time, use_ahead=use_ahead), run.table(SUBMISSION_TABLES[task])
+        rows = layouts.format_submission(forecasts, run_time, use_ahead=use_ahead)
+        # The same table takes the saved models' forecasts, which a log name tells from these.
+        table = run.table(SUBMISSION_TABLES[task])
         unnamed = rows.withColumn("model_log_name", F.lit(None).cast("string"))
         _append_once(run, table, unnamed, f"stored:{layouts.run_name(run_time)}")
-        return _deliver(table.read().where("model_log_name IS NULL").select(*rows.columns), this_run, sink, _SUBMISSION_KEY)
+        submitted = table.read().where("model_log_name IS NULL").select(*rows.columns)
+        return _deliver(submitted, this_run, sink, _SUBMISSION_KEY)
 
 
 def own_forecast_submission(
@@ -113,7 +118,8 @@ def own_forecast_submission(
 
         def submit(task: str) -> DataFrame:
             with JobRun(spark, f"submit_{task}", run.out_dir, run_time=run_time) as step:
-                rows = layouts.format_submission(own_forecasts(inputs, task, run_time, model_dir), run_time, use_ahead=False)
+                forecasts = own_forecasts(inputs, task, run_time, model_dir)
+                rows = layouts.format_submission(forecasts, run_time, use_ahead=False)
                 stamps = (F.lit(name).alias("model_log_name"), "update_time")
                 rows = rows.select(F.lit(task).alias("task_name"), *rows.drop("update_time").columns, *stamps)
                 table, total = run.table(SUBMISSION_TABLES[task]), f"{SUBMISSION_TABLES[task]}_written"

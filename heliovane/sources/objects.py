@@ -1,4 +1,4 @@
-"""A tree of files as a table. Executors list it and read it; the driver sees no path but the root."""
+"""A tree of files as a table. Executors list it and read it, and no list of paths is ever collected."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ up the table. A stop before that record leaves the old table; nothing is ever de
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -88,12 +88,7 @@ class Table:
         if days is not None:
             wanted = {"", *self._partition_names(days)}
             folders = [folder for folder in folders if folder.partition("/")[2] in wanted]
-        reader = self.spark.read.format(self.fmt).schema(schema).options(**FORMAT_OPTIONS[self.fmt])
-        if self.fmt == "csv":
-            # Only a bare empty field is null. With Spark's default, a quoted empty text would be too.
-            reader = reader.option("nullValue", "\0")
-        paths = [escape_glob(f"{self.root}/{folder}") for folder in folders]
-        rows = reader.option("basePath", self.root).load(paths).select(*(f"`{name}`" for name in schema.names))
+        rows = self._load(folders, schema)
         return rows if days is None else rows.where(F.col(self.partition_by).isin(list(days)))
 
     def create(self, schema: StructType) -> Table:
@@ -103,12 +98,20 @@ class Table:
             self._commit(commit, schema, [], None)
         return self
 
-    def replace(self, df: DataFrame, batch: Batch | None = None) -> bool:
-        """Make ``df`` the whole table. Returns false, and writes nothing, if ``batch`` was written before."""
+    def replace(
+        self, df: DataFrame, batch: Batch | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> bool:
+        """Make ``df`` the whole table, unless ``check`` raises an error on its rows as written.
+
+        Returns false, and writes nothing, if ``batch`` was written before.
+        """
         commit = self._current()
         if commit.includes(batch):
             return False
-        self._commit(commit, df.schema, [self._write(df, commit)], batch)
+        written = [self._write(df, commit)]
+        if check:
+            check(self._load(written, df.schema))
+        self._commit(commit, df.schema, written, batch)
         return True
 
     def append(self, df: DataFrame, batch: Batch | None = None) -> bool:
@@ -144,6 +147,14 @@ class Table:
     def _partition_names(self, days: Collection[date]) -> list[str]:
         return [f"{self.partition_by}={day.isoformat()}" for day in days]
 
+    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.format(self.fmt).schema(schema).options(**FORMAT_OPTIONS[self.fmt])
+        if self.fmt == "csv":
+            # Only a bare empty field is null. With Spark's default, a quoted empty text would be too.
+            reader = reader.option("nullValue", "\0")
+        paths = [escape_glob(f"{self.root}/{folder}") for folder in folders]
+        return reader.option("basePath", self.root).load(paths).select(*(f"`{name}`" for name in schema.names))
+
     def _current(self) -> _Commit:
         return _Commit(**(self._commits.numbered_record() or {}))
 

@@ -57,7 +57,7 @@ def write_inputs(folder: Path, **tables: Rows) -> str:
 
 
 def write_objects(folder: Path, objects: Rows) -> str:
-    """Write rows of the object table as real files, modified at their times in the session's zone; return the folder."""
+    """Write rows of the object table as real files, with their times in the session's zone; return the folder."""
     for row in objects:
         path = folder / row["object_key"]
         path.parent.mkdir(parents=True, exist_ok=True)

@@ -70,7 +70,8 @@ def runs(spark, four_provinces, tmp_path_factory):
     def run(name):
         job, data, models = {**first, **second}[name]
         result = job(spark, data, out_dir=str(home / name), model_dir=str(home / models))
-        return frame(result, *(key for key in ("technology", *MOMENT, "version", "version_diff") if key in result.columns))
+        keys = ("technology", *MOMENT, "version", "version_diff")
+        return frame(result, *(key for key in keys if key in result.columns))
 
     outcomes = {name: done for wave in (first, second) for (name,), done in run_together(run, zip(wave)).items()}
     return SimpleNamespace(
@@ -172,7 +173,8 @@ def test_models_that_are_not_backtested_learn_from_every_clean_row(spark, four_p
 @pytest.mark.parametrize("name", ["daily trees", "province"])
 def test_forecasts_of_both_technologies(runs, truth, name, technology, bound):
     table = truth("province_feature_table" if name == "province" else f"{technology}_feature_table")
-    table, rows = table.rename(columns={f"{technology}_power": "power"}), runs.result(name).query("technology == @technology")
+    table = table.rename(columns={f"{technology}_power": "power"})
+    rows = runs.result(name).query("technology == @technology")
     expected = table.query("date_time >= '2025-05-04'").groupby(MOMENT, as_index=False)[["version", "power"]].max()
     assert_same_times(rows, expected.drop(columns="power"))
     np.testing.assert_allclose(rows.actual, expected.power)
@@ -300,7 +302,8 @@ def test_a_saved_model_that_does_not_fit_the_run_stops_it(spark, runs, truth, fo
     site = truth("graph_nodes").query("technology == @technology and observed").iloc[0]
     elsewhere = f"province != '{site.province}' OR city != '{site.city}'"
     lost = altered(spark, four_provinces, tmp_path, "station_forecasts", lambda rows: rows.where(elsewhere))
-    added = altered(spark, four_provinces, tmp_path, "sites", lambda rows: rows.withColumn(f"{technology}_capacity", F.lit(9)))
+    everywhere = {f"{technology}_capacity": F.lit(9)}
+    added = altered(spark, four_provinces, tmp_path, "sites", lambda rows: rows.withColumns(everywhere))
     cases = {
         "lost site": (lost, {}, "differ from those of the saved model"),
         "added site": (added, {}, "differ from those of the saved model"),

@@ -155,7 +155,7 @@ def test_boosting_goes_on_exactly_while_the_later_rows_gain():
 
 def test_trees_are_repeatable_and_each_series_learns_alone(spark):
     time = "timestampadd(HOUR, id, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS date_time"
-    rows = spark.range(900).selectExpr("id % 3 AS key", time, "nullif(id % 50, 7) AS x", "pow(id % 50, 1 + id % 3) AS y")
+    rows = spark.range(900).selectExpr("id % 3 AS key", time, "nullif(id % 50, 7) AS x", "pow(id % 50, 1 + key) AS y")
     settings = replace(trees.REGRESSION_DEFAULTS, learning_rate=0.3, min_leaf_weight=2)
 
     def predicted(training):

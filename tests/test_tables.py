@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from heliovane.runs import JobRun, run_records
 from heliovane.session import Tally, materialize, shared_folder
+from heliovane.sources.folders import Folder, record_name
 from heliovane.sources.tables import Batch, Table
 from tests.support import at, rows_of
 
@@ -92,3 +93,22 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_rows_that_fail_their_check_never_become_the_table(spark, tmp_path):
+    def refuse(rows):
+        raise ValueError(f"{rows.count()} rows")
+
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(1))
+    with pytest.raises(ValueError, match="2 rows"):
+        table.replace(spark.range(2), check=refuse)
+    assert table.read().count() == 1
+
+
+def test_the_last_numbered_record_is_found_at_every_length(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    assert folder.numbered_record() is None
+    for number in range(1, 20):
+        folder.add_record(record_name(number), {"number": number})
+        assert folder.numbered_record() == {"number": number}
