@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliovane.llm.texts import map_texts, offsets, slices
+from heliovane.llm.texts import TOKEN_ID, map_texts, offsets, slices
 
 # The pattern that cuts a text into the pieces which the public 50k vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,7 +31,8 @@ _POSITION = (1 << 32) - 1
 # With fewer pieces of one size than this, array operations cost more than they save.
 _MIN_LOCKSTEP = 32
 _LEAVES_AT_ONCE = 1 << 17
-_IDS_AT_ONCE = 1 << 20
+_CHUNK_BYTES = 4 << 20
+_PIECES = pa.list_(pa.string())
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,38 +41,55 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """One row per row of ``docs``: doc_id and the ``token_ids`` of its whole text.
+def encode_documents(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, *, decode_again: bool = False
+) -> DataFrame:
+    """One row per row of ``docs``: doc_id, and the ``token_ids`` of its whole text as little-endian 32-bit integers.
 
-    A null or empty text has no ids, and the names of special tokens are ordinary text. Repeated rows stay repeated,
-    and other columns are ignored. Nothing is shuffled; each distinct piece of a chunk of texts is merged once.
+    With ``decode_again`` the same task also turns the ids back into ``decoded`` bytes, to check the round trip. A null
+    or empty text has no ids, and the names of special tokens are ordinary text. Repeated rows stay repeated, and other
+    columns are ignored. Nothing is shuffled; each distinct piece of a chunk of texts is merged once.
     """
-    merger, splitter = PairMerger(ranks), regex.compile(pattern)
+    merger, splitter, tokens = PairMerger(ranks), regex.compile(pattern), _tokens_by_rank(ranks)
 
     def encode(texts: pa.Array) -> pa.Array:
-        pieces = pa.array(map(splitter.findall, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
+        pieces = pa.concat_arrays([pa.array([splitter.findall(text)], _PIECES) for text in texts.to_pylist()])
         distinct = pieces.flatten().cast(pa.binary()).dictionary_encode()
         ids = merger.encode(distinct.dictionary).take(distinct.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
+        documents = np.split(ids.values.to_numpy().astype(TOKEN_ID), ids.offsets.take(pieces.offsets[1:-1]).to_numpy())
+        packed = pa.array([document.tobytes() for document in documents], pa.binary())
+        decoded = _decode(packed, tokens) if decode_again else pa.nulls(len(packed), pa.binary())
+        return pa.StructArray.from_arrays([packed, decoded], ["token_ids", "decoded"])
 
-    return docs.select("doc_id", map_texts(F.col("text"), encode, "array<int>", 4 << 20).alias("token_ids"))
+    encoded = map_texts(F.col("text"), encode, "token_ids binary, decoded binary", _CHUNK_BYTES).alias("encoded")
+    columns = docs.select("doc_id", encoded).select("doc_id", "encoded.*")
+    return columns if decode_again else columns.drop("decoded")
 
 
 def decode_ids(token_ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The bytes that an array of ids stands for: empty for a null array, and null if an id is null or unknown."""
-    by_rank = {rank: token for token, rank in ranks.items()}
-    size = max(by_rank) + 1
-    tokens = pa.array([by_rank.get(rank) for rank in range(size + 1)], pa.binary())
+    """The bytes that packed ids stand for: empty for null, and null if an id is unknown or cut short."""
+    tokens = _tokens_by_rank(ranks)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            lengths = batch.value_lengths().fill_null(0).to_numpy()
-            for rows in slices(lengths, _IDS_AT_ONCE):
-                ids = batch[rows].flatten().fill_null(size).to_numpy()
-                parts = tokens.take(np.where((ids < 0) | (ids > size), size, ids))
-                yield pc.binary_join(pa.ListArray.from_arrays(offsets(lengths[rows]), parts), b"")
-
-    return F.arrow_udf(decode, "binary")(token_ids)
+        for packed in batches:
+            for rows in slices(pc.binary_length(packed).to_numpy(), _CHUNK_BYTES):
+                yield _decode(packed[rows], tokens)
+
+    return F.arrow_udf(decode, "binary")(F.coalesce(token_ids, F.lit(b"")))
+
+
+def _tokens_by_rank(ranks: Mapping[bytes, int]) -> pa.Array:
+    """Each rank's bytes, followed by a null that stands for any unknown id."""
+    by_rank = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
+
+
+def _decode(packed: pa.Array, tokens: pa.Array) -> pa.Array:
+    unknown = np.array([len(tokens) - 1], TOKEN_ID)
+    whole = (unknown.tobytes() if len(ids) % TOKEN_ID.itemsize else ids for ids in packed.to_pylist())
+    documents = [np.frombuffer(ids, TOKEN_ID) for ids in whole]
+    parts = tokens.take(np.minimum(np.concatenate(documents), unknown))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets([len(ids) for ids in documents]), parts), b"")
 
 
 class PairMerger:

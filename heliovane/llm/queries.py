@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +22,7 @@ def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names. Executors need no copy."""
+    """The path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
@@ -73,11 +70,11 @@ def packed_pieces(spark: SparkSession, data: str, tokenizers: str | None = None)
 def token_round_trips(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's number of byte-level tokens, and digests of its ids and of the bytes that they decode to."""
     ranks = byte_pairs.read_ranks(tokenizer_file(BYTE_RANKS, tokenizers))
-    return byte_pairs.encode_documents(read_table(spark, data, "documents"), ranks).select(
+    return byte_pairs.encode_documents(read_table(spark, data, "documents"), ranks, decode_again=True).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(byte_pairs.decode_ids(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+        "length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -105,8 +102,3 @@ def predicted_languages(spark: SparkSession, data: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     predicted = language.identify_language(docs, language.fit_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
-
-
-def _ids_sha256(token_ids: pa.Array) -> pa.Array:
-    ids, ends = token_ids.values.to_numpy().view("<u4"), token_ids.offsets.to_numpy()
-    return pa.array([hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in pairwise(ends)], pa.string())

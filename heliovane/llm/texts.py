@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+# How token ids are packed into binary columns.
+TOKEN_ID = np.dtype("<u4")
 
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -29,7 +31,9 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def map_texts(text: Column, work: Callable[[pa.Array], pa.Array], result: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
+def map_texts(
+    text: Column, work: Callable[[pa.Array], pa.Array], result: str, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
     """A column of type ``result`` that ``work`` computes from chunks of whole texts; null arrives as empty.
 
     A task's memory follows ``chunk_bytes`` or its longest text, however many rows Spark hands it at once.

@@ -51,13 +51,14 @@ def test_odd_rows_and_every_character_encode_like_the_library_and_decode_exactly
     assert len(found) == len(rows)
     for row in found:
         text = dict(rows)[row["doc_id"]] or ""
-        assert np.array_equal(row["token_ids"], expected.encode_ordinary(text)) and row["bytes"] == text.encode()
+        assert np.array_equal(np.frombuffer(row["token_ids"], "<u4"), expected.encode_ordinary(text))
+        assert row["bytes"] == text.encode()
 
 
 def test_digests_of_the_sample_corpus(spark, corpus, encoders):
     def digests(doc):
         ids = np.array(encoders[1].encode_ordinary(doc["text"]), "<u4")
-        return doc["doc_id"], len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(doc["text"].encode()).hexdigest()
+        return doc["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, doc["text"].encode()))
 
     found = queries.token_round_trips(spark, corpus).collect()
     assert unordered(found) == unordered(map(digests, stored(corpus, "documents")))
@@ -65,9 +66,10 @@ def test_digests_of_the_sample_corpus(spark, corpus, encoders):
 
 def test_tables_without_rows_or_without_text(documents, ranks):
     assert encode_documents(documents([]), ranks).count() == 0
-    assert unordered(encode_documents(documents([(1, None), (2, "")]), ranks).collect()) == [(1, []), (2, [])]
+    assert unordered(encode_documents(documents([(1, None), (2, "")]), ranks).collect()) == [(1, b""), (2, b"")]
 
 
 def test_unknown_ids_decode_to_null(spark, ranks):
-    ids = spark.createDataFrame([(None,), ([64, 65],), ([64, None],), ([-1],), ([10**6],)], "ids array<int>")
+    packed = [None, *(np.array(ids, "<i4").tobytes() for ids in ([64, 65], [64, -1], [10**6])), b"@\0"]
+    ids = spark.createDataFrame(zip(packed), "ids binary")
     assert [row[0] for row in ids.select(decode_ids(ids.ids, ranks)).collect()] == [b"", b"ab", None, None, None]
