@@ -10,7 +10,8 @@ from heliovane.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BINS = 32
+# Thirty-two quantiles, and a bin of its own for the lowest value, which may stand for a missing one.
+_BINS = 33
 # Added to a node's curvature, which shrinks the steps of small leaves.
 _RIDGE = 1.0
 
@@ -41,7 +42,6 @@ class TreeGrower:
 
     def __init__(self, rows: np.ndarray, max_depth: int, min_leaf_curvature: float) -> None:
         self._max_depth, self._min_leaf_curvature = max_depth, min_leaf_curvature
-        # The lowest value, which may stand for a missing one, always has a bin to itself.
         self._cuts = np.quantile(rows, np.linspace(0, 1, _BINS), axis=0, method="lower").T
         self._bins = np.column_stack([cuts.searchsorted(x).astype(np.uint8) for cuts, x in zip(self._cuts, rows.T)])
 

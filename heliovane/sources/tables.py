@@ -78,6 +78,10 @@ class Table:
         """The folders that hold the table's current files, for readers other than Spark."""
         return [f"{self.root}/{folder}" for folder in self._current().folders]
 
+    def days(self) -> list[date]:
+        """The dates that hold rows, in a table that is maintained by :meth:`replace_days`."""
+        return sorted(date.fromisoformat(folder.rpartition("=")[2]) for folder in self._current().folders)
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, or only those in the partitions of ``days``."""
         commit = self._current()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Collection
 from datetime import date
 
@@ -15,7 +16,7 @@ from heliovane.runs import JobRun
 from heliovane.session import concurrently, materialize
 from heliovane.sources.days import DAY, dated, days_in
 from heliovane.sources.inputs import Data, Inputs
-from heliovane.sources.tables import Batch
+from heliovane.sources.tables import Batch, Table
 from heliovane.streaming.incremental import daily_table, ingest_incremental, merge_days
 
 _SERIES = list(MARKET_SERIES.keys)
@@ -89,6 +90,20 @@ def days_to_recheck(counts: DataFrame, changed: Collection[date], reach: int) ->
     return near.selectExpr(*_SERIES_DAY, f"(_since < {reach}) IS TRUE AS stale")
 
 
+def _counts_in_reach(counts: Table, arrived: DataFrame, changed: Collection[date], reach: int) -> DataFrame:
+    """The daily counts of the series that ``arrived``, from the day before the first change on.
+
+    Earlier days are read only for a series that has fewer than ``reach`` readings on that day.
+    """
+    days, series = counts.days(), arrived.select(*_SERIES).distinct()
+    eve = max(bisect_left(days, min(changed, default=date.max)) - 1, 0)
+    recent = counts.read(days[eve:]).join(series, _SERIES, "left_semi")
+    sparse = series.join(counts.read(days[eve : eve + 1]).where(f"n_readings >= {reach}"), _SERIES, "left_anti")
+    if not eve or sparse.isEmpty():
+        return recent
+    return recent.unionByName(counts.read(days[:eve]).join(sparse, _SERIES, "left_semi"))
+
+
 def market_fault_stream(
     spark: SparkSession,
     data: Data,
@@ -116,8 +131,8 @@ def market_fault_stream(
             merge_days(readings, arrived, changed, batch, _last_revisions)
             counts.replace_days(_daily_counts(readings.read(changed)), changed, batch)
 
-            touched = counts.read().join(arrived.select(*_SERIES).distinct(), _SERIES, "left_semi")
-            near = materialize(days_to_recheck(touched, changed, reach=max(rules.frozen_rows - 1, 1)))
+            reach = max(rules.frozen_rows - 1, 1)
+            near = materialize(days_to_recheck(_counts_in_reach(counts, arrived, changed, reach), changed, reach))
             stale = near.where("stale")
             around, days = concurrently(spark, lambda: days_in(near), lambda: days_in(stale))
             context = market.power_readings(readings.read(around)).join(near, _SERIES_DAY, "left_semi")
