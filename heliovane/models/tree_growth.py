@@ -47,13 +47,15 @@ class TreeGrower:
 
     def grow(self, rows: np.ndarray, columns: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray) -> Tree:
         """The tree of Newton steps for the numbered ``rows`` and ``columns``, split one level at a time."""
-        bins, weights = self._bins[rows][:, columns], np.stack([gradients, curvatures])
+        bins, weights = self._bins.take(rows, axis=0).take(columns, axis=1), np.stack([gradients, curvatures])
         nodes, first, width, levels = np.zeros(len(rows), dtype=np.intp), 0, 1, []
         while width:
             totals = np.stack([np.bincount(nodes, values, width) for values in weights])
             column, last_bin, splits = np.zeros((3, width), dtype=np.intp)
-            if len(levels) < self._max_depth:
-                column, last_bin, splits = self._best_splits(bins, weights, nodes, totals)
+            if len(levels) < self._max_depth and (large := totals[1] >= 2 * self._min_leaf_curvature).any():
+                # The nodes that are too small to split share the histogram numbered 0.
+                found = self._best_splits(bins, weights, (np.cumsum(large) * large)[nodes], totals[:, large])
+                column[large], last_bin[large], splits[large] = found
             child = 2 * (np.cumsum(splits) - 1)
             thresholds = np.where(splits, self._cuts[columns[column], last_bin], np.inf)
             children = first + np.where(splits, width + child, np.arange(width))
@@ -61,21 +63,22 @@ class TreeGrower:
             moving = np.flatnonzero(splits[nodes])
             nodes = nodes[moving]
             nodes = child[nodes] + (bins[moving, column[nodes]] > last_bin[nodes])
-            bins, weights, first, width = bins[moving], weights[:, moving], first + width, 2 * splits.sum()
+            bins, weights = bins.take(moving, axis=0), weights.take(moving, axis=1)
+            first, width = first + width, 2 * splits.sum()
         return Tree(*map(np.concatenate, zip(*levels)))
 
     def _best_splits(
         self, bins: np.ndarray, weights: np.ndarray, nodes: np.ndarray, totals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per node: the column and the last bin on the left of its best split, and whether that gains anything."""
-        width, n_columns = totals.shape[1], bins.shape[1]
+        """Per node from 1 on: the column and last bin on the left of its best split, and whether that gains."""
+        width, n_columns = 1 + totals.shape[1], bins.shape[1]
         # Bins come first, so that running sums add whole slabs.
         cells = (bins * np.intp(width * n_columns) + (nodes * n_columns)[:, None] + np.arange(n_columns)).ravel()
         sums = [np.bincount(cells, np.repeat(values, n_columns), _BINS * width * n_columns) for values in weights]
-        left = np.reshape(sums, (2, _BINS, width, n_columns)).cumsum(axis=1)
+        left = np.reshape(sums, (2, _BINS, width, n_columns))[:, :, 1:].cumsum(axis=1)
         right = totals[:, None, :, None] - left
         merits = (_merit(left) + _merit(right)) * (np.minimum(left[1], right[1]) >= self._min_leaf_curvature)
-        merits = merits.transpose(1, 2, 0).reshape(width, -1)
+        merits = merits.transpose(1, 2, 0).reshape(width - 1, -1)
         return *divmod(merits.argmax(axis=1), _BINS), merits.max(axis=1) > _merit(totals)
 
 

@@ -74,7 +74,8 @@ def train_boosted_trees(
     copies = df.selectExpr(*keys, "date_time", *features, f"double({label}) AS label", trials)
     arrays = ", ".join(f"`{name}` ARRAY<{kind}>" for name, kind in _TREE_COLUMNS.items())
     schema = f"{copies.select(*model).schema.toNullable().toDDL()}, tree BIGINT, {arrays}"
-    return copies.repartition(shuffle_partitions(df.sparkSession), *model).groupBy(*model).applyInArrow(fit, schema)
+    # Series differ in length, so there are more tasks than usual to even the work out.
+    return copies.repartition(4 * shuffle_partitions(df.sparkSession), *model).groupBy(*model).applyInArrow(fit, schema)
 
 
 def score_trees(

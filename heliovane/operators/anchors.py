@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliovane.operators.joins import union_batches
 from heliovane.periods import Period
-from heliovane.session import Tally, materialize
+from heliovane.session import Tally, concurrently, materialize
 
 # Lags and changes look at most a day beyond a period, so its anchors must lie further out than that.
 CONTEXT_DAYS = 1
@@ -36,9 +36,13 @@ def read_anchored(
     )
     lacks = {side: f"{side} IS NOT TRUE" for side in sides}
     found, tally = series.join(rows.groupBy(*series.columns).agg(*anchored), series.columns, "left"), Tally(**lacks)
-    lacking = materialize(tally.watch(found.where(" OR ".join(lacks.values()))).select(*series.columns))
-    further = [outside for side, outside in _beyond(near).items() if tally.counts()[side]]
-    return rows.unionByName(materialize(read(reduce(or_, further), lacking))) if further else rows
+    lacking = materialize(tally.watch(found.where(" OR ".join(lacks.values()))))
+
+    def read_further(side: str) -> DataFrame:
+        return materialize(read(_beyond(near)[side], lacking.where(lacks[side]).select(*series.columns)))
+
+    further = (partial(read_further, side) for side, count in tally.counts().items() if count)
+    return union_batches([rows, *concurrently(series.sparkSession, *further)])
 
 
 def _beyond(period: Period) -> dict[str, Column]:
