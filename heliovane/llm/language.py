@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliovane.llm.frames import first_rows
 from heliovane.llm.texts import CharacterTable, code_points, map_texts
 from heliovane.session import materialize
 
@@ -57,36 +59,56 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, per_language: int = 2000, clusters: int = 4) -> LanguageModel:
     """Cluster each language's documents (doc_id, text, lang) into at most ``clusters`` centroids.
 
-    The sample is the ``per_language`` documents of each language with the smallest id hashes, read whole. That and
-    ``MAX_LANGUAGES`` bound the broadcast ids, the task that clusters a language and the collected centroids. Rows with
-    a null id, a null language or no letter teach nothing, and an id counts once per language.
+    Document frequencies count every labelled row. The centroids are fitted on a sample: the ``per_language`` distinct
+    ids of each language with the smallest hashes, read whole. That and ``MAX_LANGUAGES`` bound the broadcast ids, the
+    task that clusters a language and the collected centroids. Rows with a null id, a null language or no letter teach
+    nothing.
     """
     labelled = docs.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = labelled.select("doc_id", "lang").distinct().withColumn("draw", draw).where(F.col("draw") <= per_language)
-    if (drawn := materialize(drawn)).where("draw = 1").count() > MAX_LANGUAGES:
+    ids = labelled.select("doc_id", "lang").distinct()
+    drawn = materialize(first_rows(ids, "lang", [F.xxhash64("doc_id"), "doc_id"], per_language, "draw"))
+    if drawn.where("draw = 1").count() > MAX_LANGUAGES:
         raise ValueError(f"The documents name more than {MAX_LANGUAGES} languages.")
     texts = labelled.join(F.broadcast(drawn), ["doc_id", "lang"])
     vectors = texts.select("lang", "draw", _gram_counts(F.col("text")).alias("grams"))
     vectors = vectors.groupBy("lang", "draw").agg(F.max("grams").alias("grams")).select("lang", "draw", "grams.*")
-    vectors = materialize(vectors.where(F.size("features") > 0))
-
-    frequencies = vectors.select(F.explode("features").alias("feature")).groupBy("feature").count().toArrow()
-    in_documents = np.zeros(_DIMENSIONS)
-    in_documents[frequencies["feature"].to_numpy()] = frequencies["count"].to_numpy()
-    idf = (1 + np.log((1 + vectors.count()) / (1 + in_documents))).astype(np.float32)
+    idf = inverse_document_frequencies(labelled)
 
     def cluster(sample: pa.Table) -> pa.Table:
         return _cluster(sample.sort_by("draw"), idf, clusters)
 
     schema = "lang string, cluster long, centroid array<float>, cosine double, size double"
-    found = vectors.groupBy("lang").applyInArrow(cluster, schema).toArrow()
+    found = vectors.where(F.size("features") > 0).groupBy("lang").applyInArrow(cluster, schema).toArrow()
     found = found.sort_by([("lang", "ascending"), ("cluster", "ascending")])
     centroids = found["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, _DIMENSIONS).T.copy()
     cosines, sizes = found["cosine"].to_numpy(), found["size"].to_numpy()
     return LanguageModel(idf, centroids, found["lang"].to_pylist(), cosines, sizes)
 
 
+def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
+    """The smoothed IDF of each hashed n-gram, over all rows whose text has a letter; repeated rows each count.
+
+    A task adds its rows up in one array, so the shuffle and the collected table have a size fixed by ``FEATURE_BITS``.
+    """
+    letters, any_feature = CharacterTable(_fold), _DIMENSIONS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_texts = np.zeros(_DIMENSIONS + 1, dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                features, _ = _grams(text.as_py(), letters)
+                n_texts[features] += 1
+                n_texts[any_feature] += len(features) > 0
+        seen = np.flatnonzero(n_texts)
+        yield pa.record_batch([seen, n_texts[seen]], ["feature", "n_texts"])
+
+    counts = docs.select(F.col("text").cast("string")).dropna().mapInArrow(count, "feature long, n_texts long")
+    totals = counts.groupBy("feature").agg(F.sum("n_texts").alias("n_texts")).toArrow()
+    n_texts = np.zeros(_DIMENSIONS + 1)
+    n_texts[totals["feature"].to_numpy()] = totals["n_texts"].to_numpy()
+    return (1 + np.log((1 + n_texts[any_feature]) / (1 + n_texts[:any_feature]))).astype(np.float32)
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5) -> DataFrame:
     """One row per row of ``docs``: doc_id, lang_pred, score and rejected, from the whole text alone.
 

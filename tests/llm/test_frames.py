@@ -1,12 +1,15 @@
 """The steps that spread hot keys give what their plain forms give."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from heliovane.llm.frames import number_rows, salted_lookup
+from heliovane.llm.frames import first_rows, number_rows, salted_lookup
 from heliovane.llm.texts import slices, split_words
 from tests.llm.samples import ODD_TEXTS, unordered, words
+from tests.support import plan_of
 
 
 def test_a_salted_lookup_equals_the_join(spark):
@@ -36,3 +39,12 @@ def test_words_of_a_sliced_array_are_cut_at_ascii_white_space():
     found = split_words(pa.array(["skipped words", *texts])[1:])
     assert found.counts.tolist() == [len(words(text)) for text in texts]
     assert found.distinct.take(found.codes).to_pylist() == [word for text in texts for word in words(text)]
+
+
+def test_the_first_rows_of_a_hot_group_are_found_without_gathering_it(spark):
+    rows = spark.range(0, 30_000, numPartitions=5).selectExpr("id", "IF(id % 10000 = 0, 'rare', 'hot') AS kind")
+    first = first_rows(rows, "kind", ["id"], 1500, "number")
+    hot = [(n, "hot", n) for n in range(1, 1501)]
+    assert sorted(first.collect()) == sorted([*hot, (0, "rare", 1), (10_000, "rare", 2), (20_000, "rare", 3)])
+    earliest, last = re.findall(r"Arguments: hashpartitioning\((.*?), \d+\)", plan_of(first.select("*")))
+    assert (len(earliest.split(",")), len(last.split(","))) == (2, 1)

@@ -1,7 +1,9 @@
 """Language identification by held-out accuracy, and its rejection of what it was not taught."""
 
+import math
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,19 @@ def test_one_language_in_two_scripts_gets_a_centroid_for_each(documents):
     assert min(row.score for row in identify_language(fresh, fit_language_model(taught)).collect()) > 0.9
 
 
+def test_document_frequencies_count_every_labelled_text_whatever_the_sample(documents):
+    texts = ["a a a"] * 30 + ["b"] * 9 + [None, "", "123"]
+    taught = documents(enumerate(texts)).withColumn("lang", F.lit("xx"))
+    few, every = (fit_language_model(taught, per_language).idf for per_language in (2, 100))
+    assert np.array_equal(few, every)
+    assert np.unique(few) == pytest.approx([1 + math.log(40 / (1 + n_texts)) for n_texts in (30, 9, 0)])
+
+
+def test_an_empty_table_teaches_and_predicts_nothing(documents):
+    empty = documents([]).withColumn("lang", F.lit("xx"))
+    assert identify_language(empty, fit_language_model(empty)).count() == 0
+
+
 def test_odd_rows_have_defined_results(documents, model):
     rows = [*odd_rows(), (50, "12 + 34 = 46 …"), (51, "совсем другой язык " * 20)]
     docs = documents(rows)
