@@ -7,6 +7,7 @@ and then reads exact vectors by rising lower bound, until no unread vector can d
 
 from __future__ import annotations
 
+import io
 import math
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from heliovane.llm.texts import slices
 from heliovane.session import materialize
 
-_INDEX_SCHEMA = "block long, dimensions long, ids binary, edges binary, cells binary, vectors binary"
+_INDEX_SCHEMA = "block long, ids binary, edges binary, cells binary, vectors binary"
 _BOUNDS_AT_ONCE = 1 << 20
 _LONG = np.iinfo(np.int64)
 
@@ -38,7 +39,7 @@ def build_index(vectors: DataFrame, cell_bits: int = 6, block_rows: int = 8192)
     """The stored approximation file of all (vec_id, vector) rows: one row per block of about ``block_rows``.
 
     Ids are hashed to blocks, so copies of one vector spread evenly. Each block has its own cell edges, the quantiles
-    of its own components; nothing is fitted on a sample.
+    of its own components; nothing is fitted on a sample. Each array is stored in the narrowest type that holds it.
     """
     if not 1 <= cell_bits <= 8:
         raise ValueError("cell_bits must lie between 1 and 8")
@@ -49,9 +50,8 @@ def build_index(vectors: DataFrame, cell_bits: int = 6, block_rows: int = 8192)
         ranks = np.linspace(0, len(exact) - 1, 2**cell_bits + 1).round().astype(int)
         edges = np.sort(exact, axis=0)[ranks]
         cells = np.stack([np.searchsorted(cuts[1:-1], values, "right") for cuts, values in zip(edges.T, exact.T)], 1)
-        arrays = {"ids": block["vec_id"].to_numpy(), "edges": edges, "cells": cells.astype(np.uint8), "vectors": exact}
-        packed = {name: [array.tobytes()] for name, array in arrays.items()}
-        return pa.table({"block": block["block"][:1], "dimensions": [exact.shape[1]], **packed})
+        arrays = {"ids": block["vec_id"].to_numpy(), "edges": edges, "cells": cells, "vectors": exact}
+        return pa.table({"block": block["block"][:1], **{name: [_pack(array)] for name, array in arrays.items()}})
 
     blocks = vectors.select("vec_id", "vector", _block(math.ceil(vectors.count() / block_rows)).alias("block"))
     return materialize(blocks.groupBy("block").applyInArrow(approximate, _INDEX_SCHEMA))
@@ -69,14 +69,20 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = 5, query_r
     n_batches = max(math.ceil(queries.count() / query_rows), 1)
     last_block = index.agg(F.max("block")).first()[0] or 0
     blocks = index.withColumn("batch", _each_up_to(n_batches - 1))
-    batches = queries.select("vec_id", "vector", _block(n_batches).alias("batch"))
+
+    def bundle(batch: pa.Table) -> pa.Table:
+        ids, vectors = _pack(batch["vec_id"].to_numpy()), _pack(_matrix(batch["vector"]))
+        return pa.table({"batch": batch["batch"][:1], "ids": [ids], "vectors": [vectors]})
+
+    dealt = queries.select("vec_id", "vector", _block(n_batches).alias("batch")).groupBy("batch")
+    batches = dealt.applyInArrow(bundle, "batch long, ids binary, vectors binary")
     batches = batches.withColumn("block", _each_up_to(last_block))
 
     def search(block: pa.Table, batch: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), dtype=np.int64)]
         if len(block) and len(batch):
-            file = ApproximationFile(block.to_pylist()[0])
-            found += file.search(batch["vec_id"].to_numpy(), _matrix(batch["vector"], file.dimensions), k)
+            file, asked = ApproximationFile(block.to_pylist()[0]), batch.to_pylist()[0]
+            found += file.search(_unpack(asked["ids"]), _unpack(asked["vectors"]), k)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), np.hstack(found))))
 
     tiles = blocks.groupBy("block", "batch").cogroup(batches.groupBy("block", "batch"))
@@ -89,18 +95,18 @@ class ApproximationFile:
     """One row of the index, opened for searching. ``reads`` counts the exact vectors that searches have read."""
 
     def __init__(self, row: dict) -> None:
-        self.dimensions, self.reads = row["dimensions"], 0
-        self._ids = np.frombuffer(row["ids"], np.int64)
-        self._vectors = np.frombuffer(row["vectors"], np.int64).reshape(-1, self.dimensions)
-        edges = np.frombuffer(row["edges"], np.int64).reshape(-1, self.dimensions).astype(np.float64)
-        cells = np.frombuffer(row["cells"], np.uint8).reshape(-1, self.dimensions)
+        self.reads = 0
+        self._ids, self._vectors = _unpack(row["ids"]), _unpack(row["vectors"])
+        edges, cells = _unpack(row["edges"]).astype(np.float64), _unpack(row["cells"])
         low, high = np.take_along_axis(edges[:-1], cells, 0), np.take_along_axis(edges[1:], cells, 0)
         # The cells are widened by far more than rounding can cost, so that the bounds hold for any magnitude.
         self._centres, self._radii = (low + high) / 2, (high - low) / 2 + 1e-12 * (np.abs(low) + np.abs(high))
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
         """Per query, three rows: its id, and the ids and scores of its k best in this block."""
-        found = []
+        found, dimensions = [], self._vectors.shape[1]
+        # Components beyond the block's own would only meet padding.
+        queries = np.pad(queries, ((0, 0), (0, max(dimensions - queries.shape[1], 0))))[:, :dimensions]
         for some in slices(np.full(len(ids), len(self._ids)), _BOUNDS_AT_ONCE):
             floats = queries[some].astype(np.float64)
             middles, spreads = floats @ self._centres.T, np.abs(floats) @ self._radii.T
@@ -141,10 +147,21 @@ def _each_up_to(last: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long")))
 
 
-def _matrix(vectors: pa.ChunkedArray, dimensions: int | None = None) -> np.ndarray:
-    """Vectors as rows, padded with zeros. Components beyond ``dimensions`` would only meet padding and are left out."""
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Vectors as rows, padded with zeros."""
     lists = vectors.combine_chunks()
     lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), max(lengths.max(), dimensions or 1)), dtype=np.int64)
+    matrix = np.zeros((len(lists), max(lengths.max(), 1)), dtype=np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
-    return matrix[:, :dimensions]
+    return matrix
+
+
+def _pack(integers: np.ndarray) -> bytes:
+    """An array with its shape, in the narrowest signed type that holds every value."""
+    buffer = io.BytesIO()
+    np.save(buffer, integers.astype(np.min_scalar_type(min(integers.min(), ~integers.max()))))
+    return buffer.getvalue()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(packed)).astype(np.int64)

@@ -47,6 +47,20 @@ def test_fewer_candidates_than_k(spark, n_rows):
     assert unordered(nearest_neighbours(build_index(vectors), vectors).collect()) == unordered(brute_force(rows))
 
 
+@pytest.mark.parametrize("bits", [7, 15, 31])
+def test_components_at_the_limits_of_a_storage_type_stay_exact(spark, bits):
+    values = [2**bits - 1, 2**bits, -(2**bits), -(2**bits) - 1, 0, -1]
+    rows = [(value, [value / 256]) for value in values]
+    vectors = integer_vectors(spark.createDataFrame(rows, SCHEMA))
+    found = nearest_neighbours(build_index(vectors, block_rows=1), vectors, query_rows=1)
+    assert unordered(found.collect()) == unordered(brute_force(rows))
+
+
+def test_small_components_take_one_byte_in_the_index(spark):
+    vectors = spark.range(1000).selectExpr("id AS vec_id", "array_repeat(id % 256 - 128, 16) AS vector")
+    assert len(build_index(vectors).first()["vectors"]) < 1.1 * 1000 * 16
+
+
 def test_the_bounds_spare_most_exact_reads(spark, corpus):
     vectors = integer_vectors(queries.read_table(spark, corpus, "embeddings"))
     file, asked = ApproximationFile(build_index(vectors).first().asDict()), vectors.take(20)
