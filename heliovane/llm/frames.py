@@ -38,19 +38,6 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread: Sequence[
     return salted.join(copies, [key, salt], how).drop(salt)
 
 
-def first_rows(rows: DataFrame, group: str, order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
-    """The first ``limit`` rows of each ``group``, numbered from 1, without bringing the group into one task.
-
-    Spark thins a window's rows before the shuffle only for small limits. So a group is first dealt over one salt per
-    shuffle partition, and only the first rows of each salt meet.
-    """
-    salt = F.pmod(F.xxhash64(*order), F.lit(shuffle_partitions(rows.sparkSession)))
-    for keys in ([group, salt], [group]):
-        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        rows = rows.withColumn(name, number).where(F.col(name) <= limit)
-    return rows
-
-
 def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position in its ``group``, from 0, without bringing the group into one task.
 

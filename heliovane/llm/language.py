@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliovane.llm.frames import first_rows
+from heliovane.llm.frames import number_rows
 from heliovane.llm.texts import CharacterTable, code_points, map_texts
 from heliovane.session import materialize
 
@@ -65,9 +65,9 @@ def fit_language_model(docs: DataFrame, per_language: int = 2000, clusters: int
     nothing.
     """
     labelled = docs.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
-    ids = labelled.select("doc_id", "lang").distinct()
-    drawn = materialize(first_rows(ids, "lang", [F.xxhash64("doc_id"), "doc_id"], per_language, "draw"))
-    if drawn.where("draw = 1").count() > MAX_LANGUAGES:
+    ids = number_rows(labelled.select("doc_id", "lang").distinct(), "lang", [F.xxhash64("doc_id"), "doc_id"], "draw")
+    drawn = materialize(ids.where(F.col("draw") < per_language))
+    if drawn.where("draw = 0").count() > MAX_LANGUAGES:
         raise ValueError(f"The documents name more than {MAX_LANGUAGES} languages.")
     texts = labelled.join(F.broadcast(drawn), ["doc_id", "lang"])
     vectors = texts.select("lang", "draw", _gram_counts(F.col("text")).alias("grams"))

@@ -53,6 +53,13 @@ def test_document_frequencies_count_every_labelled_text_whatever_the_sample(docu
     assert np.unique(few) == pytest.approx([1 + math.log(40 / (1 + n_texts)) for n_texts in (30, 9, 0)])
 
 
+def test_the_model_does_not_depend_on_how_a_dominant_language_is_partitioned(documents):
+    taught = documents((n, prose(n, 30)) for n in range(300)).withColumn("lang", F.expr("IF(doc_id < 3, 'xx', 'yy')"))
+    one, many = (fit_language_model(taught.repartition(parts), per_language=40) for parts in (1, 7))
+    assert set(one.languages) == {"xx", "yy"}
+    assert np.array_equal(one.centroids, many.centroids)
+
+
 def test_an_empty_table_teaches_and_predicts_nothing(documents):
     empty = documents([]).withColumn("lang", F.lit("xx"))
     assert identify_language(empty, fit_language_model(empty)).count() == 0
