@@ -3,12 +3,16 @@
 Every dimension of a block of vectors is cut into cells, and a vector is approximated by the cells that it lies in.
 The cells bound its distance from a query, which here is the negated inner product. A search scans the approximations
 and then reads exact vectors by rising lower bound, until no unread vector can displace the k-th result.
+
+Blocks are searched in waves of growing size. Each query carries its k-th result so far into the next wave as the bar
+to clear, so its exact reads and its shuffled rows grow with the logarithm of the number of blocks.
 """
 
 from __future__ import annotations
 
 import io
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +23,12 @@ from heliovane.llm.texts import slices
 from heliovane.session import materialize
 
 _INDEX_SCHEMA = "block long, ids binary, edges binary, cells binary, vectors binary"
+_BATCH_SCHEMA = "batch long, ids binary, vectors binary, bars binary"
 _BOUNDS_AT_ONCE = 1 << 20
+_WAVE_GROWTH = 16
 _LONG = np.iinfo(np.int64)
+# The score and id that no result ranks behind.
+NO_BAR = (_LONG.min, _LONG.max)
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -62,33 +70,55 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = 5, query_r
 
     The row with the query's own id is no candidate, ties go to the smaller id, and fewer candidates give fewer rows.
     Shorter vectors count as padded with zeros, and scores beyond a long stay at its limit. Each task searches one
-    index block for about ``query_rows`` queries and passes on only k rows per query.
+    index block for about ``query_rows`` queries and passes on at most k rows per query. Waves meet in the shared
+    folder, so a lost executor repeats no earlier wave.
     """
     if k < 1:
         raise ValueError("k must be positive")
+    queries = materialize(queries.select("vec_id", "vector"))
     n_batches = max(math.ceil(queries.count() / query_rows), 1)
-    last_block = index.agg(F.max("block")).first()[0] or 0
-    blocks = index.withColumn("batch", _each_up_to(n_batches - 1))
+    first, *later = _waves(1 + (index.agg(F.max("block")).first()[0] or 0))
+
+    def leading(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    best = leading(_search_wave(index, first, queries.withColumn("bar", F.lit(None)), n_batches, k))
+    for wave in later:
+        best = materialize(best)
+        bars = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "array(score, vec_id) AS bar")
+        better = _search_wave(index, wave, queries.join(bars, "vec_id", "left"), n_batches, k)
+        best = leading(best.drop("rank").unionByName(better))
+    return best
+
+
+def _waves(n_blocks: int) -> Iterator[range]:
+    start, stop = 0, 1
+    while start < n_blocks:
+        yield range(start, min(stop, n_blocks))
+        start, stop = stop, stop * _WAVE_GROWTH
 
-    def bundle(batch: pa.Table) -> pa.Table:
-        ids, vectors = _pack(batch["vec_id"].to_numpy()), _pack(_matrix(batch["vector"]))
-        return pa.table({"batch": batch["batch"][:1], "ids": [ids], "vectors": [vectors]})
 
-    dealt = queries.select("vec_id", "vector", _block(n_batches).alias("batch")).groupBy("batch")
-    batches = dealt.applyInArrow(bundle, "batch long, ids binary, vectors binary")
-    batches = batches.withColumn("block", _each_up_to(last_block))
+def _search_wave(index: DataFrame, wave: range, queries: DataFrame, n_batches: int, k: int) -> DataFrame:
+    """Per block of the wave and query, those of the block's k best that clear the query's ``bar``, if it has one."""
+
+    def bundle(batch: pa.Table) -> pa.Table:
+        arrays = {"ids": batch["vec_id"].to_numpy(), "vectors": _matrix(batch["vector"]), "bars": _matrix(batch["bar"])}
+        return pa.table({"batch": batch["batch"][:1], **{name: [_pack(array)] for name, array in arrays.items()}})
 
     def search(block: pa.Table, batch: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), dtype=np.int64)]
         if len(block) and len(batch):
-            file, asked = ApproximationFile(block.to_pylist()[0]), batch.to_pylist()[0]
-            found += file.search(_unpack(asked["ids"]), _unpack(asked["vectors"]), k)
+            ids, vectors, bars = (_unpack(batch[name][0].as_py()) for name in ("ids", "vectors", "bars"))
+            found += ApproximationFile(block.to_pylist()[0]).search(ids, vectors, k, bars)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), np.hstack(found))))
 
+    bar = F.coalesce("bar", F.array(*map(F.lit, NO_BAR))).alias("bar")
+    dealt = queries.select("vec_id", "vector", bar, _block(n_batches).alias("batch")).groupBy("batch")
+    batches = dealt.applyInArrow(bundle, _BATCH_SCHEMA).withColumn("block", _each_of(wave))
+    blocks = index.where(F.col("block").between(wave[0], wave[-1])).withColumn("batch", _each_of(range(n_batches)))
     tiles = blocks.groupBy("block", "batch").cogroup(batches.groupBy("block", "batch"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
 
 
 class ApproximationFile:
@@ -100,21 +130,35 @@ class ApproximationFile:
         edges, cells = _unpack(row["edges"]).astype(np.float64), _unpack(row["cells"])
         low, high = np.take_along_axis(edges[:-1], cells, 0), np.take_along_axis(edges[1:], cells, 0)
         # The cells are widened by far more than rounding can cost, so that the bounds hold for any magnitude.
-        self._centres, self._radii = (low + high) / 2, (high - low) / 2 + 1e-12 * (np.abs(low) + np.abs(high))
+        slack = 1e-12 * (np.abs(low) + np.abs(high))
+        self._walls = np.hstack([high + slack, low - slack]).T
+
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, bars: np.ndarray | None = None) -> list[np.ndarray]:
+        """Three rows, its id and the ids and scores of its k best in this block, for each query that may have any.
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
-        """Per query, three rows: its id, and the ids and scores of its k best in this block."""
+        ``bars`` has a (score, id) per query. What ranks behind that is not returned, and mostly not read either.
+        """
         found, dimensions = [], self._vectors.shape[1]
+        bars = np.tile(NO_BAR, (len(ids), 1)) if bars is None else bars
         # Components beyond the block's own would only meet padding.
         queries = np.pad(queries, ((0, 0), (0, max(dimensions - queries.shape[1], 0))))[:, :dimensions]
         for some in slices(np.full(len(ids), len(self._ids)), _BOUNDS_AT_ONCE):
             floats = queries[some].astype(np.float64)
-            middles, spreads = floats @ self._centres.T, np.abs(floats) @ self._radii.T
-            for own, query, middle, spread in zip(ids[some], queries[some], middles, spreads):
-                rows, scores = self._refine(query, middle - spread, np.floor(middle + spread), self._ids != own, k)
-                found.append(np.stack([np.full(len(rows), own), self._ids[rows], scores]))
+            at_most = self._highest(floats)
+            hopeful = np.flatnonzero(_as_score(at_most.max(axis=1)) >= bars[some, 0])
+            bounds = _as_score(-self._highest(-floats[hopeful])), _as_score(at_most[hopeful])
+            for at, least, most in zip(hopeful + some.start, *bounds):
+                score, last = bars[at]
+                allowed = (most >= score) & (self._ids != ids[at])
+                rows, scores = self._refine(queries[at], least, most, allowed, k)
+                clears = (scores > score) | (scores == score) & (self._ids[rows] <= last)
+                found.append(np.stack([np.full(len(rows), ids[at]), self._ids[rows], scores])[:, clears])
         return found
 
+    def _highest(self, queries: np.ndarray) -> np.ndarray:
+        """The highest inner product of each query with any point of each vector's cell."""
+        return np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]) @ self._walls
+
     def _refine(
         self, query: np.ndarray, at_least: np.ndarray, at_most: np.ndarray, allowed: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -143,8 +187,13 @@ def _block(n_blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(max(n_blocks, 1)))
 
 
-def _each_up_to(last: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long")))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1]).cast("long")))
+
+
+def _as_score(bounds: np.ndarray) -> np.ndarray:
+    """Bounds on inner products as bounds on scores, which are whole and stay within a long."""
+    return np.clip(np.floor(bounds), float(_LONG.min), float(_LONG.max))
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -66,3 +66,29 @@ def test_the_bounds_spare_most_exact_reads(spark, corpus):
     file, asked = ApproximationFile(build_index(vectors).first().asDict()), vectors.take(20)
     file.search(np.array([row.vec_id for row in asked]), np.array([row.vector for row in asked]), 5)
     assert file.reads < 0.1 * len(asked) * vectors.count()
+
+
+def test_three_waves_with_a_third_of_all_rows_alike_match_brute_force(spark):
+    random = np.random.default_rng(1)
+    rows = [(n, [0.9] * 6 if n % 3 == 1 else random.uniform(-1, 1, 6).tolist()) for n in range(400)]
+    rows += [(n, [10.0 ** (n - 390) * sign] * 6) for n in range(400, 406) for sign in [(-1) ** n]]
+    vectors = integer_vectors(spark.createDataFrame(rows, SCHEMA))
+    found = nearest_neighbours(build_index(vectors, block_rows=10), vectors, k=2, query_rows=300)
+    assert unordered(found.collect()) == unordered(brute_force(rows, k=2))
+
+
+def test_a_bar_from_earlier_blocks_spares_reads_and_rows(spark, corpus):
+    vectors = integer_vectors(queries.read_table(spark, corpus, "embeddings"))
+    block, asked = build_index(vectors).first().asDict(), vectors.first()
+
+    def search(*bar):
+        file = ApproximationFile(block)
+        found = file.search(np.array([asked.vec_id]), np.array([asked.vector]), 5, np.array([bar]) if bar else None)
+        return [(score, vec_id) for part in found for _, vec_id, score in part.T], file.reads
+
+    best, reads = search()
+    score, vec_id = best[1]
+    assert search(score, vec_id + 1)[0] == best[:2]
+    assert search(score, vec_id - 1)[0] == best[:1]
+    assert search(*best[0])[1] < reads
+    assert search(10 * best[0][0], 0) == ([], 0)
