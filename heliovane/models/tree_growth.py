@@ -32,9 +32,9 @@ class Tree:
     def __call__(self, rows: np.ndarray) -> np.ndarray:
         flat, starts = rows.reshape(-1), np.arange(len(rows)) * rows.shape[1]
         nodes = np.zeros(len(rows), dtype=np.intp)
-        while not np.array_equal(below := self.children[nodes], nodes):
-            nodes = below + (flat[starts + self.features[nodes]] > self.thresholds[nodes])
-        return self.values[nodes]
+        while ((below := self.children.take(nodes)) != nodes).any():
+            nodes = below + (flat.take(starts + self.features.take(nodes)) > self.thresholds.take(nodes))
+        return self.values.take(nodes)
 
 
 class TreeGrower:
@@ -48,39 +48,49 @@ class TreeGrower:
     def grow(self, rows: np.ndarray, columns: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray) -> Tree:
         """The tree of Newton steps for the numbered ``rows`` and ``columns``, split one level at a time."""
         bins, weights = self._bins.take(rows, axis=0).take(columns, axis=1), np.stack([gradients, curvatures])
+        histograms, flat, starts = _Histograms(bins, weights), bins.reshape(-1), np.arange(len(rows)) * len(columns)
+        # A row that has reached a leaf waits in the node numbered ``width``, one past the level's own.
         nodes, first, width, levels = np.zeros(len(rows), dtype=np.intp), 0, 1, []
         while width:
-            totals = np.stack([np.bincount(nodes, values, width) for values in weights])
+            totals = np.array([np.bincount(nodes, values, width)[:width] for values in weights])
             column, last_bin, splits = np.zeros((3, width), dtype=np.intp)
             if len(levels) < self._max_depth and (large := totals[1] >= 2 * self._min_leaf_curvature).any():
-                # The nodes that are too small to split share the histogram numbered 0.
-                found = self._best_splits(bins, weights, (np.cumsum(large) * large)[nodes], totals[:, large])
-                column[large], last_bin[large], splits[large] = found
+                sums = histograms.of(nodes, large)
+                column[large], last_bin[large], splits[large] = self._best_splits(sums, totals[:, large])
             child = 2 * (np.cumsum(splits) - 1)
             thresholds = np.where(splits, self._cuts[columns[column], last_bin], np.inf)
             children = first + np.where(splits, width + child, np.arange(width))
             levels.append((columns[column], thresholds, children, -totals[0] / (totals[1] + _RIDGE)))
-            moving = np.flatnonzero(splits[nodes])
-            nodes = nodes[moving]
-            nodes = child[nodes] + (bins[moving, column[nodes]] > last_bin[nodes])
-            bins, weights = bins.take(moving, axis=0), weights.take(moving, axis=1)
             first, width = first + width, 2 * splits.sum()
+            stay = np.array([[width], [0], [_BINS]])
+            moves = np.concatenate([np.where(splits, [child, column, last_bin], stay), stay], axis=1)
+            child, column, last_bin = moves.take(nodes, axis=1)
+            nodes = child + (flat.take(starts + column) > last_bin)
         return Tree(*map(np.concatenate, zip(*levels)))
 
-    def _best_splits(
-        self, bins: np.ndarray, weights: np.ndarray, nodes: np.ndarray, totals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per node from 1 on: the column and last bin on the left of its best split, and whether that gains."""
-        width, n_columns = 1 + totals.shape[1], bins.shape[1]
-        # Bins come first, so that running sums add whole slabs.
-        cells = (bins * np.intp(width * n_columns) + (nodes * n_columns)[:, None] + np.arange(n_columns)).ravel()
-        sums = [np.bincount(cells, np.repeat(values, n_columns), _BINS * width * n_columns) for values in weights]
-        left = np.reshape(sums, (2, _BINS, width, n_columns))[:, :, 1:].cumsum(axis=1)
-        right = totals[:, None, :, None] - left
+    def _best_splits(self, sums: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node: the column and last bin on the left of its best split, and whether that gains."""
+        left = sums.cumsum(axis=3).reshape(*totals.shape, -1)
+        right = totals[:, :, None] - left
         merits = (_merit(left) + _merit(right)) * (np.minimum(left[1], right[1]) >= self._min_leaf_curvature)
-        merits = merits.transpose(1, 2, 0).reshape(width - 1, -1)
         return *divmod(merits.argmax(axis=1), _BINS), merits.max(axis=1) > _merit(totals)
 
 
+class _Histograms:
+    """The binned rows of one tree, laid out once for the sums of all its levels."""
+
+    def __init__(self, bins: np.ndarray, weights: np.ndarray) -> None:
+        self._shape = (bins.shape[1], _BINS)
+        self._cells = np.ascontiguousarray((bins + _BINS * np.arange(bins.shape[1])).T)
+        self._weights = np.tile(weights, bins.shape[1])
+
+    def of(self, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The sums of gradients and of curvatures, per ``wanted`` node, column and bin."""
+        size = self._shape[0] * _BINS
+        cells, length = (self._cells + size * nodes).reshape(-1), size * len(wanted)
+        sums = (np.bincount(cells, values, length)[:length].reshape(-1, *self._shape) for values in self._weights)
+        return np.array([per_node[wanted] for per_node in sums])
+
+
 def _merit(sums: np.ndarray) -> np.ndarray:
     return sums[0] ** 2 / (sums[1] + _RIDGE)
