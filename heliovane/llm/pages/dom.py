@@ -10,8 +10,8 @@ from html import unescape
 from heliovane.llm.pages import markup
 
 # What is counted over each subtree. Cues are words that betray page furniture; main_chars is the training label.
-TALLIES = ("chars", "link_chars", "main_chars", "marks", "cues", "tags", "controls")
-_CHARS, _LINK_CHARS, _MAIN_CHARS, _MARKS, _CUES, _TAGS, _CONTROLS = range(len(TALLIES))
+TALLIES = ("chars", "link_chars", "main_chars", "marks", "cues", "legal_lines", "tags", "controls")
+_CHARS, _LINK_CHARS, _MAIN_CHARS, _MARKS, _CUES, _LEGAL_LINES, _TAGS, _CONTROLS = range(len(TALLIES))
 
 _TAG = r"""(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)"""
 _MARKUP = re.compile(rf"<(?:{_TAG}|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+(?:>|\Z))", re.DOTALL)
@@ -19,6 +19,7 @@ _ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in mar
 _CUE = re.compile(
     "©|rights reserved|cookie|privacy|subscribe|newsletter|advertis|sponsored|comment|reply|share this|log in"
 )
+_LEGAL_LINE = re.compile(r"\s*+(?:©|(?:copyright|\(c\))\s*+(?:©|\(c\)|[0-9]{4}))", re.IGNORECASE)
 _CUE_CHARS = 200
 # Python refuses to read a number of thousands of digits, and any of more than seven is no character anyway.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -96,6 +97,7 @@ class Page:
             self._tallies[_MAIN_CHARS] += size * is_main
             self._tallies[_MARKS] += text.count(".") + text.count(",")
             self._tallies[_CUES] += size < _CUE_CHARS and bool(_CUE.search(text.lower()))
+            self._tallies[_LEGAL_LINES] += bool(_LEGAL_LINE.match(text))
         self.pieces.append(text)
 
     def _start_tag(self, tag: str, attributes: str) -> None:

@@ -59,6 +59,7 @@ class Forest:
             _share(self.chars_before, chars[self.root]),
             self.end == self.end[self.root],
             (self.end == self.end[self.root]) * self.is_leaf * self.tally["cues"],
+            self.is_leaf * self.tally["legal_lines"],
             self.is_leaf,
             self.depth,
         ]
@@ -130,6 +131,7 @@ class Forest:
             self._of_children(above_core * (self.look + 1))[self.parent[branch]] == self.look[branch] + 1,
             self._within(content)[core] & ~self._within(content) & ~above_core & ~above_headline,
             self._within(article & above_core) & ~in_clutter,
+            self.is_leaf * self.tally["legal_lines"] * ~self._within(content),
             self.kind[branch],
             self.kind[np.minimum(branch + 1, self.end[branch] - 1)],
             self.link_share[branch],

@@ -53,11 +53,15 @@ class Layout:
         self._random = Random(seed)
         self._semantic, self._named = self._random.choice(_STYLES)
         self._busy = self._random.choice([0, 0.2, 0.4, 0.4, 0.6, 0.6, 0.8, 1])
+        # Many scripts, and much careless writing, have neither full stops nor commas.
+        self._punctuated = self._chance(0.75)
 
     def page(self) -> str:
         """The whole page."""
         if self._chance(0.03):
             return f"<span data-main>{self._random.choice(['', '<p>', '<div>', '<article>'])}{self._prose(15)}"
+        if self._chance(0.04):
+            return self._flat_page()
         body = self._article() if self._chance(0.96) or not self._named else ""
         body = self._some(self._menu, self._advert, share=0.3) + body
         body += self._some(self._social, self._sidebar, self._comments, self._form, self._advert, share=0.5)
@@ -71,6 +75,16 @@ class Layout:
         page = self._wrapped(top + self._wrapped(body) + bottom)
         return f"<form>{page}</form>" if self._chance(0.02) else page
 
+    def _flat_page(self) -> str:
+        """A page without regions, whose furniture stands among the article's own blocks."""
+        top, bottom = (f"<p>{self._links(1)}</p>" * self._chance(share) for share in (0.7, 0.3))
+        legal = "<hr>" * self._chance(0.3) + self._legal_line() * self._chance(0.7)
+        return self._wrapped(f"{top}<span data-main>{self._title()}{self._body()}</span>{bottom}{legal}")
+
+    def _legal_line(self) -> str:
+        tag, rights = self._random.choice(["p", "p", "div", "address"]), " All rights reserved." * self._chance(0.4)
+        return f"<{tag}>{self._random.choice(['©', 'Copyright 2001'])} {self._words(4)}{rights}</{tag}>"
+
     def _body(self) -> str:
         plain = self._random.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"])
         variety, scale = self._random.choice([0, 0, 0.2, 0.5]), self._random.choice([4, 15, 30, 30, 60, 100])
@@ -79,7 +93,7 @@ class Layout:
             is_plain = (not (number and self._chance(variety)) for number in range(1 + count))
             return "".join(plain.format(self._prose(scale)) if one else self._insert() for one in is_plain)
 
-        body = blocks(self._count(5) - 1)
+        body = blocks((self._count(5) - 1) * self._chance(0.85))
         if self._chance(0.15):
             tag = self._random.choice(["section", "div"])
             heading = "<h2>{}</h2>" if self._chance(0.7) else ""
@@ -113,6 +127,9 @@ class Layout:
             return f"<span data-main>{title}{body}</span>"
         if self._chance(0.04) and self._named:
             return f"<article data-main{self._name('post-with-comments has-ads no-sidebar')}>{title}{body}</article>"
+        if self._chance(0.06) and (self._named or self._semantic == 1):
+            # Within a marked article, a licence is part of the text.
+            body += self._legal_line() + self._body() * self._chance(0.5)
         return self._region("article", title + body * self._chance(0.98), "yes")
 
     def _insert(self) -> str:
@@ -232,10 +249,12 @@ class Layout:
 
     def _prose(self, words: int) -> str:
         link = f" {self._link(2)} {self._words(4)}" if self._chance(0.15) else ""
-        return f"{self._words(words)}{link}{self._random.choice(_CUES) * self._chance(0.02)}{'.' * self._chance(0.9)}"
+        stop = "." * self._chance(0.9 * self._punctuated)
+        return f"{self._words(words)}{link}{self._random.choice(_CUES) * self._chance(0.02)}{stop}"
 
     def _words(self, usual: int) -> str:
-        return " ".join(self._random.choices(_FILLER, k=self._count(usual)))
+        words = " ".join(self._random.choices(_FILLER, k=self._count(usual)))
+        return words if self._punctuated else words.replace(",", "")
 
     def _count(self, usual: int) -> int:
         return max(round(usual * self._random.lognormvariate(0, 0.7)), 1)

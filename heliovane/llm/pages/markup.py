@@ -48,11 +48,20 @@ HINTS = {
     "content": "(?:article|post|entry|story)(?:body|content|text)|content|entry|post|story|prose|body|text",
     "header": "(?:site|page)?header|masthead|banner|topbar|top|hdr|head|logo|brand(?:ing)?",
     "menu": r"\w*nav(?:bar|i|igation)?|\w*menu\w*|(?:bread)?crumbs?|pagination|pager|toolbar|toc|skip|tabs",
-    "footer": "(?:site|page)?footer|foot|ftr|contentinfo|copyright|colophon|legal|bottom|imprint",
-    "sidebar": r"aside|side(?:bar|col)?|complementary|widgets?|related|recomm\w+|popular|trending|rail|teasers?|more",
+    "footer": r"\w*footer\w*|(?:site|page)?foot|ftr|contentinfo|copyright|colophon|legal|bottom|imprint",
+    "sidebar": (
+        r"aside|\w*sidebar\w*|side(?:col)?|complementary|widgets?|related\w*|recomm\w+|popular|trending|rail|teasers?"
+        "|more"
+    ),
     "advert": r"ads?|adv|ad(?:box|slot|unit|sense|sbygoogle|vert\w*)|sponsor\w*|promo\w*|affiliate|cta",
-    "notice": r"cookie\w*|consent|gdpr|noti(?:ce|f\w+)|alert(?:dialog)?|dialog|modal|popup|overlay|paywall|disclaimer",
-    "comment": r"comment(?:s|list)?|cmts?|disqus|discussion|repl(?:y|ies)|respon(?:d|ses?)|feedback|thread|reactions",
+    "notice": (
+        r"cookie\w*|consent|gdpr|noti(?:ce|f\w+)|alert(?:dialog)?|dialog|modal|popup|overlay|paywall|disclaimer"
+        "|announcements?"
+    ),
+    "comment": (
+        "(?:user|reader|post)?comments?(?:list|box|area|section|body|form)?|cmts?|disqus|discussion|repl(?:y|ies)"
+        "|respon(?:d|ses?)|feedback|thread|reactions"
+    ),
     "social": r"shar(?:e|ing)|sharebar|social\w*|follow|tags",
     "form": r"form|fieldset|search\w*|login|signup|subscri\w+|newsletter|button|btn|label|select",
     "hidden": "hidden|sr",

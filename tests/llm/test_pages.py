@@ -44,6 +44,9 @@ HAND_WRITTEN = {
         <div id="text"><h2>{TITLE}</h2>{ONE}<br><br>{TWO}<br>{THREE}</div>""",
     "misleading wrapper": f"""<form><div class="has-sidebar"><ul>{LINKS}</ul><div>{ARTICLE}</div></div></form>""",
     "bare": ARTICLE,
+    "furniture as siblings": f"<ul>{LINKS}</ul>{ARTICLE}<hr><p><small>&copy; 2020 Site</small></p>",
+    "run-together names": f"""<div id="maincol">{ARTICLE}</div><div id="rightsidebar"><p>{BLURB}</p></div>
+        <div id="usercomments">{TALK.format("x")}</div><div id="pagefoot">{BLURB}</div>""",
 }
 
 
@@ -72,6 +75,15 @@ def test_hand_written_pages(spark, model):
     assert not [row.name for row in found if row.text != f"{TITLE} {ONE} {TWO} {THREE}"]
 
 
+def test_an_article_keeps_its_licence_and_its_unpunctuated_paragraphs(spark, model):
+    bodies = [f"<p>{ONE}</p><p>Copyright 2020 Someone. All rights reserved.</p>", f"<p>{'汉字' * 400}</p>"]
+    bodies += [f"<p>{prose(n, n)}</p>" for n in (1, 5, 30, 100, 300, 3000)]
+    articles = [f"<article><h1>{TITLE}</h1>{body}</article>" for body in bodies]
+    rows = [(all_text(one), f"<nav><ul>{LINKS}</ul></nav>{one}<footer>&copy; Site</footer>") for one in articles]
+    found = extract_main_text(spark.createDataFrame(rows, "expected string, html string"), model)
+    assert not found.where("text != expected").collect()
+
+
 def test_nodes_of_held_out_layouts(spark, model):
     forest = Forest(parse_pages([row.html for row in labelled_layouts(spark, 300, first_seed=10**6).collect()]))
     assert np.mean((model.log_odds(forest.features()) > 0) == forest.labels()) > 0.98
