@@ -46,7 +46,7 @@ class Bootstrap:
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """One row per row of ``docs``: doc_id and its sorted ``spans``, each with a kind, a start and an exclusive end.
 
-    Spans of the base kinds always stay; secrets and discovered identifiers are added where they touch no base span.
+    Spans of the base kinds always stay; secrets and discovered identifiers are added unless a base span holds them.
     A null or empty text has no spans. Repeated rows stay repeated, and other columns are ignored.
     """
     scanned = _scan(docs)
@@ -102,10 +102,13 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 
 def _free_candidates(scanned: DataFrame) -> DataFrame:
-    """One row per candidate that no base span touches. The secrets among them are seeds."""
+    """One row per candidate that no base span holds whole. The secrets among them are seeds.
+
+    Touching one is not enough to go: some digits of a key may pass for a card, and the rest of it would then leak.
+    """
 
     def is_free(candidate: Column, covered_to: Column) -> Column:
-        return covered_to[_count_starting_before(F.col("base"), candidate["end"])] <= candidate["start"]
+        return covered_to[_count_starting_before(F.col("base"), candidate["start"] + 1)] < candidate["end"]
 
     free = let(reach(F.col("base"), "end"), lambda ends: F.filter("candidates", lambda one: is_free(one, ends)))
     found = scanned.where(F.size("candidates") > 0).select("key", F.explode(free).alias("candidate"))

@@ -89,5 +89,10 @@ def candidates(text: Column) -> Column:
 
 
 def is_secret(candidate: Column) -> Column:
-    """Whether a candidate has the form of an access key, or is assigned to a word such as "password"."""
-    return candidate["value"].rlike(_ACCESS_KEY) | candidate["before"].rlike(_ASSIGNMENT)
+    """Whether a candidate has the form of an access key, or is assigned to a word such as "password".
+
+    So is a card number that the base rule lost by reading on into the digits beside it, such as its expiry date.
+    """
+    value = candidate["value"]
+    is_card = F.coalesce(F.when(value.rlike("^[0-9-]+$"), _is_card(value)), F.lit(False))
+    return value.rlike(_ACCESS_KEY) | candidate["before"].rlike(_ASSIGNMENT) | is_card
