@@ -44,7 +44,7 @@ class LanguageModel:
             features, counts = _grams(string, letters)
             if not len(features) or not self.languages:
                 return UNDETERMINED, 0.0, not len(features)
-            cosines = _unit_vector(features, counts, self.idf) @ self.centroids[features]
+            cosines = _unit_vector(features, counts, self.idf) @ self.centroids.take(features, axis=0)
             best = cosines.argmax()
             # A short text holds few of its language's n-grams, so its cosine falls with the root of its size.
             expected = self.usual_cosine[best] * min(1.0, np.sqrt(counts.sum() / self.usual_size[best]))
@@ -97,7 +97,7 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 features, _ = _grams(text.as_py(), letters)
-                n_texts[features] += 1
+                np.add.at(n_texts, features, 1)
                 n_texts[any_feature] += len(features) > 0
         seen = np.flatnonzero(n_texts)
         yield pa.record_batch([seen, n_texts[seen]], ["feature", "n_texts"])
@@ -136,14 +136,20 @@ def _grams(text: str, letters: CharacterTable) -> tuple[np.ndarray, np.ndarray]:
     is_letter = points != _GAP
     if not is_letter.any():
         return np.empty(0, np.int32), np.empty(0, np.int32)
-    points = points[np.concatenate([[True], is_letter[1:] | is_letter[:-1]])]
+    points = points.compress(np.concatenate([[True], is_letter[1:] | is_letter[:-1]]))
     hashes = [points * _MIXER]
     for order in range(1, GRAM_ORDERS):
         shorter = hashes[-1][:-1]
         hashes.append(((shorter ^ (shorter >> 15)) + points[order:]) * _MIXER)
-    hashes[0] = hashes[0][points != _GAP]
-    features, counts = np.unique(np.concatenate(hashes) >> (32 - FEATURE_BITS), return_counts=True)
-    return features.astype(np.int32), counts.astype(np.int32)
+    hashes[0] = hashes[0].compress(points != _GAP)
+    # A last feature beyond all real ones ends the run before it.
+    features = (np.concatenate([*hashes, hashes[0][:1]]) >> (32 - FEATURE_BITS)).view(np.int32)
+    features[-1] = _DIMENSIONS
+    features.sort()
+    (lasts,) = (features[1:] != features[:-1]).nonzero()
+    counts = (lasts + 1).astype(np.int32)
+    counts[1:] = lasts[1:] - lasts[:-1]
+    return features.take(lasts), counts
 
 
 def _gram_counts(text: Column) -> Column:
@@ -156,8 +162,8 @@ def _gram_counts(text: Column) -> Column:
 
 
 def _unit_vector(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = np.sqrt(counts, dtype=np.float32) * idf[features]
-    return weights / np.linalg.norm(weights)
+    weights = np.sqrt(counts, dtype=np.float32) * idf.take(features)
+    return weights / np.sqrt(weights @ weights)
 
 
 def _cluster(sample: pa.Table, idf: np.ndarray, clusters: int, rounds: int = 10, min_members: int = 10) -> pa.Table:
