@@ -1,8 +1,11 @@
 """Cross-entropy difference between a target and a background n-gram model (Moore and Lewis, 2010).
 
-Both models have the same vocabulary, order and smoothing, and the background counts are scaled to the size of the
-target, so that neither wins by having seen more text. The counts cover every document and stay a distributed table:
-documents travel in blocks, and a block fetches each distinct n-gram that it holds once.
+Both models have the same vocabulary, which is every word of the corpus, and the same order and smoothing. The
+background counts are scaled to the size of the target, so that neither wins by having seen more text.
+
+Words and n-grams are known by 64-bit hashes, so the vocabulary is never gathered in one place. Documents travel in
+blocks, and the range of hashes is cut into shards. A block sends each shard its counts of the n-grams that fall there,
+and gets the counts over all documents back in the same order.
 """
 
 from __future__ import annotations
@@ -14,36 +17,34 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliovane.llm.texts import map_texts, offsets, slices, split_words
-from heliovane.session import materialize
+from heliovane.llm.texts import offsets, slices, split_words
+from heliovane.session import materialize, shuffle_partitions
 
-_ID_BITS = 20
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+# The mark before and after a document, spelled as no word can be.
+_BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b" "))
 # The empty n-gram, whose count is the number of tokens.
 _ALL_TOKENS = 0
-_COUNTING_BYTES, _CHUNK_BYTES = 16 << 20, 4 << 20
 
 
 @dataclass(frozen=True)
 class NgramSettings:
     """What the two models share.
 
-    A word is in the vocabulary if it occurs twice and makes up ``min_word_share`` of the corpus; any other is scored
-    as the unknown word. So there are at most 1 / ``min_word_share`` words to broadcast, at any corpus size. Each order
-    backs off to the one below with a Dirichlet prior of weight ``smoothing``. ``block_tokens`` only sizes the tasks.
+    Each order backs off to the one below with a Dirichlet prior of weight ``smoothing``, and the lowest to an even
+    choice among all words and the end mark. ``block_tokens`` only sizes the tasks.
     """
 
     order: int = 2
-    min_word_share: float = 1e-5
     smoothing: float = 100.0
     block_tokens: int = 1_500_000
 
     def __post_init__(self) -> None:
-        if not (1 <= self.order <= 3 and 1e-6 <= self.min_word_share <= 1 and self.smoothing > 0):
-            raise ValueError("order must be 1 to 3, min_word_share at least one in a million, and smoothing positive")
+        if not (1 <= self.order <= 3 and self.smoothing > 0):
+            raise ValueError("order must be 1 to 3, and smoothing positive")
 
 
 def cross_entropy_difference(
@@ -57,89 +58,107 @@ def cross_entropy_difference(
     that being in the target earns nothing by itself. An empty target gives two uniform models and the score 0.
     Repeated rows each count and each get a score, null ids are never in the target, and other columns are ignored.
     """
-    vocabulary = shared_vocabulary(docs, settings.min_word_share)
-    encoded = materialize(_encode(docs, vocabulary))
+    encoded = materialize(_encode(docs, settings.block_tokens))
     n_tokens = encoded.agg(F.sum("n_tokens")).first()[0] or 1
-    block = F.pmod(F.xxhash64("row"), F.lit(math.ceil(n_tokens / settings.block_tokens))).cast("int").alias("block")
-    members = encoded.join(target.select("doc_id").distinct(), "doc_id", "left_semi")
-    # Membership travels as extra rows without tokens, so that no join has to move the tokens.
-    rows = encoded.select(block, "row", "doc_id", "tokens").unionByName(members.select(block, "row"), True)
-
-    def count(documents: pa.Table) -> pa.Table:
-        return _Block(documents, settings).counts()
-
-    def score(documents: pa.Table, counts: pa.Table) -> pa.Table:
-        return _Block(documents, settings).scores(counts.sort_by("gram"), len(vocabulary) + _FIRST_WORD - 1)
-
-    blocks = rows.groupBy("block")
-    counted = materialize(blocks.applyInArrow(count, "block int, gram long, in_target int, in_corpus int"))
-    model = counted.groupBy("gram").agg(F.sum("in_target").alias("in_target"), F.sum("in_corpus").alias("in_corpus"))
-    # An n-gram has at most one row per block here. Storing the model lets adaptive execution split even those.
-    fetched = counted.select("block", "gram").join(materialize(model).hint("shuffle_hash"), "gram")
+    n_shards = max(math.ceil(n_tokens / settings.block_tokens), shuffle_partitions(docs.sparkSession))
+    n_symbols = _count_symbols(encoded, n_shards)
+    places = encoded.select("block", F.posexplode("doc_ids").alias("place", "doc_id"))
+    members = materialize(places.join(target.select("doc_id").distinct(), "doc_id", "left_semi").drop("doc_id"))
+
+    def count(block: pa.Table, chosen: pa.Table) -> pa.Table:
+        return _Block(block, chosen["place"], settings).counts(n_shards)
+
+    def score(block: pa.Table, fetched: pa.Table) -> pa.Table:
+        model = fetched.filter(fetched["shard"].is_valid()).sort_by("shard")
+        return _Block(block, fetched["place"].drop_null(), settings).scores(model, n_symbols)
+
+    blocks, counts = encoded.groupBy("block"), "block long, shard long, in_target binary, in_corpus binary"
+    counted = blocks.cogroup(members.groupBy("block")).applyInArrow(count, f"{counts}, grams binary")
+    totals = counted.groupBy("shard").applyInArrow(_add_up, counts)
     schema = "doc_id long, in_target boolean, n_tokens long, target_entropy double, background_entropy double"
-    scored = blocks.cogroup(fetched.groupBy("block")).applyInArrow(score, schema)
+    # Membership travels as extra rows without counts, so that no join has to move the tokens.
+    scored = blocks.cogroup(totals.unionByName(members, True).groupBy("block")).applyInArrow(score, schema)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
-def shared_vocabulary(docs: DataFrame, min_word_share: float) -> pa.Array:
-    """The sorted words that occur twice and make up ``min_word_share`` of all words, by exact counts."""
+def _encode(docs: DataFrame, block_tokens: int) -> DataFrame:
+    """One row per block: its documents' ids and lengths, its sorted word hashes, and each token's place among those."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in slices(pc.binary_length(batch["text"]).to_numpy(), _COUNTING_BYTES):
+            sizes = pc.list_value_length(pc.ascii_split_whitespace(batch["text"])).to_numpy() + 1
+            for some in slices(sizes, block_tokens):
                 words = split_words(pc.utf8_lower(batch["text"][some]))
-                occurrences = np.bincount(words.codes, minlength=len(words.distinct))
-                yield pa.record_batch([words.distinct, occurrences], ["word", "n"])
+                spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+                symbols, places = np.unique(np.append(hashes, _BOUNDARY), return_inverse=True)
+                tokens = np.insert(places[words.codes], np.cumsum(words.counts), places[-1])
+                ids = pa.ListArray.from_arrays([0, len(words.counts)], batch["doc_id"][some])
+                columns = [ids, [len(tokens)], [_pack(words.counts + 1)], [_pack_sorted(symbols)], [_pack(tokens)]]
+                yield pa.record_batch(columns, ["doc_ids", "n_tokens", "lengths", "symbols", "tokens"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    schema = "doc_ids array<long>, n_tokens long, lengths binary, symbols binary, tokens binary"
+    return texts.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id())
 
-    counts = docs.select("text").dropna().mapInArrow(count, "word string, n long")
-    counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= max(2, min_word_share * total)).select("word")
-    return frequent.toArrow()["word"].combine_chunks().sort()
 
+def _count_symbols(encoded: DataFrame, n_shards: int) -> int:
+    """The number of distinct words in all blocks, and one for the end mark."""
 
-def _encode(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """Per row: a number of its own, doc_id, and its token ids, end mark included, as packed 32-bit integers."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for symbols in map(_unpack_sorted, batch["symbols"]):
+                shards, cuts = _shards(symbols, n_shards)
+                yield pa.record_batch([shards, list(map(_pack_sorted, np.split(symbols, cuts)))], ["shard", "symbols"])
 
-    def encode(texts: pa.Array) -> pa.Array:
-        words = split_words(pc.utf8_lower(texts))
-        ids = pc.index_in(words.distinct, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
-        tokens = np.insert(ids[words.codes], np.cumsum(words.counts), _BOUNDARY).astype(np.int32)
-        return pa.array([part.tobytes() for part in np.split(tokens, np.cumsum(words.counts + 1)[:-1])], pa.binary())
+    def count(shard: pa.Table) -> pa.Table:
+        return pa.table({"n": [pc.count_distinct(np.concatenate(list(map(_unpack_sorted, shard["symbols"])))).as_py()]})
 
-    tokens = map_texts(F.col("text"), encode, "binary", _CHUNK_BYTES).alias("tokens")
-    encoded = docs.select(F.col("doc_id").cast("long"), tokens)
-    return encoded.withColumns({"n_tokens": F.expr("length(tokens) div 4"), "row": F.monotonically_increasing_id()})
+    dealt = encoded.select("symbols").mapInArrow(deal, "shard long, symbols binary")
+    return dealt.groupBy("shard").applyInArrow(count, "n long").agg(F.sum("n")).first()[0] or 1
+
+
+def _add_up(shard: pa.Table) -> pa.Table:
+    """The rows that the blocks sent to one shard, with each count replaced by its sum over all blocks."""
+    grams = list(map(_unpack_sorted, shard["grams"]))
+    _, gram = np.unique(np.concatenate(grams), return_inverse=True)
+    cuts, totals = np.cumsum(list(map(len, grams)))[:-1], shard.select(["block", "shard"])
+    for name in ("in_target", "in_corpus"):
+        sums = np.bincount(gram, np.concatenate(list(map(_unpack, shard[name]))))
+        totals = totals.append_column(name, pa.array(map(_pack, np.split(sums[gram], cuts)), pa.binary()))
+    return totals
 
 
 class _Block:
-    """The documents of one block as a flat run of tokens."""
-
-    def __init__(self, rows: pa.Table, settings: NgramSettings) -> None:
-        has_tokens = rows["tokens"].is_valid()
-        self._documents, self._settings = rows.filter(has_tokens), settings
-        self._in_target = np.isin(self._documents["row"], rows["row"].filter(pc.invert(has_tokens)))
-        self._tokens = np.frombuffer(b"".join(self._documents["tokens"].to_pylist()), dtype=np.int32)
-        self._lengths = pc.binary_length(self._documents["tokens"]).to_numpy().astype(np.int64) // 4
-
-    def counts(self) -> pa.Table:
-        """How often each n-gram of each order occurs in this block's target documents, and in all of them."""
-        chosen = np.repeat(self._in_target, self._lengths)
-        parts = [([_ALL_TOKENS], [chosen.sum()], [len(chosen)])]
-        for grams in _grams(self._tokens, self._lengths, self._settings.order):
-            distinct, in_corpus = np.unique(grams, return_counts=True)
-            of_target, occurrences = np.unique(grams[chosen], return_counts=True)
-            in_target = np.zeros_like(in_corpus)
-            in_target[np.searchsorted(distinct, of_target)] = occurrences
-            parts.append((distinct, in_target, in_corpus))
-        grams, in_target, in_corpus = map(np.concatenate, zip(*parts))
-        block = pa.repeat(self._documents["block"][0], len(grams))
-        counts = {"in_target": in_target.astype(np.int32), "in_corpus": in_corpus.astype(np.int32)}
-        return pa.table({"block": block, "gram": grams, **counts})
+    """The documents of one block as a flat run of word hashes."""
+
+    def __init__(self, row: pa.Table, members: pa.ChunkedArray, settings: NgramSettings) -> None:
+        self._number, self._ids, self._settings = row["block"][0], row["doc_ids"][0].values, settings
+        self._tokens = _unpack_sorted(row["symbols"][0])[_unpack(row["tokens"][0])]
+        self._lengths = _unpack(row["lengths"][0])
+        self._in_target = np.isin(np.arange(len(self._lengths)), members.to_numpy())
+
+    def counts(self, n_shards: int) -> pa.Table:
+        """Per shard, how often each n-gram of each order occurs in this block's target documents, and in all."""
+        grams, in_corpus = self._count(np.ones_like(self._in_target))
+        of_target, occurrences = self._count(self._in_target)
+        in_target = np.zeros_like(in_corpus)
+        in_target[np.searchsorted(grams, of_target)] = occurrences
+        shards, cuts = _shards(grams, n_shards)
+        return pa.table(
+            {
+                "block": pa.repeat(self._number, len(shards)),
+                "shard": shards,
+                "in_target": list(map(_pack, np.split(in_target, cuts))),
+                "in_corpus": list(map(_pack, np.split(in_corpus, cuts))),
+                "grams": list(map(_pack_sorted, np.split(grams, cuts))),
+            }
+        )
 
     def scores(self, model: pa.Table, n_symbols: int) -> pa.Table:
         """Each document's mean loss under both models, given the sorted corpus-wide counts of this block's n-grams."""
-        grams, counts = model["gram"].to_numpy(), np.stack([model["in_target"], model["in_corpus"]]).astype(np.float64)
+        grams, _ = self._count(np.ones_like(self._in_target))
+        counts = np.float64([np.concatenate(list(map(_unpack, model[name]))) for name in ("in_target", "in_corpus")])
         starts = offsets(self._lengths)
         entropies = np.hstack(
             [
@@ -147,9 +166,16 @@ class _Block:
                 for some in slices(self._lengths, 1 << 16)
             ]
         )
-        columns = (self._documents["doc_id"], self._in_target, self._lengths, *entropies)
+        columns = (self._ids, self._in_target, self._lengths, *entropies)
         return pa.table(columns, ["doc_id", "in_target", "n_tokens", "target_entropy", "background_entropy"])
 
+    def _count(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted n-grams of all orders in the ``chosen`` documents, the empty one first, and their counts."""
+        tokens = self._tokens[np.repeat(chosen, self._lengths)]
+        grams = np.concatenate(list(_grams(tokens, self._lengths[chosen], self._settings.order)))
+        distinct, occurrences = np.unique(grams, return_counts=True)
+        return np.insert(distinct, 0, _ALL_TOKENS), np.insert(occurrences, 0, len(tokens))
+
     def _entropies(
         self, tokens: np.ndarray, some: slice, known: np.ndarray, counts: np.ndarray, n_symbols: int
     ) -> np.ndarray:
@@ -173,11 +199,45 @@ class _Block:
 
 
 def _grams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """For each order from one up, the n-gram that ends at each token, its ids side by side in one integer."""
-    grams = earlier = tokens.astype(np.int64)
+    """For each order from one up, the hash of the n-gram that ends at each token."""
+    grams = earlier = tokens
     yield grams
-    for back in range(1, order):
+    for _ in range(1, order):
         earlier = np.roll(earlier, 1)
         earlier[offsets(lengths)[:-1]] = _BOUNDARY
-        grams = grams | earlier << (_ID_BITS * back)
+        grams = _mix(grams) ^ earlier
         yield grams
+
+
+def _mix(hashes: np.ndarray) -> np.ndarray:
+    """SplitMix64's one-to-one scrambling, which makes the hash of an n-gram depend on the order of its words."""
+    hashes = (hashes ^ hashes >> 30) * 0xBF58476D1CE4E5B9
+    hashes = (hashes ^ hashes >> 27) * 0x94D049BB133111EB
+    return hashes ^ hashes >> 31
+
+
+def _shards(hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that some sorted hashes fall into, and the places where they pass from one to the next."""
+    shards, sizes = np.unique((hashes >> 32) * n_shards >> 32, return_counts=True)
+    return shards.astype(np.int64), np.cumsum(sizes)[:-1]
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed without loss. Bytes of equal weight go together, so leading zeros cost little."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    data = packed.as_py()
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"), np.uint8)
+    return planes.reshape(8, -1).T.flatten().view("<i8")
+
+
+def _pack_sorted(hashes: np.ndarray) -> bytes:
+    """Sorted hashes, packed as the gaps between them, which are shorter."""
+    return _pack(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(packed: pa.Scalar) -> np.ndarray:
+    return np.cumsum(_unpack(packed).view("<u8"))

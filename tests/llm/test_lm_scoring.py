@@ -13,11 +13,10 @@ from tests.llm.samples import odd_rows, prose, stored, unordered, words
 
 def brute_force(rows, target, settings):
     texts = [words((text or "").lower()) for _, text in rows]
-    counts = Counter(word for text in texts for word in text)
-    known = {word for word, n in counts.items() if n >= max(2, settings.min_word_share * counts.total())}
+    known = {word for text in texts for word in text}
 
     def events(text):
-        tokens = [" "] * (settings.order - 1) + [word if word in known else "" for word in text] + [" "]
+        tokens = [" "] * (settings.order - 1) + text + [" "]
         ends = range(settings.order - 1, len(tokens))
         return [[tuple(tokens[at - n : at + 1]) for n in range(settings.order)] for at in ends]
 
@@ -28,7 +27,7 @@ def brute_force(rows, target, settings):
     def entropy(text, grams, contexts, size):
         scale, losses = size / max(contexts[()], 1), []
         for event in events(text):
-            chance = 1 / (len(known) + 2)
+            chance = 1 / (len(known) + 1)
             for gram in event:
                 chance = scale * grams[gram] + settings.smoothing * chance
                 chance /= scale * contexts[gram[:-1]] + settings.smoothing
@@ -45,7 +44,7 @@ def brute_force(rows, target, settings):
 def test_scores_over_many_blocks_match_brute_force(spark, documents, order):
     rows = [(n, prose(n, 3 * n, "abc" if n % 2 else "aXy")) for n in range(30)]
     rows += [rows[5], (40, None), (None, "a b")]
-    target, settings = range(1, 20, 2), NgramSettings(order, min_word_share=0.005, smoothing=3.0, block_tokens=200)
+    target, settings = range(1, 20, 2), NgramSettings(order, smoothing=3.0, block_tokens=200)
     ids = spark.createDataFrame([(n,) for n in [*target, 1, None, 999]], "doc_id long")
     found = cross_entropy_difference(documents(rows), ids, settings).collect()
     expected = dict(brute_force(rows, target, settings))
@@ -55,6 +54,16 @@ def test_scores_over_many_blocks_match_brute_force(spark, documents, order):
         assert row.score == row.target_entropy - row.background_entropy and row.in_target == (row.doc_id in target)
 
 
+def test_rare_words_keep_their_own_counts_in_a_large_vocabulary(spark, documents):
+    # Made up for the test: each tree is rarer than one word in 100,000, among 250,000 distinct words.
+    rows = [(1, "alder"), (2, "alder"), (3, "birch"), (4, "birch"), (5, " ".join(f"w{n}" for n in range(250_000)))]
+    ids = spark.createDataFrame([(1,)], "doc_id long")
+    found = {row.doc_id: row for row in cross_entropy_difference(documents(rows), ids).collect()}
+    assert found[2].target_entropy < found[3].target_entropy - 1
+    for doc_id, entropies in brute_force(rows, {1}, NgramSettings()):
+        assert [found[doc_id].target_entropy, found[doc_id].background_entropy] == pytest.approx(entropies)
+
+
 def test_good_documents_outside_the_target_score_lower_than_poor_ones(spark, corpus):
     scores = {row.doc_id: row.score for row in queries.target_likeness(spark, corpus).collect() if not row.in_target}
     labels = [label for label in stored(corpus, "labels") if label["doc_id"] in scores]
