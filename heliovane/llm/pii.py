@@ -9,6 +9,7 @@ those may teach "signed". Everything here is built-in DataFrame functions; no Py
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +35,14 @@ class Bootstrap:
 
     At least ``min_specificity`` of all occurrences of its word must stand beside an identifier, which rules out
     common words. At least ``min_support`` of its distinct values must be known, with a mean confidence over all its
-    values of ``min_confidence``. Confidence fades with each of the ``hops`` from a seed, which stops drift.
+    values of ``min_confidence``. A pattern is trusted less than its evidence, which stops drift. Trust spreads until a
+    hop finds nothing new, unless a caller asks for a number of ``hops``.
     """
 
     min_specificity: float = 0.2
     min_support: int = 3
     min_confidence: float = 0.6
-    hops: int = 4
+    hops: int | None = None
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -78,7 +80,7 @@ def bootstrap_identifiers(mentions: DataFrame, word_counts: DataFrame, settings:
     edges = _specific_edges(mentions, word_counts, settings)
     seeds = mentions.where("is_seed").select("value", F.lit(1.0).alias("confidence"))
     found, n_found = seeds.limit(0), 0
-    for _ in range(settings.hops):
+    for _ in islice(count(), settings.hops):
         known = seeds.unionByName(found).groupBy("value").agg(F.max("confidence").alias("confidence"))
         scored = materialize(salted_lookup(edges, known, "value", ["pattern"], "left"))
         # One imagined unknown value keeps a pattern below the confidence of its evidence.
