@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.llm import byte_pairs, chat, language, lm_scoring, packing, pii, quality, simhash, vector_search
+from heliovane.llm.batched_bpe import Codec, encode_texts
 from heliovane.llm.pages.extraction import extract_main_text, fit_extractor
 from heliovane.llm.pages.layouts import labelled_layouts
 from heliovane.llm.pii_seeds import BASE_KINDS
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
@@ -102,3 +104,14 @@ def predicted_languages(spark: SparkSession, data: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     predicted = language.identify_language(docs, language.fit_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def encoded_documents(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's number of tokens by a ``tokenizer.json``, and digests of its ids and of their decoded text."""
+    codec = Codec.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizers))
+    return encode_texts(read_table(spark, data, "documents"), codec, round_trip=True).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
