@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from heliovane.models.tree_growth import Tree, TreeGrower
+from heliovane.llm.pages.tree_growth import Tree, TreeGrower
 
 # In log-odds. The Newton step of a leaf of confidently wrong rows would otherwise overshoot.
 _MAX_STEP = 4.0
