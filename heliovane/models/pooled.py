@@ -1,14 +1,10 @@
-"""Forecasters on weather that is pooled into one row per province and time.
-
-Each learns ``power`` from the rows with a positive ``weight`` and returns its model as tables by name. It then adds the
-unlimited ``predicted`` power to the times of every province that has a model. ``extra`` names further feature
-columns that those rows and times carry.
-"""
+"""What a daily forecaster must do, and those that read weather pooled into one row per province and time."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import Any, ClassVar, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +19,23 @@ from heliovane.session import materialize
 from heliovane.sources.schemas import RADIATION, WIND_SPEED
 
 
+class Forecaster(Protocol):
+    """A way from weather to power. ``extra`` names further feature columns that its rows and times carry."""
+
+    # Which table of a fleet's weather it is given, and the features that it draws from that, in order.
+    reads: ClassVar[str]
+    features: Sequence[str]
+
+    def fit(self, rows: DataFrame, weather: DataFrame, extra: Sequence[str] = ()) -> Fit:
+        """Learn ``power`` from the rows with a positive ``weight``."""
+
+    def predict(self, model: Model, times: DataFrame, weather: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+        """Add the unlimited ``predicted`` power to the times of every province that the model knows."""
+
+    def describe(self) -> dict[str, Any]:
+        """The settings, for the record of a saved model."""
+
+
 @dataclass(frozen=True)
 class PooledRidge:
     """One ridge regression per key on ``terms``, which are SQL expressions by name."""
@@ -31,14 +44,26 @@ class PooledRidge:
     penalty: float
     min_deviation: float = 0.0
     keys: tuple[str, ...] = ("province",)
+    reads: ClassVar[str] = "pooled"
 
     @property
     def features(self) -> tuple[str, ...]:
         return tuple(self.terms)
 
     def fit(self, rows: DataFrame, pooled: DataFrame, extra: Sequence[str] = ()) -> Fit:
+        model = {"coefficients": self.learn(with_pooled(rows, pooled), extra)}
+        return Fit(model, self.predict(model, rows, pooled, extra))
+
+    def predict(self, model: Model, times: DataFrame, pooled: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+        return self.score(model["coefficients"], with_pooled(times, pooled), extra).select(*times.columns, "predicted")
+
+    def describe(self) -> dict[str, Any]:
+        return asdict(self)
+
+    def learn(self, samples: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+        """The table of coefficients, from samples that carry their weather; materialized."""
         coefficients = fit_ridge(
-            self._design(rows, pooled),
+            self._with_terms(samples),
             self.keys,
             [*self.terms, *extra],
             "power",
@@ -47,36 +72,37 @@ class PooledRidge:
             penalty=self.penalty,
             min_deviation=self.min_deviation,
         )
-        model = {"coefficients": materialize(coefficients)}
-        return Fit(model, self.predict(model, rows, pooled, extra))
+        return materialize(coefficients)
 
-    def predict(self, model: Model, times: DataFrame, pooled: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-        rows = self._design(times, pooled)
-        scored = score_ridge(rows, model["coefficients"], self.keys, [*self.terms, *extra], "predicted")
-        return scored.select(*times.columns, "predicted")
+    def score(self, coefficients: DataFrame, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+        """Add ``predicted`` to rows that carry their weather."""
+        return score_ridge(self._with_terms(rows), coefficients, self.keys, [*self.terms, *extra], "predicted")
 
-    def _design(self, times: DataFrame, pooled: DataFrame) -> DataFrame:
-        return with_pooled(times, pooled).withColumns({name: F.expr(text) for name, text in self.terms.items()})
+    def _with_terms(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(text) for name, text in self.terms.items()})
 
 
 @dataclass(frozen=True)
 class PooledTrees:
-    """Boosted trees per province. All rows with a weight count alike."""
+    """Boosted trees that all provinces share. All rows with a weight count alike, and all are learned from."""
 
     features: tuple[str, ...]
     settings: trees.TreeSettings = trees.REGRESSION_DEFAULTS
+    reads: ClassVar[str] = "pooled"
 
     def fit(self, rows: DataFrame, pooled: DataFrame, extra: Sequence[str] = ()) -> Fit:
-        samples, features = with_pooled(rows.where("weight > 0"), pooled), [*self.features, *extra]
-        fitted = materialize(trees.train_boosted_trees(samples, ["province"], features, "power", self.settings))
-        model = {"trees": fitted, "tree_counts": trees.tree_counts(fitted, ["province"])}
-        return Fit(model, self.predict(model, rows, pooled, extra))
+        samples = with_pooled(rows.where("weight > 0"), pooled)
+        model = trees.train_boosted_trees(samples, [*self.features, *extra], replace(self.settings, refit=True))
+        count = rows.sparkSession.range(1).select(F.lit(trees.tree_count(model)).alias("n_trees"))
+        return Fit({**model, "tree_count": count}, self.predict(model, rows, pooled, extra))
 
     def predict(self, model: Model, times: DataFrame, pooled: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-        rows = with_pooled(times, pooled)
-        scored = trees.score_trees(rows, model["trees"], ["province"], [*self.features, *extra], "predicted")
+        scored = trees.score_trees(with_pooled(times, pooled), model, [*self.features, *extra])
         return scored.select(*times.columns, "predicted")
 
+    def describe(self) -> dict[str, Any]:
+        return asdict(self)
+
 
 def tree_features(technology: str) -> tuple[str, ...]:
     """What trees see of the cities' weather: the driver, the pooled features and the time."""
@@ -90,11 +116,11 @@ def wind_ridge(*columns: str) -> PooledRidge:
     return PooledRidge({**pieces, **plain}, wind.PENALTY, wind.MIN_DEVIATION)
 
 
-def solar_ridge(*columns: str) -> PooledRidge:
+def solar_ridge(*columns: str, **further: str) -> PooledRidge:
     """Output is roughly proportional to radiation, so the other influences enter as products with it."""
     factors = {"radiation": RADIATION, "heat": "temp_above_25", "humidity": "humidity"}
-    factors |= {"hour_sin": "hour_sin", "hour_cos": "hour_cos"}
-    products = {f"radiation_x_{name}": f"{RADIATION} * {factor}" for name, factor in factors.items()}
+    factors |= {"hour_sin": "hour_sin", "hour_cos": "hour_cos", **further}
+    products = {f"radiation_x_{name}": f"{RADIATION} * ({factor})" for name, factor in factors.items()}
     plain = {name: name for name in (RADIATION, "cloudcover_x_shortwave", *columns, "hour_sin", "hour_cos")}
     return PooledRidge({**plain, **products}, penalty=0.003)
 

@@ -8,7 +8,7 @@ equations is solved where its sums land. The models are a table, and scoring is
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Iterator, Tuple
+from typing import Any, Iterator, Tuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,17 @@ from heliovane.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_ARRAYS = ("x_mean", "x_std", "coefficients")
+_ARRAYS = ("x_mean", "x_std", "coefficients", "system", "moments")
 
 
 def fit_ridge(
+    df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, weight: str, **settings: Any
+) -> DataFrame:
+    """One model per key: the solution of its :func:`normal_equations`, whose ``settings`` it takes."""
+    return normal_equations(df, keys, features, label, weight, **settings).drop("system", "moments")
+
+
+def normal_equations(
     df: DataFrame,
     keys: Sequence[str],
     features: Sequence[str],
@@ -38,6 +45,7 @@ def fit_ridge(
 ) -> DataFrame:
     """One row per key: ``intercept``, the scalers of the features, and ``coefficients`` per standard deviation.
 
+    They solve ``system @ coefficients = moments``, which are given too, the matrix row by row.
     A null feature counts as its mean and a constant one gets no weight. ``penalty`` is relative to the total
     weight, and a feature that varies less than ``min_deviation`` is penalised as if it varied that much, so that it
     extrapolates gently. ``chunk`` splits a key's rows between tasks; any split gives the same model.
@@ -93,19 +101,30 @@ def _solve(
     deviations = np.maximum(np.sqrt(np.where(varies, variances, 1.0)), min_deviation)
     scale = varies / deviations
     system = covariance[:-1, :-1] * np.outer(scale, scale) + penalty * np.eye(width - 1)
-    coefficients = np.linalg.solve(system, covariance[:-1, -1] * scale)
-    return {"intercept": means[-1], **dict(zip(_ARRAYS, (means[:-1], deviations, coefficients)))}
+    moments = covariance[:-1, -1] * scale
+    arrays = (means[:-1], deviations, np.linalg.solve(system, moments), system.ravel(), moments)
+    return {"intercept": means[-1], **dict(zip(_ARRAYS, arrays))}
 
 
 def score_ridge(
-    df: DataFrame, models: DataFrame, keys: Sequence[str], features: Sequence[str], output: str, how: str = "inner"
+    df: DataFrame,
+    models: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    output: str,
+    how: str = "inner",
+    *,
+    variants: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each row's prediction from its key's model. A null feature counts as its training mean."""
+    """Add each row's prediction from its key's model. A null feature counts as its training mean.
+
+    Where a key has several models, told apart by their ``variants`` columns, a row is scored by each.
+    """
     # The arrays are unpacked once per model. Indexing them per row makes the generated code too large to compile.
     at_means = "transform(x_mean, (mean, i) -> mean * coefficients[i] / x_std[i])"
     parameters, terms = [f"aggregate({at_means}, intercept, (rest, term) -> rest - term) AS _base"], ["_base"]
     for i, name in enumerate(features):
         parameters += [f"x_mean[{i}] AS _mean{i}", f"coefficients[{i}] / x_std[{i}] AS _slope{i}"]
         terms.append(f"_slope{i} * coalesce(`{name}`, _mean{i})")
-    joined = attach(df, models.selectExpr(*keys, *parameters), keys, how)
-    return joined.selectExpr(*df.columns, f"{' + '.join(terms)} AS `{output}`")
+    joined = attach(df, models.selectExpr(*keys, *variants, *parameters), keys, how)
+    return joined.selectExpr(*df.columns, *variants, f"{' + '.join(terms)} AS `{output}`")

@@ -11,17 +11,18 @@ from enum import StrEnum
 from functools import partial
 from typing import Any, NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from heliovane.session import concurrently, shared_folder
 from heliovane.sources.folders import Folder, record_name
 from heliovane.sources.inputs import Inputs
 
-Model = Mapping[str, DataFrame]
+Model = Mapping[str, DataFrame | PipelineModel]
 
 
 class Fit(NamedTuple):
-    """A model's tables by name, and the rows that it was fitted on with its unlimited ``predicted`` power."""
+    """A model's parts by name, and the rows that it was fitted on with its unlimited ``predicted`` power."""
 
     model: Model
     in_sample: DataFrame
@@ -58,11 +59,16 @@ class SavedModel:
     features: Sequence[str]
     schemas: Mapping[str, str]
     details: Mapping[str, Any]
+    pipelines: Sequence[str] = ()
 
     def tables(self) -> dict[str, DataFrame]:
-        """The parts by name."""
+        """The parts that are tables, by name."""
         return {part: self.spark.read.schema(ddl).parquet(f"{self.path}/{part}") for part, ddl in self.schemas.items()}
 
+    def parts(self) -> Model:
+        """The tables and the fitted MLlib pipelines, by name."""
+        return self.tables() | {part: PipelineModel.load(f"{self.path}/{part}") for part in self.pipelines}
+
 
 def check_cutoff(model: SavedModel, cutoff: date | None) -> None:
     """Raise if a model may have learned from labels after ``cutoff``, the last day that a run is allowed to know."""
@@ -95,12 +101,13 @@ class ModelStore:
         return self._versions(name).numbered_record() is not None
 
     def save(self, name: str, features: Sequence[str], parts: Model, **details: Any) -> None:
-        """Save a new version, made of tables, with its feature order and any further details."""
+        """Save a new version, made of tables and fitted pipelines, with its feature order and any further details."""
         folder = f"{name}/{uuid.uuid4().hex}"
-        writes = (partial(table.write.parquet, f"{self.root}/{folder}/{part}") for part, table in parts.items())
-        concurrently(self.spark, *writes)
-        schemas = {part: table.schema.toDDL() for part, table in parts.items()}
+        schemas = {part: table.schema.toDDL() for part, table in parts.items() if isinstance(table, DataFrame)}
+        writers = {part: value.write.parquet if part in schemas else value.save for part, value in parts.items()}
+        concurrently(self.spark, *(partial(write, f"{self.root}/{folder}/{part}") for part, write in writers.items()))
         record = {"folder": folder, "features": list(features), "schemas": schemas, "details": details}
+        record["pipelines"] = [part for part in parts if part not in schemas]
         versions = self._versions(name)
         # Two runs may finish together; the one that loses a number takes the next.
         while True:

@@ -1,38 +1,39 @@
-"""Gradient-boosted trees with one model per series, all fitted side by side.
+"""Gradient-boosted trees that all provinces share, fitted by MLlib.
 
-MLlib spends a cluster-wide pass on every level of every tree: five thousand for one model of 500 deep trees. A series
-has at most one row per quarter-hour, some 35,000 a year, so each is boosted in a task instead, and thousands of series
-and settings keep a cluster busy after a single shuffle. The models are a table with one row per tree.
+The trees tell provinces apart by their mean training power. Every level of every tree is a pass over the cached
+samples, so a fit takes the same thousands of short stages at any size, and more data only means more tasks in each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
+from math import ceil
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliovane.models.store import check_features
-from heliovane.models.tree_growth import Tree, TreeGrower
-from heliovane.session import ship_with_tasks, shuffle_partitions
-
-ship_with_tasks(__name__)
+from heliovane.models.estimators import RELATIVE_POWER, SCALE, fit_shared, predict_shared, transform_shared
+from heliovane.models.store import Model
+from heliovane.operators.features import MOMENT
+from heliovane.operators.series import with_position
+from heliovane.operators.weather import PROVINCE_SERIES
 
 # A value far below every feature lets the trees split the rows with a missing one off.
 _MISSING = -1e30
-_TREE_COLUMNS = {"features": "BIGINT", "thresholds": "FLOAT", "children": "BIGINT", "values": "DOUBLE"}
+_ROWS_PER_TASK = 40_000
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """Boosting settings.
 
-    The data choose the number of trees. Boosting on the earlier rows goes on until the loss on the last ``check_share``
-    of them has not fallen for ``patience`` trees, or up to ``max_trees``; the best count is then fitted on all rows.
+    The data choose the number of trees. The last ``check_share`` of each province's rows is held out, and boosting goes
+    on while their loss falls, up to ``max_trees``. With ``refit`` that many trees are then fitted on all the rows.
     """
 
     max_trees: int
@@ -40,102 +41,65 @@ class TreeSettings:
     learning_rate: float
     row_share: float
     feature_share: float
-    min_leaf_weight: float
+    min_leaf_rows: int
     classify: bool = False
-    patience: int = 20
     check_share: float = 0.2
+    refit: bool = False
     seed: int = 42
 
-
-REGRESSION_DEFAULTS = TreeSettings(500, 10, learning_rate=0.02, row_share=0.6, feature_share=0.6, min_leaf_weight=20)
+    def fit(self, samples: DataFrame) -> Transformer:
+        """Boost on samples that are numbered in time order. Their fixed layout makes the draws repeatable."""
+        booster = (GBTClassifier if self.classify else GBTRegressor)(
+            maxIter=self.max_trees,
+            maxDepth=self.max_depth,
+            stepSize=self.learning_rate,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            minInstancesPerNode=self.min_leaf_rows,
+            validationTol=0.0,
+            seed=self.seed,
+        )
+        marked = samples.withColumn("held_out", F.expr(f"position >= length - floor(length * {self.check_share})"))
+        n_rows, n_held_out = marked.agg(F.count("*"), F.count_if("held_out")).first()
+        rows = marked.repartition(ceil(n_rows / _ROWS_PER_TASK), *MOMENT).sortWithinPartitions(*MOMENT)
+        if not n_held_out:
+            return booster.fit(rows)
+        stopped = booster.fit(rows, {booster.validationIndicatorCol: "held_out"})
+        return booster.fit(rows, {booster.maxIter: stopped.getNumTrees}) if self.refit else stopped
+
+
+REGRESSION_DEFAULTS = TreeSettings(500, 10, learning_rate=0.02, row_share=0.6, feature_share=0.6, min_leaf_rows=20)
 CLASSIFICATION_DEFAULTS = TreeSettings(
-    200, 4, learning_rate=0.3, row_share=0.9, feature_share=0.9, min_leaf_weight=1, classify=True
+    200, 4, learning_rate=0.3, row_share=0.9, feature_share=0.9, min_leaf_rows=1, classify=True
 )
 
 
 def train_boosted_trees(
-    df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, *candidates: TreeSettings
-) -> DataFrame:
-    """The trees of every key's model under each of the settings, which are numbered from 0 in ``trial``.
+    samples: DataFrame, features: Sequence[str], settings: TreeSettings, label: str = RELATIVE_POWER
+) -> Model:
+    """One model of ``power``, or of the SQL expression ``label``, for all provinces. The input is read twice."""
+    numbered = with_position(_as_split_values(samples, features), PROVINCE_SERIES)
+    return fit_shared(numbered, [*features, SCALE], settings.fit, label)
 
-    A key's rows are put in ``date_time`` order first, so a fit is the same on any cluster and after any retry.
-    """
-    model = [*keys, "trial"]
-
-    def fit(series: pa.Table) -> pa.Table:
-        series, settings = series.sort_by("date_time"), candidates[series["trial"][0].as_py()]
-        rows, labels = _matrix(series, features), series["label"].to_numpy()
-        trees = list(islice(_boost(rows, labels, settings), 1 + choose_tree_count(rows, labels, settings)))
-        names = {name: pa.repeat(series[name][0], len(trees)) for name in model}
-        nodes = {name: [getattr(tree, name) for tree in trees] for name in _TREE_COLUMNS}
-        return pa.table({**names, "tree": np.arange(len(trees)), **nodes})
-
-    trials = f"explode(sequence(0, {len(candidates) - 1})) AS trial"
-    copies = df.selectExpr(*keys, "date_time", *features, f"double({label}) AS label", trials)
-    arrays = ", ".join(f"`{name}` ARRAY<{kind}>" for name, kind in _TREE_COLUMNS.items())
-    schema = f"{copies.select(*model).schema.toNullable().toDDL()}, tree BIGINT, {arrays}"
-    # Series differ in length, so there are more tasks than usual to even the work out.
-    return copies.repartition(4 * shuffle_partitions(df.sparkSession), *model).groupBy(*model).applyInArrow(fit, schema)
-
-
-def score_trees(
-    df: DataFrame, trees: DataFrame, keys: Sequence[str], features: Sequence[str], output: str
-) -> DataFrame:
-    """Add the sum of its key's trees, a prediction or log-odds, to every row whose key has a model."""
-    check_features(features, [name for name in features if name in df.columns])
-
-    def score(series: pa.Table, model: pa.Table) -> pa.Table:
-        series, model = series if len(model) else series[:0], model.sort_by("tree")
-        rows = _matrix(series, features)
-        nodes = zip(*([tree.values.to_numpy() for tree in model[name]] for name in _TREE_COLUMNS))
-        return series.append_column(output, pa.array(sum((Tree(*tree)(rows) for tree in nodes), np.zeros(len(rows)))))
-
-    tasks = shuffle_partitions(df.sparkSession)
-    series, models = (side.repartition(tasks, *keys).groupBy(*keys) for side in (df, trees))
-    return series.cogroup(models).applyInArrow(score, df.schema.toNullable().add(output, "double"))
-
-
-def tree_counts(trees: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each model's ``n_trees``, not counting the constant that it starts from."""
-    return trees.groupBy(*keys).agg(F.max("tree").alias("n_trees"))
-
-
-def choose_tree_count(rows: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> int:
-    """How many trees, fitted on the earlier rows, do best on the later ones."""
-    cut = len(rows) - int(len(rows) * settings.check_share)
-    if cut == len(rows):
-        return settings.max_trees
-    later, margins, best_loss, best_count = labels[cut:], 0.0, np.inf, 1
-    for count, tree in enumerate(islice(_boost(rows[:cut], labels[:cut], settings), 1 + settings.max_trees)):
-        margins = margins + tree(rows[cut:])
-        losses = np.logaddexp(0, margins) - later * margins if settings.classify else (margins - later) ** 2
-        if count and losses.mean() < best_loss:
-            best_loss, best_count = losses.mean(), count
-        if count - best_count >= settings.patience:
-            break
-    return best_count
-
-
-def _boost(rows: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> Iterator[Tree]:
-    """The best constant as a tree of one leaf, and then ever more trees."""
-    start = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)) if settings.classify else labels.mean()
-    tree = Tree(np.array([0]), np.float32([np.inf]), np.array([0]), np.array([start]))
-    grower = TreeGrower(rows, settings.max_depth, settings.min_leaf_weight)
-    random, margins = np.random.default_rng(settings.seed), 0.0
-
-    def draw(size: int, share: float) -> np.ndarray:
-        return random.permutation(size)[: max(round(size * share), 1)]
-
-    while True:
-        yield tree
-        margins = margins + tree(rows)
-        drawn, columns = draw(len(rows), settings.row_share), draw(rows.shape[1], settings.feature_share)
-        fitted = 1 / (1 + np.exp(-margins[drawn])) if settings.classify else margins[drawn]
-        curvatures = fitted * (1 - fitted) if settings.classify else np.ones(len(drawn))
-        tree = grower.grow(drawn, columns, settings.learning_rate * (fitted - labels[drawn]), curvatures)
-
-
-def _matrix(series: pa.Table, features: Sequence[str]) -> np.ndarray:
+
+def score_trees(rows: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:
+    """Add a regressor's unlimited ``predicted`` power to the rows of the provinces that it knows."""
+    return predict_shared(model, _as_split_values(rows, features))
+
+
+def classify(rows: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:
+    """Add a classifier's ``probability`` of the label being true to the rows of the provinces that it knows."""
+    if (scored := transform_shared(model, _as_split_values(rows, features))) is None:
+        return rows.limit(0).withColumn("probability", F.lit(0.0))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def tree_count(model: Model) -> int:
+    """How many trees a model has."""
+    return model["pipeline"].stages[-1].getNumTrees if "pipeline" in model else 0
+
+
+def _as_split_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Features in single precision, which also hides the last bits that depend on the order of Spark's sums."""
-    values = np.column_stack([series[name].to_numpy() for name in features])
-    return np.nan_to_num(values.round(9), nan=_MISSING).astype(np.float32)
+    offered = (name for name in features if name in rows.columns)
+    return rows.withColumns({x: F.expr(f"float(ifnull(rint(`{x}` * 1e9) / 1e9, {_MISSING}D))") for x in offered})

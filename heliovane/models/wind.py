@@ -7,12 +7,12 @@ Each province gets its own model, and all are fitted together:
    Passing that attention on along the graph's edges gives each site's ``reach``.
 3. Sites are pooled under both weightings into features of a fixed width: the pieces of a power curve, the mixed
    speeds, and the mixed speed's means over ever longer stretches of the last 96 rows.
-4. A weighted ridge regression combines them.
+4. A weighted ridge regression combines them. With held-out samples it is trained in epochs and stopped early.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from heliovane.functions import clock
 from heliovane.functions.calendar import time_features
-from heliovane.models.ridge import fit_ridge, score_ridge
+from heliovane.models.epochs import Training
+from heliovane.models.ridge import fit_ridge, normal_equations, score_ridge
 from heliovane.models.store import Fit, Model
 from heliovane.operators.features import MOMENT, WIND_TERMS, weighted_mean
 from heliovane.operators.graph import build_site_graph
@@ -107,28 +108,32 @@ def design(times: DataFrame, features: DataFrame, sites: DataFrame) -> DataFrame
     return rows.withColumns({name: value for name, value in time_features().items() if name in FEATURES})
 
 
-def fit(rows: DataFrame, features: DataFrame, nodes: DataFrame, extra: Sequence[str] = ()) -> Fit:
-    """Learn ``power`` from the rows with a positive ``weight``; the others only serve as history.
+def fit(
+    rows: DataFrame,
+    features: DataFrame,
+    nodes: DataFrame,
+    extra: Sequence[str] = (),
+    in_epochs: Callable[[DataFrame, DataFrame, Sequence[str]], Training] | None = None,
+) -> Fit:
+    """Learn ``power`` from the rows with a positive ``weight``; the others only serve as history or validation.
 
-    ``extra`` names further feature columns of ``rows``. The tables are 'graph', 'sites' and 'coefficients'.
+    ``extra`` names further feature columns of ``rows``. The tables are 'graph', 'sites' and 'coefficients'. With
+    ``in_epochs``, which trains on (samples, normal equations, feature names), they include its 'history'.
     """
     training = join_series(features, rows.where("weight > 0").select(*MOMENT, "power"), MOMENT)
     speeds = training.selectExpr("*", "'wind' AS technology", f"{WIND_SPEED} AS value")
     graph = materialize(build_site_graph(nodes, speeds))
     sites = materialize(site_weights(training, nodes, graph))
-    designed = materialize(design(rows, features, sites))
-    coefficients = fit_ridge(
-        designed,
-        ["province"],
-        [*FEATURES, *extra],
-        "power",
-        "weight",
-        chunk=clock.step_index("date_time", PROVINCE_SERIES.block),
-        penalty=PENALTY,
-        min_deviation=MIN_DEVIATION,
-    )
-    model = {"graph": graph, "sites": sites, "coefficients": materialize(coefficients)}
-    return Fit(model, score_ridge(designed, model["coefficients"], ["province"], [*FEATURES, *extra], "predicted"))
+    designed, names = materialize(design(rows, features, sites)), [*FEATURES, *extra]
+    problem = (designed, ["province"], names, "power", "weight")
+    chunk = clock.step_index("date_time", PROVINCE_SERIES.block)
+    model, settings = {"graph": graph, "sites": sites}, {"penalty": PENALTY, "min_deviation": MIN_DEVIATION}
+    if in_epochs:
+        coefficients, model["history"] = in_epochs(designed, normal_equations(*problem, chunk=chunk, **settings), names)
+    else:
+        coefficients = fit_ridge(*problem, chunk=chunk, **settings)
+    model["coefficients"] = materialize(coefficients)
+    return Fit(model, score_ridge(designed, model["coefficients"], ["province"], names, "predicted"))
 
 
 def predict(model: Model, times: DataFrame, features: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

@@ -112,8 +112,13 @@ def worst_days(folds: DataFrame, keys: Sequence[str], count: int = 10) -> DataFr
     return worst.select(*keys, "day_rank", "fold", "info_date", *DAILY_METRICS)
 
 
-def business_loss(pairs: DataFrame, keys: Sequence[str], settings: LossSettings = DEFAULT_LOSS) -> DataFrame:
-    """The training objective and its terms: weighted Huber loss, percentage error, lost amplitude, lost correlation."""
+def business_loss(
+    pairs: DataFrame, keys: Sequence[str], settings: LossSettings = DEFAULT_LOSS, also: Sequence[Column] = ()
+) -> DataFrame:
+    """The training objective and its terms: weighted Huber loss, percentage error, lost amplitude, lost correlation.
+
+    The aggregates in ``also`` are taken in the same pass.
+    """
     miss, delta = "abs(predicted - actual)", f"{settings.huber_delta}D"
     huber = F.expr(f"IF({miss} <= {delta}, pow({miss}, 2) / 2, {delta} * ({miss} - {delta} / 2))")
     spread, true_spread = "stddev_pop(predicted)", "stddev_pop(actual)"
@@ -123,6 +128,7 @@ def business_loss(pairs: DataFrame, keys: Sequence[str], settings: LossSettings
         F.expr(f"avg({miss} / greatest(abs(actual), {ACCURACY_FLOOR}D)) AS mape_term"),
         F.expr(f"pow(({spread} - {true_spread}) / ({true_spread} + 1e-6), 2) AS amplitude_term"),
         F.expr(f"1 - covar_pop(predicted, actual) / ({spread} * {true_spread} + 1e-6) AS correlation_term"),
+        *also,
     )
     loss = (
         f"huber_term + {settings.mape_share}D * mape_term + {settings.amplitude_share}D * amplitude_term "

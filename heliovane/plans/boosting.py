@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.models import trees
+from heliovane.models.estimators import RELATIVE_POWER
 from heliovane.models.pooled import CITY_RIDGE, tree_features
-from heliovane.models.store import Mode, ModelStore
+from heliovane.models.store import Mode, Model, ModelStore
 from heliovane.models.trees import CLASSIFICATION_DEFAULTS, REGRESSION_DEFAULTS, TreeSettings
 from heliovane.operators import features, limits, metrics, training
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT
-from heliovane.operators.joins import attach, union_batches
+from heliovane.operators.joins import attach, join_series, union_batches
 from heliovane.operators.metrics import DEFAULT_LOSS
 from heliovane.operators.quantiles import exact_quantiles
 from heliovane.plans import datasets
@@ -41,7 +42,6 @@ SEARCH_SPACE = tuple(
     for column, rate in enumerate((0.02, 0.06, 0.15))
     for share in [(0.6, 0.8, 1.0)[(row + column) % 3]]
 )
-_SERIES = ["province"]
 
 
 class _TreeTable:
@@ -53,26 +53,24 @@ class _TreeTable:
         self.rows = materialize(table)
         self.validation = self.rows.where("split = 'validation'")
 
-    def fit(self, label: str, *candidates: TreeSettings) -> DataFrame:
-        """The trees learned from the 'train' rows, labelled by a SQL expression; materialized."""
-        train = self.rows.where("split = 'train'")
-        return materialize(trees.train_boosted_trees(train, _SERIES, self.features, label, *candidates))
+    def fit(self, settings: TreeSettings, label: str = RELATIVE_POWER) -> Model:
+        """The trees learned from the 'train' rows, of their power or of another SQL expression."""
+        return trees.train_boosted_trees(self.rows.where("split = 'train'"), self.features, settings, label)
 
-    def forecast(self, model: DataFrame, rows: DataFrame, keys: Sequence[str] = _SERIES) -> DataFrame:
+    def forecast(self, model: Model, rows: DataFrame) -> DataFrame:
         """Add a regressor's ``predicted`` power, within its physical limits."""
-        scored = trees.score_trees(rows, model, keys, self.features, "predicted")
+        scored = trees.score_trees(rows, model, self.features)
         if self.technology == "wind":
             return limits.clip_power(scored, self._fleet, "predicted")
         return scored.withColumn("predicted", F.greatest("predicted", F.lit(0.0)))
 
-    def save(self, store: ModelStore, name: str, model: DataFrame, settings: TreeSettings) -> None:
-        """Save trees with their counts, their settings and this table's feature order."""
-        parts = {"trees": model, "tree_counts": trees.tree_counts(model, _SERIES)}
-        store.save(name, self.features, parts, settings=asdict(settings))
+    def save(self, store: ModelStore, name: str, model: Model, settings: TreeSettings) -> None:
+        """Save trees with their count, their settings and this table's feature order."""
+        store.save(name, self.features, model, settings=asdict(settings), n_trees=trees.tree_count(model))
 
-    def load(self, store: ModelStore, name: str) -> DataFrame:
+    def load(self, store: ModelStore, name: str) -> Model:
         """Saved trees. It is an error if they were trained on other features than this table's."""
-        return store.load(name, self.features).tables()["trees"]
+        return store.load(name, self.features).parts()
 
 
 def _labels_and_weather(inputs: Inputs, technologies: Sequence[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -98,10 +96,6 @@ def _tree_tables(inputs: Inputs, technologies: Sequence[str]) -> list[_TreeTable
     return concurrently(inputs.spark, *(partial(_TreeTable, name, rows, weather[name], fleet) for name in technologies))
 
 
-def _mean_tree_count(model: DataFrame) -> float | None:
-    return trees.tree_counts(model, _SERIES).agg(F.avg("n_trees")).first()[0]
-
-
 def boosted_tree_forecast(
     spark: SparkSession,
     data: Data,
@@ -122,15 +116,15 @@ def boosted_tree_forecast(
             name = f"{table.technology}-trees"
             if mode is Mode.PREDICT and store.exists(name):
                 return table.forecast(table.load(store, name), table.validation)
-            fitted = table.fit("power", settings)
+            fitted = table.fit(settings)
             table.save(store, name, fitted, settings)
-            before = table.forecast(fitted, table.validation).withColumnRenamed("predicted", "before_saving")
+            before = table.forecast(fitted, table.validation).selectExpr(*MOMENT, "predicted AS before_saving")
             tally = Tally(changed="NOT predicted <=> before_saving")
-            after = tally.watch(table.forecast(table.load(store, name), before))
+            after = tally.watch(join_series(table.forecast(table.load(store, name), table.validation), before, MOMENT))
             scored = materialize(after.select(*FLEET, "date_time", "power", "predicted"))
             if tally.counts()["changed"]:
                 raise RuntimeError(f"The saved {table.technology} trees do not predict what the fitted ones did.")
-            run.report(**{f"{table.technology}_trees": _mean_tree_count(fitted)})
+            run.report(**{f"{table.technology}_trees": trees.tree_count(fitted)})
             return scored
 
         tables = _tree_tables(Inputs.of(spark, data), TECHNOLOGIES)
@@ -151,15 +145,11 @@ def high_wind_classifier(
     with JobRun(spark, "high_wind_classifier", out_dir, threshold=threshold, settings=settings) as run:
         (table,), is_high = _tree_tables(Inputs.of(spark, data), ["wind"]), f"power > {float(threshold)}D"
         store, settings = ModelStore(spark, model_dir or f"{run.out_dir}/models"), replace(settings, classify=True)
-        table.save(store, "high-wind-trees", table.fit(is_high, settings), settings)
+        table.save(store, "high-wind-trees", table.fit(settings, is_high), settings)
         reloaded = table.load(store, "high-wind-trees")
-        run.report(trees=_mean_tree_count(reloaded))
-        return trees.score_trees(table.validation, reloaded, _SERIES, table.features, "log_odds").selectExpr(
-            *MOMENT,
-            f"{is_high} AS actual",
-            "1 / (1 + exp(-log_odds)) AS probability",
-            "probability >= 0.5D AS predicted",
-        )
+        run.report(trees=trees.tree_count(reloaded))
+        scored = trees.classify(table.validation, reloaded, table.features)
+        return scored.selectExpr(*MOMENT, f"{is_high} AS actual", "probability", "probability >= 0.5D AS predicted")
 
 
 def model_tuning(
@@ -183,17 +173,15 @@ def model_tuning(
         def search(table: _TreeTable) -> DataFrame:
             metric = TUNING_METRIC[table.technology]
             try:
-                fitted = table.fit("power", *candidates)
+                fitted = concurrently(spark, *(partial(table.fit, settings) for settings in candidates))
             except PySparkException as error:
                 log.error("The search for %s failed, so the default settings are used: %s", table.technology, error)
-                fitted = table.fit("power", candidates[0])
-            each_trial = f"explode(sequence(0, {len(candidates) - 1})) AS trial"
-            rows = table.validation.selectExpr("*", "power AS actual", each_trial)
-            pairs = table.forecast(fitted, rows, [*_SERIES, "trial"])
+                fitted = [table.fit(candidates[0])]
+            rows = table.validation.withColumn("actual", F.col("power"))
+            pairs = union_batches(table.forecast(one, rows).withColumn("trial", F.lit(n)) for n, one in enumerate(fitted))
             scores = materialize(metrics.regression_metrics(pairs, ["technology", "trial"], ["n_rows", metric]))
             for best in scores.orderBy(metric, "trial").take(1):
-                winner = fitted.where(F.col("trial") == best.trial)
-                table.save(store, f"{table.technology}-trees", winner, candidates[best.trial])
+                table.save(store, f"{table.technology}-trees", fitted[best.trial], candidates[best.trial])
             return scores.select(
                 "technology",
                 F.lit(metric).alias("metric"),

@@ -6,31 +6,35 @@ from where the input tables lie. Only the dates that a run needs are read, and g
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.functions.calendar import lead_days
+from heliovane.models.epochs import EarlyStopping
+from heliovane.models.estimators import CustomModel
 from heliovane.models.store import Mode, Model
 from heliovane.operators import layouts, limits, metrics, mutations, smoothing, training
 from heliovane.operators.anomalies import FLEET
-from heliovane.operators.features import MOMENT, attach_labels
+from heliovane.operators.features import MOMENT, WIND_MEASURES, attach_labels
 from heliovane.operators.joins import join_series, union_batches
 from heliovane.operators.series import Series, with_position
 from heliovane.operators.sites import SITE
 from heliovane.periods import Day, Period
 from heliovane.plans import datasets
 from heliovane.plans.cleaning import fit_curves
-from heliovane.plans.daily_models import DAY_AHEAD_SERIES, DailyModel, Target, daily_store
+from heliovane.plans.daily_models import DAY_AHEAD_SERIES, DailyModel, Target, daily_store, station_dictionaries
 from heliovane.plans.datasets import FORECAST_KEY, SiteWeather
 from heliovane.plans.defaults import DAILY_LEADS, FORECAST_DAYS, HISTORY_DAYS, RUN_TIME, TRAINING_DAYS
 from heliovane.plans.evaluation import backtest_rows, export_backtest
-from heliovane.plans.feeds import SCOPES, Feed, city_weather
+from heliovane.plans.feeds import WEIGHTED_SCOPES, Feed, city_weather
 from heliovane.plans.forecast_store import ForecastStore
+from heliovane.plans.stations import StationList, without_weather
 from heliovane.runs import JobRun, variant_of
 from heliovane.session import Tally, concurrently, materialize
 from heliovane.sources.days import dated, days_in
@@ -54,7 +58,10 @@ def daily_job(
     trade_type: str = "ahead",
     market_features: Sequence[str] = (),
     model_type: str = "ridge",
+    model: CustomModel | None = None,
     scope: str = "city",
+    wind_stations: StationList | None = None,
+    solar_stations: StationList | None = None,
     weighted: bool = False,
     lead: int | None = None,
     run_time: datetime = RUN_TIME,
@@ -67,11 +74,14 @@ def daily_job(
 ) -> DataFrame:
     """Train, or forecast with, the daily model of one trade type for 'wind', 'solar' or 'both'.
 
-    ``mode`` is 'train', 'predict' or 'refresh' (both), and ``model_type`` is 'ridge' or 'trees'. The weather is that
-    of cities or provinces by ``scope``, from the stations or ``weighted`` upstream. ``lead`` uses it as it was forecast
-    that many days ahead, instead of the latest. A forecast covers the times that have a label, or with
-    ``keep_unlabelled`` all, as for future dates. A saved model is refused if it was trained on other features, weather
-    or areas, or on days after ``training_days``.
+    ``mode`` is 'train', 'predict' or 'refresh' (both). The forecaster is a caller's own ``model``, or else of the
+    ``model_type`` 'ridge' or 'trees'. The weather is that of stations, cities or provinces by ``scope``, from the
+    stations or ``weighted`` upstream. ``lead`` uses it as it was forecast that many days ahead, instead of the latest.
+    A forecast covers the times that have a label, or with ``keep_unlabelled`` all, as for future dates. A saved model
+    is refused if it was trained on other features, weather or areas, or on days after ``training_days``.
+
+    At station scope a technology reads the stations of its list. Without one it is trained on all that report
+    regularly, and forecast from those of its saved model. Listed ones without weather go to ``silent_stations``.
 
     Training exports ``fitted_curve``, ``backtest_csv``, ``backtest_json``, ``training_scorecard`` and
     ``training_quintiles``; forecasting exports ``forecast``, ``drift``, ``forecast_scorecard`` and
@@ -82,20 +92,34 @@ def daily_job(
     with JobRun(spark, f"daily_{technology}_{trade_type}", out_dir, run_time=run_time, **choices, **days) as run:
         mode, feed = Mode(mode), Feed(scope, weighted, lead)
         technologies, keys = (TECHNOLOGIES, FLEET) if technology == BOTH else ([technology], ("province",))
-        targets = [Target(name, trade_type, tuple(market_features), model_type, feed) for name in technologies]
+        market = tuple(market_features)
+        targets = [Target(name, trade_type, market, model_type, feed, custom=model) for name in technologies]
+        lists = {name: one for name, one in zip(TECHNOLOGIES, (wind_stations, solar_stations)) if one is not None}
+        if lists and scope != "station":
+            raise ValueError(f"Station lists apply only at station scope, not at {scope} scope.")
         learned, forecast = (Period.resolve(run_time.date(), *ends) for ends in days.values())
         run.parameters.update(training_period=learned, forecast_period=forecast)
         inputs = Inputs.of(spark, data)
         store = daily_store(inputs, model_dir)
         if mode is Mode.TRAIN:
-            return _training_run(run, DailyModel.prepare(targets, inputs, store, learned), keys, learned)
+            prepared = DailyModel.prepare(targets, inputs, store, learned, station_dictionaries(targets, inputs, lists))
+            _report_silent_stations(run, prepared, lists)
+            return _training_run(run, prepared, keys, learned)
 
         refresh = mode is Mode.REFRESH and model_version is None
         run.report(trained=refresh or not all(store.exists(target.model_name) for target in targets))
-        ready = saved_models(targets, inputs, model_dir, learned, forecast, refresh=refresh, version=model_version)
+        options = {"refresh": refresh, "version": model_version, "station_lists": lists}
+        ready = saved_models(targets, inputs, model_dir, learned, forecast, **options)
+        _report_silent_stations(run, [daily for daily, _ in ready], lists)
         return _forecast_run(run, ready, keys, forecast, keep_unlabelled)
 
 
+def _report_silent_stations(run: JobRun, prepared: Sequence[DailyModel], lists: Mapping[str, StationList]) -> None:
+    listed = [daily for daily in prepared if daily.target.technology in lists]
+    if silent := [without_weather(lists[daily.target.technology], daily.weather.nodes) for daily in listed]:
+        run.report_errors("silent_stations", union_batches(silent).distinct())
+
+
 def saved_models(
     targets: Sequence[Target],
     inputs: Inputs,
@@ -105,6 +129,7 @@ def saved_models(
     *,
     refresh: bool = False,
     version: int | None = None,
+    station_lists: Mapping[str, StationList] | None = None,
 ) -> list[tuple[DailyModel, Model]]:
     """Each target, ready to forecast a period, with its saved model: trained first if absent or on ``refresh``."""
     store, scored = daily_store(inputs, model_dir), forecast.widen(days_before=HISTORY_DAYS)
@@ -115,7 +140,13 @@ def saved_models(
             daily.train(learned)
         return daily, daily.load(learned.end, version)
 
-    prepared = DailyModel.prepare(targets, inputs, store, scored.hull(learned) if untrained else scored)
+    saved = {
+        target.technology: store.load(target.model_name, target.features, version).tables()["stations"]
+        for target in targets
+        if target.feed.scope == "station" and target not in untrained
+    }
+    stations = station_dictionaries(targets, inputs, station_lists or {}, saved)
+    prepared = DailyModel.prepare(targets, inputs, store, scored.hull(learned) if untrained else scored, stations)
     return concurrently(inputs.spark, *(partial(load, daily) for daily in prepared))
 
 
@@ -126,7 +157,9 @@ def _curve(daily: DailyModel, model: Model, period: Period) -> DataFrame:
     return scored.withColumn("technology", F.lit(daily.target.technology))
 
 
-def _training_run(run: JobRun, prepared: Sequence[DailyModel], keys: tuple[str, ...], period: Period) -> DataFrame:
+def _train_and_confirm(run: JobRun, prepared: Sequence[DailyModel], keys: tuple[str, ...], period: Period) -> DataFrame:
+    """Train, save and reload the models, and return the samples with predictions that saving has not changed."""
+
     def fit_and_reload(daily: DailyModel) -> DataFrame:
         rows = daily.training_rows(period)
         before = daily.train(period, rows).selectExpr(*MOMENT, "predicted AS before_saving")
@@ -139,7 +172,11 @@ def _training_run(run: JobRun, prepared: Sequence[DailyModel], keys: tuple[str,
     run.report(**tally.counts())
     if run.figures["changed_by_reload"]:
         raise RuntimeError("The saved model does not predict what the fitted one did.")
+    return samples
+
 
+def _training_run(run: JobRun, prepared: Sequence[DailyModel], keys: tuple[str, ...], period: Period) -> DataFrame:
+    samples = _train_and_confirm(run, prepared, keys, period)
     concurrently(
         run.spark,
         lambda: export_backtest(run, materialize(backtest_rows(with_position(samples, Series(keys)), keys))),
@@ -210,6 +247,32 @@ def daily_wind_training(spark: SparkSession, data: Data, **options: object) -> D
     return daily_job(spark, data, mode=Mode.TRAIN, technology="wind", **options)
 
 
+def wind_early_stopping(
+    spark: SparkSession,
+    data: Data,
+    *,
+    max_epochs: int = EarlyStopping.max_epochs,
+    patience: int = EarlyStopping.patience,
+    watch: str = EarlyStopping.watch,
+    run_time: datetime = RUN_TIME,
+    training_days: Days = TRAINING_DAYS,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Train the day-ahead wind model epoch by epoch, and return each province's learning curve.
+
+    A province stops after ``patience`` epochs without a gain in the validation 'accuracy' or 'loss' that is watched,
+    or at ``max_epochs``. Its best epoch is ``kept``, and saved as the daily job's wind model, which is reloaded and must
+    predict the same. The curves are written to ``learning_curve``.
+    """
+    settings = {"max_epochs": max_epochs, "patience": patience, "watch": watch}
+    with JobRun(spark, "wind_early_stopping", out_dir, run_time=run_time, training_days=training_days, **settings) as run:
+        target, inputs = Target("wind", stopping=EarlyStopping(**settings)), Inputs.of(spark, data)
+        store, learned = daily_store(inputs, model_dir), Period.resolve(run_time.date(), *training_days)
+        _train_and_confirm(run, DailyModel.prepare([target], inputs, store, learned), ("province",), learned)
+        return run.publish("learning_curve", store.load(target.model_name, target.features).tables()["history"])
+
+
 @variant_of(daily_job, "technology")
 def daily_wind_forecast(spark: SparkSession, data: Data, **options: object) -> DataFrame:
     """Score the last twelve days with the saved wind model; cap, evaluate, smooth and export the forecast."""
@@ -242,6 +305,33 @@ def daily_tree_forecast(spark: SparkSession, data: Data, *, mode: str = Mode.REF
     return daily_job(spark, data, mode=mode, model_type="trees", **{**_ONWARD, **options})
 
 
+def least_squares_wind_model() -> CustomModel:
+    """An example of a caller's model: one least-squares fit on the hour and the mean wind speeds."""
+    # The tight tolerance matters only where collinear inputs make MLlib fall back on an iterative solver.
+    regression = LinearRegression(tol=1e-15, maxIter=1000)
+    return CustomModel(regression, ("hour_sin", "hour_cos", *WIND_MEASURES), "least_squares")
+
+
+@variant_of(daily_job, "model_type")
+def custom_model_forecast(
+    spark: SparkSession, data: Data, *, mode: str = Mode.REFRESH, model: CustomModel | None = None, **options: object
+) -> DataFrame:
+    """Train, save and reload a caller's own MLlib model, and forecast the recent and the coming days with it.
+
+    Without a ``model``, wind output is forecast by :func:`least_squares_wind_model`.
+    """
+    options = {**_ONWARD, "technology": "wind", **options}
+    return daily_job(spark, data, mode=mode, model=model or least_squares_wind_model(), **options)
+
+
+@variant_of(daily_job, "scope")
+def station_weather_forecast(
+    spark: SparkSession, data: Data, *, mode: str = Mode.REFRESH, **options: object
+) -> DataFrame:
+    """Train and forecast wind and solar from each station's own weather, at the times that all the stations share."""
+    return daily_job(spark, data, mode=mode, scope="station", **{**_ONWARD, **options})
+
+
 @variant_of(daily_job, "scope")
 def province_weather_forecast(
     spark: SparkSession, data: Data, *, mode: str = Mode.REFRESH, **options: object
@@ -273,7 +363,8 @@ def weighted_weather_forecast(
         rows = daily_job(spark, data, scope=one, weighted=True, out_dir=out_dir and f"{out_dir}/{one}", **options)
         return rows.select("province", F.lit(one).alias("meteo_scope"), *rows.columns[1:])
 
-    return union_batches(concurrently(spark, *(partial(forecast, one) for one in ([scope] if scope else SCOPES))))
+    scopes = [scope] if scope else WEIGHTED_SCOPES
+    return union_batches(concurrently(spark, *(partial(forecast, one) for one in scopes)))
 
 
 def daily_lead_forecast(

@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from fractions import Fraction
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliovane.functions.clock import QUARTER_HOUR
 from heliovane.models import pooled, wind
-from heliovane.models.pooled import PooledRidge, PooledTrees
+from heliovane.models.epochs import EarlyStopping, train_in_epochs
+from heliovane.models.estimators import CustomModel
+from heliovane.models.pooled import Forecaster, PooledTrees
+from heliovane.models.station_blend import STATION_BLEND
 from heliovane.models.store import FeatureMismatchError, Model, ModelStore, check_cutoff
 from heliovane.operators import anomalies, gaps, market, training
+from heliovane.operators.anchors import read_anchored
 from heliovane.operators.anomalies import FLEET
-from heliovane.operators.features import MOMENT, TIME_FEATURES
-from heliovane.operators.joins import join_series, union_batches
+from heliovane.operators.features import MEASURES, MOMENT, TIME_FEATURES
+from heliovane.operators.joins import attach, join_series, union_batches
 from heliovane.operators.metrics import DEFAULT_LOSS
+from heliovane.operators.resample import resample_grid
 from heliovane.operators.sequences import WINDOW_STEPS
-from heliovane.operators.sites import SITE
 from heliovane.operators.weather import PROVINCE_SERIES
 from heliovane.periods import Period
 from heliovane.plans import datasets
 from heliovane.plans.feeds import WEIGHTED_MEASURES, Feed, FleetWeather
+from heliovane.plans.stations import StationList, choose_stations, station_reports
 from heliovane.session import concurrently, materialize
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.schemas import AREA_MEASURES, TECHNOLOGIES
@@ -38,7 +44,8 @@ _LEARNED_FROM = ("station_forecasts", "weighted_forecasts", "sites", "market_row
 class Target:
     """What a daily model forecasts, of what type it is, and which weather and market series it reads.
 
-    A model ``for_all_leads`` learns from the weather of its feed's lead and serves every lead up to that.
+    A model ``for_all_leads`` learns from the weather of its feed's lead and serves every lead up to that. A ``custom``
+    model takes the place of the ``model_type``. ``stopping`` ends the training of a model that holds samples out.
     """
 
     technology: str
@@ -47,6 +54,8 @@ class Target:
     model_type: str = "ridge"
     feed: Feed = Feed()
     for_all_leads: bool = False
+    custom: CustomModel | None = None
+    stopping: EarlyStopping = EarlyStopping()
 
     def __post_init__(self) -> None:
         choices = {"technology": TECHNOLOGIES, "trade_type": market.TRADE_TYPES, "model_type": MODEL_TYPES}
@@ -65,29 +74,35 @@ class Target:
         """The name under which the model is saved."""
         weather = f"weighted_{self.feed.scope}" if self.feed.weighted else self.feed.scope
         task = "by_lead" if self.for_all_leads else "by_day"
-        return f"{market.POWER_METRIC[self.technology]}-{self.trade_type}-{task}-{weather}-{self.model_type}"
+        kind = f"custom-{self.custom.name}" if self.custom else self.model_type
+        return f"{market.POWER_METRIC[self.technology]}-{self.trade_type}-{task}-{weather}-{kind}"
 
     @property
-    def pooled_forecaster(self) -> PooledRidge | PooledTrees | None:
-        """The forecaster if it reads pooled weather, or None for the wind model, which weighs the sites itself."""
+    def forecaster(self) -> Forecaster | None:
+        """The forecaster, or None for the wind model, which also needs the site graph."""
         technology, feed = self.technology, self.feed
+        if self.custom:
+            return self.custom
         if feed.has_sites:
             ridge = None if technology == "wind" else pooled.CITY_RIDGE[technology]
             return ridge if self.model_type == "ridge" else PooledTrees(pooled.tree_features(technology))
-        if self.model_type == "ridge":
-            return (pooled.WEIGHTED_RIDGE if feed.weighted else pooled.PROVINCE_RIDGE)[technology]
-        measures = WEIGHTED_MEASURES[technology] if feed.weighted else AREA_MEASURES
-        return PooledTrees((*measures, *TIME_FEATURES[technology]))
+        if feed.scope == "station":
+            ridge, measures = STATION_BLEND[technology], MEASURES[technology]
+        elif feed.weighted:
+            ridge, measures = pooled.WEIGHTED_RIDGE[technology], WEIGHTED_MEASURES[technology]
+        else:
+            ridge, measures = pooled.PROVINCE_RIDGE[technology], AREA_MEASURES
+        return ridge if self.model_type == "ridge" else PooledTrees((*measures, *TIME_FEATURES[technology]))
 
     @property
     def features(self) -> tuple[str, ...]:
         """The model's features, in order."""
-        return (*(self.pooled_forecaster.features if self.pooled_forecaster else wind.FEATURES), *self.market_features)
+        return (*(self.forecaster.features if self.forecaster else wind.FEATURES), *self.market_features)
 
     @property
     def is_backtested(self) -> bool:
         """Whether samples need a full day of history and the newest are held out. Other models learn from all rows."""
-        return self.pooled_forecaster is None and self.trade_type == "ahead" and not self.for_all_leads
+        return self.forecaster is None and self.trade_type == "ahead" and not self.for_all_leads
 
 
 DAY_AHEAD_WIND = Target("wind")
@@ -108,6 +123,23 @@ def daily_store(inputs: Inputs, model_dir: str | None) -> ModelStore:
     return ModelStore.at(model_dir, inputs, _LEARNED_FROM)
 
 
+def station_dictionaries(
+    targets: Sequence[Target],
+    inputs: Inputs,
+    lists: Mapping[str, StationList | None],
+    saved: Mapping[str, DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """Per technology at station scope: the stations of its list, else its ``saved`` ones, else the regular ones."""
+    reports = cache(lambda: station_reports(inputs))
+
+    def of(technology: str) -> DataFrame:
+        if lists.get(technology) is None and technology in (saved or {}):
+            return saved[technology]
+        return choose_stations(reports(), lists.get(technology))
+
+    return {target.technology: of(target.technology) for target in targets if target.feed.scope == "station"}
+
+
 @dataclass(frozen=True)
 class DailyModel:
     """One target with the weather and labels of a run, and the store that it is trained into and scored from."""
@@ -120,12 +152,19 @@ class DailyModel:
     labels: DataFrame
 
     @classmethod
-    def prepare(cls, targets: Sequence[Target], inputs: Inputs, store: ModelStore, period: Period) -> list[DailyModel]:
+    def prepare(
+        cls,
+        targets: Sequence[Target],
+        inputs: Inputs,
+        store: ModelStore,
+        period: Period,
+        stations: Mapping[str, DataFrame] | None = None,
+    ) -> list[DailyModel]:
         """Read the dates of ``period`` once for some targets that differ only in their technology."""
         first, technologies = targets[0], [target.technology for target in targets]
         weather, labels = concurrently(
             inputs.spark,
-            partial(first.feed.load, inputs, technologies, period),
+            partial(first.feed.load, inputs, technologies, period, stations or {}),
             lambda: materialize(datasets.labels(inputs, technologies, first.trade_type, period)),
         )
 
@@ -162,19 +201,23 @@ class DailyModel:
 
         Returns those rows with what the model ``predicted`` for them before it was saved.
         """
-        target, forecaster = self.target, self.target.pooled_forecaster
+        target, forecaster = self.target, self.target.forecaster
         rows = self.training_rows(period) if rows is None else rows
         if forecaster:
-            fit = partial(forecaster.fit, rows, self.weather.pooled)
+            fit = partial(forecaster.fit, rows, getattr(self.weather, forecaster.reads))
         else:
-            fit = partial(wind.fit, rows, self.weather.features, self.weather.nodes)
+            epochs = partial(train_in_epochs, stopping=target.stopping, fleet=datasets.fleet(self.inputs))
+            in_epochs = epochs if target.is_backtested else None
+            fit = partial(wind.fit, rows, self.weather.features, self.weather.nodes, in_epochs=in_epochs)
         (fitted, in_sample), snapshot = concurrently(
             self.inputs.spark,
             partial(fit, target.market_features),
             lambda: materialize(training.distribution_snapshot(rows.where("split = 'train'"), FLEET)),
         )
         parts = {**fitted, "distribution": snapshot, "areas": self._areas(rows)}
-        origin = {"period": period, "feed": asdict(target.feed), "forecaster": forecaster and asdict(forecaster)}
+        if target.feed.scope == "station":
+            parts["stations"] = self.weather.nodes.drop("observed")
+        origin = {"period": period, "feed": asdict(target.feed), "forecaster": forecaster and forecaster.describe()}
         self.store.save(target.model_name, target.features, parts, trained_until=period.end, **origin)
         return datasets.within_limits(in_sample, target.technology, self.inputs)
 
@@ -185,29 +228,39 @@ class DailyModel:
         if saved.details["feed"] != feed:
             raise FeatureMismatchError(f"The model {name} was trained on {saved.details['feed']}, not on {feed}.")
         check_cutoff(saved, cutoff)
-        model = saved.tables()
+        model, area = saved.parts(), self.target.feed.area
         both = model["areas"].unionByName(self._areas(model["areas"]))
-        if odd := both.groupBy(*SITE).count().where("count = 1").drop("count").orderBy(*SITE).take(5):
+        if odd := both.groupBy(*area).count().where("count = 1").drop("count").orderBy(*area).take(5):
             raise FeatureMismatchError(f"The areas with weather differ from those of the saved model {name}: {odd}.")
         return model
 
     def score(self, model: Model, times: DataFrame) -> DataFrame:
         """Add ``predicted``, within its physical limits, to the times of every province that the model knows."""
-        if forecaster := self.target.pooled_forecaster:
-            scored = forecaster.predict(model, times, self.weather.pooled, self.target.market_features)
+        if forecaster := self.target.forecaster:
+            weather = getattr(self.weather, forecaster.reads)
+            scored = forecaster.predict(model, times, weather, self.target.market_features)
         else:
             scored = wind.predict(model, times, self.weather.features, self.target.market_features)
         return datasets.within_limits(scored, self.target.technology, self.inputs)
 
     def _areas(self, provinces: DataFrame) -> DataFrame:
-        observed = self.weather.nodes.where("observed").select(*SITE)
+        observed = self.weather.nodes.where("observed").select(*self.target.feed.area)
         return observed.join(provinces.select("province").distinct(), "province", "left_semi")
 
 
 def _with_market(times: DataFrame, inputs: Inputs, names: Sequence[str], period: Period) -> DataFrame:
-    """Add some day-ahead series to the times, with their gaps filled."""
+    """Add some day-ahead series to the times. Gaps are bridged alike whichever dates a run reads."""
     if not names:
         return times
-    aligned = market.align_market_series(datasets.market_series(inputs, period), trade_types=["ahead"])
-    joined = materialize(join_series(times, aligned.select(*MOMENT, *names), MOMENT, "left"))
-    return materialize(gaps.interpolate_linear(joined, PROVINCE_SERIES, names, fill_leading=names))
+    keys, metrics = market.MARKET_SERIES.keys, [name.removesuffix("_ahead") for name in names]
+    wanted = (F.col("trade_type") == "ahead") & F.col("metric").isin(metrics)
+    points = datasets.market_series(inputs).where(wanted & F.isnotnull("value")).select(*market.MARKET_KEY, "value")
+
+    def read(when: Column, some: DataFrame | None) -> DataFrame:
+        return points.where(when) if some is None else attach(points.where(when), some, keys, "left_semi")
+
+    anchored = read_anchored(read, inputs.read("market_rows").where(wanted).select(*keys).distinct(), ["value"], period)
+    grid = resample_grid(anchored, market.MARKET_SERIES, QUARTER_HOUR, ["value"])
+    aligned = market.align_market_series(grid, metrics, ["ahead"])
+    joined = materialize(join_series(times.withColumn("_asked", F.lit(True)), aligned, MOMENT, "full"))
+    return materialize(gaps.fill_edges(joined, PROVINCE_SERIES, names, 0.0).where("_asked").drop("_asked"))

@@ -80,10 +80,10 @@ def configured_stations(
     inputs: Inputs, measures: Sequence[str], period: Period = ALL_TIME, leads: tuple[int, int] | None = None
 ) -> DataFrame:
     """Among the rows of configured cities, the latest forecast per station and time, or that at each of ``leads``."""
-    return _stations_at(inputs, measures, leads, period.covers(), None)
+    return stations_at(inputs, measures, leads, period.covers(), None)
 
 
-def _stations_at(
+def stations_at(
     inputs: Inputs, measures: Sequence[str], leads: tuple[int, int] | None, when: Column, places: DataFrame | None
 ) -> DataFrame:
     """:func:`configured_stations` at the times that meet a condition, for all places or those of a table of keys."""
@@ -94,8 +94,8 @@ def _stations_at(
         keys, newest = (*keys, "version_diff"), versions.REVISION
     if places is not None:
         # A station's rows may name several places, and all of them compete for its newest forecast.
-        stations = rows.select("station_code", *places.columns).distinct().join(places, places.columns, "left_semi")
-        stations = materialize(stations.select("station_code"))
+        named = rows.select(*dict.fromkeys(["station_code", *places.columns])).distinct()
+        stations = materialize(named.join(places, places.columns, "left_semi").select("station_code"))
         rows = rows.limit(0) if stations.isEmpty() else rows.join(stations, "station_code", "left_semi")
     if not is_broadcast(sites):
         # The site filter will need a shuffle, so it gets one row per place instead of every issue and revision.
@@ -112,7 +112,7 @@ def province_means(inputs: Inputs, period: Period) -> DataFrame:
     """Each province's mean weather, at enough times to fill every gap of the period."""
 
     def read(when: Column, provinces: DataFrame | None) -> DataFrame:
-        stations = _stations_at(inputs, AREA_MEASURES, None, when, provinces)
+        stations = stations_at(inputs, AREA_MEASURES, None, when, provinces)
         return weather.province_mean(stations, AREA_MEASURES).drop("n_stations", "version_diff")
 
     return read_anchored(read, inputs.read("sites").select("province").distinct(), AREA_MEASURES, period)
@@ -144,7 +144,7 @@ def _site_means(inputs: Inputs, measures: Sequence[str], period: Period, leads:
         series = series.withColumn("version_diff", F.explode(F.sequence(*map(F.lit, leads))))
 
     def read(when: Column, places: DataFrame | None) -> DataFrame:
-        cities = _stations_at(inputs, measures, leads, when, places).groupBy(*series.columns, "date_time")
+        cities = stations_at(inputs, measures, leads, when, places).groupBy(*series.columns, "date_time")
         return cities.agg(F.max("version").alias("version"), *map(weather.station_mean, measures))
 
     return read_anchored(read, series, measures, period)

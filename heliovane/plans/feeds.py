@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliovane.operators import features, weather
+from heliovane.operators import features, stations, weather
 from heliovane.operators.anomalies import as_driver
-from heliovane.operators.features import MOMENT, SOLAR_MEASURES, WEATHER_FEATURES
-from heliovane.operators.joins import attach, join_series
+from heliovane.operators.features import MEASURES, MOMENT, SOLAR_MEASURES, WEATHER_FEATURES
+from heliovane.operators.joins import attach, join_series, union_batches
 from heliovane.operators.sites import SITE, first_site
+from heliovane.operators.stations import STATION
 from heliovane.operators.weather import PROVINCE_SERIES
 from heliovane.periods import Period
 from heliovane.plans import datasets
 from heliovane.plans.datasets import SiteWeather
+from heliovane.plans.stations import station_weather
 from heliovane.session import concurrently, materialize
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.schemas import AREA_MEASURES, DRIVING_MEASURE, WIND_SPEED
 
-SCOPES = ("city", "province")
+WEIGHTED_SCOPES = ("city", "province")
+SCOPES = ("station", *WEIGHTED_SCOPES)
 WEIGHTED_MEASURES = {"wind": (WIND_SPEED,), "solar": SOLAR_MEASURES}
 # An area without a known capacity counts only where no other area has weather.
 _TOKEN_CAPACITY = 1e-6
@@ -43,19 +46,32 @@ class FleetWeather:
     drivers: DataFrame
     times: DataFrame
 
+    @cached_property
+    def means(self) -> DataFrame:
+        """The areas' plain means at each of the ``times``, without gaps; materialized.
+
+        A gap takes its area's first value, or else 0. On a grid that is the next value, for gaps only open a series.
+        """
+        keys = SITE if "complete" in self.features.columns else ("province",)
+        rows = self.features.where("complete") if keys == SITE else self.pooled
+        names = [name for name, kind in self.pooled.dtypes if kind == "double" and name != "driver"]
+        starts = (F.expr(f"min_by({name}, IF({name} IS NULL, NULL, date_time)) AS {name}__first") for name in names)
+        filled = (F.expr(f"avg(coalesce({name}, {name}__first, 0D)) AS {name}") for name in names)
+        return materialize(attach(rows, rows.groupBy(*keys).agg(*starts), keys).groupBy(*MOMENT).agg(*filled))
+
 
 @dataclass(frozen=True)
 class Feed:
-    """Which weather to read: station means or pre-weighted areas, at a scope, the latest or that of one lead day."""
+    """Which weather to read: the stations' or pre-weighted areas', at a scope, the latest or that of one lead day."""
 
     scope: str = "city"
     weighted: bool = False
     lead: int | None = None
 
     def __post_init__(self) -> None:
-        if self.scope not in SCOPES:
+        if self.scope not in (known := WEIGHTED_SCOPES if self.weighted else SCOPES):
             kind = "pre-weighted weather" if self.weighted else "daily model"
-            raise ValueError(f"There is no {kind} at {self.scope!r} scope; expected one of {SCOPES}.")
+            raise ValueError(f"There is no {kind} at {self.scope!r} scope; expected one of {known}.")
         if self.lead is not None and (self.lead < 0 or not self.has_sites):
             raise ValueError("A lead cannot be negative, and applies only to unweighted weather at city scope.")
 
@@ -64,9 +80,23 @@ class Feed:
         """Whether the weather is that of the configured sites, with their zones, pairs and graph."""
         return self.scope == "city" and not self.weighted
 
-    def load(self, inputs: Inputs, technologies: Sequence[str], period: Period) -> dict[str, FleetWeather]:
-        """Each technology's weather on the dates of ``period``. The raw feed is read once for all."""
-        if self.has_sites:
+    @property
+    def area(self) -> tuple[str, str]:
+        """The columns that name one of the areas that the weather comes from."""
+        return STATION if self.scope == "station" else SITE
+
+    def load(
+        self, inputs: Inputs, technologies: Sequence[str], period: Period, dictionaries: Mapping[str, DataFrame]
+    ) -> dict[str, FleetWeather]:
+        """Each technology's weather on the dates of ``period``. The raw feed is read once for all.
+
+        At station scope, ``dictionaries`` has each technology's stations.
+        """
+        if self.scope == "station":
+            measures = [name for technology in technologies for name in MEASURES[technology]]
+            rows = materialize(station_weather(inputs, measures, period, union_batches(dictionaries.values())))
+            build = partial(_station_weather, rows, dictionaries, period)
+        elif self.has_sites:
             build = partial(city_weather, SiteWeather.for_features(inputs, technologies, period, self.lead))
         elif self.weighted:
             build = partial(_weighted_weather, inputs, _weighted_pairs(inputs, self.scope, period), period)
@@ -94,6 +124,24 @@ def city_weather(site_weather: SiteWeather, technology: str) -> FleetWeather:
     )
 
 
+def _station_weather(
+    rows: DataFrame, dictionaries: Mapping[str, DataFrame], period: Period, technology: str
+) -> FleetWeather:
+    """A technology's weather from its stations, at the times that they share. The first station is the driver."""
+    dictionary, measures = dictionaries[technology], MEASURES[technology]
+    slotted = stations.in_slots(rows.where(period.covers()), dictionary)
+    means = materialize(stations.shared_times(slotted, measures))
+    with_terms = features.add_solar_terms if technology == "solar" else lambda plain: plain
+    firsts = join_series(slotted.where("slot = 0"), means, MOMENT, "left_semi")
+    return FleetWeather(
+        dictionary.join(rows.select(*STATION, F.lit(True).alias("observed")).distinct(), list(STATION), "left"),
+        with_terms(stations.fill_from_neighbours(slotted, means, measures)),
+        with_terms(means),
+        firsts.select(*MOMENT, as_driver(DRIVING_MEASURE[technology])).dropna(),
+        means.select(*MOMENT, "version"),
+    )
+
+
 def _weighted_pairs(inputs: Inputs, scope: str, period: Period) -> DataFrame:
     """The wind-weighted and solar-weighted weather of a scope's areas side by side, with the area as ``city``."""
     pairs = weather.join_weighted_sources(datasets.weighted_areas(inputs), (WIND_SPEED, *SOLAR_MEASURES))

@@ -1,13 +1,14 @@
 """The session and the input folders that the tests share."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from heliovane.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import SESSION_ZONE, plan_of, write_inputs
+from tests.support import SESSION_ZONE, defined, plan_of, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +47,17 @@ def awkward(spark, awkward_rows, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_rows)
 
 
+@pytest.fixture(scope="session")
+def awkward_training_set(awkward, awkward_rows, tmp_path_factory):
+    """The clean wind labels of the awkward tables if no label after the training period existed, in time order."""
+    points = defined("market_points", awkward).to_pandas()
+    early = set(points.record_id[points.date_time < datetime(2025, 5, 2)])
+    known = [row for row in awkward_rows["market_rows"] if row["record_id"] in early]
+    folder = write_inputs(tmp_path_factory.mktemp("earlier"), **{**awkward_rows, "market_rows": known})
+    clean = defined("clean_training_set", folder).to_pandas().query("technology == 'wind'")
+    return clean.sort_values(["province", "date_time"])
+
+
 @pytest.fixture
 def written_plans(spark, monkeypatch):
     """The physical plans of everything that is written during a test."""

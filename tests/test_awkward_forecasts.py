@@ -1,7 +1,7 @@
 """The forecasting jobs on the awkward tables, where most provinces have too little of something."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date
 
 import numpy as np
 import pytest
@@ -16,7 +16,7 @@ from heliovane.plans.daily_models import DAY_AHEAD_WIND, daily_store
 from heliovane.plans.datasets import SiteWeather
 from heliovane.session import materialize
 from heliovane.sources.inputs import Inputs
-from tests.support import defined, frame, run_together, write_inputs
+from tests.support import frame, run_together
 
 MOMENT = ["province", "date_time"]
 HELD_OUT = [
@@ -24,6 +24,7 @@ HELD_OUT = [
     daily.realtime_wind_forecast,
     daily.daily_tree_forecast,
     daily.province_weather_forecast,
+    daily.station_weather_forecast,
     boosting.boosted_tree_forecast,
 ]
 
@@ -40,12 +41,8 @@ def result(spark, awkward, model_dir):
     return lambda job: outcomes[job,].result()
 
 
-def test_wind_samples_are_the_clean_rows_after_a_full_window(result, awkward, awkward_rows, tmp_path):
-    points = defined("market_points", awkward).to_pandas()
-    early = set(points.record_id[points.date_time < datetime(2025, 5, 2)])
-    known = [row for row in awkward_rows["market_rows"] if row["record_id"] in early]
-    clean = defined("clean_training_set", write_inputs(tmp_path, **{**awkward_rows, "market_rows": known})).to_pandas()
-    clean = clean.query("technology == 'wind'").sort_values(MOMENT)
+def test_wind_samples_are_the_clean_rows_after_a_full_window(result, awkward_training_set):
+    clean = awkward_training_set
     expected, samples = clean[clean.groupby("province").cumcount() >= 95], result(daily.daily_wind_training)
     assert samples[MOMENT].values.tolist() == expected[MOMENT].values.tolist()
     np.testing.assert_allclose(samples.actual, expected.power)
@@ -66,7 +63,7 @@ def test_a_province_without_earlier_labels_gets_no_long_term_prediction(result):
 
 
 def test_a_broken_search_leaves_the_default_settings(spark, awkward):
-    summary = frame(boosting.model_tuning(spark, awkward, search_space=[replace(REGRESSION_DEFAULTS, seed=-1)]))
+    summary = frame(boosting.model_tuning(spark, awkward, search_space=[replace(REGRESSION_DEFAULTS, max_depth=-1)]))
     assert summary.n_candidates.tolist() == [1, 1] and summary.best_score.equals(summary.default_score)
 
 

@@ -12,8 +12,6 @@ from heliovane.models import sequence, trees
 from heliovane.models.ridge import fit_ridge, score_ridge
 from heliovane.models.scorers import LinearScorer, Scorer
 from heliovane.models.store import FeatureMismatchError, ModelStore
-from heliovane.models.tree_growth import TreeGrower
-from heliovane.session import materialize
 from heliovane.sources.schemas import SCHEMAS
 from tests.support import at, column, frame, rows_of
 
@@ -134,36 +132,35 @@ def test_ridge_extrapolates_beyond_its_training_range(spark):
     assert score_ridge(rows.withColumn("x", F.lit(100.0)), models, ["key"], ["x"], "p").first().p == pytest.approx(300)
 
 
-def test_a_split_is_the_best_of_all_cuts():
-    rng = np.random.default_rng(3)
-    x, gradients = rng.integers(0, 6, (200, 3)).astype(np.float32), rng.normal(size=200)
-    tree = TreeGrower(x, max_depth=1, min_leaf_curvature=1).grow(np.arange(200), np.arange(3), gradients, np.ones(200))
-    cuts = [x[:, column] > value for column in range(3) for value in range(5)]
-    best = max(cuts, key=lambda right: sum(gradients[side].sum() ** 2 / (side.sum() + 1) for side in (right, ~right)))
-    steps = (-gradients[side].sum() / (side.sum() + 1) for side in (best, ~best))
-    np.testing.assert_allclose(tree(x), np.where(best, *steps))
+def hourly(spark, power, n_rows=500):
+    time = "timestampadd(HOUR, id, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS date_time"
+    x = "double(nullif(id * 7 % 50, 7)) AS x"
+    return spark.range(n_rows).selectExpr("string(id % 3) AS province", time, x, f"double({power}) AS power")
 
 
-def test_boosting_goes_on_exactly_while_the_later_rows_gain():
-    rng = np.random.default_rng(4)
-    x, noise = rng.random((500, 2)).astype(np.float32), rng.normal(size=500)
-    signal, settings = 10.0 * x.sum(axis=1), trees.REGRESSION_DEFAULTS
-    assert trees.choose_tree_count(x, signal, replace(settings, max_trees=60)) == 60
-    assert 60 < trees.choose_tree_count(x, signal + 2 * noise, settings) < 500
-    assert trees.choose_tree_count(x, np.where(np.arange(500) < 400, signal, 20 - signal), settings) == 1
+def test_boosting_goes_on_exactly_while_the_later_rows_gain(spark):
+    settings = replace(trees.REGRESSION_DEFAULTS, max_depth=1, max_trees=30, feature_share=1)
 
+    def n_trees(power, **changes):
+        return trees.tree_count(trees.train_boosted_trees(hourly(spark, power), ["x"], replace(settings, **changes)))
 
-def test_trees_are_repeatable_and_each_series_learns_alone(spark):
-    time = "timestampadd(HOUR, id, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS date_time"
-    rows = spark.range(900).selectExpr("id % 3 AS key", time, "nullif(id % 50, 7) AS x", "pow(id % 50, 1 + key) AS y")
-    settings = replace(trees.REGRESSION_DEFAULTS, learning_rate=0.3, min_leaf_weight=2)
+    assert n_trees("100 + id * 7 % 50") == 30
+    noisy = "100 + id * 7 % 50 + pmod(hash(id), 60)"
+    assert 1 < n_trees(noisy, learning_rate=0.2) == n_trees(noisy, learning_rate=0.2, refit=True) < 30
+    assert n_trees("100 + IF(id < 400, 1, -1) * (id * 7 % 50 - 25)") == 1
+
+
+def test_shared_trees_are_repeatable_and_serve_provinces_of_any_size(spark):
+    # Few enough levels that each gets a bin of its own.
+    rows = hourly(spark, "(50 + id * 7 % 50) * pow(10, id % 3)", 3000).where("x < 25 OR x IS NULL")
+    settings = replace(trees.REGRESSION_DEFAULTS, max_trees=4, learning_rate=0.3, min_leaf_rows=2)
 
     def predicted(training):
-        model = trees.train_boosted_trees(training, ["key"], ["x"], "y", settings)
-        return frame(trees.score_trees(rows, materialize(model), ["key"], ["x"], "p"), "key", "date_time")
+        return frame(trees.score_trees(rows, trees.train_boosted_trees(training, ["x"], settings), ["x"]), "date_time")
 
-    both, alone = predicted(rows.where("key < 2")), predicted(rows.where("key = 0").repartition(5))
-    assert set(both.key) == {0, 1} and alone.equals(both.query("key == 0"))
-    assert (alone.p - alone.y).abs().max() < 2
+    scored = predicted(rows.where("province != '1'"))
+    assert set(scored.province) == {"0", "2"} and scored.equals(predicted(rows.where("province != '1'").repartition(5)))
+    assert (scored.predicted / scored.power - 1).abs().max() < 0.04
+    assert predicted(rows.limit(0)).empty
     with pytest.raises(FeatureMismatchError):
-        trees.score_trees(rows.drop("x"), rows, ["key"], ["x"], "p")
+        trees.score_trees(rows.drop("x"), trees.train_boosted_trees(rows, ["x"], replace(settings, max_trees=1)), ["x"])
