@@ -67,23 +67,26 @@ def list_objects(objects: DataFrame) -> DataFrame:
     )
 
 
-def has_lines() -> Column:
-    """Whether a file has anything after its header; never null."""
-    return F.coalesce(F.col("content").rlike(r"\n(?!\r?\n|\z)"), F.lit(False))
+def empty_files(pieces: DataFrame) -> DataFrame:
+    """The files that have nothing after their header."""
+    has_lines = F.bool_or(F.col("content").rlike(r"\n(?!\r?\n|\z)")).alias("has_lines")
+    return pieces.groupBy("object_key", "modified_time").agg(has_lines).where("has_lines IS NOT TRUE").drop("has_lines")
 
 
-def parse_lines(objects: DataFrame, feed: CsvFeed) -> DataFrame:
-    """One typed row per non-empty line after the header, in every file of the feed.
+def parse_lines(pieces: DataFrame, feed: CsvFeed) -> DataFrame:
+    """One typed row per non-empty line after the header, from the pieces of some files of the feed.
 
+    A piece has its file's header and some of its lines as ``content``, and the number of ``lines_skipped`` between.
     Besides the feed's columns a row has ``line_number`` (the header is 1) and ``has_<column>`` for each number
     column, which tells an absent column from an empty field. A bad line also has its ``problem`` and its ``line``.
     """
     columns = (*feed.texts, *feed.times, *feed.numbers)
     header = F.split(F.regexp_extract("content", r"^\uFEFF?([^\n]*?)\r?\n", 1), ",")
-    files = objects.where(feed.owns()).withColumn("_header", header)
+    files = pieces.withColumn("_header", header)
     files = files.selectExpr(
         "object_key",
         "modified_time",
+        "lines_skipped",
         "content",
         "size(_header) AS _width",
         *(f"int(array_position(_header, '{name}')) - 1 AS `{name}__at`" for name in columns),
@@ -104,7 +107,7 @@ def parse_lines(objects: DataFrame, feed: CsvFeed) -> DataFrame:
     return normalize_missing(judged, feed.numbers).selectExpr(
         "object_key",
         "modified_time",
-        "_index + 1 AS line_number",
+        "int(lines_skipped + _index + 1) AS line_number",
         *columns,
         *(f"`{name}__at` >= 0 AS `has_{name}`" for name in feed.numbers),
         "problem",

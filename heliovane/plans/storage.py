@@ -26,12 +26,11 @@ from heliovane.runs import JobRun
 from heliovane.session import Tally, concurrently, materialize
 from heliovane.sources.days import DAY, UNDATED, dated, days_in
 from heliovane.sources.inputs import Data, Inputs
-from heliovane.sources.objects import ObjectTree
+from heliovane.sources.objects import ObjectTree, object_store
 from heliovane.sources.schemas import (
     CORE_MEASURES,
     EXTENDED_MEASURES,
     PREDICTIONS,
-    SCHEMAS,
     SOLAR_PREDICTION,
     STATION_MEASURES,
 )
@@ -76,7 +75,7 @@ def bucket_inventory(spark: SparkSession, data: Data, *, prefix: str = "", key_p
 
     An empty listing is an error, because it usually means a wrong prefix or a feed that has stopped.
     """
-    stored = Inputs.of(spark, data).read("bucket_objects").where(F.col("object_key").startswith(prefix))
+    stored = object_store(Inputs.of(spark, data)).listing(spark, prefix)
     if key_pattern is not None:
         stored = stored.where(F.col("object_key").rlike(key_pattern))
     if stored.isEmpty():
@@ -96,9 +95,10 @@ def weather_file_load(spark: SparkSession, data: Data, *, out_dir: str | None =
     columns = ("object_key", "line_number", "station_code", *WEATHER_FEED.times, *SITE, *CORE_MEASURES)
     with JobRun(spark, "weather_file_load", out_dir) as run:
         loaded, quarantine = run.table("weather_lines", partition_by="version_date"), run.table("bad_lines")
-        files = _from_unseen_files(Inputs.of(spark, data).read("bucket_objects"), loaded)
+        bucket = object_store(Inputs.of(spark, data))
+        files = _from_unseen_files(bucket.listing(spark, WEATHER_FEED.prefix).where(WEATHER_FEED.owns()), loaded)
         tally = Tally(good_lines="problem IS NULL", bad_lines="problem IS NOT NULL")
-        parsed = materialize(tally.watch(objects.parse_lines(files, WEATHER_FEED)))
+        parsed = materialize(tally.watch(objects.parse_lines(bucket.pieces(files), WEATHER_FEED)))
         run.report(**tally.counts())
         # Quarantine comes first: once a file's good lines are in, the file is not read again.
         quarantine.append(_from_unseen_files(objects.bad_lines(parsed), quarantine))
@@ -152,12 +152,11 @@ def forecast_csv_upsert(
     with JobRun(spark, "forecast_csv_upsert", out_dir, csv_folder=csv_folder, target=target) as run:
         inputs = Inputs.of(spark, data)
         store = ForecastStore(run, inputs, target)
-        if csv_folder:
-            feed, files = replace(POWER_FEED, prefix=""), ObjectTree(csv_folder).read(spark, SCHEMAS["bucket_objects"])
-        else:
-            feed, files = POWER_FEED, inputs.read("bucket_objects")
+        bucket = ObjectTree(csv_folder) if csv_folder else object_store(inputs)
+        feed = replace(POWER_FEED, prefix="") if csv_folder else POWER_FEED
+        pieces = bucket.pieces(bucket.listing(spark, feed.prefix).where(feed.owns()))
         tally = Tally(applied_lines="problem IS NULL")
-        parsed = materialize(tally.watch(objects.parse_lines(files, feed)))
+        parsed = materialize(tally.watch(objects.parse_lines(pieces, feed)))
         run.report(**tally.counts())
         days = days_in(dated(objects.good_lines(parsed)))
         untouched = dated(store.forecasts()).where(~F.col(DAY).isin(days)).drop(DAY).withColumn("status", F.lit("kept"))
@@ -168,12 +167,11 @@ def forecast_csv_upsert(
             supplied={name: F.col(f"has_{name}") for name in PREDICTIONS},
             order=("modified_time", "object_key", "line_number"),
         )
-        empty = files.where(feed.owns() & ~objects.has_lines()).select("object_key", "modified_time")
         concurrently(
             spark,
             lambda: store.write(days, merged),
             lambda: run.set_aside("skipped_lines", objects.bad_lines(parsed)),
-            lambda: run.set_aside("empty_files", empty),
+            lambda: run.set_aside("empty_files", objects.empty_files(pieces)),
         )
         return merged.unionByName(untouched).drop("update_time")
 

@@ -1,95 +1,129 @@
-"""A tree of files as a table. Executors list it and read it, and no list of paths is ever collected."""
+"""The object store as jobs use it, be it a tree of real files or a table with a row per file.
+
+Both give a ``listing`` by prefix, a stream of ``arrivals``, and the text of listed files in ``pieces``. A piece's
+``content`` is its file's first line and then some whole lines; ``lines_skipped`` counts those in between.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import io
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from heliovane.session import Tally, materialize, ship_with_tasks, shuffle_partitions
-from heliovane.sources.folders import Folder, escape_glob
-from heliovane.sources.readers import Source, batch_limit
+from heliovane.session import materialize, ship_with_tasks, shuffle_partitions
+from heliovane.sources.buckets import Bucket
+from heliovane.sources.folders import Folder
+from heliovane.sources.inputs import Inputs
+from heliovane.sources.object_listing import ObjectListing
+from heliovane.sources.readers import Source
+from heliovane.sources.schemas import SCHEMAS
 
 ship_with_tasks(__name__)
 
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_ENTRY_SCHEMA = "object_key STRING, is_folder BOOLEAN, modified BIGINT, size_bytes BIGINT"
+_READ_AHEAD_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
 class ObjectTree(Source):
-    """The text files below a folder or bucket, one row per file, keyed by their path below ``root``.
+    """The text files below a folder or bucket, keyed by their path below ``root``.
 
-    Spark's own listing hides empty files, names that start with a dot or an underscore, and copies in progress,
-    which are the very uploads to look out for. So batches go through PyArrow's file systems, which take their
-    credentials from the executors' environment. A stream uses Spark's listing, and so waits for finished files.
+    Executors list and read them, and a file of any size is read by one task per ``split_bytes``.
     """
 
     root: str
+    split_bytes: int = 8 << 20
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        # As a column, the content is fetched only for the files, and by the jobs, that still need it after filtering.
+        whole = self._from_files(spark, lambda file, _: file.read(), F.lit(0), pa.binary()).cast("string")
+        return self.listing(spark).select("object_key", "modified_time", whole.alias("content"), "size_bytes")
+
+    def listing(self, spark: SparkSession, prefix: str = "") -> DataFrame:
+        """A snapshot of the files whose keys start with ``prefix``; only that subtree is listed."""
+        reader = spark.read.format(ObjectListing.registered(spark))
+        files = reader.load(root=Folder(spark, self.root).path, tasks=shuffle_partitions(spark))
+        return materialize(_with_times(files.where(F.col("object_key").startswith(prefix))))
+
+    def arrivals(self, spark: SparkSession, prefix: str, journal: str, files_per_batch: int | None) -> DataFrame:
+        """The same files as a stream, which notes those that it has seen in the folder ``journal``."""
+        places = {"root": Folder(spark, self.root).path, "journal": Folder(spark, journal).path}
+        reader = spark.readStream.format(ObjectListing.registered(spark))
+        return _with_times(reader.load(**places, prefix=prefix, files_per_batch=files_per_batch or 0))
+
+    def pieces(self, files: DataFrame) -> DataFrame:
+        """One row per byte range of each listed file, with the lines that follow the line ends in that range.
+
+        A first pass counts the line ends of every range but a file's last. Their prefix sums number the lines.
+        """
+        spark, size = files.sparkSession, self.split_bytes
+
+        def count_line_ends(file: BinaryIO, start: int) -> int:
+            file.seek(start)
+            return file.read(size).count(b"\n")
+
+        def own_lines(file: BinaryIO, start: int) -> bytes:
+            header = file.readline()
+            file.seek(start)
+            _, line_end, lines = file.read(size).partition(b"\n")
+            return header + lines + file.readline() if line_end else header
+
+        starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(size)))
+        spread = (shuffle_partitions(spark), "object_key", "start")
+        unless_last = F.when(F.col("start") + size < F.col("size_bytes"), F.col("start"))
+        ranges = files.withColumn("start", starts).repartition(*spread)
+        counted = ranges.withColumn("line_ends", self._from_files(spark, count_line_ends, unless_last, pa.int64()))
+        earlier = Window.partitionBy("object_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        numbered = counted.withColumn("lines_skipped", F.ifnull(F.sum("line_ends").over(earlier), F.lit(0)))
+        content = self._from_files(spark, own_lines, F.col("start"), pa.binary()).cast("string").alias("content")
+        return numbered.repartition(*spread).select("object_key", "modified_time", "lines_skipped", content)
+
+    def _from_files(
+        self, spark: SparkSession, read: Callable[[BinaryIO, int], object], start: Column, result: pa.DataType
+    ) -> Column:
+        """What ``read`` makes of each row's file and ``start``, one row at a time; null where ``start`` is."""
         root = Folder(spark, self.root).path
 
-        def load(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            store, top = _open(root)
-            for key in (key for keys in batches for key in keys.to_pylist()):
-                with store.open_input_file(f"{top}/{key}") as file:
-                    yield pa.array([file.read()], pa.binary())
+        def fetch(bucket: Bucket, key: str, offset: int) -> object:
+            with io.BufferedReader(bucket.store.open_input_file(bucket.path(key)), _READ_AHEAD_BYTES) as file:
+                return read(file, offset)
 
-        # As a column, the content is fetched only for the files, and by the jobs, that still need it after filtering.
-        return _list_files(spark, root).select(
-            "object_key",
-            F.timestamp_millis("modified").cast("timestamp_ntz").alias("modified_time"),
-            F.arrow_udf(load, "binary")("object_key").cast("string").alias("content"),
-            "size_bytes",
-        )
-
-    def stream(self, spark: SparkSession, schema: str, files_per_batch: int | None) -> DataFrame:
-        root = Folder(spark, self.root).path.rstrip("/")
-        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        files = reader.options(recursiveFileLookup="true", **batch_limit(files_per_batch)).load(escape_glob(root))
-        return files.select(
-            F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_time"),
-            F.col("content").cast("string").alias("content"),
-            F.col("length").alias("size_bytes"),
-        )
-
-
-def _list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Walk the tree one depth at a time, dealing each depth's folders out to the tasks."""
-
-    def look_into(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, top = _open(root)
-        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
-            entries = store.get_file_info(fs.FileSelector(f"{top}/{key}"))
-            columns = [
-                pa.array([f"{key}/{entry.base_name}".removeprefix("/") for entry in entries], pa.string()),
-                pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_()),
-                pa.array([entry.mtime_ns and entry.mtime_ns // 1_000_000 for entry in entries], pa.int64()),
-                pa.array([entry.size for entry in entries], pa.int64()),
-            ]
-            yield pa.record_batch(columns, ["object_key", "is_folder", "modified", "size_bytes"])
-
-    tasks = shuffle_partitions(spark)
-    folders, files = spark.sql("SELECT '' AS object_key"), None
-    while True:
-        tally = Tally(folders="is_folder")
-        entries = materialize(tally.watch(folders.mapInArrow(look_into, _ENTRY_SCHEMA)))
-        files = entries if files is None else files.unionByName(entries)
-        if not tally.counts()["folders"]:
-            return files.where("size_bytes IS NOT NULL AND NOT is_folder").repartition(tasks, "object_key")
-        folders = entries.where("is_folder").select("object_key").repartition(tasks, "object_key")
-
-
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system for a path as Hadoop spells it, and the path within that."""
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), root.removeprefix("file:").rstrip("/")
-    store, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
-    return store, path.rstrip("/")
+        def load(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            bucket = Bucket(root)
+            for keys, offsets in batches:
+                for key, offset in zip(keys.to_pylist(), offsets.to_pylist()):
+                    yield pa.array([None if offset is None else fetch(bucket, key, offset)], result)
+
+        return F.arrow_udf(load, from_arrow_type(result))("object_key", start)
+
+
+@dataclass(frozen=True)
+class ObjectTable:
+    """The files as rows of a table, each with its whole ``content`` as one piece."""
+
+    source: Source
+
+    def listing(self, spark: SparkSession, prefix: str = "") -> DataFrame:
+        return self.source.read(spark, SCHEMAS["bucket_objects"]).where(F.col("object_key").startswith(prefix))
+
+    def arrivals(self, spark: SparkSession, prefix: str, journal: str, files_per_batch: int | None) -> DataFrame:
+        files = self.source.stream(spark, SCHEMAS["bucket_objects"], files_per_batch)
+        return files.where(F.col("object_key").startswith(prefix))
+
+    def pieces(self, files: DataFrame) -> DataFrame:
+        return files.withColumn("lines_skipped", F.lit(0))
+
+
+def object_store(inputs: Inputs) -> ObjectTree | ObjectTable:
+    """The object store among a job's inputs."""
+    source = inputs.source("bucket_objects")
+    return source if isinstance(source, ObjectTree) else ObjectTable(source)
+
+
+def _with_times(files: DataFrame) -> DataFrame:
+    return files.withColumn("modified_time", F.timestamp_millis("modified").cast("timestamp_ntz")).drop("modified")

@@ -18,18 +18,26 @@ from heliovane.sources.tables import Batch, Table
 
 
 def ingest_incremental(
-    run: JobRun, stream: DataFrame, take: Callable[[DataFrame, Batch], None], every: str | None = None
+    run: JobRun,
+    stream: DataFrame,
+    take: Callable[[DataFrame, Batch], None],
+    every: str | None = None,
+    *,
+    until_idle: bool = False,
 ) -> None:
     """Call ``take`` on each micro-batch of files that no earlier run in this ``out_dir`` has seen.
 
-    By default this returns once the files present at the start are done. With ``every``, such as '5 minutes', it
-    keeps looking for new ones.
+    By default this returns once the files present at the start are done. A Python source cannot tell Spark where those
+    end, and is run ``until_idle`` instead. With ``every``, such as '5 minutes', it keeps looking for new files.
     """
     writer = stream.writeStream.foreachBatch(lambda rows, number: take(rows, Batch(run.job, number)))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{run.out_dir}/_streams/{run.job}").start()
+    trigger = {"processingTime": every or "0 seconds"} if every or until_idle else {"availableNow": True}
+    query = writer.trigger(**trigger).option("checkpointLocation", f"{run.out_dir}/_streams/{run.job}").start()
     try:
-        query.awaitTermination()
+        if until_idle and not every:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
     finally:
         query.stop()
 

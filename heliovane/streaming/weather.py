@@ -12,7 +12,8 @@ from heliovane.runs import JobRun
 from heliovane.session import concurrently, materialize
 from heliovane.sources.days import DAY, dated, days_in
 from heliovane.sources.inputs import Data, Inputs
-from heliovane.sources.schemas import CORE_MEASURES
+from heliovane.sources.objects import ObjectTree, object_store
+from heliovane.sources.schemas import CORE_MEASURES, SCHEMAS
 from heliovane.sources.tables import Batch
 from heliovane.streaming.incremental import daily_table, ingest_incremental, merge_days
 
@@ -36,13 +37,15 @@ def weather_file_stream(
         return versions.latest_revision(rows, key, ("update_time", "object_key", "line_number"))
 
     with JobRun(spark, "weather_file_stream", out_dir) as run:
-        files = Inputs.of(spark, data).stream("bucket_objects", files_per_batch)
-        lines = objects.parse_lines(files, WEATHER_FEED)
+        bucket = object_store(Inputs.of(spark, data))
+        files = bucket.arrivals(spark, WEATHER_FEED.prefix, f"{run.out_dir}/_streams/{run.job}-files", files_per_batch)
+        no_pieces = spark.createDataFrame([], f"{SCHEMAS['bucket_objects']}, lines_skipped BIGINT")
+        lines = objects.parse_lines(no_pieces, WEATHER_FEED)
         table = daily_table(run, "station_weather", lines.select(*columns))
         quarantine = run.table("bad_lines").create(objects.bad_lines(lines).schema)
 
         def take(arrived: DataFrame, batch: Batch) -> None:
-            parsed = materialize(objects.parse_lines(arrived, WEATHER_FEED))
+            parsed = materialize(objects.parse_lines(bucket.pieces(arrived), WEATHER_FEED))
             good = dated(objects.good_lines(parsed).select(*columns))
             bad = objects.from_unseen_files(objects.bad_lines(parsed), quarantine.read())
             concurrently(
@@ -51,7 +54,7 @@ def weather_file_stream(
                 lambda: quarantine.append(bad, batch),
             )
 
-        ingest_incremental(run, files, take, every)
+        ingest_incremental(run, files.where(WEATHER_FEED.owns()), take, every, until_idle=isinstance(bucket, ObjectTree))
         return table.read().drop(DAY)
 
 
