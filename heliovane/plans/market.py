@@ -11,6 +11,7 @@ from heliovane.periods import ALL_TIME, Period
 from heliovane.plans import datasets
 from heliovane.runs import JobRun
 from heliovane.session import concurrently, materialize
+from heliovane.sources.documents import DocumentSource
 from heliovane.sources.inputs import Data, Inputs
 
 
@@ -19,10 +20,14 @@ def market_series_load(
 ) -> DataFrame:
     """Load the exchange's documents dated in ``period`` into ``market_series``, one last revision per point.
 
-    Documents with an unreadable date or time are set aside in ``unreadable_records`` and counted.
+    Documents with an unreadable date or time are set aside in ``unreadable_records`` and counted. So are the lines of
+    a :class:`~heliovane.sources.documents.DocumentSource` that are no JSON objects, in ``broken_documents``.
     """
     with JobRun(spark, "market_series_load", out_dir, period=period) as run:
-        documents = Inputs.of(spark, data).read("market_rows")
+        inputs = Inputs.of(spark, data)
+        if isinstance(source := inputs.source("market_rows"), DocumentSource):
+            run.set_aside("broken_documents", source.broken(spark))
+        documents = inputs.read("market_rows")
         series = market.latest_values(market.normalize_market_rows(market.filter_market_window(documents, period)))
         written, _ = concurrently(
             spark,

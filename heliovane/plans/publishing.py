@@ -26,7 +26,7 @@ from heliovane.plans.defaults import RUN_TIME
 from heliovane.runs import JobRun
 from heliovane.session import Tally, concurrently
 from heliovane.sources.inputs import Data, Inputs
-from heliovane.sources.readers import ConnectorSource
+from heliovane.sources.readers import Sink
 from heliovane.sources.schemas import PREDICTIONS, SOLAR_PREDICTION, WIND_PREDICTION
 from heliovane.sources.tables import Batch, Table
 
@@ -60,7 +60,7 @@ def _append_once(run: JobRun, table: Table, rows: DataFrame, name: str) -> None:
     run.report(**(tally.counts() if written else {"rows_written": 0}))
 
 
-def _deliver(table: DataFrame, this_run: Column, sink: ConnectorSource | None, keys: Sequence[str]) -> DataFrame:
+def _deliver(table: DataFrame, this_run: Column, sink: Sink | None, keys: Sequence[str]) -> DataFrame:
     rows = table.where(this_run)
     if sink is not None:
         sink.append_missing(rows, [*keys, "update_time"], among=this_run)
@@ -76,7 +76,7 @@ def warehouse_submission(
     task: str = "by_day",
     use_ahead: bool = True,
     model_dir: str | None = None,
-    sink: ConnectorSource | None = None,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Append the stored forecasts to the daily warehouse table, once per run time, and return this run's rows.
 
@@ -141,7 +141,7 @@ def chart_upload(
     model_time: str | None = None,
     own_task: str | None = None,
     model_dir: str | None = None,
-    sink: ConnectorSource | None = None,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Write the wind forecasts to ``chart_documents`` as JSON documents in the chart store's layout.
 
@@ -163,7 +163,7 @@ def warehouse_value_upload(
     model: ModelStamp = DEFAULT_STAMP,
     own_task: str | None = None,
     model_dir: str | None = None,
-    sink: ConnectorSource | None = None,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Append one row per stored prediction to ``forecast_values``, once per run time, and return this run's rows.
 

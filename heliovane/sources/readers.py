@@ -40,6 +40,21 @@ class Source(Protocol):
         return True
 
 
+class Sink(Source, Protocol):
+    """An outside table that can also be appended to."""
+
+    def append(self, df: DataFrame) -> None:
+        """Bulk-append rows, matching columns by name."""
+
+    def append_missing(self, df: DataFrame, keys: Sequence[str], among: Column) -> None:
+        """Append the rows whose ``keys`` the table lacks, so that a repeated or half-finished upload adds no copies.
+
+        Only the stored rows that meet ``among`` are read for the comparison.
+        """
+        stored = self.read(df.sparkSession, df.select(*keys).schema.toNullable().toDDL())
+        self.append(df.join(stored.where(among), list(keys), "left_anti").select(*df.columns))
+
+
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Select the declared columns. Each must be present, and of the declared kind: number, time, text and so on."""
     declared = StructType.fromDDL(schema)
@@ -100,7 +115,7 @@ class FileSource(Source):
 
 
 @dataclass(frozen=True)
-class ConnectorSource(Source):
+class ConnectorSource(Sink):
     """Any Spark data source on the cluster's class path, such as a document store's connector.
 
     Spark pushes filters and column lists down as far as the connector allows. The options may hold
@@ -124,14 +139,6 @@ class ConnectorSource(Source):
         """Bulk-append rows to the same table, one connection per partition."""
         df.write.format(self.fmt).options(**self.options).mode("append").save()
 
-    def append_missing(self, df: DataFrame, keys: Sequence[str], among: Column) -> None:
-        """Append the rows whose ``keys`` the table lacks, so that a repeated or half-finished upload adds no copies.
-
-        Only the stored rows that meet ``among`` are read for the comparison.
-        """
-        stored = self.read(df.sparkSession, df.select(*keys).schema.toNullable().toDDL())
-        self.append(df.join(stored.where(among), list(keys), "left_anti").select(*df.columns))
-
 
 def warehouse_table(
     url: str,
