@@ -6,6 +6,7 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliovane.operators import mutations
 from heliovane.operators.gaps import normalize_missing
@@ -20,25 +21,24 @@ from heliovane.sources.tables import Table
 class ForecastStore:
     """The table ``power_forecasts`` in a run's ``out_dir``, or at ``target``.
 
-    Input tables are never changed, so the store starts as a copy of the input table of that name. It is partitioned
-    by valid date, and a change rewrites only its own dates. Every writer keeps the numbers of the logged changes that
-    a key has seen, also once its row is gone, so that replaying a log never undoes a later write.
+    Input tables are never changed, so the store starts from the input table of that name, and its first change
+    also copies the dates that it leaves alone. It is partitioned by valid date, and later changes rewrite only their own
+    dates. Every writer keeps the numbers of the logged changes that a key has seen, also once its row is gone, so that
+    replaying a log never undoes a later write.
     """
 
     def __init__(self, run: JobRun, inputs: Inputs, target: str | None = None) -> None:
         self._table = Table(run.spark, target or f"{run.out_dir}/power_forecasts", partition_by=DAY)
         seed = inputs.read("power_forecasts")
-        self._columns = seed.columns
-        if not self._table.exists():
-            self.write_tracked([], mutations.track_changes(seed, FORECAST_KEY))
+        self._columns, self._seed = seed.columns, dated(mutations.track_changes(seed, FORECAST_KEY))
 
     def tracked(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows and tombstones of some or all dates, with their change numbers and missing predictions as null."""
-        return normalize_missing(self._table.read(days).drop(DAY), PREDICTIONS)
+        return normalize_missing(self._read(days).drop(DAY), PREDICTIONS)
 
     def rows(self, days: Collection[date] | None = None) -> DataFrame:
         """The present rows in the input table's layout, with their values exactly as stored."""
-        return mutations.surviving_rows(self._table.read(days)).select(*self._columns)
+        return mutations.surviving_rows(self._read(days)).select(*self._columns)
 
     def forecasts(self, days: Collection[date] | None = None) -> DataFrame:
         """The same with missing predictions as null."""
@@ -50,4 +50,12 @@ class ForecastStore:
 
     def write_tracked(self, days: Collection[date], rows: DataFrame) -> None:
         """Make ``rows``, which carry their change numbers, all the rows and tombstones of those dates."""
-        self._table.replace_days(dated(rows), days)
+        rows = dated(rows)
+        if not self._table.exists():
+            rows = self._seed.where(~F.col(DAY).isin(list(days))).unionByName(rows)
+        self._table.replace_days(rows, days)
+
+    def _read(self, days: Collection[date] | None) -> DataFrame:
+        if self._table.exists():
+            return self._table.read(days)
+        return self._seed if days is None else self._seed.where(F.col(DAY).isin(list(days)))
