@@ -6,12 +6,15 @@ import argparse
 import inspect
 import json
 import logging
+import pkgutil
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
 from heliovane.jobs import all_jobs
+from heliovane.models.epochs import WATCHED
+from heliovane.models.estimators import CustomModel
 from heliovane.models.store import Mode
 from heliovane.operators.market import TRADE_TYPES
 from heliovane.operators.sun import UTC_OFFSET_HOURS
@@ -21,13 +24,22 @@ from heliovane.plans.daily_models import MODEL_TYPES
 from heliovane.plans.feeds import SCOPES
 from heliovane.runs import Job
 from heliovane.session import build_session
+from heliovane.sources.documents import DocumentSource
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.objects import ObjectTree
 from heliovane.sources.readers import ConnectorSource, FileSource, Source, warehouse_table
+from heliovane.sources.record_store import RecordStore
 from heliovane.sources.schemas import TECHNOLOGIES
 from heliovane.sources.tables import FORMAT_OPTIONS, Table
 
-SOURCE_KINDS = {"files": FileSource, "objects": ObjectTree, "warehouse": warehouse_table, "connector": ConnectorSource}
+SOURCE_KINDS = {
+    "files": FileSource,
+    "documents": DocumentSource,
+    "objects": ObjectTree,
+    "records": RecordStore,
+    "warehouse": warehouse_table,
+    "connector": ConnectorSource,
+}
 
 
 def day(text: str) -> date | int:
@@ -41,6 +53,16 @@ def period(text: str) -> Period:
     return Period(*(date.fromisoformat(one) if one else None for one in (start, end)))
 
 
+def codes(path: str) -> list[str]:
+    """A text file of station codes, separated by white space."""
+    return Path(path).read_text(encoding="utf-8").split()
+
+
+def custom_model(name: str) -> CustomModel:
+    """What the function ``module:name`` returns. Building an MLlib estimator needs a running session."""
+    return pkgutil.resolve_name(name)()
+
+
 def _source(settings: dict[str, Any]) -> Source:
     return SOURCE_KINDS[settings.pop("kind")](**settings)
 
@@ -65,7 +87,15 @@ JOB_OPTIONS: dict[str, dict[str, Any]] = {
     "mode": {"choices": [mode.value for mode in Mode]},
     "technology": {"choices": (*TECHNOLOGIES, BOTH)},
     "model_type": {"choices": MODEL_TYPES},
+    "model": {"metavar": "MODULE:FUNCTION", "help": "a function that returns your own CustomModel"},
+    "max_epochs": {"type": int},
+    "patience": {"type": int, "help": "stop after this many epochs without a gain"},
+    "watch": {"choices": WATCHED, "help": "the validation metric that stops training"},
     "scope": {"choices": SCOPES, "help": "whose weather the daily model reads"},
+    "stations": {"type": codes, "metavar": "FILE"},
+    "wind_stations": {"type": codes, "metavar": "FILE"},
+    "solar_stations": {"type": codes, "metavar": "FILE"},
+    "saved_stations": {"action": "store_true", "help": "keep the stations and order of the last run"},
     "weighted": {"action": "store_true", "help": "read the weather that was weighted upstream"},
     "trade_type": {"choices": TRADE_TYPES},
     "market_features": {"nargs": "*", "metavar": "SERIES"},
@@ -84,7 +114,13 @@ JOB_OPTIONS: dict[str, dict[str, Any]] = {
     "threshold": {"type": float},
     "seed": {"type": int},
     "metric": {"help": "error measure of the importance jobs: mape, mse or change"},
-    "condition": {"help": "SQL condition of the rows to delete"},
+    "width": {"type": int, "help": "length of a site's embedding"},
+    "heads": {"type": int, "help": "number of attention heads"},
+    "statement": {"help": "SQL query on the clean series"},
+    "parameters": {"type": json.loads, "metavar": "JSON", "help": "values of the statement's named parameters"},
+    "condition": {"help": "SQL condition of the rows to delete, or of the documents to load"},
+    "documents": {"help": "file or folder of JSON documents, one per line"},
+    "fields": {"nargs": "+", "metavar": "PATH", "help": "the fields of the documents to load"},
     "csv_folder": {"help": "folder of forecast CSV files"},
     "target": {"help": "folder of the forecast store to merge into"},
     "sink": {"type": sink, "metavar": "FILE", "help": "warehouse or connector table that also gets the rows"},
@@ -146,6 +182,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         except ValueError as error:
             parser.error(str(error))
         spark = build_session(arguments.master)
+        if "model" in options:
+            options["model"] = custom_model(options["model"])
         result = job(spark, Inputs(spark, arguments.data, arguments.sources), **options)
         if arguments.result:
             Table(spark, arguments.result, arguments.format).replace(result)
