@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.llm.frames import document_key, salted_lookup, unused_name
-from heliovane.llm.pii_seeds import base_spans, candidates, is_secret, span
+from heliovane.llm.pii_seeds import assigned_secrets, base_spans, candidates, is_secret, looks_random, span
 from heliovane.llm.spans import PLACE, let, reach, replace_spans
 from heliovane.session import materialize
 
@@ -36,22 +36,26 @@ class Bootstrap:
     At least ``min_specificity`` of all occurrences of its word must stand beside an identifier, which rules out
     common words. At least ``min_support`` of its distinct values must be known, with a mean confidence over all its
     values of ``min_confidence``. A pattern is trusted less than its evidence, which stops drift. Trust spreads until a
-    hop finds nothing new, unless a caller asks for a number of ``hops``.
+    hop finds nothing new, unless a caller asks for a number of ``hops``. Patterns look only at tokens of at least
+    ``min_identifier_chars``; seeds and assigned credentials count at any length.
     """
 
     min_specificity: float = 0.2
     min_support: int = 3
     min_confidence: float = 0.6
     hops: int | None = None
+    min_identifier_chars: int = 6
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """One row per row of ``docs``: doc_id and its sorted ``spans``, each with a kind, a start and an exclusive end.
 
     Spans of the base kinds always stay; secrets and discovered identifiers are added unless a base span holds them.
-    A null or empty text has no spans. Repeated rows stay repeated, and other columns are ignored.
+    A value is also found outside its telling contexts if most of its occurrences are in one, or if it looks random.
+    A null or empty text has no spans, and a text of any length is searched whole. Spans with one start are ordered by
+    kind. Repeated rows stay repeated, other columns are ignored, and an empty table gives no rows.
     """
-    scanned = _scan(docs)
+    scanned = _scan(docs, settings)
     found = scanned.select("key").join(_spans(docs, scanned, settings), "key", "left")
     return found.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
@@ -62,7 +66,7 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) ->
     A null text stays null, and an ``n_chars`` column is brought up to date where the text changes.
     """
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
-    found = _spans(docs, _scan(docs), settings).toDF(key, spans)
+    found = _spans(docs, _scan(docs, settings), settings).toDF(key, spans)
     text = replace_spans(F.col("text"), F.col(spans), lambda at: F.concat(F.lit("["), F.upper(at["kind"]), F.lit("]")))
     redacted = docs.withColumn(key, document_key()).join(found, key, "left").withColumn("text", text)
     if "n_chars" in docs.columns:
@@ -71,15 +75,17 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) ->
     return redacted.drop(key, spans)
 
 
-def bootstrap_identifiers(mentions: DataFrame, word_counts: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The (value, confidence) of every value, other than the seeds, that a trusted pattern stands beside.
+def bootstrap_identifiers(
+    mentions: DataFrame, word_counts: DataFrame, settings: Bootstrap
+) -> tuple[DataFrame, DataFrame]:
+    """The trusted (pattern, trust), and the (value, confidence) of every value but the seeds that they stand beside.
 
     ``mentions`` has value, is_seed, and the text before and after; ``word_counts`` has word and n_occurrences. The
     graph has one edge per pattern and distinct value, so copies of a document add no weight. Each hop is stored.
     """
     edges = _specific_edges(mentions, word_counts, settings)
     seeds = mentions.where("is_seed").select("value", F.lit(1.0).alias("confidence"))
-    found, n_found = seeds.limit(0), 0
+    trusted, found, n_found = edges.selectExpr("pattern", "0D AS trust").limit(0), seeds.limit(0), 0
     for _ in islice(count(), settings.hops):
         known = seeds.unionByName(found).groupBy("value").agg(F.max("confidence").alias("confidence"))
         scored = materialize(salted_lookup(edges, known, "value", ["pattern"], "left"))
@@ -92,29 +98,36 @@ def bootstrap_identifiers(mentions: DataFrame, word_counts: DataFrame, settings:
         n_before, n_found = n_found, found.count()
         if n_found == n_before:
             break
-    return found
+    return trusted.select("pattern", "trust"), found
 
 
-def _scan(docs: DataFrame) -> DataFrame:
-    """Each row's key, base spans and candidates; materialized."""
+def _scan(docs: DataFrame, settings: Bootstrap) -> DataFrame:
+    """Each row's key, base spans, assigned secrets and candidates; materialized."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return materialize(
-        docs.select(document_key().alias("key"), base_spans(text).alias("base"), candidates(text).alias("candidates"))
-    )
+    found = base_spans(text), assigned_secrets(text), candidates(text, settings.min_identifier_chars)
+    return materialize(docs.select(document_key(), *found).toDF("key", "base", "assigned", "candidates"))
 
 
-def _free_candidates(scanned: DataFrame) -> DataFrame:
-    """One row per candidate that no base span holds whole. The secrets among them are seeds.
+def _free_mentions(scanned: DataFrame) -> DataFrame:
+    """One row per assigned secret and candidate that no other span holds whole, and whether it ``is_secret`` there.
 
     Touching one is not enough to go: some digits of a key may pass for a card, and the rest of it would then leak.
     """
+    base, assigned = F.col("base"), F.col("assigned")
+    secrets = scanned.where(F.size(assigned) > 0).select("key", F.inline(_outside(assigned, base)))
+    others = _outside(_outside(F.col("candidates"), base), assigned)
+    tokens = scanned.where(F.size("candidates") > 0).select("key", F.inline(others))
+    by_form = tokens.withColumn("is_secret", is_secret(F.col("value")))
+    return secrets.withColumn("is_secret", F.lit(True)).unionByName(by_form)
+
 
-    def is_free(candidate: Column, covered_to: Column) -> Column:
-        return covered_to[_count_starting_before(F.col("base"), candidate["start"] + 1)] < candidate["end"]
+def _outside(matches: Column, spans: Column) -> Column:
+    """The matches that none of the sorted spans holds whole."""
 
-    free = let(reach(F.col("base"), "end"), lambda ends: F.filter("candidates", lambda one: is_free(one, ends)))
-    found = scanned.where(F.size("candidates") > 0).select("key", F.explode(free).alias("candidate"))
-    return found.select("key", "candidate.*", is_secret(F.col("candidate")).alias("is_seed"))
+    def is_free(match: Column, covered_to: Column) -> Column:
+        return covered_to[_count_starting_before(spans, match["start"] + 1)] < match["end"]
+
+    return let(reach(spans, "end"), lambda ends: F.filter(matches, lambda one: is_free(one, ends)))
 
 
 def _count_starting_before(spans: Column, position: Column) -> Column:
@@ -127,13 +140,18 @@ def _count_starting_before(spans: Column, position: Column) -> Column:
     return F.aggregate(F.sequence(F.length(F.bin(F.size(spans))) - 1, F.lit(0)), F.lit(0), advance)
 
 
-def _specific_edges(mentions: DataFrame, word_counts: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The distinct (pattern, value) of the patterns that are specific and widespread enough to be trusted at all."""
+def _each_pattern() -> Column:
+    """A mention's ``pattern`` for each slot; its word is empty where the slot has none."""
     patterns = (
         F.struct(F.lit(slot).alias("slot"), F.regexp_extract(F.lower(side), finder, 1).alias("word"))
         for slot, (side, finder) in _SLOTS.items()
     )
-    beside = mentions.select("value", F.explode(F.array(*patterns)).alias("pattern")).where("pattern.word != ''")
+    return F.explode(F.array(*patterns)).alias("pattern")
+
+
+def _specific_edges(mentions: DataFrame, word_counts: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The distinct (pattern, value) of the patterns that are specific and widespread enough to be trusted at all."""
+    beside = mentions.select("value", _each_pattern()).where("pattern.word != ''")
     edges = materialize(beside.groupBy("pattern", "value").agg(F.count("*").alias("n_mentions")))
     usage = edges.groupBy("pattern").agg(F.sum("n_mentions").alias("n_mentions"), F.count("*").alias("n_values"))
     widespread = usage.where(F.col("n_values") > settings.min_support).withColumn("word", F.col("pattern.word"))
@@ -143,15 +161,40 @@ def _specific_edges(mentions: DataFrame, word_counts: DataFrame, settings: Boots
     return materialize(salted_lookup(edges.drop("n_mentions"), specific.select("pattern"), "pattern", ["value"]))
 
 
+def _spreading(mentions: DataFrame, is_telling: str) -> DataFrame:
+    """The values that are personal data wherever they stand, and not only in their mentions that are telling.
+
+    Most of a value's mentions must be, so that one stray date after "token:" does not rewrite the corpus. Half are
+    enough for a value with a letter, and one for a value that looks random.
+    """
+    value, n_telling = F.col("value"), F.count_if(is_telling)
+    lead = 2 * n_telling - F.count("*")
+    spreads = (lead > 0) | (lead == 0) & value.rlike(r"\p{L}") | (n_telling > 0) & looks_random(value)
+    return materialize(mentions.groupBy("value").agg(spreads.alias("spreads")).where("spreads"))
+
+
+def _identifiers(tokens: DataFrame, trusted: DataFrame, discovered: DataFrame) -> DataFrame:
+    """The mentions of discovered values that stand beside a trusted pattern, and all of those that spread."""
+    reached = materialize(salted_lookup(tokens, discovered, "value", ["key", "start"]).select("*", _each_pattern()))
+    judged = salted_lookup(reached, trusted, "pattern", ["key", "start"], "left").groupBy("key", "value", *PLACE)
+    mentions = materialize(judged.agg((F.count("trust") > 0).alias("is_trusted")))
+    spread = salted_lookup(mentions, _spreading(mentions, "is_trusted"), "value", ["key", "start"], "left")
+    return spread.where("is_trusted OR spreads")
+
+
 def _spans(docs: DataFrame, scanned: DataFrame, settings: Bootstrap) -> DataFrame:
     """The key and sorted spans of each distinct document that has any."""
     words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("word"))
     word_counts = words.groupBy("word").agg(F.count("*").alias("n_occurrences"))
-    base, free = scanned.select("key", F.inline("base")), materialize(_free_candidates(scanned))
-    seeds = base.selectExpr("value", "before", "after", "true AS is_seed")
-    discovered = bootstrap_identifiers(seeds.unionByName(free.select(*seeds.columns)), word_counts, settings)
-    secrets = free.where("is_seed").select("value", F.lit("secret").alias("kind")).distinct()
-    kinds = secrets.unionByName(discovered.select("value", F.lit("identifier").alias("kind")))
-    added = salted_lookup(free, kinds, "value", ["key", "start"])
-    places = added.unionByName(base, allowMissingColumns=True)
+    base, free = scanned.select("key", F.inline("base")), materialize(_free_mentions(scanned))
+    secrets, tokens = _spreading(free, "is_secret"), free.where("NOT is_secret")
+    seeds = base.unionByName(secrets, True).selectExpr("value", "before", "after", "true AS is_seed")
+    mentions = seeds.unionByName(free.selectExpr("value", "before", "after", "false AS is_seed"))
+    added = {
+        "secret": free.where("is_secret").unionByName(salted_lookup(tokens, secrets, "value", ["key", "start"]), True),
+        "identifier": _identifiers(tokens, *bootstrap_identifiers(mentions, word_counts, settings)),
+    }
+    places = base.select("key", *PLACE, "kind")
+    for kind, rows in added.items():
+        places = places.unionByName(rows.select("key", *PLACE, F.lit(kind).alias("kind")))
     return places.groupBy("key").agg(F.sort_array(F.collect_set(span(F.struct(*PLACE), F.col("kind")))).alias("spans"))

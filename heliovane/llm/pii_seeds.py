@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 
 from heliovane.llm.spans import PLACE, find_matches, let
 
-MIN_IDENTIFIER_CHARS = 6
-
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # A token of letters, digits and inner separators that no word of prose looks like.
 _IDENTIFIER = (
     r"(?<![\p{L}\p{N}_@./+-])(?=[\p{L}./+-]*+[\p{N}_@]|[A-Z]{20})[\p{L}\p{N}_@]++(?:[./+-][\p{L}\p{N}_@]++)*+"
 )
-# The published prefixes of access keys, and the words that a credential is assigned to.
+# The published prefixes of access keys.
 _ACCESS_KEY = r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{20,}|xox[abprs]-[\w-]{10,}|sk[-_][\w-]{20,})$"
-_ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api[_-]?key)["']?[ \t]*[=:][ \t]*["']?\z"""
+# How the name of a credential ends. A plain "secret:" or "token:" that a sentence follows is prose.
+_CREDENTIAL = r"(?i)(?=[apst])(?:pass(?:word|wd|phrase)|pwd|secret|token|(?:access|api|auth|private|secret)[_ -]?key)"
+_NOT_PROSE = r"(?!(?<=\bsecret|\btoken): ++\p{L}++,? ++\p{L})"
+_ASSIGNED_TO = rf"""{_CREDENTIAL}{_NOT_PROSE}["']?[ \t]*+(?::=|=>|[=:](?![=:>]))[ \t]*+"""
+# Up to the closing quote, or without one up to white space.
+_ASSIGNED_VALUE = r"""(?:"(?:[^"\\\n]++|\\.)++(?=")|'(?:[^'\\\n]++|\\.)++(?=')|["']?[^\s"']\S*+)"""
+# An unbroken run of twelve or more letters and digits, with some of each.
+_RANDOM_RUN = r"(?<![A-Za-z0-9])(?=[0-9]*+[A-Za-z])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12}"
 
 
 class Kind(NamedTuple):
@@ -83,16 +88,41 @@ def base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*map(of, BASE_KINDS)))
 
 
-def candidates(text: Column) -> Column:
+def candidates(text: Column, min_chars: int) -> Column:
     """The matches of tokens that might identify someone: long enough, and with a digit, an underscore or an at sign."""
-    return F.filter(find_matches(text, _IDENTIFIER), lambda match: F.length(match["value"]) >= MIN_IDENTIFIER_CHARS)
+    return F.filter(find_matches(text, _IDENTIFIER), lambda match: F.length(match["value"]) >= min_chars)
+
+
+def assigned_secrets(text: Column) -> Column:
+    """The matches of whole values, of any length and any characters, that are assigned to a name like DB_PASSWORD."""
+
+    def value_of(assignment: Column, name: Column) -> Column:
+        moved = {
+            "start": assignment["start"] + F.length(name),
+            "byte_start": assignment["byte_start"] + F.octet_length(name),
+            "value": F.substr(assignment["value"], F.length(name) + 1),
+            "before": F.concat(assignment["before"], name),
+        }
+        fields = (*PLACE, "value", "before", "after")
+        return F.struct(*(moved.get(field, assignment[field]).alias(field) for field in fields))
+
+    def trimmed(assignment: Column) -> Column:
+        name = F.regexp_extract(assignment["value"], f"""^{_ASSIGNED_TO}["']?""", 0)
+        return let(name, lambda found: value_of(assignment, found))
+
+    values = F.transform(find_matches(text, _ASSIGNED_TO + _ASSIGNED_VALUE), trimmed)
+    return F.when(text.contains("=") | text.contains(":"), values).otherwise(F.array())
+
+
+def looks_random(value: Column) -> Column:
+    """Whether a value is unlike any word, number or date, so that it can hardly occur elsewhere by chance."""
+    return value.rlike(_RANDOM_RUN)
 
 
-def is_secret(candidate: Column) -> Column:
-    """Whether a candidate has the form of an access key, or is assigned to a word such as "password".
+def is_secret(value: Column) -> Column:
+    """Whether a candidate has the form of an access key.
 
     So is a card number that the base rule lost by reading on into the digits beside it, such as its expiry date.
     """
-    value = candidate["value"]
     is_card = F.coalesce(F.when(value.rlike("^[0-9-]+$"), _is_card(value)), F.lit(False))
-    return value.rlike(_ACCESS_KEY) | candidate["before"].rlike(_ASSIGNMENT) | is_card
+    return value.rlike(_ACCESS_KEY) | is_card

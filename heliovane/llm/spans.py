@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTEXT_CHARS = 64
+# A match keeps this many spaces of context on either side: more than two words and their separators can hold.
+CONTEXT_SPACES = 13
 PLACE = ("start", "end", "byte_start", "byte_end")
 
 
@@ -32,8 +33,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def find_matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match the empty string.
 
-    Each is a struct of its ``value``, its ``PLACE`` in code points and in UTF-8 bytes with exclusive ends, and up to
-    ``CONTEXT_CHARS`` characters ``before`` and ``after`` it that belong to no other match.
+    Each is a struct of its ``value``, its ``PLACE`` in code points and in UTF-8 bytes with exclusive ends, and the
+    whole words ``before`` and ``after`` it, of any length, that belong to no other match.
     """
 
     def locate(found: Column, gaps: Column) -> Column:
@@ -47,8 +48,8 @@ def find_matches(text: Column, pattern: str) -> Column:
                 (stops[1][at] - F.octet_length(value)).alias("byte_start"),
                 stops[1][at].alias("byte_end"),
                 value.alias("value"),
-                F.right(gaps[at], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[at + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+                F.substring_index(gaps[at], " ", -CONTEXT_SPACES).alias("before"),
+                F.substring_index(gaps[at + 1], " ", CONTEXT_SPACES).alias("after"),
             )
 
         both = F.array(ends(F.length), ends(F.octet_length))
