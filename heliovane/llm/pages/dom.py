@@ -20,7 +20,8 @@ _CUE = re.compile(
     "©|rights reserved|cookie|privacy|subscribe|newsletter|advertis|sponsored|comment|reply|share this|log in"
 )
 _LEGAL_LINE = re.compile(r"\s*+(?:©|(?:copyright|\(c\))\s*+(?:©|\(c\)|[0-9]{4}))", re.IGNORECASE)
-_CUE_CHARS = 200
+# A slash that ends an unquoted value, as in src=/js/, is part of that value.
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 # Python refuses to read a number of thousands of digits, and any of more than seven is no character anyway.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -65,7 +66,7 @@ class Page:
                 self._end_tag(tag.lower())
             elif tag:
                 self._start_tag(tag := tag.lower(), attributes)
-                if tag in _ENDS and not attributes.endswith("/"):
+                if tag in _ENDS and (tag in ("script", "style") or not _SELF_CLOSING.search(attributes)):
                     position = _ENDS[tag].search(html, position).end()
         self._text(html[position:])
         self._close_from(0)
@@ -96,7 +97,7 @@ class Page:
             self._tallies[_LINK_CHARS] += size * in_link
             self._tallies[_MAIN_CHARS] += size * is_main
             self._tallies[_MARKS] += text.count(".") + text.count(",")
-            self._tallies[_CUES] += size < _CUE_CHARS and bool(_CUE.search(text.lower()))
+            self._tallies[_CUES] += bool(_CUE.search(text.lower()))
             self._tallies[_LEGAL_LINES] += bool(_LEGAL_LINE.match(text))
         self.pieces.append(text)
 

@@ -42,7 +42,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
     Character references are decoded, blocks follow in page order, and each run of white space is one space. A null or
     empty page, or one without main text, gives an empty text. Repeated rows stay repeated, and other columns pass
-    through unless they are named text or n_chars. Nothing is shuffled.
+    through unless they are named text or n_chars. A page of any size or depth is read whole, and an empty table gives
+    no rows. Nothing is shuffled.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
@@ -63,7 +64,8 @@ def decode_tree(parents: list[int], log_odds: list[float]) -> list[bool]:
 
     A chosen node's parent must be chosen, and a chosen node with children must have a chosen child. Parents come
     before their children, and node 0 is the root. One pass up finds what choosing each subtree is worth at best, and
-    one pass down makes the choices.
+    one pass down makes the choices. A subtree worth exactly nothing is left out, and of equal children the first counts
+    as the best.
     """
     worth = list(log_odds)
     best_child: list[int | None] = [None] * len(parents)

@@ -19,13 +19,14 @@ class Forest:
         looks: dict[tuple[str, str], int] = {}
         rows = [
             (
-                *(node.parent, node.end, node.depth, _KIND_OF.get(node.tag, -1), node.traits.hints),
+                *(node.parent, node.end, node.depth, _KIND_OF.get(node.tag, -1), node.traits.hints, node.traits.faint),
                 *(looks.setdefault((node.tag, node.traits.classes), len(looks)), *node.before, *node.after),
             )
             for page in pages
             for node in page.nodes
         ]
-        (parent, end, self.depth, self.kind, self.hints, self.look), tallies = np.split(np.array(rows).T, [6])
+        shape, tallies = np.split(np.array(rows).T, [7])
+        parent, end, self.depth, self.kind, self.hints, self.faint, self.look = shape
         self.starts = offsets(sizes)
         self.own, self.root = np.arange(len(rows)), np.repeat(self.starts[:-1], sizes)
         self.parent, self.end = parent + self.root, end + self.root
@@ -93,6 +94,7 @@ class Forest:
         in_clutter = self._within(clutter & ~(above_headline & self._is("title")[headline]))
         repeated = (self._lookalikes() > 1) & ~self.is_leaf & self._is("division", "item")
         weight = np.where(in_clutter, 0.01, 1) * np.where(self._within(repeated & ~above_headline), 0.3, 1)
+        weight *= np.where(self._within((self.faint > 0) & ~above_headline), 0.2, 1)
         weight *= 1 + self._within(content) + 20 * self._within(article & above_headline)
         body = self._of_children(self.prose * self.is_leaf * weight)
         core = self._best(body * (1 + above_headline + above_headline[self.parent]))
@@ -101,7 +103,14 @@ class Forest:
         branch = self._nearest((above_core | above_headline)[self.parent])
         marked = self._nearest(clutter)
         holds_article = offsets(article & ~in_clutter)[self.end] > offsets(article & ~in_clutter)[self.own]
+        doubted = self._nearest((self.faint > 0) & ~above_headline & ~above_core)
+        doubts = self.faint[doubted]
         return [
+            doubts > 0,
+            *(doubts & markup.hint_mask(hint) > 0 for hint in ("advert", "comment", "footer", "notice")),
+            (doubts > 0) * self.link_share[doubted],
+            (doubts > 0) & ~self._within(content),
+            (doubts > 0) * (self.kind[np.minimum(doubted + 1, self.end[doubted] - 1)] + 2),
             in_clutter,
             clutter[marked],
             clutter[marked] & ~above_core[marked],

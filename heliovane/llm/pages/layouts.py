@@ -32,6 +32,9 @@ _REGIONS = {
 # How likely a region is to have its own tag, and whether class names mean anything.
 _STYLES = ((1, True), (1, True), (0.5, True), (0, True), (0, True), (1, False), (0.5, False), (0, False), (0, False))
 _WRAPPERS = "page wrap container row layout inner with-sidebar has-nav content-sidebar-wrap".split()
+# Words that name furniture, but also occur in topics and style names within an article.
+_AMBIGUOUS = """search form social share follow tags related popular more side rail hidden legal bottom top head brand
+    menu tabs skip notice alert dialog response feedback thread discussion ad""".split()
 _BLOCK = re.compile("<(?!/?a[ >])")
 _FILLER = ("an", "and", "word", "other", "filler", "anything", "end,")
 _CUES = ("©", "All rights reserved.", "We use cookies.", "Subscribe", "Advertisement", "Reply", "Comments", "Log in")
@@ -99,7 +102,10 @@ class Layout:
             heading = "<h2>{}</h2>" if self._chance(0.7) else ""
             sections = (heading.format(self._words(4)) + blocks(self._count(2)) for _ in range(1 + self._count(2)))
             between = self._some(self._advert) if self._named else ""
-            body = body * self._chance(0.5) + between.join(f"<{tag}>{section}</{tag}>" for section in sections)
+            wrapped = (f"<{tag}{self._misleading(0.4)}>{section}</{tag}>" for section in sections)
+            body = body * self._chance(0.5) + between.join(wrapped)
+        if self._chance(0.08):
+            body = f"<div{self._misleading(1)}>{body}</div>"
         if self._chance(0.25):
             body = f"<div{self._name('entry-content text article-body')}>{body}</div>"
         return body
@@ -143,8 +149,10 @@ class Layout:
         cells = "".join(f"<td>{self._words(2)}</td>" for _ in range(self._count(3)))
         return self._random.choice(
             [
-                f"<h2>{self._words(4)}</h2>",
-                f"<h3>{self._words(4)}</h3>",
+                f"<h2{self._misleading(0.4)}>{self._words(4)}</h2>",
+                f"<h3{self._misleading(0.4)}>{self._words(4)}</h3>",
+                f"<p{self._misleading(1)}>{self._prose(30)}</p>",
+                f"<section{self._misleading(1)}><h2>{self._words(3)}</h2><p>{self._prose(40)}</p></section>",
                 f"<ul>{self._several(lambda: f'<li>{self._prose(7)}</li>', 4)}</ul>",
                 f"<blockquote><p>{self._prose(20)}</p></blockquote>",
                 f"<pre>{self._words(15)}</pre>",
@@ -216,6 +224,8 @@ class Layout:
         recognisable = self._named or inner.startswith(("<a", *_CUES))
         if label == "no" and kind != "main" and recognisable and not _BLOCK.search(inner) and self._chance(0.3):
             tag = "p"
+        if self._chance(0.12):
+            names = " ".join(f"vendor-{name}" for name in names.split())
         return f"<{tag} data-main={label}{self._name(names)}>{inner}</{tag}>"
 
     def _wrapped(self, inner: str) -> str:
@@ -228,6 +238,10 @@ class Layout:
             return f" class={self._random.choice(names.split())}"
         return f" class=x{self._random.randrange(1000)}" * (self._busy != 0.4)
 
+    def _misleading(self, share: float) -> str:
+        """At times, a name for a part of the article that has a word in common with furniture."""
+        return f" id=topic-{self._random.choice(_AMBIGUOUS)}" * self._chance(share)
+
     def _some(self, *parts: Callable[[], str], share: float = 1.0) -> str:
         return "".join(part() for part in self._random.sample(parts, len(parts)) if self._chance(share * self._busy))
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 
@@ -67,7 +69,17 @@ HINTS = {
     "hidden": "hidden|sr",
 }
 
-_HINT_PATTERNS = [re.compile(rf"\b(?:{words})\b") for words in HINTS.values()]
+# Words that only say where or in what shape something is, and so leave a name such as "left-sidebar-box" its meaning.
+QUALIFIERS = _tags(
+    """area articles bar block box buttons col column container desktop global icons inline inner item items left link
+    links list mobile only outer page panel posts primary reader region right secondary section site slot sticky stories
+    unit user visually wrap wrapper"""
+)
+# These are controls only as tags. As names they are as likely to mean a caption or a style.
+_CONTROL_TAGS = _tags("label select")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+
+_HINT_PATTERNS = [re.compile(words) for words in HINTS.values()]
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -81,12 +93,18 @@ def hint_mask(*names: str) -> int:
 CLUTTER = hint_mask("menu", "footer", "sidebar", "advert", "notice", "comment", "social", "form", "hidden")
 # Within a sentence, names such as "comment" or "more" are as likely to be styling as to mark clutter.
 INLINE_CLUTTER = hint_mask("menu", "advert", "notice", "social", "form", "hidden")
+_FURNITURE = CLUTTER | hint_mask("header")
 
 
 class Traits(NamedTuple):
-    """An element's hints as bits, its class names, and its ``data-main`` label if it has one."""
+    """An element's hints as bits, its class names, and its ``data-main`` label if it has one.
+
+    A name is a hint of furniture only as a whole. One word of "binary-search" or "acme-sidebar" is a ``faint`` hint,
+    which the model has to weigh against the node's place and contents.
+    """
 
     hints: int
+    faint: int
     classes: str
     is_main: bool | None
 
@@ -94,9 +112,20 @@ class Traits(NamedTuple):
 def read_traits(tag: str, attributes: str) -> Traits:
     """The traits of an element, from its tag name and the text of its attributes."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role", "itemprop", "aria-label"))])
-    if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
-        names += " hidden"
-    words = " ".join(_NAME_PART.findall(names)).lower()
-    hints = sum(1 << bit for bit, pattern in enumerate(_HINT_PATTERNS) if pattern.search(words))
-    return Traits(hints, values.get("class", ""), values["data-main"] != "no" if "data-main" in values else None)
+    names = [(origin, name) for origin in _NAMING_ATTRIBUTES for name in values.get(origin, "").split()]
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    hints, faint = hint_mask("hidden") * bool(is_hidden), 0
+    for origin, name in [("tag", tag), *names, ("aria-label", values.get("aria-label", ""))]:
+        words = {word: _hints_of(word) for word in map(str.lower, _NAME_PART.findall(name))}
+        found = reduce(or_, words.values(), 0)
+        # The id of a heading is an anchor that repeats its topic.
+        is_topic = origin == "id" and tag in KINDS["title"] | KINDS["heading"]
+        is_whole = all(bits or word in QUALIFIERS for word, bits in words.items())
+        is_sure = is_whole and not is_topic and (origin == "tag" or _CONTROL_TAGS.isdisjoint(words))
+        doubtful = 0 if is_sure else found & _FURNITURE
+        hints, faint = hints | found & ~doubtful, faint | doubtful
+    return Traits(hints, faint, values.get("class", ""), values["data-main"] != "no" if "data-main" in values else None)
+
+
+def _hints_of(word: str) -> int:
+    return sum(1 << bit for bit, pattern in enumerate(_HINT_PATTERNS) if pattern.fullmatch(word))

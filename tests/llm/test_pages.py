@@ -85,6 +85,20 @@ def test_an_article_keeps_its_licence_and_its_unpunctuated_paragraphs(spark, mod
     assert not found.where("text != expected").collect()
 
 
+def test_a_word_of_a_name_removes_nothing_from_an_article(spark, model):
+    section = f"<h2>A heading</h2><p>{TWO}</p>"
+    bodies = [f'<div class="{name}"><p>{ONE}</p><p>{TWO}</p></div>' for name in ("overflow-hidden", "long-form rich")]
+    topics = ("binary-search", "social-history", "legalBackground", "market_share", "immune-response")
+    bodies += [f'<p>{ONE}</p><section id="{name}">{section}</section><p>{THREE}</p>' for name in topics]
+    bodies += [f'<p>{ONE}</p><h2 id="{name}">Heading</h2><p>{TWO}</p>' for name in ("related-work", "discussion")]
+    bodies += [f'<p>{ONE} <span class="label">Figure 2</span> {TWO}</p>']
+    articles = [f"<main><article><h1>{TITLE}</h1>{body}</article></main>" for body in bodies]
+    around = f'<nav><ul>{LINKS}</ul></nav>{{}}<div class="acme-sidebar"><p>{BLURB}</p></div>'
+    rows = [(all_text(one), around.format(one), body) for one, body in zip(articles, bodies)]
+    found = extract_main_text(spark.createDataFrame(rows, "expected string, html string, body string"), model)
+    assert not [re.findall('"(.*?)"', row.body) for row in found.where("text != expected").collect()]
+
+
 def test_nodes_of_held_out_layouts(spark, model):
     forest = Forest(parse_pages([row.html for row in labelled_layouts(spark, 300, first_seed=10**6).collect()]))
     assert np.mean((model.log_odds(forest.features()) > 0) == forest.labels()) > 0.98
@@ -112,8 +126,9 @@ def test_odd_pages(spark, model):
         ("<title>no</title><SCRIPT>'</p>'</SCRIPT ><style>p{}</style>yes<script>never closed", "yes"),
         ("<ul><li>a<li>b<ul><li>c</ul></ul>d</p>e</div></span>f", "a b c d e f"),
         ("<b><p>bold</b>still</p><table><tr><td>1<td>2<tr><td>3</table>", "boldstill 1 2 3"),
+        ("a<script src=/js/>track(1, 2);</script>b<style />p{}</style>c<svg/>d<iframe src=/x/>no</iframe>", "abcd"),
     ],
-    ids=["blocks", "references", "brackets", "unrendered", "implied ends", "misnested"],
+    ids=["blocks", "references", "brackets", "unrendered", "implied ends", "misnested", "slashes"],
 )
 def test_parsing(markup, text):
     assert all_text(markup) == text
@@ -130,6 +145,12 @@ def test_decoding_finds_the_best_choice_without_contradictions():
         assert tuple(decode_tree(parents, log_odds)) == max(allowed, key=lambda choice: np.dot(choice, log_odds))
 
 
+def test_ties_in_decoding():
+    assert decode_tree([0, 0, 0], [3.0, -1.0, -1.0]) == [True, True, False]
+    assert decode_tree([0, 0, 0], [1.0, 1.0, 0.0]) == [True, True, False]
+    assert decode_tree([0, 0], [1.0, -1.0]) == [False, False]
+
+
 def test_boosting_learns_an_interaction():
     rows = np.random.default_rng(0).random((6000, 4)).astype(np.float32)
     labels = (rows[:, 0] > 0.5) ^ (rows[:, 2] > 0.25)
