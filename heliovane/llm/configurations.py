@@ -10,50 +10,74 @@ import math
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
-# A step takes only configurations worth this share of the best one found with it.
+# A step takes only configurations worth this share of the best one of all.
 _NEAR_BEST = 0.99
 # How much more per token the longest pieces are worth at the start.
 _LONG_PREMIUM = 0.1
 
 
-def plan_sequences(demand: Mapping[int, int], capacity: int) -> Counter[Configuration]:
-    """How many sequences to build of each configuration, so that every length is held exactly ``demand`` times."""
+@dataclass(frozen=True)
+class Effort:
+    """How hard the planner works; any values give a complete, valid plan.
+
+    The relaxation takes about ``steps`` steps at ``learning_rate``. Each exact pricing is joined by cheap offers from
+    groups of ``group_size`` lengths. The loosest sequences are repacked by a search of up to ``exact_states`` states.
+    """
+
+    steps: int = 2000
+    learning_rate: float = 0.01
+    group_size: int = 48
+    exact_states: int = 20_000
+
+
+def plan_sequences(demand: Mapping[int, int], capacity: int, effort: Effort = Effort()) -> Counter[Configuration]:
+    """How many sequences to build of each configuration, so that every length is held exactly ``demand`` times.
+
+    The plan is never longer than that of best-fit decreasing, and for a small demand it is the shortest there is.
+    """
     if any(not 0 < length <= capacity for length in demand):
         raise ValueError(f"Lengths must lie between 1 and {capacity}.")
-    return round_solution(solve_relaxation(demand, capacity), demand, capacity)
+    rounded = round_solution(solve_relaxation(demand, capacity, effort), demand, capacity)
+    return repack_loosest(rounded, capacity, effort.exact_states)
 
 
-def solve_relaxation(
-    demand: Mapping[int, int], capacity: int, steps: int = 2000, learning_rate: float = 0.01, group_size: int = 48
-) -> dict[Configuration, float]:
+def solve_relaxation(demand: Mapping[int, int], capacity: int, effort: Effort = Effort()) -> dict[Configuration, float]:
     """Fractional uses of configurations that cover the demand, by multiplicative weights.
 
     Every length has a price. Each step uses the most valuable configuration a little, and multiplies down the price
     of each length in it according to the share of its demand that this covered; a covered length drops out (Young,
     "Sequential and Parallel Algorithms for Mixed Packing and Covering", 2001). Prices start a little more than
-    proportional to length, since long pieces are the hard ones to place. The open lengths are dealt into groups of
-    about ``group_size``, whose knapsacks together cost as much as one over all of them but yield a step each.
+    proportional to length, since long pieces are the hard ones to place. One knapsack over all open lengths finds
+    the best configuration. Knapsacks over small groups of them cost as much together, and yield further steps wherever
+    they come close to that best value, which falling prices cannot raise.
     """
     lengths = np.array(sorted(demand), dtype=np.int64)
     wanted = np.array([demand[length] for length in lengths], dtype=np.float64)
     missing, prices = wanted.copy(), lengths * (1 + _LONG_PREMIUM * lengths / capacity)
-    per_step = wanted * min(len(lengths) / np.clip(wanted.sum(), 1, steps), 1.0)
+    per_step = wanted * min(len(lengths) / np.clip(wanted.sum(), 1, effort.steps), 1.0)
     uses: dict[Configuration, float] = Counter()
     random = np.random.default_rng(0)
     while len(still_open := np.flatnonzero(missing > 1e-9 * wanted)):
-        groups = np.array_split(random.permutation(still_open), max(len(still_open) // group_size, 1))
-        offers = [best_knapsack(lengths[group], prices[group], np.ceil(missing[group]), capacity) for group in groups]
-        values = np.array([copies @ prices[group] for group, copies in zip(groups, offers)])
-        for offer in np.flatnonzero(values >= _NEAR_BEST * values.max()):
-            held, copies = groups[offer][offers[offer] > 0], offers[offer][offers[offer] > 0]
+        groups, best = [still_open], None
+        if (n_groups := len(still_open) // effort.group_size) > 1:
+            groups += np.array_split(random.permutation(still_open), n_groups)
+        for group in groups:
+            limits = np.ceil(missing[group] - 1e-9 * wanted[group]).clip(0)
+            offer = best_knapsack(lengths[group], prices[group], limits, capacity)
+            best = best or offer @ prices[group]
+            if offer @ prices[group] < _NEAR_BEST * best:
+                continue
+            held, copies = group[offer > 0], offer[offer > 0]
             amount = min(max((per_step[held] / copies).min(), 1.0), (missing[held] / copies).min())
             missing[held] -= amount * copies
-            prices[held] *= (1 - learning_rate) ** (amount * copies / per_step[held])
+            prices[held] *= (1 - effort.learning_rate) ** (amount * copies / per_step[held])
             uses[tuple(sorted(np.repeat(lengths[held], copies).tolist(), reverse=True))] += amount
     return uses
 
@@ -85,7 +109,7 @@ def round_solution(
     """Round the uses down, and give the pieces that this leaves over their best fit.
 
     The solution is approximate, and its loosest configurations are made of whatever was still open at the end. So
-    the rounding also tries leaving a share of those over, and the plan with the fewest sequences is taken.
+    the rounding also tries leaving a share of those over, up to all of them, and takes the shortest plan.
     """
     fullest_first = sorted(uses.items(), key=lambda use: -sum(use[0]))
     progress = np.cumsum([amount for _, amount in fullest_first])
@@ -100,7 +124,36 @@ def round_solution(
                 left.subtract({length: n * count for length, n in copies.items()})
         return best_fit(plan, +left, capacity)
 
-    return min((rounded(share) for share in (1.0, 0.98, 0.9, 0.75, 0.5)), key=Counter.total)
+    return min((rounded(share) for share in (1.0, 0.98, 0.9, 0.75, 0.5, 0.0)), key=Counter.total)
+
+
+def repack_loosest(plan: Counter[Configuration], capacity: int, max_states: int) -> Counter[Configuration]:
+    """The plan with its loosest sequences packed optimally: as many as have at most ``max_states`` sub-multisets."""
+    pieces, taken = Counter(), Counter()
+    for configuration in (one for one in sorted(plan, key=sum) for _ in range(plan[one])):
+        more = pieces + Counter(configuration)
+        if math.prod(count + 1 for count in more.values()) > max_states:
+            break
+        pieces, taken[configuration] = more, taken[configuration] + 1
+    return plan - taken + _fewest_sequences(pieces, capacity)
+
+
+def _fewest_sequences(pieces: Counter[int], capacity: int) -> Counter[Configuration]:
+    """A dynamic program over sub-multisets, each with its fewest sequences and then the emptiest last one."""
+    best = {}
+    for held in product(*(range(count + 1) for count in pieces.values())):
+        ways = []
+        for at, length in enumerate(pieces):
+            if held[at]:
+                n_sequences, fill, *_ = best[before := (*held[:at], held[at] - 1, *held[at + 1 :])]
+                reached = (n_sequences, fill + length) if fill + length <= capacity else (n_sequences + 1, length)
+                ways.append((*reached, length, before))
+        best[held] = min(ways, default=(0, capacity, None, None))
+    sequences = [[] for _ in range(best[held][0])]
+    while any(held):
+        n_sequences, _, length, held = best[held]
+        sequences[n_sequences - 1].append(length)
+    return Counter(tuple(sorted(sequence, reverse=True)) for sequence in sequences)
 
 
 def best_fit(plan: Mapping[Configuration, int], demand: Mapping[int, int], capacity: int) -> Counter[Configuration]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliovane.llm.configurations import Configuration, plan_sequences
+from heliovane.llm.configurations import Configuration, Effort, plan_sequences
 from heliovane.llm.frames import number_rows, unused_name
 from heliovane.llm.texts import TOKEN_ID, map_texts
 from heliovane.llm.word_encoder import WordEncoder
@@ -49,17 +49,17 @@ def cut_documents(
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, effort: Effort = Effort()) -> DataFrame:
     """Give every row of ``pieces`` (doc_id, piece, length, and any more) a ``sequence_id`` and an ``offset`` in it.
 
     Only the histogram of lengths is collected, at most ``capacity`` rows. The plan returns as runs of slots,
     whose number also depends on the capacity alone, and the n-th piece of a length takes that length's n-th slot.
     Pieces of one length are numbered by id, across tasks; repeated rows each get a place. Columns that are already
-    named sequence_id or offset are replaced.
+    named sequence_id or offset are replaced, and an empty table gives no rows.
     """
     row = unused_name(pieces, "row")
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
-    plan = plan_sequences(dict(stored.groupBy("length").count().collect()), capacity)
+    plan = plan_sequences(dict(stored.groupBy("length").count().collect()), capacity, effort)
     runs = np.array(list(_slot_runs(plan)), dtype=np.int64).reshape(-1, len(_SLOT_COLUMNS))
     slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, runs.T))))
 

@@ -93,3 +93,23 @@ def test_the_program_reaches_the_optimum_where_best_fit_alone_is_far_off():
     demand = {510: 600, 270: 600, 260: 600, 230: 1200}
     assert sum(solve_relaxation(demand, 1000).values()) == pytest.approx(900, rel=0.01)
     assert plan_sequences(demand, 1000).total() == 900 and best_fit({}, demand, 1000).total() == 1100
+
+
+def fewest_by_brute_force(lengths, capacity, fills=()):
+    if not lengths:
+        return len(fills)
+    (first, *rest), places = lengths, enumerate([*fills, 0])
+    choices = ((*fills[:at], fill + first, *fills[at + 1 :]) for at, fill in places if fill + first <= capacity)
+    return min(fewest_by_brute_force(rest, capacity, choice) for choice in choices)
+
+
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.lists(st.integers(3, 20), max_size=9))
+def test_small_plans_are_the_shortest_of_all(lengths):
+    assert plan_sequences(Counter(lengths), 30).total() == fewest_by_brute_force(lengths, 30)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_plan_never_loses_to_best_fit_alone(seed):
+    demand = Counter(np.random.default_rng(seed).integers(1, 301, 3000).tolist())
+    assert plan_sequences(demand, 300).total() <= best_fit({}, demand, 300).total()
