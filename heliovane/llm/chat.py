@@ -20,7 +20,8 @@ from heliovane.session import materialize
 MESSAGE_START, MESSAGE_END, PARAGRAPH = "<|im_start|>", "<|im_end|>\n", "\n\n"
 
 _RESULT = (
-    "conv_id long, part long, text string, roles array<string>, assistant_spans array<struct<start: int, end: int>>, "
+    "conv_id long, part long, n_parts long, text string, roles array<string>, "
+    "assistant_spans array<struct<start: int, end: int>>, "
     "n_turns int, n_merged int, n_relabelled int, n_inserted int, repair_cost double"
 )
 _ROWS_AT_ONCE = 256
@@ -33,14 +34,17 @@ def format_conversations(turns: DataFrame, costs: RepairCosts = RepairCosts(), p
     two assistant messages, and ends with the assistant. A turn may be merged into the message before it or given
     another role, and empty messages may be inserted; no text is dropped.
 
-    Returns conv_id, part, the rendered text, the roles of the messages that start in it, ``assistant_spans`` (where
-    the assistant's own words are, in code points, for the loss mask), and the counts and cost of the edits. A
-    conversation of over ``part_turns`` turns comes in several parts, whose texts in order are the whole rendering;
-    it is repaired as a whole, but no task ever holds more than a part.
+    Returns conv_id, part, n_parts, the rendered text, the roles of the messages that start in it, ``assistant_spans``
+    (where the assistant's own words are, in code points, for the loss mask), and the counts and cost of the edits. A
+    row is a run of up to ``part_turns`` turns. It is a whole conversation where ``n_parts`` is 1; otherwise it may
+    begin or end inside a message, and the parts' texts in order are the whole rendering. A conversation is always
+    repaired as a whole, but no task ever holds more than a part.
 
     Turns are ordered by number, nulls last, then by role and text. Repeated rows count once, and rows without a
     conv_id belong to no conversation and are left out. A null text is empty, a null or unknown role gets the role that
-    fits, and message markers within a text are broken up by a space. Other columns are ignored.
+    fits, and message markers within a text are broken up by a space. Other columns are ignored. Of equally cheap
+    repairs, the one whose last differing turn has the earlier of the roles system, user, assistant and tool wins. Texts
+    of any length stay whole, and an empty table gives no rows.
     """
     if part_turns < 2:
         raise ValueError("part_turns must be at least 2")
@@ -68,7 +72,7 @@ def _whole_conversations(rows: DataFrame) -> DataFrame:
     """Each conversation as one part, after a single shuffle."""
     ordered = F.sort_array(F.collect_set(F.struct("order", "role", "text")))
     members = F.transform(ordered, lambda turn: turn.dropFields("order")).alias("members")
-    return _unconstrained(rows.groupBy("conv_id").agg(members).withColumn("part", F.lit(0).cast("long")))
+    return _unconstrained(rows.groupBy("conv_id").agg(members).selectExpr("*", "0L AS part", "1L AS n_parts"))
 
 
 def _in_parts(rows: DataFrame, n_parts: int, part_turns: int, automaton: TurnAutomaton) -> DataFrame:
@@ -78,7 +82,9 @@ def _in_parts(rows: DataFrame, n_parts: int, part_turns: int, automaton: TurnAut
     prices = _price(roles, lambda turn: automaton.turn_costs[role_code(turn["role"])])
     parts = _gather(numbered, "position", part_turns, "role", "text")
     parts = parts.withColumn("members", F.transform("members", lambda turn: turn.dropFields("position")))
-    return parts.join(_border_states(prices, n_parts, part_turns, automaton), ["conv_id", "part"])
+    key, sizes = ["conv_id", "part"], prices.groupBy("conv_id").agg(F.count("*").alias("n_parts"))
+    counted = salted_lookup(prices.select(*key), sizes, "conv_id", ["part"])
+    return parts.join(_border_states(prices, n_parts, part_turns, automaton), key).join(counted, key)
 
 
 def _gather(rows: DataFrame, position: str, size: int, *fields: str) -> DataFrame:
@@ -142,6 +148,7 @@ def _render(part: dict, automaton: TurnAutomaton) -> dict:
     return {
         "conv_id": part["conv_id"],
         "part": part["part"],
+        "n_parts": part["n_parts"],
         "text": "".join(transcript.pieces),
         "roles": transcript.roles,
         "assistant_spans": transcript.spans,

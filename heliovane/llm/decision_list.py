@@ -63,6 +63,7 @@ def learn_decision_list(
     A rule grows by information gain on two thirds of the rows still uncovered and is pruned on the other third.
     Learning ends with the first rule that is less than ``min_precision`` right, covers fewer than ``min_support``
     flagged rows, or takes more bits to state than it saves on the labels, which is the mark of label noise.
+    Of tests with equal gain, the one in the widest gap between values wins, and then that on the first statistic.
     """
     rules: list[Rule] = []
     uncovered = np.argsort(~flagged, kind="stable")

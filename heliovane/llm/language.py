@@ -17,7 +17,6 @@ from heliovane.session import materialize
 UNDETERMINED = "und"
 GRAM_ORDERS = 3
 FEATURE_BITS = 16
-MAX_LANGUAGES = 256
 
 _DIMENSIONS = 1 << FEATURE_BITS
 _MIXER = np.uint32(0x9E3779B1)
@@ -56,19 +55,21 @@ class LanguageModel:
         return map_texts(text, work, "lang_pred string, score double, rejected boolean")
 
 
-def fit_language_model(docs: DataFrame, per_language: int = 2000, clusters: int = 4) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, per_language: int = 2000, clusters: int = 4, max_languages: int = 256
+) -> LanguageModel:
     """Cluster each language's documents (doc_id, text, lang) into at most ``clusters`` centroids.
 
     Document frequencies count every labelled row. The centroids are fitted on a sample: the ``per_language`` distinct
-    ids of each language with the smallest hashes, read whole. That and ``MAX_LANGUAGES`` bound the broadcast ids, the
-    task that clusters a language and the collected centroids. Rows with a null id, a null language or no letter teach
-    nothing.
+    ids of each language with the smallest hashes, read whole. Rows with a null id, a null language or no letter teach
+    nothing. A centroid takes 256 kB in every task, so more than ``max_languages`` values of ``lang`` are an error,
+    which also catches a column that holds no languages. Raise it for a wider corpus; no language is ever left out.
     """
     labelled = docs.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
     ids = number_rows(labelled.select("doc_id", "lang").distinct(), "lang", [F.xxhash64("doc_id"), "doc_id"], "draw")
     drawn = materialize(ids.where(F.col("draw") < per_language))
-    if drawn.where("draw = 0").count() > MAX_LANGUAGES:
-        raise ValueError(f"The documents name more than {MAX_LANGUAGES} languages.")
+    if drawn.where("draw = 0").count() > max_languages:
+        raise ValueError(f"The documents name more than {max_languages} languages; raise max_languages if they should.")
     texts = labelled.join(F.broadcast(drawn), ["doc_id", "lang"])
     vectors = texts.select("lang", "draw", _gram_counts(F.col("text")).alias("grams"))
     vectors = vectors.groupBy("lang", "draw").agg(F.max("grams").alias("grams")).select("lang", "draw", "grams.*")
@@ -116,6 +117,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_closeness: floa
     that is below ``min_closeness`` times what the centroid's members reach at its size, but lang_pred still names the
     nearest language. Null texts and texts without a letter are "und", score 0 and are rejected. A model that learned
     nothing calls every text "und" and rejects only those. Repeated rows stay repeated; other columns are ignored.
+    An empty table gives no rows.
     """
     predicted = docs.select("doc_id", model.predict(F.col("text"), min_closeness).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")

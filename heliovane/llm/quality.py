@@ -37,7 +37,8 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """One row per row of ``docs``: doc_id, the base counts, base_failed, kept, and the learned ``rule`` it broke.
 
     The base rules fail a text with under ten words, or with over a fifth of them in repeated windows; so null and
-    empty texts fail. Repeated rows stay repeated, and other columns are ignored. Nothing is shuffled.
+    empty texts fail. Repeated rows stay repeated, and other columns are ignored. Texts of any length are counted whole,
+    and an empty table gives no rows. Nothing is shuffled.
     """
     counts = F.col("counts")
     return docs.select("doc_id", text_counts(F.col("text")).alias("counts")).select(

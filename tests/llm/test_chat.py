@@ -64,11 +64,18 @@ def test_long_conversations_in_parts_cost_what_they_cost_whole(spark, part_turns
         text = "".join(row.text for row in parts[conv_id])
         assert sum(row.repair_cost for row in parts[conv_id]) == whole[conv_id]
         assert max(row.n_turns for row in parts[conv_id]) <= part_turns
+        n_parts = len(parts[conv_id])
+        assert [(row.part, row.n_parts) for row in parts[conv_id]] == [(part, n_parts) for part in range(n_parts)]
         assert re.fullmatch(r"(<\|im_start\|>\w+\n[<>0-9\n]*<\|im_end\|>\n)+", text)
         assert is_legal(re.findall(r"<\|im_start\|>(\w+)", text))
         assert re.findall(r"<(\d+)>", text) == [str(turn) for turn in range(len(roles))]
 
 
+def test_of_equally_cheap_repairs_the_earlier_role_wins(spark):
+    (row,) = format_conversations(turns_of(spark, [("user", None, "assistant")])).collect()
+    assert row.text == "<|im_start|>user\n<0>\n\n<1><|im_end|>\n<|im_start|>assistant\n<2><|im_end|>\n"
+
+
 def test_odd_turns_are_rendered_as_documented(spark):
     long = "x" * 500_000
     rows = [

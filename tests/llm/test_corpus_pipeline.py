@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from heliovane.llm import queries
 from heliovane.session import materialize
-from tests.llm.samples import prose
+from tests.llm.samples import prose, unordered
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string"
 
@@ -45,3 +45,19 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 @pytest.mark.parametrize("texts", [[], [(1, None), (2, "")]], ids=["no rows", "no text"])
 def test_a_corpus_without_usable_documents_gives_no_sequences(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, [])).count() == 0
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_odd_rows_of_its_own(spark, tmp_path, name):
+    usual = [(n, prose(n, 200), "en", "web", 0, "extra") for n in range(20)]
+    void, empty = (30, None, None, None, None, None), (31, "", "en", None, 0, "extra")
+    long, nameless = (32, prose(32, 60_000), None, "web", 0, None), (None, prose(33, 200), "en", None, 0, "extra")
+    rows, folder = [*usual, void, empty, long, nameless, usual[0]], write_corpus(spark, tmp_path, [], [(None, None)])
+    stage, docs = dict(corpus_pipeline.STAGES)[name], spark.createDataFrame(rows, SCHEMA)
+    found = stage(spark, docs, folder).collect()
+    if name == "best_fit_packing":
+        assert unordered(row[:1] for row in found if row.piece == 0) == unordered(row[:1] for row in rows)
+    else:
+        kept = {"simhash_near_dedup": [*usual, void, long, nameless], "pii": rows}
+        assert unordered(found) == unordered(kept.get(name, [*usual, long, nameless, usual[0]]))
+    assert stage(spark, docs.limit(0), folder).collect() == []

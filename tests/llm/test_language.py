@@ -1,7 +1,9 @@
 """Language identification by held-out accuracy, and its rejection of what it was not taught."""
 
 import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -38,6 +40,37 @@ def test_a_language_that_was_not_taught_is_rejected(docs, model):
     assert keep_known_languages(unknown, model).count() < 0.2 * unknown.count()
 
 
+def test_cosines_and_the_nearest_centroid_match_brute_force(spark, documents):
+    taught = [("xx", "Abba, a baa!"), ("xx", "ab ab ab"), ("yy", "cab 9 cc"), ("yy", "Cäc"), ("zz", "b")]
+    asked = ["ab ba", "CAB", "ä", "b b", "q", "c-c a"]
+
+    def grams(text):
+        spaced = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
+        return Counter(gram for n in (1, 2, 3) for gram in re.findall(f"(?=(.{{{n}}}))", spaced) if gram != " ")
+
+    def unit(vector):
+        return Counter({gram: weight / math.hypot(*vector.values()) for gram, weight in vector.items()})
+
+    def vector(text):
+        n_texts = Counter(gram for _, one in taught for gram in grams(one))
+        idf = {gram: 1 + math.log((1 + len(taught)) / (1 + n_texts[gram])) for gram in grams(text)}
+        return unit({gram: math.sqrt(count) * idf[gram] for gram, count in grams(text).items()})
+
+    centroids = {lang: unit(sum((vector(one) for own, one in taught if own == lang), Counter())) for lang, _ in taught}
+    table = spark.createDataFrame([(n, *row) for n, row in enumerate(taught)], "doc_id long, lang string, text string")
+    for row in identify_language(documents(enumerate(asked)), fit_language_model(table)).collect():
+        own = vector(asked[row.doc_id])
+        cosines = {lang: sum(centroid[gram] * own[gram] for gram in own) for lang, centroid in centroids.items()}
+        assert (row.lang_pred, row.score) == (max(cosines, key=cosines.get), pytest.approx(max(cosines.values())))
+
+
+def test_a_tie_goes_to_the_first_language_and_their_number_is_a_parameter(documents):
+    taught = documents((n, "same words") for n in range(3)).withColumn("lang", F.expr("'l' || (9 - doc_id)"))
+    assert {row.lang_pred for row in identify_language(taught, fit_language_model(taught)).collect()} == {"l7"}
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_language_model(taught, max_languages=2)
+
+
 def test_one_language_in_two_scripts_gets_a_centroid_for_each(documents):
     scripts = (("ka", "lo", "mi", "ne", "tu"), ("ка", "ло", "ми", "не", "ту"))
     taught = documents((n, prose(n, 80, scripts[n % 5 == 0])) for n in range(100)).withColumn("lang", F.lit("xx"))

@@ -74,3 +74,10 @@ def test_filtering_keeps_all_columns_and_survives_empty_tables_and_null_labels(s
     assert kept.columns == docs.columns
     assert unordered(row[:2] for row in kept.collect()) == unordered(r for r in odd_rows() if not base_row(*r)[-1])
     assert judge_quality(documents([]), fit_quality_rules(documents([]), labels.limit(0))).count() == 0
+
+
+def test_of_cuts_with_equal_gain_the_widest_gap_and_then_the_first_statistic_wins():
+    flagged = np.arange(90) % 2 == 0
+    narrow, wide = flagged + np.linspace(0, 0.9, 90), flagged * 1.0
+    (rule,) = learn_decision_list({"narrow": narrow, "wide": wide, "twin": wide}, flagged).rules
+    assert str(rule) == "wide > 0.5"
