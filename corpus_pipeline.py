@@ -15,27 +15,47 @@ from heliovane.session import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules, as null and empty texts do, or a rule learned from the labels."""
+    """Drop the documents that fail the base rules, as null and empty texts do, or a rule learned from the labels.
+
+    Texts of any length are judged whole. Repeated rows share a verdict, all columns pass through with their nulls, and
+    an empty table stays empty.
+    """
     return quality.keep_quality(docs, quality.fit_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts without a letter, and those far from every language that the documents' ``lang`` values teach."""
+    """Drop the texts without a letter, and those far from every language that the documents' ``lang`` values teach.
+
+    So null and empty texts go, while a null ``lang`` or id only teaches nothing. Texts of any length are judged whole.
+    Repeated rows share a verdict, all columns pass through, and an empty table stays empty.
+    """
     return language.keep_known_languages(docs, language.fit_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of exact copies, near copies and repeated rows."""
+    """Keep one row, that of the smallest id, of each group of exact copies, near copies and repeated rows.
+
+    Null and empty texts are one group, a null id comes last, and equal ids are settled by a hash of the text. Texts of
+    any length are hashed whole, all columns pass through, and an empty table stays empty.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays, and a text without any is unchanged."""
+    """Replace personal data by placeholders. Every row stays, and a text without any is unchanged.
+
+    That includes null and empty texts and repeated rows. Texts of any length are searched whole, other columns but
+    ``n_chars`` pass through, and an empty table stays empty.
+    """
     return pii.redact_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum, and its sequence and offset."""
+    """One row per piece of a document: its token ids, their checksum, and its sequence and offset.
+
+    A null or empty text is the end id alone, a long one has several pieces, and every repeated row gets its own place.
+    Other columns are left behind, and an empty table gives no pieces.
+    """
     pieces = packing.cut_documents(docs, tokenizer_file(WORD_TOKENIZER))
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
 

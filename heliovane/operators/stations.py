@@ -36,8 +36,8 @@ def listed_stations(weather: DataFrame, codes: DataFrame) -> DataFrame:
 
 def station_dictionary(stations: DataFrame) -> DataFrame:
     """Number some distinct stations; materialized. They are sorted in ranges, so no province meets in one task."""
-    ranged = materialize(stations.select(*STATION).repartitionByRange(*STATION).withColumn(BLOCK, F.spark_partition_id()))
-    numbered = number_rows(ranged, ["province"], ["station_code"])
+    ranged = stations.select(*STATION).repartitionByRange(*STATION).withColumn(BLOCK, F.spark_partition_id())
+    numbered = number_rows(materialize(ranged), ["province"], ["station_code"])
     return materialize(numbered.selectExpr(*STATION, "int(position) AS slot", "int(length) AS n_stations"))
 
 

@@ -60,7 +60,7 @@ def adhoc_series_query(
     parameters: Mapping[str, Any] | None = None,
     period: Period = ALL_TIME,
 ) -> DataFrame:
-    """Run a SQL query on the clean market, label and weather series; by default a daily summary of the day-ahead market.
+    """Run a SQL query on the clean market, label and weather series; by default a daily market summary.
 
     The query names the tables of ``SERIES_VIEWS``, which hold the dates of ``period``, and writes ``:name`` for each of
     its ``parameters``. Its filters on a series' keys reach the scan of the raw table.
@@ -84,7 +84,7 @@ def adhoc_series_query(
 def query_tables(
     spark: SparkSession, statement: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, Any]
 ) -> DataFrame:
-    """The lazy result of a query on named DataFrames. Values are bound as literals, and no view is left in the session."""
+    """The lazy result of a query on named DataFrames. Values are bound as literals, and no view stays behind."""
     values = {name: clock.timestamp(one) if isinstance(one, datetime) else one for name, one in parameters.items()}
     with _VIEW_NAMES, ExitStack() as views:
         for name, rows in tables.items():

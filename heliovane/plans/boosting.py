@@ -178,7 +178,8 @@ def model_tuning(
                 log.error("The search for %s failed, so the default settings are used: %s", table.technology, error)
                 fitted = [table.fit(candidates[0])]
             rows = table.validation.withColumn("actual", F.col("power"))
-            pairs = union_batches(table.forecast(one, rows).withColumn("trial", F.lit(n)) for n, one in enumerate(fitted))
+            forecasts = (table.forecast(model, rows) for model in fitted)
+            pairs = union_batches(one.withColumn("trial", F.lit(trial)) for trial, one in enumerate(forecasts))
             scores = materialize(metrics.regression_metrics(pairs, ["technology", "trial"], ["n_rows", metric]))
             for best in scores.orderBy(metric, "trial").take(1):
                 table.save(store, f"{table.technology}-trees", fitted[best.trial], candidates[best.trial])

@@ -262,11 +262,12 @@ def wind_early_stopping(
     """Train the day-ahead wind model epoch by epoch, and return each province's learning curve.
 
     A province stops after ``patience`` epochs without a gain in the validation 'accuracy' or 'loss' that is watched,
-    or at ``max_epochs``. Its best epoch is ``kept``, and saved as the daily job's wind model, which is reloaded and must
-    predict the same. The curves are written to ``learning_curve``.
+    or at ``max_epochs``. Its best epoch is ``kept``, and saved as the daily job's wind model, which is reloaded and
+    must predict the same. The curves are written to ``learning_curve``.
     """
     settings = {"max_epochs": max_epochs, "patience": patience, "watch": watch}
-    with JobRun(spark, "wind_early_stopping", out_dir, run_time=run_time, training_days=training_days, **settings) as run:
+    days = {"run_time": run_time, "training_days": training_days}
+    with JobRun(spark, "wind_early_stopping", out_dir, **days, **settings) as run:
         target, inputs = Target("wind", stopping=EarlyStopping(**settings)), Inputs.of(spark, data)
         store, learned = daily_store(inputs, model_dir), Period.resolve(run_time.date(), *training_days)
         _train_and_confirm(run, DailyModel.prepare([target], inputs, store, learned), ("province",), learned)

@@ -22,9 +22,9 @@ class ForecastStore:
     """The table ``power_forecasts`` in a run's ``out_dir``, or at ``target``.
 
     Input tables are never changed, so the store starts from the input table of that name, and its first change
-    also copies the dates that it leaves alone. It is partitioned by valid date, and later changes rewrite only their own
-    dates. Every writer keeps the numbers of the logged changes that a key has seen, also once its row is gone, so that
-    replaying a log never undoes a later write.
+    also copies the dates that it leaves alone. It is partitioned by valid date, and later changes rewrite only their
+    own dates. Every writer keeps the numbers of the logged changes that a key has seen, also once its row is gone, so
+    that replaying a log never undoes a later write.
     """
 
     def __init__(self, run: JobRun, inputs: Inputs, target: str | None = None) -> None:

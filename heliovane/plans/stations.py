@@ -62,7 +62,8 @@ def station_weather(inputs: Inputs, measures: Sequence[str], period: Period, wan
         return latest.select(*STATION, "date_time", *weather.ISSUE, *measures)
 
     bridged = [RADIATION] if RADIATION in measures else ["version"]
-    return weather.repair_weather(read_anchored(read, wanted.select(*STATION).distinct(), bridged, period), STATION_SERIES)
+    anchored = read_anchored(read, wanted.select(*STATION).distinct(), bridged, period)
+    return weather.repair_weather(anchored, STATION_SERIES)
 
 
 def station_feature_table(
@@ -74,7 +75,7 @@ def station_feature_table(
     stations: StationList | None = None,
     saved_stations: bool = False,
 ) -> DataFrame:
-    """Write ``station_features``: per province, one labelled row for each time that its stations share in issue and lead.
+    """Write ``station_features``: one labelled row per province and time that its stations share in issue and lead.
 
     The stations are those of the list, or by default all that report at more than half of the province's times. Their
     order is written to ``station_order``, and with ``saved_stations`` a later run keeps to it, so that its arrays line
@@ -84,7 +85,8 @@ def station_feature_table(
         if saved_stations and stations is not None:
             raise ValueError("Give a station list or ask for the saved stations, not both.")
         inputs, measures = Inputs.of(spark, data), (*WIND_MEASURES, *SOLAR_MEASURES)
-        raw = versions.filter_forecast_window(inputs.read("station_forecasts"), valid=period, sites=inputs.read("sites"))
+        feed = inputs.read("station_forecasts")
+        raw = versions.filter_forecast_window(feed, valid=period, sites=inputs.read("sites"))
         both = [F.expr(f"max(IF(technology = '{name}', power, NULL)) AS {name}_power") for name in TECHNOLOGIES]
         rows, labels = concurrently(
             spark,

@@ -1,4 +1,4 @@
-"""A folder or bucket as Python tasks see it, through PyArrow's file systems and the credentials of their environment."""
+"""A folder or bucket as Python tasks see it, through PyArrow's file systems and their environment's credentials."""
 
 from __future__ import annotations
 

@@ -54,7 +54,8 @@ def weather_file_stream(
                 lambda: quarantine.append(bad, batch),
             )
 
-        ingest_incremental(run, files.where(WEATHER_FEED.owns()), take, every, until_idle=isinstance(bucket, ObjectTree))
+        finished = files.where(WEATHER_FEED.owns())
+        ingest_incremental(run, finished, take, every, until_idle=isinstance(bucket, ObjectTree))
         return table.read().drop(DAY)
 
 

@@ -27,17 +27,20 @@ def test_every_view_is_its_jobs_result_and_none_stays_behind(spark, awkward):
 
 
 def test_parameters_reach_the_scan_as_filters(spark, awkward):
-    assert "EqualTo(trade_type,realtime)" in plan_of(adhoc_series_query(spark, awkward, parameters={"trade_type": "realtime"}))
+    summary = adhoc_series_query(spark, awkward, parameters={"trade_type": "realtime"})
+    assert "EqualTo(trade_type,realtime)" in plan_of(summary)
     statement = "SELECT humidity FROM station_weather WHERE station_code = :code AND date_time >= :since;"
     plan = plan_of(adhoc_series_query(spark, awkward, statement=statement, parameters={"code": "01", "since": at(2)}))
     assert "EqualTo(station_code,01)" in plan and "GreaterThanOrEqual(date_time,2025-05-01T02:00)" in plan
     assert "windspeed" not in plan
 
 
-@pytest.mark.parametrize("value", ["ahead' OR '1' = '1", "\\' OR true --", "a''b\\\\n", ":value", '汇总"; {x}', "${user.home}"])
+# These attempts at injection are made up for the test.
+@pytest.mark.parametrize("value", ["ahead' OR '1' = '1", "\\' OR true --", "a''b\\\\n :value", '汇总"; {x} ${user.home}'])
 def test_a_value_never_becomes_part_of_the_statement(spark, awkward, value):
     statement = "WITH own AS (SELECT * FROM market_series WHERE trade_type = :value) SELECT count(*), :value FROM own"
-    assert adhoc_series_query(spark, awkward, statement=statement, parameters={"value": value}).collect() == [(0, value)]
+    rows = adhoc_series_query(spark, awkward, statement=statement, parameters={"value": value})
+    assert rows.collect() == [(0, value)]
 
 
 def test_mistakes_are_errors(spark, awkward):

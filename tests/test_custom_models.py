@@ -71,7 +71,8 @@ def test_the_least_squares_example_equals_a_direct_fit(forecast, awkward, awkwar
 def test_predict_mode_reloads_without_fitting_and_refuses_other_features(spark, awkward, forecast, model_dir, tmp_path):
     saved = replace(least_squares_wind_model(), estimator=Unfittable())
     options = {"mode": "predict", "model_dir": model_dir, "out_dir": str(tmp_path)}
-    pd.testing.assert_frame_equal(frame(custom_model_forecast(spark, awkward, model=saved, **options), *MOMENT), forecast)
+    again = custom_model_forecast(spark, awkward, model=saved, **options)
+    pd.testing.assert_frame_equal(frame(again, *MOMENT), forecast)
     with pytest.raises(FeatureMismatchError):
         custom_model_forecast(spark, awkward, model=replace(saved, features=saved.features[::-1]), **options)
     assert [record["status"] for record in run_records(spark, str(tmp_path))] == ["succeeded", "failed"]

@@ -1,4 +1,7 @@
-"""Irregular documents, and the store that takes a load whole or not at all. All documents, broken or not, are made up."""
+"""Irregular documents, and the store that takes a load whole or not at all.
+
+All documents here, broken or not, are made up for the tests.
+"""
 
 import json
 from decimal import Decimal
@@ -20,8 +23,9 @@ from tests.support import assert_same_rows, at, defined
 
 
 def document(number, code, measures=None, **others):
-    key = {"_id": number, "station_code": code, "date_time": "2025-05-01 00:00:00", "version": {"$date": "2025-05-01T01:00"}}
-    return json.dumps({**key, "measures": measures, **others}, ensure_ascii=False)
+    times = {"date_time": "2025-05-01 00:00:00", "version": {"$date": "2025-05-01T01:00"}}
+    fields = {"_id": number, "station_code": code, **times, "measures": measures, **others}
+    return json.dumps(fields, ensure_ascii=False)
 
 
 def load(spark, folder, lines, **options):
@@ -33,7 +37,7 @@ def load(spark, folder, lines, **options):
 def test_fields_of_any_type_are_read_and_broken_documents_set_aside(spark, tmp_path):
     humidities = [0.1 + 0.2, "1e-300", {"$numberDecimal": "55.5"}, {"$numberLong": "7"}, 12]
     humidities += [None, "[]", [], True, "NaN", -999, {"$numberDouble": "Infinity"}, {"value": 3}]
-    sound = [document(n, f"{n:02}", {"humidity": value, "new": [1]}, extra={"a": 1}) for n, value in enumerate(humidities)]
+    sound = [document(n, f"{n:02}", {"humidity": one, "new": [1]}, extra={"a": 1}) for n, one in enumerate(humidities)]
     sound += [document(20, 77, "none", city=" 风\n城 ", version_diff="2", update_time="2025-05-01 02:00:00.000007")]
     broken = [sound[0][:-1], sound[0] + " x", f"{sound[0]},{sound[1]}", "[1]", "null", '{"a": 1, "a": 2}']
     rows, figures = load(spark, tmp_path, [*sound, "", *broken, document(30, None)])

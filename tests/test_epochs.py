@@ -32,7 +32,8 @@ def trained(spark, samples, stopping):
     numbers = ", ".join(f"{name} DOUBLE" for name in (*NAMES, "power"))
     ddl = f"province STRING, date_time TIMESTAMP_NTZ, {numbers}, split STRING, weight DOUBLE"
     rows = rows_of(spark, samples.itertuples(index=False), ddl)
-    equations = normal_equations(rows, ["province"], NAMES, "power", "weight", chunk=F.day("date_time"), penalty=PENALTY)
+    settings = {"chunk": F.day("date_time"), "penalty": PENALTY}
+    equations = normal_equations(rows, ["province"], NAMES, "power", "weight", **settings)
     fleet = rows_of(spark, [("a", 6000.0)], "province STRING, fleet_capacity DOUBLE")
     models, history = train_in_epochs(rows, equations, NAMES, stopping, fleet)
     return frame(models).set_index("province"), frame(history, "province", "epoch")
@@ -61,8 +62,8 @@ def plain_loop(rows, stopping, ceiling):
         score, gain = (accuracy, 1e-4) if stopping.watch == "accuracy" else (-loss, 1e-7)
         if improved := score > best + gain:
             best, kept = score, (epoch, place)
-        mae = abs(np.clip(p, 0, ceiling) - y)[held].mean()
-        history.append([epoch, (~held).sum(), held.sum(), business_loss(p[~held], y[~held]), loss, accuracy, mae, improved])
+        mae, train_loss = abs(np.clip(p, 0, ceiling) - y)[held].mean(), business_loss(p[~held], y[~held])
+        history.append([epoch, (~held).sum(), held.sum(), train_loss, loss, accuracy, mae, improved])
     return [[*row, row[0] == kept[0]] for row in history], kept[1]
 
 
@@ -99,7 +100,8 @@ def test_a_gain_must_be_large_enough_and_come_in_time(spark):
 
 def test_the_kept_epoch_is_the_daily_jobs_model(spark, four_provinces, tmp_path):
     def run(job):
-        return frame(job(spark, four_provinces, model_dir=f"{tmp_path}/{job.__name__}", out_dir=str(tmp_path)), "province")
+        folders = {"model_dir": f"{tmp_path}/{job.__name__}", "out_dir": str(tmp_path)}
+        return frame(job(spark, four_provinces, **folders), "province")
 
     outcomes = run_together(run, zip([daily.wind_early_stopping, daily.daily_wind_training]))
     curves, samples = (outcome.result() for outcome in outcomes.values())

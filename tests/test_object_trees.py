@@ -1,4 +1,7 @@
-"""Trees of real files: listing by prefix, reading in byte ranges, and streaming. The files are made up for the tests."""
+"""Trees of real files: listing by prefix, reading in byte ranges, and streaming.
+
+All files here, cut off or not, are made up for the tests.
+"""
 
 from itertools import chain
 
@@ -48,7 +51,8 @@ def test_byte_ranges_give_the_same_lines_and_numbers(spark, tmp_path, split_byte
 
 def test_a_prefix_lists_only_its_own_subtree(spark, tmp_path):
     keys = ["power/2025/a.csv", "power/2025/deep/b.csv", "power/2026.csv", "power/1999/c.csv", "powerless/d.csv"]
-    inputs = Inputs(spark, "nowhere", {"bucket_objects": ObjectTree(write_objects(tmp_path, files(dict.fromkeys(keys))))})
+    tree = ObjectTree(write_objects(tmp_path, files(dict.fromkeys(keys))))
+    inputs = Inputs(spark, "nowhere", {"bucket_objects": tree})
     # Whatever looks into one of these folders fails.
     for folder in ("power/1999", "powerless"):
         (tmp_path / folder / "loop").symlink_to("loop")
@@ -63,8 +67,8 @@ def test_listing_is_planned_by_subtree_and_comes_in_bounded_batches(tmp_path):
 
     def listed(*filters):
         reader = ListingReader(f"file:{tmp_path}", tasks=4)
-        left_to_spark = reader.pushFilters(list(filters))
-        return left_to_spark, [[page["object_key"].to_pylist() for page in reader.read(one)] for one in reader.partitions()]
+        left_to_spark, shares = reader.pushFilters(list(filters)), reader.partitions()
+        return left_to_spark, [[page["object_key"].to_pylist() for page in reader.read(one)] for one in shares]
 
     left, (pages,) = listed(StringStartsWith(KEY, "fl"), StringStartsWith(KEY, "flat/"), StringEndsWith(KEY, "7"))
     assert left == [StringEndsWith(KEY, "7")] and list(map(len, pages)) == [FILES_PER_PAGE, 1]
@@ -95,7 +99,8 @@ def test_the_stream_equals_the_load_for_every_name_and_after_a_crash(spark, tmp_
         return replace_days(table, df, days, batch)
 
     (tmp_path / "tree").mkdir()
-    inputs, replace_days = Inputs(spark, "nowhere", {"bucket_objects": ObjectTree(f"{tmp_path}/tree")}), Table.replace_days
+    inputs = Inputs(spark, "nowhere", {"bucket_objects": ObjectTree(f"{tmp_path}/tree")})
+    replace_days = Table.replace_days
     assert streamed() == []
     arrive(0, "a.csv", "_b.csv", ".c.csv")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):

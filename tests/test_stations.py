@@ -66,7 +66,7 @@ def test_a_list_of_any_length_and_its_saved_order(spark, small, tmp_path):
 def test_a_dense_network_is_numbered_across_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    stations = session.range(3000).selectExpr("IF(id < 2900, 'dense', 'other') AS province", "string(id) AS station_code")
+    stations = session.range(3000).selectExpr("IF(id < 2900, 'big', 'a') AS province", "string(id) AS station_code")
     for _, rows in frame(station_dictionary(stations), "station_code").groupby("province"):
         assert rows.slot.tolist() == list(range(len(rows))) and set(rows.n_stations) == {len(rows)}
 
@@ -75,7 +75,7 @@ def test_a_dense_network_is_numbered_across_tasks(spark):
 def runs(spark, four_provinces, tmp_path_factory):
     home = tmp_path_factory.mktemp("stations")
     first = defined("station_feature_table", four_provinces)["stations"][0].as_py()[0]
-    lost = altered(spark, four_provinces, home, "station_forecasts", lambda rows: rows.where(rows.station_code != first))
+    lost = altered(spark, four_provinces, home, "station_forecasts", lambda df: df.where(df.station_code != first))
     wind, saved = {"technology": "wind"}, {"technology": "wind", "mode": "predict", "model_dir": f"{home}/both"}
     cases = {
         "both": (four_provinces, {}),
@@ -98,7 +98,7 @@ def runs(spark, four_provinces, tmp_path_factory):
 
 @pytest.mark.parametrize(("technology", "bound"), [("wind", 0.5), ("solar", 0.3)])
 def test_every_shared_time_is_forecast_well(runs, four_provinces, technology, bound):
-    table = defined("station_feature_table", four_provinces).to_pandas().rename(columns={f"{technology}_power": "power"})
+    table = defined("station_feature_table", four_provinces).to_pandas().eval(f"power = {technology}_power")
     rows = runs["both"].result()[0].query("technology == @technology")
     expected = table.query("date_time >= '2025-05-04'").sort_values(KEY[1:])
     assert rows[[*KEY[1:], "version"]].values.tolist() == expected[[*KEY[1:], "version"]].values.tolist()
