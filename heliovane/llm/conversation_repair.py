@@ -9,6 +9,7 @@ result is that of one pass over the whole conversation.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby, islice, tee
 from operator import itemgetter
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from heliovane.llm.repair_rules import END, FAULTS, LEGAL_NEIGHBOURS, OPEN_STATES, START, Edit, EditCosts, MoveTable
 from heliovane.llm.survivors import Move, Survivors
@@ -27,6 +29,11 @@ _ROW_BITS = 33
 # Room for a message's own edit and the insertions around it.
 _EDITS_PER_MESSAGE = 8
 _EDITS = pa.list_(pa.struct({"edit": pa.string(), "new_role": pa.string(), "cost": pa.int64()}))
+_DIGEST_BYTES = 16
+# A part is what one range holds of a conversation.
+_PART = ("conv_id", "range")
+_SAME_PART = "conv_id <=> split_id AND range = split_range"
+_COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 _REPORTS_PER_BATCH = 4096
 
 
@@ -45,7 +52,7 @@ def repair_conversations(messages: DataFrame, costs: EditCosts = EditCosts(), ra
     """
     filled = (F.coalesce(F.col(name).cast("string"), F.lit(" ")).alias(name) for name in ("role", "text"))
     rows = messages.select("conv_id", "turn", *filled)
-    rows = rows.withColumn("message", F.struct("conv_id", "role", F.unhex(F.sha2("text", 256)).alias("digest")))
+    rows = rows.withColumn("message", _message_digest())
     judged = _with_faults(_in_ranges(rows, ranges or shuffle_partitions(messages.sparkSession)))
     edits = materialize(_decode(judged, _borders(judged, costs), costs))
 
@@ -65,19 +72,47 @@ def audit_conversations(edits: DataFrame, expected: DataFrame | None = None) ->
     """One row per conversation, with its counts of faults, its cost, its edits' initials and a digest of the result.
 
     ``gaps`` counts the absent turn numbers between the first and the last. ``repaired_sha256`` is over the lines
-    ``role:text``. A conv_id that only ``expected`` has gets zeros, an empty audit and the digest of nothing.
+    ``role:text``. A conv_id that only ``expected`` has gets zeros, an empty audit and the digest of nothing. SHA-256
+    cannot be split, so a conversation's lines stream through one task, which holds only a letter for each.
     """
-    counts = edits.groupBy("conv_id").agg(
-        (F.max("turn").cast("long") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"),
-        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),
-        F.count_if("illegal").alias("illegal"),
-        F.sum("cost").alias("cost"),
-    )
-    facts = counts.unionByName(_transcripts(edits), allowMissingColumns=True)
+    columns = ("conv_id", "initial", "line", "turn", "fault", "illegal", "cost")
+    figures = ", ".join(f"{name} BIGINT" for name in _COUNTS)
+    schema = StructType.fromDDL(f"{_ddl(edits.select('conv_id'))}, {figures}, audit STRING, repaired_sha256 STRING")
+    layout = pa.struct(to_arrow_schema(schema))
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby(_rows(batches, *columns), itemgetter(0))
+        for reports in batched(((key, *_summary(rows)) for key, rows in conversations), _REPORTS_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(reports, layout))
+
+    lines = edits.selectExpr("*", "ascii(edit) AS initial", "binary(role || ':' || text) AS line")
+    lines = lines.select("position", *columns)
     if expected is not None:
-        facts = facts.unionByName(expected.select("conv_id").distinct(), allowMissingColumns=True)
-    nothing = dict.fromkeys(counts.columns[1:], 0) | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
-    return facts.groupBy("conv_id").agg(*(F.ifnull(F.max(name), F.lit(no)).alias(name) for name, no in nothing.items()))
+        lines = lines.unionByName(expected.select("conv_id").distinct(), allowMissingColumns=True)
+    return lines.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(fold, schema)
+
+
+def _summary(edits: Iterable[tuple]) -> tuple:
+    """The report of one conversation, from its edits in order. A row without an initial only names the conversation."""
+    counts, audit, digest, separator, last_turn = Counter(), bytearray(), hashlib.sha256(), b"", None
+    for _, initial, line, turn, fault, illegal, cost in filter(itemgetter(1), edits):
+        audit.append(initial)
+        counts[fault] += 1
+        counts["illegal"] += bool(illegal)
+        counts["cost"] += cost
+        if turn is not None:
+            counts["gaps"] += 0 if last_turn is None else max(turn - last_turn - 1, 0)
+            last_turn = turn
+        if line is not None:
+            digest.update(separator + line)
+            separator = b"\n"
+    return *(counts[name] for name in _COUNTS), audit.decode(), digest.hexdigest()
+
+
+def _message_digest() -> Column:
+    """Equal for the rows of one conversation that have the same role and text."""
+    framed = F.concat(F.to_json(F.struct("conv_id", "role")), "text")
+    return F.substring(F.unhex(F.sha2(framed, 256)), 1, _DIGEST_BYTES)
 
 
 def _in_ranges(rows: DataFrame, ranges: int) -> DataFrame:
@@ -85,13 +120,13 @@ def _in_ranges(rows: DataFrame, ranges: int) -> DataFrame:
 
     A text joins the sort only where it must settle the order: when its turn has several texts of one role.
     """
-    slotted = rows.withColumns({"slot": F.struct("conv_id", "turn", "role"), "origin": F.spark_partition_id()})
-    contested = slotted.groupBy("slot").agg((F.min("message.digest") != F.max("message.digest")).alias("tied"))
-    narrow = slotted.join(materialize(contested.where("tied")), "slot", "left").select(
-        "slot.*", "origin", "message", F.when(F.col("tied"), F.col("text")).alias("tie"), _last_visible().alias("last")
-    )
-    order = ("conv_id", "turn", "role", "tie")
-    ranged = narrow.repartitionByRange(ranges, *order, "origin").sortWithinPartitions(*order)
+    slot, text_hash = ("conv_id", "turn", "role"), F.xxhash64("text")
+    slots = rows.groupBy(*slot).agg((F.min(text_hash) != F.max(text_hash)).alias("tied"))
+    contested = materialize(slots.where("tied").select(F.struct(*slot).alias("slot"), "tied"))
+    marked = rows.withColumns({"slot": F.struct(*slot), "origin": F.spark_partition_id()})
+    tie, last = F.when(F.col("tied"), F.col("text")).alias("tie"), _last_visible().alias("last")
+    narrow = marked.join(contested, "slot", "left").select(*slot, "origin", "message", tie, last)
+    ranged = narrow.repartitionByRange(ranges, *slot, "tie", "origin").sortWithinPartitions(*slot, "tie")
     return materialize(ranged.drop("tie", "origin").withColumn("place", F.monotonically_increasing_id()))
 
 
@@ -100,15 +135,14 @@ def _last_visible() -> Column:
 
 
 def _with_faults(placed: DataFrame) -> DataFrame:
-    """Add each message's first ``fault``, its role's ``initial`` and its conversation's ``part``; materialized."""
+    """Add each message's first ``fault``, its role's ``initial`` and its ``range``; materialized."""
     firsts = placed.groupBy("message").agg(F.min("place").alias("place")).select("place", F.lit(True).alias("is_new"))
     fault = (
         F.when(F.col("last") == "", "blank")
         .when(F.isnull("is_new"), "duplicate")
         .when(~F.col("last").isin(".", "!", "?"), "truncated")
     )
-    part = F.struct("conv_id", F.shiftright("place", _ROW_BITS).alias("range"))
-    added = {"fault": fault, "initial": F.left("role", F.lit(1)), "part": part}
+    added = {"fault": fault, "initial": F.left("role", F.lit(1)), "range": F.shiftright("place", _ROW_BITS)}
     return materialize(placed.join(firsts, "place", "left").withColumns(added).drop("last", "is_new"))
 
 
@@ -131,14 +165,15 @@ def _borders(judged: DataFrame, costs: EditCosts) -> DataFrame:
         path += search.advance(MoveTable(costs).closing())
         between = [move.target for move in path[: len(parts) - 1]]
         before = pa.array([None, *parts["initial"].to_pylist()[:-1]])
-        return pa.table({"part": parts["part"], "entry": [START, *between], "ending": [*between, END], "lead": before})
+        states = {"entry": [START, *between], "ending": [*between, END]}
+        return pa.table({"split_id": parts["conv_id"], "split_range": parts["range"], **states, "lead": before})
 
-    n_parts = F.count("*").over(Window.partitionBy("part.conv_id"))
-    split = judged.select("part").distinct().withColumn("n_parts", n_parts).where("n_parts > 1")
-    rows = judged.join(split, "part", "left_semi").select("part", "conv_id", "place", "initial", "fault")
-    priced = rows.groupBy("part").applyInArrow(price, f"{_ddl(rows)}, prices ARRAY<ARRAY<ARRAY<BIGINT>>>")
-    linked = f"{_ddl(rows.select('part'))}, entry BIGINT, ending BIGINT, lead STRING"
-    return priced.groupBy("conv_id").applyInArrow(link, linked)
+    n_parts = F.count("*").over(Window.partitionBy("conv_id"))
+    split = judged.select(*_PART).distinct().withColumn("n_parts", n_parts).where("n_parts > 1")
+    split = materialize(split.selectExpr("conv_id AS split_id", "range AS split_range"))
+    rows = judged.join(split, F.expr(_SAME_PART), "left_semi").select(*_PART, "place", "initial", "fault")
+    priced = rows.groupBy(*_PART).applyInArrow(price, f"{_ddl(rows)}, prices ARRAY<ARRAY<ARRAY<BIGINT>>>")
+    return priced.groupBy("conv_id").applyInArrow(link, f"{_ddl(split)}, entry BIGINT, ending BIGINT, lead STRING")
 
 
 def _decode(judged: DataFrame, borders: DataFrame, costs: EditCosts) -> DataFrame:
@@ -156,51 +191,28 @@ def _decode(judged: DataFrame, borders: DataFrame, costs: EditCosts) -> DataFram
         for batch in waiting:
             yield batch.append_column("edits", pa.array(list(islice(final, len(batch))), _EDITS))
 
-    in_part = Window.partitionBy("part").orderBy("place")
+    in_part = Window.partitionBy(*_PART).orderBy("place")
     before = F.lag("initial").over(in_part)
-    rows = judged.join(borders, "part", "left").select(
-        *("part", "place", "turn", "message", "initial", "fault"),
+    rows = judged.join(materialize(borders), F.expr(_SAME_PART), "left").select(
+        *(*_PART, "place", "turn", "role", "message", "initial", "fault"),
         F.when(before.isNull(), F.ifnull("entry", F.lit(START))).alias("entry"),
         F.when(F.lead("initial").over(in_part).isNull(), F.ifnull("ending", F.lit(END))).alias("ending"),
         F.ifnull(~F.concat(F.ifnull(before, "lead"), "initial").isin(*LEGAL_NEIGHBOURS), F.lit(False)).alias("illegal"),
     )
     schema = f"{_ddl(rows)}, edits ARRAY<STRUCT<edit: STRING, new_role: STRING, cost: BIGINT>>"
-    edits = rows.sortWithinPartitions("part", "place").mapInArrow(decode, schema)
-    own = {"turn": "turn", "old_role": "message.role", "fault": "fault", "illegal": "illegal"}
+    edits = rows.sortWithinPartitions(*_PART, "place").mapInArrow(decode, schema)
+    own = {"turn": "turn", "old_role": "role", "fault": "fault", "illegal": "illegal"}
     return edits.select("*", F.posexplode("edits").alias("step", "one")).selectExpr(
         "message",
-        "message.conv_id",
+        "conv_id",
         f"place * {_EDITS_PER_MESSAGE} + step AS position",
         "one.edit",
         "one.cost",
         *(f"IF(one.edit = 'Insert', NULL, {value}) AS {name}" for name, value in own.items()),
-        "IF(one.edit = 'Keep', message.role, one.new_role) AS role",
+        "IF(one.edit = 'Keep', role, one.new_role) AS role",
     )
 
 
-def _transcripts(edits: DataFrame) -> DataFrame:
-    """Each conversation's audit and digest. SHA-256 cannot be split, so lines stream through it and are never held."""
-    schema = edits.select("conv_id").schema.toNullable().add("audit", "string").add("repaired_sha256", "string")
-    layout = pa.struct(to_arrow_schema(schema))
-
-    def summarise(conv_id: object, rows: Iterable[tuple]) -> tuple[object, str, str]:
-        audit, digest, separator = bytearray(), hashlib.sha256(), b""
-        for _, initial, line in rows:
-            audit.append(initial)
-            if line is not None:
-                digest.update(separator + line)
-                separator = b"\n"
-        return conv_id, audit.decode(), digest.hexdigest()
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(_rows(batches, "conv_id", "initial", "line"), itemgetter(0))
-        for reports in batched((summarise(*one) for one in conversations), _REPORTS_PER_BATCH):
-            yield pa.RecordBatch.from_struct_array(pa.array(reports, layout))
-
-    lines = edits.selectExpr("conv_id", "position", "ascii(edit) AS initial", "binary(role || ':' || text) AS line")
-    return lines.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(fold, schema)
-
-
 def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
     return (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in columns)))
 
