@@ -5,7 +5,8 @@ The cells bound its distance from a query, which here is the negated inner produ
 and then reads exact vectors by rising lower bound, until no unread vector can displace the k-th result.
 
 Blocks are searched in waves of growing size. Each query carries its k-th result so far into the next wave as the bar
-to clear, so its exact reads and its shuffled rows grow with the logarithm of the number of blocks.
+to clear, so its exact reads and its shuffled rows grow with the logarithm of the number of blocks. Only the cells
+meet every query. A block's exact vectors move only to the queries for which some cell clears the bar.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from heliovane.llm.frames import salted_lookup
 from heliovane.llm.texts import slices
 from heliovane.session import materialize
 
 _INDEX_SCHEMA = "block long, ids binary, edges binary, cells binary, vectors binary"
 _BATCH_SCHEMA = "batch long, ids binary, vectors binary, bars binary"
+_LONGS = pa.list_(pa.int64())
+_SURVIVOR = pa.schema({"block": pa.int64(), "vec_id": pa.int64(), "vector": _LONGS, "bar": _LONGS})
 _BOUNDS_AT_ONCE = 1 << 20
 _WAVE_GROWTH = 16
 _LONG = np.iinfo(np.int64)
@@ -69,9 +74,9 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = 5, query_r
     """For each of the (vec_id, vector) ``queries``, its ``k`` highest inner products: query_id, rank, vec_id, score.
 
     The row with the query's own id is no candidate, ties go to the smaller id, and fewer candidates give fewer rows.
-    Shorter vectors count as padded with zeros, and scores beyond a long stay at its limit. Each task searches one
-    index block for about ``query_rows`` queries and passes on at most k rows per query. Waves meet in the shared
-    folder, so a lost executor repeats no earlier wave.
+    Shorter vectors count as padded with zeros, and scores beyond a long stay at its limit. Other columns are ignored,
+    and an empty index or no queries give no rows. Each task searches one index block for about ``query_rows`` queries
+    and passes on at most k rows per query. Waves meet in the shared folder, so a lost executor repeats no earlier wave.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -83,11 +88,11 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = 5, query_r
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    best = leading(_search_wave(index, first, queries.withColumn("bar", F.lit(None)), n_batches, k))
+    best = leading(_search_wave(index, first, queries.withColumn("bar", F.lit(None)), n_batches, k, query_rows))
     for wave in later:
         best = materialize(best)
         bars = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "array(score, vec_id) AS bar")
-        better = _search_wave(index, wave, queries.join(bars, "vec_id", "left"), n_batches, k)
+        better = _search_wave(index, wave, queries.join(bars, "vec_id", "left"), n_batches, k, query_rows)
         best = leading(best.drop("rank").unionByName(better))
     return best
 
@@ -99,50 +104,94 @@ def _waves(n_blocks: int) -> Iterator[range]:
         start, stop = stop, stop * _WAVE_GROWTH
 
 
-def _search_wave(index: DataFrame, wave: range, queries: DataFrame, n_batches: int, k: int) -> DataFrame:
+def _search_wave(
+    index: DataFrame, wave: range, queries: DataFrame, n_batches: int, k: int, query_rows: int
+) -> DataFrame:
     """Per block of the wave and query, those of the block's k best that clear the query's ``bar``, if it has one."""
 
+    def search(block: pa.Table, asked: pa.Table) -> pa.Table:
+        found = [np.empty((3, 0), dtype=np.int64)]
+        if len(asked):
+            ids, vectors, bars = asked["vec_id"].to_numpy(), _matrix(asked["vector"]), _matrix(asked["bar"])
+            found += ApproximationFile(block.to_pylist()[0]).search(ids, vectors, k, bars)
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), np.hstack(found))))
+
+    blocks = index.where(F.col("block").between(wave[0], wave[-1]))
+    queries = queries.select("vec_id", "vector", F.coalesce("bar", F.array(*map(F.lit, NO_BAR))).alias("bar"))
+    survivors = materialize(_scan_cells(blocks.drop("vectors"), wave, queries, n_batches))
+    lanes = survivors.groupBy("block").agg(F.ceil(F.count("*") / query_rows).alias("n_lanes"))
+    asked = salted_lookup(survivors, lanes, "block", ["vec_id"]).withColumn("lane", F.pmod(F.hash("vec_id"), "n_lanes"))
+    fetched = blocks.join(lanes, "block").selectExpr(*blocks.columns, "explode(sequence(0L, n_lanes - 1)) AS lane")
+    asked = asked.selectExpr("block AS wanted", "lane", *queries.columns)
+    tiles = fetched.groupBy("block", "lane").cogroup(asked.groupBy("wanted", "lane"))
+    return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
+
+
+def _scan_cells(cells: DataFrame, wave: range, queries: DataFrame, n_batches: int) -> DataFrame:
+    """Each query, once for every ``block`` that has a cell whose bound clears its bar."""
+
     def bundle(batch: pa.Table) -> pa.Table:
         arrays = {"ids": batch["vec_id"].to_numpy(), "vectors": _matrix(batch["vector"]), "bars": _matrix(batch["bar"])}
         return pa.table({"batch": batch["batch"][:1], **{name: [_pack(array)] for name, array in arrays.items()}})
 
-    def search(block: pa.Table, batch: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), dtype=np.int64)]
-        if len(block) and len(batch):
-            ids, vectors, bars = (_unpack(batch[name][0].as_py()) for name in ("ids", "vectors", "bars"))
-            found += ApproximationFile(block.to_pylist()[0]).search(ids, vectors, k, bars)
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), np.hstack(found))))
+    def scan(block: pa.Table, batch: pa.Table) -> pa.Table:
+        if not (len(block) and len(batch)):
+            return _SURVIVOR.empty_table()
+        ids, vectors, bars = (_unpack(batch[name][0].as_py()) for name in ("ids", "vectors", "bars"))
+        left = Cells(block.to_pylist()[0]).best_bounds(vectors) >= bars[:, 0]
+        columns = [np.full(left.sum(), block["block"][0].as_py()), ids[left], list(vectors[left]), list(bars[left])]
+        return pa.table(columns, schema=_SURVIVOR)
 
-    bar = F.coalesce("bar", F.array(*map(F.lit, NO_BAR))).alias("bar")
-    dealt = queries.select("vec_id", "vector", bar, _block(n_batches).alias("batch")).groupBy("batch")
+    dealt = queries.withColumn("batch", _block(n_batches)).groupBy("batch")
     batches = dealt.applyInArrow(bundle, _BATCH_SCHEMA).withColumn("block", _each_of(wave))
-    blocks = index.where(F.col("block").between(wave[0], wave[-1])).withColumn("batch", _each_of(range(n_batches)))
+    blocks = cells.drop("ids").withColumn("batch", _each_of(range(n_batches)))
     tiles = blocks.groupBy("block", "batch").cogroup(batches.groupBy("block", "batch"))
-    return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
+    return tiles.applyInArrow(scan, from_arrow_schema(_SURVIVOR))
 
 
-class ApproximationFile:
-    """One row of the index, opened for searching. ``reads`` counts the exact vectors that searches have read."""
+class Cells:
+    """The approximations in one row of the index."""
 
     def __init__(self, row: dict) -> None:
-        self.reads = 0
-        self._ids, self._vectors = _unpack(row["ids"]), _unpack(row["vectors"])
         edges, cells = _unpack(row["edges"]).astype(np.float64), _unpack(row["cells"])
         low, high = np.take_along_axis(edges[:-1], cells, 0), np.take_along_axis(edges[1:], cells, 0)
         # The cells are widened by far more than rounding can cost, so that the bounds hold for any magnitude.
         slack = 1e-12 * (np.abs(low) + np.abs(high))
-        self._walls = np.hstack([high + slack, low - slack]).T
+        self._walls, (self._n_rows, self._dimensions) = np.hstack([high + slack, low - slack]).T, cells.shape
+
+    def best_bounds(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, a score that no vector of the block exceeds."""
+        floats = self._fitted(queries).astype(np.float64)
+        return _as_score(np.concatenate([self._highest(floats[some]).max(axis=1) for some in self._few(queries)]))
+
+    def _fitted(self, queries: np.ndarray) -> np.ndarray:
+        """The queries in the block's dimensions. Components beyond those would only meet padding."""
+        return np.pad(queries, ((0, 0), (0, max(self._dimensions - queries.shape[1], 0))))[:, : self._dimensions]
+
+    def _few(self, queries: np.ndarray) -> Iterator[slice]:
+        return slices(np.full(len(queries), self._n_rows), _BOUNDS_AT_ONCE)
+
+    def _highest(self, queries: np.ndarray) -> np.ndarray:
+        """The highest inner product of each query with any point of each vector's cell."""
+        return np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]) @ self._walls
+
+
+class ApproximationFile(Cells):
+    """One whole row of the index, opened for searching. ``reads`` counts the exact vectors that searches have read."""
+
+    def __init__(self, row: dict) -> None:
+        super().__init__(row)
+        self.reads = 0
+        self._ids, self._vectors = _unpack(row["ids"]), np.load(io.BytesIO(row["vectors"]))
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, bars: np.ndarray | None = None) -> list[np.ndarray]:
         """Three rows, its id and the ids and scores of its k best in this block, for each query that may have any.
 
         ``bars`` has a (score, id) per query. What ranks behind that is not returned, and mostly not read either.
         """
-        found, dimensions = [], self._vectors.shape[1]
+        found, queries = [], self._fitted(queries)
         bars = np.tile(NO_BAR, (len(ids), 1)) if bars is None else bars
-        # Components beyond the block's own would only meet padding.
-        queries = np.pad(queries, ((0, 0), (0, max(dimensions - queries.shape[1], 0))))[:, :dimensions]
-        for some in slices(np.full(len(ids), len(self._ids)), _BOUNDS_AT_ONCE):
+        for some in self._few(queries):
             floats = queries[some].astype(np.float64)
             at_most = self._highest(floats)
             hopeful = np.flatnonzero(_as_score(at_most.max(axis=1)) >= bars[some, 0])
@@ -155,10 +204,6 @@ class ApproximationFile:
                 found.append(np.stack([np.full(len(rows), ids[at]), self._ids[rows], scores])[:, clears])
         return found
 
-    def _highest(self, queries: np.ndarray) -> np.ndarray:
-        """The highest inner product of each query with any point of each vector's cell."""
-        return np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]) @ self._walls
-
     def _refine(
         self, query: np.ndarray, at_least: np.ndarray, at_most: np.ndarray, allowed: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +222,7 @@ class ApproximationFile:
 
     def _exact(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         self.reads += len(rows)
-        vectors = self._vectors[rows]
+        vectors = self._vectors[rows].astype(np.int64)
         if (np.abs(vectors.astype(np.float64)) @ np.abs(query.astype(np.float64))).max() < 2.0**62:
             return vectors @ query
         return np.clip(vectors.astype(object) @ query.astype(object), _LONG.min, _LONG.max).astype(np.int64)

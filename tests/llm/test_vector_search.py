@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from heliovane.llm import queries
-from heliovane.llm.vector_search import ApproximationFile, build_index, integer_vectors, nearest_neighbours
+from heliovane.llm.vector_search import ApproximationFile, Cells, build_index, integer_vectors, nearest_neighbours
 from tests.llm.samples import stored, unordered
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -92,3 +92,11 @@ def test_a_bar_from_earlier_blocks_spares_reads_and_rows(spark, corpus):
     assert search(score, vec_id - 1)[0] == best[:1]
     assert search(*best[0])[1] < reads
     assert search(10 * best[0][0], 0) == ([], 0)
+
+
+def test_cells_alone_rule_out_most_blocks_once_a_query_has_a_bar(spark):
+    rows = list(enumerate(np.random.default_rng(2).uniform(-1, 1, (2000, 8)).tolist()))
+    vectors = integer_vectors(spark.createDataFrame(rows, SCHEMA))
+    query, fifth = np.floor(256 * np.array([rows[0][1]])), list(brute_force(rows, every=len(rows)))[-1][3]
+    blocks = build_index(vectors, block_rows=50).select("edges", "cells").collect()
+    assert 1 <= sum(Cells(block.asDict()).best_bounds(query)[0] >= fifth for block in blocks) <= len(blocks) / 4
