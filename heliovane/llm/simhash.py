@@ -55,7 +55,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     """One row per row of ``docs``: doc_id, fingerprint, and component_id, the smallest id that its links reach.
 
     Texts without words share the fingerprint 0 and link like any other. A row with a null id links too, but names no
-    component. Repeated rows stay repeated, and other columns are ignored.
+    component. Repeated rows stay repeated, and other columns are ignored. Texts of any length are hashed whole, a bit
+    with exactly half of the votes is clear, and an empty table gives no rows.
     """
     prints = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     groups = _groups(prints, F.col("doc_id"), max_distance)
@@ -67,14 +68,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each component, with all its columns: that of the smallest id, null ids coming last."""
+    """Exactly one row of each component, with all its columns: that of the smallest id, null ids coming last.
+
+    Odd texts are treated as in ``near_duplicates``. The texts are shuffled once, and at most two copies of a repeated
+    row leave each task.
+    """
     prints = docs.select(document_key().alias("key"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     groups = _groups(materialize(prints), F.struct(F.isnull("key.doc_id").alias("unnamed"), "key"), max_distance)
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    staying = groups.groupBy("root").agg(F.min("first")["key"].alias(key)).select(key)
-    number = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    once = docs.withColumn(key, document_key()).withColumn(copy, number).where(F.col(copy) == 1)
-    return once.join(staying, key, "left_semi").drop(key, copy)
+    key, copy, stays = (unused_name(docs, name) for name in ("key", "copy", "stays"))
+    markers = groups.groupBy("root").agg(F.min("first")["key"].alias(key)).select(key, F.lit(True).alias(stays))
+    # A key's marker sorts before its rows, so one window both finds the staying keys and picks one row of each.
+    so_far = Window.partitionBy(key).orderBy(F.desc(stays)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    mixed = docs.withColumn(key, document_key()).unionByName(markers, allowMissingColumns=True)
+    ranked = mixed.withColumns({copy: F.row_number().over(so_far), stays: F.first(stays).over(so_far)})
+    return ranked.where((F.col(copy) == 2) & F.col(stays)).drop(key, copy, stays)
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, list_size: int = 256) -> DataFrame:
