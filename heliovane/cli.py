@@ -27,7 +27,7 @@ from heliovane.session import build_session
 from heliovane.sources.documents import DocumentSource
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.objects import ObjectTree
-from heliovane.sources.readers import ConnectorSource, FileSource, Source, warehouse_table
+from heliovane.sources.readers import ConnectorSource, FileSource, OutputSource, Source, warehouse_table
 from heliovane.sources.record_store import RecordStore
 from heliovane.sources.schemas import TECHNOLOGIES
 from heliovane.sources.tables import FORMAT_OPTIONS, Table
@@ -36,6 +36,7 @@ SOURCE_KINDS = {
     "files": FileSource,
     "documents": DocumentSource,
     "objects": ObjectTree,
+    "output": OutputSource,
     "records": RecordStore,
     "warehouse": warehouse_table,
     "connector": ConnectorSource,

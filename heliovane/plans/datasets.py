@@ -86,7 +86,10 @@ def configured_stations(
 def stations_at(
     inputs: Inputs, measures: Sequence[str], leads: tuple[int, int] | None, when: Column, places: DataFrame | None
 ) -> DataFrame:
-    """:func:`configured_stations` at the times that meet a condition, for all places or those of a table of keys."""
+    """:func:`configured_stations` at the times that meet a condition, for all places or those of a table of keys.
+
+    With ``places``, the condition must ask for all the times before, or all those after, some moment.
+    """
     rows, sites = inputs.read("station_forecasts").where(when), inputs.read("sites").select(*SITE)
     keys, newest = versions.STATION_TIME, ("version", *versions.REVISION)
     if leads is not None:
@@ -94,7 +97,7 @@ def stations_at(
         keys, newest = (*keys, "version_diff"), versions.REVISION
     if places is not None:
         # A station's rows may name several places, and all of them compete for its newest forecast.
-        named = rows.select(*dict.fromkeys(["station_code", *places.columns])).distinct()
+        named = _sightings(inputs).where(when).select(*dict.fromkeys(["station_code", *places.columns])).distinct()
         stations = materialize(named.join(places, places.columns, "left_semi").select("station_code"))
         rows = rows.limit(0) if stations.isEmpty() else rows.join(stations, "station_code", "left_semi")
     if not is_broadcast(sites):
@@ -104,6 +107,13 @@ def stations_at(
     return normalize_missing(_among(chosen, places), measures)
 
 
+def _sightings(inputs: Inputs) -> DataFrame:
+    """Rows that show each station at its first and last time in each place: its coverage, or else the whole feed."""
+    if "station_coverage" not in inputs.sources:
+        return inputs.read("station_forecasts")
+    return inputs.read("station_coverage").withColumn("date_time", F.explode(F.array("first_time", "last_time")))
+
+
 def _among(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else attach(rows, keys, keys.columns, "left_semi")
 

@@ -53,6 +53,22 @@ def forecast_by_issue(spark: SparkSession, data: Data, *, period: Period = ALL_T
     )
 
 
+def station_coverage(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:
+    """Write ``station_coverage``: each station's first and last valid time and newest issue, per place that it names.
+
+    It shows stations that have fallen silent or moved. Given to other jobs as the source of that name, it also spares
+    them a search of the whole feed for a site that has no weather near their dates. Renew it after each load.
+    """
+    with JobRun(spark, "station_coverage", out_dir) as run:
+        coverage = Inputs.of(spark, data).read("station_forecasts").groupBy(*SITE, "station_code").agg(
+            F.expr("min(date_time) AS first_time"),
+            F.expr("max(date_time) AS last_time"),
+            F.expr("max(version) AS newest_version"),
+            F.expr("count(*) AS n_rows"),
+        )
+        return run.publish("station_coverage", coverage)
+
+
 def site_weather_mean(
     spark: SparkSession, data: Data, *, period: Period = ALL_TIME, skip_nulls: bool = False
 ) -> DataFrame:

@@ -9,8 +9,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from heliovane.sources.readers import FileSource, Source
-from heliovane.sources.schemas import SCHEMAS
+from heliovane.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 
+_KNOWN = SCHEMAS | OPTIONAL_SCHEMAS
 # The tables that configuration keeps small enough for one connection to read.
 _DIMENSIONS = ("sites", "monthly_capacity", "holidays", "sequence_models")
 
@@ -24,7 +25,7 @@ class Inputs:
     sources: Mapping[str, Source] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if unknown := sorted(set(self.sources) - set(SCHEMAS)):
+        if unknown := sorted(set(self.sources) - set(_KNOWN)):
             raise ValueError(f"Unknown input tables: {', '.join(unknown)}.")
         for name, source in self.sources.items():
             if name not in _DIMENSIONS and not source.is_parallel():
@@ -41,15 +42,15 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """The named table, with its declared schema."""
-        return self.source(name).read(self.spark, SCHEMAS[name])
+        return self.source(name).read(self.spark, _KNOWN[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The named table as a stream of its files, with its declared schema."""
-        return self.source(name).stream(self.spark, SCHEMAS[name], files_per_batch)
+        return self.source(name).stream(self.spark, _KNOWN[name], files_per_batch)
 
     def check(self, name: str) -> None:
         """Raise unless the named table's source really has the declared columns."""
-        self.source(name).check(self.spark, SCHEMAS[name])
+        self.source(name).check(self.spark, _KNOWN[name])
 
     def fingerprint(self, *names: str) -> str:
         """A short name for the whereabouts of some tables, under which what is learned from them is filed."""

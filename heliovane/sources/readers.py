@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heliovane.sources.folders import Folder
+from heliovane.sources.tables import Table
 
 
 class SchemaMismatchError(ValueError):
@@ -114,6 +115,16 @@ class FileSource(Source):
         return Folder(spark, self.path).path
 
 
+@dataclass(frozen=True)
+class OutputSource(Source):
+    """The current rows of a Parquet table that a job of this library writes at ``root``."""
+
+    root: str
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        return conform(Table(spark, self.root).read(), schema)
+
+
 @dataclass(frozen=True)
 class ConnectorSource(Sink):
     """Any Spark data source on the cluster's class path, such as a document store's connector.

@@ -82,3 +82,9 @@ SCHEMAS = {
         "ARRAY<STRUCT<city: STRING, measure: STRING, x_mean: DOUBLE, x_std: DOUBLE, weights: ARRAY<DOUBLE>>>"
     ),
 }
+# Tables that the library itself writes, and that jobs use only if they are given a source.
+OPTIONAL_SCHEMAS = {
+    "station_coverage": (
+        "province STRING, city STRING, station_code STRING, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ"
+    ),
+}

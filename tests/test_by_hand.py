@@ -44,6 +44,11 @@ TABLES = {
         station(5, "a", 1, 30.0, revised=1),
         station(6, "b", 1, -999.0),
     ],
+    # The second row revises the first, and the fourth is an evening issue.
+    "extended_forecasts": [
+        {**station(n, "a", 24 * lead, float(n), lead, revised), "version": at(issued)}
+        for n, (lead, revised, issued) in enumerate([(6, 1, 8), (6, 2, 8), (2, 0, 8), (2, 0, 20)])
+    ],
     "weighted_forecasts": [area(1, 0, 2.0, 1.0), area(2, 1, 10.0, 3.5)],
     # Capacity has since doubled, and so do the labels: 2000, 4000 and 12000.
     "market_rows": [reading(1, 15, 1000), reading(2, 30, 2000), reading(3, 45, 6000)],
@@ -70,6 +75,26 @@ EXPECTED = {
     "site_weather_mean": ("hour(date_time), n_stations, windspeed_100m", [(0, 2, 4), (1, 2, 8)]),
     "province_weather_mean": ("hour(date_time), windspeed_100m", [(0, 4), (1, 16)]),
     "site_weather_by_lead": ("hour(date_time), version_diff, windspeed_100m", [(0, 0, 4), (0, 1, 9), (1, 0, 8)]),
+    "forecast_by_lead": (
+        "ingest_id, version_diff, windspeed_100m",
+        [(1, 0, 6), (2, 1, 9), (3, 0, 2), (4, 0, 16), (6, 0, None)],
+    ),
+    "forecast_by_issue": ("windspeed_100m, ten_day", [(1, True), (2, False)]),
+    "multi_scope_weather": (
+        "station_code, hour(date_time), station_wind, city_wind, province_wind",
+        [("a", 0, 6, 4, 4), ("a", 1, 16, 8, 16), ("b", 0, 2, 4, 4), ("b", 1, None, 8, 16)],
+    ),
+    "site_weather_wide": ("size(cities), cities[0], windspeed_100m[0]", [(1, "c", 4), (1, "c", 8)]),
+    "station_coverage": ("station_code, hour(first_time), hour(last_time), n_rows", [("a", 0, 1, 4), ("b", 0, 1, 2)]),
+    "node_feature_vectors": (
+        "size(features), features[0], features[1], features[12]",
+        [(13, 4 + slot, 0, slot) for slot in range(5)],
+    ),
+    # Their Huber values of 0.5, 0.5 and 2.5 million weigh 2, 1 and 3.
+    "business_loss": (
+        "huber_term, mape_term, amplitude_term, correlation_term",
+        [(3e6, 1 / 3, (1 - (3 / 7) ** 0.5) ** 2, 1 - (27 / 28) ** 0.5)],
+    ),
     "site_weather_grid": ("windspeed_100m", [(4,), (5,), (6,), (7,), (8,)]),
     "wind_feature_table": ("windspeed_100m, power", [(4, None), (5, 2000), (6, 4000), (7, 12000), (8, None)]),
     "province_feature_table": (
@@ -139,3 +164,38 @@ def test_attention_at_the_peaks_is_the_softmax_of_two_scores(spark, steady_wind)
     rows = {row.city: row for row in all_jobs()["peak_source_dominance"](spark, steady_wind).collect()}
     assert (rows["c"].self_share, rows["d"].self_share) == pytest.approx((c_keeps, d_keeps))
     assert rows["c"].mean_share == pytest.approx((c_keeps + 1 - d_keeps) / 2) and rows["c"].dominance == "strong"
+
+
+def test_a_steady_wind_is_forecast_at_the_median_label(spark, steady_wind):
+    rows = all_jobs()["power_curve_forecast"](spark, steady_wind).orderBy("date_time").collect()
+    assert [(row.predicted, row.smoothed) for row in rows] == [pytest.approx((574.5, 574.5))] * 193
+    assert [row.actual for row in rows] == [*range(500, 650), *[None] * 43]
+
+
+def test_each_rule_flags_its_own_planted_label(spark, tmp_path):
+    # At 8 m/s the median is about 1075 MW, so the curve allows some 307 to 3762 MW.
+    wind = [reading(n, 15 * n, {20: 3900, 40: 200, 60: 4500, 70: 49}.get(n, 1000 + n)) for n in range(150)]
+    solar = [(300, 80), (345, 40), (360, 200), (375, 3201), (390, 3100)]
+    solar = [{**reading(1000 + minute, minute, value), "metric": "new_energy_solar"} for minute, value in solar]
+    weather = [{**station(hours, "a", hours, 8.0), "shortwave_radiation_instant": 300.0} for hours in (0, 48)]
+    sites = [{**TABLES["sites"][0], "solar_capacity": 1}]
+    data = write_inputs(tmp_path, sites=sites, station_forecasts=weather, market_rows=wind + solar)
+
+    def flagged(technology):
+        rows = all_jobs()[f"{technology}_anomaly_flags"](spark, data).where("anomaly").drop("anomaly").collect()
+        return {row.power: {name for name, value in row.asDict().items() if value is True} for row in rows}
+
+    jumps = {4500: {"sudden_jump", "curve_high"}, 1061: {"sudden_jump"}}
+    assert flagged("wind") == {1000: {"frozen"}, 3900: {"curve_high"}, 200: {"curve_low"}, **jumps}
+    assert flagged("solar") == {80: {"solar_night"}, 3201: {"sudden_jump"}}
+
+
+def test_edges_weigh_correlation_by_capacity(spark, tmp_path):
+    # Capacities of 15, 3 and 1 count as 1, 1/2 and 1/4. The wind of d rises with c's, e's falls, and f has none.
+    capacities, speeds = {"c": 15, "d": 3, "e": 3, "f": 1}, {"c": (2.0, 4.0), "d": (5.0, 9.0), "e": (9.0, 1.0)}
+    sites = [{"site_id": ord(one), "province": "p", "city": one, "wind_capacity": n} for one, n in capacities.items()]
+    weather = [{**station(0, city, *one), "city": city} for city, own in speeds.items() for one in enumerate(own)]
+    graph = all_jobs()["site_graph"](spark, write_inputs(tmp_path, sites=sites, station_forecasts=weather))
+    edges = dict(graph.where("source_city <= target_city").selectExpr("source_city || target_city", "weight").collect())
+    loops = {city * 2: 0.15 for city in capacities}
+    assert edges == pytest.approx({**loops, "cd": 0.55 / 2, "cf": 0.45 / 4, "df": 0.45 / 8, "ef": 0.45 / 8})

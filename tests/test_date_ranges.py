@@ -8,7 +8,11 @@ import pytest
 
 from heliovane.periods import Period
 from heliovane.plans import features, weather
-from tests.support import assert_same_rows, at, connect, defined, run_together, write_inputs
+from heliovane.plans.daily_models import DailyModel, Target, daily_store
+from heliovane.sources.inputs import Inputs
+from heliovane.sources.readers import FileSource, OutputSource
+from tests.support import assert_same_rows, at, column, connect, defined, run_together, write_inputs
+from tests.test_by_hand import reading
 
 PERIOD = Period(date(2025, 5, 20), date(2025, 5, 21))
 JOBS = [
@@ -42,8 +46,8 @@ def outages(tmp_path_factory):
         {"site_id": n, "province": province, "city": city, "wind_capacity": 5, "solar_capacity": 5}
         for n, (city, province) in enumerate(places.items())
     ]
-    folder = tmp_path_factory.mktemp("outages")
-    return write_inputs(folder, station_forecasts=stations, weighted_forecasts=areas, sites=sites)
+    folder, market = tmp_path_factory.mktemp("outages"), [reading(day, 1440 * day, 96 * day) for day in (2, 35)]
+    return write_inputs(folder, station_forecasts=stations, weighted_forecasts=areas, sites=sites, market_rows=market)
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +73,28 @@ def test_every_scan_of_a_ranged_run_is_bounded_by_dates(spark, one_province, wri
     assert all(re.search(r"GreaterThanOrEqual\((date_time|info_date),2025-05", filters) for _, filters in scans)
 
 
+def test_a_coverage_table_spares_the_search_of_the_feed(spark, outages, tmp_path, written_plans):
+    weather.station_coverage(spark, outages, out_dir=str(tmp_path))
+    sources = {"station_coverage": OutputSource(f"{tmp_path}/station_coverage")}
+    grid = weather.site_weather_grid(spark, Inputs(spark, outages, sources), period=PERIOD)
+    assert_same_rows(grid.toArrow(), on_dates(defined("site_weather_grid", outages), PERIOD))
+
+    Inputs(spark, outages).read("sites").where("city IN ('steady', 'absent')").write.parquet(f"{tmp_path}/sites")
+    for known, n_scans in (({}, 3), (sources, 1)):
+        written_plans.clear()
+        inputs = Inputs(spark, outages, {**known, "sites": FileSource(f"{tmp_path}/sites")})
+        weather.site_weather_grid(spark, inputs, period=PERIOD)
+        assert "".join(written_plans).count("station_forecasts.parquet]") == n_scans
+
+
+def test_a_gap_in_a_market_feature_is_bridged_from_beyond_the_period(spark, outages):
+    inputs, target = Inputs(spark, outages), Target("wind", "realtime", ("new_energy_wind_ahead", "tie_line_ahead"))
+    (daily,) = DailyModel.prepare([target], inputs, daily_store(inputs, None), PERIOD)
+    times = daily.times.where("province = 'p'")
+    assert column(times, "new_energy_wind_ahead") == pytest.approx(range(96 * 19, 96 * 21))
+    assert set(column(times, "tie_line_ahead")) == {0}
+
+
 def test_each_lead_is_the_feature_table_of_its_own_weather_alone(spark, awkward, awkward_rows, tmp_path):
     table = features.lead_feature_table(spark, awkward)
     for lead in range(3):

@@ -67,6 +67,11 @@ def test_replay_counts_add_up(spark, awkward, awkward_rows, out):
     assert counts["skipped_changes"] == len(skipped)
 
 
+def test_a_first_replay_writes_the_store_once(spark, awkward, tmp_path, out):
+    storage.forecast_change_replay(spark, awkward, out_dir=out)
+    assert len(list(tmp_path.glob("out/power_forecasts/write=*"))) == 1
+
+
 def test_market_load_takes_a_date_range_and_sets_unreadable_records_aside(spark, awkward, out):
     period = Period(date(2025, 5, 3), date(2025, 5, 4))
     rows = frame(market.market_series_load(spark, awkward, out_dir=out, period=period))
