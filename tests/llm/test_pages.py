@@ -19,6 +19,7 @@ from heliovane.llm.pages.features import Forest
 from heliovane.llm.pages.layouts import labelled_layouts
 from heliovane.llm.pages.tree_growth import TreeGrower
 from tests.llm.samples import prose, stored, unordered
+from tests.llm.unseen_layouts import UNSEEN_LAYOUTS
 
 TITLE, ONE, TWO, THREE = "A title of some words", *(f"{prose(n, 45)}, {prose(-n, 9)}." for n in (1, 2, 3))
 ARTICLE = f"<h1>{TITLE}</h1><p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
@@ -99,6 +100,20 @@ def test_a_word_of_a_name_removes_nothing_from_an_article(spark, model):
     assert not [re.findall('"(.*?)"', row.body) for row in found.where("text != expected").collect()]
 
 
+def unseen_pages(spark):
+    rows = []
+    for (name, layout), seed in product(UNSEEN_LAYOUTS.items(), range(25)):
+        one, two, three, blurb = (f"{prose(4 * seed + n, Random(4 * seed + n).randint(12, 90))}." for n in range(4))
+        page = layout.format(title=TITLE, one=one, two=two, three=three, links=LINKS, blurb=blurb, talk=TALK.format(""))
+        rows.append((name, page, f"{TITLE} {one} {two} {three}"))
+    return spark.createDataFrame(rows, "name string, html string, expected string")
+
+
+def test_most_pages_of_unseen_layouts_are_exact(spark, model):
+    found = extract_main_text(unseen_pages(spark), model).collect()
+    assert np.mean([row.text == row.expected for row in found]) > 0.85
+
+
 def test_nodes_of_held_out_layouts(spark, model):
     forest = Forest(parse_pages([row.html for row in labelled_layouts(spark, 300, first_seed=10**6).collect()]))
     assert np.mean((model.log_odds(forest.features()) > 0) == forest.labels()) > 0.98
