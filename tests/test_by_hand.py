@@ -191,11 +191,12 @@ def test_each_rule_flags_its_own_planted_label(spark, tmp_path):
 
 
 def test_edges_weigh_correlation_by_capacity(spark, tmp_path):
-    # Capacities of 15, 3 and 1 count as 1, 1/2 and 1/4. The wind of d rises with c's, e's falls, and f has none.
+    # Capacities of 15, 3 and 1 count as 1, 1/2 and 1/4. The winds of d and e follow or mirror c's, and f has none.
     capacities, speeds = {"c": 15, "d": 3, "e": 3, "f": 1}, {"c": (2.0, 4.0), "d": (5.0, 9.0), "e": (9.0, 1.0)}
     sites = [{"site_id": ord(one), "province": "p", "city": one, "wind_capacity": n} for one, n in capacities.items()]
     weather = [{**station(0, city, *one), "city": city} for city, own in speeds.items() for one in enumerate(own)]
     graph = all_jobs()["site_graph"](spark, write_inputs(tmp_path, sites=sites, station_forecasts=weather))
     edges = dict(graph.where("source_city <= target_city").selectExpr("source_city || target_city", "weight").collect())
     loops = {city * 2: 0.15 for city in capacities}
-    assert edges == pytest.approx({**loops, "cd": 0.55 / 2, "cf": 0.45 / 4, "df": 0.45 / 8, "ef": 0.45 / 8})
+    correlated = {"cd": 0.55 / 2, "ce": 0.55 / 2, "de": 0.55 / 4}
+    assert edges == pytest.approx({**loops, **correlated, "cf": 0.45 / 4, "df": 0.45 / 8, "ef": 0.45 / 8})

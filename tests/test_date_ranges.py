@@ -83,7 +83,7 @@ def test_a_coverage_table_spares_the_search_of_the_feed(spark, outages, tmp_path
     for known, n_scans in (({}, 3), (sources, 1)):
         written_plans.clear()
         inputs = Inputs(spark, outages, {**known, "sites": FileSource(f"{tmp_path}/sites")})
-        weather.site_weather_grid(spark, inputs, period=PERIOD)
+        features.wind_feature_table(spark, inputs, period=PERIOD)
         assert "".join(written_plans).count("station_forecasts.parquet]") == n_scans
 
 

@@ -112,7 +112,8 @@ def test_later_labels_change_nothing_and_the_saved_stations_forecast_the_same(ru
     np.testing.assert_allclose(runs["other future"].result()[0].predicted, wind.predicted, atol=1e-5)
     rows, figures = runs["saved"].result()
     assert figures["trained"] is False
-    pd.testing.assert_frame_equal(rows, wind.query("date_time >= '2025-05-12'").reset_index(drop=True))
+    expected = wind.query("date_time >= '2025-05-12'").reset_index(drop=True)
+    pd.testing.assert_frame_equal(rows.drop(columns="smoothed"), expected)
 
 
 def test_a_list_picks_the_stations_and_names_the_silent_ones(runs):
