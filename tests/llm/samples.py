@@ -1,5 +1,6 @@
 """Texts that the tests share. All are made up."""
 
+import hashlib
 import re
 from random import Random
 
@@ -42,3 +43,7 @@ def stored(folder, table):
 
 def unordered(rows):
     return sorted(map(tuple, rows), key=repr)
+
+
+def digest(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()

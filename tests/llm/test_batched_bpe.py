@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from heliovane.llm.batched_bpe import Codec, decode_tokens, encode_texts
 from heliovane.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, encoded_documents, read_table, tokenizer_file
-from tests.llm.test_manifest import digest
+from tests.llm.samples import digest
 from tests.support import plan_of, rows_of
 
 FRAGMENTS = [*"aab s'tmd1!\n\t\xa0\x1c\x85é风😀²", "re", "ll", "ve", "  ", "<|endoftext|>", "<|end", "՘"]

@@ -1,21 +1,16 @@
 """The Merkle manifest, against trees built level by level in memory. The documents are made up for the tests."""
 
-import hashlib
-
 import pytest
 from pyspark.sql import functions as F
 
 from heliovane.llm.manifest import build_manifest, check_proofs, proof_text, verify_documents
 from heliovane.session import materialize
+from tests.llm.samples import digest
 from tests.support import rows_of
 
 DOCUMENTS = "doc_id long, source string, lang string, n_chars long, text string"
 
 
-def digest(*parts):
-    return hashlib.sha256("".join(parts).encode()).hexdigest()
-
-
 def leaf_of(row):
     return digest(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
 
