@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from heliovane.models.store import FeatureMismatchError
 from heliovane.periods import Period
@@ -14,30 +13,15 @@ from heliovane.plans import boosting, daily, diagnosis, longterm, publishing
 from heliovane.plans.daily_models import DailyModel, Target, daily_store
 from heliovane.runs import run_records
 from heliovane.sources.inputs import Inputs
-from heliovane.sources.readers import FileSource
 from heliovane.sources.tables import Table
-from tests.support import defined, frame, run_together
+from tests.support import CUTOFF, altered, defined, error_ratio, frame, other_future, run_together
 
 MOMENT = ["province", "date_time"]
-CUTOFF = datetime(2025, 5, 2)
 RECENT = "'2025-05-04' <= date_time < '2025-05-16'"
 
 LEAK_CHECKED = ("wind", "solar", "realtime", "daily trees", "leads", "province", "ten_days", "month")
 
 
-def altered(spark, folder, home, table, change):
-    """The inputs of a folder with one table changed."""
-    change(Inputs(spark, folder).read(table)).write.parquet(path := str(home / table))
-    return Inputs(spark, folder, {table: FileSource(path)})
-
-
-def other_future(spark, folder, home, trade_type):
-    """The inputs of a folder with other labels of one trade type after the training period."""
-    later = "info_date > '2025-05-01' OR info_date = '2025-05-01' AND info_time = '24:00'"
-    value = F.expr(f"IF(trade_type = '{trade_type}' AND ({later}), value / 9, value)").cast("decimal(12, 3)")
-    return altered(spark, folder, home, "market_rows", lambda rows: rows.withColumn("value", value))
-
-
 @pytest.fixture(scope="module")
 def runs(spark, four_provinces, tmp_path_factory):
     """Every job's result by name. Jobs that need a saved model run after those that save one."""
@@ -88,12 +72,6 @@ def truth(four_provinces):
     return lambda name: defined(name, four_provinces).to_pandas()
 
 
-def error_ratio(rows, training, keys=("province",)):
-    """The mean absolute error, as a share of that of predicting each series' mean training power."""
-    means = training.groupby(list(keys), as_index=False).power.mean()
-    return (rows.predicted - rows.actual).abs().mean() / (rows.merge(means).eval("power - actual")).abs().mean()
-
-
 def typical_day_error_ratio(rows, labels):
     """The same for long-term forecasts, over both technologies and the windows after the training period."""
     pairs = pd.concat(

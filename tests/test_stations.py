@@ -13,8 +13,18 @@ from heliovane.plans.daily import station_weather_forecast
 from heliovane.plans.stations import station_feature_table
 from heliovane.runs import run_records
 from heliovane.sources.tables import Table
-from tests.support import add_file, at, defined, frame, run_together, write_inputs
-from tests.test_forecasts import CUTOFF, altered, error_ratio, other_future
+from tests.support import (
+    CUTOFF,
+    add_file,
+    altered,
+    at,
+    defined,
+    error_ratio,
+    frame,
+    other_future,
+    run_together,
+    write_inputs,
+)
 
 KEY = ["technology", "province", "date_time"]
 
