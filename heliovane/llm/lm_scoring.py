@@ -4,14 +4,13 @@ Both models have the same vocabulary, which is every word of the corpus, and the
 background counts are scaled to the size of the target, so that neither wins by having seen more text.
 
 Words and n-grams are known by 64-bit hashes, so the vocabulary is never gathered in one place. Documents travel in
-blocks, and the range of hashes is cut into shards. A block sends each shard its counts of the n-grams that fall there,
-and gets the counts over all documents back in the same order.
+blocks. A block sends out its counts of its distinct n-grams, and gets their counts over all documents back.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliovane.llm.count_exchange import DEALT, Exchange, gathered, pack, pack_sorted, unpack, unpack_sorted
 from heliovane.llm.texts import offsets, slices, split_words
 from heliovane.session import materialize, shuffle_partitions
 
@@ -35,16 +35,18 @@ class NgramSettings:
     """What the two models share.
 
     Each order backs off to the one below with a Dirichlet prior of weight ``smoothing``, and the lowest to an even
-    choice among all words and the end mark. ``block_tokens`` only sizes the tasks.
+    choice among all words and the end mark. ``block_tokens`` only sizes the tasks, and ``fan_out`` only bounds the rows
+    that each of them sends.
     """
 
     order: int = 2
     smoothing: float = 100.0
     block_tokens: int = 1_500_000
+    fan_out: int = 4096
 
     def __post_init__(self) -> None:
-        if not (1 <= self.order <= 3 and self.smoothing > 0):
-            raise ValueError("order must be 1 to 3, and smoothing positive")
+        if not (1 <= self.order <= 3 and self.smoothing > 0 and self.fan_out > 1):
+            raise ValueError("order must be 1 to 3, smoothing positive, and fan_out above 1")
 
 
 def cross_entropy_difference(
@@ -57,24 +59,25 @@ def cross_entropy_difference(
     mark, so a null or empty text has one. A row's own counts are taken out of both models before it is scored, so
     that being in the target earns nothing by itself. An empty target gives two uniform models and the score 0.
     Repeated rows each count and each get a score, null ids are never in the target, and other columns are ignored.
+    Texts of any length are scored whole, equal texts get equal scores, and an empty table gives no rows.
     """
     encoded = materialize(_encode(docs, settings.block_tokens))
     n_tokens = encoded.agg(F.sum("n_tokens")).first()[0] or 1
     n_shards = max(math.ceil(n_tokens / settings.block_tokens), shuffle_partitions(docs.sparkSession))
-    n_symbols = _count_symbols(encoded, n_shards)
+    exchange = Exchange.among(n_shards, settings.fan_out)
+    n_symbols = _count_symbols(encoded, exchange)
     places = encoded.select("block", F.posexplode("doc_ids").alias("place", "doc_id"))
     members = materialize(places.join(target.select("doc_id").distinct(), "doc_id", "left_semi").drop("doc_id"))
 
     def count(block: pa.Table, chosen: pa.Table) -> pa.Table:
-        return _Block(block, chosen["place"], settings).counts(n_shards)
+        return _Block(block, chosen["place"], settings).counts(exchange)
 
     def score(block: pa.Table, fetched: pa.Table) -> pa.Table:
-        model = fetched.filter(fetched["shard"].is_valid()).sort_by("shard")
+        model = gathered(fetched.filter(fetched["shard"].is_valid()).drop("place"))
         return _Block(block, fetched["place"].drop_null(), settings).scores(model, n_symbols)
 
-    blocks, counts = encoded.groupBy("block"), "block long, shard long, in_target binary, in_corpus binary"
-    counted = blocks.cogroup(members.groupBy("block")).applyInArrow(count, f"{counts}, grams binary")
-    totals = counted.groupBy("shard").applyInArrow(_add_up, counts)
+    blocks, dealt = encoded.groupBy("block"), f"{DEALT}, in_target binary, in_corpus binary"
+    totals = exchange.totals(blocks.cogroup(members.groupBy("block")).applyInArrow(count, dealt))
     schema = "doc_id long, in_target boolean, n_tokens long, target_entropy double, background_entropy double"
     # Membership travels as extra rows without counts, so that no join has to move the tokens.
     scored = blocks.cogroup(totals.unionByName(members, True).groupBy("block")).applyInArrow(score, schema)
@@ -94,7 +97,7 @@ def _encode(docs: DataFrame, block_tokens: int) -> DataFrame:
                 symbols, places = np.unique(np.append(hashes, _BOUNDARY), return_inverse=True)
                 tokens = np.insert(places[words.codes], np.cumsum(words.counts), places[-1])
                 ids = pa.ListArray.from_arrays([0, len(words.counts)], batch["doc_id"][some])
-                columns = [ids, [len(tokens)], [_pack(words.counts + 1)], [_pack_sorted(symbols)], [_pack(tokens)]]
+                columns = [ids, [len(tokens)], [pack(words.counts + 1)], [pack_sorted(symbols)], [pack(tokens)]]
                 yield pa.record_batch(columns, ["doc_ids", "n_tokens", "lengths", "symbols", "tokens"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -102,31 +105,15 @@ def _encode(docs: DataFrame, block_tokens: int) -> DataFrame:
     return texts.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def _count_symbols(encoded: DataFrame, n_shards: int) -> int:
+def _count_symbols(encoded: DataFrame, exchange: Exchange) -> int:
     """The number of distinct words in all blocks, and one for the end mark."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for symbols in map(_unpack_sorted, batch["symbols"]):
-                shards, cuts = _shards(symbols, n_shards)
-                yield pa.record_batch([shards, list(map(_pack_sorted, np.split(symbols, cuts)))], ["shard", "symbols"])
+            for block, symbols in zip(batch["block"], batch["symbols"]):
+                yield from exchange.deal(block, unpack_sorted(symbols), {}).to_batches()
 
-    def count(shard: pa.Table) -> pa.Table:
-        return pa.table({"n": [pc.count_distinct(np.concatenate(list(map(_unpack_sorted, shard["symbols"])))).as_py()]})
-
-    dealt = encoded.select("symbols").mapInArrow(deal, "shard long, symbols binary")
-    return dealt.groupBy("shard").applyInArrow(count, "n long").agg(F.sum("n")).first()[0] or 1
-
-
-def _add_up(shard: pa.Table) -> pa.Table:
-    """The rows that the blocks sent to one shard, with each count replaced by its sum over all blocks."""
-    grams = list(map(_unpack_sorted, shard["grams"]))
-    _, gram = np.unique(np.concatenate(grams), return_inverse=True)
-    cuts, totals = np.cumsum(list(map(len, grams)))[:-1], shard.select(["block", "shard"])
-    for name in ("in_target", "in_corpus"):
-        sums = np.bincount(gram, np.concatenate(list(map(_unpack, shard[name]))))
-        totals = totals.append_column(name, pa.array(map(_pack, np.split(sums[gram], cuts)), pa.binary()))
-    return totals
+    return exchange.count_distinct(encoded.select("block", "symbols").mapInArrow(deal, DEALT)) or 1
 
 
 class _Block:
@@ -134,31 +121,22 @@ class _Block:
 
     def __init__(self, row: pa.Table, members: pa.ChunkedArray, settings: NgramSettings) -> None:
         self._number, self._ids, self._settings = row["block"][0], row["doc_ids"][0].values, settings
-        self._tokens = _unpack_sorted(row["symbols"][0])[_unpack(row["tokens"][0])]
-        self._lengths = _unpack(row["lengths"][0])
+        self._tokens = unpack_sorted(row["symbols"][0])[unpack(row["tokens"][0])]
+        self._lengths = unpack(row["lengths"][0])
         self._in_target = np.isin(np.arange(len(self._lengths)), members.to_numpy())
 
-    def counts(self, n_shards: int) -> pa.Table:
-        """Per shard, how often each n-gram of each order occurs in this block's target documents, and in all."""
+    def counts(self, exchange: Exchange) -> pa.Table:
+        """How often each n-gram of each order occurs in this block's target documents, and in all."""
         grams, in_corpus = self._count(np.ones_like(self._in_target))
         of_target, occurrences = self._count(self._in_target)
         in_target = np.zeros_like(in_corpus)
         in_target[np.searchsorted(grams, of_target)] = occurrences
-        shards, cuts = _shards(grams, n_shards)
-        return pa.table(
-            {
-                "block": pa.repeat(self._number, len(shards)),
-                "shard": shards,
-                "in_target": list(map(_pack, np.split(in_target, cuts))),
-                "in_corpus": list(map(_pack, np.split(in_corpus, cuts))),
-                "grams": list(map(_pack_sorted, np.split(grams, cuts))),
-            }
-        )
+        return exchange.deal(self._number, grams, {"in_target": in_target, "in_corpus": in_corpus})
 
-    def scores(self, model: pa.Table, n_symbols: int) -> pa.Table:
+    def scores(self, model: Mapping[str, np.ndarray], n_symbols: int) -> pa.Table:
         """Each document's mean loss under both models, given the sorted corpus-wide counts of this block's n-grams."""
         grams, _ = self._count(np.ones_like(self._in_target))
-        counts = np.float64([np.concatenate(list(map(_unpack, model[name]))) for name in ("in_target", "in_corpus")])
+        counts = np.float64([model["in_target"], model["in_corpus"]])
         starts = offsets(self._lengths)
         entropies = np.hstack(
             [
@@ -214,30 +192,3 @@ def _mix(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ hashes >> 30) * 0xBF58476D1CE4E5B9
     hashes = (hashes ^ hashes >> 27) * 0x94D049BB133111EB
     return hashes ^ hashes >> 31
-
-
-def _shards(hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that some sorted hashes fall into, and the places where they pass from one to the next."""
-    shards, sizes = np.unique((hashes >> 32) * n_shards >> 32, return_counts=True)
-    return shards.astype(np.int64), np.cumsum(sizes)[:-1]
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers, compressed without loss. Bytes of equal weight go together, so leading zeros cost little."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    data = packed.as_py()
-    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"), np.uint8)
-    return planes.reshape(8, -1).T.flatten().view("<i8")
-
-
-def _pack_sorted(hashes: np.ndarray) -> bytes:
-    """Sorted hashes, packed as the gaps between them, which are shorter."""
-    return _pack(np.diff(hashes, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(packed: pa.Scalar) -> np.ndarray:
-    return np.cumsum(_unpack(packed).view("<u8"))

@@ -4,9 +4,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from heliovane.llm import queries
+from heliovane.llm.count_exchange import Exchange
 from heliovane.llm.lm_scoring import NgramSettings, cross_entropy_difference
 from tests.llm.samples import odd_rows, prose, stored, unordered, words
 
@@ -40,11 +42,11 @@ def brute_force(rows, target, settings):
         yield doc_id, [entropy(texts[own], *one, models[0][1][()]) for one in models]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_over_many_blocks_match_brute_force(spark, documents, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 4096), (2, 4096), (3, 4096), (2, 2)])
+def test_scores_over_many_blocks_match_brute_force(spark, documents, order, fan_out):
     rows = [(n, prose(n, 3 * n, "abc" if n % 2 else "aXy")) for n in range(30)]
     rows += [rows[5], (40, None), (None, "a b")]
-    target, settings = range(1, 20, 2), NgramSettings(order, smoothing=3.0, block_tokens=200)
+    target, settings = range(1, 20, 2), NgramSettings(order, smoothing=3.0, block_tokens=200, fan_out=fan_out)
     ids = spark.createDataFrame([(n,) for n in [*target, 1, None, 999]], "doc_id long")
     found = cross_entropy_difference(documents(rows), ids, settings).collect()
     expected = dict(brute_force(rows, target, settings))
@@ -54,6 +56,12 @@ def test_scores_over_many_blocks_match_brute_force(spark, documents, order):
         assert row.score == row.target_entropy - row.background_entropy and row.in_target == (row.doc_id in target)
 
 
+@pytest.mark.parametrize("n_shards", [50, 5000, 50_000_000])
+def test_the_rows_that_a_block_sends_do_not_grow_with_the_corpus(n_shards):
+    hashes = np.unique(np.random.default_rng(0).integers(0, 2**64, 20_000, dtype=np.uint64))
+    assert len(Exchange.among(n_shards, fan_out=100).deal(pa.scalar(0), hashes, {})) <= 100
+
+
 def test_rare_words_keep_their_own_counts_in_a_large_vocabulary(spark, documents):
     # Made up for the test: each tree is rarer than one word in 100,000, among 250,000 distinct words.
     rows = [(1, "alder"), (2, "alder"), (3, "birch"), (4, "birch"), (5, " ".join(f"w{n}" for n in range(250_000)))]
