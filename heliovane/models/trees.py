@@ -33,7 +33,9 @@ class TreeSettings:
     """Boosting settings.
 
     The data choose the number of trees. The last ``check_share`` of each province's rows is held out, and boosting goes
-    on while their loss falls, up to ``max_trees``. With ``refit`` that many trees are then fitted on all the rows.
+    on while their loss falls, up to ``max_trees``. One unlucky draw could end it at once, so the ``patience`` trees
+    after the first are always tried, and twice as many for as long as the last one is the best. A count that wins that
+    way, or with ``refit`` any count, is then fitted on all the rows.
     """
 
     max_trees: int
@@ -43,6 +45,7 @@ class TreeSettings:
     feature_share: float
     min_leaf_rows: int
     classify: bool = False
+    patience: int = 20
     check_share: float = 0.2
     refit: bool = False
     seed: int = 42
@@ -65,7 +68,13 @@ class TreeSettings:
         if not n_held_out:
             return booster.fit(rows)
         stopped = booster.fit(rows, {booster.validationIndicatorCol: "held_out"})
-        return booster.fit(rows, {booster.maxIter: stopped.getNumTrees}) if self.refit else stopped
+        count, to_try = stopped.getNumTrees, min(1 + self.patience, self.max_trees)
+        while count < to_try:
+            longer = booster.fit(rows.where("NOT held_out"), {booster.maxIter: to_try})
+            losses = longer.evaluateEachIteration(rows.where("held_out"), *([] if self.classify else ["squared"]))
+            count = 1 + losses.index(min(losses))
+            to_try = min(2 * count, self.max_trees) if count == to_try else count
+        return booster.fit(rows, {booster.maxIter: count}) if self.refit or count != stopped.getNumTrees else stopped
 
 
 REGRESSION_DEFAULTS = TreeSettings(500, 10, learning_rate=0.02, row_share=0.6, feature_share=0.6, min_leaf_rows=20)
