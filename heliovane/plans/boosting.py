@@ -36,8 +36,17 @@ log = logging.getLogger(__name__)
 # Wind is scored by percentage error. Solar output passes through 0 twice a day, where percentages mean little.
 TUNING_METRIC = {"wind": "mape", "solar": "rmse"}
 # Tried beside the defaults: an orthogonal array, in which every two levels of depth, rate and sampling meet once.
+# Larger steps need less patience to look equally far ahead.
+_LOOK_AHEAD = REGRESSION_DEFAULTS.patience * REGRESSION_DEFAULTS.learning_rate
 SEARCH_SPACE = tuple(
-    replace(REGRESSION_DEFAULTS, max_depth=depth, learning_rate=rate, row_share=share, feature_share=share)
+    replace(
+        REGRESSION_DEFAULTS,
+        max_depth=depth,
+        learning_rate=rate,
+        row_share=share,
+        feature_share=share,
+        patience=round(_LOOK_AHEAD / rate),
+    )
     for row, depth in enumerate((10, 5, 3))
     for column, rate in enumerate((0.02, 0.06, 0.15))
     for share in [(0.6, 0.8, 1.0)[(row + column) % 3]]
