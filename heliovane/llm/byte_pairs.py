@@ -16,10 +16,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliovane.llm.piece_splitter import PieceSplitter
 from heliovane.llm.texts import TOKEN_ID, map_texts, offsets, slices
 
 # The pattern that cuts a text into the pieces which the public 50k vocabularies encode separately.
@@ -50,10 +50,10 @@ def encode_documents(
     or empty text has no ids, and the names of special tokens are ordinary text. Repeated rows stay repeated, and other
     columns are ignored. Nothing is shuffled; each distinct piece of a chunk of texts is merged once.
     """
-    merger, splitter, tokens = PairMerger(ranks), regex.compile(pattern), _tokens_by_rank(ranks)
+    merger, splitter, tokens = PairMerger(ranks), PieceSplitter(pattern), _tokens_by_rank(ranks)
 
     def encode(texts: pa.Array) -> pa.Array:
-        pieces = pa.concat_arrays([pa.array([splitter.findall(text)], _PIECES) for text in texts.to_pylist()])
+        pieces = pa.concat_arrays([pa.array([splitter.split(text)], _PIECES) for text in texts.to_pylist()])
         distinct = pieces.flatten().cast(pa.binary()).dictionary_encode()
         ids = merger.encode(distinct.dictionary).take(distinct.indices)
         documents = np.split(ids.values.to_numpy().astype(TOKEN_ID), ids.offsets.take(pieces.offsets[1:-1]).to_numpy())

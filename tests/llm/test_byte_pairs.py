@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from heliovane.llm import queries
 from heliovane.llm.byte_pairs import SPLIT_PATTERN, PairMerger, decode_ids, encode_documents, read_ranks
+from heliovane.llm.piece_splitter import PieceSplitter
 from tests.llm.samples import odd_rows, prose, stored, unordered
 
 
-def library(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def library(ranks, pattern=SPLIT_PATTERN):
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -42,9 +43,9 @@ def test_one_tree_and_trees_in_lockstep_break_ties_to_the_left(encoders, pieces)
 @pytest.mark.parametrize("name", [queries.BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_rows_and_every_character_encode_like_the_library_and_decode_exactly(documents, name):
     ranks = read_ranks(queries.tokenizer_file(name))
-    # The two libraries follow different Unicode versions, so they disagree on letters newer than Python's own.
-    known = (letter for letter in map(chr, range(0x20000)) if unicodedata.category(letter) not in ("Cn", "Cs"))
-    every = "".join(f"a{letter}'s " for letter in known)
+    # Unassigned code points are included, because a newer version of Unicode may have made letters or digits of them.
+    characters = (one for one in map(chr, range(0x40000)) if unicodedata.category(one) != "Cs")
+    every = "".join(f"a{one}'s " for one in characters)
     rows = [*odd_rows(), (90, every), (91, prose(0, 3000).replace(" ", ""))]
     encoded = encode_documents(documents(rows), ranks).withColumn("bytes", decode_ids(F.col("token_ids"), ranks))
     found, expected = encoded.toArrow().to_pylist(), library(ranks)
@@ -55,6 +56,13 @@ def test_odd_rows_and_every_character_encode_like_the_library_and_decode_exactly
         assert row["bytes"] == text.encode()
 
 
+def test_of_all_code_points_the_librarys_letters_digits_and_spaces_match():
+    pattern = r"[\p{L}\p{N}\s]"
+    every = "".join(one for one in map(chr, range(0x110000)) if unicodedata.category(one) != "Cs")
+    matcher = library({bytes([byte]): byte for byte in range(256)}, pattern)
+    assert set("".join(PieceSplitter(pattern).split(every))) == set(matcher.decode(matcher.encode_ordinary(every)))
+
+
 def test_digests_of_the_sample_corpus(spark, corpus, encoders):
     def digests(doc):
         ids = np.array(encoders[1].encode_ordinary(doc["text"]), "<u4")
