@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from heliovane.functions.calendar import lead_days
 from heliovane.models.epochs import EarlyStopping
 from heliovane.models.estimators import CustomModel
+from heliovane.models.station_estimators import StationModel
 from heliovane.models.store import Mode, Model
 from heliovane.operators import layouts, limits, metrics, mutations, smoothing, training
 from heliovane.operators.anomalies import FLEET
@@ -333,6 +334,25 @@ def station_weather_forecast(
     return daily_job(spark, data, mode=mode, scope="station", **{**_ONWARD, **options})
 
 
+def station_ridge_wind_model() -> StationModel:
+    """An example of a caller's model at station scope: one ridge regression with slopes for every station's speeds."""
+    # The direct solver would need a matrix of all pairs of stations.
+    regression = LinearRegression(regParam=0.05, solver="l-bfgs")
+    return StationModel(regression, ("hour_sin", "hour_cos", *WIND_MEASURES), "station_ridge")
+
+
+@variant_of(daily_job, "scope", "model_type")
+def station_vector_forecast(
+    spark: SparkSession, data: Data, *, mode: str = Mode.REFRESH, model: CustomModel | None = None, **options: object
+) -> DataFrame:
+    """Train, save and reload a caller's MLlib model on sparse vectors of all stations' weather, and forecast with it.
+
+    Without a ``model``, wind output is forecast by :func:`station_ridge_wind_model`.
+    """
+    model = model or station_ridge_wind_model()
+    return custom_model_forecast(spark, data, mode=mode, model=model, scope="station", **options)
+
+
 @variant_of(daily_job, "scope")
 def province_weather_forecast(
     spark: SparkSession, data: Data, *, mode: str = Mode.REFRESH, **options: object

@@ -17,6 +17,7 @@ from heliovane.models.epochs import EarlyStopping, train_in_epochs
 from heliovane.models.estimators import CustomModel
 from heliovane.models.pooled import Forecaster, PooledTrees
 from heliovane.models.station_blend import STATION_BLEND
+from heliovane.models.station_estimators import StationModel
 from heliovane.models.store import FeatureMismatchError, Model, ModelStore, check_cutoff
 from heliovane.operators import anomalies, gaps, market, training
 from heliovane.operators.anchors import read_anchored
@@ -68,6 +69,8 @@ class Target:
             raise ValueError(f"A {self.trade_type} forecast cannot use {unusable}; it may use {list(known_in_time)}.")
         if len(set(self.market_features)) < len(self.market_features):
             raise ValueError(f"A feature is repeated in {list(self.market_features)}.")
+        if isinstance(self.custom, StationModel) and self.feed.scope != "station":
+            raise ValueError(f"The model {self.custom.name} needs station scope, not {self.feed.scope} scope.")
 
     @property
     def model_name(self) -> str:

@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -56,17 +57,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder, for results that several later steps read.
 
     The copy outlives any executor. It is a Parquet table rather than an RDD checkpoint so that each reader
     scans only its own columns, and so that joins are planned from its true size. The copies of one Spark application
-    share a folder, which can be expired as a whole once that application has ended.
+    share a folder, which can be expired as a whole once that application has ended. ``read_as`` is another schema
+    with the same stored form.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, f"scratch/{spark.sparkContext.applicationId}/table")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(read_as or df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
