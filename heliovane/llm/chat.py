@@ -20,7 +20,7 @@ from heliovane.session import materialize
 MESSAGE_START, MESSAGE_END, PARAGRAPH = "<|im_start|>", "<|im_end|>\n", "\n\n"
 
 _RESULT = (
-    "conv_id long, part long, n_parts long, text string, roles array<string>, "
+    "conv_id long, part long, n_parts long, continues boolean, text string, roles array<string>, "
     "assistant_spans array<struct<start: int, end: int>>, "
     "n_turns int, n_merged int, n_relabelled int, n_inserted int, repair_cost double"
 )
@@ -34,11 +34,11 @@ def format_conversations(turns: DataFrame, costs: RepairCosts = RepairCosts(), p
     two assistant messages, and ends with the assistant. A turn may be merged into the message before it or given
     another role, and empty messages may be inserted; no text is dropped.
 
-    Returns conv_id, part, n_parts, the rendered text, the roles of the messages that start in it, ``assistant_spans``
-    (where the assistant's own words are, in code points, for the loss mask), and the counts and cost of the edits. A
-    row is a run of up to ``part_turns`` turns. It is a whole conversation where ``n_parts`` is 1; otherwise it may
-    begin or end inside a message, and the parts' texts in order are the whole rendering. A conversation is always
-    repaired as a whole, but no task ever holds more than a part.
+    Returns conv_id, part, n_parts, the rendered text, the roles of its messages, ``assistant_spans`` (where the
+    assistant's own words are, in code points, for the loss mask), and the counts and cost of the edits. A row is a run
+    of up to ``part_turns`` turns, and a whole conversation where ``n_parts`` is 1. Every row consists of complete
+    messages: if its first turn is merged into the last message of the part before, it opens that role again and says so
+    in ``continues``. A conversation is always repaired as a whole, but no task ever holds more than a part.
 
     Turns are ordered by number, nulls last, then by role and text. Repeated rows count once, and rows without a
     conv_id belong to no conversation and are left out. A null text is empty, a null or unknown role gets the role that
@@ -133,9 +133,9 @@ def _render(part: dict, automaton: TurnAutomaton) -> dict:
     codes = [role_code(turn["role"]) for turn in part["members"]]
     states = automaton.cheapest_states(automaton.turn_costs[codes], part["entry"] or START, part["exit"])
     moves = [automaton.moves[pair] for pair in pairwise(states)]
-    transcript = _Transcript(in_message=states[0] != START)
+    transcript = _Transcript()
     for turn, move, state in zip(part["members"], moves, states[1:]):
-        if move.merged:
+        if move.merged and transcript.roles:
             transcript.write(PARAGRAPH if turn["text"] else "")
         else:
             transcript.open(*move.inserted, STATES[state])
@@ -143,12 +143,13 @@ def _render(part: dict, automaton: TurnAutomaton) -> dict:
     cost, n_inserted = automaton.turn_costs[codes, states[:-1], states[1:]].sum(), sum(len(m.inserted) for m in moves)
     if part["exit"] is None:
         transcript.open(*automaton.endings[states[-1]])
-        transcript.write(MESSAGE_END)
         cost, n_inserted = cost + automaton.ending_costs[states[-1]], n_inserted + len(automaton.endings[states[-1]])
+    transcript.write(MESSAGE_END)
     return {
         "conv_id": part["conv_id"],
         "part": part["part"],
         "n_parts": part["n_parts"],
+        "continues": moves[0].merged,
         "text": "".join(transcript.pieces),
         "roles": transcript.roles,
         "assistant_spans": transcript.spans,
@@ -161,19 +162,18 @@ def _render(part: dict, automaton: TurnAutomaton) -> dict:
 
 
 class _Transcript:
-    """Text being rendered. A message is closed by whatever follows it, so a later part can still extend it."""
+    """Text being rendered. A message is closed by whatever follows it, so a later turn can still extend it."""
 
-    def __init__(self, in_message: bool) -> None:
+    def __init__(self) -> None:
         self.pieces: list[str] = []
         self.roles: list[str] = []
         self.spans: list[tuple[int, int]] = []
-        self._in_message, self._length = in_message, 0
+        self._length = 0
 
     def open(self, *roles: str) -> None:
         for role in roles:
-            self.write(f"{MESSAGE_END if self._in_message else ''}{MESSAGE_START}{role}\n")
+            self.write(f"{MESSAGE_END if self.roles else ''}{MESSAGE_START}{role}\n")
             self.roles.append(role)
-            self._in_message = True
 
     def write(self, text: str, learned: bool = False) -> None:
         if learned and text:

@@ -66,11 +66,25 @@ def test_long_conversations_in_parts_cost_what_they_cost_whole(spark, part_turns
         assert max(row.n_turns for row in parts[conv_id]) <= part_turns
         n_parts = len(parts[conv_id])
         assert [(row.part, row.n_parts) for row in parts[conv_id]] == [(part, n_parts) for part in range(n_parts)]
-        assert re.fullmatch(r"(<\|im_start\|>\w+\n[<>0-9\n]*<\|im_end\|>\n)+", text)
-        assert is_legal(re.findall(r"<\|im_start\|>(\w+)", text))
+        for row in parts[conv_id]:
+            assert re.fullmatch(r"(<\|im_start\|>\w+\n[<>0-9\n]*<\|im_end\|>\n)+", row.text)
+            assert re.findall(r"<\|im_start\|>(\w+)", row.text) == row.roles
+        assert is_legal([role for row in parts[conv_id] for role in row.roles[row.continues :]])
         assert re.findall(r"<(\d+)>", text) == [str(turn) for turn in range(len(roles))]
 
 
+def test_a_message_that_is_merged_across_parts_is_closed_and_opened_again(spark):
+    turns = turns_of(spark, [("user", "assistant", "assistant", "assistant", "user", "assistant")])
+    rows = format_conversations(turns, part_turns=2).orderBy("part").collect()
+    message = "<|im_start|>{}\n{}<|im_end|>\n".format
+    assert [(row.continues, row.text) for row in rows] == [
+        (False, message("user", "<0>") + message("assistant", "<1>")),
+        (True, message("assistant", "<2>\n\n<3>")),
+        (False, message("user", "<4>") + message("assistant", "<5>")),
+    ]
+    assert [rows[1].text[start:end] for start, end in rows[1].assistant_spans] == ["<2>", "<3>"]
+
+
 def test_of_equally_cheap_repairs_the_earlier_role_wins(spark):
     (row,) = format_conversations(turns_of(spark, [("user", None, "assistant")])).collect()
     assert row.text == "<|im_start|>user\n<0>\n\n<1><|im_end|>\n<|im_start|>assistant\n<2><|im_end|>\n"
