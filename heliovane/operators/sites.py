@@ -60,3 +60,19 @@ def representative_sites(coverage: DataFrame) -> DataFrame:
     """The one city per province and technology whose weather stands for the whole fleet."""
     chosen = plants(coverage).where("site_id = IF(technology = 'wind', wind_site, solar_site)")
     return chosen.select(*SITE, "technology")
+
+
+def as_coverage(forecasts: DataFrame) -> DataFrame:
+    """Each row of the station feed as the coverage of that one row."""
+    ends = ("date_time AS first_time", "date_time AS last_time")
+    return forecasts.selectExpr(*SITE, "station_code", *ends, "version AS newest_version", "1L AS n_rows")
+
+
+def merge_coverage(parts: DataFrame) -> DataFrame:
+    """One row per station and place, from the coverages of disjoint parts of the feed in any order."""
+    return parts.groupBy(*SITE, "station_code").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.max("newest_version").alias("newest_version"),
+        F.sum("n_rows").alias("n_rows"),
+    )

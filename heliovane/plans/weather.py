@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heliovane.operators import gaps, profiles, sketches, sun, versions, weather
 from heliovane.operators.joins import attach
-from heliovane.operators.sites import SITE, first_site
+from heliovane.operators.sites import SITE, as_coverage, first_site, merge_coverage
 from heliovane.periods import ALL_TIME, Period
 from heliovane.plans import datasets
 from heliovane.plans.datasets import SiteWeather
@@ -57,15 +57,11 @@ def station_coverage(spark: SparkSession, data: Data, *, out_dir: str | None = N
     """Write ``station_coverage``: each station's first and last valid time and newest issue, per place that it names.
 
     It shows stations that have fallen silent or moved. Given to other jobs as the source of that name, it also spares
-    them a search of the whole feed for a site that has no weather near their dates. Renew it after each load.
+    them a search of the whole feed for a site that has no weather near their dates. It must be renewed after each load,
+    which ``station_coverage_stream`` does from the new files alone.
     """
     with JobRun(spark, "station_coverage", out_dir) as run:
-        coverage = Inputs.of(spark, data).read("station_forecasts").groupBy(*SITE, "station_code").agg(
-            F.expr("min(date_time) AS first_time"),
-            F.expr("max(date_time) AS last_time"),
-            F.expr("max(version) AS newest_version"),
-            F.expr("count(*) AS n_rows"),
-        )
+        coverage = merge_coverage(as_coverage(Inputs.of(spark, data).read("station_forecasts")))
         return run.publish("station_coverage", coverage)
 
 

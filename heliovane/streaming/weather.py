@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from heliovane.operators import objects, versions, weather
 from heliovane.operators.gaps import normalize_missing
 from heliovane.operators.objects import WEATHER_FEED
-from heliovane.operators.sites import SITE
+from heliovane.operators.sites import SITE, as_coverage, merge_coverage
 from heliovane.runs import JobRun
-from heliovane.session import concurrently, materialize
+from heliovane.session import Tally, concurrently, materialize
 from heliovane.sources.days import DAY, dated, days_in
 from heliovane.sources.inputs import Data, Inputs
 from heliovane.sources.objects import ObjectTree, object_store
@@ -91,3 +91,30 @@ def site_weather_stream(
 
         ingest_incremental(run, rows, take, every)
         return cities.read().drop(DAY)
+
+
+def station_coverage_stream(
+    spark: SparkSession,
+    data: Data,
+    *,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep ``live_coverage`` equal to the ``station_coverage`` of the whole feed, and return it.
+
+    Each run reads only the key columns of the files that are new. Run it after a load and give its table to the daily
+    jobs as their ``station_coverage``; then neither of them reads the feed's history for a site without weather.
+    """
+    with JobRun(spark, "station_coverage_stream", out_dir) as run:
+        rows = as_coverage(Inputs.of(spark, data).stream("station_forecasts", files_per_batch))
+        table = run.table("live_coverage").create(rows.schema)
+        run.report(rows_read=0)
+
+        def take(arrived: DataFrame, batch: Batch) -> None:
+            tally = Tally(rows="true")
+            if table.replace(merge_coverage(tally.watch(arrived).unionByName(table.read())), batch):
+                run.report(rows_read=run.figures["rows_read"] + tally.counts()["rows"])
+
+        ingest_incremental(run, rows, take, every)
+        return table.read()

@@ -11,6 +11,7 @@ from heliovane.plans import features, weather
 from heliovane.plans.daily_models import DailyModel, Target, daily_store
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.readers import FileSource, OutputSource
+from heliovane.streaming.weather import station_coverage_stream
 from tests.support import assert_same_rows, at, column, connect, defined, run_together, write_inputs
 from tests.test_by_hand import reading
 
@@ -73,9 +74,12 @@ def test_every_scan_of_a_ranged_run_is_bounded_by_dates(spark, one_province, wri
     assert all(re.search(r"GreaterThanOrEqual\((date_time|info_date),2025-05", filters) for _, filters in scans)
 
 
-def test_a_coverage_table_spares_the_search_of_the_feed(spark, outages, tmp_path, written_plans):
-    weather.station_coverage(spark, outages, out_dir=str(tmp_path))
-    sources = {"station_coverage": OutputSource(f"{tmp_path}/station_coverage")}
+@pytest.mark.parametrize(
+    ("job", "table"), [(weather.station_coverage, "station_coverage"), (station_coverage_stream, "live_coverage")]
+)
+def test_a_coverage_table_spares_the_search_of_the_feed(spark, outages, tmp_path, written_plans, job, table):
+    job(spark, outages, out_dir=str(tmp_path))
+    sources = {"station_coverage": OutputSource(f"{tmp_path}/{table}")}
     grid = weather.site_weather_grid(spark, Inputs(spark, outages, sources), period=PERIOD)
     assert_same_rows(grid.toArrow(), on_dates(defined("site_weather_grid", outages), PERIOD))
 

@@ -5,10 +5,11 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from heliovane.runs import run_records
 from heliovane.sources.tables import Table
 from heliovane.streaming.forecasts import forecast_change_stream
 from heliovane.streaming.market import market_fault_stream, market_revision_stream
-from heliovane.streaming.weather import site_weather_stream, weather_file_stream
+from heliovane.streaming.weather import site_weather_stream, station_coverage_stream, weather_file_stream
 from tests.support import add_file, assert_same_rows, at, defined, run_together, write_inputs
 
 STREAMED_TABLE = {
@@ -79,3 +80,28 @@ def test_a_late_reading_withdraws_and_raises_alerts_weeks_later(spark, tmp_path)
     written = set(tmp_path.glob("out/*/write=*/*/")) - before
     assert {folder.name for folder in written} == {f"valid_date={at(days=20):%Y-%m-%d}"}
     assert alerts(reading(5, 20, None), reading(6, 0, None)) == [(40, "frozen")]
+
+
+def test_coverage_is_renewed_from_new_files_alone_and_counts_a_replayed_batch_once(
+    spark, awkward, awkward_rows, tmp_path, monkeypatch
+):
+    rows, out_dir, replace = awkward_rows["station_forecasts"], str(tmp_path / "out"), Table.replace
+
+    def replace_then_crash(*arguments):
+        replace(*arguments)
+        raise RuntimeError("power cut")
+
+    def renewed(*files):
+        for file in files:
+            add_file(tmp_path, "station_forecasts", file)
+        coverage = station_coverage_stream(spark, str(tmp_path), out_dir=out_dir, files_per_batch=1)
+        return coverage.toArrow(), run_records(spark, out_dir)[-1]["figures"]["rows_read"]
+
+    assert renewed([], rows[0::3])[1] == len(rows[0::3])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Table, "replace", replace_then_crash)
+        renewed(rows[1::3])
+    for files in ([rows[2::3]], []):
+        coverage, n_read = renewed(*files)
+        assert n_read == sum(map(len, files))
+        assert_same_rows(coverage, defined("station_coverage", awkward))
