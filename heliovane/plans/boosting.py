@@ -9,6 +9,7 @@ from dataclasses import asdict, replace
 from fractions import Fraction
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,14 @@ class _TreeTable:
         """The trees learned from the 'train' rows, of their power or of another SQL expression."""
         return trees.train_boosted_trees(self.rows.where("split = 'train'"), self.features, settings, label)
 
+    def try_fit(self, settings: TreeSettings) -> Model | None:
+        """The same for settings that are only a candidate: if MLlib cannot fit them, log why and return None."""
+        try:
+            return self.fit(settings)
+        except (PySparkException, Py4JJavaError) as error:
+            log.error("The %s trees cannot be fitted with %s: %s", self.technology, settings, error)
+            return None
+
     def forecast(self, model: Model, rows: DataFrame) -> DataFrame:
         """Add a regressor's ``predicted`` power, within its physical limits."""
         scored = trees.score_trees(rows, model, self.features)
@@ -172,7 +181,8 @@ def model_tuning(
     """Try the default tree settings and those of ``search_space`` on the held-out end of the series.
 
     Random folds would let a model peek at the neighbours of the rows that it is scored on. Every trial is written
-    to ``tuning_trials``, and each technology's best model is saved. If the search fails, the defaults stand alone.
+    to ``tuning_trials``, and each technology's best model is saved. A candidate that cannot be fitted is named in the
+    run's record and costs the others nothing; if all of them fail, the defaults stand alone.
     """
     candidates = list(dict.fromkeys([REGRESSION_DEFAULTS, *search_space]))
     described = F.array(*(F.lit(json.dumps(asdict(settings))) for settings in candidates))
@@ -180,15 +190,12 @@ def model_tuning(
         store = ModelStore(spark, model_dir or f"{run.out_dir}/models")
 
         def search(table: _TreeTable) -> DataFrame:
-            metric = TUNING_METRIC[table.technology]
-            try:
-                fitted = concurrently(spark, *(partial(table.fit, settings) for settings in candidates))
-            except PySparkException as error:
-                log.error("The search for %s failed, so the default settings are used: %s", table.technology, error)
-                fitted = [table.fit(candidates[0])]
+            metric, (defaults, *others) = TUNING_METRIC[table.technology], candidates
+            models = concurrently(spark, partial(table.fit, defaults), *(partial(table.try_fit, one) for one in others))
+            fitted = {trial: model for trial, model in enumerate(models) if model is not None}
+            run.report(**{f"{table.technology}_failed_trials": [n for n in range(len(models)) if n not in fitted]})
             rows = table.validation.withColumn("actual", F.col("power"))
-            forecasts = (table.forecast(model, rows) for model in fitted)
-            pairs = union_batches(one.withColumn("trial", F.lit(trial)) for trial, one in enumerate(forecasts))
+            pairs = union_batches(table.forecast(fitted[n], rows).withColumn("trial", F.lit(n)) for n in fitted)
             scores = materialize(metrics.regression_metrics(pairs, ["technology", "trial"], ["n_rows", metric]))
             for best in scores.orderBy(metric, "trial").take(1):
                 table.save(store, f"{table.technology}-trees", fitted[best.trial], candidates[best.trial])

@@ -14,18 +14,19 @@ from heliovane.periods import Period
 from heliovane.plans import boosting, daily, longterm
 from heliovane.plans.daily_models import DAY_AHEAD_WIND, daily_store
 from heliovane.plans.datasets import SiteWeather
+from heliovane.runs import run_records
 from heliovane.session import materialize
 from heliovane.sources.inputs import Inputs
 from tests.support import frame, run_together
 
 MOMENT = ["province", "date_time"]
 HELD_OUT = [
+    boosting.boosted_tree_forecast,
+    daily.daily_tree_forecast,
     daily.daily_solar_forecast,
     daily.realtime_wind_forecast,
-    daily.daily_tree_forecast,
     daily.province_weather_forecast,
     daily.station_weather_forecast,
-    boosting.boosted_tree_forecast,
 ]
 
 
@@ -34,10 +35,17 @@ def model_dir(tmp_path_factory):
     return str(tmp_path_factory.mktemp("models"))
 
 
+def broken_search(spark, data, model_dir):
+    impossible = [replace(REGRESSION_DEFAULTS, max_depth=-1)]
+    return boosting.model_tuning(spark, data, out_dir=f"{model_dir}/search", search_space=impossible)
+
+
 @pytest.fixture(scope="module")
 def result(spark, awkward, model_dir):
-    jobs = [daily.daily_wind_training, longterm.ten_day_forecast, *HELD_OUT]
-    outcomes = run_together(lambda job: frame(job(spark, awkward, model_dir=model_dir), *MOMENT), zip(jobs))
+    def run(job):
+        return frame(job(spark, awkward, model_dir=model_dir), *([] if job is broken_search else MOMENT))
+
+    outcomes = run_together(run, zip([broken_search, *HELD_OUT, daily.daily_wind_training, longterm.ten_day_forecast]))
     return lambda job: outcomes[job,].result()
 
 
@@ -62,9 +70,11 @@ def test_a_province_without_earlier_labels_gets_no_long_term_prediction(result):
         assert rows[name].isna().equals(rows.province == "Brief")
 
 
-def test_a_broken_search_leaves_the_default_settings(spark, awkward):
-    summary = frame(boosting.model_tuning(spark, awkward, search_space=[replace(REGRESSION_DEFAULTS, max_depth=-1)]))
+def test_a_broken_search_leaves_the_default_settings(spark, result, model_dir):
+    summary = result(broken_search)
     assert summary.n_candidates.tolist() == [1, 1] and summary.best_score.equals(summary.default_score)
+    (record,) = run_records(spark, f"{model_dir}/search")
+    assert record["figures"] == {"wind_failed_trials": [1], "solar_failed_trials": [1]}
 
 
 @pytest.fixture(scope="module")
