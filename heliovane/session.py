@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.types import StructType
 
 DEFAULT_SETTINGS = {
@@ -106,6 +107,14 @@ class Tally:
             return dict.fromkeys(self._conditions, 0)
 
 
+def register_source(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make a Python data source usable from the calling thread, and return its format name."""
+    # Spark looks the name up in the thread's active session, which only the thread that made the session has.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(source)
+    return source.name()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's task-side functions along with each job, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -25,7 +25,7 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from heliovane.session import ship_with_tasks
+from heliovane.session import register_source, ship_with_tasks
 from heliovane.sources.buckets import Bucket, Entry
 
 ship_with_tasks(__name__)
@@ -48,8 +48,7 @@ class ObjectListing(DataSource):
     def registered(cls, spark: SparkSession) -> str:
         """Make the source known to a session, with filter pushdown on, and return its format name."""
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-        spark.dataSource.register(cls)
-        return cls.name()
+        return register_source(spark, cls)
 
     def schema(self) -> str:
         return "object_key STRING, modified BIGINT, size_bytes BIGINT"

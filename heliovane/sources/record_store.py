@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from heliovane.session import ship_with_tasks
+from heliovane.session import register_source, ship_with_tasks
 from heliovane.sources.buckets import Bucket
 from heliovane.sources.folders import Folder, escape_glob
 from heliovane.sources.readers import Sink
@@ -42,11 +42,11 @@ class RecordStore(Sink):
 
     def append(self, df: DataFrame) -> None:
         spark = df.sparkSession
-        spark.dataSource.register(RecordLoads)
+        loads = register_source(spark, RecordLoads)
         # A cast keeps the microseconds that the default JSON pattern would drop.
         plain = df.withColumns({name: df[name].cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"})
         lines = plain.select(F.concat(F.to_json(F.struct("*")), F.lit("\n")).cast("binary").alias("line"))
-        lines.write.format(RecordLoads.name()).option("root", Folder(spark, self.root).path).mode("append").save()
+        lines.write.format(loads).option("root", Folder(spark, self.root).path).mode("append").save()
 
     def identity(self, spark: SparkSession) -> str:
         return Folder(spark, self.root).path
