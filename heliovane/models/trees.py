@@ -1,22 +1,24 @@
-"""Gradient-boosted trees that all provinces share, fitted by MLlib.
+"""Gradient-boosted trees that all provinces share.
 
-The trees tell provinces apart by their mean training power. Every level of every tree is a pass over the cached
-samples, so a fit takes the same thousands of short stages at any size, and more data only means more tasks in each.
+The trees tell provinces apart by their mean training power. :mod:`heliovane.models.tree_passes` grows them from sums
+over the distributed samples; here the data choose their number, and they become a stage of a ``pyspark.ml`` pipeline.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from math import ceil
+from collections.abc import Callable, Sequence
+from contextlib import closing
+from dataclasses import dataclass, replace
+from itertools import islice
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliovane.models import tree_passes
 from heliovane.models.estimators import RELATIVE_POWER, SCALE, fit_shared, predict_shared, transform_shared
 from heliovane.models.store import Model
 from heliovane.operators.features import MOMENT
@@ -25,7 +27,31 @@ from heliovane.operators.weather import PROVINCE_SERIES
 
 # A value far below every feature lets the trees split the rows with a missing one off.
 _MISSING = -1e30
-_ROWS_PER_TASK = 40_000
+
+
+class BoostedTrees(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted trees, which add a ``prediction`` to rows with ``features``, or each class's ``probability``."""
+
+    forest = Param(Params._dummy(), "forest", "The 'trees', their bins' 'edges', and whether they 'classify'.")
+
+    @classmethod
+    def of(cls, trees: Sequence[tree_passes.Tree], edges: list[list[float]], classify: bool) -> BoostedTrees:
+        """The stage for some grown trees. It holds them as plain lists, which are saved as JSON."""
+        plain = [{"splits": [one.tolist() for one in t["splits"]], "values": t["values"].tolist()} for t in trees]
+        return cls()._set(forest={"trees": plain, "edges": edges, "classify": classify})
+
+    @property
+    def trees(self) -> list[tree_passes.Tree]:
+        """The trees, in the order in which they were grown."""
+        return self.getOrDefault(self.forest)["trees"]
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        forest = self.getOrDefault(self.forest)
+        margin = tree_passes.margin(F.col("features"), forest["edges"], forest["trees"])
+        if not forest["classify"]:
+            return rows.withColumn("prediction", margin)
+        chance = (1 + F.tanh(margin)) / 2
+        return rows.withColumn("probability", array_to_vector(F.array(1 - chance, chance)))
 
 
 @dataclass(frozen=True)
@@ -51,30 +77,41 @@ class TreeSettings:
     seed: int = 42
 
     def fit(self, samples: DataFrame) -> Transformer:
-        """Boost on samples that are numbered in time order. Their fixed layout makes the draws repeatable."""
-        booster = (GBTClassifier if self.classify else GBTRegressor)(
-            maxIter=self.max_trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=self.min_leaf_rows,
-            validationTol=0.0,
-            seed=self.seed,
-        )
-        marked = samples.withColumn("held_out", F.expr(f"position >= length - floor(length * {self.check_share})"))
+        """Boost on samples that are numbered in time order. Their draws hash province and time, so they repeat."""
+        shares = (self.learning_rate, self.row_share, self.feature_share)
+        if self.max_depth < 0 or min(self.max_trees, self.min_leaf_rows) < 1 or not all(0 < x <= 1 for x in shares):
+            raise ValueError(f"No trees can be grown with {self}.")
+        held_out = F.expr(f"position >= length - floor(length * {self.check_share})")
+        marked = samples.withColumns({"held_out": held_out, "key": F.xxhash64(*MOMENT)})
         n_rows, n_held_out = marked.agg(F.count("*"), F.count_if("held_out")).first()
-        rows = marked.repartition(ceil(n_rows / _ROWS_PER_TASK), *MOMENT).sortWithinPartitions(*MOMENT)
-        if not n_held_out:
-            return booster.fit(rows)
-        stopped = booster.fit(rows, {booster.validationIndicatorCol: "held_out"})
-        count, to_try = stopped.getNumTrees, min(1 + self.patience, self.max_trees)
+        with tree_passes.binned(marked, n_rows) as (blocks, edges):
+            grown, count, falling = [], self.max_trees, 0
+            if n_held_out:
+                with closing(tree_passes.boost(blocks, len(edges), self, hold_out=True)) as steps:
+
+                    def losses(n_trees: int) -> list[float]:
+                        grown.extend(islice(steps, max(n_trees - len(grown), 0)))
+                        return [loss for _, loss in grown[:n_trees]]
+
+                    count, falling = self._choose_count(losses)
+            if self.refit or count != falling:
+                grown = list(tree_passes.boost(blocks, len(edges), replace(self, max_trees=count), hold_out=False))
+        return BoostedTrees.of([tree for tree, _ in grown[:count]], edges.tolist(), self.classify)
+
+    def _choose_count(self, losses: Callable[[int], list[float]]) -> tuple[int, int]:
+        """The number of trees that wins, and the best one before the first rise in the held-out ``losses``."""
+
+        def best_of(n_trees: int) -> int:
+            seen = losses(n_trees)
+            return 1 + seen.index(min(seen))
+
+        rises = (n for n in range(2, self.max_trees + 1) if losses(n)[-1] > losses(n)[-2])
+        count = falling = best_of(next(rises, self.max_trees))
+        to_try = min(1 + self.patience, self.max_trees)
         while count < to_try:
-            longer = booster.fit(rows.where("NOT held_out"), {booster.maxIter: to_try})
-            losses = longer.evaluateEachIteration(rows.where("held_out"), *([] if self.classify else ["squared"]))
-            count = 1 + losses.index(min(losses))
+            count = best_of(to_try)
             to_try = min(2 * count, self.max_trees) if count == to_try else count
-        return booster.fit(rows, {booster.maxIter: count}) if self.refit or count != stopped.getNumTrees else stopped
+        return count, falling
 
 
 REGRESSION_DEFAULTS = TreeSettings(500, 10, learning_rate=0.02, row_share=0.6, feature_share=0.6, min_leaf_rows=20)
@@ -105,7 +142,7 @@ def classify(rows: DataFrame, model: Model, features: Sequence[str]) -> DataFram
 
 def tree_count(model: Model) -> int:
     """How many trees a model has."""
-    return model["pipeline"].stages[-1].getNumTrees if "pipeline" in model else 0
+    return len(model["pipeline"].stages[-1].trees) if "pipeline" in model else 0
 
 
 def _as_split_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:

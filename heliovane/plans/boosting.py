@@ -68,10 +68,10 @@ class _TreeTable:
         return trees.train_boosted_trees(self.rows.where("split = 'train'"), self.features, settings, label)
 
     def try_fit(self, settings: TreeSettings) -> Model | None:
-        """The same for settings that are only a candidate: if MLlib cannot fit them, log why and return None."""
+        """The same for settings that are only a candidate: if they cannot be fitted, log why and return None."""
         try:
             return self.fit(settings)
-        except (PySparkException, Py4JJavaError) as error:
+        except (ValueError, PySparkException, Py4JJavaError) as error:
             log.error("The %s trees cannot be fitted with %s: %s", self.technology, settings, error)
             return None
 

@@ -164,3 +164,37 @@ def test_shared_trees_are_repeatable_and_serve_provinces_of_any_size(spark):
     assert predicted(rows.limit(0)).empty
     with pytest.raises(FeatureMismatchError):
         trees.score_trees(rows.drop("x"), trees.train_boosted_trees(rows, ["x"], replace(settings, max_trees=1)), ["x"])
+
+
+def jobs_of(spark, group, action):
+    """The result of an action, and how many Spark jobs it took."""
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return action(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_deep_tree_costs_one_pass_over_the_samples(spark):
+    rows = hourly(spark, "100 + id * 7 % 50 + pmod(hash(id), 60)", 3000)
+    settings = replace(trees.REGRESSION_DEFAULTS, max_trees=40, check_share=0)
+    model, n_jobs = jobs_of(spark, "deep trees", lambda: trees.train_boosted_trees(rows, ["x"], settings))
+    assert trees.tree_count(model) == 40 and n_jobs < 2 * 40
+
+
+def test_leaves_hold_the_mean_gradient_of_all_rows_after_all_earlier_trees(spark):
+    rows = hourly(spark, "100 + id * 7 % 50 * (id % 11) + pmod(hash(id), 60)", 100_000).fillna(7.0)
+    rows = rows.withColumn("z", F.expr("double(pmod(hash(power), 1000) + power)")).withColumn("province", F.lit("p"))
+    settings = trees.TreeSettings(6, 3, 0.1, row_share=1, feature_share=1, min_leaf_rows=20, check_share=0)
+    model, data = trees.train_boosted_trees(rows, ["x", "z"], settings), frame(rows, "date_time")
+    stage, scale = model["pipeline"].stages[-1], data.power.mean()
+    edges, x = np.array(stage.getOrDefault("forest")["edges"]), data[["x", "z"]].assign(scale=0.0).to_numpy()
+    label, total = data.power / scale, np.zeros(len(data))
+    for number, tree in enumerate(stage.trees):
+        node = np.zeros(len(data), int)
+        for feature, cut in (np.array(split)[:, node] for split in tree["splits"]):
+            right = x[np.arange(len(x)), feature] > np.c_[edges, [np.inf] * 3][feature, cut]
+            node = np.unique(2 * node + right, return_inverse=True)[1]
+        total += (0.1 * 2 * (label - total) if number else label).groupby(node).transform("mean").to_numpy()
+    scored = frame(trees.score_trees(rows, model, ["x", "z"]), "date_time")
+    np.testing.assert_allclose(scored.predicted, total * scale, rtol=1e-5)
