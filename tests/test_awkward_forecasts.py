@@ -17,7 +17,7 @@ from heliovane.plans.datasets import SiteWeather
 from heliovane.runs import run_records
 from heliovane.session import materialize
 from heliovane.sources.inputs import Inputs
-from tests.support import frame, run_together
+from tests.support import frame, plan_of, run_together
 
 MOMENT = ["province", "date_time"]
 HELD_OUT = [
@@ -128,3 +128,14 @@ def test_predictions_with_one_input_changed_equal_rescoring_the_changed_table(mo
         found = changed.query("input == @name and city == @city and trial == @trial")
         np.testing.assert_allclose(found.predicted, done.result(), err_msg=name)
     np.testing.assert_allclose(changed.query("input == ''").predicted, predicted(model, features))
+
+
+def test_changed_predictions_carry_their_labels_and_are_never_shuffled(model, grid):
+    features = materialize(wind_features(grid))
+    times = features.select(*MOMENT).distinct()
+    asked = times.selectExpr("*", "hour(date_time) AS actual").where("actual >= 12")
+    donors = wind_explanation.shuffled_times(times, 1, seed=7)
+    changed = wind_explanation.predict_with_changes(model, features, donors, asked)
+    assert "Generate" in plan_of(changed).partition("Exchange")[0]
+    rows = frame(changed)
+    assert set(rows.actual) == set(range(12, 24)) and (rows.actual == rows.date_time.dt.hour).all()
