@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from heliovane.operators.joins import fan_out
 from heliovane.periods import Period
 from heliovane.plans import cleaning, evaluation, features, graph, market, timeseries, weather
+from heliovane.plans.datasets import SiteWeather
 from heliovane.session import materialize
+from heliovane.sources.inputs import Inputs
 from tests.support import assert_same_rows, defined, plan_of
 
 MAY = Period(date(2025, 5, 1), date(2025, 5, 31))
@@ -72,3 +74,12 @@ def test_no_step_forces_data_onto_one_node(spark, awkward, large_tables, written
     plans = "".join([*written_plans, plan_of(result)])
     assert not re.findall(r"Broadcast|CartesianProduct|SinglePartition|BatchEvalPython|percentile\(", plans)
     assert_same_rows(result.toArrow(), defined(job.__name__, awkward))
+
+
+@pytest.mark.parametrize("technology", ["wind", "solar"])
+def test_the_grid_is_shuffled_once_and_to_as_many_tasks_as_its_rows_need(spark, awkward, monkeypatch, technology):
+    monkeypatch.setattr("heliovane.session.ROWS_PER_TASK", 500)
+    rows = SiteWeather.for_features(Inputs(spark, awkward), [technology]).features(technology)
+    shuffles = re.findall(r"Arguments: hashpartitioning\((.*), (\d+)\), (\w+)", plan_of(rows))
+    (tasks,) = (int(n) for keys, n, reason in shuffles if "date_time" in keys or reason == "REPARTITION_BY_NUM")
+    assert tasks >= rows.count() / 500 > 4
