@@ -33,6 +33,7 @@ from heliovane.sources.schemas import STATION_MEASURES
 ship_with_tasks(__name__)
 
 ROWS_PER_BLOCK = 2048
+_LABELS = ("power", "fleet_capacity")
 # The errors by which importance is measured. 'change' needs no labels: it compares with the unaltered prediction.
 ERRORS: dict[str, Callable[[Column, Column], Column]] = {
     "mape": lambda predicted, actual: F.abs(predicted - actual) / F.greatest(F.abs(actual), F.lit(ACCURACY_FLOOR)),
@@ -121,9 +122,10 @@ def score_sequences(
     """The unlimited prediction for every time. Times before the first full window take its value and are ``padded``.
 
     If the vectors have ``substitutes``, a list of alternative vectors, the result also has ``altered``: the
-    prediction with one feature taken from one substitute, for each substitute and then each feature.
+    prediction with one feature taken from one substitute, for each substitute and then each feature. The columns of
+    :func:`with_labels` are passed on.
     """
-    substituting = "substitutes" in vectors.columns
+    substituting, carried = "substitutes" in vectors.columns, [name for name in _LABELS if name in vectors.columns]
 
     def score_block(model: Model, rows: pa.Table) -> dict[str, object]:
         z = _standardize(model, rows["x"])[:, 0]
@@ -132,7 +134,7 @@ def score_sequences(
         own = np.arange(0 if position[0] == 0 else WINDOW_STEPS - 1, len(rows))
         window = np.maximum(own - (WINDOW_STEPS - 1), 0)
         result = {
-            "date_time": rows["date_time"].take(own),
+            **{name: rows[name].take(own) for name in (*carried, "date_time")},
             "padded": position[own] < WINDOW_STEPS - 1,
             "predicted": model["y_mean"] + model["y_std"] * scorer.score(model, z, WINDOW_STEPS)[window],
         }
@@ -143,7 +145,8 @@ def score_sequences(
             result["altered"] = pa.FixedSizeListArray.from_arrays(altered.ravel(), altered.shape[1])
         return result
 
-    columns = "date_time TIMESTAMP_NTZ, padded BOOLEAN, predicted DOUBLE"
+    columns = "".join(f"{name} DOUBLE, " for name in carried)
+    columns += "date_time TIMESTAMP_NTZ, padded BOOLEAN, predicted DOUBLE"
     if substituting:
         columns += ", altered ARRAY<DOUBLE>"
     return _per_block(vectors, models, score_block, columns, rows_per_block)
@@ -240,18 +243,22 @@ def with_shuffles(vectors: DataFrame, repeats: int, seed: int, rows_per_block: i
     return joined.withColumn("substitutes", _more_substitutes(vectors, "_shuffled")).drop("_shuffled")
 
 
+def with_labels(vectors: DataFrame, labels: DataFrame | None, fleet: DataFrame) -> DataFrame:
+    """Add each time's ``power``, if there are labels, and the ``fleet_capacity``; null where unknown.
+
+    This comes before scoring, so that the predictions for every substitute and feature are never shuffled.
+    """
+    labelled = vectors if labels is None else join_series(vectors, labels.select(*MOMENT, "power"), MOMENT, "left")
+    return attach(labelled, fleet, ["province"])
+
+
 def error_rises(
-    scored: DataFrame,
-    labels: DataFrame,
-    fleet: DataFrame,
-    models: DataFrame,
-    scores: Mapping[str, Sequence[int]],
-    metric: str = "mape",
+    scored: DataFrame, models: DataFrame, scores: Mapping[str, Sequence[int]], metric: str = "mape"
 ) -> DataFrame:
     """Per province and feature, the ``baseline_error`` and how much substituting that feature adds to it.
 
     The error is one of :data:`ERRORS`, taken on the limited predictions. ``scores`` names each output column and
-    the substitutes, by index, over which it averages.
+    the substitutes, by index, over which it averages. The rows must have been scored :func:`with_labels`.
     """
     if metric not in ERRORS:
         raise ValueError(f"Unknown metric {metric!r}; expected one of {sorted(ERRORS)}.")
@@ -262,11 +269,7 @@ def error_rises(
     def error(prediction: str) -> Column:
         return ERRORS[metric](limited(prediction), F.col("power"))
 
-    labelled = attach(scored, fleet, ["province"])
-    if metric == "change":
-        labelled = labelled.withColumn("power", limited("predicted"))
-    else:
-        labelled = join_series(labelled, labels.select(*MOMENT, "power"), MOMENT)
+    labelled = scored.withColumn("power", limited("predicted")) if metric == "change" else scored.dropna(subset="power")
     baseline = error("predicted")
     rises = (
         labelled.selectExpr("*", "posexplode(altered) AS (_index, _altered)")

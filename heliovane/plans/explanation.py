@@ -34,13 +34,17 @@ class _SavedModels:
         grid = site_weather.grid(sites=sequence.model_sites(self.models))
         self.vectors = sequence.input_vectors(grid, site_weather.measures)
 
+    def labelled(self, metric: str = "mape") -> DataFrame:
+        """The input vectors with what that metric measures their predictions against."""
+        labels = None if metric == "change" else datasets.labels(self.inputs, ["wind"])
+        return sequence.with_labels(self.vectors, labels, datasets.fleet(self.inputs))
+
     def error_rises(
         self, substituted: DataFrame, scores: Mapping[str, Sequence[int]], metric: str = "mape"
     ) -> DataFrame:
-        """Score input vectors with their substitutes, and measure what each substitution costs."""
+        """Score labelled input vectors with their substitutes, and measure what each substitution costs."""
         scored = sequence.score_sequences(substituted, self.models, self.scorer)
-        labels = datasets.labels(self.inputs, ["wind"])
-        return sequence.error_rises(scored, labels, datasets.fleet(self.inputs), self.models, scores, metric)
+        return sequence.error_rises(scored, self.models, scores, metric)
 
 
 def sequence_scoring(
@@ -65,7 +69,7 @@ def sequence_scoring(
 def ablation_importance(spark: SparkSession, data: Data, *, scorer: Scorer = LINEAR, metric: str = "mape") -> DataFrame:
     """How much each model's error rises when one feature is held at 0, or at its mean."""
     saved = _SavedModels(Inputs.of(spark, data), scorer)
-    substituted = sequence.with_means(sequence.with_zeros(materialize(saved.vectors)))
+    substituted = sequence.with_means(sequence.with_zeros(materialize(saved.labelled(metric))))
     return saved.error_rises(substituted, {"importance_zero": [0], "importance_mean": [1]}, metric)
 
 
@@ -84,7 +88,7 @@ def permutation_importance(
 ) -> DataFrame:
     """How much each model's error rises, on average, when one feature's values are shuffled in time."""
     saved = _SavedModels(Inputs.of(spark, data), scorer)
-    substituted = sequence.with_shuffles(materialize(saved.vectors), repeats, seed)
+    substituted = sequence.with_shuffles(materialize(saved.labelled(metric)), repeats, seed)
     return saved.error_rises(substituted, {"importance": range(repeats)}, metric)
 
 
@@ -103,7 +107,7 @@ def feature_importance_report(
     """
     with JobRun(spark, "feature_importance_report", out_dir, repeats=repeats, seed=seed) as run:
         saved = _SavedModels(Inputs.of(spark, data), scorer)
-        substituted = sequence.with_shuffles(sequence.with_zeros(materialize(saved.vectors)), repeats, seed)
+        substituted = sequence.with_shuffles(sequence.with_zeros(materialize(saved.labelled())), repeats, seed)
         scores = {"abl_importance": [0], "perm_importance": range(1, repeats + 1)}
         ranked = materialize(importance.combine_importance(saved.error_rises(substituted, scores), list(scores)))
 
@@ -128,7 +132,7 @@ def importance_by_group(
     """Ablation importance per weather variable and per city. The full table goes to ``importance_matrix``."""
     with JobRun(spark, "importance_by_group", out_dir) as run:
         saved = _SavedModels(Inputs.of(spark, data), scorer)
-        features = materialize(saved.error_rises(sequence.with_zeros(saved.vectors), {"importance": [0]}))
+        features = materialize(saved.error_rises(sequence.with_zeros(saved.labelled()), {"importance": [0]}))
         run.publish("importance_matrix", importance.importance_matrix(features, "importance"))
         return importance.importance_by_group(features, "importance")
 

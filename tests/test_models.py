@@ -76,6 +76,16 @@ def test_a_callers_scorer_sees_whole_windows_across_blocks(spark, vectors):
     assert scored.padded.tolist() == [n < 95 for n in range(400)]
 
 
+def test_labels_pass_through_scoring_and_unlabelled_times_serve_as_history(spark, vectors):
+    models = rows_of(spark, [(1, "p", at(), 0.0, 1.0, [_feature()], 400)], f"{SCHEMAS['sequence_models']}, length LONG")
+    labels = vectors.where("position % 2 = 1").selectExpr("province", "date_time", "double(position) AS power")
+    fleet = rows_of(spark, [("p", 5.0)], "province STRING, fleet_capacity DOUBLE")
+    scored = sequence.score_sequences(sequence.with_labels(vectors, labels, fleet), models, LinearScorer(), 100)
+    rows = frame(scored, "date_time")
+    assert rows.power.dropna().tolist() == list(range(1, 400, 2)) and (rows.fleet_capacity == 5).all()
+    assert rows.predicted.iloc[-1] == pytest.approx(sum(range(304, 400)) / 2)
+
+
 def test_shuffles_are_independent_permutations_whatever_the_partitioning(vectors):
     def shuffled(rows, rows_per_block):
         return np.array(column(sequence.with_shuffles(rows, 3, 42, rows_per_block), "substitutes"))[:, :, 0]
