@@ -7,6 +7,7 @@ accepted. So a failed, retried or speculative task adds nothing, and neither doe
 
 from __future__ import annotations
 
+import gzip
 import json
 import uuid
 from collections.abc import Iterator
@@ -81,9 +82,11 @@ class LoadWriter(DataSourceArrowWriter):
         self._receipt = f"{_RECEIPTS}/{self._load}.json"
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Staged:
-        bucket, staged = Bucket(self._root), Staged(f"{self._load}/{uuid.uuid4().hex}.json", 0)
+        bucket, staged = Bucket(self._root), Staged(f"{self._load}/{uuid.uuid4().hex}.json.gz", 0)
         bucket.store.create_dir(bucket.path(self._load))
-        with bucket.store.open_output_stream(bucket.path(staged.key)) as file:
+        stream = bucket.store.open_output_stream(bucket.path(staged.key), compression=None)
+        # Every record repeats its field names, which even the fastest level removes.
+        with stream, gzip.GzipFile(fileobj=stream, mode="wb", compresslevel=1) as file:
             for batch in iterator:
                 file.write(b"".join(batch[0].to_pylist()))
                 staged.n_records += len(batch)

@@ -117,3 +117,10 @@ def test_a_submission_reaches_the_store_once(spark, awkward, tmp_path):
     sink = RecordStore(str(tmp_path))
     layouts = {warehouse_submission(spark, awkward, sink=sink).schema.toNullable().toDDL() for _ in range(2)}
     assert_same_rows(sink.read(spark, *layouts).toArrow(), defined("warehouse_submission", awkward))
+
+
+def test_records_take_less_room_than_their_json(spark, tmp_path):
+    rows, store = spark.range(0, 20_000, 1, 2).toDF("shortwave_radiation_instant"), RecordStore(str(tmp_path))
+    store.append(rows)
+    assert store.read(spark, rows.schema.toDDL()).orderBy(*rows.columns).collect() == rows.collect()
+    assert sum(file.stat().st_size for file in tmp_path.glob("load-*/*")) < 20_000 * 10
