@@ -92,15 +92,15 @@ class _TreeTable:
 
 
 def _labels_and_weather(inputs: Inputs, technologies: Sequence[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The flagged labels, and each technology's weather pooled per province and time; all materialized."""
+    """The flagged labels, and each technology's weather, pooled per province and time in the tasks that derive it."""
     screening = Screening(inputs, technologies, with_features=True)
 
     def pooled_weather(technology: str) -> DataFrame:
         cities = screening.weather.features(technology, complete_only=False)
-        return materialize(features.pool_by_capacity(cities, features.WEATHER_FEATURES[technology]))
+        return features.pool_by_capacity(cities, features.WEATHER_FEATURES[technology])
 
     builds = (partial(pooled_weather, technology) for technology in technologies)
-    flagged, *weather = concurrently(inputs.spark, lambda: materialize(screening.flagged()), *builds)
+    flagged, *weather = concurrently(inputs.spark, screening.flagged, *builds)
     return flagged, dict(zip(technologies, weather))
 
 
@@ -229,6 +229,7 @@ def cleaning_effect_report(spark: SparkSession, data: Data, *, out_dir: str | No
     with JobRun(spark, "cleaning_effect_report", out_dir) as run:
         inputs, stage, measures = Inputs.of(spark, data), [*FLEET, "stage"], ("mae", "rmse", "accuracy")
         flagged, weather = _labels_and_weather(inputs, TECHNOLOGIES)
+        flagged, weather = materialize(flagged), {name: materialize(pooled) for name, pooled in weather.items()}
         held_out = materialize(datasets.training_set(flagged).where("split = 'validation'"))
         starts = held_out.groupBy(*FLEET).agg(F.min("date_time").alias("held_out_from"))
         earlier = attach(flagged, starts, FLEET, "inner").where("date_time < held_out_from")

@@ -6,13 +6,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from heliovane.operators.features import MOMENT, WEATHER_FEATURES, look_up, pool_by_capacity
 from heliovane.operators.joins import fan_out
 from heliovane.periods import Period
 from heliovane.plans import cleaning, evaluation, features, graph, market, timeseries, weather
 from heliovane.plans.datasets import SiteWeather
 from heliovane.session import materialize
 from heliovane.sources.inputs import Inputs
-from tests.support import assert_same_rows, defined, plan_of
+from tests.support import assert_same_rows, at, defined, plan_of, rows_of
 
 MAY = Period(date(2025, 5, 1), date(2025, 5, 31))
 
@@ -83,3 +84,26 @@ def test_the_grid_is_shuffled_once_and_to_as_many_tasks_as_its_rows_need(spark,
     shuffles = re.findall(r"Arguments: hashpartitioning\((.*), (\d+)\), (\w+)", plan_of(rows))
     (tasks,) = (int(n) for keys, n, reason in shuffles if "date_time" in keys or reason == "REPARTITION_BY_NUM")
     assert tasks >= rows.count() / 500 > 4
+
+
+def shuffled(plan):
+    """The names of the columns of each shuffle in a plan."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert inputs
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@pytest.mark.parametrize("technology", ["wind", "solar"])
+def test_only_hourly_rows_are_shuffled_on_the_way_to_pooled_features(spark, awkward, technology):
+    cities = SiteWeather.for_features(Inputs(spark, awkward), [technology]).features(technology)
+    plan = plan_of(pool_by_capacity(cities, WEATHER_FEATURES[technology]))
+    assert not any("date_time" in columns for columns in shuffled(plan))
+
+
+def test_looking_up_equals_a_left_join(spark):
+    ddl = "province STRING, date_time TIMESTAMP_NTZ, {} LONG"
+    rows = rows_of(spark, [(name, at(minutes=45 * n), n) for name in "ppq" for n in range(900)], ddl.format("n"))
+    labels = rows_of(spark, [("p", at(minutes=10 * n), n % 7 or None) for n in range(90, 3000)], ddl.format("power"))
+    assert_same_rows(look_up(rows, labels).toArrow(), rows.join(labels, list(MOMENT), "left").toArrow())
+    once = rows.distinct()
+    assert_same_rows(look_up(labels, once).toArrow(), labels.join(once, list(MOMENT), "left").toArrow())

@@ -14,7 +14,7 @@ from heliovane.functions.clock import HOUR, QUARTER_HOUR
 from heliovane.operators.gaps import fill_edges, interpolate_linear
 from heliovane.operators.quantiles import exact_quantiles
 from heliovane.operators.resample import resample_grid
-from heliovane.operators.series import BLOCK, Series, over_neighbors, with_overlap, with_position
+from heliovane.operators.series import BLOCK, OWN, Layout, Series, over_neighbors, with_overlap, with_position
 from heliovane.operators.smoothing import smooth_gaussian
 from tests.support import at, frame, rows_of
 
@@ -95,6 +95,16 @@ def test_resampling_is_linear_in_time(ragged, series):
         np.testing.assert_allclose(mine.x, timeline.x.interpolate("time")[points])
 
 
+def test_a_block_holds_its_own_points_and_its_margin_also_within_a_gap(ragged, series):
+    rows, options = ragged.selectExpr("*", "x AS amount", "x AS held"), {"amounts": ["amount"], "extend_by": HOUR}
+    whole = frame(resample_grid(rows, Series(("key",), block=timedelta(days=99_999)), HOUR, ["x"], **options), *ORDER)
+    blocks = frame(resample_grid(rows, series, HOUR, ["x"], layout=Layout(()), margin=HOUR, **options), *ORDER)
+    pd.testing.assert_frame_equal(blocks[blocks[OWN]][whole.columns].reset_index(drop=True), whole)
+    pd.testing.assert_frame_equal(blocks[whole.columns].drop_duplicates(ignore_index=True), whole)
+    since = whole.date_time - pd.Timestamp(0)
+    assert len(blocks) == ((since + HOUR) // series.block - (since - HOUR) // series.block + 1).sum()
+
+
 def test_resampling_bridges_a_gap_of_years(spark):
     ends = rows_of(
         spark,
