@@ -32,16 +32,23 @@ def fit_shared(
 
     The province's ``mean_power`` may be among the features. Without any sample the model has no pipeline.
     """
+    return prepare_shared(samples, features, label)(fit)
+
+
+def prepare_shared(
+    samples: DataFrame, features: Sequence[str], label: str = RELATIVE_POWER
+) -> Callable[[Callable[[DataFrame], Transformer]], Model]:
+    """:func:`fit_shared` as a function of its ``fit``, so that many models learn from samples prepared once."""
     samples = materialize(samples)
     # Rounding hides the order of the sum, so that a rerun learns from the very same labels.
     scales = materialize(samples.groupBy("province").agg(F.round(F.avg("power"), 7).alias(SCALE)))
     scaled = attach(samples, scales, ["province"], "inner")
     _check_offered(features, scaled)
     if scales.isEmpty():
-        return {"scales": scales}
+        return lambda fit: {"scales": scales}
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    fitted = fit(assembler.transform(scaled.withColumn("label", F.expr(f"double({label})"))))
-    return {"scales": scales, "pipeline": PipelineModel([assembler, fitted])}
+    assembled = assembler.transform(scaled.withColumn("label", F.expr(f"double({label})")))
+    return lambda fit: {"scales": scales, "pipeline": PipelineModel([assembler, fit(assembled)])}
 
 
 def transform_shared(model: Model, rows: DataFrame) -> DataFrame | None:

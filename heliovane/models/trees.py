@@ -6,11 +6,14 @@ over the distributed samples; here the data choose their number, and they become
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, replace
 from itertools import islice
+from threading import Lock
 
+import numpy as np
+from pyspark import RDD
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.models import tree_passes
-from heliovane.models.estimators import RELATIVE_POWER, SCALE, fit_shared, predict_shared, transform_shared
+from heliovane.models.estimators import RELATIVE_POWER, SCALE, predict_shared, prepare_shared, transform_shared
 from heliovane.models.store import Model
 from heliovane.operators.features import MOMENT
 from heliovane.operators.series import with_position
@@ -76,26 +79,25 @@ class TreeSettings:
     refit: bool = False
     seed: int = 42
 
-    def fit(self, samples: DataFrame) -> Transformer:
-        """Boost on samples that are numbered in time order. Their draws hash province and time, so they repeat."""
+    def check(self) -> None:
+        """Raise unless trees can be grown this way."""
         shares = (self.learning_rate, self.row_share, self.feature_share)
         if self.max_depth < 0 or min(self.max_trees, self.min_leaf_rows) < 1 or not all(0 < x <= 1 for x in shares):
             raise ValueError(f"No trees can be grown with {self}.")
-        held_out = F.expr(f"position >= length - floor(length * {self.check_share})")
-        marked = samples.withColumns({"held_out": held_out, "key": F.xxhash64(*MOMENT)})
-        n_rows, n_held_out = marked.agg(F.count("*"), F.count_if("held_out")).first()
-        with tree_passes.binned(marked, n_rows) as (blocks, edges):
-            grown, count, falling = [], self.max_trees, 0
-            if n_held_out:
-                with closing(tree_passes.boost(blocks, len(edges), self, hold_out=True)) as steps:
-
-                    def losses(n_trees: int) -> list[float]:
-                        grown.extend(islice(steps, max(n_trees - len(grown), 0)))
-                        return [loss for _, loss in grown[:n_trees]]
-
-                    count, falling = self._choose_count(losses)
-            if self.refit or count != falling:
-                grown = list(tree_passes.boost(blocks, len(edges), replace(self, max_trees=count), hold_out=False))
+
+    def boost(self, blocks: RDD, edges: np.ndarray, n_held_out: int) -> Transformer:
+        """Boost on binned samples, of which that many are marked as held out."""
+        grown, count, falling = [], self.max_trees, 0
+        if n_held_out:
+            with closing(tree_passes.boost(blocks, len(edges), self, hold_out=True)) as steps:
+
+                def losses(n_trees: int) -> list[float]:
+                    grown.extend(islice(steps, max(n_trees - len(grown), 0)))
+                    return [loss for _, loss in grown[:n_trees]]
+
+                count, falling = self._choose_count(losses)
+        if self.refit or count != falling:
+            grown = list(tree_passes.boost(blocks, len(edges), replace(self, max_trees=count), hold_out=False))
         return BoostedTrees.of([tree for tree, _ in grown[:count]], edges.tolist(), self.classify)
 
     def _choose_count(self, losses: Callable[[int], list[float]]) -> tuple[int, int]:
@@ -120,12 +122,47 @@ CLASSIFICATION_DEFAULTS = TreeSettings(
 )
 
 
+@contextmanager
+def _binned(samples: DataFrame, check_share: float) -> Iterator[tuple[RDD, np.ndarray, int]]:
+    """What boosting takes, from samples numbered in time order. Their draws hash province and time, so they repeat."""
+    held_out = F.expr(f"position >= length - floor(length * {check_share})")
+    marked = samples.withColumns({"held_out": held_out, "key": F.xxhash64(*MOMENT)})
+    n_rows, n_held_out = marked.agg(F.count("*"), F.count_if("held_out")).first()
+    with tree_passes.binned(marked, n_rows) as (blocks, edges):
+        yield blocks, edges, n_held_out
+
+
+@contextmanager
+def tree_trainer(
+    samples: DataFrame, features: Sequence[str], label: str = RELATIVE_POWER
+) -> Iterator[Callable[[TreeSettings], Model]]:
+    """:func:`train_boosted_trees` as a function of the settings, which may be called from several threads.
+
+    The samples are numbered, shuffled, binned and cached once, however many settings are tried on them.
+    """
+    numbered = with_position(_as_split_values(samples, features), PROVINCE_SERIES)
+    fit_with, by_share, lock = prepare_shared(numbered, [*features, SCALE], label), {}, Lock()
+
+    def train(settings: TreeSettings) -> Model:
+        def fit(assembled: DataFrame) -> Transformer:
+            settings.check()
+            with lock:
+                if settings.check_share not in by_share:
+                    by_share[settings.check_share] = caches.enter_context(_binned(assembled, settings.check_share))
+            return settings.boost(*by_share[settings.check_share])
+
+        return fit_with(fit)
+
+    with ExitStack() as caches:
+        yield train
+
+
 def train_boosted_trees(
     samples: DataFrame, features: Sequence[str], settings: TreeSettings, label: str = RELATIVE_POWER
 ) -> Model:
     """One model of ``power``, or of the SQL expression ``label``, for all provinces. The input is read twice."""
-    numbered = with_position(_as_split_values(samples, features), PROVINCE_SERIES)
-    return fit_shared(numbered, [*features, SCALE], settings.fit, label)
+    with tree_trainer(samples, features, label) as train:
+        return train(settings)
 
 
 def score_trees(rows: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:

@@ -67,13 +67,19 @@ class _TreeTable:
         """The trees learned from the 'train' rows, of their power or of another SQL expression."""
         return trees.train_boosted_trees(self.rows.where("split = 'train'"), self.features, settings, label)
 
-    def try_fit(self, settings: TreeSettings) -> Model | None:
-        """The same for settings that are only a candidate: if they cannot be fitted, log why and return None."""
-        try:
-            return self.fit(settings)
-        except (ValueError, PySparkException, Py4JJavaError) as error:
-            log.error("The %s trees cannot be fitted with %s: %s", self.technology, settings, error)
-            return None
+    def fit_all(self, defaults: TreeSettings, *candidates: TreeSettings) -> list[Model | None]:
+        """The same for many settings side by side. A candidate that cannot be fitted is logged, and gives None."""
+
+        def attempt(settings: TreeSettings) -> Model | None:
+            try:
+                return train(settings)
+            except (ValueError, PySparkException, Py4JJavaError) as error:
+                log.error("The %s trees cannot be fitted with %s: %s", self.technology, settings, error)
+                return None
+
+        with trees.tree_trainer(self.rows.where("split = 'train'"), self.features) as train:
+            attempts = (partial(attempt, settings) for settings in candidates)
+            return concurrently(self.rows.sparkSession, partial(train, defaults), *attempts)
 
     def forecast(self, model: Model, rows: DataFrame) -> DataFrame:
         """Add a regressor's ``predicted`` power, within its physical limits."""
@@ -190,8 +196,7 @@ def model_tuning(
         store = ModelStore(spark, model_dir or f"{run.out_dir}/models")
 
         def search(table: _TreeTable) -> DataFrame:
-            metric, (defaults, *others) = TUNING_METRIC[table.technology], candidates
-            models = concurrently(spark, partial(table.fit, defaults), *(partial(table.try_fit, one) for one in others))
+            metric, models = TUNING_METRIC[table.technology], table.fit_all(*candidates)
             fitted = {trial: model for trial, model in enumerate(models) if model is not None}
             run.report(**{f"{table.technology}_failed_trials": [n for n in range(len(models)) if n not in fitted]})
             rows = table.validation.withColumn("actual", F.col("power"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from heliovane.models import sequence, trees
+from heliovane.models import sequence, tree_passes, trees
 from heliovane.models.ridge import fit_ridge, score_ridge
 from heliovane.models.scorers import LinearScorer, Scorer
 from heliovane.models.store import FeatureMismatchError, ModelStore
@@ -208,3 +208,15 @@ def test_leaves_hold_the_mean_gradient_of_all_rows_after_all_earlier_trees(spark
         total += (0.1 * 2 * (label - total) if number else label).groupby(node).transform("mean").to_numpy()
     scored = frame(trees.score_trees(rows, model, ["x", "z"]), "date_time")
     np.testing.assert_allclose(scored.predicted, total * scale, rtol=1e-5)
+
+
+def test_many_settings_share_samples_that_are_binned_once(spark, monkeypatch):
+    rows, calls, binned = hourly(spark, "100 + id * 7 % 50 + pmod(hash(id), 60)"), [], tree_passes.binned
+    monkeypatch.setattr(tree_passes, "binned", lambda *given: calls.append(given) or binned(*given))
+    candidates = [replace(trees.REGRESSION_DEFAULTS, max_trees=3, max_depth=depth) for depth in (1, 2)]
+    with trees.tree_trainer(rows, ["x"]) as train:
+        models = [train(settings) for settings in candidates]
+    assert len(calls) == 1
+    models.append(trees.train_boosted_trees(rows, ["x"], candidates[1]))
+    first, second, alone = (model["pipeline"].stages[-1].trees for model in models)
+    assert first != second == alone
