@@ -23,7 +23,7 @@ from heliovane.functions.calendar import time_features
 from heliovane.models.epochs import Training
 from heliovane.models.ridge import fit_ridge, normal_equations, score_ridge
 from heliovane.models.store import Fit, Model
-from heliovane.operators.features import MOMENT, WIND_TERMS, weighted_mean
+from heliovane.operators.features import MOMENT, WIND_TERMS, look_up, weighted_mean
 from heliovane.operators.graph import build_site_graph
 from heliovane.operators.joins import attach, join_series
 from heliovane.operators.sequences import WINDOW_STEPS
@@ -120,7 +120,8 @@ def fit(
     ``extra`` names further feature columns of ``rows``. The tables are 'graph', 'sites' and 'coefficients'. With
     ``in_epochs``, which trains on (samples, normal equations, feature names), they include its 'history'.
     """
-    training = join_series(features, rows.where("weight > 0").select(*MOMENT, "power"), MOMENT)
+    cities = features.select(*SITE, "date_time", "site_rank", "n_sites", WIND_SPEED)
+    training = materialize(look_up(cities, rows.where("weight > 0").select(*MOMENT, "power")).dropna(subset="power"))
     speeds = training.selectExpr("*", "'wind' AS technology", f"{WIND_SPEED} AS value")
     graph = materialize(build_site_graph(nodes, speeds))
     sites = materialize(site_weights(training, nodes, graph))

@@ -114,6 +114,18 @@ def city_weather(site_weather: SiteWeather, technology: str) -> FleetWeather:
     described = (*SITE, "date_time", "version", "complete", "capacity", "site_rank", "n_sites", *links)
     driver = as_driver(f"IF(site_id = {technology}_site, {DRIVING_MEASURE[technology]}, NULL)")
     rows = site_weather.features(technology, complete_only=False)
+    if technology == "solar":
+        # Solar models read the cities' means, so those are taken where the grid arises, and kept in its place.
+        rows, names = rows.withColumn("driver", driver), ("driver", *WEATHER_FEATURES[technology])
+        shared = [F.max(name).alias(name) for name in ("driver", "version", "complete")]
+        pooled = materialize(features.pool_by_capacity(rows, WEATHER_FEATURES[technology], shared))
+        return FleetWeather(
+            site_weather.nodes([technology]),
+            rows.select(*described, *names),
+            pooled.select(*MOMENT, *names),
+            pooled.select(*MOMENT, "driver").dropna(),
+            pooled.where("complete").select(*MOMENT, "version"),
+        )
     rows = materialize(rows.select(*described, driver, *WEATHER_FEATURES[technology]))
     return FleetWeather(
         site_weather.nodes([technology]),

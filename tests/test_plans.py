@@ -11,6 +11,7 @@ from heliovane.operators.joins import fan_out
 from heliovane.periods import Period
 from heliovane.plans import cleaning, evaluation, features, graph, market, timeseries, weather
 from heliovane.plans.datasets import SiteWeather
+from heliovane.plans.feeds import city_weather
 from heliovane.session import materialize
 from heliovane.sources.inputs import Inputs
 from tests.support import assert_same_rows, at, defined, plan_of, rows_of
@@ -107,3 +108,10 @@ def test_looking_up_equals_a_left_join(spark):
     assert_same_rows(look_up(rows, labels).toArrow(), rows.join(labels, list(MOMENT), "left").toArrow())
     once = rows.distinct()
     assert_same_rows(look_up(labels, once).toArrow(), labels.join(once, list(MOMENT), "left").toArrow())
+
+
+def test_solar_weather_is_pooled_once_for_all_its_readers(spark, awkward):
+    fleet = city_weather(SiteWeather.for_features(Inputs(spark, awkward), ["solar"]), "solar")
+    assert "Exchange" not in plan_of(fleet.pooled) + plan_of(fleet.times)
+    newest = defined("solar_feature_table", awkward).group_by(list(MOMENT)).aggregate([("version", "max")])
+    assert_same_rows(fleet.times.toArrow(), newest.rename_columns({"version_max": "version"}))
