@@ -27,7 +27,7 @@ from heliovane.operators.features import MOMENT, WIND_TERMS, look_up, weighted_m
 from heliovane.operators.graph import build_site_graph
 from heliovane.operators.joins import attach, join_series
 from heliovane.operators.sequences import WINDOW_STEPS
-from heliovane.operators.series import Series, over_neighbors
+from heliovane.operators.series import BLOCK, OWN, with_overlap
 from heliovane.operators.sites import SITE
 from heliovane.operators.weather import PROVINCE_SERIES
 from heliovane.session import materialize
@@ -83,18 +83,14 @@ def site_weights(training: DataFrame, nodes: DataFrame, edges: DataFrame) -> Dat
     )
 
 
-def with_history(pooled: DataFrame, series: Series) -> DataFrame:
+def with_history(pooled: DataFrame, window: WindowSpec) -> DataFrame:
     """Add the mixed speed's means over the stretches of :data:`HISTORY`; before there is any, its present value."""
-
-    def add_means(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns(
-            {
-                name: F.coalesce(F.avg("mixed_100m").over(window.rowsBetween(-far, -near)), "mixed_100m")
-                for name, (near, far) in HISTORY.items()
-            }
-        )
-
-    return over_neighbors(pooled, series, add_means, before=WINDOW_STEPS - 1)
+    return pooled.withColumns(
+        {
+            name: F.coalesce(F.avg("mixed_100m").over(window.rowsBetween(-far, -near)), "mixed_100m")
+            for name, (near, far) in HISTORY.items()
+        }
+    )
 
 
 def design(times: DataFrame, features: DataFrame, sites: DataFrame) -> DataFrame:
@@ -104,7 +100,9 @@ def design(times: DataFrame, features: DataFrame, sites: DataFrame) -> DataFrame
     """
     means = (weighted_mean(value, weight).alias(name) for name, (value, weight) in pooled_terms().items())
     pooled = attach(features, sites, SITE).groupBy(*MOMENT).agg(*means)
-    rows = with_history(join_series(times, pooled, MOMENT, "left"), PROVINCE_SERIES)
+    # The times are cut into overlapping blocks while they are still narrow.
+    blocks = join_series(with_overlap(times, PROVINCE_SERIES, before=WINDOW_STEPS - 1), pooled, MOMENT, "left")
+    rows = with_history(blocks, PROVINCE_SERIES.within_block()).where(OWN).drop(BLOCK, OWN)
     return rows.withColumns({name: value for name, value in time_features().items() if name in FEATURES})
 
 

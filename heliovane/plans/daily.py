@@ -414,9 +414,12 @@ def daily_lead_forecast(
         inputs = Inputs.of(spark, data)
         store = daily_store(inputs, model_dir)
         trains = mode is not Mode.PREDICT or not store.exists(target.model_name)
-        period = wanted.widen(days_before=HISTORY_DAYS).hull(learned if trains else wanted)
+        scored = wanted.widen(days_before=HISTORY_DAYS)
+        period = scored.hull(learned if trains else wanted)
 
         leads = SiteWeather.by_lead(inputs, "wind", period, (0, lead))
+        # Only the oldest weather is learned from.
+        leads |= {age: leads[age].within(scored) for age in range(lead)}
         labels, *weather = concurrently(
             spark,
             lambda: materialize(datasets.labels(inputs, ["wind"], period=period)),

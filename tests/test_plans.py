@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from heliovane.models import wind
 from heliovane.operators.features import MOMENT, WEATHER_FEATURES, look_up, pool_by_capacity
 from heliovane.operators.joins import fan_out
 from heliovane.periods import Period
@@ -115,3 +116,18 @@ def test_solar_weather_is_pooled_once_for_all_its_readers(spark, awkward):
     assert "Exchange" not in plan_of(fleet.pooled) + plan_of(fleet.times)
     newest = defined("solar_feature_table", awkward).group_by(list(MOMENT)).aggregate([("version", "max")])
     assert_same_rows(fleet.times.toArrow(), newest.rename_columns({"version_max": "version"}))
+
+
+@pytest.fixture(scope="module")
+def designed(spark):
+    """The wind model's inputs for one city over three blocks of time, with short and long runs of nulls."""
+    time = "timestampadd(HOUR, id, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS date_time"
+    speed = "IF(id % 7 = 0 OR id BETWEEN 300 AND 360, NULL, id * 13 % 29 / 2)"
+    speeds = (f"{speed} AS {name}" for name in WEATHER_FEATURES["wind"])
+    cities = materialize(spark.range(900).selectExpr("'p' AS province", "'c' AS city", time, *speeds))
+    sites = rows_of(spark, [("p", "c", 1.0, 1.0)], "province STRING, city STRING, attention DOUBLE, reach DOUBLE")
+    return wind.design(cities.select(*MOMENT), cities, sites)
+
+
+def test_pooled_wind_features_are_shuffled_once_for_their_history(designed):
+    assert sum("mixed_100m" in columns for columns in shuffled(plan_of(designed))) == 1
