@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.models.store import Fit, Model, check_features
-from heliovane.operators.features import MOMENT, with_pooled
-from heliovane.operators.joins import attach, join_series
+from heliovane.operators.features import with_pooled
+from heliovane.operators.joins import attach
 from heliovane.session import materialize
 
 SCALE = "mean_power"
@@ -71,6 +71,11 @@ def _check_offered(features: Sequence[str], rows: DataFrame) -> None:
     check_features(features, [name for name in features if name in rows.columns])
 
 
+def _with_means(times: DataFrame, means: DataFrame) -> DataFrame:
+    """The times that have weather, with that weather."""
+    return with_pooled(times, means.withColumn("_known", F.lit(True))).where("_known").drop("_known")
+
+
 @dataclass(frozen=True)
 class CustomModel:
     """A caller's own model for the daily job.
@@ -95,13 +100,12 @@ class CustomModel:
             raise ValueError(f"A model's name becomes part of a path, so it cannot be {self.name!r}.")
 
     def fit(self, rows: DataFrame, means: DataFrame, extra: Sequence[str] = ()) -> Fit:
-        samples = with_pooled(join_series(rows.where("weight > 0"), means, MOMENT, "left_semi"), means)
+        samples = _with_means(rows.where("weight > 0"), means)
         model = fit_shared(samples, [*self.features, *extra], self.estimator.copy().fit)
         return Fit(model, self.predict(model, rows, means, extra))
 
     def predict(self, model: Model, times: DataFrame, means: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-        known = with_pooled(times, means.withColumn("_known", F.lit(True))).where("_known")
-        return predict_shared(model, known).select(*times.columns, "predicted")
+        return predict_shared(model, _with_means(times, means)).select(*times.columns, "predicted")
 
     def describe(self) -> dict[str, Any]:
         settings = {setting.name: value for setting, value in self.estimator.extractParamMap().items()}

@@ -10,7 +10,7 @@ from heliovane.models import wind
 from heliovane.operators.features import MOMENT, WEATHER_FEATURES, look_up, pool_by_capacity
 from heliovane.operators.joins import fan_out
 from heliovane.periods import Period
-from heliovane.plans import cleaning, evaluation, features, graph, market, timeseries, weather
+from heliovane.plans import cleaning, daily, evaluation, features, graph, market, timeseries, weather
 from heliovane.plans.datasets import SiteWeather
 from heliovane.plans.feeds import city_weather
 from heliovane.session import materialize
@@ -131,3 +131,12 @@ def designed(spark):
 
 def test_pooled_wind_features_are_shuffled_once_for_their_history(designed):
     assert sum("mixed_100m" in columns for columns in shuffled(plan_of(designed))) == 1
+
+
+def test_a_custom_model_joins_its_samples_to_the_weather_once(spark, written_plans):
+    time = "timestampadd(HOUR, id, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS date_time"
+    rows = materialize(spark.range(1, 50).selectExpr("'p' AS province", time, "double(id) AS power", "1D AS weight"))
+    means = rows.where("power > 9").selectExpr(*MOMENT, "power AS windspeed_100m", "power % 7 AS windspeed_200m")
+    fitted = daily.least_squares_wind_model().fit(rows, means)
+    assert len(re.findall(r"\(\d+\) SortMergeJoin", "".join(written_plans))) == 1
+    assert fitted.in_sample.where("abs(predicted - power) < 1e-6").count() == fitted.in_sample.count() == 40
