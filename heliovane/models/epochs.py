@@ -16,12 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from heliovane.functions.numbers import limit
-from heliovane.models.ridge import score_ridge
-from heliovane.operators import metrics
 from heliovane.operators.joins import attach, union_batches
 from heliovane.operators.limits import USABLE_SHARE
+from heliovane.operators.metrics import LOSS_PARTS, loss_parts, merged_loss, merged_mean
+from heliovane.operators.series import BLOCK
+from heliovane.operators.weather import PROVINCE_SERIES
 from heliovane.session import Tally, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -49,7 +51,7 @@ class EarlyStopping:
     max_epochs: int = 100
     patience: int = 16
     watch: str = "accuracy"
-    epochs_per_pass: int = 50
+    epochs_per_pass: int = 100
 
     def __post_init__(self) -> None:
         if self.watch not in WATCHED:
@@ -73,7 +75,7 @@ def train_in_epochs(
     Samples have ``power`` and a ``split``. Only for the validation MAE are predictions held to the capacity of the
     ``fleet``. A province without validation samples has no history, and gets the model that descent would end at.
     """
-    samples = attach(samples.where("split IS NOT NULL").withColumnRenamed("power", "actual"), fleet, ["province"])
+    samples = PROVINCE_SERIES.blocked(samples.where("split IS NOT NULL"))
     equations = materialize(equations)
     rest = F.expr("array_repeat(0D, size(x_mean))")
     running = equations.withColumns({"coefficients": rest, "velocity": rest})
@@ -81,18 +83,22 @@ def train_in_epochs(
     for first in range(1, stopping.max_epochs + 1, stopping.epochs_per_pass):
         last = min(first + stopping.epochs_per_pass - 1, stopping.max_epochs)
         steps.append(materialize(_descend(running, range(first, last + 1))))
-        measured = union_batches([*figures, _measure(samples, steps[-1], features)])
+        measured = union_batches([*figures, _measure(samples, steps[-1].join(fleet, "province", "left"), features)])
         goes_on = f"kept AND epoch + {stopping.patience} > {last}"
         tally = Tally(running=goes_on)
         history = materialize(tally.watch(judge_epochs(measured, stopping)))
         if not tally.counts()["running"]:
             break
         figures = [history.drop("improved", "kept")]
-        reached = steps[-1].where(f"epoch = {last}").join(history.where(goes_on), "province", "left_semi")
-        running = reached.join(equations.select("province", "system", "moments"), "province")
+        going = history.where(goes_on).select("province")
+        reached = steps[-1].join(going, "province", "left_semi").withColumn("coefficients", F.element_at("path", -1))
+        running = reached.drop("path").join(equations.select("province", "system", "moments"), "province")
+        samples = attach(samples, going, ["province"], "left_semi")
 
     columns = ("province", *_SCALERS, "coefficients")
-    kept = union_batches(steps).join(history.where("kept"), ["province", "epoch"], "left_semi").select(*columns)
+    best = union_batches(steps).join(history.where("kept").select("province", "epoch"), "province")
+    kept = best.withColumn("coefficients", F.expr("get(path, epoch - first_epoch)")).select(*columns)
+    kept = kept.where("coefficients IS NOT NULL")
     return Training(kept.unionByName(equations.join(history, "province", "left_anti").select(*columns)), history)
 
 
@@ -117,7 +123,7 @@ def judge_epochs(figures: DataFrame, stopping: EarlyStopping) -> DataFrame:
 
 
 def _descend(running: DataFrame, epochs: range) -> DataFrame:
-    """Each province's model after each of some further epochs."""
+    """Each province's ``path``: its coefficients after each of some further epochs, from ``first_epoch`` on."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for state in (row for batch in batches for row in batch.to_pylist()):
@@ -128,19 +134,50 @@ def _descend(running: DataFrame, epochs: range) -> DataFrame:
                 ahead = place + velocity * (epoch - 1) / (epoch + 2)
                 velocity = ahead - rate * (system @ ahead - moments) - place
                 place = place + velocity
-                path.append({"epoch": np.int32(epoch), "coefficients": place, "velocity": velocity})
+                path.append(place.tolist())
             fixed = {name: state[name] for name in ("province", *_SCALERS)}
-            yield pa.RecordBatch.from_pylist([fixed | step for step in path])
+            reached = {"first_epoch": np.int32(epochs[0]), "path": path, "velocity": velocity}
+            yield pa.RecordBatch.from_pylist([fixed | reached])
 
     model = running.select("province", *_SCALERS).schema.toNullable().toDDL()
-    return running.mapInArrow(descend, f"{model}, epoch INT, coefficients ARRAY<DOUBLE>, velocity ARRAY<DOUBLE>")
+    return running.mapInArrow(descend, f"{model}, first_epoch INT, path ARRAY<ARRAY<DOUBLE>>, velocity ARRAY<DOUBLE>")
 
 
 def _measure(samples: DataFrame, steps: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The ``HISTORY_FIGURES`` of each epoch. Its predictions are summed where they arise, and never shuffled."""
-    scored = score_ridge(samples, steps, ["province"], features, "predicted", variants=["epoch"])
-    pairs = scored.withColumn("limited", limit(F.col("predicted"), upper=F.col("fleet_capacity") * USABLE_SHARE))
-    also = (*metrics.measure(["accuracy"]), F.expr("avg(abs(limited - actual)) AS mae"))
-    splits = metrics.business_loss(pairs, ["province", "epoch", "split"], also=also)
+    """The ``HISTORY_FIGURES`` of each epoch.
+
+    A task scores one block of a province's samples for all epochs in one matrix product, and passes on only the parts
+    of the loss. There is never a row per sample and epoch. A null feature counts as its training mean.
+    """
+    doubles = ", ".join(f"{name} DOUBLE" for name in (*LOSS_PARTS, "limited_miss"))
+    schema = StructType.fromDDL(f"province STRING, split STRING, epoch INT, n_rows BIGINT, {doubles}")
+    layout = to_arrow_schema(schema)
+
+    def score_block(rows: pa.Table, saved: pa.Table) -> pa.Table:
+        parts = [layout.empty_table()]
+        for model in saved.drop_columns("path").to_pylist():
+            path = saved["path"].combine_chunks().flatten().flatten().to_numpy().reshape(-1, len(features))
+            x = np.column_stack([rows[name].to_numpy() for name in features])
+            z = np.where(np.isnan(x), 0.0, (x - model["x_mean"]) / model["x_std"])
+            ceiling = np.inf if model["fleet_capacity"] is None else model["fleet_capacity"] * USABLE_SHARE
+            splits, power = rows["split"].combine_chunks().dictionary_encode(), rows["power"].to_numpy()
+            for code, split in enumerate(splits.dictionary):
+                own = splits.indices.to_numpy() == code
+                predicted, actual = model["intercept"] + path @ z[own].T, power[own]
+                figures = loss_parts(predicted, actual) | {
+                    "province": pa.repeat(model["province"], len(path)),
+                    "split": pa.repeat(split, len(path)),
+                    "epoch": model["first_epoch"] + np.arange(len(path)),
+                    "limited_miss": np.abs(predicted.clip(0, ceiling) - actual).mean(axis=1),
+                }
+                parts.append(pa.table(figures).select(layout.names).cast(layout))
+        return pa.concat_tables(parts).combine_chunks()
+
+    block = ("province", BLOCK)
+    models = materialize(samples.select(*block).distinct()).join(steps.drop("velocity"), "province")
+    rows = samples.select(*block, "split", "power", *features)
+    parts = rows.groupBy(*block).cogroup(models.groupBy(*block)).applyInArrow(score_block, schema)
+    also = (F.expr(f"1 - {merged_mean('mape')} AS accuracy"), F.expr(f"{merged_mean('limited_miss')} AS mae"))
+    splits = merged_loss(parts.repartition("province"), ["province", "epoch", "split"], also=also)
     sides = (f"max(IF(split = '{of}', {value}, NULL)) AS {name}" for name, (of, value) in HISTORY_FIGURES.items())
     return splits.groupBy("province", "epoch").agg(*map(F.expr, sides)).where("n_validation > 0")

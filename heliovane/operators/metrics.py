@@ -6,18 +6,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliovane.operators.joins import attach
 from heliovane.operators.quantiles import exact_quantiles
 from heliovane.operators.versions import top_rows
+from heliovane.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Below this output in MW, percentage errors are measured against the floor instead.
 ACCURACY_FLOOR = 1000.0
 REGRESSION_METRICS = ("accuracy", "bias", "mae", "rmse", "r2", "predicted_std", "actual_std")
 SCORECARD = ("n_rows", "business_accuracy", *REGRESSION_METRICS)
 DAILY_METRICS = ("n_rows", "actual_mean", "predicted_mean", "actual_max", "predicted_max", "mae", "bias")
+LOSS_PARTS = ("huber", "mape", "predicted_mean", "actual_mean", "predicted_var", "actual_var", "covariance")
 
 _FORMULAS = {
     "n_rows": "count(*)",
@@ -121,15 +126,71 @@ def business_loss(
     """
     miss, delta = "abs(predicted - actual)", f"{settings.huber_delta}D"
     huber = F.expr(f"IF({miss} <= {delta}, pow({miss}, 2) / 2, {delta} * ({miss} - {delta} / 2))")
-    spread, true_spread = "stddev_pop(predicted)", "stddev_pop(actual)"
     terms = pairs.groupBy(*keys).agg(
         F.expr("count(*) AS n_rows"),
         F.avg(settings.power_weight("actual") * huber).alias("huber_term"),
         F.expr(f"avg({miss} / greatest(abs(actual), {ACCURACY_FLOOR}D)) AS mape_term"),
-        F.expr(f"pow(({spread} - {true_spread}) / ({true_spread} + 1e-6), 2) AS amplitude_term"),
-        F.expr(f"1 - covar_pop(predicted, actual) / ({spread} * {true_spread} + 1e-6) AS correlation_term"),
+        *_shape_terms("stddev_pop(predicted)", "stddev_pop(actual)", "covar_pop(predicted, actual)"),
+        *also,
+    )
+    return _with_loss(terms, settings)
+
+
+def loss_parts(
+    predicted: np.ndarray, actual: np.ndarray, settings: LossSettings = DEFAULT_LOSS
+) -> dict[str, np.ndarray]:
+    """What :func:`merged_loss` needs of a batch of pairs. ``predicted`` has a row for each of many forecasts."""
+    miss, extremes = np.abs(predicted - actual), [actual < settings.low_power, actual > settings.high_power]
+    weights = np.select(extremes, [settings.low_weight, settings.high_weight], 1.0)
+    capped, n_rows = np.minimum(miss, settings.huber_delta), len(actual)
+    # Counting from the first pair keeps the variance of a constant at exactly 0.
+    guess, truth = predicted - predicted[:, :1], actual - actual[0]
+    parts = {
+        "n_rows": n_rows,
+        "huber": (capped * (miss - capped / 2)) @ weights / n_rows,
+        "mape": miss @ (1 / np.maximum(np.abs(actual), ACCURACY_FLOOR)) / n_rows,
+        "predicted_mean": predicted[:, 0] + guess.mean(axis=1),
+        "actual_mean": actual[0] + truth.mean(),
+        "predicted_var": guess.var(axis=1),
+        "actual_var": truth.var(),
+        "covariance": guess @ (truth - truth.mean()) / n_rows,
+    }
+    return {name: np.full(len(predicted), value) for name, value in parts.items()}
+
+
+def merged_mean(value: str) -> str:
+    """SQL for the mean over all pairs, from the mean ``value`` of each batch of ``n_rows`` of them."""
+    return f"(sum(n_rows * ({value})) / sum(n_rows))"
+
+
+def merged_loss(
+    parts: DataFrame, keys: Sequence[str], settings: LossSettings = DEFAULT_LOSS, also: Sequence[Column] = ()
+) -> DataFrame:
+    """:func:`business_loss` from the :func:`loss_parts` of each key's batches."""
+    means = ("predicted_mean", "actual_mean")
+    shifted = parts.withColumns({name: F.col(name) - F.min(name).over(Window.partitionBy(*keys)) for name in means})
+
+    def moment(within: str, one: str, other: str) -> str:
+        return f"({merged_mean(f'{within} + {one} * {other}')} - {merged_mean(one)} * {merged_mean(other)})"
+
+    variances = (moment(f"{side}_var", f"{side}_mean", f"{side}_mean") for side in ("predicted", "actual"))
+    terms = shifted.groupBy(*keys).agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        *(F.expr(f"{merged_mean(name)} AS {name}_term") for name in ("huber", "mape")),
+        *_shape_terms(*(f"sqrt(greatest({variance}, 0D))" for variance in variances), moment("covariance", *means)),
         *also,
     )
+    return _with_loss(terms, settings)
+
+
+def _shape_terms(spread: str, true_spread: str, covariance: str) -> list[Column]:
+    return [
+        F.expr(f"pow(({spread} - {true_spread}) / ({true_spread} + 1e-6), 2) AS amplitude_term"),
+        F.expr(f"1 - {covariance} / ({spread} * {true_spread} + 1e-6) AS correlation_term"),
+    ]
+
+
+def _with_loss(terms: DataFrame, settings: LossSettings) -> DataFrame:
     loss = (
         f"huber_term + {settings.mape_share}D * mape_term + {settings.amplitude_share}D * amplitude_term "
         f"+ {settings.correlation_share}D * correlation_term"

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from heliovane.models.epochs import HISTORY_FIGURES, EarlyStopping, judge_epochs, train_in_epochs
 from heliovane.models.ridge import normal_equations
+from heliovane.operators import metrics
 from heliovane.plans import daily
 from heliovane.runs import run_records
-from tests.support import at, frame, rows_of, run_together
+from tests.support import assert_same_rows, at, frame, rows_of, run_together
 
 NAMES = [f"x{n}" for n in range(8)]
 PENALTY = 0.001
@@ -79,6 +80,19 @@ def test_epochs_equal_a_plain_loop(spark, stopping):
         np.testing.assert_allclose(models.coefficients[province], coefficients)
 
 
+def test_the_loss_merged_from_batches_equals_that_of_all_pairs(spark):
+    rng, pairs, parts = np.random.default_rng(3), [], []
+    for key, actual in (("varied", rng.uniform(0, 12_000, 90)), ("constant", np.full(90, 4321.1))):
+        predicted = np.array([actual + rng.normal(0, 900, 90), np.full(90, 777.7)])
+        pairs += [(key, n, *pair) for n, row in enumerate(predicted) for pair in zip(row, actual)]
+        for batch in (slice(0, 1), slice(1, 30), slice(30, 90)):
+            figures = metrics.loss_parts(predicted[:, batch], actual[batch])
+            parts.append(pd.DataFrame({"key": key, "epoch": [0, 1], **figures}))
+    rows, keys = rows_of(spark, pairs, "key STRING, epoch LONG, predicted DOUBLE, actual DOUBLE"), ["key", "epoch"]
+    merged = metrics.merged_loss(spark.createDataFrame(pd.concat(parts)), keys)
+    assert_same_rows(merged.toArrow(), metrics.business_loss(rows, keys).toArrow())
+
+
 def test_validation_labels_move_only_the_stop(spark):
     samples = made_up_samples()
     reversed_labels = samples.assign(power=samples.power.where(samples.split == "train", 10_000 - samples.power))
