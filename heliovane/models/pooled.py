@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any, ClassVar, Protocol
@@ -60,15 +61,23 @@ class PooledRidge:
     def describe(self) -> dict[str, Any]:
         return asdict(self)
 
-    def learn(self, samples: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-        """The table of coefficients, from samples that carry their weather; materialized."""
+    def inputs(self, offered: Sequence[str]) -> list[str]:
+        """Those of some columns that the terms are made of."""
+        named = set(re.findall(r"\w+", " ".join(self.terms.values())))
+        return [name for name in offered if name in named]
+
+    def learn(self, samples: DataFrame, extra: Sequence[str] = (), *, in_blocks: bool = False) -> DataFrame:
+        """The table of coefficients, from samples that carry their weather; materialized.
+
+        Samples that already lie ``in_blocks`` of one province are not shuffled.
+        """
         coefficients = fit_ridge(
             self._with_terms(samples),
             self.keys,
             [*self.terms, *extra],
             "power",
             "weight",
-            chunk=clock.step_index("date_time", PROVINCE_SERIES.block),
+            chunk=None if in_blocks else clock.step_index("date_time", PROVINCE_SERIES.block),
             penalty=self.penalty,
             min_deviation=self.min_deviation,
         )

@@ -39,7 +39,7 @@ def normal_equations(
     label: str,
     weight: str,
     *,
-    chunk: Column,
+    chunk: Column | None,
     penalty: float,
     min_deviation: float = 0.0,
 ) -> DataFrame:
@@ -48,7 +48,8 @@ def normal_equations(
     They solve ``system @ coefficients = moments``, which are given too, the matrix row by row.
     A null feature counts as its mean and a constant one gets no weight. ``penalty`` is relative to the total
     weight, and a feature that varies less than ``min_deviation`` is penalised as if it varied that much, so that it
-    extrapolates gently. ``chunk`` splits a key's rows between tasks; any split gives the same model.
+    extrapolates gently. ``chunk`` splits a key's rows between tasks; any split gives the same model. Where a key's
+    rows already lie in long runs, give ``None``: they are then summed in place, without a shuffle.
     """
 
     def sum_chunk(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,6 +65,14 @@ def normal_equations(
         names = {name: pa.repeat(value, 1) for name, value in zip(keys, key)}
         yield pa.record_batch({**names, "products": [products.ravel()], "lowest": [lowest], "highest": [highest]})
 
+    def sum_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            codes = np.array([batch[name].dictionary_encode("encode").indices.to_numpy() for name in keys])
+            order = np.lexsort(codes)
+            for places in np.split(order, 1 + np.flatnonzero(np.diff(codes[:, order]).any(axis=0))):
+                rows = batch.take(places)
+                yield from sum_chunk(tuple(rows[name][0] for name in keys), iter([rows]))
+
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("products", "lowest", "highest")))
@@ -72,11 +81,12 @@ def normal_equations(
 
     key_schema = df.select(*keys).schema.toNullable().toDDL()
     numbers = (F.expr(f"double(`{name}`) AS `{name}`") for name in (*features, label, weight))
-    partial_sums = (
-        df.select(*keys, chunk.alias("_chunk"), *numbers)
-        .groupBy(*keys, "_chunk")
-        .applyInArrow(sum_chunk, f"{key_schema}, products ARRAY<DOUBLE>, lowest ARRAY<DOUBLE>, highest ARRAY<DOUBLE>")
-    )
+    sums_schema = f"{key_schema}, products ARRAY<DOUBLE>, lowest ARRAY<DOUBLE>, highest ARRAY<DOUBLE>"
+    if chunk is None:
+        partial_sums = df.select(*keys, *numbers).mapInArrow(sum_in_place, sums_schema)
+    else:
+        chunks = df.select(*keys, chunk.alias("_chunk"), *numbers).groupBy(*keys, "_chunk")
+        partial_sums = chunks.applyInArrow(sum_chunk, sums_schema)
     merges = {"products": Summarizer.sum, "lowest": Summarizer.min, "highest": Summarizer.max}
     totals = partial_sums.groupBy(*keys).agg(
         *(vector_to_array(merge(array_to_vector(name))).alias(name) for name, merge in merges.items())

@@ -234,21 +234,26 @@ def cleaning_effect_report(spark: SparkSession, data: Data, *, out_dir: str | No
     with JobRun(spark, "cleaning_effect_report", out_dir) as run:
         inputs, stage, measures = Inputs.of(spark, data), [*FLEET, "stage"], ("mae", "rmse", "accuracy")
         flagged, weather = _labels_and_weather(inputs, TECHNOLOGIES)
-        flagged, weather = materialize(flagged), {name: materialize(pooled) for name, pooled in weather.items()}
-        held_out = materialize(datasets.training_set(flagged).where("split = 'validation'"))
-        starts = held_out.groupBy(*FLEET).agg(F.min("date_time").alias("held_out_from"))
-        earlier = attach(flagged, starts, FLEET, "inner").where("date_time < held_out_from")
+        flagged = materialize(flagged.select(*FLEET, "date_time", "power", "driver", "anomaly"))
+        held_out = datasets.training_set(flagged).where("split = 'validation'")
+        starts = materialize(held_out.groupBy(*FLEET).agg(F.min("date_time").alias("held_out_from")))
+        judged = attach(flagged, starts, FLEET, "inner").withColumn("held_out", F.expr("date_time >= held_out_from"))
+        judged = judged.where("NOT (held_out AND anomaly)").select(*FLEET, "date_time", "power", "anomaly", "held_out")
         stages = "explode(IF(anomaly, array('raw'), array('raw', 'clean'))) AS stage"
-        train = materialize(earlier.selectExpr(*FLEET, "date_time", "power", "1D AS weight", stages))
-        asked = held_out.selectExpr(*FLEET, "date_time", "power AS actual", "explode(array('raw', 'clean')) AS stage")
 
-        def predict(technology: str) -> DataFrame:
-            ridge, own = replace(CITY_RIDGE[technology], keys=tuple(stage)), F.col("technology") == technology
-            model = ridge.fit(train.where(own), weather[technology]).model
-            scored = ridge.predict(model, asked.where(own), weather[technology])
-            return datasets.within_limits(scored, technology, inputs)
-
-        pairs = union_batches(concurrently(spark, *(partial(predict, technology) for technology in TECHNOLOGIES)))
+        def compare(technology: str) -> tuple[DataFrame, DataFrame]:
+            """Both stages' training labels and predictions. The labels meet their weather once, for all of these."""
+            ridge, offered = replace(CITY_RIDGE[technology], keys=tuple(stage)), features.WEATHER_FEATURES[technology]
+            joined = _with_weather(judged, technology, weather[technology].drop(*{*offered} - {*ridge.inputs(offered)}))
+            rows = materialize(joined.select(*judged.columns, *ridge.inputs(joined.columns)))
+            rows = rows.selectExpr("*", "1D AS weight", "power AS actual", stages)
+            earlier = rows.where("NOT held_out")
+            scored = ridge.score(ridge.learn(earlier, in_blocks=True), rows.where("held_out"))
+            scored = scored.select(*FLEET, "date_time", "actual", "stage", "predicted")
+            return earlier.select(*stage, "date_time", "power"), datasets.within_limits(scored, technology, inputs)
+
+        compared = concurrently(spark, *(partial(compare, technology) for technology in TECHNOLOGIES))
+        train, pairs = map(union_batches, zip(*compared))
         errors = metrics.regression_metrics(run.publish("stage_predictions", pairs), stage, ("n_rows", *measures))
         changes = (F.expr(f"sum(IF(stage = 'clean', {name}, -{name})) AS {name}_change") for name in measures)
         run.publish("cleaning_changes", errors.groupBy(*FLEET).agg(*changes), "csv")

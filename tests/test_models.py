@@ -13,7 +13,7 @@ from heliovane.models.ridge import fit_ridge, score_ridge
 from heliovane.models.scorers import LinearScorer, Scorer
 from heliovane.models.store import FeatureMismatchError, ModelStore
 from heliovane.sources.schemas import SCHEMAS
-from tests.support import at, column, frame, rows_of
+from tests.support import assert_same_rows, at, column, frame, plan_of, rows_of
 
 
 def test_ridge_equals_the_direct_solution_per_key(spark):
@@ -43,6 +43,15 @@ def test_ridge_equals_the_direct_solution_per_key(spark):
         np.testing.assert_allclose(got.predicted[used], share @ y[used] + z @ slopes)
 
 
+def test_ridge_gives_the_same_models_without_shuffling_its_samples(spark):
+    keys = ["string(nullif(id div 500, 1)) AS key", "string(id % 2) AS stage"]
+    rows = spark.range(2000).selectExpr(*keys, "nullif(id % 13, 3) AS x", "id % 13 + id % 5 AS y", "id % 3 AS w")
+    problem = (rows, ["key", "stage"], ["x"], "y", "w")
+    in_place, dealt = (fit_ridge(*problem, chunk=chunk, penalty=0.1) for chunk in (None, F.col("w")))
+    assert plan_of(in_place).count(") Exchange") == 1
+    assert_same_rows(in_place.toArrow(), dealt.toArrow())
+
+
 def test_the_linear_shortcuts_equal_rescoring_every_window():
     rng = np.random.default_rng(2)
     model = {"features": [{"weights": list(weights)} for weights in rng.normal(size=(3, 8))]}
