@@ -15,10 +15,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from heliovane.functions import clock
 from heliovane.functions.calendar import time_features
 from heliovane.models.epochs import Training
 from heliovane.models.ridge import fit_ridge, normal_equations, score_ridge
@@ -37,6 +36,8 @@ from heliovane.sources.schemas import WIND_SPEED
 CURVE_PIECES = {f"curve_{low}_{high}": (low, high) for low, high in pairwise((2, 4, 6, 8, 10, 12, 14, 20))}
 # Stretches of history, as their nearest and farthest lag in rows.
 HISTORY = {f"history_{near}_{far - 1}": (near, far - 1) for near, far in pairwise((1, 4, 12, 24, 48, WINDOW_STEPS))}
+# The longer stretches are whole multiples of this many rows.
+_RUN = 12
 FEATURES = (*CURVE_PIECES, "mixed_100m", "mixed_200m", *WIND_TERMS, *HISTORY, "hour_sin", "hour_cos")
 PENALTY = 0.01
 # In m/s. A piece of the curve that training barely reached would otherwise be free to take any slope.
@@ -85,12 +86,21 @@ def site_weights(training: DataFrame, nodes: DataFrame, edges: DataFrame) -> Dat
 
 def with_history(pooled: DataFrame, window: WindowSpec) -> DataFrame:
     """Add the mixed speed's means over the stretches of :data:`HISTORY`; before there is any, its present value."""
-    return pooled.withColumns(
-        {
-            name: F.coalesce(F.avg("mixed_100m").over(window.rowsBetween(-far, -near)), "mixed_100m")
-            for name, (near, far) in HISTORY.items()
-        }
-    )
+    # Spark adds a sliding frame up anew for every row, so the long stretches are put together from short runs.
+    run = window.rowsBetween(1 - _RUN, 0)
+    runs = pooled.withColumns({"_sum": F.sum("mixed_100m").over(run), "_count": F.count("mixed_100m").over(run)})
+
+    def mean(near: int, far: int) -> Column:
+        if (far + 1 - near) % _RUN:
+            return F.avg("mixed_100m").over(window.rowsBetween(-far, -near))
+        total, count = (
+            sum(F.coalesce(F.lag(part, lag).over(window), F.lit(0)) for lag in range(near, far, _RUN))
+            for part in ("_sum", "_count")
+        )
+        return F.try_divide(total, count)
+
+    means = {name: F.coalesce(mean(*ends), "mixed_100m") for name, ends in HISTORY.items()}
+    return runs.withColumns(means).drop("_sum", "_count")
 
 
 def design(times: DataFrame, features: DataFrame, sites: DataFrame) -> DataFrame:
@@ -125,12 +135,13 @@ def fit(
     sites = materialize(site_weights(training, nodes, graph))
     designed, names = materialize(design(rows, features, sites)), [*FEATURES, *extra]
     problem = (designed, ["province"], names, "power", "weight")
-    chunk = clock.step_index("date_time", PROVINCE_SERIES.block)
-    model, settings = {"graph": graph, "sites": sites}, {"penalty": PENALTY, "min_deviation": MIN_DEVIATION}
+    # The design leaves each province's rows in blocks, so they are summed where they lie.
+    settings = {"chunk": None, "penalty": PENALTY, "min_deviation": MIN_DEVIATION}
+    model = {"graph": graph, "sites": sites}
     if in_epochs:
-        coefficients, model["history"] = in_epochs(designed, normal_equations(*problem, chunk=chunk, **settings), names)
+        coefficients, model["history"] = in_epochs(designed, normal_equations(*problem, **settings), names)
     else:
-        coefficients = fit_ridge(*problem, chunk=chunk, **settings)
+        coefficients = fit_ridge(*problem, **settings)
     model["coefficients"] = materialize(coefficients)
     return Fit(model, score_ridge(designed, model["coefficients"], ["province"], names, "predicted"))
 

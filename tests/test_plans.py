@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from heliovane.plans.datasets import SiteWeather
 from heliovane.plans.feeds import city_weather
 from heliovane.session import materialize
 from heliovane.sources.inputs import Inputs
-from tests.support import assert_same_rows, at, defined, plan_of, rows_of
+from tests.support import assert_same_rows, at, defined, frame, plan_of, rows_of
 
 MAY = Period(date(2025, 5, 1), date(2025, 5, 31))
 
@@ -140,3 +141,12 @@ def test_a_custom_model_joins_its_samples_to_the_weather_once(spark, written_pla
     fitted = daily.least_squares_wind_model().fit(rows, means)
     assert len(re.findall(r"\(\d+\) SortMergeJoin", "".join(written_plans))) == 1
     assert fitted.in_sample.where("abs(predicted - power) < 1e-6").count() == fitted.in_sample.count() == 40
+
+
+def test_a_day_of_history_is_put_together_from_short_frames(designed):
+    frames = re.findall(r"(?:avg|sum)\(mixed_100m#\d+\) window.*?RowFrame, -(\d+), -?(\d*)", plan_of(designed))
+    assert max(int(far) - int(near or 0) + 1 for far, near in frames) <= 12
+    rows = frame(designed, "date_time")
+    for name, (near, far) in wind.HISTORY.items():
+        expected = rows.mixed_100m.rolling(far - near + 1, min_periods=1).mean().shift(near).fillna(rows.mixed_100m)
+        np.testing.assert_allclose(rows[name], expected, err_msg=name)
