@@ -105,6 +105,11 @@ def test_saliency_is_the_slope_of_the_prediction_by_a_grid_speed(model, grid):
         assert row.gradient == pytest.approx(change / 1e-5, rel=1e-4)
 
 
+def test_gradients_sort_their_rows_without_the_models_arrays(model, grid):
+    plan = plan_of(wind_explanation.speed_gradients(model, wind_features(grid)))
+    assert "Sort" in plan and "coefficients#" not in plan
+
+
 def test_wind_above_the_training_maximum_still_moves_the_prediction(model, grid):
     gale, storm = (predicted(model, wind_features(grid.withColumn("windspeed_100m", F.lit(v)))) for v in (40.0, 50.0))
     assert np.abs(storm - gale).min() > 1
