@@ -199,7 +199,7 @@ class DailyModel:
             rows = _weighted_samples(flagged, target)
         else:
             # Flagged rows stay, unweighted, so that a province with no other rows still gets a model.
-            flagged = materialize(flagged)
+            flagged = materialize(flagged.select(*FLEET, "date_time", "power", "driver", "anomaly"))
             rows = union_batches([_weighted_samples(flagged, target), flagged.where("anomaly")])
         rows = join_series(rows, self.times, MOMENT) if target.market_features else rows
         kept = (*FLEET, "date_time", "power", "driver", "split", "weight", *target.market_features)
@@ -213,11 +213,12 @@ class DailyModel:
         target, forecaster = self.target, self.target.forecaster
         rows = self.training_rows(period) if rows is None else rows
         if forecaster:
-            fit = partial(forecaster.fit, rows, getattr(self.weather, forecaster.reads))
+            fit = partial(forecaster.fit, rows, getattr(self.weather, forecaster.reads).where(period.covers()))
         else:
             epochs = partial(train_in_epochs, stopping=target.stopping, fleet=datasets.fleet(self.inputs))
             in_epochs = epochs if target.is_backtested else None
-            fit = partial(wind.fit, rows, self.weather.features, self.weather.nodes, in_epochs=in_epochs)
+            cities = self.weather.features.where(period.covers())
+            fit = partial(wind.fit, rows, cities, self.weather.nodes, in_epochs=in_epochs)
         (fitted, in_sample), snapshot = concurrently(
             self.inputs.spark,
             partial(fit, target.market_features),

@@ -9,6 +9,7 @@ import pytest
 from heliovane.periods import Period
 from heliovane.plans import features, weather
 from heliovane.plans.daily_models import DailyModel, Target, daily_store
+from heliovane.plans.feeds import Feed
 from heliovane.sources.inputs import Inputs
 from heliovane.sources.readers import FileSource, OutputSource
 from heliovane.streaming.weather import station_coverage_stream
@@ -114,3 +115,14 @@ def test_each_lead_is_the_feature_table_of_its_own_weather_alone(spark, awkward,
     alone = features.lead_feature_table(spark, awkward, leads=(1, 1), period=period).toArrow()
     assert len(alone) > 0
     assert_same_rows(alone, on_dates(table.where("version_diff = 1").toArrow(), period))
+
+
+def test_training_reads_only_the_weather_of_its_own_dates(spark, one_province, tmp_path, written_plans):
+    inputs, learned = Inputs(spark, one_province), Period(end=date(2025, 5, 1))
+    target = Target("wind", feed=Feed("province"))
+    (daily,) = DailyModel.prepare([target], inputs, daily_store(inputs, str(tmp_path)), Period())
+    rows = daily.training_rows(learned)
+    written_plans.clear()
+    daily.train(learned, rows)
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*windspeed_100m", "".join(written_plans))
+    assert scans and all("LessThan(date_time,2025-05-02" in filters for filters in scans)
