@@ -8,6 +8,7 @@ that these operators take has one row per station and time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from heliovane.operators.weather import ISSUE
 from heliovane.session import materialize
 
 STATION = ("province", "station_code")
-STATION_SERIES = Series(STATION)
+# Short blocks, so that one task can hold the same block of all a province's stations.
+STATION_SERIES = Series(STATION, block=timedelta(days=2))
 
 
 def regular_stations(weather: DataFrame) -> DataFrame:

@@ -134,11 +134,12 @@ def station_dictionaries(
 ) -> dict[str, DataFrame]:
     """Per technology at station scope: the stations of its list, else its ``saved`` ones, else the regular ones."""
     reports = cache(lambda: station_reports(inputs))
+    regular = cache(lambda: choose_stations(reports(), None))
 
     def of(technology: str) -> DataFrame:
-        if lists.get(technology) is None and technology in (saved or {}):
-            return saved[technology]
-        return choose_stations(reports(), lists.get(technology))
+        if lists.get(technology) is not None:
+            return choose_stations(reports(), lists[technology])
+        return saved[technology] if technology in (saved or {}) else regular()
 
     return {target.technology: of(target.technology) for target in targets if target.feed.scope == "station"}
 

@@ -13,6 +13,7 @@ from heliovane.operators import versions, weather
 from heliovane.operators.anchors import read_anchored
 from heliovane.operators.features import MOMENT, SOLAR_MEASURES, WIND_MEASURES
 from heliovane.operators.joins import join_series
+from heliovane.operators.series import Layout
 from heliovane.operators.stations import STATION, STATION_SERIES
 from heliovane.periods import ALL_TIME, Period
 from heliovane.plans import datasets
@@ -63,7 +64,8 @@ def station_weather(inputs: Inputs, measures: Sequence[str], period: Period, wan
 
     bridged = [RADIATION] if RADIATION in measures else ["version"]
     anchored = read_anchored(read, wanted.select(*STATION).distinct(), bridged, period)
-    return weather.repair_weather(anchored, STATION_SERIES)
+    # With a province's stations side by side, their means per time are taken before any further shuffle.
+    return weather.repair_weather(anchored, STATION_SERIES, Layout(("province",), anchored.count()))
 
 
 def station_feature_table(

@@ -14,6 +14,7 @@ from heliovane.periods import Period
 from heliovane.plans import cleaning, daily, evaluation, features, graph, market, timeseries, weather
 from heliovane.plans.datasets import SiteWeather
 from heliovane.plans.feeds import city_weather
+from heliovane.plans.stations import station_weather
 from heliovane.session import materialize
 from heliovane.sources.inputs import Inputs
 from tests.support import assert_same_rows, at, defined, frame, plan_of, rows_of
@@ -150,3 +151,11 @@ def test_a_day_of_history_is_put_together_from_short_frames(designed):
     for name, (near, far) in wind.HISTORY.items():
         expected = rows.mixed_100m.rolling(far - near + 1, min_periods=1).mean().shift(near).fillna(rows.mixed_100m)
         np.testing.assert_allclose(rows[name], expected, err_msg=name)
+
+
+def test_repairing_stations_shuffles_them_once_and_leaves_each_time_in_one_task(spark, awkward):
+    inputs, light = Inputs(spark, awkward), "shortwave_radiation_instant"
+    rows = station_weather(inputs, [light], Period(), inputs.read("station_forecasts"))
+    assert sum("date_time" in columns for columns in shuffled(plan_of(rows))) == 1
+    placed = frame(rows.withColumn("task", F.spark_partition_id()))
+    assert placed.groupby(list(MOMENT)).task.nunique().max() == 1 < placed.groupby("province").task.nunique().max()
