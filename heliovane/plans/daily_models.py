@@ -27,6 +27,7 @@ from heliovane.operators.joins import attach, join_series, union_batches
 from heliovane.operators.metrics import DEFAULT_LOSS
 from heliovane.operators.resample import resample_grid
 from heliovane.operators.sequences import WINDOW_STEPS
+from heliovane.operators.series import Layout
 from heliovane.operators.weather import PROVINCE_SERIES
 from heliovane.periods import Period
 from heliovane.plans import datasets
@@ -271,7 +272,9 @@ def _with_market(times: DataFrame, inputs: Inputs, names: Sequence[str], period:
         return points.where(when) if some is None else attach(points.where(when), some, keys, "left_semi")
 
     anchored = read_anchored(read, inputs.read("market_rows").where(wanted).select(*keys).distinct(), ["value"], period)
-    grid = resample_grid(anchored, market.MARKET_SERIES, QUARTER_HOUR, ["value"])
+    # With a province's series side by side, they are aligned before the next shuffle.
+    layout = Layout(("province",), anchored.count())
+    grid = resample_grid(anchored, market.MARKET_SERIES, QUARTER_HOUR, ["value"], layout=layout)
     aligned = market.align_market_series(grid, metrics, ["ahead"])
     joined = materialize(join_series(times.withColumn("_asked", F.lit(True)), aligned, MOMENT, "full"))
     return materialize(gaps.fill_edges(joined, PROVINCE_SERIES, names, 0.0).where("_asked").drop("_asked"))

@@ -126,3 +126,10 @@ def test_training_reads_only_the_weather_of_its_own_dates(spark, one_province, t
     daily.train(learned, rows)
     scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*windspeed_100m", "".join(written_plans))
     assert scans and all("LessThan(date_time,2025-05-02" in filters for filters in scans)
+
+
+def test_a_provinces_market_series_are_resampled_side_by_side(spark, outages, written_plans):
+    inputs, target = Inputs(spark, outages), Target("wind", "realtime", ("new_energy_wind_ahead", "tie_line_ahead"))
+    DailyModel.prepare([target], inputs, daily_store(inputs, None), Period())
+    aligning = next(plan for plan in written_plans if "tie_line_ahead" in plan)
+    assert re.search(r"hashpartitioning\(province#\d+, _block#\d+L, \d+\), REPARTITION_BY_NUM", aligning)
