@@ -31,8 +31,8 @@ def _feature_table(inputs: Inputs, technology: str, out_dir: str | None, period:
             lambda: SiteWeather.for_features(inputs, [technology], period, lead),
             lambda: materialize(datasets.labels(inputs, [technology], period=period)),
         )
-        rows = features.select_features(site_weather.features(technology), technology)
-        return run.publish(f"{technology}_features", features.attach_labels(rows, labels))
+        rows = features.attach_labels(site_weather.features(technology), labels)
+        return run.publish(f"{technology}_features", features.select_features(rows, technology, "power"))
 
 
 def wind_feature_table(
@@ -71,13 +71,17 @@ def lead_feature_table(
         inputs = Inputs.of(spark, data)
 
         def table(lead: int, site_weather: SiteWeather) -> DataFrame:
-            rows = features.select_features(site_weather.features("wind"), "wind")
+            labelled = features.attach_labels(site_weather.features("wind"), labels)
+            rows = features.select_features(labelled, "wind", "power")
             return rows.select(*SITE, F.lit(lead).alias("version_diff"), *rows.drop(*SITE).columns)
 
-        by_lead = SiteWeather.by_lead(inputs, "wind", period, leads)
+        by_lead, labels = concurrently(
+            spark,
+            lambda: SiteWeather.by_lead(inputs, "wind", period, leads),
+            lambda: materialize(datasets.labels(inputs, ["wind"], period=period)),
+        )
         rows = union_batches(concurrently(spark, *(partial(table, *one) for one in by_lead.items())))
-        labels = datasets.labels(inputs, ["wind"], period=period)
-        return run.publish("lead_features", features.attach_labels(rows, labels))
+        return run.publish("lead_features", rows)
 
 
 def province_feature_table(

@@ -159,3 +159,8 @@ def test_repairing_stations_shuffles_them_once_and_leaves_each_time_in_one_task(
     assert sum("date_time" in columns for columns in shuffled(plan_of(rows))) == 1
     placed = frame(rows.withColumn("task", F.spark_partition_id()))
     assert placed.groupby(list(MOMENT)).task.nunique().max() == 1 < placed.groupby("province").task.nunique().max()
+
+
+def test_the_features_of_each_lead_are_labelled_and_written_where_they_arise(spark, awkward, written_plans):
+    features.lead_feature_table(spark, awkward, leads=(0, 1))
+    assert not any({"city", "date_time"} <= columns for columns in shuffled(written_plans[-1]))
