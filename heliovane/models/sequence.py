@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from heliovane.functions import clock
 from heliovane.functions.numbers import limit
 from heliovane.models.scorers import Model, Scorer
-from heliovane.operators.features import MOMENT
+from heliovane.operators.features import MOMENT, moment_of
 from heliovane.operators.joins import attach, gather, join_series
 from heliovane.operators.limits import USABLE_SHARE
 from heliovane.operators.metrics import ACCURACY_FLOOR
@@ -111,9 +111,9 @@ def input_vectors(grid: DataFrame, measures: Sequence[str]) -> DataFrame:
         grid.withColumn("position", now - start)
         .where("position BETWEEN 0 AND length - 1")
         .selectExpr("*", "inline(slots)")
-        .selectExpr(*MOMENT, "position", "length", "slot", f"{value} AS value")
+        .selectExpr(*moment_of(grid), "position", "length", "slot", f"{value} AS value")
     )
-    return gather(entries, MOMENT, "slot", {"x": "collect_list(value)"}).drop("slot", "value")
+    return gather(entries, moment_of(grid), "slot", {"x": "collect_list(value)"}).drop("slot", "value", BLOCK)
 
 
 def score_sequences(

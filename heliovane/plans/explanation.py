@@ -31,7 +31,7 @@ class _SavedModels:
         checked = materialize(sequence.check_models(sequence.newest_models(saved), site_weather.sites))
         self.mismatches = checked.where("problem IS NOT NULL").select("province", "model_id", "problem")
         self.models = sequence.usable_models(checked)
-        grid = site_weather.grid(sites=sequence.model_sites(self.models))
+        grid = site_weather.grid(sites=sequence.model_sites(self.models), layout=site_weather.by_province)
         self.vectors = sequence.input_vectors(grid, site_weather.measures)
 
     def labelled(self, metric: str = "mape") -> DataFrame:

@@ -11,7 +11,7 @@ from heliovane.models import wind
 from heliovane.operators.features import MOMENT, WEATHER_FEATURES, look_up, pool_by_capacity
 from heliovane.operators.joins import fan_out
 from heliovane.periods import Period
-from heliovane.plans import cleaning, daily, evaluation, features, graph, market, timeseries, weather
+from heliovane.plans import cleaning, daily, evaluation, explanation, features, graph, market, timeseries, weather
 from heliovane.plans.datasets import SiteWeather
 from heliovane.plans.feeds import city_weather
 from heliovane.plans.stations import station_weather
@@ -164,3 +164,8 @@ def test_repairing_stations_shuffles_them_once_and_leaves_each_time_in_one_task(
 def test_the_features_of_each_lead_are_labelled_and_written_where_they_arise(spark, awkward, written_plans):
     features.lead_feature_table(spark, awkward, leads=(0, 1))
     assert not any({"city", "date_time"} <= columns for columns in shuffled(written_plans[-1]))
+
+
+def test_model_inputs_are_lined_up_before_they_are_shuffled(spark, awkward):
+    plan = plan_of(explanation.lag_importance(spark, awkward))
+    assert not any({"slot", "date_time"} <= columns for columns in shuffled(plan))
