@@ -169,3 +169,9 @@ def test_the_features_of_each_lead_are_labelled_and_written_where_they_arise(spa
 def test_model_inputs_are_lined_up_before_they_are_shuffled(spark, awkward):
     plan = plan_of(explanation.lag_importance(spark, awkward))
     assert not any({"slot", "date_time"} <= columns for columns in shuffled(plan))
+
+
+def test_node_states_are_lined_up_before_they_are_shuffled(spark, awkward, written_plans):
+    graph.source_dominance(spark, awkward)
+    (plan,) = (plan for plan in written_plans if "states#" in plan)
+    assert not any({"site_id", "date_time"} <= columns for columns in shuffled(plan))
