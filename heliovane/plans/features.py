@@ -140,7 +140,8 @@ def node_feature_vectors(spark: SparkSession, data: Data, *, period: Period = AL
 
 
 def _samples(inputs: Inputs) -> DataFrame:
-    return sequences.sequence_windows(Screening(inputs, ["wind"], with_features=True).wind_steps())
+    screening = Screening(inputs, ["wind"], with_features=True)
+    return sequences.sequence_windows(screening.wind_steps(), layout=screening.weather.by_province)
 
 
 def sequence_windows(spark: SparkSession, data: Data, *, out_dir: str | None = None) -> DataFrame:

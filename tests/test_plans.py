@@ -175,3 +175,11 @@ def test_node_states_are_lined_up_before_they_are_shuffled(spark, awkward, writt
     graph.source_dominance(spark, awkward)
     (plan,) = (plan for plan in written_plans if "states#" in plan)
     assert not any({"site_id", "date_time"} <= columns for columns in shuffled(plan))
+
+
+def test_windows_are_built_in_as_many_tasks_as_their_rows_need(spark, awkward, monkeypatch, written_plans):
+    monkeypatch.setattr("heliovane.session.ROWS_PER_TASK", 2000)
+    features.sequence_windows(spark, awkward)
+    tasks, reason = re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\), (\w+)", written_plans[-1])[-1]
+    assert int(tasks) > 4 and reason == "REPARTITION_BY_NUM"
+    assert not any({"site_id", "date_time"} <= columns for columns in shuffled(written_plans[-1]))
