@@ -17,7 +17,7 @@ from heliovane.plans.feeds import city_weather
 from heliovane.plans.stations import station_weather
 from heliovane.session import materialize
 from heliovane.sources.inputs import Inputs
-from tests.support import assert_same_rows, at, defined, frame, plan_of, rows_of
+from tests.support import add_file, assert_same_rows, at, defined, frame, plan_of, rows_of
 
 MAY = Period(date(2025, 5, 1), date(2025, 5, 31))
 
@@ -183,3 +183,17 @@ def test_windows_are_built_in_as_many_tasks_as_their_rows_need(spark, awkward, m
     tasks, reason = re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\), (\w+)", written_plans[-1])[-1]
     assert int(tasks) > 4 and reason == "REPARTITION_BY_NUM"
     assert not any({"site_id", "date_time"} <= columns for columns in shuffled(written_plans[-1]))
+
+
+def test_a_tasks_share_of_the_feed_does_not_grow_with_the_feed(spark, tmp_path, monkeypatch):
+    n_files = 3 * spark.sparkContext.defaultParallelism
+    for n in range(n_files):
+        add_file(tmp_path, "station_forecasts", [{"ingest_id": n, "station_code": "s", "date_time": at()}])
+    monkeypatch.setattr("heliovane.session.SPLIT_BYTES", 8192)
+    settings = spark.conf.getAll
+    feed = Inputs(spark, str(tmp_path)).read("station_forecasts")
+    assert [row[1] for row in feed.groupBy(F.spark_partition_id()).count().collect()] == [1] * n_files
+    assert feed.sparkSession is spark and spark.conf.getAll == settings
+    latest = weather.latest_station_forecast(spark, str(tmp_path), period=MAY)
+    assert "GreaterThanOrEqual(date_time,2025-05-01T00:00)" in plan_of(latest)
+    assert [row.ingest_id for row in latest.collect()] == [n_files - 1]
