@@ -32,14 +32,13 @@ def fit_shared(
 
     The province's ``mean_power`` may be among the features. Without any sample the model has no pipeline.
     """
-    return prepare_shared(samples, features, label)(fit)
+    return prepare_shared(materialize(samples), features, label)(fit)
 
 
 def prepare_shared(
     samples: DataFrame, features: Sequence[str], label: str = RELATIVE_POWER
 ) -> Callable[[Callable[[DataFrame], Transformer]], Model]:
-    """:func:`fit_shared` as a function of its ``fit``, so that many models learn from samples prepared once."""
-    samples = materialize(samples)
+    """:func:`fit_shared` as a function of its ``fit``, for many models on the same materialized samples."""
     # Rounding hides the order of the sum, so that a rerun learns from the very same labels.
     scales = materialize(samples.groupBy("province").agg(F.round(F.avg("power"), 7).alias(SCALE)))
     scaled = attach(samples, scales, ["province"], "inner")

@@ -21,15 +21,18 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliovane.functions.columns import quoted
 from heliovane.models import tree_passes
 from heliovane.models.estimators import RELATIVE_POWER, SCALE, predict_shared, prepare_shared, transform_shared
 from heliovane.models.store import Model
 from heliovane.operators.features import MOMENT
 from heliovane.operators.series import with_position
 from heliovane.operators.weather import PROVINCE_SERIES
+from heliovane.session import materialize
 
 # A value far below every feature lets the trees split the rows with a missing one off.
 _MISSING = -1e30
+_SPLIT_VALUE = "split_value"
 
 
 class BoostedTrees(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -134,14 +137,17 @@ def _binned(samples: DataFrame, check_share: float) -> Iterator[tuple[RDD, np.nd
 
 @contextmanager
 def tree_trainer(
-    samples: DataFrame, features: Sequence[str], label: str = RELATIVE_POWER
+    samples: DataFrame, features: Sequence[str], label: str = RELATIVE_POWER, *, prepared: bool = False
 ) -> Iterator[Callable[[TreeSettings], Model]]:
     """:func:`train_boosted_trees` as a function of the settings, which may be called from several threads.
 
-    The samples are numbered, shuffled, binned and cached once, however many settings are tried on them.
+    The samples are numbered, shuffled, binned and cached once, however many settings are tried on them. ``prepared``
+    samples are read as they are: they are materialized, their features went through :func:`as_split_values`, and they
+    have their ``position`` in time order and their province's ``length``.
     """
-    numbered = with_position(_as_split_values(samples, features), PROVINCE_SERIES)
-    fit_with, by_share, lock = prepare_shared(numbered, [*features, SCALE], label), {}, Lock()
+    if not prepared:
+        samples = materialize(with_position(as_split_values(samples, features), PROVINCE_SERIES))
+    fit_with, by_share, lock = prepare_shared(samples, [*features, SCALE], label), {}, Lock()
 
     def train(settings: TreeSettings) -> Model:
         def fit(assembled: DataFrame) -> Transformer:
@@ -158,21 +164,26 @@ def tree_trainer(
 
 
 def train_boosted_trees(
-    samples: DataFrame, features: Sequence[str], settings: TreeSettings, label: str = RELATIVE_POWER
+    samples: DataFrame,
+    features: Sequence[str],
+    settings: TreeSettings,
+    label: str = RELATIVE_POWER,
+    *,
+    prepared: bool = False,
 ) -> Model:
     """One model of ``power``, or of the SQL expression ``label``, for all provinces. The input is read twice."""
-    with tree_trainer(samples, features, label) as train:
+    with tree_trainer(samples, features, label, prepared=prepared) as train:
         return train(settings)
 
 
 def score_trees(rows: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:
     """Add a regressor's unlimited ``predicted`` power to the rows of the provinces that it knows."""
-    return predict_shared(model, _as_split_values(rows, features))
+    return predict_shared(model, as_split_values(rows, features))
 
 
 def classify(rows: DataFrame, model: Model, features: Sequence[str]) -> DataFrame:
     """Add a classifier's ``probability`` of the label being true to the rows of the provinces that it knows."""
-    if (scored := transform_shared(model, _as_split_values(rows, features))) is None:
+    if (scored := transform_shared(model, as_split_values(rows, features))) is None:
         return rows.limit(0).withColumn("probability", F.lit(0.0))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
@@ -182,7 +193,12 @@ def tree_count(model: Model) -> int:
     return len(model["pipeline"].stages[-1].trees) if "pipeline" in model else 0
 
 
-def _as_split_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Features in single precision, which also hides the last bits that depend on the order of Spark's sums."""
-    offered = (name for name in features if name in rows.columns)
-    return rows.withColumns({x: F.expr(f"float(ifnull(rint(`{x}` * 1e9) / 1e9, {_MISSING}D))") for x in offered})
+def as_split_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Features in single precision, which also hides the last bits that depend on the order of Spark's sums.
+
+    Those that have been through here are marked in the schema, and stay as they are.
+    """
+    done = {field.name for field in rows.schema if _SPLIT_VALUE in field.metadata}
+    value = f"float(ifnull(rint(`{{}}` * 1e9) / 1e9, {_MISSING}D))"
+    new = {x: F.expr(value.format(x)).alias(x, metadata={_SPLIT_VALUE: True}) for x in {*features} - done}
+    return rows.select(*(new.get(name, F.col(quoted(name))) for name in rows.columns))

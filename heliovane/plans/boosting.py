@@ -22,7 +22,7 @@ from heliovane.models.trees import CLASSIFICATION_DEFAULTS, REGRESSION_DEFAULTS,
 from heliovane.operators import features, limits, metrics, training
 from heliovane.operators.anomalies import FLEET
 from heliovane.operators.features import MOMENT
-from heliovane.operators.joins import attach, join_series, union_batches
+from heliovane.operators.joins import attach, union_batches
 from heliovane.operators.metrics import DEFAULT_LOSS
 from heliovane.operators.quantiles import exact_quantiles
 from heliovane.plans import datasets
@@ -59,13 +59,16 @@ class _TreeTable:
 
     def __init__(self, technology: str, rows: DataFrame, weather: DataFrame, fleet: DataFrame) -> None:
         self.technology, self.features, self._fleet = technology, tree_features(technology), fleet
-        table = _with_weather(rows, technology, weather).select(*FLEET, "date_time", "split", "power", *self.features)
-        self.rows = materialize(table)
-        self.validation = self.rows.where("split = 'validation'")
+        # The 'train' rows open their series, so the numbers that split it serve the trees too.
+        table = _with_weather(rows, technology, weather).selectExpr(
+            *FLEET, "date_time", "split", "position", "n_train AS length", "power", *self.features
+        )
+        self.rows = materialize(trees.as_split_values(table, self.features))
+        self.train, self.validation = (self.rows.where(F.col("split") == split) for split in ("train", "validation"))
 
     def fit(self, settings: TreeSettings, label: str = RELATIVE_POWER) -> Model:
         """The trees learned from the 'train' rows, of their power or of another SQL expression."""
-        return trees.train_boosted_trees(self.rows.where("split = 'train'"), self.features, settings, label)
+        return trees.train_boosted_trees(self.train, self.features, settings, label, prepared=True)
 
     def fit_all(self, defaults: TreeSettings, *candidates: TreeSettings) -> list[Model | None]:
         """The same for many settings side by side. A candidate that cannot be fitted is logged, and gives None."""
@@ -77,7 +80,7 @@ class _TreeTable:
                 log.error("The %s trees cannot be fitted with %s: %s", self.technology, settings, error)
                 return None
 
-        with trees.tree_trainer(self.rows.where("split = 'train'"), self.features) as train:
+        with trees.tree_trainer(self.train, self.features, prepared=True) as train:
             attempts = (partial(attempt, settings) for settings in candidates)
             return concurrently(self.rows.sparkSession, partial(train, defaults), *attempts)
 
@@ -100,12 +103,7 @@ class _TreeTable:
 def _labels_and_weather(inputs: Inputs, technologies: Sequence[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The flagged labels, and each technology's weather, pooled per province and time in the tasks that derive it."""
     screening = Screening(inputs, technologies, with_features=True)
-
-    def pooled_weather(technology: str) -> DataFrame:
-        cities = screening.weather.features(technology, complete_only=False)
-        return features.pool_by_capacity(cities, features.WEATHER_FEATURES[technology])
-
-    builds = (partial(pooled_weather, technology) for technology in technologies)
+    builds = (partial(screening.weather.pooled, technology) for technology in technologies)
     flagged, *weather = concurrently(inputs.spark, screening.flagged, *builds)
     return flagged, dict(zip(technologies, weather))
 
@@ -142,9 +140,9 @@ def boosted_tree_forecast(
                 return table.forecast(table.load(store, name), table.validation)
             fitted = table.fit(settings)
             table.save(store, name, fitted, settings)
-            before = table.forecast(fitted, table.validation).selectExpr(*MOMENT, "predicted AS before_saving")
+            before = table.forecast(fitted, table.validation).withColumnRenamed("predicted", "before_saving")
             tally = Tally(changed="NOT predicted <=> before_saving")
-            after = tally.watch(join_series(table.forecast(table.load(store, name), table.validation), before, MOMENT))
+            after = tally.watch(table.forecast(table.load(store, name), before))
             scored = materialize(after.select(*FLEET, "date_time", "power", "predicted"))
             if tally.counts()["changed"]:
                 raise RuntimeError(f"The saved {table.technology} trees do not predict what the fitted ones did.")
@@ -207,7 +205,7 @@ def model_tuning(
             return scores.select(
                 "technology",
                 F.lit(metric).alias("metric"),
-                F.lit(table.rows.where("split = 'train'").count()).cast("long").alias("n_train"),
+                F.lit(table.train.count()).cast("long").alias("n_train"),
                 F.col("n_rows").alias("n_validation"),
                 "trial",
                 described[F.col("trial")].alias("settings"),

@@ -117,8 +117,8 @@ def city_weather(site_weather: SiteWeather, technology: str) -> FleetWeather:
     if technology == "solar":
         # Solar models read the cities' means, so those are taken where the grid arises, and kept in its place.
         rows, names = rows.withColumn("driver", driver), ("driver", *WEATHER_FEATURES[technology])
-        shared = [F.max(name).alias(name) for name in ("driver", "version", "complete")]
-        pooled = materialize(features.pool_by_capacity(rows, WEATHER_FEATURES[technology], shared))
+        shared = [F.max(driver).alias("driver"), *(F.max(name).alias(name) for name in ("version", "complete"))]
+        pooled = materialize(site_weather.pooled(technology, shared))
         return FleetWeather(
             site_weather.nodes([technology]),
             rows.select(*described, *names),

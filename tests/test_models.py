@@ -12,6 +12,8 @@ from heliovane.models import sequence, tree_passes, trees
 from heliovane.models.ridge import fit_ridge, score_ridge
 from heliovane.models.scorers import LinearScorer, Scorer
 from heliovane.models.store import FeatureMismatchError, ModelStore
+from heliovane.operators.series import Series, with_position
+from heliovane.session import materialize
 from heliovane.sources.schemas import SCHEMAS
 from tests.support import assert_same_rows, at, column, frame, plan_of, rows_of
 
@@ -229,3 +231,17 @@ def test_many_settings_share_samples_that_are_binned_once(spark, monkeypatch):
     models.append(trees.train_boosted_trees(rows, ["x"], candidates[1]))
     first, second, alone = (model["pipeline"].stages[-1].trees for model in models)
     assert first != second == alone
+
+
+def test_prepared_samples_give_the_same_trees_without_being_numbered_and_copied_again(spark, written_plans):
+    rows = hourly(spark, "100 + id * 7 % 50 + pmod(hash(id), 60)").withColumn("x", F.col("x") / 7e3)
+    settings = replace(trees.REGRESSION_DEFAULTS, max_trees=3, max_depth=3)
+    plain = trees.train_boosted_trees(rows, ["x"], settings)
+    samples = materialize(trees.as_split_values(with_position(rows, Series(("province",))), ["x"]))
+    written_plans.clear()
+    prepared = trees.train_boosted_trees(samples, ["x"], settings, prepared=True)
+    assert len(written_plans) == 1 and "Window" not in written_plans[0]
+    assert prepared["pipeline"].stages[-1].trees == plain["pipeline"].stages[-1].trees
+    scored = trees.score_trees(samples, prepared, ["x"])
+    assert "rint" not in plan_of(scored)
+    assert column(scored, "predicted", "date_time") == column(trees.score_trees(rows, plain, ["x"]), "predicted")
