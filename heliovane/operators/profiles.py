@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from heliovane.functions import calendar, clock
 from heliovane.operators.joins import join_series
+from heliovane.operators.series import BLOCK, Series
 from heliovane.operators.sites import SITE
 from heliovane.operators.weather import station_mean
-from heliovane.periods import Period
+from heliovane.periods import ALL_TIME, Period
 
 # The step of the long-range feed.
 EXTENDED_STEP = timedelta(hours=6)
@@ -144,16 +145,22 @@ def profile_by_period(stations: DataFrame, measures: Sequence[str]) -> DataFrame
     return typical_days(stations, measures, list(DELIVERY_PERIODS.values()))
 
 
-def window_means(issues: DataFrame, labels: DataFrame, horizon: Horizon) -> DataFrame:
+def window_means(issues: DataFrame, labels: DataFrame, horizon: Horizon, known: Period = ALL_TIME) -> DataFrame:
     """The typical day that really happened: per issue and technology, ``actual`` power over ``n_days`` days.
 
-    Each horizon is listed by its dates, which turns the range join into an equi-join.
+    ``known_actual`` and ``known_days`` are the same from the labels of the ``known`` period alone. Each horizon is
+    listed by the one or two blocks of time that it touches. That turns the range join into an equi-join, whose pairs
+    are summed where they arise, however many tasks there are.
     """
-    first_day, last_day = horizon.days()
-    dated = issues.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
-    paired = join_series(labels.withColumn("_day", F.to_date("date_time")), dated, ["province", "_day"])
-    inside = paired.where(horizon.covers())
-    time_of_day = clock.on_date(first_day, "date_time").alias("date_time")
+    series = Series(("province",), block=horizon.reach())
+    ends = issues.withColumns({"_start": horizon.start(), "_end": horizon.end(), "_first_day": horizon.days()[0]})
+    touched = F.sequence(*(clock.step_index(end, series.block) for end in ("_start", "_end")))
+    paired = join_series(series.blocked(labels), ends.withColumn(BLOCK, F.explode(touched)), ["province", BLOCK])
+    inside = paired.where("date_time >= _start AND date_time < _end").withColumn("_known", known.covers())
+    time_of_day = clock.on_date(F.col("_first_day"), "date_time").alias("date_time")
     return inside.groupBy("province", "technology", "version", time_of_day).agg(
-        F.avg("power").alias("actual"), F.count("power").alias("n_days")
+        F.expr("avg(power) AS actual"),
+        F.expr("count(power) AS n_days"),
+        F.expr("avg(IF(_known, power, NULL)) AS known_actual"),
+        F.expr("count(IF(_known, power, NULL)) AS known_days"),
     )

@@ -30,7 +30,7 @@ from heliovane.operators.sequences import WINDOW_STEPS
 from heliovane.operators.series import Layout
 from heliovane.operators.weather import PROVINCE_SERIES
 from heliovane.periods import Period
-from heliovane.plans import datasets
+from heliovane.plans import datasets, shared
 from heliovane.plans.feeds import WEIGHTED_MEASURES, Feed, FleetWeather
 from heliovane.plans.stations import StationList, choose_stations, station_reports
 from heliovane.session import concurrently, materialize
@@ -171,7 +171,7 @@ class DailyModel:
         weather, labels = concurrently(
             inputs.spark,
             partial(first.feed.load, inputs, technologies, period, stations or {}),
-            lambda: materialize(datasets.labels(inputs, technologies, first.trade_type, period)),
+            partial(shared.labels, inputs, technologies, first.trade_type, period),
         )
 
         def of(target: Target) -> DailyModel:

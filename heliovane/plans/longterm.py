@@ -16,7 +16,7 @@ from heliovane.operators.anomalies import FLEET
 from heliovane.operators.joins import union_batches
 from heliovane.operators.profiles import DELIVERY_PERIODS, ISSUE_WINDOWS, DeliveryPeriod, Horizon
 from heliovane.periods import Day, Period
-from heliovane.plans import datasets
+from heliovane.plans import datasets, shared
 from heliovane.plans.defaults import RUN_TIME, TRAINING_DAYS
 from heliovane.runs import JobRun, variant_of
 from heliovane.session import concurrently, materialize
@@ -38,22 +38,27 @@ class _Issues:
     def __init__(self, inputs: Inputs, horizon: Horizon, issued: Period) -> None:
         self.inputs = inputs
         self.horizon = horizon
-        labels = datasets.labels(inputs, period=issued.widen(days_after=horizon.reach().days + 1))
+        reached = issued.widen(days_after=horizon.reach().days + 1)
         self.labels, (self.issues, self.weather) = concurrently(
-            inputs.spark, partial(materialize, labels), partial(self._load_weather, issued)
+            inputs.spark,
+            partial(shared.labels, inputs, TECHNOLOGIES, "ahead", reached),
+            partial(self._load_weather, issued),
         )
+        self.actuals = profiles.window_means(self.issues, self.labels, horizon)
 
     def _load_weather(self, issued: Period) -> tuple[DataFrame, DataFrame]:
-        stations = datasets.morning_issues(self.inputs, issued)
-        days = materialize(profiles.typical_days(stations, list(typical_day.MEASURES), [self.horizon]))
+        days = shared.typical_days(self.inputs, self.horizon, issued)
         weather = materialize(typical_day.issue_weather(days, self.inputs.read("sites")))
         return days.select("province", "version").distinct(), weather
 
     def train(self, store: ModelStore, period: Period) -> None:
         """Fit both technologies in one pass, and save each under its own name."""
+        # The labels meet their issues once, for the training and for the forecast after it.
+        self.actuals = materialize(profiles.window_means(self.issues, self.labels, self.horizon, period))
+        means = self.actuals.where("known_days > 0")
+        means = means.selectExpr(*_POINT, "technology", "known_actual AS actual", "known_days AS n_days")
         known = self.labels.where(period.covers())
-        actuals = profiles.window_means(self.issues, known, self.horizon)
-        fitted = typical_day.fit(known, actuals, self.weather.where(period.covers("version")))
+        fitted = typical_day.fit(known, means, self.weather.where(period.covers("version")))
 
         def save(technology: str) -> None:
             parts = {part: table.where(F.col("technology") == technology) for part, table in fitted.items()}
@@ -80,7 +85,7 @@ class _Issues:
         values = layouts.merge_predictions(
             points,
             typical_day.predict(model, points, self.weather),
-            profiles.window_means(issues, self.labels, self.horizon),
+            self.actuals.where(self.horizon.overlaps(period)).select(*_POINT, "technology", "actual"),
             keys=(*_POINT, "technology"),
         )
         sides = (

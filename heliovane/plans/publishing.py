@@ -20,7 +20,8 @@ from heliovane.models.store import Mode
 from heliovane.operators import layouts
 from heliovane.operators.joins import union_batches
 from heliovane.operators.layouts import ModelStamp
-from heliovane.plans import daily, datasets, longterm
+from heliovane.operators.profiles import ISSUE_WINDOWS
+from heliovane.plans import daily, datasets, longterm, shared
 from heliovane.plans.datasets import FORECAST_KEY
 from heliovane.plans.defaults import RUN_TIME
 from heliovane.runs import JobRun
@@ -111,9 +112,10 @@ def own_forecast_submission(
     """Forecast the coming days, the ten-day window and the month with the saved models, and submit them all.
 
     Each task is appended to its warehouse table once per run time, and has a run record of its own; one that fails does
-    not hold back the others. Returns this run's rows.
+    not hold back the others. The market and the long-range feed are reduced once for all. Returns this run's rows.
     """
-    inputs, name, one_writer = Inputs.of(spark, data), layouts.run_name(run_time), Lock()
+    inputs = shared.share(Inputs.of(spark, data), [window for task, window in ISSUE_WINDOWS.items() if task in tasks])
+    name, one_writer = layouts.run_name(run_time), Lock()
     with JobRun(spark, "own_forecast_submission", out_dir, run_time=run_time, tasks=tasks) as run:
 
         def submit(task: str) -> DataFrame:
